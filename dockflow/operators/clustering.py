@@ -15,7 +15,13 @@ from dockflow.operators.ranking import first_per_group, ordered_vectors, with_po
 from dockflow.runtime import materialize
 
 _RESTARTS = 4
-_MAX_STEPS = 1000
+_MAX_STEPS = 300
+
+_SQUARED_GAPS = """
+    transform(centres, centre -> aggregate(zip_with(point, centre, (x, y) -> x - y), 0D, (total, d) -> total + d * d))
+"""
+# Farther from its centre than the rounding of a mean can explain.
+_OFF_CENTRE = "gap > 1e-24"
 
 
 def usage_profiles(trips: DataFrame, min_ends: int) -> DataFrame:
@@ -103,33 +109,34 @@ def _cluster_by_joins(points: DataFrame, by: Sequence[str], k: int) -> DataFrame
     """Lloyd's iteration with one aggregation for the means and one join of each group's ``k`` centres."""
     points = with_position(points.withColumn("group", F.struct(F.lit(0), *by)), by, place=["band_order", "station_id"])
     sizes = points.groupBy("group").agg(F.expr("count(*) AS n"))
-    state = materialize(points.join(sizes, "group").selectExpr("group", "station_id", "point", f"int({k} * place div n) AS cluster", "0D AS gap"))
-    gaps = "transform(centres, centre -> aggregate(zip_with(point, centre, (x, y) -> (x - y) * (x - y)), 0D, (s, x) -> s + x))"
+    station = ("group", "station_id", "point")
+    bands = points.join(sizes, "group").selectExpr(*station, f"int({k} * place div n) AS cluster", "0D AS gap")
+    state = materialize(bands)
+    unfinished = f"bool_or(before != cluster) OR (max(cluster) < {k - 1} AND max({_OFF_CENTRE})) AS unfinished"
     for _ in range(_MAX_STEPS):
         state = materialize(
             state.join(_centres(state, k), "group")
-            .withColumn("gaps", F.expr(gaps))
-            .selectExpr("group", "station_id", "point", "cluster AS before", "array_min(gaps) AS gap", "int(array_position(gaps, gap)) - 1 AS cluster")
-        )
-        progress = state.groupBy("group").agg(
-            F.expr(f"bool_or(before != cluster) OR (max(cluster) < {k - 1} AND max(gap) > 1e-24) AS unfinished")
+            .selectExpr(*station, "cluster AS before", f"{_SQUARED_GAPS} AS gaps")
+            .selectExpr("*", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps))) - 1 AS cluster")
         )
-        if progress.where("unfinished").isEmpty():
+        if state.groupBy("group").agg(F.expr(unfinished)).where("unfinished").isEmpty():
             break
     numbers = (
         state.groupBy("group", "cluster")
         .agg(F.min("station_id").alias("smallest"))
         .selectExpr("group", "cluster", "row_number() OVER (PARTITION BY group ORDER BY smallest) - 1 AS number")
     )
-    keys = (f"group.{key} AS {key}" for key in by)
-    return state.join(numbers, ["group", "cluster"]).selectExpr(*keys, "station_id", "number AS cluster", "sqrt(gap) AS distance")
+    return state.join(numbers, ["group", "cluster"]).selectExpr(
+        *(f"group.{key} AS {key}" for key in by), "station_id", "number AS cluster", "sqrt(gap) AS distance"
+    )
 
 
 def _centres(state: DataFrame, k: int) -> DataFrame:
     """The mean of each cluster. The worst served point joins them as a centre if there are fewer than ``k``."""
     parts = state.selectExpr("group", "cluster", "posexplode(point) AS (axis, x)")
     parts = parts.groupBy("group", "cluster", "axis").agg(F.expr(f"{_exact_mean('x')} AS point"))
-    reserve = first_per_group(state, ["group"], [F.desc("gap"), "station_id"]).where("gap > 1e-24")
+    reserve = first_per_group(state, ["group"], [F.desc("gap"), "station_id"]).where(_OFF_CENTRE)
     centres = ordered_vectors(parts, ["group", "cluster"], ["axis"], ["point"])
     centres = centres.unionByName(reserve.selectExpr("group", f"{k} AS cluster", "point"))
-    return ordered_vectors(centres, ["group"], ["cluster"], ["point"]).selectExpr("group", f"slice(point, 1, {k}) AS centres")
+    listed = ordered_vectors(centres, ["group"], ["cluster"], ["point"])
+    return listed.selectExpr("group", f"slice(point, 1, {k}) AS centres")

@@ -9,6 +9,7 @@ from dockflow.defaults import HOURS_PER_DAY, SINGLE_CITY_ID
 from dockflow.functions.fields import parse_digits
 from dockflow.operators import SCHEDULE
 from dockflow.operators.ranking import with_position
+from dockflow.sources.tables import InputError
 from dockflow.sources.text_files import TextFolder, path_label
 
 _REASON = f"""
@@ -75,5 +76,6 @@ def read_stops(
     """Schedule files, one for each schedule, as ``van_stops`` rows. A bad line fails the read."""
     folder = TextFolder(spark, path)
     checked = check_stop_lines(folder.lines(parse_header).join(label_files(folder.files(), city_id, region, plan_date), "file"))
-    stop_id = "if(reason IS NULL, bigint(line_no), raise_error(concat(reason, ' on line ', line_no, ' of ', file)))"
-    return checked.selectExpr(f"{stop_id} AS stop_id", *SCHEDULE, "station_id", "t").where("stop_id > 0")
+    if bad := checked.where("reason IS NOT NULL").first():
+        raise InputError(f"{bad.reason} on line {bad.line_no} of {bad.file}")
+    return checked.selectExpr("bigint(line_no) AS stop_id", *SCHEDULE, "station_id", "t")

@@ -16,7 +16,7 @@ HeaderParser = Callable[[Column], Column]
 def lines_of_texts(files: DataFrame, parse_header: HeaderParser) -> DataFrame:
     """Each line of each ``csv_text`` with its ``line_no`` from 1 and its file's ``header``. Needs no shuffle."""
     others = files.drop("csv_text").columns
-    lines = F.split(F.regexp_replace(F.coalesce("csv_text", F.lit("")), "^﻿", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace(F.coalesce("csv_text", F.lit("")), "^\ufeff", ""), r"\r?\n")
     return (
         files.select(*others, lines.alias("lines"))
         .withColumn("header", parse_header(F.expr("lines[0]")))

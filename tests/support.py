@@ -1,16 +1,21 @@
 """Building small input tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from dockflow.plans.sql import equivalent_sql, with_shared_views
+from dockflow.sources import filesystem
 from dockflow.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -113,3 +118,17 @@ def haversine_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     lat1, lon1, lat2, lon2 = map(math.radians, (lat1, lon1, lat2, lon2))
     chord = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
     return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(chord)))
+
+
+@contextmanager
+def stop_at(commit: int) -> Iterator[None]:
+    """Stop the job in the block when it has written the data of that commit but not yet committed it."""
+    numbers, create_text = count(1), filesystem.create_text
+
+    def create_or_stop(*arguments):
+        if next(numbers) == commit:
+            raise OSError("stopped by the test")
+        create_text(*arguments)
+
+    with patch.object(filesystem, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
