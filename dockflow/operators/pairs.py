@@ -33,7 +33,7 @@ def station_pairs(
     keys = [*by, "a_tile", "b_tile"]
     return (
         spread(first, *keys)
-        .join(second, keys)
+        .join(spread(second, *keys), keys)
         .where("a.position < b.position")
         .selectExpr(*by, "a.position * (2 * n - a.position - 3) div 2 + b.position - 1 AS pair_id", "a", "b")
     )

@@ -65,9 +65,9 @@ def _divide(
     longest_axis = np.linalg.eigh(points.T @ points).eigenvectors[:, -1]
     labels = k * np.argsort(np.argsort(points @ longest_axis, kind="stable")) // n
 
-    # Each station is sent to one of the k places for its kind, and each place has limited room.
-    balance = np.concatenate([np.ones(n, np.int64), -np.repeat(room, k)])
-    a, b = np.repeat(np.arange(n), k), (n + kind[:, None] * k + np.arange(k)).ravel()
+    # Each region hands out its limited room for each kind of station, and each station takes one place.
+    balance = np.concatenate([np.full(n, -1), np.repeat(room, k)])
+    a, b = (n + kind[:, None] * k + np.arange(k)).ravel(), np.repeat(np.arange(n), k)
     for _ in range(_MAX_STEPS):
         gaps = squared_gaps(points, means(points, labels, k))
         cost = np.rint(gaps * (_COST_STEPS / max(gaps.max(), 1e-12))).astype(np.int64)
@@ -107,13 +107,16 @@ def _schedule(station_id: np.ndarray, net_add: np.ndarray, *, opening_bikes: int
     stations, levels = np.arange(len(flow)), np.arange(docks + 1)
     # fails[t, station, level] is the first hour that can't be served from that level at the start of hour t.
     fails = np.full((HOURS_PER_DAY + 1, len(flow), docks + 1), HOURS_PER_DAY, np.int8)
+    after = flow.T[:, :, None] + levels
+    fits, after = (after >= 0) & (after <= docks), after.clip(0, docks)
     for t in reversed(range(HOURS_PER_DAY)):
-        after = levels + flow[:, [t]]
-        fails[t] = np.where(after == after.clip(0, docks), fails[t + 1, stations[:, None], after.clip(0, docks)], t)
+        fails[t] = np.where(fits[t], fails[t + 1, stations[:, None], after[t]], t)
 
     stock, visits = np.full(len(flow), opening_bikes), []
     for t in range(HOURS_PER_DAY):
         due, longest = fails[t, stations, stock], fails[t].max(axis=1)
+        if due.min() == HOURS_PER_DAY:
+            break
         worthwhile = np.flatnonzero(longest > due)
         # Serve now whatever the later hours won't have room for.
         backlog = np.bincount(due, minlength=HOURS_PER_DAY)[t:HOURS_PER_DAY].cumsum()

@@ -1,51 +1,91 @@
 """The quickest chain of road legs between two places."""
 
+from functools import partial
 from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.operators.components import connected_components, number_nodes
+from dockflow.operators.components import connected_components, with_sizes
 from dockflow.operators.costs import LEG
-from dockflow.operators.groups import group_limit, solve_per_group, split_by_size
+from dockflow.operators.groups import group_limit, solve_per_group
 from dockflow.runtime import materialize
 
 # Paths are compared by these, in this order.
 _COST = ("deciseconds", "decimetres", "legs")
+_TILED_PATH = ", ".join(f"{name} bigint" for name in (*LEG, "from_tile", "to_tile", *_COST))
+# A network is sparse if fewer than this share of its pairs have a leg.
+_SPARSE = 0.03
+_MAX_LEGS = 1 << 20
 
 
 def quickest_paths(pairs: DataFrame, legs: DataFrame) -> DataFrame:
     """Add to each pair the totals of its quickest path over drivable ``legs``; null if there is none.
 
-    The roads are first split into networks that no leg connects. A network whose table of paths fits a task
-    is solved there, and a larger one is searched with joins from the pairs' origins.
+    The roads are first split into networks that no leg connects. Most have a leg for nearly every pair, so
+    their table of paths is no larger than the input, and is completed in tiles that each fit a task. A large
+    sparse network is searched outwards from the pairs' origins instead.
     """
     legs = materialize(legs.where("from_id != to_id"))
-    networks = connected_components(legs.selectExpr("from_id AS src", "to_id AS dst")).toDF("from_id", "network")
-    small, large = split_by_size(networks, ["network"], isqrt(group_limit(legs.sparkSession)))
-    columns = ", ".join(f"{name} bigint" for name in (*LEG, *_COST))
-    paths = solve_per_group(legs.join(small, "from_id"), ["network"], _all_paths, columns).drop("network")
-    if large is not None:
-        pairs = materialize(pairs)
-        paths = paths.unionByName(_search(pairs, materialize(legs.join(large, "from_id", "left_semi"))))
+    networks = with_sizes(connected_components(legs.selectExpr("from_id AS src", "to_id AS dst")), by=())
+    side = max(isqrt(group_limit(legs.sparkSession)) // 2, 1)
+    places = networks.selectExpr("node AS from_id", "component AS network", "size", f"ceil(size / {side}) AS tiles")
+    roads = legs.join(places, "from_id")
+    paths = _complete(roads.where("tiles = 1"), passes=1)
+    if not places.where("tiles > 1").isEmpty():
+        large = roads.where("tiles > 1")
+        kinds = large.groupBy("network").agg(F.expr(f"count(*) < {_SPARSE} * max(size) * max(size) AS is_sparse"))
+        large, pairs = materialize(spread(large.join(kinds, "network"), "from_id")), materialize(pairs)
+        dense, sparse = large.where("NOT is_sparse"), large.where("is_sparse").select(*legs.columns)
+        paths = paths.union(_complete(dense, dense.agg(F.max("tiles")).first()[0] or 0)).union(_search(pairs, sparse))
     return pairs.join(paths, list(LEG), "left")
 
 
-def _all_paths(from_id: np.ndarray, to_id: np.ndarray, deciseconds: np.ndarray, decimetres: np.ndarray) -> tuple:
-    """The method of Floyd and Warshall on one network.
+def _complete(roads: DataFrame, passes: int) -> DataFrame:
+    """The blocked method of Floyd and Warshall (Venkataraman, Sahni and Mukhopadhyaya, 2003).
+
+    Pass ``k`` allows detours through the places of tile ``k``. Paths that leave those places are sent to every
+    tile in their column, and paths that enter them to every tile in their row.
+    """
+    tiles = (f"pmod(xxhash64({end}_id), tiles) AS {end}_tile" for end in ("from", "to"))
+    paths = roads.selectExpr("*", *tiles, "1L AS legs")
+    for k in range(passes):
+        for end, axis in (("from", "tile_row"), ("to", "tile_column")):
+            paths = paths.withColumn(axis, F.expr(f"explode(if({end}_tile = {k}, sequence(0L, tiles - 1), array({end}_tile)))"))
+        tile = ["network", "tiles", "tile_row", "tile_column"]
+        paths = solve_per_group(paths, tile, partial(_allow_detours, via_tile=k), _TILED_PATH)
+        paths = paths.where("from_tile = tile_row AND to_tile = tile_column")
+        paths = materialize(paths) if k < passes - 1 else paths
+    return paths.select(*LEG, *_COST)
+
+
+def _allow_detours(
+    from_id: np.ndarray,
+    to_id: np.ndarray,
+    from_tile: np.ndarray,
+    to_tile: np.ndarray,
+    deciseconds: np.ndarray,
+    decimetres: np.ndarray,
+    legs: np.ndarray,
+    *,
+    via_tile: int,
+) -> tuple:
+    """Improve the paths by every detour through the places of one tile.
 
     NumPy orders complex numbers by real part and then imaginary part. With time as the real part, and
     distance and the count of legs as the high and low digits of the other, one minimum applies every tie rule.
     """
-    nodes, a, b = number_nodes(from_id, to_id)
-    base = 2 * len(nodes)
-    best = np.full((len(nodes), len(nodes)), np.inf, complex)
-    best[a, b] = deciseconds + 1j * (decimetres * base + 1)
-    for via in range(len(nodes)):
-        np.minimum(best, best[:, via, None] + best[via], out=best)
+    origins, first_from, a = np.unique(from_id, return_index=True, return_inverse=True)
+    goals, first_to, b = np.unique(to_id, return_index=True, return_inverse=True)
+    best = np.full((len(origins), len(goals)), np.inf, complex)
+    best[a, b] = deciseconds + 1j * (decimetres * _MAX_LEGS + legs)
+    vias = np.intersect1d(origins[from_tile[first_from] == via_tile], goals)
+    for entering, leaving in zip(goals.searchsorted(vias), origins.searchsorted(vias)):
+        np.minimum(best, best[:, entering, None] + best[leaving], out=best)
     a, b = np.nonzero(np.isfinite(best))
-    return nodes[a], nodes[b], best.real[a, b].astype(np.int64), *np.divmod(best.imag[a, b].astype(np.int64), base)
+    seconds, rest = best.real[a, b].astype(np.int64), best.imag[a, b].astype(np.int64)
+    return origins[a], goals[b], from_tile[first_from[a]], to_tile[first_to[b]], seconds, *np.divmod(rest, _MAX_LEGS)
 
 
 def _search(pairs: DataFrame, legs: DataFrame) -> DataFrame:

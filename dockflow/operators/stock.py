@@ -121,30 +121,26 @@ def peak_use(trips: DataFrame) -> DataFrame:
 def shortage_alerts(changes: DataFrame, opening_bikes: int = OPENING_BIKES) -> DataFrame:
     """The first instant of each day at which a station's stock is below zero, and the day's lowest stock.
 
-    ``changes`` has the ``net_add`` at each ``seen_at``. As in ``peak_use``, the running total is taken within
-    short spans and carried across them. Only a span in which the stock first fails is looked at again.
+    ``changes`` has a ``net_add`` at each ``seen_at``; those of one instant apply together. Hourly sums give the
+    stock with which each hour opens. Only hours whose pickups could exhaust that are followed change by change.
     """
-    span = [*STATION_DAY, "span"]
-    levels = materialize(
-        changes.groupBy(*STATION_DAY, "seen_at")
-        .agg(F.sum("net_add").alias("net_add"))
-        .withColumn("span", F.floor(minute_of_day("seen_at") / 10))
-        .withColumn("rise", F.sum("net_add").over(Window.partitionBy(*span).orderBy("seen_at")))
-    )
-    opening = F.sum("change").over(Window.partitionBy(*STATION_DAY).orderBy("span")) - F.col("change") + opening_bikes
-    first_short = (
-        levels.groupBy(*span)
-        .agg(F.expr("sum(net_add) AS change"), F.expr("min(rise) AS dip"))
-        .withColumn("opening", opening)
-        .where("opening + dip < 0")
-        .groupBy(*STATION_DAY)
-        .agg(F.expr("min(span) AS span"), F.expr("min_by(opening, span) AS stock"), F.expr("min(opening + dip) AS lowest"))
+    hour = [*STATION_DAY, "hour"]
+    changes = changes.withColumn("hour", F.hour("seen_at"))
+    carried = F.sum("change").over(Window.partitionBy(*STATION_DAY).orderBy("hour")) - F.col("change")
+    at_risk = (
+        changes.groupBy(*hour)
+        .agg(F.expr("sum(net_add) AS change"), F.expr("-sum(least(net_add, 0)) AS taken"))
+        .withColumn("opening", carried + opening_bikes)
+        .where("taken > opening")
     )
     return (
-        levels.join(first_short, span)
-        .where("stock + rise < 0")
+        changes.join(at_risk, hour)
+        .groupBy(*hour, "opening", "seen_at")
+        .agg(F.sum("net_add").alias("net_add"))
+        .withColumn("stock", F.col("opening") + F.sum("net_add").over(Window.partitionBy(*hour).orderBy("seen_at")))
+        .where("stock < 0")
         .groupBy(*STATION_DAY)
-        .agg(F.expr("min(seen_at) AS alert_at"), F.expr("min(lowest) AS lowest"))
+        .agg(F.expr("min(seen_at) AS alert_at"), F.expr("min(stock) AS lowest"))
     )
 
 

@@ -6,7 +6,7 @@ from dockflow.operators import documents
 from dockflow.operators.flow import station_flow
 from dockflow.plans.demand.flow import regional_net_flow, weekly_trips
 from dockflow.runtime import output_folder
-from dockflow.sources.sinks import DocumentSet
+from dockflow.sources.documents import DocumentSet
 from dockflow.sources.tables import Data
 
 STATION_FLOW = DocumentSet("station_flow", ("week_start", "city_id"))

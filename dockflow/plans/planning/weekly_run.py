@@ -18,7 +18,7 @@ from dockflow.plans.demand import exports
 from dockflow.plans.routing import vans
 from dockflow.runtime import output_folder
 from dockflow.sources import filesystem
-from dockflow.sources.sinks import DocumentSet
+from dockflow.sources.documents import DocumentSet
 from dockflow.sources.store import Store, Table
 from dockflow.sources.tables import Data, load, table_path
 

@@ -14,7 +14,8 @@ from dockflow.operators.stations import station_entries, station_names
 from dockflow.plans.demand.flow import hourly_net_flow, weekly_trips
 from dockflow.plans.routing.router import load_responses
 from dockflow.runtime import materialize, run_together
-from dockflow.sources.sinks import DocumentSet, RunOutput
+from dockflow.sources.documents import DocumentSet
+from dockflow.sources.sinks import RunOutput
 from dockflow.sources.tables import Data, load
 
 ROUTE_REPORTS = DocumentSet("van_routes", ("plan_date", "city_id", "region"))

@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def mounted_uri(spark: SparkSession, path: str) -> str | None:
+    """The path's URI if it lies on a file system that the machines mount, such as NFS; otherwise None."""
+    files, location = _locate(spark, path)
+    uri = files.makeQualified(location).toUri()
+    return f"file://{quote(uri.getPath())}" if uri.getScheme() == "file" else None
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matches(spark, pattern))
 

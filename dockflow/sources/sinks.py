@@ -1,4 +1,4 @@
-"""Writers for the files that people, the optimiser and the router read.
+"""Writers for the tables that people, the optimiser and the router read.
 
 No writer clears the folder it is given. Spark stages the new files and then swaps in the partitions that
 were written, so a rerun replaces its own week, period or run date and a failed run changes nothing.
@@ -9,10 +9,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.runtime import materialize, output_folder, spread
+from dockflow.runtime import output_folder
 from dockflow.sources import filesystem
 
 _CSV_OPTIONS = {
@@ -23,7 +23,8 @@ _CSV_OPTIONS = {
 }
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces the partitions it has rows for. Without partitions it refuses an existing path."""
     if not partition_by:
         return rows.write.mode("errorifexists")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -39,42 +40,7 @@ def write_csv(
     """
     if order:
         rows = rows.orderBy(*partition_by, *order)
-    _writer(rows, partition_by).options(**_CSV_OPTIONS).csv(path, header=header)
-
-
-@dataclass(frozen=True)
-class DocumentSet:
-    """Text documents, each the one file in ``FOLDER/NAME/key=value/...``. The first key is their period."""
-
-    name: str
-    keys: tuple[str, ...]
-
-    def write(self, documents: DataFrame, folder: str, one_region: bool = False) -> DataFrame:
-        """Write the ``document`` column, and return the rows as they were written.
-
-        A run covers whole periods, or one region of them. An earlier document of that scope which has no
-        successor is left blank, so that nobody plans from stale figures.
-        """
-        spark, path, keys = documents.sparkSession, f"{folder}/{self.name}", list(self.keys)
-        documents = materialize(spread(documents, *keys))
-        texts = documents.select(*keys, "document")
-        if filesystem.exists(spark, f"{path}/{keys[0]}=*"):
-            earlier = spark.read.schema(texts.schema).text(path, wholetext=True)
-            scope = texts.select(keys[0], *(["region"] if one_region else [])).distinct()
-            stale = earlier.join(scope, scope.columns, "left_semi").join(texts, keys, "left_anti")
-            texts = texts.unionByName(materialize(stale.withColumn("document", F.lit(""))))
-        _writer(texts, keys).text(path)
-        return documents
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The written documents with their keys. Filter on the keys to open only the files wanted."""
-        files = spark.read.text(f"{folder}/{self.name}", wholetext=True)
-        texts = files.select(*self.keys, F.regexp_replace("value", r"\n\z", "").alias("document"))
-        return texts.where("document != ''")
-
-    def location(self, folder: str) -> Column:
-        """The folder of a row's document."""
-        return F.concat_ws("/", F.lit(f"{folder}/{self.name}"), *(F.expr(f"concat('{key}=', {key})") for key in self.keys))
+    partition_writer(rows, partition_by).options(**_CSV_OPTIONS).csv(path, header=header)
 
 
 @dataclass(frozen=True)
@@ -99,7 +65,7 @@ class RunOutput:
     def json(self, name: str, rows: DataFrame) -> None:
         """One JSON object per line, for rows with lists or with text that spans lines."""
         with self._replacing(name, "") as table:
-            _writer(self._dated(rows), ["run_date"]).json(table, ignoreNullFields=False)
+            partition_writer(self._dated(rows), ["run_date"]).json(table, ignoreNullFields=False)
 
     @contextmanager
     def _replacing(self, name: str, line_if_empty: str) -> Iterator[str]:
@@ -109,7 +75,7 @@ class RunOutput:
         yield f"{self.folder}/{name}"
         if filesystem.names_matching(self.spark, files) == before:
             nothing = self.spark.range(1, numPartitions=1).select(F.lit(line_if_empty))
-            _writer(self._dated(nothing), ["run_date"]).text(f"{self.folder}/{name}")
+            partition_writer(self._dated(nothing), ["run_date"]).text(f"{self.folder}/{name}")
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("run_date", F.lit(self.run_date.isoformat()))

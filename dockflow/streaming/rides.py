@@ -140,7 +140,7 @@ def stream_shortage_alerts(
     """
 
     def review_alerts(store: Store, trips: DataFrame) -> None:
-        changes = materialize(count_flow(timed_ends(trips), [*STATION_DAY, "seen_at"]).select(*STOCK_CHANGES.columns))
+        changes = materialize(timed_ends(trips).selectExpr(*STATION_DAY, "seen_at", "if(is_start, -1, 1) AS net_add"))
         days, affected = STOCK_CHANGES.partitions_of(changes), changes.select(*STATION_DAY).distinct()
         history = store.read(STOCK_CHANGES, days).join(affected, list(STATION_DAY), "left_semi").unionByName(changes)
         standing = store.read(ALERTS, days).join(affected, list(STATION_DAY), "left_anti")

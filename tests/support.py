@@ -106,12 +106,12 @@ def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
 
 
 def text_under(folder: Path) -> str:
-    """The part files of one folder, in order."""
-    return "".join(path.read_text("utf-8") for path in sorted(folder.glob("part-*")))
+    """The data files of one folder, in order."""
+    return "".join(path.read_text("utf-8") for path in sorted(folder.glob("[!._]*")))
 
 
-def part_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*"))
+def data_files(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("[!._]*") if path.is_file()}
 
 
 def haversine_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:

@@ -14,7 +14,7 @@ from dockflow.operators import components
 from dockflow.operators.communities import communities
 from dockflow.operators.transport import cheapest_flow, plan_transfers
 from dockflow.plans.network import graphs
-from tests.support import grouped, records, sql_rows, tuples
+from tests.support import grouped, records, sql_rows, tuples, write_tables
 
 FITS, TOO_LARGE = 1_000_000, 30
 
@@ -120,10 +120,8 @@ def test_a_large_graph_is_coarsened_and_keeps_its_planted_communities(spark, lim
     assert [name for _, name, _ in division] == [node // 20 * 20 for node in range(60)]
 
 
-@pytest.mark.parametrize("limit", [FITS, 100])
-def test_quickest_paths_agree_with_dijkstra(spark, odd, limit_groups, limit):
-    limit_groups(limit)
-    leaving = grouped(sql_rows(odd, "SELECT * FROM drivable"), "from_id")
+def assert_paths_agree_with_dijkstra(spark, data):
+    leaving = grouped(sql_rows(data, "SELECT * FROM drivable"), "from_id")
 
     def quickest(origin, goal):
         waiting, done = [(0, 0, 0, origin)], set()
@@ -137,8 +135,28 @@ def test_quickest_paths_agree_with_dijkstra(spark, odd, limit_groups, limit):
         return None, None, None
 
     direct = {(leg["from_id"], leg["to_id"]): float(leg["seconds"]) for legs in leaving.values() for leg in legs}
-    pairs = sorted({(a, b) for rides in ride_counts(odd).values() for a, b in rides if a != b})
-    assert tuples(graphs.quickest_road_paths(spark, odd)) == [(*p, *quickest(*p), direct.get(p)) for p in pairs]
+    pairs = sorted({(a, b) for rides in ride_counts(data).values() for a, b in rides if a != b})
+    assert tuples(graphs.quickest_road_paths(spark, data)) == [(*p, *quickest(*p), direct.get(p)) for p in pairs]
+
+
+@pytest.mark.parametrize("limit", [FITS, 256])
+def test_quickest_paths_in_one_tile_and_in_several(spark, odd, limit_groups, limit):
+    limit_groups(limit)
+    assert_paths_agree_with_dijkstra(spark, odd)
+
+
+def test_quickest_paths_in_a_large_sparse_network(spark, tmp_path, limit_groups):
+    limit_groups(256)
+    chance = Random(8)
+    tree = both_ways([(node, node // 12) for node in range(1, 150)])
+    shortcuts = {(chance.randrange(150), chance.randrange(160)) for _ in range(60)}
+    legs = [
+        {"from_id": a, "to_id": b, "distance_m": chance.randint(0, 2) / 10, "duration_s": chance.randint(1, 2) / 10}
+        for a, b in sorted(tree | shortcuts)
+    ]
+    ends = [(chance.randrange(165), chance.randrange(165)) for _ in range(300)]
+    trips = [{"city_id": 1, "start_station_id": a, "end_station_id": b} for a, b in ends]
+    assert_paths_agree_with_dijkstra(spark, write_tables(tmp_path, road_legs=legs, trips=trips))
 
 
 def assert_optimal_flow(nets, costs, moves):

@@ -13,7 +13,7 @@ from dockflow.plans.routing import roads, router, vans
 from dockflow.plans.sql import sql_file
 from dockflow.sources.sinks import RunOutput, write_csv
 from dockflow.sources.tables import InputError
-from tests.support import at, part_files, records, sql_rows, stop_at, text_under, tuples, write_tables
+from tests.support import at, data_files, records, sql_rows, stop_at, text_under, tuples, write_tables
 
 
 def ride(started, station):
@@ -31,11 +31,11 @@ def test_rerunning_a_week_replaces_that_week_only(spark, tmp_path):
 
     both_weeks = export("before", {1: 1, 2: 2})
     assert tuples(exports.REGIONAL_DEMAND.read(spark, tmp_path)) == both_weeks
-    first_week = part_files(tmp_path / "regional_demand/week_start=2021-01-04")
+    first_week = data_files(tmp_path / "regional_demand/week_start=2021-01-04")
 
     second_week = export("after", {1: 1, 2: 1}, week=2, year=2021)
     assert tuples(exports.REGIONAL_DEMAND.read(spark, tmp_path)) == both_weeks[:2] + second_week
-    assert part_files(tmp_path / "regional_demand/week_start=2021-01-04") == first_week
+    assert data_files(tmp_path / "regional_demand/week_start=2021-01-04") == first_week
 
     one_region = export("more", {1: 1, 3: 3}, week=2, region=3)
     assert tuples(exports.REGIONAL_DEMAND.read(spark, tmp_path)) == both_weeks[:2] + second_week + one_region
@@ -64,12 +64,12 @@ def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
     data = write_tables(tmp_path / "data", trips=[ride("2021-01-04", 1), ride("2021-01-05", 1)])
     output = tmp_path / "out"
     reports.period_popularity_reports(spark, data, str(output))
-    before = part_files(output)
+    before = data_files(output)
     assert len(list(output.iterdir())) == 7 and len(before) == 7 * 3
 
     write_tables(tmp_path / "data", "more", trips=[ride("2021-01-05", 2)] * 2)
     reports.period_popularity_reports(spark, data, str(output), day=date(2021, 1, 5))
-    assert {path.parts[-3:-1] for path in before ^ part_files(output)} == {("period=day", "period_start=2021-01-05")}
+    assert {path.parts[-3:-1] for path in before ^ data_files(output)} == {("period=day", "period_start=2021-01-05")}
     lines = text_under(output / "od_by_count/period=day/period_start=2021-01-05").splitlines()
     assert lines == ["position,city_id,start_station_id,end_station_id,trips", "0,1,2,2,2", "1,1,1,1,1"]
 
@@ -131,9 +131,9 @@ def test_a_plain_csv_write_never_clears_an_existing_folder(spark, tmp_path):
 def test_the_weekly_run_resumes_and_lists_what_it_wrote(spark, odd, tmp_path):
     with stop_at(commit=2):
         weekly_planning_run(spark, odd, str(tmp_path))
-    finished = part_files(tmp_path / "station_flow")
+    finished = data_files(tmp_path / "station_flow")
     listing = weekly_planning_run(spark, odd, str(tmp_path))
-    assert part_files(tmp_path / "station_flow") == finished
+    assert data_files(tmp_path / "station_flow") == finished
 
     expected = sql_rows(
         odd,

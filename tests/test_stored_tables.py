@@ -6,7 +6,7 @@ import pytest
 
 from dockflow.plans.intake import upkeep
 from dockflow.sources.store import Store, Table
-from tests.support import at, part_files, stop_at, tuples, write_tables
+from tests.support import at, data_files, stop_at, tuples, write_tables
 
 
 def delivery(trip_id, received, started, end_station_id):
@@ -38,8 +38,8 @@ def test_a_stopped_merge_leaves_the_last_complete_table_and_is_finished_later(sp
     assert tuples(store.read(upkeep.CURRENT_RIDES), "trip_id", "end_station_id") == [(1, 2), (2, 2)]
 
     assert merge(spark, data, tmp_path) == MERGED
-    written = part_files(tmp_path)
-    assert merge(spark, data, tmp_path) == MERGED and part_files(tmp_path) == written
+    written = data_files(tmp_path)
+    assert merge(spark, data, tmp_path) == MERGED and data_files(tmp_path) == written
 
 
 def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
