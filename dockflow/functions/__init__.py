@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def all_present(*names: str) -> Column:
+    """True where none of the named columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

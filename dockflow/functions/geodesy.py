@@ -38,8 +38,9 @@ def ellipsoid_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon
 
 def _vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
     """The inverse method of Vincenty (1975). Rows leave the iteration as they converge."""
-    u1, u2 = (np.arctan((1 - FLATTENING) * np.tan(lat)) for lat in (lat1, lat2))
-    gap = lon2 - lon1
+    # Measuring from the southern point gives the very same figure in both directions.
+    u1, u2 = (np.arctan((1 - FLATTENING) * np.tan(pick(lat1, lat2))) for pick in (np.minimum, np.maximum))
+    gap = np.abs(lon2 - lon1)
     gap -= 2 * np.pi * np.rint(gap / (2 * np.pi))
     km = np.full(len(gap), np.nan)
     rows = np.flatnonzero(np.isfinite(u1 + u2 + gap))

@@ -18,10 +18,6 @@ def to_tenths(figure: ColumnOrName) -> Column:
     return F.rint(as_column(figure) * 10).cast("bigint")
 
 
-def from_tenths(tenths: ColumnOrName) -> Column:
-    return as_column(tenths) / 10
-
-
 def kilometres(metres: ColumnOrName, digits: int) -> Column:
     """A decimal, so that it can be added up or priced without error."""
     return F.bround(as_column(metres).try_cast(_FIGURE) / 1000, digits)

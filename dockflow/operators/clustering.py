@@ -1,96 +1,63 @@
-"""K-means within groups. The answer depends on the points alone, not on how they are partitioned."""
+"""K-means on the map of each city. The answer depends on the stations alone, not on how they are partitioned."""
 
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.defaults import HOURS_PER_DAY
-from dockflow.functions import ColumnOrName, as_column
-from dockflow.operators.flow import hourly_net_flow
-from dockflow.operators.groups import group_limit, solve_per_group, split_by_size
+from dockflow.operators.groups import solve_per_group, split_by_size
 from dockflow.operators.ranking import first_per_group, ordered_vectors, with_position
 from dockflow.runtime import materialize
 
 _RESTARTS = 4
 _MAX_STEPS = 300
-
-_SQUARED_GAPS = """
-    transform(centres, centre -> aggregate(zip_with(point, centre, (x, y) -> x - y), 0D, (total, d) -> total + d * d))
-"""
 # Farther from its centre than the rounding of a mean can explain.
 _OFF_CENTRE = "gap > 1e-24"
 
 
-def usage_profiles(trips: DataFrame, min_ends: int) -> DataFrame:
-    """The share of each station's ``ends`` that are departures in each hour, then arrivals in each hour."""
-    hours = f"sequence(0, {HOURS_PER_DAY - 1})"
-    shares = (f"transform({hours}, hour -> coalesce(by_hour[hour].{side}, 0) / ends)" for side in ("departures", "arrivals"))
-    return (
-        hourly_net_flow(trips, by=())
-        .groupBy("station_id")
-        .agg(
-            F.expr("sum(departures + arrivals) AS ends"),
-            F.expr("map_from_entries(collect_list(struct(hour, struct(departures, arrivals)))) AS by_hour"),
-        )
-        .where(F.col("ends") >= min_ends)
-        .selectExpr("station_id", "ends", f"concat({', '.join(shares)}) AS profile")
-    )
-
-
-def with_map_point(stations: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``point``: the position on a flat map of the group, on which a degree is as long east as north."""
-    stations = materialize(stations)
-    middles = stations.groupBy(*by).agg(F.expr(f"{_exact_mean('latitude')} AS middle"))
-    point = F.expr("array(longitude * cos(radians(middle)), latitude)")
-    return stations.join(middles, list(by)).withColumn("point", point).drop("middle")
-
-
-def _exact_mean(column: str) -> str:
-    """A mean that doesn't depend on the order of the rows, as a sum of doubles would."""
-    return f"double(sum(CAST({column} AS decimal(24, 18)))) / count(*)"
-
-
-def kmeans(stations: DataFrame, by: Sequence[str], k: int, dimensions: int, band_order: ColumnOrName) -> DataFrame:
-    """Give each station with a ``point`` a ``cluster`` and its ``distance`` to the mean of that cluster.
+def compact_regions(stations: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Give each located station one of ``k`` regions, numbered from 1 by their smallest station id.
 
-    Clusters are numbered from 0 by their smallest station id. The search starts from ``k`` equal bands along
-    ``band_order``, so the result is at least as compact as those, and ends when no station is nearer to
-    another mean. A group too large for a task is iterated with joins.
+    Stations are placed on a flat map on which a degree is as long east as north. The search starts from ``k``
+    equal bands of longitude, so the result is at least as compact as those, and ends when no station is nearer
+    to the mean of another region. A group too large for a task is iterated with joins.
     """
-    points = stations.select(*by, as_column(band_order).alias("band_order"), "station_id", "point")
-    small, large = split_by_size(points, by, group_limit(points.sparkSession) // dimensions)
-    clusters = solve_per_group(small, by, partial(_cluster, k=k), "station_id bigint, cluster int, distance double")
-    return clusters if large is None else clusters.unionByName(_cluster_by_joins(large, by, k))
+    small, large = split_by_size(stations.select(*by, "longitude", "station_id", "latitude"), by)
+    regions = solve_per_group(small, by, partial(_regions, k=k), "station_id bigint, region int")
+    return regions if large is None else regions.unionByName(_regions_by_joins(large, by, k))
 
 
 def squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance from each point, by row, to each centre, by column."""
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
-def means(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    return np.array([points[labels == label].mean(axis=0) for label in range(k)])
+def means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The mean point of each label. Every label up to the greatest must occur."""
+    return np.column_stack([np.bincount(labels, axis) for axis in points.T]) / np.bincount(labels)[:, None]
 
 
-def number_by_smallest(ids: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    return np.argsort(np.argsort([ids[labels == label].min() for label in range(k)]))[labels]
+def number_by_smallest(ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Renumber the labels from 1 in the order of their smallest ids."""
+    smallest = [ids[labels == label].min() for label in range(labels.max() + 1)]
+    return np.argsort(np.argsort(smallest))[labels] + 1
 
 
-def _cluster(band_order: np.ndarray, station_id: np.ndarray, point: np.ndarray, *, k: int) -> tuple:
+def _regions(longitude: np.ndarray, station_id: np.ndarray, latitude: np.ndarray, *, k: int) -> tuple:
     """The most compact of several runs: one from the bands and a few from points picked with a fixed seed."""
-    points = np.stack(point)
+    points = np.column_stack([longitude * np.cos(np.radians(latitude.mean())), latitude])
     distinct = np.unique(points, axis=0)
     k = min(k, len(distinct))
     picker = np.random.default_rng(0)
-    starts = [means(points, k * np.arange(len(band_order)) // len(band_order), k)]
+    starts = [means(points, k * np.arange(len(points)) // len(points))]
     starts += [picker.choice(distinct, k, replace=False) for _ in range(_RESTARTS)]
-    labels, gaps = min((_settle(points, centres) for centres in starts), key=lambda run: run[1].sum())
-    return station_id, number_by_smallest(station_id, labels, k), np.sqrt(gaps)
+    labels, _ = min((_settle(points, centres) for centres in starts), key=lambda run: run[1])
+    return station_id, number_by_smallest(station_id, labels)
 
 
-def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
     """Lloyd's iteration. A centre left without points moves to the point that is worst served."""
     for _ in range(_MAX_STEPS):
         gaps = squared_gaps(points, centres)
@@ -99,44 +66,54 @@ def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
         if not sizes.all():
             centres[sizes.argmin()] = points[gaps.argmax()]
             continue
-        previous, centres = centres, means(points, labels, len(centres))
+        previous, centres = centres, means(points, labels)
         if np.array_equal(previous, centres):
             break
-    return labels, gaps
+    return labels, gaps.sum()
 
 
-def _cluster_by_joins(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def _regions_by_joins(stations: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """Lloyd's iteration with one aggregation for the means and one join of each group's ``k`` centres."""
-    points = with_position(points.withColumn("group", F.struct(F.lit(0), *by)), by, place=["band_order", "station_id"])
-    sizes = points.groupBy("group").agg(F.expr("count(*) AS n"))
-    station = ("group", "station_id", "point")
-    bands = points.join(sizes, "group").selectExpr(*station, f"int({k} * place div n) AS cluster", "0D AS gap")
-    state = materialize(bands)
-    unfinished = f"bool_or(before != cluster) OR (max(cluster) < {k - 1} AND max({_OFF_CENTRE})) AS unfinished"
+    groups = stations.groupBy(*by).agg(F.expr("count(*) AS n"), F.expr(f"{_exact_mean('latitude')} AS middle"))
+    state = materialize(
+        with_position(stations, by, place=["longitude", "station_id"])
+        .join(groups, list(by))
+        .selectExpr(
+            *by,
+            "station_id",
+            "longitude * cos(radians(middle)) AS x",
+            "latitude AS y",
+            f"{k} * place div n + 1 AS label",
+            "0D AS gap",
+        )
+    )
+    gaps = "zip_with(centre_x, centre_y, (cx, cy) -> (x - cx) * (x - cx) + (y - cy) * (y - cy)) AS gaps"
+    unfinished = f"bool_or(before != label) OR (max(label) < {k} AND bool_or({_OFF_CENTRE})) AS unfinished"
     for _ in range(_MAX_STEPS):
         state = materialize(
-            state.join(_centres(state, k), "group")
-            .selectExpr(*station, "cluster AS before", f"{_SQUARED_GAPS} AS gaps")
-            .selectExpr("*", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps))) - 1 AS cluster")
+            state.join(_centres(state, by, k), list(by))
+            .selectExpr(*by, "station_id", "x", "y", "label AS before", gaps)
+            .selectExpr("*", "array_min(gaps) AS gap", "array_position(gaps, array_min(gaps)) AS label")
         )
-        if state.groupBy("group").agg(F.expr(unfinished)).where("unfinished").isEmpty():
+        if state.groupBy(*by).agg(F.expr(unfinished)).where("unfinished").isEmpty():
             break
     numbers = (
-        state.groupBy("group", "cluster")
+        state.groupBy(*by, "label")
         .agg(F.min("station_id").alias("smallest"))
-        .selectExpr("group", "cluster", "row_number() OVER (PARTITION BY group ORDER BY smallest) - 1 AS number")
-    )
-    return state.join(numbers, ["group", "cluster"]).selectExpr(
-        *(f"group.{key} AS {key}" for key in by), "station_id", "number AS cluster", "sqrt(gap) AS distance"
+        .withColumn("region", F.row_number().over(Window.partitionBy(*by).orderBy("smallest")))
     )
+    return state.join(numbers, [*by, "label"]).select(*by, "station_id", "region")
 
 
-def _centres(state: DataFrame, k: int) -> DataFrame:
-    """The mean of each cluster. The worst served point joins them as a centre if there are fewer than ``k``."""
-    parts = state.selectExpr("group", "cluster", "posexplode(point) AS (axis, x)")
-    parts = parts.groupBy("group", "cluster", "axis").agg(F.expr(f"{_exact_mean('x')} AS point"))
-    reserve = first_per_group(state, ["group"], [F.desc("gap"), "station_id"]).where(_OFF_CENTRE)
-    centres = ordered_vectors(parts, ["group", "cluster"], ["axis"], ["point"])
-    centres = centres.unionByName(reserve.selectExpr("group", f"{k} AS cluster", "point"))
-    listed = ordered_vectors(centres, ["group"], ["cluster"], ["point"])
-    return listed.selectExpr("group", f"slice(point, 1, {k}) AS centres")
+def _centres(state: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The mean of each label. The worst served point joins them as a centre if there are fewer than ``k``."""
+    centres = state.groupBy(*by, "label").agg(*(F.expr(f"{_exact_mean(axis)} AS {axis}") for axis in "xy"))
+    reserve = first_per_group(state, by, [F.desc("gap"), "station_id"]).where(_OFF_CENTRE)
+    centres = centres.unionByName(reserve.selectExpr(*by, f"{k + 1} AS label", "x", "y"))
+    listed = ordered_vectors(centres, by, ["label"], ["x", "y"])
+    return listed.selectExpr(*by, *(f"slice({axis}, 1, {k}) AS centre_{axis}" for axis in "xy"))
+
+
+def _exact_mean(column: str) -> str:
+    """A mean that doesn't depend on the order of the rows, as a sum of doubles would."""
+    return f"double(sum(CAST({column} AS decimal(24, 18)))) / count(*)"

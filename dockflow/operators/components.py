@@ -50,9 +50,17 @@ def with_sizes(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     return labels.join(labels.groupBy(*by, "component").agg(F.expr("count(*) AS size")), [*by, "component"])
 
 
-def connected_components(edges: DataFrame, by: Sequence[str] = (), depth: int = 0) -> DataFrame:
-    """Each ``node`` with its ``component``: the smallest node it is linked to, ignoring direction."""
-    small, large = split_by_size(edges.select(*by, "src", "dst"), by)
+def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` with its ``component``: the smallest node it is linked to, ignoring direction.
+
+    Without ``by`` the whole table is one graph, which is always shrunk with joins first.
+    """
+    edges = edges.select(*by, "src", "dst")
+    return _label(edges, by, depth=0) if by else _contract(materialize(edges), by, depth=0)
+
+
+def _label(edges: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
+    small, large = split_by_size(edges, by)
     labels = solve_per_group(small, by, _connected, _LABELS)
     return labels if large is None else labels.unionByName(_contract(large, by, depth))
 
@@ -75,7 +83,7 @@ def _contract(edges: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
     )
     between = label_edges(edges, leaders, by).where("src_label != dst_label")
     coarse = between.selectExpr(*by, "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-    merged = connected_components(coarse.distinct(), by, depth + 1).selectExpr(*by, "node AS component", "component AS root")
+    merged = _label(coarse.distinct(), by, depth + 1).selectExpr(*by, "node AS component", "component AS root")
     labels = leaders.join(merged, [*by, "component"], "left").withColumn("component", F.coalesce("root", "component"))
     return _named_by_smallest(labels, by)
 
@@ -118,7 +126,7 @@ def _peel(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each node a random ticket and spread the least ticket along the edges and against them.
 
     A node that gets the same ticket both ways shares a component with its holder. An edge whose ends got
-    different tickets lies in no component and is dropped, and the rest go round again.
+    different tickets lies in no component and is dropped, and the same is done with the rest.
     """
     node = [*by, "node"]
     settled = [nodes_of(edges, by).withColumn("component", F.xxhash64("node"))]

@@ -109,9 +109,9 @@ def rank_detours(od: DataFrame, entries: DataFrame, road_legs: DataFrame) -> Dat
     ridden = od.withColumnsRenamed({"start_station_id": "from_id", "end_station_id": "to_id"})
     detours = (
         with_leg_ends(ridden.join(known_figure(road_legs, "distance_m"), list(LEG)), entries)
-        .select("city_id", *LEG, "trips", F.expr("distance_m / 1000 AS road_km"), sphere_km(*LEG_ENDS).alias("straight_km"))
+        .withColumns({"road_km": F.col("distance_m") / 1000, "straight_km": sphere_km(*LEG_ENDS)})
         .where(F.col("straight_km") >= _SHORTEST_DETOUR_KM)
-        .selectExpr("*", "road_km / straight_km AS detour")
+        .selectExpr("city_id", *LEG, "trips", "road_km", "straight_km", "road_km / straight_km AS detour")
     )
     return with_position(detours, CITY, position=[F.desc("detour"), *LEG])
 
@@ -136,9 +136,10 @@ def rank_depot_sites(stops: DataFrame, stations: DataFrame, cities: DataFrame, r
         .agg(F.expr("sum(stops) AS reached"), F.expr("sum(stops * deciseconds) AS deciseconds"))
     )
     depots = cities.join(demand.groupBy("city_id").agg(F.expr("sum(stops) AS demand")), "city_id")
-    sites = stations.selectExpr("city_id", "station_id AS site_id").union(cities.select("city_id", "depot_id")).distinct()
+    sites = stations.selectExpr("city_id", "station_id AS site_id").union(cities.select("city_id", "depot_id"))
     costed = (
-        sites.join(depots, "city_id")
+        sites.distinct()
+        .join(depots, "city_id")
         .join(served, ["city_id", "site_id"], "left")
         .selectExpr(
             "city_id",

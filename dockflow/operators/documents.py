@@ -47,8 +47,8 @@ def _line(array: str) -> Column:
 
 def station_flow_documents(flows: DataFrame, by: Sequence[str] = CITY_WEEK) -> DataFrame:
     """The city-division model's input: five aligned vectors, quietest station first."""
-    printed = flow_flags(flows).withColumns({f"{axis}_text": coordinate_text(axis) for axis in ("latitude", "longitude")})
-    vectors = ordered_vectors(printed, by, ACTIVITY_ORDER, list(_FLOW_BLOCKS.values()))
+    texts = {f"{axis}_text": coordinate_text(axis) for axis in ("latitude", "longitude")}
+    vectors = ordered_vectors(flow_flags(flows).withColumns(texts), by, ACTIVITY_ORDER, list(_FLOW_BLOCKS.values()))
     blocks = (_block(name, _line(column)) for name, column in _FLOW_BLOCKS.items())
     return vectors.select(
         *by,

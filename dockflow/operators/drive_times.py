@@ -49,13 +49,17 @@ def learn_drive_times(entries: DataFrame, road_legs: DataFrame) -> DataFrame:
     )
     sums = F.struct(*(F.expr(f"sum(CAST({term} AS decimal(20))) AS {name}") for name, term in _TERMS.items()))
     pooled = f"{_POOLED_LEGS} / greatest(double(everywhere.n - known), {_POOLED_LEGS})"
-    others = (f"double(city.{name} - {term}) + double(everywhere.{name} - {term}) * {pooled} AS {name}" for name, term in _TERMS.items())
+    others = (
+        f"double(city.{name} - {term}) + double(everywhere.{name} - {term}) * {pooled} AS {name}"
+        for name, term in _TERMS.items()
+    )
     fitted = "(root * (re * mm - me * rm) + metres * (me * rr - re * rm)) / (rr * mm - rm * rm)"
     return (
         pairs.join(pairs.groupBy("city_id").agg(sums.alias("city")), "city_id")
         .withColumn("everywhere", pairs.agg(sums).scalar())
         .selectExpr("*", *others)
         .withColumns({name: F.expr(f"{name} * (1 + {_RIDGE:e}) + 1") for name in ("rr", "mm")})
+        .withColumn("predicted_s", F.expr(f"greatest(baseline_s + {fitted}, 0)"))
         .selectExpr("*", "stack(2, a_id, b_id, there_s, b_id, a_id, back_s) AS (from_id, to_id, actual_s)")
-        .selectExpr("from_id", "to_id", "city_id", "actual_s", "baseline_s", f"greatest(baseline_s + {fitted}, 0) AS predicted_s")
+        .select("from_id", "to_id", "city_id", "actual_s", "baseline_s", "predicted_s")
     )

@@ -113,9 +113,8 @@ def gain_probabilities(trips: DataFrame, origin: date) -> DataFrame:
     Every station has its own lean towards arrivals. How widely leans vary is learned from all stations, and
     decides how far a station's own record is trusted. Next week's net is then roughly normal.
     """
-    stations = materialize(
-        station_net_flow(_with_age(trips, origin), ["city_id", "age"]).groupBy(*STATION).agg(*_history()).where("weeks > 0")
-    )
+    weekly = station_net_flow(_with_age(trips, origin), ["city_id", "age"])
+    stations = materialize(weekly.groupBy(*STATION).agg(*_history()).where("weeks > 0"))
     own_spread = "try_divide(double(net) * net - ends, double(ends) * (ends - 1))"
     spread = stations.selectExpr(f"greatest(double(avg(CAST({own_spread} AS decimal(14, 12)))), 1e-4)").scalar()
     score = "(trust * net / weeks - 0.5D) / sqrt(ends / weeks * (1 + trust / weeks))"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators import CITY
+from dockflow.operators.costs import LEG, LEG_ENDS
 from dockflow.operators.ranking import top_k, with_position
 from dockflow.operators.shifts import with_tour_units
 from dockflow.runtime import spread
@@ -51,8 +52,8 @@ def self_pairs(places: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
 
 
 def _as_legs(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    ends = (f"{place}.{axis} AS {end}_{axis}" for place, end in (("a", "from"), ("b", "to")) for axis in ("latitude", "longitude"))
-    return pairs.selectExpr(*by, "a.station_id AS from_id", "b.station_id AS to_id", *ends)
+    ends = ("a.station_id", "b.station_id", "a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    return pairs.select(*by, *(F.col(end).alias(name) for end, name in zip(ends, LEG + LEG_ENDS)))
 
 
 def _leg_as(legs: DataFrame, from_id: str, to_id: str, name: str) -> DataFrame:
@@ -74,20 +75,21 @@ def with_depot_legs(stations: DataFrame, cities: DataFrame, legs: DataFrame) ->
 
 
 def pair_tours(pairs: DataFrame, legs: DataFrame) -> DataFrame:
-    """The quicker way round each pair of stations with depot legs; ties visit the smaller id first."""
+    """The quicker direction through each pair of stations with depot legs; ties visit the smaller id first."""
 
-    def way_round(first: str, second: str) -> str:
+    def direction(first: str, second: str) -> str:
         seconds, metres = (
             f"{first}.outward.{unit} + {first}_to_{second}.{unit} + {second}.homeward.{unit}"
             for unit in ("deciseconds", "decimetres")
         )
-        return f"if({seconds} IS NULL, NULL, struct({seconds} AS deciseconds, {first}_id AS first_id, {metres} AS decimetres))"
+        totals = f"struct({seconds} AS deciseconds, {first}_id AS first_id, {metres} AS decimetres)"
+        return f"if({seconds} IS NULL, NULL, {totals})"
 
     tours = (
         pairs.selectExpr("*", "a.station_id AS a_id", "b.station_id AS b_id")
         .join(_leg_as(legs, "a_id", "b_id", "a_to_b"), ["a_id", "b_id"], "left")
         .join(_leg_as(legs, "b_id", "a_id", "b_to_a"), ["a_id", "b_id"], "left")
-        .withColumn("best", F.expr(f"least({way_round('a', 'b')}, {way_round('b', 'a')})"))
+        .withColumn("best", F.expr(f"least({direction('a', 'b')}, {direction('b', 'a')})"))
         .selectExpr("*", "best.decimetres / 10 AS distance_m", "best.deciseconds / 10 AS duration_s")
     )
     return with_tour_units(tours).selectExpr(
@@ -109,7 +111,10 @@ def best_partners(stations: DataFrame, legs: DataFrame, k: int) -> DataFrame:
     reachable = stations.where("outward IS NOT NULL AND homeward IS NOT NULL")
     first, second = (
         reachable.selectExpr(
-            "city_id", f"station_id AS {end}_id", f"outward.deciseconds AS {end}_out", f"homeward.deciseconds AS {end}_home"
+            "city_id",
+            f"station_id AS {end}_id",
+            f"outward.deciseconds AS {end}_out",
+            f"homeward.deciseconds AS {end}_home",
         )
         for end in ("from", "to")
     )

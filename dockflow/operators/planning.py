@@ -54,12 +54,18 @@ def divide_cities(
 
 
 def _divide(
-    station_id: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, net_add: np.ndarray, *, regions: int, slack: float
+    station_id: np.ndarray,
+    latitude: np.ndarray,
+    longitude: np.ndarray,
+    net_add: np.ndarray,
+    *,
+    regions: int,
+    slack: float,
 ) -> tuple:
     """Constrained k-means (Bradley, Bennett and Demiriz, 2000), from bands across the city's longest axis."""
     north, east = np.radians(latitude), np.radians(longitude)
-    points = EARTH_RADIUS_KM * np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
-    points -= points.mean(axis=0)
+    points = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    points = EARTH_RADIUS_KM * (points - points.mean(axis=0))
     n, k, kind = len(points), min(regions, len(points)), np.sign(net_add) + 1
     room = np.ceil(np.bincount(kind, minlength=3) * (1 + slack) / k - 1e-9).astype(np.int64)
     longest_axis = np.linalg.eigh(points.T @ points).eigenvectors[:, -1]
@@ -69,7 +75,7 @@ def _divide(
     balance = np.concatenate([np.full(n, -1), np.repeat(room, k)])
     a, b = (n + kind[:, None] * k + np.arange(k)).ravel(), np.repeat(np.arange(n), k)
     for _ in range(_MAX_STEPS):
-        gaps = squared_gaps(points, means(points, labels, k))
+        gaps = squared_gaps(points, means(points, labels))
         cost = np.rint(gaps * (_COST_STEPS / max(gaps.max(), 1e-12))).astype(np.int64)
         previous, labels = labels, cheapest_flow(balance, a, b, cost.ravel())[0].reshape(n, k).argmax(axis=1)
         for region in np.setdiff1d(np.arange(k), labels):
@@ -77,8 +83,8 @@ def _divide(
             labels[np.where(can_leave, gaps[:, region], np.inf).argmin()] = region
         if np.array_equal(previous, labels):
             break
-    centre_km = np.linalg.norm(points - means(points, labels, k)[labels], axis=1)
-    return station_id, number_by_smallest(station_id, labels, k) + 1, centre_km
+    centre_km = np.linalg.norm(points - means(points, labels)[labels], axis=1)
+    return station_id, number_by_smallest(station_id, labels), centre_km
 
 
 def schedule_stops(
@@ -100,7 +106,9 @@ def schedule_stops(
     return solve_per_group(profiles, by, plan, "t int, van int, station_id bigint, bikes bigint, stock_after bigint")
 
 
-def _schedule(station_id: np.ndarray, net_add: np.ndarray, *, opening_bikes: int, docks: int, stops_per_hour: int) -> tuple:
+def _schedule(
+    station_id: np.ndarray, net_add: np.ndarray, *, opening_bikes: int, docks: int, stops_per_hour: int
+) -> tuple:
     """Go through the day, serving the stations that would fail soonest."""
     # No stock can absorb more than a full rack in one hour; such an hour wants the rack full or empty.
     flow = np.stack(net_add).clip(-docks, docks)

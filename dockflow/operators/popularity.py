@@ -1,12 +1,12 @@
 """The most used paths and stations."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.defaults import HOTSPOTS
+from dockflow.functions import all_present
 from dockflow.functions.clock import week_start
 from dockflow.functions.coordinates import coordinate_pair
 from dockflow.operators import CITY, CITY_WEEK
@@ -63,7 +63,8 @@ def rank_by_count(counts: DataFrame, keys: Sequence[str], by: Sequence[str] = CI
 
 def day_and_week_paths(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
     """Rides per path and day, listed once under their day and once under their week. Null keys are kept."""
-    daily = count_trips(having(trips, "started_at").withColumn("day", F.to_date("started_at")), [*by, "day", *PATH_KEYS])
+    dated = having(trips, "started_at").withColumn("day", F.to_date("started_at"))
+    daily = count_trips(dated, [*by, "day", *PATH_KEYS])
     periods = F.stack(F.lit(2), F.lit("day"), "day", F.lit("week"), week_start("day"))
     return daily.select(*by, periods.alias("period", "period_start"), *PATH_KEYS, "trips")
 
@@ -74,8 +75,8 @@ def report_counts(paths: DataFrame, reports: Sequence[str], by: Sequence[str] =
     Every report is a coarser view of the paths, so the rides are read and shuffled only once. Columns that
     aren't keys of a row's report are null.
     """
-    joins = (F.when(F.expr(" AND ".join(f"{key} IS NOT NULL" for key in _required(name))), name) for name in reports)
-    labelled = having(paths.withColumn("report", F.explode(F.array(*joins))), "report")
+    memberships = F.array(*(F.when(all_present(*_required(name)), name) for name in reports))
+    labelled = having(paths.withColumn("report", F.explode(memberships)), "report")
     report = F.col("report")
     keys = [
         F.when(report.isin([name for name in reports if key in REPORT_KEYS[name]]), F.col(key)).alias(key)
@@ -86,8 +87,7 @@ def report_counts(paths: DataFrame, reports: Sequence[str], by: Sequence[str] =
 
 def located_paths_only(reports: DataFrame) -> DataFrame:
     """Leave paths with an unknown position out of the path report."""
-    located = reduce(lambda both, name: both & F.isnotnull(name), COORDINATES, F.lit(True))
-    return reports.where(F.expr("report != 'path'") | located)
+    return reports.where(F.expr("report != 'path'") | all_present(*COORDINATES))
 
 
 def hour_hotspots(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:

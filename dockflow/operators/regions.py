@@ -29,7 +29,9 @@ def home_regions(regions: DataFrame) -> DataFrame:
     return regions.groupBy("station_id").agg(F.min("region").alias("region"))
 
 
-def with_home_region(rows: DataFrame, regions: DataFrame, station: str = "station_id", name: str = "region") -> DataFrame:
+def with_home_region(
+    rows: DataFrame, regions: DataFrame, station: str = "station_id", name: str = "region"
+) -> DataFrame:
     """Add the station's one region, so that no row is lost or counted twice."""
     homes = home_regions(regions).toDF(station, name)
     return rows.join(homes, station, "left").fillna({name: NO_REGION})

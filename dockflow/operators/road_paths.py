@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockflow.operators.components import connected_components, with_sizes
 from dockflow.operators.costs import LEG
 from dockflow.operators.groups import group_limit, solve_per_group
-from dockflow.runtime import materialize
+from dockflow.runtime import materialize, spread
 
 # Paths are compared by these, in this order.
 _COST = ("deciseconds", "decimetres", "legs")
@@ -52,7 +52,8 @@ def _complete(roads: DataFrame, passes: int) -> DataFrame:
     paths = roads.selectExpr("*", *tiles, "1L AS legs")
     for k in range(passes):
         for end, axis in (("from", "tile_row"), ("to", "tile_column")):
-            paths = paths.withColumn(axis, F.expr(f"explode(if({end}_tile = {k}, sequence(0L, tiles - 1), array({end}_tile)))"))
+            needed_by = F.expr(f"if({end}_tile = {k}, sequence(0L, tiles - 1), array({end}_tile))")
+            paths = paths.withColumn(axis, F.explode(needed_by))
         tile = ["network", "tiles", "tile_row", "tile_column"]
         paths = solve_per_group(paths, tile, partial(_allow_detours, via_tile=k), _TILED_PATH)
         paths = paths.where("from_tile = tile_row AND to_tile = tile_column")

@@ -20,8 +20,8 @@ def distinct_paths(trips: DataFrame) -> DataFrame:
         .groupBy(*CITY_WEEK)
         .agg(F.expr("count(*) AS trips"), F.hll_sketch_agg(F.xxhash64(*STATION_IDS), _REGISTER_BITS).alias("sketch"))
         .cube(*CITY_WEEK)
-        .agg(F.expr(level), F.expr("sum(trips) AS trips"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS paths"))
-        .select("level", *CITY_WEEK, "trips", "paths")
+        .agg(F.expr(level), F.expr("sum(trips) AS trips"), F.expr("hll_union_agg(sketch) AS sketch"))
+        .selectExpr("level", *CITY_WEEK, "trips", "hll_sketch_estimate(sketch) AS paths")
     )
 
 

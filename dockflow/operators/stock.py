@@ -35,11 +35,11 @@ def project_stock(trips: DataFrame, opening_bikes: int = OPENING_BIKES) -> DataF
 def imbalance_runs(weekly: DataFrame, min_weeks: int) -> DataFrame:
     """The runs of at least ``min_weeks`` consecutive weeks in which a station only gains or only loses."""
     # Within a run, the week and its number advance in step, so their difference names the run.
-    run = "unix_date(week_start) - 7 * row_number() OVER (PARTITION BY city_id, station_id, direction ORDER BY week_start)"
+    number = F.row_number().over(Window.partitionBy(*STATION, "direction").orderBy("week_start"))
     return (
         weekly.where("net_add != 0")
         .withColumn("direction", F.expr("if(net_add > 0, 'gain', 'loss')"))
-        .withColumn("run", F.expr(run))
+        .withColumn("run", F.unix_date("week_start") - 7 * number)
         .groupBy(*STATION, "direction", "run")
         .agg(
             F.expr("min(week_start) AS first_week"),

@@ -45,7 +45,7 @@ def check_stops(stops: DataFrame, stations: DataFrame, cities: DataFrame) -> Dat
 
 def locate_stops(stops: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the station's name and position. Stops at stations without an entry drop out."""
-    return stops.join(entries.select("station_id", "station_name", "coordinates", "latitude", "longitude"), "station_id")
+    return stops.join(entries.drop("city_id"), "station_id")
 
 
 def stops_per_hour(stops: DataFrame, by: Sequence[str] = SCHEDULE_HOUR, name: str = "stops") -> DataFrame:
@@ -61,7 +61,8 @@ def waypoint_lists(stops: DataFrame, cities: DataFrame, by: Sequence[str], order
     """The router's waypoints for each group of located stops: the depot, then the stops in ``order``."""
     lists = ordered_vectors(stops, by, order, ["coordinates"]).join(cities, "city_id")
     depot = coordinate_pair("depot_longitude", "depot_latitude")
-    return lists.select(*by, F.expr("bigint(size(coordinates)) AS stops"), waypoints(depot, "coordinates").alias("waypoints"))
+    count = F.expr("bigint(size(coordinates)) AS stops")
+    return lists.select(*by, count, waypoints(depot, "coordinates").alias("waypoints"))
 
 
 def cost_as_listed(stops: DataFrame, cities: DataFrame, legs: DataFrame, limit_s: float) -> DataFrame:
@@ -70,9 +71,10 @@ def cost_as_listed(stops: DataFrame, cities: DataFrame, legs: DataFrame, limit_s
     Stop ``n`` ends drive ``n`` and starts drive ``n + 1``. Grouping by drive pairs the neighbours without
     a window over the hour, and the two open ends are the depot.
     """
+    drive_ends = "stack(2, stop_seq, NULL, station_id, stop_seq + 1, station_id, NULL) AS (drive, a, b)"
     drives = (
         in_listed_order(stops)
-        .selectExpr(*SCHEDULE_HOUR, "stack(2, stop_seq, NULL, station_id, stop_seq + 1, station_id, NULL) AS (drive, a, b)")
+        .selectExpr(*SCHEDULE_HOUR, drive_ends)
         .groupBy(*SCHEDULE_HOUR, "drive")
         .agg(F.max("a").alias("a"), F.max("b").alias("b"))
         .join(cities, "city_id")
@@ -88,7 +90,8 @@ def cost_as_listed(stops: DataFrame, cities: DataFrame, legs: DataFrame, limit_s
             F.expr("coalesce(sum(deciseconds), 0) / 10 AS duration_s"),
         )
     )
-    return totals.withColumn("overruns", F.when(F.col("duration_s") > limit_s, True).when(F.expr("missing_legs = 0"), False))
+    overruns = F.when(F.col("duration_s") > limit_s, True).when(F.col("missing_legs") == 0, False)
+    return totals.withColumn("overruns", overruns)
 
 
 def compare_with_needs(stops: DataFrame, hourly: DataFrame, regions: DataFrame, threshold: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.defaults import COORDINATE_DIGITS
-from dockflow.functions import clock
+from dockflow.functions import all_present, clock
 from dockflow.functions.coordinates import coordinate_pair, round_coordinate
 from dockflow.functions.geodesy import ellipsoid_km, sphere_km
 from dockflow.operators.ranking import first_per_group
@@ -19,7 +19,7 @@ STATION_IDS = ("start_station_id", "end_station_id")
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null, as a filter that reaches the file scan."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    return rows.where(all_present(*columns))
 
 
 def parse_times(trips: DataFrame) -> DataFrame:
@@ -65,16 +65,16 @@ def with_week(trips: DataFrame) -> DataFrame:
     return having(trips, "started_at").withColumn("week_start", clock.week_start("started_at"))
 
 
-def filter_week(trips: DataFrame, week: int | None, iso_year: int | None = None) -> DataFrame:
-    """Rides that start in an ISO week; all rides if no week is given."""
+def filter_week(rows: DataFrame, week: int | None, iso_year: int | None = None, time: str = "started_at") -> DataFrame:
+    """Rides that start in an ISO week, or other rows whose ``time`` lies in it; all if no week is given."""
     if week is None and iso_year is not None:
         raise ValueError("a year needs a week")
-    return trips if week is None else trips.where(clock.in_week("started_at", week, iso_year))
+    return rows if week is None else rows.where(clock.in_week(time, week, iso_year))
 
 
-def filter_day(trips: DataFrame, day: int, month: int | None = None, year: int | None = None) -> DataFrame:
-    """Rides that start on a day of the month."""
-    return trips.where(clock.on_day("started_at", day, month, year))
+def filter_day(trips: DataFrame, day: int | None, month: int | None = None, year: int | None = None) -> DataFrame:
+    """Rides that start on a day of the month; all rides if no day is given."""
+    return trips if day is None else trips.where(clock.on_day("started_at", day, month, year))
 
 
 def filter_hour(trips: DataFrame, hour: int, side: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dockflow.defaults import OPENING_BIKES
 from dockflow.operators import CITY_WEEK, flow, regions
 from dockflow.operators.popularity import od_counts
 from dockflow.operators.trips import filter_week, with_week
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 
 def weekly_trips(spark: SparkSession, data: Data, week: int | None = None, year: int | None = None) -> DataFrame:
@@ -45,16 +45,20 @@ def hourly_station_counts(spark: SparkSession, data: Data) -> DataFrame:
     return flow.hourly_counts(load(spark, data, "trips"))
 
 
-def located_station_counts(spark: SparkSession, data: Data, week: int | None = None, year: int | None = None) -> DataFrame:
+def located_station_counts(
+    spark: SparkSession, data: Data, week: int | None = None, year: int | None = None
+) -> DataFrame:
     """Count weekly pickups and drop-offs for each name and position under which a station appears."""
     return flow.located_counts(weekly_trips(spark, data, week, year))
 
 
 def region_transfers(spark: SparkSession, data: Data) -> DataFrame:
     """Count weekly rides within and between service regions, to show which drain into which."""
-    return regions.region_transfers(od_counts(weekly_trips(spark, data), CITY_WEEK), load(spark, data, "station_regions"))
+    trips, assignments = load_all(spark, data, "trips", "station_regions")
+    return regions.region_transfers(od_counts(with_week(trips), CITY_WEEK), assignments)
 
 
 def weekly_imbalance_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Total each week's demand and the bikes to be moved per region, per city and over all cities."""
-    return regions.imbalance_rollup(flow.station_net_flow(weekly_trips(spark, data)), load(spark, data, "station_regions"))
+    trips, assignments = load_all(spark, data, "trips", "station_regions")
+    return regions.imbalance_rollup(flow.station_net_flow(with_week(trips)), assignments)

@@ -20,7 +20,14 @@ RIDES = Table(
 )
 STOPS = Table(
     "stops",
-    {"file_id": "bigint", "stop_seq": "int", **SCHEDULE_COLUMNS, "t": "int", "station_id": "bigint", "is_last": "boolean"},
+    {
+        "file_id": "bigint",
+        "stop_seq": "int",
+        **SCHEDULE_COLUMNS,
+        "t": "int",
+        "station_id": "bigint",
+        "is_last": "boolean",
+    },
     "trunc(plan_date, 'week')",
 )
 QUARANTINE = Table(
@@ -35,7 +42,11 @@ def trip_file_audit(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def ingest_trip_folder(
-    spark: SparkSession, folder: str, output: str | None = None, city_id: int = SINGLE_CITY_ID, files_per_load: int = 5000
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    city_id: int = SINGLE_CITY_ID,
+    files_per_load: int = 5000,
 ) -> DataFrame:
     """Load the ride exports under a folder that haven't been loaded yet, and return the rides table.
 
@@ -44,16 +55,16 @@ def ingest_trip_folder(
     restart loads no file twice. ``city_id=`` and ``file_id=`` labels in a path say whose file it is.
     """
     source, store = TextFolder(spark, folder), Store(spark, output_folder(spark, output))
-    files = source.files().select(
-        "file", path_label("file_id", "bigint", F.xxhash64("file")), path_label("city_id", "bigint", city_id)
-    )
-    # These paths are part of the listing that Spark already holds for the scan.
-    waiting = files.join(store.read(LOADED_FILES), "file_id", "left_anti").groupBy("file_id").agg(F.min("file"))
-    for paths in batched(sorted(path for _, path in waiting.collect()), files_per_load):
-        batch = files.where(F.col("file").isin(list(paths)))
-        lines = source.lines(trip_files.parse_header, paths)
-        checked = materialize(trip_files.check_ride_lines(lines.join(batch, "file")))
-        with store.update("ride files", paths[-1]):
+    file_id = path_label("file_id", "bigint", F.col("file_key"))
+    files = source.files().select("*", file_id, path_label("city_id", "bigint", city_id))
+    # One number for each file in the listing that Spark already holds for the scan.
+    waiting = files.join(store.read(LOADED_FILES), "file_id", "left_anti").groupBy("file_id").agg(F.min("file_key"))
+    for keys in batched((str(key) for _, key in sorted(waiting.collect())), files_per_load):
+        in_batch = f"file_key IN ({', '.join(keys)})"
+        batch = files.where(in_batch)
+        lines = source.lines(batch, trip_files.parse_header, in_batch)
+        checked = _keep_checked(trip_files.check_ride_lines(lines))
+        with store.update("ride files", str(folder)):
             run_together(
                 spark,
                 partial(store.append, RIDES, checked.where("reason IS NULL")),
@@ -78,8 +89,8 @@ def load_stop_folder(
     """
     source, store = TextFolder(spark, folder), Store(spark, output_folder(spark, output))
     files = stop_files.label_files(source.files(), city_id, region, plan_date)
-    lines = source.lines(stop_files.parse_header)
-    checked = materialize(stop_files.check_stop_lines(lines.join(files, "file")))
+    lines = source.lines(files, stop_files.parse_header)
+    checked = _keep_checked(stop_files.check_stop_lines(lines))
     with store.update("schedule files", str(folder)):
         run_together(
             spark,
@@ -89,7 +100,13 @@ def load_stop_folder(
     return store.read(STOPS)
 
 
+def _keep_checked(checked: DataFrame) -> DataFrame:
+    """Store the checked lines for the writers to share. Only rejected ones still need their text and path."""
+    texts = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file", "line")}
+    return materialize(checked.withColumns(texts))
+
+
 def _rejections(files: DataFrame, lines: DataFrame, checked: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 1")
-    empty = files.join(headers, "file", "left_anti").selectExpr("file_id", "file", "'empty_file' AS reason")
+    empty = files.join(headers, "file_key", "left_anti").selectExpr("file_id", "file", "'empty_file' AS reason")
     return checked.where("reason IS NOT NULL").select(*QUARANTINE.columns).unionByName(empty, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import audits
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 
 def trip_quality_report(spark: SparkSession, data: Data) -> DataFrame:
@@ -13,5 +13,4 @@ def trip_quality_report(spark: SparkSession, data: Data) -> DataFrame:
 
 def station_coverage_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Show the stations that exports and routes would drop because the dictionary or the regions lack them."""
-    tables = ("trips", "stations", "station_regions", "van_stops")
-    return audits.station_coverage(*(load(spark, data, table) for table in tables))
+    return audits.station_coverage(*load_all(spark, data, "trips", "stations", "station_regions", "van_stops"))

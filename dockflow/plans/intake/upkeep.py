@@ -126,7 +126,8 @@ def road_legs_upsert(spark: SparkSession, data: Data, output: str | None = None)
     answers = materialize(
         responses_of_kind(use_all_cores(responses, "response_id"), "leg")
         .withColumn("status", F.expr("if(a_id IS NULL OR b_id IS NULL, 'no_pair', status)"))
-        .selectExpr("response_id", "a_id", "b_id", "distance_m", "duration_s", "status", "if(status = 'ok', NULL, body) AS body")
+        .withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+        .select("response_id", "a_id", "b_id", "distance_m", "duration_s", "status", "body")
     )
     run.json("unusable_leg_answers", answers.where("status != 'ok'").drop("distance_m", "duration_s"))
     store, version = Store(spark, run.folder), answers.agg(_fingerprint("response_id")).first()[0]

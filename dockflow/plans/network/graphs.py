@@ -14,7 +14,7 @@ from dockflow.operators.road_paths import quickest_paths
 from dockflow.operators.transport import plan_transfers
 from dockflow.plans.demand.flow import weekly_trips
 from dockflow.runtime import materialize
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 
 def _ride_edges(trips: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,13 +52,13 @@ def flow_communities(spark: SparkSession, data: Data) -> DataFrame:
 
 def quickest_road_paths(spark: SparkSession, data: Data) -> DataFrame:
     """Find the quickest chain of road legs for every ridden pair, also where no direct leg was saved."""
-    ridden = _ride_edges(load(spark, data, "trips"), ()).where("src != dst").selectExpr("src AS from_id", "dst AS to_id")
-    legs = drivable_legs(load(spark, data, "road_legs"))
-    direct = legs.selectExpr(*LEG, "deciseconds / 10 AS direct_s")
+    trips, road_legs = load_all(spark, data, "trips", "road_legs")
+    ridden = _ride_edges(trips, by=()).where("src != dst").selectExpr("src AS from_id", "dst AS to_id")
+    legs = drivable_legs(road_legs)
     return (
         quickest_paths(ridden, legs)
-        .join(direct, list(LEG), "left")
-        .selectExpr(*LEG, "deciseconds / 10 AS duration_s", "decimetres / 10 AS distance_m", "int(legs) AS legs", "direct_s")
+        .selectExpr(*LEG, "deciseconds / 10 AS duration_s", "decimetres / 10 AS distance_m", "int(legs) AS legs")
+        .join(legs.selectExpr(*LEG, "deciseconds / 10 AS direct_s"), list(LEG), "left")
     )
 
 

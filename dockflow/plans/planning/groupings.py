@@ -1,26 +1,20 @@
 """Grouping stations by where they stand and by how they are used."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockflow.defaults import HOURS_PER_DAY, REGIONS_PER_CITY
-from dockflow.operators import CITY, clustering
+from dockflow.defaults import REGIONS_PER_CITY
+from dockflow.operators import CITY, usage
+from dockflow.operators.clustering import compact_regions
 from dockflow.operators.stations import station_entries
-from dockflow.runtime import materialize
 from dockflow.sources.tables import Data, load
 
 
 def geographic_regions(spark: SparkSession, data: Data, regions: int = REGIONS_PER_CITY) -> DataFrame:
     """Propose compact service regions for each city from its stations' positions."""
-    stations = clustering.with_map_point(station_entries(load(spark, data, "stations")), CITY)
-    clusters = clustering.kmeans(stations, CITY, regions, dimensions=2, band_order="longitude")
-    return clusters.selectExpr("station_id", "city_id", "cluster + 1 AS region")
+    entries = station_entries(load(spark, data, "stations"))
+    return compact_regions(entries, CITY, regions).select("station_id", "city_id", "region")
 
 
 def station_usage_clusters(spark: SparkSession, data: Data, clusters: int = 4, min_ends: int = 50) -> DataFrame:
     """Sort stations into types by the hours at which they send and receive bikes."""
-    profiles = materialize(clustering.usage_profiles(load(spark, data, "trips"), min_ends))
-    # Homes and workplaces differ most in their morning departures, which makes a good first split.
-    morning_departures = F.expr("aggregate(slice(point, 1, 12), 0D, (total, share) -> total + share)")
-    points = profiles.withColumnRenamed("profile", "point")
-    return profiles.join(clustering.kmeans(points, (), clusters, 2 * HOURS_PER_DAY, morning_departures), "station_id")
+    return usage.cluster_profiles(usage.usage_profiles(load(spark, data, "trips"), min_ends), clusters)

@@ -11,9 +11,10 @@ from dockflow.operators.stations import station_entries, station_names
 from dockflow.plans.demand.flow import weekly_trips
 from dockflow.runtime import materialize, run_together
 from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 _VAN_HOUR = (*CITY_WEEK, "region", "van", "t")
+_POSITION = ("latitude", "longitude")
 
 
 def optimise_city_division(
@@ -26,7 +27,7 @@ def optimise_city_division(
     """
     stations = planning.located_stations(materialize(flow.station_flow(weekly_trips(spark, data, week, year))))
     division = flow.flow_flags(planning.divide_cities(materialize(stations), regions=regions))
-    return division.select(*CITY_WEEK, "station_id", "region", "latitude", "longitude", "net_flow_in", "net_flow_out", "centre_km")
+    return division.select(*CITY_WEEK, "station_id", "region", *_POSITION, "net_flow_in", "net_flow_out", "centre_km")
 
 
 def optimise_stop_schedule(
@@ -62,7 +63,7 @@ def end_to_end_rebalancing_plan(
     at each station of ``path``, negative to collect. Drives without road figures are estimated. Fuel is priced
     as of the plan's date. The division, the routes and the totals of each shift are written.
     """
-    stations, cities, road_legs, fuel_prices = (load(spark, data, name) for name in ("stations", "cities", "road_legs", "fuel_prices"))
+    stations, cities, road_legs, fuel_prices = load_all(spark, data, "stations", "cities", "road_legs", "fuel_prices")
     trips = weekly_trips(spark, data, week, year)
     division, profiles = run_together(
         spark,
@@ -90,10 +91,10 @@ def end_to_end_rebalancing_plan(
 
 def _division(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations stand where the week's rides put them, or else where the dictionary does."""
-    listed = station_entries(stations).selectExpr("station_id", "latitude AS listed_latitude", "longitude AS listed_longitude")
+    listed = station_entries(stations).select("station_id", F.struct(*_POSITION).alias("listed"))
     located = planning.located_stations(materialize(flow.station_flow(trips)))
     completed = located.join(listed, "station_id", "left").withColumns(
-        {axis: F.coalesce(axis, f"listed_{axis}") for axis in ("latitude", "longitude")}
+        {axis: F.coalesce(axis, f"listed.{axis}") for axis in _POSITION}
     )
     return materialize(planning.divide_cities(materialize(completed.select(*located.columns))))
 

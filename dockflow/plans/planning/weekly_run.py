@@ -1,7 +1,6 @@
 """The weekly planning run: both model inputs and the crews' reports, from one command."""
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -29,6 +28,7 @@ JOBS = {
     "van_routes": (vans.ROUTE_REPORTS, ("van_stops", "stations", "router_responses")),
 }
 
+_PRICE_CEILING = 1000
 _LISTING = {
     "job": "string",
     "city_id": "bigint",
@@ -47,8 +47,8 @@ class _Options:
     region: int | None
 
     def __post_init__(self) -> None:
-        if not (isinstance(self.fuel_price, int | float) and math.isfinite(self.fuel_price) and self.fuel_price > 0):
-            raise ValueError(f"the fuel price must be a positive number, not {self.fuel_price!r}")
+        if not (isinstance(self.fuel_price, int | float) and 0 < self.fuel_price < _PRICE_CEILING):
+            raise ValueError(f"the fuel price must be above 0 and below {_PRICE_CEILING}, not {self.fuel_price!r}")
         if not all(isinstance(number, int | None) for number in (self.week, self.year, self.region)):
             raise ValueError("week, year and region must be whole numbers")
         if self.week is not None and not 1 <= self.week <= 53:
@@ -85,7 +85,8 @@ def weekly_planning_run(
     options, jobs = _Options(fuel_price, week, year, region), list(dict.fromkeys(jobs))
     if not jobs or not set(jobs) <= set(JOBS):
         raise ValueError(f"jobs must be among {', '.join(JOBS)}, not {jobs}")
-    inputs = {table: _checked_fingerprint(spark, data, table) for table in {table for job in jobs for table in JOBS[job][1]}}
+    needed = sorted({table for job in jobs for table in JOBS[job][1]})
+    inputs = {table: _checked_fingerprint(spark, data, table) for table in needed}
 
     folder = output_folder(spark, output)
     record, listings = Store(spark, f"{folder}/record"), []

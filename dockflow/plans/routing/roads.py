@@ -8,18 +8,26 @@ from dockflow.operators.pairs import directed_pairs, self_pairs
 from dockflow.operators.popularity import od_counts, path_counts
 from dockflow.operators.stations import station_entries
 from dockflow.operators.stops import filter_slot
-from dockflow.operators.trips import round_coordinates
+from dockflow.operators.trips import filter_day, round_coordinates
 from dockflow.plans.demand.flow import weekly_trips
 from dockflow.runtime import materialize
 from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 
 def path_distances(
-    spark: SparkSession, data: Data, output: str | None = None, week: int | None = None, year: int | None = None
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    week: int | None = None,
+    year: int | None = None,
+    day: int | None = None,
 ) -> DataFrame:
-    """Give each path ridden in a week its number of rides and its road distance, and write them with their keys."""
-    paths = path_counts(round_coordinates(weekly_trips(spark, data, week, year)), CITY_WEEK)
+    """Give each path ridden in a week its number of rides and its road distance, and write them with their keys.
+
+    ``day`` counts only the rides that start on that day of the month.
+    """
+    paths = path_counts(round_coordinates(filter_day(weekly_trips(spark, data, week, year), day)), CITY_WEEK)
     distances = materialize(costs.with_road_distance(paths, load(spark, data, "road_legs")))
     RunOutput.at(spark, output).csv("path_distances", distances)
     return distances
@@ -29,22 +37,23 @@ def travel_cost_matrix(
     spark: SparkSession, data: Data, detour: float = DETOUR_FACTOR, speed_kmh: float = VAN_SPEED_KMH
 ) -> DataFrame:
     """Build a complete directed cost table for each city: road figures where known, flagged estimates elsewhere."""
-    depots = costs.depot_places(load(spark, data, "cities"))
-    entries = station_entries(load(spark, data, "stations")).join(depots, "city_id", "left_semi")
+    stations, cities, road_legs = load_all(spark, data, "stations", "cities", "road_legs")
+    depots = costs.depot_places(cities)
+    entries = station_entries(stations).join(depots, "city_id", "left_semi")
     places = entries.select(*depots.columns).union(depots)
     legs = directed_pairs(places).union(self_pairs(places))
-    return costs.travel_costs(legs, load(spark, data, "road_legs"), detour, speed_kmh)
+    return costs.travel_costs(legs, road_legs, detour, speed_kmh)
 
 
 def road_detours(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the ridden station pairs on which the road is longest compared with the straight line."""
-    entries = station_entries(load(spark, data, "stations"))
-    return costs.rank_detours(od_counts(load(spark, data, "trips")), entries, load(spark, data, "road_legs"))
+    trips, stations, road_legs = load_all(spark, data, "trips", "stations", "road_legs")
+    return costs.rank_detours(od_counts(trips), station_entries(stations), road_legs)
 
 
 def depot_site_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Rank each city's depot and stations as bases by the driving time to and from its scheduled stops."""
-    van_stops, stations, cities, road_legs = (load(spark, data, name) for name in ("van_stops", "stations", "cities", "road_legs"))
+    van_stops, stations, cities, road_legs = load_all(spark, data, "van_stops", "stations", "cities", "road_legs")
     return costs.rank_depot_sites(filter_slot(van_stops), stations, cities, road_legs)
 
 

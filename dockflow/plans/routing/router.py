@@ -16,7 +16,7 @@ from dockflow.plans.popularity.counts import HOTSPOT_LIST, top_hotspots
 from dockflow.runtime import materialize, use_all_cores
 from dockflow.sources.router_files import read_router_files
 from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 
 def load_responses(spark: SparkSession, data: Data) -> DataFrame:
@@ -32,9 +32,11 @@ def _publish(name: str, requests: DataFrame, output: str | None) -> DataFrame:
 
 def hourly_route_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:
     """Write an open-route request for every scheduled hour: from the depot, ending at the last stop listed."""
-    stops = locate_stops(filter_slot(load(spark, data, "van_stops")), station_entries(load(spark, data, "stations")))
-    lists = waypoint_lists(stops, load(spark, data, "cities"), SCHEDULE_HOUR, ["stop_id"])
-    return _publish("hourly_requests", lists.withColumn("request", route_request("open_route", "waypoints", base_url)), output)
+    van_stops, stations, cities = load_all(spark, data, "van_stops", "stations", "cities")
+    stops = locate_stops(filter_slot(van_stops), station_entries(stations))
+    lists = waypoint_lists(stops, cities, SCHEDULE_HOUR, ["stop_id"])
+    requests = lists.withColumn("request", route_request("open_route", "waypoints", base_url))
+    return _publish("hourly_requests", requests, output)
 
 
 def hotspot_tour_requests(
@@ -43,7 +45,8 @@ def hotspot_tour_requests(
     """Write a closed-tour request through the located hotspots of each city, side and hour, busiest first."""
     located = top_hotspots(spark, data, k).where("coordinates NOT LIKE '%nan%'")
     lists = waypoint_lists(located, load(spark, data, "cities"), HOTSPOT_LIST, ["position"])
-    return _publish("hotspot_requests", lists.withColumn("request", route_request("closed_tour", "waypoints", base_url)), output)
+    requests = lists.withColumn("request", route_request("closed_tour", "waypoints", base_url))
+    return _publish("hotspot_requests", requests, output)
 
 
 def path_route_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:
@@ -100,7 +103,8 @@ def route_itineraries(spark: SparkSession, data: Data) -> DataFrame:
     """List each answered route's named stops with their visiting order, the drive to each and the time elapsed."""
     visits = answers.answered_visits(answers.hourly_answers(load_responses(spark, data)))
     named = visits.join(station_names(load(spark, data, "stations")), "station_id", "left")
-    return named.select("response_id", "list_no", *SCHEDULE_HOUR, "visit_no", "station_id", "station_name", "leg_m", "elapsed_s")
+    visit = ("visit_no", "station_id", "station_name", "leg_m", "elapsed_s")
+    return named.select("response_id", "list_no", *SCHEDULE_HOUR, *visit)
 
 
 def router_retry_report(spark: SparkSession, data: Data) -> DataFrame:

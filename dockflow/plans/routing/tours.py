@@ -3,29 +3,31 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockflow.defaults import HOTSPOTS
+from dockflow.functions.clock import in_hour
 from dockflow.operators import CITY, pairs, routes, stations
 from dockflow.operators.costs import drivable_legs
 from dockflow.operators.popularity import count_trips, top_hotspots
-from dockflow.operators.trips import filter_week, timed_ends
+from dockflow.operators.trips import filter_day, filter_week, timed_ends
 from dockflow.plans.popularity.counts import HOTSPOT_LIST
 from dockflow.plans.stations.dictionary import write_dictionary
 from dockflow.runtime import materialize, run_together
 from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load_all
 
 _PAIR = ("city_id", "pair_id")
 
 
-def station_pair_tours(spark: SparkSession, data: Data, output: str | None = None, run_date: date | None = None) -> DataFrame:
+def station_pair_tours(
+    spark: SparkSession, data: Data, output: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Find the best closed tour from the depot through every pair of a city's stations.
 
     Writes the station dictionary, the pairs as ids and as coordinates, and the tours, all under the run's
     date. Repeating or restarting a run replaces that date, so no pair is written twice.
     """
-    trips, cities, road_legs = (load(spark, data, name) for name in ("trips", "cities", "road_legs"))
+    trips, cities, road_legs = load_all(spark, data, "trips", "cities", "road_legs")
     places, legs = run_together(
         spark, lambda: materialize(stations.departure_places(trips)), lambda: materialize(drivable_legs(road_legs))
     )
@@ -48,9 +50,10 @@ def station_pair_tours(spark: SparkSession, data: Data, output: str | None = Non
 
 def pair_tour_savings(spark: SparkSession, data: Data, k: int = 3) -> DataFrame:
     """Find the partners with which each station saves most time by sharing a tour from the depot."""
-    legs = materialize(drivable_legs(load(spark, data, "road_legs")))
-    listed = load(spark, data, "stations").select("city_id", "station_id").distinct()
-    return pairs.best_partners(materialize(pairs.with_depot_legs(listed, load(spark, data, "cities"), legs)), legs, k)
+    dictionary, cities, road_legs = load_all(spark, data, "stations", "cities", "road_legs")
+    legs = materialize(drivable_legs(road_legs))
+    listed = pairs.with_depot_legs(dictionary.select("city_id", "station_id").distinct(), cities, legs)
+    return pairs.best_partners(materialize(listed), legs, k)
 
 
 def hotspot_tours(
@@ -60,10 +63,14 @@ def hotspot_tours(
     hour: int | None = None,
     week: int | None = None,
     year: int | None = None,
+    day: int | None = None,
 ) -> DataFrame:
-    """Plan the quickest tour through each hour's busiest pickup stations, and through its drop-off stations."""
-    ends = timed_ends(filter_week(load(spark, data, "trips"), week, year))
-    counts = count_trips(ends if hour is None else ends.where(F.col("hour") == hour), [*HOTSPOT_LIST, "station_id"])
-    busiest = top_hotspots(counts, HOTSPOT_LIST, k=k).join(load(spark, data, "cities"), "city_id")
-    legs = drivable_legs(load(spark, data, "road_legs"))
-    return routes.plan_routes(routes.closed_tours(busiest, HOTSPOT_LIST), legs, HOTSPOT_LIST).drop("is_exact")
+    """Plan the quickest tour through each hour's busiest pickup stations, and through its drop-off stations.
+
+    The rides that count can be narrowed to an ISO week or a day of the month, and the tours to one hour.
+    """
+    trips, cities, road_legs = load_all(spark, data, "trips", "cities", "road_legs")
+    ends = timed_ends(filter_day(filter_week(trips, week, year), day))
+    counts = count_trips(ends if hour is None else ends.where(in_hour("seen_at", hour)), [*HOTSPOT_LIST, "station_id"])
+    tours = routes.closed_tours(top_hotspots(counts, HOTSPOT_LIST, k=k).join(cities, "city_id"), HOTSPOT_LIST)
+    return routes.plan_routes(tours, drivable_legs(road_legs), HOTSPOT_LIST).drop("is_exact")

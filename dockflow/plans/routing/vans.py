@@ -4,24 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.defaults import FUEL_PRICE, HOURLY_WAGE
-from dockflow.functions.clock import in_week
 from dockflow.operators import SCHEDULE, SCHEDULE_HOUR, routes, shifts, stops
 from dockflow.operators.answers import answered_visits, hourly_answers
 from dockflow.operators.costs import drivable_legs
 from dockflow.operators.documents import route_report_documents
 from dockflow.operators.regions import filter_region
 from dockflow.operators.stations import station_entries, station_names
+from dockflow.operators.trips import filter_week
 from dockflow.plans.demand.flow import hourly_net_flow, weekly_trips
 from dockflow.plans.routing.router import load_responses
 from dockflow.runtime import materialize, run_together
 from dockflow.sources.documents import DocumentSet
 from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 ROUTE_REPORTS = DocumentSet("van_routes", ("plan_date", "city_id", "region"))
 
-_COSTS = ("km", "minutes", "fuel_cost")
-
 
 def located_stops(spark: SparkSession, data: Data, first_hour: int = 11, last_hour: int = 22) -> DataFrame:
     """Name and locate the scheduled stops of a span of hours, numbered and counted within each hour."""
@@ -33,17 +31,21 @@ def located_stops(spark: SparkSession, data: Data, first_hour: int = 11, last_ho
 
 
 def hourly_van_routes(
-    spark: SparkSession, data: Data, output: str | None = None, fuel_price: float = FUEL_PRICE, wage: float = HOURLY_WAGE
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    fuel_price: float = FUEL_PRICE,
+    wage: float = HOURLY_WAGE,
 ) -> DataFrame:
     """Plan and cost the van's route for every scheduled hour over the stored road legs.
 
     A route leaves the depot, visits each station once and ends at the one listed last. Writes the routes with
     their station names, each shift's totals, and the stops that were set aside with the reason.
     """
-    van_stops, stations, cities, road_legs = (load(spark, data, name) for name in ("van_stops", "stations", "cities", "road_legs"))
+    van_stops, stations, cities, road_legs = load_all(spark, data, "van_stops", "stations", "cities", "road_legs")
     checked = stops.check_stops(van_stops, stations, cities)
     planned = routes.plan_routes(routes.open_routes(checked.where("reason IS NULL")), drivable_legs(road_legs))
-    priced = materialize(shifts.price_routes(planned, fuel_price).select(*SCHEDULE_HOUR, "stops", "is_exact", "path", *_COSTS))
+    priced = materialize(shifts.price_routes(planned, fuel_price).drop("distance_m", "duration_s"))
     names = routes.itineraries(routes.planned_visits(priced), station_names(stations))
     run = RunOutput.at(spark, output)
     run_together(
@@ -56,7 +58,7 @@ def hourly_van_routes(
 
 
 def _scheduled_hours(spark: SparkSession, data: Data) -> DataFrame:
-    return stops.stops_per_hour(stops.known_stops(load(spark, data, "van_stops"), load(spark, data, "stations")))
+    return stops.stops_per_hour(stops.known_stops(*load_all(spark, data, "van_stops", "stations")))
 
 
 def _priced(hours: DataFrame, answers: DataFrame, fuel_price: Column | float) -> DataFrame:
@@ -69,14 +71,14 @@ def answered_hours(
     """Each scheduled hour with the costs and itinerary of the router's answer, null if it has none."""
 
     def chosen(rows: DataFrame) -> DataFrame:
-        return filter_region(rows if week is None else rows.where(in_week("plan_date", week, year)), region)
+        return filter_region(filter_week(rows, week, year, "plan_date"), region)
 
     hours = chosen(_scheduled_hours(spark, data))
     answers = materialize(chosen(hourly_answers(load_responses(spark, data))))
     names = routes.itineraries(answered_visits(answers), station_names(load(spark, data, "stations")))
     itinerary = "coalesce(itinerary, if(response_id IS NULL, NULL, '')) AS itinerary"
     report = _priced(hours, answers, fuel_price).join(names, list(SCHEDULE_HOUR), "left")
-    return report.selectExpr(*SCHEDULE_HOUR, "stops", *_COSTS, itinerary)
+    return report.selectExpr(*SCHEDULE_HOUR, "stops", "km", "minutes", "fuel_cost", itinerary)
 
 
 def van_route_report(
@@ -131,11 +133,11 @@ def rebalancing_cost_per_ride(
 
 def listed_route_overruns(spark: SparkSession, data: Data, limit_s: float = 3600.0) -> DataFrame:
     """Cost each hour's stops in their listed order, with the drive back, to find hours too long for one van."""
-    scheduled, legs = stops.filter_slot(load(spark, data, "van_stops")), drivable_legs(load(spark, data, "road_legs"))
-    return stops.cost_as_listed(scheduled, load(spark, data, "cities"), legs, limit_s)
+    van_stops, cities, road_legs = load_all(spark, data, "van_stops", "cities", "road_legs")
+    return stops.cost_as_listed(stops.filter_slot(van_stops), cities, drivable_legs(road_legs), limit_s)
 
 
 def schedule_coverage(spark: SparkSession, data: Data, min_bikes: int = 2) -> DataFrame:
     """Compare each schedule with its week's imbalance: needs it covers and misses, and visits it could skip."""
-    van_stops, regions = load(spark, data, "van_stops"), load(spark, data, "station_regions")
+    van_stops, regions = load_all(spark, data, "van_stops", "station_regions")
     return stops.compare_with_needs(van_stops, hourly_net_flow(spark, data), regions, min_bikes)

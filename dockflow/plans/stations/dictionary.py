@@ -9,7 +9,8 @@ from dockflow.sources.tables import Data, load
 
 def station_dictionary(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Build the dictionary from departures and write it as headed CSV, each city in position order."""
-    dictionary = stations.number_dictionary(stations.dictionary_rows(stations.departure_places(load(spark, data, "trips"))))
+    places = stations.departure_places(load(spark, data, "trips"))
+    dictionary = stations.number_dictionary(stations.dictionary_rows(places))
     write_dictionary(RunOutput.at(spark, output), dictionary)
     return dictionary
 

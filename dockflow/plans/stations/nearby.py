@@ -25,7 +25,9 @@ def nearest_surplus_stations(spark: SparkSession, data: Data, k: int = 3) -> Dat
     nets = station_net_flow(with_week(load(spark, data, "trips")))
     nets = materialize(nets.join(_station_positions(spark, data), "station_id"))
     losing = nets.where("net_add < 0").selectExpr(*CITY_WEEK, "station_id", *_POSITION, "-net_add AS deficit")
-    gaining = nets.where("net_add > 0").selectExpr(*CITY_WEEK, "station_id AS donor_id", *_POSITION, "net_add AS surplus")
+    gaining = nets.where("net_add > 0").selectExpr(
+        *CITY_WEEK, "station_id AS donor_id", *_POSITION, "net_add AS surplus"
+    )
     donors = spatial.nearest_places(losing, gaining, CITY_WEEK, "station_id", "donor_id", k)
     return donors.select(*CITY_WEEK, "station_id", "position", "donor_id", "km", "deficit", "surplus")
 
@@ -44,9 +46,10 @@ def assign_missing_regions(spark: SparkSession, data: Data) -> DataFrame:
 def match_undocked_ends(spark: SparkSession, data: Data, radius_m: float = 250.0) -> DataFrame:
     """Attribute ride ends that have a position but no station id to the nearest station within reach."""
     end = ["trip_id", "received_at", "side"]
-    undocked = having(trip_ends(load(spark, data, "trips")), *_POSITION).where("station_id IS NULL").select(*end, *_POSITION)
+    located = having(trip_ends(load(spark, data, "trips")), *_POSITION)
+    undocked = spatial.with_radius(located.where("station_id IS NULL").select(*end, *_POSITION), radius_m)
     stations = spatial.first_at_each_position(_station_positions(spark, data), "station_id")
-    near = spatial.join_within(spatial.with_radius(undocked, radius_m), spatial.with_radius(stations, radius_m), how="left")
+    near = spatial.join_within(undocked, spatial.with_radius(stations, radius_m), how="left")
     return first_per_group(near, end, ["km", "station_id"]).selectExpr(*end, "station_id", "km * 1000 AS distance_m")
 
 

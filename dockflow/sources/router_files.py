@@ -15,6 +15,6 @@ def read_router_files(spark: SparkSession, path: str) -> DataFrame:
     number = F.regexp_extract("file", r"(\d+)(?:\.\w+)?\z", 1).try_cast("bigint")
     return (
         folder.files()
-        .join(folder.texts(), "file", "left")
-        .select(F.coalesce(number, F.xxhash64("file")).alias("response_id"), "file", F.col("value").alias("body"))
+        .join(folder.texts(), "file_key", "left")
+        .select(F.coalesce(number, "file_key").alias("response_id"), "file", F.col("value").alias("body"))
     )

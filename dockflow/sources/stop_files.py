@@ -34,8 +34,8 @@ def parse_header(line: Column) -> Column:
 def label_files(files: DataFrame, city_id: int, region: int | None, plan_date: date | None) -> DataFrame:
     """Each file's id and schedule, from ``name=value`` labels in its path or else from the arguments."""
     return files.select(
-        "file",
-        path_label("file_id", "bigint", F.xxhash64("file")),
+        "*",
+        path_label("file_id", "bigint", F.col("file_key")),
         path_label("city_id", "bigint", city_id),
         path_label("region", "int", region),
         path_label("plan_date", "date", plan_date),
@@ -66,16 +66,21 @@ def accepted_stops(checked: DataFrame) -> DataFrame:
     return (
         with_position(accepted, ["file_id"], position=["line_no"])
         .join(last_lines, ["file_id", "t"])
-        .selectExpr("file_id", "int(position + 1) AS stop_seq", *SCHEDULE, "t", "station_id", "line_no = last_line AS is_last")
+        .withColumn("is_last", F.col("line_no") == F.col("last_line"))
+        .selectExpr("file_id", "int(position + 1) AS stop_seq", *SCHEDULE, "t", "station_id", "is_last")
     )
 
 
 def read_stops(
-    spark: SparkSession, path: str, region: int | None = None, plan_date: date | None = None, city_id: int = SINGLE_CITY_ID
+    spark: SparkSession,
+    path: str,
+    region: int | None = None,
+    plan_date: date | None = None,
+    city_id: int = SINGLE_CITY_ID,
 ) -> DataFrame:
     """Schedule files, one for each schedule, as ``van_stops`` rows. A bad line fails the read."""
     folder = TextFolder(spark, path)
-    checked = check_stop_lines(folder.lines(parse_header).join(label_files(folder.files(), city_id, region, plan_date), "file"))
+    checked = check_stop_lines(folder.lines(label_files(folder.files(), city_id, region, plan_date), parse_header))
     if bad := checked.where("reason IS NOT NULL").first():
         raise InputError(f"{bad.reason} on line {bad.line_no} of {bad.file}")
     return checked.selectExpr("bigint(line_no) AS stop_id", *SCHEDULE, "station_id", "t")

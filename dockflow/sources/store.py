@@ -55,7 +55,7 @@ class Store:
         return set(self._folders.get(table.name, {}))
 
     def paths(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table now. Folders of earlier states are left for the owner to clear."""
+        """The folders that hold the table now."""
         return [
             f"{self.root}/{table.name}/{folder}/period={partition}"
             for partition, folders in self._folders.get(table.name, {}).items()
@@ -63,6 +63,16 @@ class Store:
             for folder in folders
         ]
 
+    def unused_paths(self, table: Table) -> list[str]:
+        """The folders of earlier states and of stopped updates, which the owner may clear while no job runs."""
+        base = f"{self.root}/{table.name}"
+        written = {
+            f"{base}/{folder}/{partition}"
+            for folder in filesystem.names_matching(self.spark, f"{base}/*")
+            for partition in filesystem.names_matching(self.spark, f"{base}/{folder}/period=*")
+        }
+        return sorted(written - set(self.paths(table)))
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         paths = self.paths(table, partitions)
         if not paths:

@@ -1,12 +1,14 @@
 """Finding, checking and reading input tables, from Parquet or headed CSV."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.defaults import SINGLE_CITY_ID
 from dockflow.functions.fields import parse_as
+from dockflow.runtime import run_together
 from dockflow.sources import filesystem
 from dockflow.sources.schemas import DELIVERY_COLUMNS, TABLES, ddl
 
@@ -16,6 +18,13 @@ Data = str | Mapping[str, str]
 # Header names that exported files use for one of our columns.
 _ALIASES = {"trip_count": "count"}
 
+# The columns that a CSV file must fill on every line.
+_NEVER_EMPTY = {
+    "stations": ("station_id",),
+    "station_regions": ("station_id", "region"),
+    "road_legs": ("from_id", "to_id"),
+}
+
 # With a null marker that no file holds, an empty field is null while a quoted empty field stays empty.
 _CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -45,6 +54,11 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
 
 
+def load_all(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:
+    """Read and check several inputs at once."""
+    return run_together(spark, *(partial(load, spark, data, table) for table in tables))
+
+
 def load_stream(spark: SparkSession, data: Data, table: str, files_per_batch: int) -> DataFrame:
     """Follow a Parquet input as files are added to it."""
     path = table_path(spark, data, table)
@@ -67,7 +81,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str, city_id: int | No
     if city_id is not None and "city_id" not in text.columns:
         text = text.withColumn("city_id", F.lit(city_id))
     columns = _usable_columns(table, text.columns, path)
-    return text.select(*(_strictly(name, data_type) for name, data_type in columns.items()))
+    required = _NEVER_EMPTY.get(table, ())
+    return text.select(*(_strictly(name, data_type, name in required) for name, data_type in columns.items()))
 
 
 def read_trips(spark: SparkSession, path: str, city_id: int = SINGLE_CITY_ID) -> DataFrame:
@@ -96,10 +111,10 @@ def _usable_columns(table: str, found: Collection[str], path: str) -> dict[str,
     return {name: data_type for name, data_type in TABLES[table].items() if name in found}
 
 
-def _strictly(name: str, data_type: str) -> Column:
+def _strictly(name: str, data_type: str, required: bool) -> Column:
     text = F.col(name).cast("string")
     if data_type == "string":
         return text.alias(name)
-    text = F.trim(text)
+    text = F.coalesce(F.trim(text), F.lit(""))
     refusal = F.raise_error(F.concat(F.lit(f"{name} is not a valid {data_type}: "), text))
-    return F.coalesce(parse_as(text, data_type), F.when(text != "", refusal)).alias(name)
+    return F.coalesce(parse_as(text, data_type), refusal if required else F.when(text != "", refusal)).alias(name)

@@ -1,6 +1,6 @@
 """Delivered text files as numbered lines, from a folder or from a table that holds their texts."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,43 +41,43 @@ class TextFolder:
         self._scan = spark.read.text(str(path), wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
 
     def files(self) -> DataFrame:
-        """The path of every file as ``file``. A scan skips empty files; this doesn't."""
+        """The path of every file as ``file``, and its ``file_key``. A scan skips empty files; this doesn't."""
         paths = pa.table({"file": pa.array(self._scan.inputFiles(), pa.string())})
-        return self._spark.createDataFrame(paths).select(_file("file"))
+        return self._spark.createDataFrame(paths).select("file", _file_key("file"))
 
     def texts(self) -> DataFrame:
-        return self._scan.select(_file("_metadata.file_path"), "_metadata.file_block_start", "value")
+        return self._scan.select(_file_key("_metadata.file_path"), "_metadata.file_block_start", "value")
 
-    def lines(self, parse_header: HeaderParser, only: Collection[str] | None = None) -> DataFrame:
-        """Each line with its ``file``, its ``line_no`` from 1 and the file's ``header``.
+    def lines(self, files: DataFrame, parse_header: HeaderParser, only: str = "true") -> DataFrame:
+        """Each line with its ``line_no`` from 1, its file's ``header`` and its file's columns in ``files``.
 
         A large file is read in blocks by many tasks. Each numbers its own lines, and a table of one row a
-        block supplies the number of lines before it and the header.
+        block supplies the number of lines before it and the header. ``only`` is a condition on ``file_key``;
+        files that don't meet it aren't opened.
         """
-        texts = self.texts() if only is None else self.texts().where(F.col("file").isin(list(only)))
         rows = materialize(
-            texts.selectExpr(
-                "file",
+            self.texts()
+            .where(only)
+            .selectExpr(
+                "file_key",
                 "file_block_start AS block",
                 "monotonically_increasing_id() AS serial",
                 r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
             )
         )
-        in_file = Window.partitionBy("file").orderBy("block")
+        in_file = Window.partitionBy("file_key").orderBy("block")
         blocks = (
-            rows.groupBy("file", "block")
+            rows.groupBy("file_key", "block")
             .agg(F.expr("count(*) AS lines"), F.expr("min(serial) AS first"), F.expr("min_by(line, serial) AS opening"))
-            .select(
-                "file",
-                "block",
-                (F.sum("lines").over(in_file) - F.expr("lines + first - 1")).alias("shift"),
-                F.first("opening").over(in_file).alias("header"),
-            )
-            .withColumn("header", parse_header(F.col("header")))
+            .withColumn("shift", F.sum("lines").over(in_file) - F.expr("lines + first - 1"))
+            .withColumn("header", F.first("opening").over(in_file))
+            .select("file_key", "block", "shift", parse_header(F.col("header")).alias("header"))
+            .join(files, "file_key")
         )
-        return rows.join(blocks, ["file", "block"]).selectExpr("file", "header", "int(serial + shift) AS line_no", "line")
+        numbered = rows.join(blocks, ["file_key", "block"])
+        return numbered.selectExpr(*files.columns, "header", "int(serial + shift) AS line_no", "line")
 
 
-def _file(path: str) -> Column:
-    """Spark spells a local path with one slash in scans and with three in listings."""
-    return F.replace(path, F.lit(":///"), F.lit(":/")).alias("file")
+def _file_key(path: str) -> Column:
+    """A short stand-in for a path. Spark spells a local one with one slash in scans and with three in listings."""
+    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_key")

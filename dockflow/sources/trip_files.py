@@ -33,10 +33,11 @@ def check_ride_lines(lines: DataFrame) -> DataFrame:
     A file with a missing column is rejected as a whole, and appears once, by its header line.
     """
     texts = {
-        f"{name}_text": unquote(F.expr(f"get(fields, header.places[{index}])")) for index, name in enumerate(RIDE_COLUMNS)
+        f"{name}_text": unquote(F.expr(f"get(fields, header.places[{index}])"))
+        for index, name in enumerate(RIDE_COLUMNS)
     }
     values = {name: parse_as(F.expr(f"nullif({name}_text, '')"), data_type) for name, data_type in RIDE_COLUMNS.items()}
-    bad_values = " ".join(f"WHEN {name} IS NULL AND {name}_text != '' THEN 'bad_value: {name}'" for name in RIDE_COLUMNS)
+    bad_values = " ".join(f"WHEN {name} IS NULL AND {name}_text != '' THEN 'bad_value: {name}'" for name in values)
     reason = f"""
         CASE WHEN line_no = 1 THEN concat('missing_columns: ', array_join(header.missing, ', '))
              WHEN unclosed THEN 'unclosed_quote'
@@ -55,22 +56,35 @@ def check_ride_lines(lines: DataFrame) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """The state of each ``csv_text``'s header, and its numbers of records, ragged records and repeats."""
     texts = files.selectExpr("file_id", "coalesce(csv_text, '') = '' AS is_empty", "csv_text")
-    is_record = "line_no > 1 AND line != ''"
-    lines = lines_of_texts(texts, parse_header)
-    headers = lines.where("line_no = 1").selectExpr(
-        "file_id",
-        "CASE WHEN is_empty THEN 'empty' WHEN size(header.missing) > 0 THEN 'missing_columns' ELSE 'ok' END AS status",
-        "header.missing AS missing_columns",
-        "if(is_empty, array(), header.extra) AS extra_columns",
-    )
-    counts = (
-        lines.where(is_record)
+    # The first line stands for the file, so that every file has a row and the header is carried only once.
+    lines = (
+        lines_of_texts(texts, parse_header)
+        .where("line_no = 1 OR line != ''")
         .withColumn("is_ragged", F.size(split_fields("line")) != F.col("header.width"))
+        .selectExpr(
+            "file_id",
+            "is_ragged",
+            "if(line_no = 1, NULL, line) AS record",
+            "if(line_no = 1, struct(is_empty, header.missing, header.extra), NULL) AS head",
+        )
+    )
+    return (
+        lines.groupBy(*lines.columns)
+        .agg(F.expr("count(record) AS copies"))
         .groupBy("file_id")
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count_if(is_ragged) AS ragged"),
-            F.expr("count(*) - count(DISTINCT line) AS repeated"),
+            F.first("head", ignorenulls=True).alias("head"),
+            F.expr("sum(copies) AS records"),
+            F.expr("sum(if(is_ragged, copies, 0)) AS ragged"),
+            F.expr("sum(copies) - count(record) AS repeated"),
+        )
+        .selectExpr(
+            "file_id",
+            "if(head.is_empty, 'empty', if(size(head.missing) > 0, 'missing_columns', 'ok')) AS status",
+            "head.missing AS missing_columns",
+            "if(head.is_empty, array(), head.extra) AS extra_columns",
+            "records",
+            "ragged",
+            "repeated",
         )
     )
-    return headers.join(counts, "file_id", "left").fillna(0)

@@ -14,23 +14,35 @@ from dockflow.streaming.runner import CATCH_UP, Pace, keep_current
 
 READINESS = Table(
     "status",
-    {**SCHEDULE_COLUMNS, "t": "int", "stops": "bigint", "attempts": "bigint", "ready_at": "timestamp_ntz", "status": "string"},
+    {
+        **SCHEDULE_COLUMNS,
+        "t": "int",
+        "stops": "bigint",
+        "attempts": "bigint",
+        "ready_at": "timestamp_ntz",
+        "status": "string",
+    },
     "plan_date",
 )
 
+_STATUS = "CASE WHEN ready_at IS NOT NULL THEN 'ready' WHEN attempts > 0 THEN 'failed' ELSE 'waiting' END"
 
-def stream_pair_tour_results(spark: SparkSession, data: Data, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+
+def stream_pair_tour_results(
+    spark: SparkSession, data: Data, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append each good pair-tour answer to the CSV results of the day it came in, and set failures aside.
 
     Spark's file sink logs the files of each batch, so after a stop no line is lost or read twice.
     """
     answers = responses_of_kind(pace.follow(spark, data, "router_responses"), "pair")
     results = pair_tour_results(answers)
-    failures = answers.where("status != 'ok'").select("response_id", "city_id", "a_id", "b_id", "received_at", "status", "body")
+    failures = answers.where("status != 'ok'").select("response_id", "city_id", "a_id", "b_id", "status", "body")
     folder = f"{output_folder(spark, output)}/pair_tour_results"
+    by_date = results.writeStream.partitionBy("run_date")
     pace.run(
         folder,
-        results=results.writeStream.format("csv").partitionBy("run_date").options(path=f"{folder}/results", header=True),
+        results=by_date.format("csv").options(path=f"{folder}/results", header=True),
         failures=failures.writeStream.format("json").option("path", f"{folder}/failures"),
     )
     # The folder names supply the date, after the columns of the files.
@@ -38,7 +50,9 @@ def stream_pair_tour_results(spark: SparkSession, data: Data, output: str | None
     return spark.read.csv(f"{folder}/results", stored, header=True).select(*results.columns)
 
 
-def stream_route_readiness(spark: SparkSession, data: Data, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_route_readiness(
+    spark: SparkSession, data: Data, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Show which scheduled hours have a route to drive, as stops and router answers arrive in any order.
 
     The two streams are united and counted rather than joined, so the state is one row for each hour.
@@ -50,9 +64,13 @@ def stream_route_readiness(spark: SparkSession, data: Data, output: str | None =
     hours = (
         stops.unionByName(answers, allowMissingColumns=True)
         .groupBy(*SCHEDULE_HOUR)
-        .agg(F.expr("count(stop_id) AS stops"), F.expr("count(response_id) AS attempts"), F.expr("min(ready_at) AS ready_at"))
+        .agg(
+            F.expr("count(stop_id) AS stops"),
+            F.expr("count(response_id) AS attempts"),
+            F.expr("min(ready_at) AS ready_at"),
+        )
         .where("stops > 0")
-        .selectExpr("*", "CASE WHEN ready_at IS NOT NULL THEN 'ready' WHEN attempts > 0 THEN 'failed' ELSE 'waiting' END AS status")
+        .withColumn("status", F.expr(_STATUS))
     )
 
     def store_status(store: Store, changed: DataFrame) -> None:

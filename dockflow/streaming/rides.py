@@ -39,7 +39,14 @@ REGION_BALANCE = Table(
 )
 HOTSPOT_LISTS = Table(
     "lists",
-    {"city_id": "bigint", "day": "date", "side": "string", "position": "int", "station_id": "bigint", "trips": "bigint"},
+    {
+        "city_id": "bigint",
+        "day": "date",
+        "side": "string",
+        "position": "int",
+        "station_id": "bigint",
+        "trips": "bigint",
+    },
     "day",
 )
 STOCK_CHANGES = Table("changes", {**_STATION, "day": "date", "seen_at": "timestamp_ntz", "net_add": "bigint"}, "day")
@@ -97,17 +104,18 @@ def stream_region_balance(
     A batch is counted by station and hour before it meets the regions or is copied to its spans.
     """
     regions = load(spark, data, "station_regions")
-    spans = f"explode(sequence(0, {span_hours - 1})) AS hours_in"
+    spans = F.explode(F.array(*(F.expr(f"hour_start - INTERVAL {hours} HOURS") for hours in range(span_hours))))
 
     def add_counts(store: Store, trips: DataFrame) -> None:
         hourly = count_flow(timed_ends(trips), [*STATION, hour_start("seen_at").alias("hour_start")])
         regional = total_flow(with_home_region(hourly, regions), ["city_id", "region", "hour_start"])
-        added = materialize(regional).selectExpr("*", spans).selectExpr("*", "hour_start - make_dt_interval(0, hours_in) AS span_start")
+        added = materialize(regional).withColumn("span_start", spans)
         days = REGION_BALANCE.partitions_of(added)
         both = store.read(REGION_BALANCE, days).unionByName(added.select(*REGION_BALANCE.columns))
         store.replace(REGION_BALANCE, total_flow(both, ["city_id", "region", "span_start"]), days)
 
-    return keep_current("region_balance", pace.follow(spark, data, "trips"), add_counts, output, pace).read(REGION_BALANCE)
+    store = keep_current("region_balance", pace.follow(spark, data, "trips"), add_counts, output, pace)
+    return store.read(REGION_BALANCE)
 
 
 def stream_daily_hotspots(
@@ -131,7 +139,11 @@ def stream_daily_hotspots(
 
 
 def stream_shortage_alerts(
-    spark: SparkSession, data: Data, output: str | None = None, pace: Pace = CATCH_UP, opening_bikes: int = OPENING_BIKES
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    opening_bikes: int = OPENING_BIKES,
 ) -> DataFrame:
     """Raise an alert when a station's stock first falls below zero on a day.
 
@@ -139,7 +151,7 @@ def stream_shortage_alerts(
     withdraw an alert.
     """
 
-    def review_alerts(store: Store, trips: DataFrame) -> None:
+    def refresh_alerts(store: Store, trips: DataFrame) -> None:
         changes = materialize(timed_ends(trips).selectExpr(*STATION_DAY, "seen_at", "if(is_start, -1, 1) AS net_add"))
         days, affected = STOCK_CHANGES.partitions_of(changes), changes.select(*STATION_DAY).distinct()
         history = store.read(STOCK_CHANGES, days).join(affected, list(STATION_DAY), "left_semi").unionByName(changes)
@@ -150,7 +162,7 @@ def stream_shortage_alerts(
             lambda: store.replace(ALERTS, standing.unionByName(stock.shortage_alerts(history, opening_bikes)), days),
         )
 
-    return keep_current("shortage_alerts", pace.follow(spark, data, "trips"), review_alerts, output, pace).read(ALERTS)
+    return keep_current("shortage_alerts", pace.follow(spark, data, "trips"), refresh_alerts, output, pace).read(ALERTS)
 
 
 def stream_pickup_surges(

@@ -29,7 +29,7 @@ class Pace:
         running = []
         try:
             for name, writer in writers.items():
-                running.append(writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start())
+                running.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:

@@ -30,7 +30,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "stations": _stations(chance, places),
         "station_regions": [
-            {"station_id": chance.choice([*STATIONS[1], *STATIONS[2], 999]), "region": chance.choice([0, 1, 1, 2, 2, 4])}
+            {
+                "station_id": chance.choice([*STATIONS[1], *STATIONS[2], 999]),
+                "region": chance.choice([0, 1, 1, 2, 2, 4]),
+            }
             for _ in range(30)
         ],
         "van_stops": stops,
@@ -78,7 +81,8 @@ def _stations(chance: Random, places: dict) -> list[dict]:
     for city, ids in STATIONS.items():
         for station in [*ids[:-1], *chance.choices(ids[:-1], k=len(ids))]:
             latitude, longitude = chance.choices([places[station], _near(chance, places[station], 0.001)], [5, 1])[0]
-            coordinates = chance.choices([f"{longitude:.5f},{latitude:.5f}", "nan,nan", "1.5,nan", "inf,2"], [20, 2, 1, 1])
+            texts = [f"{longitude:.5f},{latitude:.5f}", "nan,nan", "1.5,nan", "inf,2"]
+            coordinates = chance.choices(texts, [20, 2, 1, 1])
             key = {"station_id": station, "coordinates": coordinates[0], "station_name": chance.choice(NAMES)}
             owner = city if chance.random() < 0.9 else 2
             rows[tuple(key.values())] = {**key, "trip_count": chance.choice([0, 5, 5, 9]), "city_id": owner}

@@ -110,8 +110,9 @@ def text_under(folder: Path) -> str:
     return "".join(path.read_text("utf-8") for path in sorted(folder.glob("[!._]*")))
 
 
-def data_files(folder: Path) -> set[Path]:
-    return {path for path in folder.rglob("[!._]*") if path.is_file()}
+def data_files(folder: Path) -> set[tuple[Path, int]]:
+    """Every data file under the folder, with the time at which it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("[!._]*") if path.is_file()}
 
 
 def haversine_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:

@@ -45,11 +45,14 @@ def test_ride_files_load_as_the_csv_module_reads_them(spark, larger_sample, tmp_
         for line_no, line in enumerate(lines, 2):
             try:
                 texts = dict(zip(header, line, strict=True))
-                ride = {name: parsers[kind](texts[name]) if texts[name] else None for name, kind in RIDE_COLUMNS.items()}
+                ride = {
+                    name: parsers[kind](texts[name]) if texts[name] else None for name, kind in RIDE_COLUMNS.items()
+                }
             except (KeyError, ValueError, OverflowError):
                 continue
             expected.append({"file_id": file["file_id"], "line_no": line_no, "city_id": file["city_id"], **ride})
-    texts = {"city_id={city_id}/file_id={file_id}/{file_name}".format(**row): row["csv_text"] or "" for row in delivered}
+    layout = "city_id={city_id}/file_id={file_id}/{file_name}"
+    texts = {layout.format(**row): row["csv_text"] or "" for row in delivered}
     assert_same_rows(records(files.ingest_trip_folder(spark, deliver(tmp_path, texts))), expected)
 
 
@@ -63,7 +66,8 @@ def test_bad_ride_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path)
             "file_id=3.csv": "",
         },
     )
-    ride = (at("2020-11-30 23:50"), at("2020-12-01 00:10:00.5"), 1, ' Quay, "East" ', 55.95, -3.19, 2, "Mill", 55.96, -3.2)
+    times = at("2020-11-30 23:50"), at("2020-12-01 00:10:00.5")
+    ride = (*times, 1, ' Quay, "East" ', 55.95, -3.19, 2, "Mill", 55.96, -3.2)
     loaded = files.ingest_trip_folder(spark, folder, str(tmp_path / "out"), city_id=7)
     assert tuples(loaded) == [(1, 2, 7, *ride), (1, 8, 7, *[None] * 10)]
     store = Store(spark, tmp_path / "out")
@@ -92,8 +96,8 @@ def test_no_ride_file_is_loaded_twice_after_a_stop_or_a_rerun(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    folder = deliver(tmp_path, {"a.csv": "\r\n".join(map(str, range(1, 1001)))})
-    lines = TextFolder(session, folder).lines(lambda header: header)
+    folder = TextFolder(session, deliver(tmp_path, {"a.csv": "\r\n".join(map(str, range(1, 1001)))}))
+    lines = folder.lines(folder.files(), lambda header: header)
     assert tuples(lines, "line_no", "line", "header") == [(n, str(n), "1") for n in range(1, 1001)]
 
 
@@ -127,7 +131,8 @@ def test_schedule_files_keep_their_order_and_reloading_replaces_them(spark, tmp_
     )
     columns = ("file_id", "stop_seq", "t", "station_id", "is_last")
     stops = files.load_stop_folder(spark, folder, output)
-    assert tuples(stops, *columns) == [(1, 1, 11, 7, False), (1, 2, 12, 8, True), (1, 3, 11, 9, True), (2, 1, 0, 5, True)]
+    first_file = [(1, 1, 11, 7, False), (1, 2, 12, 8, True), (1, 3, 11, 9, True)]
+    assert tuples(stops, *columns) == [*first_file, (2, 1, 0, 5, True)]
     assert set(tuples(stops, "city_id", "region", "plan_date")) == {(1, 2, date(2021, 1, 4))}
     whole_files = [(3, "bad_header"), (4, "unknown_schedule")]
     bad_lines = [(1, "bad_hour"), (1, "bad_station_id"), (1, "bad_station_id"), (1, "wrong_field_count")]
@@ -170,9 +175,10 @@ def test_a_dictionary_file_needs_its_columns(spark, tmp_path):
         tables.read_stations(spark, folder)
 
 
-def test_a_region_that_is_not_an_integer_is_refused(spark, tmp_path):
-    regions = tables.read_regions(spark, deliver(tmp_path, {"a.csv": "region,station_id\n1,4\n2.5,5\n"}))
-    with pytest.raises(PySparkException, match="region is not a valid int: 2.5"):
+@pytest.mark.parametrize("region", ["2.5", "west", ""])
+def test_a_region_that_is_not_an_integer_is_refused(spark, tmp_path, region):
+    regions = tables.read_regions(spark, deliver(tmp_path, {"a.csv": f"region,station_id\n1,4\n{region},5\n"}))
+    with pytest.raises(PySparkException, match=f"region is not a valid int: {region}"):
         regions.collect()
 
 
@@ -193,8 +199,8 @@ def test_blank_legs_are_quarantined_and_the_rest_stored(spark, odd, tmp_path):
 
 def test_router_answers_are_read_from_json_files(spark, tmp_path):
     answer = {"code": "Ok", "trips": [{"distance": 5, "duration": 1.5}], "waypoints": [{"waypoint_index": 0}, {}]}
-    texts = {"answer-1.json": json.dumps(answer, indent=4), "answer-2.json": json.dumps(answer)[:-1], "answer-3.json": ""}
+    texts = {"1.json": json.dumps(answer, indent=4), "2.json": json.dumps(answer)[:-1], "answer-3.json": ""}
     parsed = parse_router_folder(spark, deliver(tmp_path / "in", texts), str(tmp_path))
     assert tuples(parsed) == [(1, "ok", "Ok", 5.0, 1.5, [0]), (2, "invalid", *[None] * 4), (3, "no_body", *[None] * 4)]
     failures = spark.read.json(str(tmp_path / "failed_answers"))
-    assert tuples(failures, "status", "body") == [("invalid", texts["answer-2.json"]), ("no_body", None)]
+    assert tuples(failures, "status", "body") == [("invalid", texts["2.json"]), ("no_body", None)]

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow import runtime
+from dockflow.catalog import JOBS
 from dockflow.operators.ranking import with_position
 from dockflow.plans.demand import flow
 from dockflow.plans.popularity.counts import top_hotspots
 from dockflow.plans.routing import roads, router
-from tests.support import tuples
+from tests.support import table_rows, tuples, write_tables
 
 
 @pytest.fixture
@@ -53,6 +54,16 @@ def test_a_large_group_is_numbered_across_tasks(spark, limit_groups):
     assert tuples(checked.groupBy("agrees").count()) == [(True, 300_000)]
 
 
+@pytest.mark.parametrize(
+    "name", ["station_usage_clusters", "geographic_regions", "flow_communities", "optimise_city_division"]
+)
+def test_open_choices_do_not_depend_on_row_order_or_partitioning(spark, sample, tmp_path, name):
+    other_session = spark.newSession()
+    other_session.conf.set("spark.sql.shuffle.partitions", "7")
+    reordered = write_tables(tmp_path, **{table: table_rows(sample, table)[::-1] for table in ("trips", "stations")})
+    assert tuples(JOBS[name](other_session, reordered)) == tuples(JOBS[name](spark, sample))
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert configured in runtime.shared_folder(spark)

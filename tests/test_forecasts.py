@@ -1,7 +1,5 @@
 """Forecasts beat their baselines on held-out data, and never look at what they predict."""
 
-from datetime import datetime
-
 import numpy as np
 import pytest
 
@@ -10,7 +8,8 @@ from dockflow.plans.routing.roads import learn_drive_times
 from tests.support import assert_same_rows, records, sql_rows, table_rows, tuples, write_tables
 
 DAILY = """
-    SELECT city_id, station_id, day, count(*) FILTER (seen = day) AS actual, count(*) FILTER (seen = day - 7) AS baseline
+    SELECT city_id, station_id, day,
+           count(*) FILTER (seen = day) AS actual, count(*) FILTER (seen = day - 7) AS baseline
     FROM (SELECT city_id, station_id, day AS seen FROM timed_ends WHERE side = 'start'),
          (SELECT DATE '2021-01-11' + unnest(range(7))::INT AS day)
     GROUP BY ALL HAVING min(seen) < DATE '2021-01-11'
@@ -50,7 +49,7 @@ def test_every_case_has_its_facts_and_a_finite_prediction(spark, odd, job, facts
 
 @pytest.mark.parametrize("job", [job for job, _ in FORECASTS])
 def test_later_rides_and_row_order_change_no_prediction(spark, sample, tmp_path, job):
-    earlier = [row for row in table_rows(sample, "trips") if (row["started_at"] or datetime.max) < datetime(2021, 1, 11)]
+    earlier = sql_rows(sample, "SELECT * FROM trips WHERE started_at < DATE '2021-01-11'")
     write_tables(tmp_path, "a", trips=earlier[::-2])
     cut = write_tables(tmp_path, "b", trips=earlier[-2::-2])
     whole, without = (tuples(job(spark, data).drop("actual", "net_flow_in")) for data in (sample, cut))
@@ -78,7 +77,8 @@ def test_gain_probabilities_beat_the_best_constant(spark, larger_sample):
 
 
 def test_learned_drive_times_beat_the_rule_of_thumb(spark, larger_sample):
-    actual, baseline, predicted = arrays(learn_drive_times(spark, larger_sample), "actual_s", "baseline_s", "predicted_s")
+    result = learn_drive_times(spark, larger_sample)
+    actual, baseline, predicted = arrays(result, "actual_s", "baseline_s", "predicted_s")
     assert predicted.min() >= 0
     assert np.nanmean(np.abs(predicted - actual)) <= 0.7 * np.nanmean(np.abs(baseline - actual))
 

@@ -114,7 +114,8 @@ def test_a_large_graph_is_coarsened_and_keeps_its_planted_communities(spark, lim
     chance = Random(3)
     links = {(a, b): 5 for a, b in combinations(range(60), 2) if a // 20 == b // 20 and chance.random() < 0.5}
     links |= {(0, 20): 1, (21, 40): 1}
-    edges = spark.createDataFrame([(1, *pair, n) for pair, n in links.items()], "g int, src long, dst long, weight long")
+    rows = [(1, *pair, weight) for pair, weight in links.items()]
+    edges = spark.createDataFrame(rows, "g int, src long, dst long, weight long")
     division = tuples(communities(edges, ["g"], slack=0.08), "node", "community", "modularity")
     assert_sound_division(links, division, 0.08)
     assert [name for _, name, _ in division] == [node // 20 * 20 for node in range(60)]

@@ -11,6 +11,7 @@ from dockflow.plans.planning.weekly_run import weekly_planning_run
 from dockflow.plans.popularity import reports
 from dockflow.plans.routing import roads, router, vans
 from dockflow.plans.sql import sql_file
+from dockflow.sources import filesystem
 from dockflow.sources.sinks import RunOutput, write_csv
 from dockflow.sources.tables import InputError
 from tests.support import at, data_files, records, sql_rows, stop_at, text_under, tuples, write_tables
@@ -21,7 +22,11 @@ def ride(started, station):
     return {"city_id": 1, "started_at": at(started), **ends}
 
 
-def test_rerunning_a_week_replaces_that_week_only(spark, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_rerunning_a_week_replaces_that_week_only(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(filesystem, "mounted_uri", lambda spark, path: None)
+
     def export(name, regions, **options):
         assignments = [{"station_id": station, "region": region} for station, region in regions.items()]
         trips = [ride(day, station) for day in ("2021-01-04", "2021-01-11") for station in regions]
@@ -69,7 +74,8 @@ def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
 
     write_tables(tmp_path / "data", "more", trips=[ride("2021-01-05", 2)] * 2)
     reports.period_popularity_reports(spark, data, str(output), day=date(2021, 1, 5))
-    assert {path.parts[-3:-1] for path in before ^ data_files(output)} == {("period=day", "period_start=2021-01-05")}
+    changed = {path.parts[-3:-1] for path, _ in before ^ data_files(output)}
+    assert changed == {("period=day", "period_start=2021-01-05")}
     lines = text_under(output / "od_by_count/period=day/period_start=2021-01-05").splitlines()
     assert lines == ["position,city_id,start_station_id,end_station_id,trips", "0,1,2,2,2", "1,1,1,1,1"]
 
@@ -82,7 +88,7 @@ def test_the_route_report_has_a_line_an_hour_and_the_totals(spark, tmp_path):
         tmp_path / "data",
         stations=[{"station_id": n, "station_name": name} for n, name in enumerate(["Quay", "Mill", "Park\tGate"])],
         van_stops=[{**schedule, "t": t, "station_id": n} for t, n in [(13, 0), (9, 0), (9, 1), (9, 2)]],
-        router_responses=[{**schedule, "response_id": 1, "kind": "hourly", "t": 9, "station_ids": [0, 1, 2], "body": body}],
+        router_responses=[{**schedule, "kind": "hourly", "t": 9, "station_ids": [0, 1, 2], "body": body}],
     )
     vans.van_route_report(spark, data, str(tmp_path))
     assert text_under(tmp_path / "van_routes/plan_date=2021-01-04/city_id=1/region=2").splitlines() == [
@@ -148,7 +154,8 @@ def test_the_weekly_run_resumes_and_lists_what_it_wrote(spark, odd, tmp_path):
     )
     assert tuples(listing.drop("location")) == sorted(tuple(row.values()) for row in expected)
     texts = [(row["job"], text_under(Path(row["location"]))) for row in records(listing)]
-    for job, export in (("station_flow", exports.station_flow_export), ("regional_demand", exports.regional_demand_export)):
+    for export in (exports.station_flow_export, exports.regional_demand_export):
+        job = export.__name__.removesuffix("_export")
         documents = [row["document"] + "\n" for row in sql_rows(odd, sql_file(export).read_text())]
         assert sorted(text for name, text in texts if name == job) == sorted(documents)
     assert all(text.count("Total pay") == 1 for name, text in texts if name == "van_routes")

@@ -2,14 +2,14 @@
 
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from dockflow.operators import planning
 from dockflow.plans.planning import groupings, rebalancing
-from tests.support import grouped, records, sql_rows, tuples, write_tables
+from tests.support import grouped, records, sql_rows, table_rows, tuples, write_tables
 
 FITS = 1_000_000
 
@@ -46,7 +46,7 @@ def test_geographic_regions_are_settled_and_beat_bands(spark, data):
     assert_compact_regions(spark, data)
 
 
-@pytest.mark.parametrize("limit", [FITS, 4])
+@pytest.mark.parametrize("limit", [FITS, 2])
 def test_cities_with_few_distinct_positions(spark, tmp_path, limit_groups, limit):
     limit_groups(limit)
     longitudes = {1: [0.1] * 7, 2: [0.1] * 6 + [0.7], 3: [0.1] * 7 + [0.7, 0.9], 4: [0.3], 5: [1, 2, 3, 4, 8, 9, 20]}
@@ -58,11 +58,12 @@ def test_cities_with_few_distinct_positions(spark, tmp_path, limit_groups, limit
     assert_compact_regions(spark, write_tables(tmp_path, stations=rows))
 
 
-@pytest.mark.parametrize("limit", [FITS, 100])
-def test_usage_clusters_explain_the_profiles(spark, larger_sample, limit_groups, limit):
-    limit_groups(limit)
+def test_usage_clusters_explain_the_profiles(spark, larger_sample):
     result = tuples(groupings.station_usage_clusters(spark, larger_sample))
-    slots = "SELECT station_id, list(hour + 12 * (change + 1)) AS slots FROM timed_ends GROUP BY 1 HAVING count(*) >= 50"
+    slots = """
+        SELECT station_id, list(if(side = 'start', hour, hour + 24)) AS slots
+        FROM timed_ends GROUP BY ALL HAVING count(*) >= 50
+    """
     assert [row[:3] for row in result] == sorted(
         (row["station_id"], len(row["slots"]), list(np.bincount(row["slots"], minlength=48) / len(row["slots"])))
         for row in sql_rows(larger_sample, slots)
@@ -73,6 +74,14 @@ def test_usage_clusters_explain_the_profiles(spark, larger_sample, limit_groups,
     assert spread_of(profiles, labels) <= 0.7 * spread_of(profiles, 0 * labels)
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_stations_with_the_same_profile_share_a_cluster(spark, tmp_path, kinds):
+    hours = [*[0] * 20, *range(kinds)]
+    trips = [{"start_station_id": n, "started_at": datetime(2021, 1, 4, hour)} for n, hour in enumerate(hours)]
+    result = groupings.station_usage_clusters(spark, write_tables(tmp_path, trips=trips), min_ends=1)
+    assert sorted(set(tuples(result, "cluster", "distance"))) == [(cluster, 0.0) for cluster in range(kinds)]
+
+
 def test_the_division_shares_gaining_and_losing_stations_fairly(spark, data):
     division = rebalancing.optimise_city_division(spark, data)
     flags = "SELECT city_id, week_start, station_id, (net_add > 0)::INT AS a, (net_add < 0)::INT AS b FROM weekly_flow"
@@ -130,7 +139,7 @@ def test_the_whole_plan_is_routed_priced_and_written(spark, data, tmp_path):
     plan = records(rebalancing.end_to_end_rebalancing_plan(spark, data, str(tmp_path)))
     division = spark.read.csv(str(tmp_path / "city_division"), header=True, inferSchema=True)
     members = set(tuples(division, "city_id", "week_start", "region", "station_id"))
-    prices = sorted(tuple(row.values()) for row in sql_rows(data, "SELECT price_date, price_per_litre FROM fuel_prices"))
+    prices = sorted((row["price_date"], row["price_per_litre"]) for row in table_rows(data, "fuel_prices"))
     assert plan and len(grouped(plan, "city_id", "region", "plan_date", "van", "t")) == len(plan)
     for route in plan:
         week = route["plan_date"] - timedelta(7)

@@ -99,3 +99,4 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     with pytest.raises(FileExistsError), second.update("second", "1"):
         second.append(numbers, spark.range(5, 6))
     assert tuples(second.read(numbers)) == [(0,)]
+    assert tuples(spark.read.parquet(*second.unused_paths(numbers))) == [(5,)]
