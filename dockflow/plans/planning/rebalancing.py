@@ -14,6 +14,8 @@ from dockflow.sources.sinks import RunOutput
 from dockflow.sources.tables import Data, load, load_all
 
 _VAN_HOUR = (*CITY_WEEK, "region", "van", "t")
+_INSTRUCTIONS = ("stops", "path", "itinerary", "bikes", "load")
+_COSTS = ("estimated_legs", "km", "minutes", "price", "fuel_cost")
 _POSITION = ("latitude", "longitude")
 
 
@@ -59,9 +61,10 @@ def end_to_end_rebalancing_plan(
 ) -> DataFrame:
     """Turn each week's rides into the van routes of the Monday after: divide, schedule, route and cost.
 
-    There is a row for each van and hour, a tour from the depot and back; ``bikes`` gives the number to leave
-    at each station of ``path``, negative to collect. Drives without road figures are estimated. Fuel is priced
-    as of the plan's date. The division, the routes and the totals of each shift are written.
+    There is a row for each van and hour, a tour from the depot and back. ``bikes`` gives the number to leave at
+    each station of ``path``, negative to collect, and ``load`` the number that the van must set out with.
+    ``estimated_legs`` counts the drives without road figures. Fuel is priced as of the plan's date. The division,
+    the routes and the totals of each shift are written.
     """
     stations, cities, road_legs, fuel_prices = load_all(spark, data, "stations", "cities", "road_legs", "fuel_prices")
     trips = weekly_trips(spark, data, week, year)
@@ -74,11 +77,8 @@ def end_to_end_rebalancing_plan(
     visits = materialize(planning.schedule_stops(profiles.join(assigned, [*CITY_WEEK, "station_id"])))
     tours = _tours(visits, division, cities, road_legs).withColumn("plan_date", F.date_add("week_start", 7))
     priced = shifts.price_routes(shifts.with_fuel_price(tours, fuel_prices), F.col("price"))
-    plan = materialize(
-        priced.join(_instructions(tours, visits, stations), list(_VAN_HOUR)).select(
-            *SCHEDULE, "van", "t", "stops", "path", "bikes", "itinerary", "km", "minutes", "price", "fuel_cost"
-        )
-    )
+    instructed = priced.join(_instructions(tours, visits, stations), list(_VAN_HOUR))
+    plan = materialize(instructed.select(*SCHEDULE, "van", "t", *_INSTRUCTIONS, *_COSTS))
     run = RunOutput.at(spark, output)
     run_together(
         spark,
@@ -105,8 +105,15 @@ def _tours(visits: DataFrame, division: DataFrame, cities: DataFrame, road_legs:
     depots = wanted.select(*CITY_WEEK).distinct().join(costs.depot_places(cities), "city_id")
     places = materialize(division.select(*depots.columns).union(depots))
     drives = routes.possible_drives(wanted, CITY_WEEK).select(*CITY_WEEK, *costs.LEG).distinct()
-    legs = costs.drivable_legs(costs.travel_costs(costs.with_leg_ends(drives, places, CITY_WEEK), road_legs), CITY_WEEK)
-    return materialize(routes.plan_routes(wanted, materialize(legs), _VAN_HOUR))
+    legs = materialize(costs.travel_costs(costs.with_leg_ends(drives, places, CITY_WEEK), road_legs))
+    tours = materialize(routes.plan_routes(wanted, costs.drivable_legs(legs, CITY_WEEK), _VAN_HOUR))
+    estimates = (
+        routes.tour_drives(tours.join(cities, "city_id"), _VAN_HOUR)
+        .join(legs, [*CITY_WEEK, *costs.LEG])
+        .groupBy(*_VAN_HOUR)
+        .agg(F.expr("count_if(is_estimated) AS estimated_legs"))
+    )
+    return materialize(tours.join(estimates, list(_VAN_HOUR)))
 
 
 def _instructions(tours: DataFrame, visits: DataFrame, stations: DataFrame) -> DataFrame:
@@ -118,4 +125,5 @@ def _instructions(tours: DataFrame, visits: DataFrame, stations: DataFrame) -> D
         .withColumn("station_name", F.expr("coalesce(station_name, string(station_id))"))
     )
     lists = ordered_vectors(named, _VAN_HOUR, ["visit_no"], ["bikes", "station_name"])
-    return lists.selectExpr(*_VAN_HOUR, "bikes", "array_join(station_name, '|') AS itinerary")
+    load_needed = "aggregate(reverse(bikes), 0L, (later, here) -> greatest(later + here, 0)) AS load"
+    return lists.selectExpr(*_VAN_HOUR, "bikes", load_needed, "array_join(station_name, '|') AS itinerary")

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from dockflow.operators.documents import route_report_documents
 from dockflow.operators.regions import NO_REGION
 from dockflow.plans.demand import exports
 from dockflow.plans.routing import vans
-from dockflow.runtime import output_folder
+from dockflow.runtime import output_folder, run_together
 from dockflow.sources import filesystem
 from dockflow.sources.documents import DocumentSet
 from dockflow.sources.store import Store, Table
@@ -29,14 +29,18 @@ JOBS = {
 }
 
 _PRICE_CEILING = 1000
-_LISTING = {
-    "job": "string",
-    "city_id": "bigint",
-    "period_start": "date",
-    "region": "int",
-    "items": "bigint",
-    "location": "string",
-}
+
+LISTING = Table(
+    "documents",
+    {
+        "job": "string",
+        "city_id": "bigint",
+        "period_start": "date",
+        "region": "int",
+        "items": "bigint",
+        "location": "string",
+    },
+)
 
 
 @dataclass(frozen=True)
@@ -79,27 +83,32 @@ def weekly_planning_run(
 ) -> DataFrame:
     """Write the flow export, the demand export and the route reports, and list every document with its location.
 
-    Arguments and inputs are checked before anything is written. Each job is recorded under ``record`` once its
-    documents are in place. Running again with the same options and inputs does only the unfinished jobs.
+    Arguments and inputs are checked before anything is written. The jobs run side by side, and each is recorded
+    under ``record`` once its documents are in place. Running again with the same options and inputs does only
+    the unfinished jobs.
     """
     options, jobs = _Options(fuel_price, week, year, region), list(dict.fromkeys(jobs))
     if not jobs or not set(jobs) <= set(JOBS):
         raise ValueError(f"jobs must be among {', '.join(JOBS)}, not {jobs}")
     needed = sorted({table for job in jobs for table in JOBS[job][1]})
-    inputs = {table: _checked_fingerprint(spark, data, table) for table in needed}
-
-    folder = output_folder(spark, output)
-    record, listings = Store(spark, f"{folder}/record"), []
-    for job in jobs:
-        (documents, tables), listing = JOBS[job], Table(job, _LISTING)
-        version = json.dumps({**asdict(options), **{table: inputs[table] for table in tables}})
-        if not record.has_applied(job, version):
-            written = documents.write(_documents(spark, data, job, options), folder, options.one_region(documents))
-            with record.update(job, version):
-                earlier = record.read(listing).where(~options.covers(documents))
-                record.replace(listing, earlier.union(_listed(written, job, documents, folder)))
-        listings.append(record.read(listing).where(options.covers(documents)))
-    return reduce(DataFrame.union, listings)
+    fingerprints = run_together(spark, *(partial(_checked_fingerprint, spark, data, table) for table in needed))
+    run = partial(_run_job, spark, data, output_folder(spark, output), options, dict(zip(needed, fingerprints)))
+    return reduce(DataFrame.union, run_together(spark, *(partial(run, job) for job in jobs)))
+
+
+def _run_job(
+    spark: SparkSession, data: Data, folder: str, options: _Options, fingerprints: dict[str, str], job: str
+) -> DataFrame:
+    """Write one job's documents unless its record shows them finished, and list them."""
+    documents, tables = JOBS[job]
+    record = Store(spark, f"{folder}/record/{job}")
+    version = json.dumps({**asdict(options), **{table: fingerprints[table] for table in tables}})
+    if not record.has_applied(job, version):
+        written = documents.write(_documents(spark, data, job, options), folder, options.one_region(documents))
+        with record.update(job, version):
+            earlier = record.read(LISTING).where(~options.covers(documents))
+            record.replace(LISTING, earlier.union(_listed(written, job, documents, folder)))
+    return record.read(LISTING).where(options.covers(documents))
 
 
 def _checked_fingerprint(spark: SparkSession, data: Data, table: str) -> str:

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_BROADCAST_ROWS = 20_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a table of narrow rows and mark it for broadcast if it is small. Otherwise a join will shuffle it."""
+    rows = materialize(rows)
+    return rows.hint("broadcast") if rows.count() <= _BROADCAST_ROWS else rows
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over a fixed number of tasks.
 

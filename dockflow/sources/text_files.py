@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockflow.runtime import materialize
+from dockflow.runtime import broadcast_if_few, materialize
 from dockflow.sources import filesystem
 from dockflow.sources.tables import InputError
 
@@ -74,7 +74,7 @@ class TextFolder:
             .select("file_key", "block", "shift", parse_header(F.col("header")).alias("header"))
             .join(files, "file_key")
         )
-        numbered = rows.join(blocks, ["file_key", "block"])
+        numbered = rows.join(broadcast_if_few(blocks), ["file_key", "block"])
         return numbered.selectExpr(*files.columns, "header", "int(serial + shift) AS line_no", "line")
 
 

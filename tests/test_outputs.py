@@ -137,9 +137,10 @@ def test_a_plain_csv_write_never_clears_an_existing_folder(spark, tmp_path):
 def test_the_weekly_run_resumes_and_lists_what_it_wrote(spark, odd, tmp_path):
     with stop_at(commit=2):
         weekly_planning_run(spark, odd, str(tmp_path))
-    finished = data_files(tmp_path / "station_flow")
+    finished = [tmp_path / commits.parent.name for commits in tmp_path.glob("record/*/commits")]
+    untouched = [data_files(folder) for folder in finished]
     listing = weekly_planning_run(spark, odd, str(tmp_path))
-    assert data_files(tmp_path / "station_flow") == finished
+    assert len(finished) == 2 and [data_files(folder) for folder in finished] == untouched
 
     expected = sql_rows(
         odd,

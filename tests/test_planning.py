@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -140,13 +141,19 @@ def test_the_whole_plan_is_routed_priced_and_written(spark, data, tmp_path):
     division = spark.read.csv(str(tmp_path / "city_division"), header=True, inferSchema=True)
     members = set(tuples(division, "city_id", "week_start", "region", "station_id"))
     prices = sorted((row["price_date"], row["price_per_litre"]) for row in table_rows(data, "fuel_prices"))
+    depots = {row["city_id"]: row["depot_id"] for row in table_rows(data, "cities")}
+    metres = {(leg["from_id"], leg["to_id"]): leg["metres"] for leg in sql_rows(data, "SELECT * FROM drivable")}
     assert plan and len(grouped(plan, "city_id", "region", "plan_date", "van", "t")) == len(plan)
     for route in plan:
         week = route["plan_date"] - timedelta(7)
         assert {(route["city_id"], week, route["region"], station) for station in route["path"]} <= members
         assert route["stops"] == len(set(route["path"])) == len(route["bikes"]) == len(route["itinerary"].split("|"))
         assert route["price"] == [None, *(price for day, price in prices if day <= route["plan_date"])][-1]
-        assert route["km"] >= 0 and route["minutes"] >= 0
+        assert route["load"] == max(accumulate(route["bikes"], initial=0))
+        drives = list(pairwise([depots[route["city_id"]], *route["path"], depots[route["city_id"]]]))
+        assert route["estimated_legs"] == sum(drive not in metres for drive in drives)
+        known_km = float(round(sum(metres.get(drive, 0) for drive in drives) / 1000, 1))
+        assert route["km"] >= known_km if route["estimated_legs"] else route["km"] == known_km
         if route["price"]:
             assert route["fuel_cost"] == pytest.approx(route["km"] * 0.076 * route["price"], abs=0.051)
     shifts = spark.read.csv(str(tmp_path / "planned_shifts"), header=True, inferSchema=True)

@@ -21,6 +21,7 @@ def test_job_matches_its_sql(spark, data, name):
     "name",
     [
         "popularity_report",
+        "period_popularity_reports",
         "station_flow_flags",
         "listed_route_overruns",
         "station_islands",
