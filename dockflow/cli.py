@@ -35,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(
+            name, help=purpose.splitlines()[0], description=purpose, formatter_class=argparse.RawTextHelpFormatter
+        )
         _add_parameters(command, job)
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if it isn't saved")

@@ -15,33 +15,50 @@ def weekly_trips(spark: SparkSession, data: Data, week: int | None = None, year:
 
 
 def hourly_net_flow(spark: SparkSession, data: Data, week: int | None = None, year: int | None = None) -> DataFrame:
-    """Count the bikes that each station gains or loses in each hour of the day, week by week."""
+    """Count the bikes that each station gains or loses in each hour of the day, week by week.
+
+    ``net_add`` is arrivals minus departures, summed over the days of the week. Each end counts in the hour of its
+    own time. An end without a station or a time is skipped, and the other end still counts.
+    """
     return flow.hourly_net_flow(weekly_trips(spark, data, week, year))
 
 
 def net_flow_matrix(spark: SparkSession, data: Data, week: int | None = None, year: int | None = None) -> DataFrame:
-    """Lay each week's net flow out with a row for each station and a column for each of the 24 hours."""
+    """Lay each week's net flow out with a row for each station and a column for each of the 24 hours.
+
+    An hour without rides is 0, and a station whose hours all cancel keeps its row.
+    """
     return flow.net_flow_matrix(hourly_net_flow(spark, data, week, year))
 
 
 def regional_net_flow(
     spark: SparkSession, data: Data, week: int | None = None, year: int | None = None, region: int | None = None
 ) -> DataFrame:
-    """List each region's stations with their 24 hours of net flow and of opening stock, week by week."""
+    """List each region's stations with their 24 hours of net flow and of opening stock, week by week.
+
+    This is the content of the demand export as a table. A station listed in two regions is in both, and one listed
+    in none is left out.
+    """
     assignments = regions.filter_region(load(spark, data, "station_regions"), region)
     profiles = regions.with_every_region(flow.net_flow_profiles(hourly_net_flow(spark, data, week, year)), assignments)
     return flow.initial_stock(profiles.select(*CITY_WEEK, "region", "station_id", "net_add"), OPENING_BIKES)
 
 
 def station_flow_flags(spark: SparkSession, data: Data, week: int | None = None, year: int | None = None) -> DataFrame:
-    """Flag each week's stations as gaining or losing bikes, numbered from the quietest."""
+    """Flag each week's stations as gaining or losing bikes, numbered from the quietest.
+
+    A station has a row for each rounded position under which it appears. A balanced one has neither flag.
+    """
     ranked = flow.flow_flags(flow.rank_by_activity(flow.station_flow(weekly_trips(spark, data, week, year))))
     figures = ("departures", "arrivals", "net_flow_in", "net_flow_out")
     return ranked.select(*CITY_WEEK, "position", "station_id", "latitude", "longitude", *figures)
 
 
 def hourly_station_counts(spark: SparkSession, data: Data) -> DataFrame:
-    """Count pickups and drop-offs for each named station and hour of the day, over all days."""
+    """Count pickups and drop-offs for each named station and hour of the day, over all days.
+
+    ``side`` is ``start`` for pickups and ``end`` for drop-offs. Each spelling of a name has its own rows.
+    """
     return flow.hourly_counts(load(spark, data, "trips"))
 
 
@@ -53,12 +70,20 @@ def located_station_counts(
 
 
 def region_transfers(spark: SparkSession, data: Data) -> DataFrame:
-    """Count weekly rides within and between service regions, to show which drain into which."""
+    """Count weekly rides within and between service regions, to show which drain into which.
+
+    A station is in the smallest region that it is listed in, or in region 0. ``net_trips`` is a direction's rides
+    less those of the opposite direction.
+    """
     trips, assignments = load_all(spark, data, "trips", "station_regions")
     return regions.region_transfers(od_counts(with_week(trips), CITY_WEEK), assignments)
 
 
 def weekly_imbalance_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """Total each week's demand and the bikes to be moved per region, per city and over all cities."""
+    """Total each week's demand and the bikes to be moved per region, per city and over all cities.
+
+    ``surplus`` adds up what the gaining stations gain and ``deficit`` what the losing ones lose. ``level`` says
+    which total a row is; the keys that it sums over are null.
+    """
     trips, assignments = load_all(spark, data, "trips", "station_regions")
     return regions.imbalance_rollup(flow.station_net_flow(with_week(trips)), assignments)

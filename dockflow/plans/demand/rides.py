@@ -12,7 +12,11 @@ from dockflow.sources.tables import Data, load
 
 
 def prepare_trips(spark: SparkSession, data: Data) -> DataFrame:
-    """Give every ride its rounded positions, coordinate texts and calendar fields."""
+    """Give every ride its rounded positions, coordinate texts and calendar fields.
+
+    Positions are rounded to five decimals, about a metre. An unknown coordinate prints as ``nan``. Weekdays count
+    from Monday as 0, and weeks are ISO weeks.
+    """
     prepared = trips.calendar_features(trips.coordinate_keys(trips.round_coordinates(load(spark, data, "trips"))))
     short_names = {name: name.replace("_station", "") for name in trips.COORDINATES}
     return prepared.withColumnsRenamed(short_names).drop("city_id", *RIDE_COLUMNS)
@@ -46,11 +50,18 @@ def select_trips(
 
 
 def ride_geodesic_distances(spark: SparkSession, data: Data) -> DataFrame:
-    """Measure the straight line of every ride, on the WGS-84 ellipsoid and on a sphere."""
+    """Measure the straight line of every ride, on the WGS-84 ellipsoid and on a sphere.
+
+    Both are in kilometres from the unrounded positions, and null if a coordinate is. The sphere is cheaper but can
+    be off by half a percent.
+    """
     rides = use_all_cores(load(spark, data, "trips"), "started_at")
     return trips.geodesic_distances(rides).drop("city_id", *RIDE_COLUMNS)
 
 
 def approx_ride_time_quantiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate how long the bikes of each station stay away: the median, 90th and 99th percentile."""
+    """Estimate how long the bikes of each station stay away: the median, 90th and 99th percentile.
+
+    Only rides that end after they start count. Times are in seconds, and ``rides`` is exact.
+    """
     return sketches.ride_time_quantiles(load(spark, data, "trips"))

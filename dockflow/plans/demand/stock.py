@@ -10,20 +10,36 @@ from dockflow.sources.tables import Data, load
 
 
 def station_stock_projection(spark: SparkSession, data: Data, opening_bikes: int = OPENING_BIKES) -> DataFrame:
-    """Find when each station would run short on each day, and how many bikes it should open with."""
+    """Find when each station would run short on each day, and how many bikes it should open with.
+
+    Stock opens at ``opening_bikes`` every day and moves once an hour by the net flow, below zero if need be.
+    ``short_hours`` includes the quiet hours during which a shortage lasts.
+    """
     return stock.project_stock(load(spark, data, "trips"), opening_bikes)
 
 
 def chronic_imbalance(spark: SparkSession, data: Data, min_weeks: int = 3) -> DataFrame:
-    """Find the stations that gain bikes, or lose them, for several weeks running."""
+    """Find the stations that gain bikes, or lose them, for several weeks running.
+
+    There is a row for each run. A balanced week, or a week without rides, ends it. Such stations need a lasting
+    remedy rather than another van visit.
+    """
     return stock.imbalance_runs(station_net_flow(with_week(load(spark, data, "trips"))), min_weeks)
 
 
 def weekday_hour_demand(spark: SparkSession, data: Data) -> DataFrame:
-    """Give typical and peak departures for each station, weekday and hour, for planning shifts."""
+    """Give typical and peak departures for each station, weekday and hour, for planning shifts.
+
+    The figures are over every date with that weekday between the city's first and last ride, including dates on
+    which the station had no departure in that hour.
+    """
     return stock.weekday_hour_demand(load(spark, data, "trips"))
 
 
 def peak_bikes_in_use(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the most bikes out at once in each city and day, for sizing the fleet."""
+    """Find the most bikes out at once in each city and day, for sizing the fleet.
+
+    Each ride counts once, as last delivered, from its start up to but not including its end. Rides begun on earlier
+    days count while they last. ``peak_at`` is the first start that reaches the peak.
+    """
     return stock.peak_use(load(spark, data, "trips"))

@@ -37,7 +37,11 @@ LOADED_FILES = Table("files", {"file": "string", "file_id": "bigint"})
 
 
 def trip_file_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Check the header and shape of each delivered ride file before it is loaded."""
+    """Check the header and shape of each delivered ride file before it is loaded.
+
+    A file is ``empty``, has ``missing_columns`` or is ``ok``. ``records`` counts its non-empty lines after the
+    header, ``ragged`` those with the wrong number of fields, and ``repeated`` those already seen in the same file.
+    """
     return trip_files.audit_files(use_all_cores(load(spark, data, "trip_files"), "file_id"))
 
 

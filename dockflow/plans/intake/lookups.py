@@ -19,7 +19,11 @@ ROAD_COSTS = Table("road_costs", TABLES["road_legs"])
 
 
 def load_station_dictionary(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Reduce the dictionary to one named, numerically located row for each station."""
+    """Reduce the dictionary to one named, numerically located row for each station.
+
+    The busiest row that has a position is chosen, so a stray ``nan,nan`` can't hide a known one. ``entries`` says
+    how many rows the station had.
+    """
     run = RunOutput.at(spark, output)
     run.csv("stations", load(spark, data, "stations"))
     stations = read_stations(spark, run.path("stations"))
@@ -29,7 +33,11 @@ def load_station_dictionary(spark: SparkSession, data: Data, output: str | None
 
 
 def load_station_regions(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Flag repeated, conflicting and unknown region assignments, and write each region's stations apart."""
+    """Flag repeated, conflicting and unknown region assignments, and write each region's stations apart.
+
+    There is a row for each distinct station and region. ``listings`` counts its copies, ``conflicting`` marks a
+    station with several regions, and ``known`` one that the dictionary has.
+    """
     regions, stations = load(spark, data, "station_regions"), load(spark, data, "stations")
     run = RunOutput.at(spark, output)
     run.csv("station_regions", regions)
@@ -39,7 +47,11 @@ def load_station_regions(spark: SparkSession, data: Data, output: str | None = N
 
 
 def load_road_legs(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Validate the saved road legs, quarantine the blank ones and store the rest with one row a leg."""
+    """Validate the saved road legs, quarantine the blank ones and store the rest with one row a leg.
+
+    A leg from a place to itself is ``self`` and costs nothing; any other that lacks a figure is ``blank``.
+    ``has_return`` says whether the opposite leg is usable.
+    """
     run = RunOutput.at(spark, output)
     run.csv("road_legs", load(spark, data, "road_legs"))
     legs = materialize(validate_legs(read_road_legs(spark, run.path("road_legs"))))

@@ -7,10 +7,18 @@ from dockflow.sources.tables import Data, load, load_all
 
 
 def trip_quality_report(spark: SparkSession, data: Data) -> DataFrame:
-    """Count the faults in each city's monthly deliveries that would distort flows and popularity."""
+    """Count the faults in each city's monthly deliveries that would distort flows and popularity.
+
+    A record can have several faults. It is ``superseded`` if its ride was delivered again later, and ``late`` if it
+    came more than an hour after the ride ended. A position of exactly 0,0 counts as bad.
+    """
     return audits.ride_faults(load(spark, data, "trips"))
 
 
 def station_coverage_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Show the stations that exports and routes would drop because the dictionary or the regions lack them."""
+    """Show the stations that exports and routes would drop because the dictionary or the regions lack them.
+
+    Every station that any table mentions has a row with its count in each. ``findings`` is empty for a station that
+    is listed, has one region and sees departures.
+    """
     return audits.station_coverage(*load_all(spark, data, "trips", "stations", "station_regions", "van_stops"))

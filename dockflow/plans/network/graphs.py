@@ -22,7 +22,10 @@ def _ride_edges(trips: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def station_islands(spark: SparkSession, data: Data) -> DataFrame:
-    """Group each week's stations into islands that exchange no bikes with one another."""
+    """Group each week's stations into islands that exchange no bikes with one another.
+
+    Rides link stations whatever their direction. An island is named by its smallest station id.
+    """
     islands = components.connected_components(_ride_edges(weekly_trips(spark, data), CITY_WEEK), CITY_WEEK)
     return components.with_sizes(islands, CITY_WEEK).selectExpr(
         *CITY_WEEK, "node AS station_id", "component AS island_id", "size AS island_size"
@@ -30,7 +33,11 @@ def station_islands(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def bike_traps(spark: SparkSession, data: Data) -> DataFrame:
-    """Find each week's groups of stations that bikes enter and never leave, or leave and never re-enter."""
+    """Find each week's groups of stations that bikes enter and never leave, or leave and never re-enter.
+
+    Within a group, rides lead from every station to every other. Its ``role`` is ``sink`` if rides only enter it,
+    ``source`` if they only leave, ``through`` if both and ``closed`` if neither.
+    """
     edges = materialize(_ride_edges(weekly_trips(spark, data), CITY_WEEK))
     groups = components.with_sizes(components.strong_components(edges, CITY_WEEK), CITY_WEEK)
     return components.component_roles(edges, groups, CITY_WEEK).selectExpr(
@@ -39,19 +46,31 @@ def bike_traps(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def long_run_bike_shares(spark: SparkSession, data: Data, damping: float = 0.85) -> DataFrame:
-    """Find where a city's bikes end up if riders keep their habits and vans only scatter them evenly."""
+    """Find where a city's bikes end up if riders keep their habits and vans only scatter them evenly.
+
+    At each step a bike follows one of its station's rides with probability ``damping``, and is otherwise put at any
+    station of the city. A city's shares add up to 1.
+    """
     shares = pagerank(_ride_edges(load(spark, data, "trips"), CITY), CITY, damping)
     return shares.withColumnRenamed("node", "station_id")
 
 
 def flow_communities(spark: SparkSession, data: Data) -> DataFrame:
-    """Propose service regions as groups of stations that mostly exchange bikes among themselves."""
+    """Propose service regions as groups of stations that mostly exchange bikes among themselves.
+
+    A community is named by its smallest station id. ``modularity`` is the city's: near 0 if rides ignore the
+    division, and higher the more they keep within it.
+    """
     division = communities(_ride_edges(load(spark, data, "trips"), CITY).where("src != dst"), CITY)
     return division.withColumnsRenamed({"node": "station_id", "community": "community_id"})
 
 
 def quickest_road_paths(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the quickest chain of road legs for every ridden pair, also where no direct leg was saved."""
+    """Find the quickest chain of road legs for every ridden pair, also where no direct leg was saved.
+
+    Equally quick chains are decided by distance and then by fewer legs. ``direct_s`` is the time of the direct leg,
+    for comparison.
+    """
     trips, road_legs = load_all(spark, data, "trips", "road_legs")
     ridden = _ride_edges(trips, by=()).where("src != dst").selectExpr("src AS from_id", "dst AS to_id")
     legs = drivable_legs(road_legs)
@@ -63,6 +82,10 @@ def quickest_road_paths(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def rebalancing_transfers(spark: SparkSession, data: Data) -> DataFrame:
-    """Decide how many bikes to move from each gaining station to each losing one, over the least road, each week."""
+    """Decide how many bikes to move from each gaining station to each losing one, over the least road, each week.
+
+    As many bikes as the roads allow are moved, each over one leg. Among such plans, ``moves`` is one with the least
+    ``bike_metres``.
+    """
     nets = station_net_flow(weekly_trips(spark, data))
     return plan_transfers(nets, drivable_legs(load(spark, data, "road_legs")), CITY_WEEK)

@@ -10,11 +10,19 @@ from dockflow.sources.tables import Data, load
 
 
 def geographic_regions(spark: SparkSession, data: Data, regions: int = REGIONS_PER_CITY) -> DataFrame:
-    """Propose compact service regions for each city from its stations' positions."""
+    """Propose compact service regions for each city from its stations' positions.
+
+    Regions are numbered from 1 by their smallest station id. A city with too few different positions gets fewer
+    regions.
+    """
     entries = station_entries(load(spark, data, "stations"))
     return compact_regions(entries, CITY, regions).select("station_id", "city_id", "region")
 
 
 def station_usage_clusters(spark: SparkSession, data: Data, clusters: int = 4, min_ends: int = 50) -> DataFrame:
-    """Sort stations into types by the hours at which they send and receive bikes."""
+    """Sort stations into types by the hours at which they send and receive bikes.
+
+    A ``profile`` is 48 shares: departures by hour, then arrivals by hour. Stations with fewer than ``min_ends``
+    ride ends are too noisy to sort and are left out.
+    """
     return usage.cluster_profiles(usage.usage_profiles(load(spark, data, "trips"), min_ends), clusters)

@@ -28,24 +28,38 @@ def arrival_counts(spark: SparkSession, data: Data, week: int | None = None, yea
 
 
 def top_hotspots(spark: SparkSession, data: Data, k: int = HOTSPOTS) -> DataFrame:
-    """List each city's busiest pickup and drop-off places in each hour of the day."""
+    """List each city's busiest pickup and drop-off places in each hour of the day.
+
+    A place is a station id with one spelling and one rounded position. ``position`` counts from 0, and ties go to
+    the smaller id.
+    """
     place = ("station_id", "station_name", "coordinates")
     top = popularity.top_hotspots(popularity.hour_hotspots(load(spark, data, "trips")), HOTSPOT_LIST, place, k)
     return top.select(*HOTSPOT_LIST, "position", *place, "trips")
 
 
 def station_rank_changes(spark: SparkSession, data: Data) -> DataFrame:
-    """Track each station's departures and rank from one week to the next."""
+    """Track each station's departures and rank from one week to the next.
+
+    ``places_gained`` is positive for a station that climbed, and null if it had no departure in the week before.
+    """
     return popularity.rank_changes(weekly_trips(spark, data))
 
 
 def one_way_paths(spark: SparkSession, data: Data) -> DataFrame:
-    """Rank station pairs by how one-sided their traffic is, which is what unbalances stations."""
+    """Rank station pairs by how one-sided their traffic is, which is what unbalances stations.
+
+    Each pair appears once, with the smaller id as ``a_id``. ``one_way_share`` runs from 0, for equal traffic both
+    ways, to 1.
+    """
     return popularity.one_way_paths(popularity.od_counts(load(spark, data, "trips")))
 
 
 def approx_distinct_paths(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate how many different paths are ridden by city, by week and overall, to size the routing work."""
+    """Estimate how many different paths are ridden by city, by week and overall, to size the routing work.
+
+    A path is a start and an end id. ``paths`` is typically within one percent, and ``trips`` is exact.
+    """
     return sketches.distinct_paths(weekly_trips(spark, data))
 
 

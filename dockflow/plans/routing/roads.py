@@ -36,7 +36,11 @@ def path_distances(
 def travel_cost_matrix(
     spark: SparkSession, data: Data, detour: float = DETOUR_FACTOR, speed_kmh: float = VAN_SPEED_KMH
 ) -> DataFrame:
-    """Build a complete directed cost table for each city: road figures where known, flagged estimates elsewhere."""
+    """Build a complete directed cost table for each city: road figures where known, flagged estimates elsewhere.
+
+    The places are the depot and the located stations. An estimate is the straight line times ``detour``, driven at
+    ``speed_kmh``. A place is at no distance from itself.
+    """
     stations, cities, road_legs = load_all(spark, data, "stations", "cities", "road_legs")
     depots = costs.depot_places(cities)
     entries = station_entries(stations).join(depots, "city_id", "left_semi")
@@ -46,17 +50,28 @@ def travel_cost_matrix(
 
 
 def road_detours(spark: SparkSession, data: Data) -> DataFrame:
-    """Rank the ridden station pairs on which the road is longest compared with the straight line."""
+    """Rank the ridden station pairs on which the road is longest compared with the straight line.
+
+    ``detour`` is road over straight line. Pairs less than 100 metres apart are left out, because their ratio says
+    little.
+    """
     trips, stations, road_legs = load_all(spark, data, "trips", "stations", "road_legs")
     return costs.rank_detours(od_counts(trips), station_entries(stations), road_legs)
 
 
 def depot_site_ranking(spark: SparkSession, data: Data) -> DataFrame:
-    """Rank each city's depot and stations as bases by the driving time to and from its scheduled stops."""
+    """Rank each city's depot and stations as bases by the driving time to and from its scheduled stops.
+
+    Sites that leave fewer stops ``unreached`` by road come first, and then those with less total time.
+    """
     van_stops, stations, cities, road_legs = load_all(spark, data, "van_stops", "stations", "cities", "road_legs")
     return costs.rank_depot_sites(filter_slot(van_stops), stations, cities, road_legs)
 
 
 def learn_drive_times(spark: SparkSession, data: Data) -> DataFrame:
-    """Learn driving times from the measured legs, and predict every pair of a city without its own legs."""
+    """Learn driving times from the measured legs, and predict every pair of a city without its own legs.
+
+    ``actual_s`` is the measured time, if any, and ``baseline_s`` the straight-line rule of thumb that
+    ``predicted_s`` is meant to replace.
+    """
     return drive_times.learn_drive_times(station_entries(load(spark, data, "stations")), load(spark, data, "road_legs"))

@@ -31,7 +31,10 @@ def _publish(name: str, requests: DataFrame, output: str | None) -> DataFrame:
 
 
 def hourly_route_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:
-    """Write an open-route request for every scheduled hour: from the depot, ending at the last stop listed."""
+    """Write an open-route request for every scheduled hour: from the depot, ending at the last stop listed.
+
+    Waypoints follow the listing, repeats included. Stops at stations that the dictionary can't place are left out.
+    """
     van_stops, stations, cities = load_all(spark, data, "van_stops", "stations", "cities")
     stops = locate_stops(filter_slot(van_stops), station_entries(stations))
     lists = waypoint_lists(stops, cities, SCHEDULE_HOUR, ["stop_id"])
@@ -50,7 +53,11 @@ def hotspot_tour_requests(
 
 
 def path_route_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:
-    """Write one single-leg request for each distinct pair of positions ridden, so that none is asked twice."""
+    """Write one single-leg request for each distinct pair of positions ridden, so that none is asked twice.
+
+    Positions are rounded to five decimals. The two directions are different requests, and ``trips`` says how many
+    rides wait on each.
+    """
     paths = count_trips(round_coordinates(having(load(spark, data, "trips"), *COORDINATES)), COORDINATES)
     ends = (coordinate_pair(f"{side}_station_longitude", f"{side}_station_latitude") for side in SIDES)
     request = route_request("single_leg", waypoints(*ends), base_url)
@@ -58,7 +65,11 @@ def path_route_requests(spark: SparkSession, data: Data, output: str | None = No
 
 
 def pending_pair_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:
-    """Write the requests for the station pairs that still lack a good answer, to resume a pair-tour run."""
+    """Write the requests for the station pairs that still lack a good answer, to resume a pair-tour run.
+
+    Pairs are formed within each city from the located dictionary. An answer for either order of the two ids settles
+    a pair. ``attempts`` counts its failures so far.
+    """
     entries = station_entries(load(spark, data, "stations")).join(load(spark, data, "cities"), "city_id")
     depot = coordinate_pair("depot_longitude", "depot_latitude")
     pairs = station_pairs(entries.select("city_id", "station_id", "coordinates", depot.alias("depot")))
@@ -73,7 +84,11 @@ def pending_pair_requests(spark: SparkSession, data: Data, output: str | None =
 
 
 def parse_router_responses(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Turn a table of saved answers into typed totals and visiting positions, and quarantine the failures."""
+    """Turn a table of saved answers into typed totals and visiting positions, and quarantine the failures.
+
+    ``status`` is ``no_body``, ``invalid`` (not one complete JSON object), ``error`` (the code isn't ``Ok``),
+    ``no_route`` or ``ok``. Only ``ok`` rows have figures.
+    """
     return _parse_and_quarantine(load_responses(spark, data), output)
 
 
@@ -100,7 +115,11 @@ def _parse_and_quarantine(responses: DataFrame, output: str | None) -> DataFrame
 
 
 def route_itineraries(spark: SparkSession, data: Data) -> DataFrame:
-    """List each answered route's named stops with their visiting order, the drive to each and the time elapsed."""
+    """List each answered route's named stops with their visiting order, the drive to each and the time elapsed.
+
+    The last good answer stands for each hour. ``list_no`` is the order in which a stop was asked for and
+    ``visit_no`` the order in which it is driven to.
+    """
     visits = answers.answered_visits(answers.hourly_answers(load_responses(spark, data)))
     named = visits.join(station_names(load(spark, data, "stations")), "station_id", "left")
     visit = ("visit_no", "station_id", "station_name", "leg_m", "elapsed_s")
@@ -108,5 +127,8 @@ def route_itineraries(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def router_retry_report(spark: SparkSession, data: Data) -> DataFrame:
-    """Show per city how many requests succeeded at once, needed retries or were never answered."""
+    """Show per city how many requests succeeded at once, needed retries or were never answered.
+
+    Responses to the same question are one request. Every request is ``first_try``, ``recovered`` or ``unanswered``.
+    """
     return answers.retry_report(load_responses(spark, data))

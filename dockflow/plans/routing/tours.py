@@ -49,7 +49,11 @@ def station_pair_tours(
 
 
 def pair_tour_savings(spark: SparkSession, data: Data, k: int = 3) -> DataFrame:
-    """Find the partners with which each station saves most time by sharing a tour from the depot."""
+    """Find the partners with which each station saves most time by sharing a tour from the depot.
+
+    ``saving_s`` compares two separate trips there and back with the quicker direction of one shared tour. It can be
+    negative.
+    """
     dictionary, cities, road_legs = load_all(spark, data, "stations", "cities", "road_legs")
     legs = materialize(drivable_legs(road_legs))
     listed = pairs.with_depot_legs(dictionary.select("city_id", "station_id").distinct(), cities, legs)

@@ -22,7 +22,11 @@ ROUTE_REPORTS = DocumentSet("van_routes", ("plan_date", "city_id", "region"))
 
 
 def located_stops(spark: SparkSession, data: Data, first_hour: int = 11, last_hour: int = 22) -> DataFrame:
-    """Name and locate the scheduled stops of a span of hours, numbered and counted within each hour."""
+    """Name and locate the scheduled stops of a span of hours, numbered and counted within each hour.
+
+    A station listed twice keeps both rows. Stops at stations that the dictionary can't place are left out before
+    the numbering.
+    """
     scheduled = stops.filter_slot(load(spark, data, "van_stops"), first_hour, last_hour)
     listed = stops.in_listed_order(stops.locate_stops(scheduled, station_entries(load(spark, data, "stations"))))
     counted = listed.join(stops.stops_per_hour(listed, name="stops_in_hour"), list(SCHEDULE_HOUR))
@@ -107,7 +111,11 @@ def van_route_report(
 
 
 def van_shift_summary(spark: SparkSession, data: Data, wage: float = HOURLY_WAGE) -> DataFrame:
-    """Total each shift's hours, pay, distance and fuel cost, at the fuel price in force on its day."""
+    """Total each shift's hours, pay, distance and fuel cost, at the fuel price in force on its day.
+
+    Every scheduled hour is paid, but only answered hours add distance and fuel. A shift before the first known
+    price has no fuel cost.
+    """
     hours = shifts.with_fuel_price(materialize(_scheduled_hours(spark, data)), load(spark, data, "fuel_prices"))
     priced = _priced(hours, hourly_answers(load_responses(spark, data)), F.col("price"))
     return shifts.decimals_as_doubles(shifts.shift_summary(priced, wage, [*SCHEDULE, "price"])).selectExpr(
@@ -126,18 +134,28 @@ def van_shift_summary(spark: SparkSession, data: Data, wage: float = HOURLY_WAGE
 def rebalancing_cost_per_ride(
     spark: SparkSession, data: Data, fuel_price: float = FUEL_PRICE, wage: float = HOURLY_WAGE
 ) -> DataFrame:
-    """Set each city's weekly spending on van crews and fuel against the rides that it served."""
+    """Set each city's weekly spending on van crews and fuel against the rides that it served.
+
+    Weeks with rides but no van hours cost 0. Weeks with van hours but no rides have no ``cost_per_ride``.
+    """
     priced = _priced(_scheduled_hours(spark, data), hourly_answers(load_responses(spark, data)), fuel_price)
     return shifts.cost_per_ride(weekly_trips(spark, data), priced, wage)
 
 
 def listed_route_overruns(spark: SparkSession, data: Data, limit_s: float = 3600.0) -> DataFrame:
-    """Cost each hour's stops in their listed order, with the drive back, to find hours too long for one van."""
+    """Cost each hour's stops in their listed order, with the drive back, to find hours too long for one van.
+
+    ``overruns`` is true if the known legs alone exceed ``limit_s``, and null if they don't but some leg is missing.
+    """
     van_stops, cities, road_legs = load_all(spark, data, "van_stops", "cities", "road_legs")
     return stops.cost_as_listed(stops.filter_slot(van_stops), cities, drivable_legs(road_legs), limit_s)
 
 
 def schedule_coverage(spark: SparkSession, data: Data, min_bikes: int = 2) -> DataFrame:
-    """Compare each schedule with its week's imbalance: needs it covers and misses, and visits it could skip."""
+    """Compare each schedule with its week's imbalance: needs it covers and misses, and visits it could skip.
+
+    A need is a station of the schedule's region and an hour in which it gains or loses at least ``min_bikes`` over
+    the week. ``missed_bikes`` is the size of the needs left unvisited.
+    """
     van_stops, regions = load_all(spark, data, "van_stops", "station_regions")
     return stops.compare_with_needs(van_stops, hourly_net_flow(spark, data), regions, min_bikes)

@@ -8,7 +8,11 @@ from dockflow.sources.tables import Data, load
 
 
 def station_dictionary(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Build the dictionary from departures and write it as headed CSV, each city in position order."""
+    """Build the dictionary from departures and write it as headed CSV, each city in position order.
+
+    Every spelling and rounded ``lon,lat`` position has its own row, with its departures. Stations that only receive
+    bikes aren't listed.
+    """
     places = stations.departure_places(load(spark, data, "trips"))
     dictionary = stations.number_dictionary(stations.dictionary_rows(places))
     write_dictionary(RunOutput.at(spark, output), dictionary)
@@ -20,10 +24,18 @@ def write_dictionary(run: RunOutput, dictionary: DataFrame) -> None:
 
 
 def reconcile_stations(spark: SparkSession, data: Data) -> DataFrame:
-    """Fold the spellings of a station into one dictionary row under its commonest name."""
+    """Fold the spellings of a station into one dictionary row under its commonest name.
+
+    The counts are added up and the other spellings kept in ``other_names``. A station that moved keeps a row for
+    each position.
+    """
     return stations.reconcile_spellings(load(spark, data, "stations"))
 
 
 def station_history(spark: SparkSession, data: Data) -> DataFrame:
-    """Date each station's moves and renamings from the rides that mention it."""
+    """Date each station's moves and renamings from the rides that mention it.
+
+    Each day is decided by the name and position that most rides give, so a stray typo starts no new version.
+    ``valid_to`` is the first day of the next version, and null for the current one.
+    """
     return stations.station_history(load(spark, data, "trips"))

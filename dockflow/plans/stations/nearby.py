@@ -21,7 +21,11 @@ def _station_positions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def nearest_surplus_stations(spark: SparkSession, data: Data, k: int = 3) -> DataFrame:
-    """For each station that loses bikes in a week, find the nearest stations that gain them."""
+    """For each station that loses bikes in a week, find the nearest stations that gain them.
+
+    Donors are in the same city, nearest first by the straight line between dictionary positions, however far that
+    is. Stations that the dictionary can't place are left out.
+    """
     nets = station_net_flow(with_week(load(spark, data, "trips")))
     nets = materialize(nets.join(_station_positions(spark, data), "station_id"))
     losing = nets.where("net_add < 0").selectExpr(*CITY_WEEK, "station_id", *_POSITION, "-net_add AS deficit")
@@ -33,7 +37,11 @@ def nearest_surplus_stations(spark: SparkSession, data: Data, k: int = 3) -> Dat
 
 
 def assign_missing_regions(spark: SparkSession, data: Data) -> DataFrame:
-    """Give each station without a region that of its nearest neighbour, so that the demand export keeps it."""
+    """Give each station without a region that of its nearest neighbour, so that the demand export keeps it.
+
+    Stations stand where most of their rides put them. If no station of the city has a region, the row stays with
+    nulls.
+    """
     homes = home_regions(load(spark, data, "station_regions"))
     stations = materialize(observed_positions(load(spark, data, "trips")).join(homes, "station_id", "left"))
     homeless = stations.where("region IS NULL").drop("region")
@@ -44,7 +52,11 @@ def assign_missing_regions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def match_undocked_ends(spark: SparkSession, data: Data, radius_m: float = 250.0) -> DataFrame:
-    """Attribute ride ends that have a position but no station id to the nearest station within reach."""
+    """Attribute ride ends that have a position but no station id to the nearest station within reach.
+
+    Each delivered record and side has one row. Stations of any city qualify. An end with no station within
+    ``radius_m`` keeps its row, with nulls.
+    """
     end = ["trip_id", "received_at", "side"]
     located = having(trip_ends(load(spark, data, "trips")), *_POSITION)
     undocked = spatial.with_radius(located.where("station_id IS NULL").select(*end, *_POSITION), radius_m)
@@ -54,7 +66,11 @@ def match_undocked_ends(spark: SparkSession, data: Data, radius_m: float = 250.0
 
 
 def colocated_station_sites(spark: SparkSession, data: Data, radius_m: float = 50.0) -> DataFrame:
-    """Unite chains of stations that stand next to each other into sites that a van serves with one stop."""
+    """Unite chains of stations that stand next to each other into sites that a van serves with one stop.
+
+    Neighbours are at most ``radius_m`` apart, so the ends of a chain can be farther. A site is named by its
+    smallest station id, and a lone station is a site of one.
+    """
     stations = materialize(_station_positions(spark, data))
     sites = with_sizes(connected_components(spatial.neighbour_links(stations, radius_m)), by=())
     return stations.join(sites, F.expr("station_id = node"), "left").selectExpr(

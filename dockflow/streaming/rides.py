@@ -86,7 +86,10 @@ def stream_trip_intake(spark: SparkSession, data: Data, output: str | None = Non
 
 
 def stream_station_flow(spark: SparkSession, data: Data, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep departures, arrivals and net flow current for each station and clock hour."""
+    """Keep departures, arrivals and net flow current for each station and clock hour.
+
+    Unlike the weekly net flow, hours keep their date, and each end counts on the day of its own time.
+    """
     key = [*STATION, "hour_start"]
 
     def store_counts(store: Store, changed: DataFrame) -> None:
