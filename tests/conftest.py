@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # This zone skipped 02:00 to 03:00 on 2021-03-14, an hour in which some of the odd rides start.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -68,8 +68,8 @@ def sql_rows(data: str, statement: str) -> list[dict]:
     return _run(data, with_shared_views(statement)).to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, job, data: str) -> None:
-    actual, expected = result.toArrow(), _run(data, equivalent_sql(job))
+def assert_matches_sql(actual: pa.Table, job, data: str) -> None:
+    expected = _run(data, equivalent_sql(job))
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

@@ -1,38 +1,57 @@
 """Every job that has a DuckDB statement returns what that statement returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dockflow.catalog import JOBS
+from dockflow.operators.groups import GROUP_LIMIT_SETTING
 from dockflow.plans.sql import sql_file
 from tests.support import assert_matches_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
 ON_TABLES = [name for name, job in JOBS.items() if "data" in inspect.signature(job).parameters]
+SIZE_CHECKED = [
+    "popularity_report",
+    "period_popularity_reports",
+    "station_flow_flags",
+    "listed_route_overruns",
+    "station_islands",
+    "colocated_station_sites",
+]
 
 
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The selected cases, started together: on tables this small, one job leaves most cores idle."""
+
+    def run(name, data):
+        return JOBS[name](spark, data).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, data, name):
-    assert_matches_sql(JOBS[name](spark, data), JOBS[name], data)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "popularity_report",
-        "period_popularity_reports",
-        "station_flow_flags",
-        "listed_route_overruns",
-        "station_islands",
-        "colocated_station_sites",
-    ],
-)
-def test_job_matches_its_sql_when_groups_are_too_large_for_a_task(spark, odd, limit_groups, name):
-    limit_groups(2)
-    assert_matches_sql(JOBS[name](spark, odd), JOBS[name], odd)
+def test_job_matches_its_sql(request, running, name, tables):
+    assert_matches_sql(running[name, tables].result(), JOBS[name], request.getfixturevalue(tables))
+
+
+@pytest.mark.parametrize("name", SIZE_CHECKED)
+def test_job_matches_its_sql_when_groups_are_too_large_for_a_task(spark, odd, name):
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "2")
+    assert_matches_sql(JOBS[name](session, odd).toArrow(), JOBS[name], odd)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", ON_TABLES)
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+def test_empty_tables_give_an_empty_result(running, name, tables):
+    assert running[name, tables].result().num_rows == 0

@@ -24,7 +24,7 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, job)
 
     write_tables(tmp_path / "data", station_regions=tables["station_regions"])
     data = deliver(0)
-    assert_matches_sql(job(spark, data, str(output)), job, data)
+    assert_matches_sql(job(spark, data, str(output)).toArrow(), job, data)
 
     # As if the stream had stopped after writing its results but before Spark noted that the batch was done.
     markers = list(output.glob("*/checkpoints/*/commits/*0*"))
@@ -33,7 +33,7 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, job)
         marker.unlink()
     deliver(1)
     deliver(2)
-    assert_matches_sql(job(spark, data, str(output), Pace(files_per_batch=1)), job, data)
+    assert_matches_sql(job(spark, data, str(output), Pace(files_per_batch=1)).toArrow(), job, data)
 
 
 def pickups(*times):
