@@ -1,8 +1,8 @@
 """The jobs. Each takes a session and the input tables, runs operators on them and returns its result.
 
 ``data`` is a folder holding ``NAME.parquet`` or ``NAME.csv`` for each table, or a mapping from table name to
-path. A job that writes files also takes ``output``, by default a new folder under ``spark.checkpoint.dir``.
-``week`` and ``year`` choose one ISO week; without them a job covers every week.
+path or DataFrame. A job that writes files also takes ``output``, by default a new folder under
+``spark.checkpoint.dir``. ``week`` and ``year`` choose one ISO week; without them a job covers every week.
 
 Unless a job says otherwise, every row of ``trips`` counts, repeated deliveries included, and both ends of a ride
 belong to the week in which it starts. To count each ride once, run the jobs on the result of the delivery merge.

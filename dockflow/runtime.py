@@ -13,6 +13,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BROADCAST_ROWS = 20_000
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or urlparse(configured).path.strip("./") not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dockflow-"))
     return context.getCheckpointDir()
@@ -54,7 +58,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     costly to process, such as routing problems or documents that each become a file.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if not _on_one_machine(spark):
+        # A cluster may not have all its executors yet.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
 
 

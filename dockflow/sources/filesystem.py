@@ -37,6 +37,13 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matches(spark, pattern))
 
 
+def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest matching name, without fetching the others from the JVM."""
+    files, location = _locate(spark, pattern)
+    in_order = files.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def fingerprint(spark: SparkSession, pattern: str) -> str:
     """Text that changes when files under the path are added, resized or rewritten."""
     files, _ = _locate(spark, pattern)

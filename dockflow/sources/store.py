@@ -20,6 +20,7 @@ from dockflow.sources.schemas import ddl
 
 # The partition of rows whose partition value is null, and of tables that aren't partitioned.
 UNDATED = "undated"
+MAX_FOLDERS_PER_PARTITION = 100
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,10 @@ class Store:
             raise
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, partitions=())
+        """Add ``rows``. A partition that many appends have scattered is gathered into one folder on the way."""
+        held = self._folders.get(table.name, {})
+        scattered = {partition for partition, folders in held.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION}
+        self.replace(table, self.read(table, scattered).unionByName(rows.select(*table.columns)), scattered)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the named partitions, or of the whole table."""
@@ -130,8 +134,8 @@ class Store:
         return f"{self.root}/commits/{number:010d}.json"
 
     def _open_last_commit(self) -> None:
-        names = filesystem.names_matching(self.spark, f"{self.root}/commits/*.json")
-        self._commits = int(names[-1].removesuffix(".json")) if names else 0
-        state = json.loads(filesystem.read_text(self.spark, self._commit_path(self._commits))) if names else {}
+        last = filesystem.last_name_matching(self.spark, f"{self.root}/commits/*.json")
+        self._commits = int(last.removesuffix(".json")) if last else 0
+        state = json.loads(filesystem.read_text(self.spark, self._commit_path(self._commits))) if last else {}
         self._applied: dict[str, str] = state.get("applied", {})
         self._folders: dict[str, dict[str, list[str]]] = state.get("folders", {})

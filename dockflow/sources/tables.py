@@ -12,11 +12,11 @@ from dockflow.runtime import run_together
 from dockflow.sources import filesystem
 from dockflow.sources.schemas import DELIVERY_COLUMNS, TABLES, ddl
 
-# A folder holding NAME.parquet or NAME.csv for each table, or the path of each table by name.
-Data = str | Mapping[str, str]
+# A folder holding NAME.parquet or NAME.csv for each table, or each table's path or rows by name.
+Data = str | Mapping[str, str | DataFrame]
 
-# Header names that exported files use for one of our columns.
-_ALIASES = {"trip_count": "count"}
+# Columns that serve for one of ours: the count of an exported dictionary and the order of a loaded schedule.
+_ALIASES = {"trip_count": "count", "stop_id": "stop_seq"}
 
 # The columns that a CSV file must fill on every line.
 _NEVER_EMPTY = {
@@ -34,6 +34,8 @@ class InputError(ValueError):
 
 
 def table_path(spark: SparkSession, data: Data, table: str) -> str:
+    if _given_as_rows(data, table):
+        raise InputError(f"this job follows the files of {table}, so it needs a path rather than a DataFrame")
     if isinstance(data, Mapping):
         candidates = [str(data[table])] if table in data else []
     else:
@@ -46,12 +48,12 @@ def table_path(spark: SparkSession, data: Data, table: str) -> str:
 
 def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """Read one input with its declared types, refusing it if it is missing or lacks a column."""
+    if _given_as_rows(data, table):
+        return _conform(data[table], table, "the given DataFrame")
     path = table_path(spark, data, table)
     if path.endswith(".csv"):
         return read_csv_table(spark, path, table, SINGLE_CITY_ID)
-    rows = spark.read.parquet(path)
-    columns = _usable_columns(table, rows.columns, path)
-    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
+    return _conform(spark.read.parquet(path), table, path)
 
 
 def load_all(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:
@@ -76,8 +78,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, city_id: int | No
     column. All files under ``path`` must share one header.
     """
     # Line breaks inside quotes stop Spark from splitting a file, so only the dictionary may have them.
-    text = spark.read.options(**_CSV_OPTIONS, multiLine=table == "stations").csv(path)
-    text = text.withColumnsRenamed({alias: name for name, alias in _ALIASES.items() if name not in text.columns})
+    text = _resolve_aliases(spark.read.options(**_CSV_OPTIONS, multiLine=table == "stations").csv(path))
     if city_id is not None and "city_id" not in text.columns:
         text = text.withColumn("city_id", F.lit(city_id))
     columns = _usable_columns(table, text.columns, path)
@@ -103,11 +104,26 @@ def read_road_legs(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, "road_legs")
 
 
-def _usable_columns(table: str, found: Collection[str], path: str) -> dict[str, str]:
+def _given_as_rows(data: Data, table: str) -> bool:
+    return isinstance(data, Mapping) and isinstance(data.get(table), DataFrame)
+
+
+def _resolve_aliases(rows: DataFrame) -> DataFrame:
+    present = set(rows.columns)
+    return rows.withColumnsRenamed({alias: name for name, alias in _ALIASES.items() if name not in present})
+
+
+def _conform(rows: DataFrame, table: str, source: str) -> DataFrame:
+    rows = _resolve_aliases(rows)
+    columns = _usable_columns(table, rows.columns, source)
+    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
+
+
+def _usable_columns(table: str, found: Collection[str], source: str) -> dict[str, str]:
     optional = DELIVERY_COLUMNS if table == "trips" else ()
     missing = [name for name in TABLES[table] if name not in found and name not in optional]
     if missing:
-        raise InputError(f"input {table} at {path} lacks columns: {', '.join(missing)}")
+        raise InputError(f"input {table} from {source} lacks columns: {', '.join(missing)}")
     return {name: data_type for name, data_type in TABLES[table].items() if name in found}
 
 

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from dockflow.operators.pairs import station_pairs
+from dockflow.plans.intake.files import load_stop_folder
 from dockflow.plans.routing import tours, vans
 from tests.support import grouped, records, sql_rows, table_rows, text_under, tuples, write_tables
 
@@ -158,6 +159,13 @@ def test_a_shift_is_routed_priced_and_written(spark, town, tmp_path):
     assert {line.split(",")[-1] for line in written("set_aside_stops")} == {"reason", "bad_hour", "unknown_station"}
 
 
+def test_a_loaded_schedule_file_can_be_routed(spark, town, tmp_path):
+    (tmp_path / "stops.csv").write_text("station_id,t\n3,11\n1,11\n2,11\n")
+    stops = load_stop_folder(spark, str(tmp_path / "stops.csv"), region=1, plan_date=SCHEDULE["plan_date"])
+    others = {name: f"{town}/{name}.parquet" for name in ("stations", "cities", "road_legs")}
+    assert tuples(vans.hourly_van_routes(spark, {"van_stops": stops, **others}), "path", "km") == [([1, 3, 2], 5.2)]
+
+
 def test_pair_tours_are_written_once_for_each_run_date(spark, town, tmp_path):
     for day in (4, 5, 5):
         result = tours.station_pair_tours(spark, town, str(tmp_path), date(2021, 1, day))

@@ -91,6 +91,17 @@ def test_leg_answers_can_be_replayed_or_come_late(spark, tmp_path):
     assert refresh("late", (4, good(40))) == [(50.0, "kept", None)]
 
 
+def test_many_appends_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockflow.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    numbers, store = Table("numbers", {"id": "bigint"}), Store(spark, tmp_path)
+    for number in range(11):
+        with store.update("counter", str(number)):
+            store.append(numbers, spark.range(number, number + 1))
+    reopened = Store(spark, tmp_path)
+    assert len(reopened.paths(numbers)) <= 2
+    assert tuples(reopened.read(numbers)) == [(number,) for number in range(11)]
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     numbers = Table("numbers", {"id": "bigint"})
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)

@@ -1,10 +1,13 @@
 """Streams give the batch result however the rows are cut into batches, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
 
 from dockflow.catalog import TOPICS
+from dockflow.sources.store import Store
 from dockflow.streaming import rides
 from dockflow.streaming.runner import Pace
 from tests.odd_tables import odd_tables
@@ -47,6 +50,28 @@ def test_a_batch_that_failed_before_its_commit_is_applied_on_restart(spark, tmp_
     assert tuples(rides.stream_station_flow(spark, data, str(tmp_path))) == [(1, 1, at("2021-01-04 08:00"), 2, 0, -2)]
 
 
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    def wait_for(departures):
+        deadline = time.monotonic() + 120
+        while tuples(Store(spark, tmp_path / "station_flow").read(rides.STATION_FLOW), "departures") != [(departures,)]:
+            assert not stream.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    data = write_tables(tmp_path / "data", "first", trips=pickups("2021-01-04 08:10"))
+    write_tables(tmp_path / "next", "second", trips=pickups("2021-01-04 08:20"))
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(rides.stream_station_flow, spark, data, str(tmp_path), Pace(every="1 second"))
+        try:
+            wait_for(1)
+            (tmp_path / "data/trips.parquet/second.parquet").hardlink_to(tmp_path / "next/trips.parquet/second.parquet")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(stream.result(), "departures") == [(2,)]
+
+
 def test_late_arrivals_move_an_alert_and_then_withdraw_it(spark, tmp_path):
     def alerts(part, trips):
         data = write_tables(tmp_path / "data", part, trips=trips)
