@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.defaults import HOTSPOTS
-from dockflow.functions import all_present
 from dockflow.functions.clock import week_start
 from dockflow.functions.coordinates import coordinate_pair
 from dockflow.operators import CITY, CITY_WEEK
@@ -15,6 +14,7 @@ from dockflow.operators.trips import COORDINATES, STATION_IDS, having, round_coo
 from dockflow.runtime import materialize
 
 PATH_KEYS = (*STATION_IDS, "start_station_name", "end_station_name", *COORDINATES)
+PERIOD = ("period", "period_start")
 
 # What each report counts by, in the order in which it is sorted.
 REPORT_KEYS = {
@@ -29,13 +29,15 @@ def count_trips(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS trips"))
 
 
-def _required(report: str) -> list[str]:
-    """The keys that a ride must have to be in a report. An unknown position is a position of its own."""
-    return [key for key in REPORT_KEYS[report] if key not in COORDINATES]
+def report_counts(counts: DataFrame, report: str, by: Sequence[str] = CITY) -> DataFrame:
+    """Add ``trips`` up to the keys of one report. Its ids and names must be known, but a position needn't be."""
+    keys = REPORT_KEYS[report]
+    identified = having(counts, *(key for key in keys if key not in COORDINATES))
+    return identified.groupBy(*by, *keys).agg(F.sum("trips").alias("trips"))
 
 
 def _report(trips: DataFrame, report: str, by: Sequence[str]) -> DataFrame:
-    return count_trips(having(trips, *_required(report)), [*by, *REPORT_KEYS[report]])
+    return report_counts(trips.withColumn("trips", F.lit(1)), report, by)
 
 
 def path_counts(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
@@ -61,33 +63,17 @@ def rank_by_count(counts: DataFrame, keys: Sequence[str], by: Sequence[str] = CI
     return with_position(counts, by, key_position=keys, count_position=[F.desc("trips"), *keys])
 
 
-def day_and_week_paths(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
-    """Rides per path and day, listed once under their day and once under their week. Null keys are kept."""
+def daily_paths(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
+    """Rides per path and starting ``day``. Null keys are kept, because the coarser reports may not need them."""
     dated = having(trips, "started_at").withColumn("day", F.to_date("started_at"))
-    daily = count_trips(dated, [*by, "day", *PATH_KEYS])
-    periods = F.stack(F.lit(2), F.lit("day"), "day", F.lit("week"), week_start("day"))
-    return daily.select(*by, periods.alias("period", "period_start"), *PATH_KEYS, "trips")
-
-
-def report_counts(paths: DataFrame, reports: Sequence[str], by: Sequence[str] = CITY) -> DataFrame:
-    """Several reports as one table, from path counts that still include null keys.
-
-    Every report is a coarser view of the paths, so the rides are read and shuffled only once. Columns that
-    aren't keys of a row's report are null.
-    """
-    memberships = F.array(*(F.when(all_present(*_required(name)), name) for name in reports))
-    labelled = having(paths.withColumn("report", F.explode(memberships)), "report")
-    report = F.col("report")
-    keys = [
-        F.when(report.isin([name for name in reports if key in REPORT_KEYS[name]]), F.col(key)).alias(key)
-        for key in PATH_KEYS
-    ]
-    return labelled.groupBy(*by, "report", *keys).agg(F.sum("trips").alias("trips"))
-
-
-def located_paths_only(reports: DataFrame) -> DataFrame:
-    """Leave paths with an unknown position out of the path report."""
-    return reports.where(F.expr("report != 'path'") | all_present(*COORDINATES))
+    return count_trips(dated, [*by, "day", *PATH_KEYS])
+
+
+def under_periods(daily: DataFrame, periods: Sequence[str] = ("day", "week")) -> DataFrame:
+    """Each daily row once for every kind of ``period``, with the ``period_start`` that its day belongs to."""
+    starts = {"day": F.col("day"), "week": week_start("day")}
+    listed = F.explode(F.create_map(*(part for period in periods for part in (F.lit(period), starts[period]))))
+    return daily.select("*", listed.alias(*PERIOD))
 
 
 def hour_hotspots(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:

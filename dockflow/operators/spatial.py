@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.geodesy import EARTH_RADIUS_KM, sphere_km
 from dockflow.operators.ranking import top_k
+from dockflow.operators.trips import having
 from dockflow.runtime import materialize
 
 _AXES = (
@@ -68,6 +69,7 @@ def nearest_places(
     The search starts close by and is widened only for the points that haven't found enough. A group with
     just a few places needs no narrowing and is settled in the first pass.
     """
+    points, places = (having(rows, "latitude", "longitude") for rows in (points, places))
     places = materialize(first_at_each_position(places, place_id, by, k))
     groups = places.groupBy(*by).agg(
         F.expr(f"least(count(*), {k}) AS wanted"),
@@ -89,11 +91,18 @@ def nearest_places(
 def neighbour_links(stations: DataFrame, metres: float) -> DataFrame:
     """Links that connect, directly or not, any two stations within ``metres`` of each other.
 
-    Stations at one position are linked to the first of them, which alone takes part in the search.
+    Stations at one position are linked to the first of them, which alone takes part in the search. Those in a
+    cube of half that width are all neighbours of one another, so one link into each such cube is enough, and a
+    crowd gives a bounded number of links for each station.
     """
     position = ["latitude", "longitude"]
     firsts = materialize(stations.groupBy(*position).agg(F.min("station_id").alias("dst")))
     together = stations.join(firsts, position).selectExpr("station_id AS src", "dst")
     spots = with_radius(firsts, metres)
-    nearby = join_within(spots.withColumnRenamed("dst", "src"), spots).select("src", "dst")
-    return together.union(nearby).where("src > dst")
+    crowds = with_radius(firsts, metres / 4).withColumn("crowd", F.expr(_cube((0, 0, 0))))
+    nearby = (
+        join_within(spots.withColumnRenamed("dst", "src"), with_radius(crowds, metres))
+        .groupBy("src", "crowd")
+        .agg(F.min("dst").alias("dst"))
+    )
+    return together.union(nearby.select("src", "dst")).where("src != dst")

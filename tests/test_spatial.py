@@ -3,7 +3,8 @@
 from random import Random
 
 from dockflow.operators import spatial
-from tests.support import haversine_km, tuples
+from dockflow.plans.stations.nearby import colocated_station_sites
+from tests.support import assert_matches_sql, haversine_km, tuples, write_tables
 
 
 def scatter(chance, count, first_id):
@@ -40,3 +41,20 @@ def test_the_nearest_places_are_found_however_far_they_are(spark):
         for position, (_, place) in enumerate(sorted((haversine_km(*here, *there), q) for q, *there in places)[:3])
     ]
     assert tuples(spatial.nearest_places(*sides, ["g"], "point", "place", 3), "point", "position", "place") == expected
+
+
+def test_sites_follow_chains_of_neighbours(spark, tmp_path):
+    chance = Random(9)
+    stations = [
+        {"station_id": n, "coordinates": f"{chance.uniform(-0.004, 0.004):.5f},{chance.uniform(50, 50.005):.5f}"}
+        for n in range(150)
+    ]
+    data = write_tables(tmp_path, stations=stations)
+    sites = colocated_station_sites(spark, data)
+    assert len(set(tuples(sites, "site_size"))) > 4
+    assert_matches_sql(sites.toArrow(), colocated_station_sites, data)
+
+
+def test_a_crowd_of_stations_is_not_linked_pair_by_pair(spark):
+    crowd = spark.range(900).selectExpr("id AS station_id", "id % 30 / 2e5 AS latitude", "id div 30 / 2e5 AS longitude")
+    assert 899 <= spatial.neighbour_links(crowd, 50).count() <= 900 * 8
