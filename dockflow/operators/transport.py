@@ -15,12 +15,12 @@ from dockflow.runtime import materialize
 # Dearer than any chain of real moves, so that supply stays put only if it can't be moved.
 _UNMOVED = 1 << 44
 _UNREACHED = 1 << 62
-_SHORTLIST = 8
+_ARCS_PER_NODE = 8
 
 _PLAN = "from_id bigint, to_id bigint, decimetres bigint, bikes bigint, from_price bigint, to_price bigint"
 
 
-def plan_transfers(nets: DataFrame, legs: DataFrame, by: Sequence[str], shortlist: int = _SHORTLIST) -> DataFrame:
+def plan_transfers(nets: DataFrame, legs: DataFrame, by: Sequence[str], shortlist: int = _ARCS_PER_NODE) -> DataFrame:
     """An optimal plan for each group of stations with their ``net_add``, over drivable ``legs``."""
     nets = materialize(nets.select(*by, "station_id", "net_add"))
     gaining = nets.where("net_add > 0").selectExpr(*by, "station_id AS from_id", "net_add AS supply")
@@ -95,28 +95,51 @@ def cheapest_flow(balance: np.ndarray, a: np.ndarray, b: np.ndarray, cost: np.nd
     balance = np.append(balance, -balance.sum())
     flow, price = np.zeros(len(a), np.int64), np.zeros(len(balance), np.int64)
 
+    # Until some price has risen by ``reach``, arcs with a greater net cost can't lie on a shortest path.
+    width = _ARCS_PER_NODE * len(balance)
+    while waiting := np.abs(balance).sum():
+        net_cost = cost + price[a] - price[b]
+        reach = np.partition(net_cost, width)[width] if width < len(a) else _UNREACHED - 1
+        near = np.flatnonzero(net_cost <= reach)
+        flow[near] = _augment(balance, price, a[near], b[near], cost[near], flow[near], reach)
+        if np.abs(balance).sum() == waiting:
+            width *= 2
+    return flow[:arcs], price[:spare]
+
+
+def _augment(
+    balance: np.ndarray, price: np.ndarray, a: np.ndarray, b: np.ndarray, cost: np.ndarray, flow: np.ndarray, reach: int
+) -> np.ndarray:
+    """Send flow along shortest paths, updating ``balance`` and ``price``, while no price rises beyond ``reach``."""
     while balance.any():
         # Flow can be added to any arc, or taken back from a used one at no net cost.
         used = np.flatnonzero(flow)
         tails, heads = np.concatenate([a, b[used]]), np.concatenate([b, a[used]])
         lengths = np.concatenate([cost + price[a] - price[b], np.zeros(len(used), np.int64)])
         distance, last_step = _shortest_paths(balance > 0, tails, heads, lengths)
-        reached = distance < _UNREACHED
-        price += np.minimum(distance, distance[reached].max())
-        for taker in np.flatnonzero(reached & (balance < 0)):
+        takers = np.flatnonzero((distance <= reach) & (balance < 0))
+        rise = distance[takers].max() if len(takers) else reach
+        price += np.minimum(distance, rise)
+        reach -= rise
+        if not len(takers):
+            break
+        for taker in takers[distance[takers].argsort(kind="stable")]:
             added, undone, giver = [], [], taker
             while (step := last_step[giver]) >= 0:
                 if step < len(a):
                     added.append(step)
+                elif flow[arc := used[step - len(a)]]:
+                    undone.append(arc)
                 else:
-                    undone.append(used[step - len(a)])
+                    break
                 giver = tails[step]
-            if amount := min(balance[giver], -balance[taker], *flow[undone]):
+            # An earlier path of this search may have used up the giver or an arc on the way.
+            if step < 0 and (amount := min(balance[giver], -balance[taker], *flow[undone])):
                 flow[added] += amount
                 flow[undone] -= amount
                 balance[giver] -= amount
                 balance[taker] += amount
-    return flow[:arcs], price[:spare]
+    return flow
 
 
 def _shortest_paths(

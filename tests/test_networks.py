@@ -206,14 +206,26 @@ def test_pricing_finds_the_legs_that_the_shortlist_left_out(spark, limit_groups)
     assert_optimal_flow(nets, costs, {(move["from_id"], move["to_id"]): move["bikes"] for move in plan["moves"]})
 
 
+def assert_cheapest_flow(balance, costs):
+    a, b, cost = np.array([(*pair, cost) for pair, cost in costs.items()], np.int64).reshape(-1, 3).T
+    flow, price = cheapest_flow(np.array(balance), a, b, cost)
+    assert_optimal_flow(dict(enumerate(balance)), costs, {pair: n for pair, n in zip(costs, flow.tolist()) if n})
+    assert (cost >= price[b] - price[a]).all() and (cost == price[b] - price[a])[flow > 0].all()
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(
     st.lists(st.integers(-6, 6), min_size=8, max_size=8),
     st.dictionaries(st.tuples(st.integers(0, 7), st.integers(0, 7)), st.integers(0, 5), min_size=15),
 )
 def test_cheapest_flow_on_sparse_arcs_with_many_ties(balance, costs):
-    costs = {(a, b): cost for (a, b), cost in costs.items() if balance[a] > 0 > balance[b]}
-    a, b, cost = np.array([(*pair, cost) for pair, cost in costs.items()], np.int64).reshape(-1, 3).T
-    flow, price = cheapest_flow(np.array(balance), a, b, cost)
-    assert_optimal_flow(dict(enumerate(balance)), costs, {pair: n for pair, n in zip(costs, flow.tolist()) if n})
-    assert (cost >= price[b] - price[a]).all() and (cost == price[b] - price[a])[flow > 0].all()
+    assert_cheapest_flow(balance, {(a, b): cost for (a, b), cost in costs.items() if balance[a] > 0 > balance[b]})
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_cheapest_flow_on_more_arcs_than_one_search_considers(seed):
+    chance = Random(seed)
+    most_given, dearest = chance.choice([5, 9, 20]), chance.choice([1, 30, 10**6])
+    balance = [chance.randint(1, most_given) for _ in range(30)] + [-chance.randint(1, 9) for _ in range(30)]
+    costs = {(a, b): abs(a - b % 30) * chance.randint(0, dearest) for a in range(29) for b in range(30, 59)}
+    assert_cheapest_flow(balance, costs)
