@@ -69,6 +69,12 @@ def shift_summary(routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str
     return routes.groupBy(*by).agg(*shift_totals(wage))
 
 
+def shift_summary_at_price(routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str] = SCHEDULE) -> DataFrame:
+    """The summary of shifts that each have their own ``price``. Without one, fuel is unknown rather than free."""
+    summary = shift_summary(routes, wage, [*by, "price"])
+    return summary.withColumn("total_fuel_cost", F.expr("if(price IS NULL, NULL, total_fuel_cost)"))
+
+
 def cost_per_ride(trips: DataFrame, routes: DataFrame, wage: float = HOURLY_WAGE) -> DataFrame:
     """Weekly pay and fuel from priced routes, set against the rides that started in the same week."""
     rides = trips.groupBy(*CITY_WEEK).agg(F.expr("count(*) AS rides"))

@@ -84,7 +84,7 @@ def end_to_end_rebalancing_plan(
         spark,
         lambda: run.csv("city_division", division),
         lambda: run.json("planned_routes", plan),
-        lambda: run.csv("planned_shifts", shifts.shift_summary(plan, wage, [*SCHEDULE, "van", "price"])),
+        lambda: run.csv("planned_shifts", shifts.shift_summary_at_price(plan, wage, [*SCHEDULE, "van"])),
     )
     return shifts.decimals_as_doubles(plan)
 

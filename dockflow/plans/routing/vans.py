@@ -118,17 +118,9 @@ def van_shift_summary(spark: SparkSession, data: Data, wage: float = HOURLY_WAGE
     """
     hours = shifts.with_fuel_price(materialize(_scheduled_hours(spark, data)), load(spark, data, "fuel_prices"))
     priced = _priced(hours, hourly_answers(load_responses(spark, data)), F.col("price"))
-    return shifts.decimals_as_doubles(shifts.shift_summary(priced, wage, [*SCHEDULE, "price"])).selectExpr(
-        *SCHEDULE,
-        "first_hour",
-        "last_hour",
-        "working_hours",
-        "unanswered_hours",
-        "pay",
-        "price",
-        "total_km",
-        "if(price IS NULL, NULL, total_fuel_cost) AS total_fuel_cost",
-    )
+    summary = shifts.decimals_as_doubles(shifts.shift_summary_at_price(priced, wage))
+    time = ("first_hour", "last_hour", "working_hours", "unanswered_hours")
+    return summary.select(*SCHEDULE, *time, "pay", "price", "total_km", "total_fuel_cost")
 
 
 def rebalancing_cost_per_ride(

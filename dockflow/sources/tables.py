@@ -64,6 +64,8 @@ def load_all(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:
 def load_stream(spark: SparkSession, data: Data, table: str, files_per_batch: int) -> DataFrame:
     """Follow a Parquet input as files are added to it."""
     path = table_path(spark, data, table)
+    if path.endswith(".csv"):
+        raise InputError(f"a stream needs {table} as Parquet, not {path}")
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, name = path.rpartition("/")

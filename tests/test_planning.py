@@ -158,3 +158,4 @@ def test_the_whole_plan_is_routed_priced_and_written(spark, data, tmp_path):
             assert route["fuel_cost"] == pytest.approx(route["km"] * 0.076 * route["price"], abs=0.051)
     shifts = spark.read.csv(str(tmp_path / "planned_shifts"), header=True, inferSchema=True)
     assert sum(pay for (pay,) in tuples(shifts, "pay")) == pytest.approx(9.2 * len(plan))
+    assert shifts.where("(price IS NULL) != (total_fuel_cost IS NULL)").isEmpty()

@@ -8,6 +8,7 @@ import pytest
 
 from dockflow.catalog import TOPICS
 from dockflow.sources.store import Store
+from dockflow.sources.tables import InputError
 from dockflow.streaming import rides
 from dockflow.streaming.runner import Pace
 from tests.odd_tables import odd_tables
@@ -39,6 +40,12 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, job)
     assert_matches_sql(job(spark, data, str(output), Pace(files_per_batch=1)).toArrow(), job, data)
 
 
+def test_a_stream_refuses_a_csv_input(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("started_at\n")
+    with pytest.raises(InputError, match="needs trips as Parquet"):
+        rides.stream_station_flow(spark, str(tmp_path))
+
+
 def pickups(*times):
     return [{"city_id": 1, "start_station_id": 1, "started_at": at(time)} for time in times]
 
