@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BROADCAST_ROWS = 20_000
 
@@ -39,16 +42,27 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, randomly named folder inside the shared folder, which is removed when the block ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        files, location = filesystem.locate(spark, folder)
+        files.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that reuse is cheap and survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, limit: int = _BROADCAST_ROWS) -> DataFrame:
     """Count a table of narrow rows and mark it for broadcast if it is small. Otherwise a join will shuffle it."""
     rows = materialize(rows)
-    return rows.hint("broadcast") if rows.count() <= _BROADCAST_ROWS else rows
+    return rows.hint("broadcast") if rows.count() <= limit else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

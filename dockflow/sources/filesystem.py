@@ -7,13 +7,14 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _matches(spark: SparkSession, pattern: str) -> list:
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return list(files.globStatus(location) or [])
 
 
@@ -22,13 +23,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isFile(location)
 
 
 def mounted_uri(spark: SparkSession, path: str) -> str | None:
     """The path's URI if it lies on a file system that the machines mount, such as NFS; otherwise None."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     uri = files.makeQualified(location).toUri()
     return f"file://{quote(uri.getPath())}" if uri.getScheme() == "file" else None
 
@@ -39,14 +40,14 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
     """The greatest matching name, without fetching the others from the JVM."""
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     in_order = files.globStatus(location)
     return in_order[-1].getPath().getName() if in_order else None
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> str:
     """Text that changes when files under the path are added, resized or rewritten."""
-    files, _ = _locate(spark, pattern)
+    files, _ = locate(spark, pattern)
     marks = []
     for status in _matches(spark, pattern):
         content = files.getContentSummary(status.getPath())
@@ -55,14 +56,14 @@ def fingerprint(spark: SparkSession, pattern: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears complete or not at all. An existing file is never replaced."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(files.create(draft, False)) as stream:
         stream.write(text.encode())
