@@ -1,4 +1,9 @@
-"""Turning batches of texts into token ids with the ``tokenizers`` library."""
+"""Turning batches of texts into token ids with the ``tokenizers`` library.
+
+A corpus repeats its words, so a tokenizer that ignores case and spacing need only see each distinct word once.
+"""
+
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +11,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _REMEMBERED_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 2048
-_SPACING_PROBE = " It's two  words,\tor\n\n12 34 of the (same) kind . Où ? "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_COMBINING_ACCENT = r"[\x{300}-\x{36F}]"
+_PROBE = " It's TWO  words,\tor\n\n12 a34 of the (same_old) kind . Où ça?!"
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -18,49 +24,75 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, without special tokens, and the place at which each text's ids end.
+class TextEncoder:
+    """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, remembering those of words where it can.
 
-    A tokenizer that splits at white space and drops it sees each distinct word once: the ids of words are kept in
-    ``memo``, which starts empty and may be passed again. Any other tokenizer is given the whole texts.
+    A tokenizer whose ids depend on case or on the space around a word, as a probe shows, is given whole texts.
     """
-    if not _ignores_spacing(tokenizer):
-        encoded = [np.array(_ids(tokenizer, text), np.int32) for text in texts.to_pylist()]
-        return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
-    words = pc.ascii_split_whitespace(texts)
-    entries = _remember(tokenizer, words.flatten(), memo)
-    starts = memo["bounds"].take(entries)
-    lengths = memo["bounds"][1:].take(entries) - starts
-    bounds = np.append(np.int32(0), lengths.cumsum(dtype=np.int32))
-    places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1], dtype=np.int32)
-    return memo["ids"].take(places), bounds[words.offsets.to_numpy()[1:]]
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are just those of its words, as tried on varied spacing and on the added tokens."""
-    probes = [_SPACING_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
-    return all(
-        _ids(tokenizer, probe) == [token for word in probe.split() for token in _ids(tokenizer, word)]
-        for probe in probes
-    )
-
-
-def _remember(tokenizer: Tokenizer, words: pa.Array, memo: dict) -> np.ndarray:
-    """Each word's entry in ``memo``, after adding those that are new. A full memo starts again."""
-    if not memo or memo["words"].nbytes > _REMEMBERED_BYTES:
-        memo.update(words=pa.array([], words.type), ids=np.zeros(0, np.int32), bounds=np.zeros(1, np.int32))
-    known = len(memo["words"])
-    numbered = pa.concat_arrays([memo["words"], words]).dictionary_encode()
-    ids, bounds = [memo["ids"]], [memo["bounds"]]
-    for first in range(known, len(numbered.dictionary), _WORDS_PER_CALL):
-        new = numbered.dictionary.slice(first, _WORDS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(new))
-        ids.append(np.array(encoding.ids, np.int32))
-        bounds.append(bounds[-1][-1] + lengths.cumsum(dtype=np.int32))
-    memo.update(words=numbered.dictionary, ids=np.concatenate(ids), bounds=np.concatenate(bounds))
-    return numbered.indices.to_numpy()[known:]
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        self.keep_whole = "|".join([_COMBINING_ACCENT, *added])
+        self.spelling = self._spelling()
+        self._forget()
+        self.by_word = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds between them: text i has ``ids[bounds[i]:bounds[i + 1]]``."""
+        if self.by_word:
+            return self._encode_by_word(texts.cast(pa.string()))
+        encoded = pa.array([np.array(self._ids(text), np.int32) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _forget(self) -> None:
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        words, first_words = self._split(texts)
+        known = len(self.words)
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        self.word_ids = pa.concat_arrays([self.word_ids, self._encode_words(numbered.dictionary[known:])])
+        self.words = numbered.dictionary
+        encoded = self.word_ids.take(numbered.indices[known:])
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Lower-case A-Z and cut before each space and after each run of letters. Also gives each text's first word.
+
+        A text with an added token or a combining accent, to which case and cuts do matter, stays as it is.
+        """
+        whole = pc.match_substring_regex(texts, self.keep_whole, ignore_case=True)
+        _, offsets, data = pc.if_else(whole, texts, pc.ascii_lower(texts)).buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        text = np.frombuffer(data, np.uint8, bounds[-1])
+        letter = (text >= ord("a")) & (text <= ord("z"))
+        cut = np.append((text == ord(" ")) | (text == ord("\n")), True)
+        cut[1:-1] |= letter[:-1] & ~letter[1:] & (text[1:] < 0x80)
+        for row in np.flatnonzero(whole):
+            cut[bounds[row] : bounds[row + 1]] = False
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut).astype(np.int32)
+        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), cuts.searchsorted(bounds)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words of plain letters skip the tokenizer's normalising and splitting, which cost more than its model."""
+        tokenize, spelling, plain = self.tokenizer.model.tokenize, self.spelling, set(map(chr, self.spelling))
+        ids = (
+            [token.id for token in tokenize(word.translate(spelling))] if plain.issuperset(word) else self._ids(word)
+            for word in pc.ascii_trim(words, " \n").to_numpy(zero_copy_only=False)
+        )
+        return pa.array(ids, pa.list_(pa.int32()), size=len(words))
+
+    def _spelling(self) -> dict[int, str]:
+        """How each Latin letter that stays inside its word reaches the tokenizer's model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in _LATIN_LETTERS}
+        return {ord(letter): pieces[0][0][1:-1] for letter, pieces in split.items() if len(pieces) == 1}
