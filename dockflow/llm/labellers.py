@@ -1,5 +1,9 @@
-"""Rules of thumb about text quality. Each may vote good, vote bad or abstain, and none is trusted in advance."""
+"""Rules of thumb about text quality. Each may vote good, vote bad or abstain, and none is trusted in advance.
 
+A rule looks for one fault, and its good vote clears a text of that fault alone. Several overlap on each fault.
+"""
+
+import math
 import operator
 import string
 import zlib
@@ -40,6 +44,7 @@ class Text:
 class Labeller(NamedTuple):
     """Votes good where its measure is at ``good`` or better, and bad where it is at ``bad`` or worse."""
 
+    fault: str
     name: str
     measure: Callable[[Text], float]
     good: float
@@ -73,16 +78,23 @@ def _compressed_size(text: Text) -> float:
     return len(zlib.compress(text.content, 1)) / len(text.content)
 
 
+def _vocabulary(text: Text) -> float:
+    """The exponent of Heaps' law, which unlike the share of distinct words hardly depends on length."""
+    return math.log(len(text.word_counts)) / math.log(len(text.words))
+
+
 LABELLERS = (
-    Labeller("symbols", lambda text: text.per_word(b"#", b"!!"), good=0.05, bad=0.3, min_words=5),
-    Labeller("capitals", _capitals, good=0.15, bad=0.4, min_words=5),
-    Labeller("letters", _letters, good=0.9, bad=0.75),
-    Labeller("stutter", _stutter, good=0.1, bad=0.35, min_words=8),
-    Labeller("commonest_word", _commonest_word, good=0.15, bad=0.3),
-    Labeller("compressed_size", _compressed_size, good=0.35, bad=0.2),
-    Labeller("running_words", lambda text: text.per_word(b"a a"), good=0.5, bad=0.25),
-    Labeller("short_words", lambda text: text.per_word(b" a ", b" aa ", b" aaa "), good=0.12, bad=0.05, min_words=30),
-    Labeller("sentences", lambda text: text.per_word(b"a. ", b"a! "), good=0.03, bad=0.01, min_words=80),
+    Labeller("clutter", "symbols", lambda text: text.per_word(b"#", b"!!"), good=0.05, bad=0.3, min_words=3),
+    Labeller("clutter", "letters", _letters, good=0.9, bad=0.75),
+    Labeller("clutter", "running_words", lambda text: text.per_word(b"a a"), good=0.5, bad=0.25),
+    Labeller("clutter", "short_words", lambda text: text.per_word(b" a ", b" aa ", b" aaa "), good=0.12, bad=0.05),
+    Labeller("shouting", "capitals", _capitals, good=0.15, bad=0.4, min_words=5),
+    Labeller("shouting", "capital_runs", lambda text: text.per_word(b"AAA"), good=0.1, bad=0.5, min_words=5),
+    Labeller("shouting", "exclamations", lambda text: text.per_word(b"!"), good=0.02, bad=0.3, min_words=5),
+    Labeller("repetition", "stutter", _stutter, good=0.1, bad=0.35, min_words=8),
+    Labeller("repetition", "commonest_word", _commonest_word, good=0.15, bad=0.3),
+    Labeller("repetition", "compressed_size", _compressed_size, good=0.35, bad=0.2),
+    Labeller("repetition", "vocabulary", _vocabulary, good=0.8, bad=0.6, min_words=8),
 )
 
 

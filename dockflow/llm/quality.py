@@ -1,11 +1,14 @@
 """A quality classifier trained without hand labels.
 
-Overlapping rules of thumb vote on every document. Expectation-maximisation (Dawid and Skene, 1979) works out from
-their agreements how accurate each one is, which turns votes into the probability that a document is good. Those
-probabilities train a logistic scorer on hashed features, which also judges the texts on which the rules say nothing.
+Overlapping rules of thumb vote on every document. For each fault that they look for, expectation-maximisation (Dawid
+and Skene, 1979) works out from their agreements how accurate each rule is, which turns votes into the probability
+that a document has no fault. Those probabilities train a logistic scorer on hashed features, which also judges the
+texts on which the rules say nothing.
 """
 
+import math
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,8 +32,9 @@ _MAX_STEPS = 10_000
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller is right when it votes on a good or a bad one."""
+    """One fault: its labellers' places among the votes, the share of documents free of it, and their accuracies."""
 
+    places: list[int]
     good_share: float
     right_on_good: np.ndarray
     right_on_bad: np.ndarray
@@ -44,18 +48,18 @@ class LabelModel:
         )
 
     def posterior(self, cast: Column) -> Column:
-        """The probability that a document with these votes is good."""
+        """The probability that a document with these votes is free of the fault."""
         odds, *by_vote = self.evidence()
-        for labeller, (good, bad) in enumerate(np.transpose(by_vote).tolist()):
-            odds += F.when(cast[labeller] == GOOD, good).when(cast[labeller] == BAD, bad).otherwise(0.0)
+        for place, (good, bad) in zip(self.places, np.transpose(by_vote).tolist()):
+            odds += F.when(cast[place] == GOOD, good).when(cast[place] == BAD, bad).otherwise(0.0)
         return 1 / (1 + F.exp(-odds))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The label model, and the scorer's weights for the hashed features and, last, the constant."""
+    """The label model of each fault, and the scorer's weights for the hashed features and, last, the constant."""
 
-    labels: LabelModel
+    faults: dict[str, LabelModel]
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
@@ -70,19 +74,19 @@ class QualityModel:
         return quality_score(text.cast("binary"))
 
 
-def fit_label_model(patterns: np.ndarray, documents: np.ndarray) -> LabelModel:
+def fit_label_model(patterns: np.ndarray, documents: np.ndarray, places: list[int]) -> LabelModel:
     """Expectation-maximisation on the distinct rows of votes and the number of documents that have each.
 
     A labeller's two accuracies are kept from adding up to less than 1, so a vote never counts against itself.
     """
-    for_good, for_bad = patterns == GOOD, patterns == BAD
+    for_good, for_bad = patterns[:, places] == GOOD, patterns[:, places] == BAD
     posterior = np.where(for_bad.any(axis=1), 0.5 ** for_bad.sum(axis=1), 1.0)
     for _ in range(_MAX_STEPS):
         good, bad = documents * posterior, documents * (1 - posterior)
         right_on_good = (good @ for_good + _PRIOR_RIGHT) / (good @ (for_good | for_bad) + _PRIOR_VOTES)
         right_on_bad = (bad @ for_bad + _PRIOR_RIGHT) / (bad @ (for_good | for_bad) + _PRIOR_VOTES)
         good_share = (good.sum() + _PRIOR_RIGHT) / (documents.sum() + _PRIOR_VOTES)
-        model = LabelModel(good_share, right_on_good, np.maximum(right_on_bad, 1 - right_on_good))
+        model = LabelModel(places, good_share, right_on_good, np.maximum(right_on_bad, 1 - right_on_good))
         odds, if_good, if_bad = model.evidence()
         previous, posterior = posterior, _sigmoid(odds + for_good @ if_good + for_bad @ if_bad)
         if np.allclose(previous, posterior, rtol=0, atol=1e-6):
@@ -114,10 +118,12 @@ def fit_quality_model(
     texts = docs.where(F.col("text").rlike(r"\S")).selectExpr("bigint(doc_id)", "binary(text)")
     voted = materialize(texts.mapInArrow(vote, "doc_id long, votes array<tinyint>"))
     tally = sorted(voted.groupBy("votes").count().collect())
-    labels = fit_label_model(
-        np.array([cast for cast, _ in tally]).reshape(-1, len(labellers)), np.array([count for _, count in tally])
-    )
-    posterior = labels.posterior(F.col("votes"))
+    patterns = np.array([cast for cast, _ in tally]).reshape(-1, len(labellers))
+    documents, places = np.array([count for _, count in tally]), defaultdict(list)
+    for place, labeller in enumerate(labellers):
+        places[labeller.fault].append(place)
+    faults = {fault: fit_label_model(patterns, documents, own) for fault, own in places.items()}
+    posterior = math.prod(model.posterior(F.col("votes")) for model in faults.values())
     chosen = sample_ids(voted.withColumn("good", posterior >= 0.5), "good", sample_size, seed)
     targets = voted.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(posterior).alias("posterior"))
     sample = (
@@ -128,7 +134,7 @@ def fit_quality_model(
         .sort_by("doc_id")
     )
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, 2**_FEATURE_BITS + 1)
-    return QualityModel(labels, _fit_logistic(features.astype(float), sample["posterior"].to_numpy()))
+    return QualityModel(faults, _fit_logistic(features.astype(float), sample["posterior"].to_numpy()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
