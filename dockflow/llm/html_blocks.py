@@ -75,7 +75,7 @@ class Page:
         self.paths: dict[tuple, TagPath] = {(): TagPath(None, "", "", False)}
         self._open, self._open_counts = [("", self.paths[()])], Counter()
         self._pieces, self._link_chars = [], 0
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:
