@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from dockflow.runtime import materialize, spread
 
 GROUP_LIMIT_SETTING = "spark.dockflow.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 1_000_000
+WHOLE_GROUP_SETTING = "spark.dockflow.maxWholeGroupRows"
+_DEFAULT_WHOLE_GROUP = 5_000_000
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -21,6 +23,17 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
+def refusing_huge_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same rows, for work that needs each group whole. A group that would exhaust memory fails the job by name.
+
+    The count is a window, which spills to disk, on the partitioning that the grouping needs anyway.
+    """
+    limit = int(rows.sparkSession.conf.get(WHOLE_GROUP_SETTING, str(_DEFAULT_WHOLE_GROUP)))
+    refusal = F.format_string(f"%s has more rows than {WHOLE_GROUP_SETTING} ({limit})", F.to_json(F.struct(*by)))
+    counted = rows.withColumn("_group_rows", F.count("*").over(Window.partitionBy(*by)))
+    return counted.where(F.assert_true(F.col("_group_rows") <= limit, refusal).isNull()).drop("_group_rows")
+
+
 def oversized_groups(rows: DataFrame, by: Sequence[str], limit: int | None = None) -> DataFrame:
     """The keys of groups with more than ``limit`` rows."""
     limit = group_limit(rows.sparkSession) if limit is None else limit

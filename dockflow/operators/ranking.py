@@ -1,12 +1,12 @@
 """Numbering, top-k and ordered lists within groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import ColumnOrName
-from dockflow.operators.groups import oversized_groups
+from dockflow.operators.groups import oversized_groups, refusing_huge_groups
 from dockflow.runtime import materialize
 
 Order = Sequence[ColumnOrName]
@@ -19,7 +19,12 @@ def with_position(rows: DataFrame, by: Sequence[str], **orders: Order) -> DataFr
     Otherwise the rows are numbered by a range sort, which spreads a large group over many tasks.
     """
     rows = materialize(rows)
-    if oversized_groups(rows, by).isEmpty():
+    return number_rows(rows, by, orders, groups_fit=oversized_groups(rows, by).isEmpty())
+
+
+def number_rows(rows: DataFrame, by: Sequence[str], orders: Mapping[str, Order], *, groups_fit: bool) -> DataFrame:
+    """``with_position`` for a caller that already knows whether every group fits a task."""
+    if groups_fit:
         return rows.withColumns({name: _place(by, order).cast("bigint") for name, order in orders.items()})
     for name, order in orders.items():
         rows = _number_by_ranges(rows, by, order, name)
@@ -73,5 +78,5 @@ def ordered_vectors(rows: DataFrame, by: Sequence[str], order: Sequence[str], co
     For results that are a single value by nature, such as one document or one request.
     """
     entries = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order, *columns]))))
-    grouped = rows.groupBy(*by).agg(entries.alias("entries"))
+    grouped = refusing_huge_groups(rows, by).groupBy(*by).agg(entries.alias("entries"))
     return grouped.selectExpr(*by, *(f"entries.{name} AS {name}" for name in columns))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.coordinates import coordinate_pair
 from dockflow.functions.fields import parse_finite
 from dockflow.operators import CITY
+from dockflow.operators.groups import refusing_huge_groups
 from dockflow.operators.ranking import commonest, first_per_group, with_position
 from dockflow.operators.trips import docked_ends, having, round_coordinates, timed_ends
 
@@ -45,6 +46,17 @@ def usual_coordinates(places: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
     return usual.select(*by, "station_id", "coordinates")
 
 
+def usable_positions(flows: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
+    """Each station's busiest position among its flows per position. Stations without a usable one have no row.
+
+    A position of exactly 0,0 is a failed satellite fix, and would send a van across the globe.
+    """
+    station = [*by, "station_id"]
+    usable = having(flows, "latitude", "longitude").where("latitude != 0 OR longitude != 0")
+    busiest = first_per_group(usable, station, [F.expr("-departures - arrivals"), "latitude", "longitude"])
+    return busiest.select(*station, "latitude", "longitude")
+
+
 def observed_positions(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
     """The position that most ride ends at a station report."""
     located = having(docked_ends(trips), "latitude", "longitude")
@@ -55,7 +67,8 @@ def reconcile_spellings(stations: DataFrame) -> DataFrame:
     """One row for each id and position, under its commonest name, with the counts added up."""
     spellings = F.sort_array(F.collect_list(F.expr("struct(-trip_count AS rarity, station_name, city_id)")))
     return (
-        stations.groupBy("station_id", "coordinates")
+        refusing_huge_groups(stations, ["station_id", "coordinates"])
+        .groupBy("station_id", "coordinates")
         .agg(spellings.alias("spellings"), F.sum("trip_count").alias("trip_count"))
         .selectExpr(
             "station_id",

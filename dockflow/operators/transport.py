@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.components import number_nodes
 from dockflow.operators.costs import LEG
-from dockflow.operators.groups import solve_per_group, split_by_size
+from dockflow.operators.groups import refusing_huge_groups, solve_per_group, split_by_size
 from dockflow.operators.ranking import top_k
 from dockflow.runtime import materialize
 
@@ -30,7 +30,7 @@ def plan_transfers(nets: DataFrame, legs: DataFrame, by: Sequence[str], shortlis
     if large is not None:
         flows = flows.unionByName(_plan_by_pricing(large, by, shortlist))
     plans = (
-        flows.where("bikes > 0")
+        refusing_huge_groups(flows.where("bikes > 0"), by)
         .groupBy(*by)
         .agg(
             F.expr("sum(bikes) AS moved"),
@@ -61,7 +61,7 @@ def _plan_by_pricing(options: DataFrame, by: Sequence[str], shortlist: int) -> D
 
     chosen = materialize(best_per_station(options, "decimetres"))
     while True:
-        plan = materialize(solve_per_group(chosen, by, _plan, _PLAN))
+        plan = materialize(solve_per_group(refusing_huge_groups(chosen, by), by, _plan, _PLAN))
         priced = options
         for end in ("from", "to"):
             priced = priced.join(plan.select(*by, f"{end}_id", f"{end}_price").distinct(), [*by, f"{end}_id"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow import runtime
 from dockflow.catalog import JOBS
+from dockflow.operators.groups import WHOLE_GROUP_SETTING
 from dockflow.operators.ranking import with_position
 from dockflow.plans.demand import flow
 from dockflow.plans.popularity.counts import top_hotspots
@@ -64,6 +65,17 @@ def test_open_choices_do_not_depend_on_row_order_or_partitioning(spark, sample,
     assert tuples(JOBS[name](other_session, reordered)) == tuples(JOBS[name](spark, sample))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["station_flow_export", "optimise_city_division", "rebalancing_transfers", "reconcile_stations", "hourly_van_routes"],
+)
+def test_a_group_that_must_stay_whole_is_refused_by_name_if_too_large(spark, odd, name):
+    session = spark.newSession()
+    session.conf.set(WHOLE_GROUP_SETTING, "1")
+    with pytest.raises(Exception, match=f'_id":.* has more rows than {WHOLE_GROUP_SETTING}'):
+        JOBS[name](session, odd).collect()
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert configured in runtime.shared_folder(spark)
