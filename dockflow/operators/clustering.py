@@ -11,18 +11,19 @@ from dockflow.operators.groups import solve_per_group, split_by_size
 from dockflow.operators.ranking import first_per_group, ordered_vectors, with_position
 from dockflow.runtime import materialize
 
-_RESTARTS = 4
-_MAX_STEPS = 300
+# Each run starts from equal bands along one direction, east and north. The first is that of longitude.
+_DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
+_MAX_STEPS = 10_000
 # Farther from its centre than the rounding of a mean can explain.
-_OFF_CENTRE = "gap > 1e-24"
+_OFF_CENTRE = 1e-24
 
 
 def compact_regions(stations: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """Give each located station one of ``k`` regions, numbered from 1 by their smallest station id.
 
-    Stations are placed on a flat map on which a degree is as long east as north. The search starts from ``k``
-    equal bands of longitude, so the result is at least as compact as those, and ends when no station is nearer
-    to the mean of another region. A group too large for a task is iterated with joins.
+    Stations are placed on a flat map on which a degree is as long east as north. Runs start from ``k`` equal bands
+    along several directions and end when no station is nearer to the mean of another region. The most compact one
+    is taken. A group too large for a task makes the same runs with joins.
     """
     small, large = split_by_size(stations.select(*by, "longitude", "station_id", "latitude"), by)
     regions = solve_per_group(small, by, partial(_regions, k=k), "station_id bigint, region int")
@@ -46,49 +47,56 @@ def number_by_smallest(ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _regions(longitude: np.ndarray, station_id: np.ndarray, latitude: np.ndarray, *, k: int) -> tuple:
-    """The most compact of several runs: one from the bands and a few from points picked with a fixed seed."""
+    """Runs are compared in single precision, so that the order of adding cannot decide a tie."""
     points = np.column_stack([longitude * np.cos(np.radians(latitude.mean())), latitude])
-    distinct = np.unique(points, axis=0)
-    k = min(k, len(distinct))
-    picker = np.random.default_rng(0)
-    starts = [means(points, k * np.arange(len(points)) // len(points))]
-    starts += [picker.choice(distinct, k, replace=False) for _ in range(_RESTARTS)]
-    labels, _ = min((_settle(points, centres) for centres in starts), key=lambda run: run[1])
+    places = ((points * direction).sum(axis=1).argsort(kind="stable").argsort() for direction in _DIRECTIONS)
+    runs = (_settle(points, k * place // len(points), k) for place in places)
+    labels, _ = min(runs, key=lambda run: np.float32(run[1]))
     return station_id, number_by_smallest(station_id, labels)
 
 
-def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Lloyd's iteration. A centre left without points moves to the point that is worst served."""
+def _settle(points: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """Lloyd's iteration. While there are fewer than ``k`` centres, the worst served point becomes one."""
+    gaps = np.zeros(len(points))
     for _ in range(_MAX_STEPS):
-        gaps = squared_gaps(points, centres)
-        labels, gaps = gaps.argmin(axis=1), gaps.min(axis=1)
-        sizes = np.bincount(labels, minlength=len(centres))
-        if not sizes.all():
-            centres[sizes.argmin()] = points[gaps.argmax()]
-            continue
-        previous, centres = centres, means(points, labels)
-        if np.array_equal(previous, centres):
-            break
-    return labels, gaps.sum()
+        centres = means(points, np.unique(labels, return_inverse=True)[1])
+        if len(centres) < k and gaps.max() > _OFF_CENTRE:
+            centres = np.vstack([centres, points[gaps.argmax()]])
+        to_centres = squared_gaps(points, centres)
+        before, labels, gaps = labels, to_centres.argmin(axis=1), to_centres.min(axis=1)
+        if np.array_equal(before, labels) and (labels.max() == k - 1 or gaps.max() <= _OFF_CENTRE):
+            return labels, gaps.sum()
+    raise RuntimeError("the regions did not settle")
 
 
 def _regions_by_joins(stations: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Lloyd's iteration with one aggregation for the means and one join of each group's ``k`` centres."""
+    """All runs side by side, each as a group of its own."""
+    run = [*by, "run"]
     groups = stations.groupBy(*by).agg(F.expr("count(*) AS n"), F.expr(f"{_exact_mean('latitude')} AS middle"))
-    state = materialize(
-        with_position(stations, by, place=["longitude", "station_id"])
-        .join(groups, list(by))
-        .selectExpr(
-            *by,
-            "station_id",
-            "longitude * cos(radians(middle)) AS x",
-            "latitude AS y",
-            f"{k} * place div n + 1 AS label",
-            "0D AS gap",
-        )
+    along = ", ".join(f"x * {east} + y * {north}" for east, north in _DIRECTIONS)
+    points = (
+        stations.join(groups, list(by))
+        .selectExpr("*", "longitude * cos(radians(middle)) AS x", "latitude AS y")
+        .selectExpr("*", f"posexplode(array({along})) AS (run, along)")
+    )
+    bands = with_position(points, run, place=["along", "longitude", "station_id"]).selectExpr(
+        *run, "station_id", "x", "y", f"{k} * place div n + 1 AS label", "0D AS gap"
+    )
+    state = _settle_by_joins(materialize(bands), run, k)
+    best = first_per_group(state.groupBy(*run).agg(F.expr("float(sum(gap)) AS spread")), by, ["spread", "run"])
+    numbers = (
+        state.join(best, run)
+        .groupBy(*run, "label")
+        .agg(F.min("station_id").alias("smallest"))
+        .withColumn("region", F.row_number().over(Window.partitionBy(*by).orderBy("smallest")))
     )
+    return state.join(numbers, [*run, "label"]).select(*by, "station_id", "region")
+
+
+def _settle_by_joins(state: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Lloyd's iteration with one aggregation for the means and one join of each group's ``k`` centres."""
     gaps = "zip_with(centre_x, centre_y, (cx, cy) -> (x - cx) * (x - cx) + (y - cy) * (y - cy)) AS gaps"
-    unfinished = f"bool_or(before != label) OR (max(label) < {k} AND bool_or({_OFF_CENTRE})) AS unfinished"
+    unfinished = f"bool_or(before != label) OR (max(label) < {k} AND max(gap) > {_OFF_CENTRE}) AS unfinished"
     for _ in range(_MAX_STEPS):
         state = materialize(
             state.join(_centres(state, by, k), list(by))
@@ -96,19 +104,14 @@ def _regions_by_joins(stations: DataFrame, by: Sequence[str], k: int) -> DataFra
             .selectExpr("*", "array_min(gaps) AS gap", "array_position(gaps, array_min(gaps)) AS label")
         )
         if state.groupBy(*by).agg(F.expr(unfinished)).where("unfinished").isEmpty():
-            break
-    numbers = (
-        state.groupBy(*by, "label")
-        .agg(F.min("station_id").alias("smallest"))
-        .withColumn("region", F.row_number().over(Window.partitionBy(*by).orderBy("smallest")))
-    )
-    return state.join(numbers, [*by, "label"]).select(*by, "station_id", "region")
+            return state
+    raise RuntimeError("the regions did not settle")
 
 
 def _centres(state: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The mean of each label. The worst served point joins them as a centre if there are fewer than ``k``."""
     centres = state.groupBy(*by, "label").agg(*(F.expr(f"{_exact_mean(axis)} AS {axis}") for axis in "xy"))
-    reserve = first_per_group(state, by, [F.desc("gap"), "station_id"]).where(_OFF_CENTRE)
+    reserve = first_per_group(state, by, [F.desc("gap"), "x", "station_id"]).where(F.col("gap") > _OFF_CENTRE)
     centres = centres.unionByName(reserve.selectExpr(*by, f"{k + 1} AS label", "x", "y"))
     listed = ordered_vectors(centres, by, ["label"], ["x", "y"])
     return listed.selectExpr(*by, *(f"slice({axis}, 1, {k}) AS centre_{axis}" for axis in "xy"))

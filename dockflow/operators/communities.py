@@ -1,14 +1,17 @@
 """Groups of stations that mostly exchange bikes among themselves, found by raising modularity.
 
-Every community is connected. No union of two communities raises the modularity at all, and no move of one
-station raises it by more than ``slack``; in a graph that fits one task, not at all.
+Nodes move until none gains, communities that fell apart are split, and whole communities unite (after Blondel et al.,
+2008), over and over until nothing changes. So every community is connected, and no move or union raises modularity.
+
+Moves are made many at a time. They are ranked by gain. The best move that touches a community decides whether it
+gives or takes in this step, and a move goes ahead only if it still gains after all better ones out of its home and
+into its target. Graphs that fit a task take these steps with NumPy and the others with joins, to the same result.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.operators.components import connected_components, label_edges, number_nodes, smallest_linked
@@ -16,79 +19,123 @@ from dockflow.operators.groups import solve_per_group, split_by_size
 from dockflow.operators.ranking import first_per_group
 from dockflow.runtime import materialize
 
-_DIVISION = "node bigint, community bigint, modularity double"
+# Gains are scaled by the square of all link ends. Below this share of it, one could be an error of rounding.
+_NOISE = 1e-14
 
 
-def communities(edges: DataFrame, by: Sequence[str], slack: float = 0.005) -> DataFrame:
+def communities(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``community``, named by its smallest node, and its graph's ``modularity``."""
-    links = edges.groupBy(*by, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).sum("weight")
-    small, large = split_by_size(links.toDF(*by, "src", "dst", "weight"), by)
-    division = solve_per_group(small, by, _divide, _DIVISION)
-    return division if large is None else division.unionByName(_divide_coarsened(large, by, slack))
-
-
-def _divide_coarsened(links: DataFrame, by: Sequence[str], slack: float) -> DataFrame:
-    """Shrink a large graph by tying each minor node to its closest minor neighbour, and divide the result.
-
-    Moving a node changes modularity by at most four times its share of all link ends. So only the few nodes
-    above a quarter of ``slack`` have to remain free to move.
-    """
-    ends = links.selectExpr(*by, "stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    degrees = materialize(ends.groupBy(*by, F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
-    totals = degrees.groupBy(*by).agg(F.sum("degree").alias("total"))
-    minor = degrees.join(totals, list(by)).where(F.expr("4 * degree / total") <= slack)
-    among_minor = label_edges(ends.where("src != dst"), minor.withColumnRenamed("degree", "component"), by)
-    ties = materialize(first_per_group(among_minor, [*by, "src"], [F.expr("dst_label / weight"), "dst"]))
-    if ties.isEmpty():
-        return solve_per_group(links, by, _divide, _DIVISION)
-    tied = degrees.join(connected_components(ties, by), [*by, "node"], "left")
-    bundles = materialize(tied.selectExpr(*by, "node", "coalesce(component, node) AS component"))
-    coarse = label_edges(links, bundles, by).selectExpr(*by, "src_label AS src", "dst_label AS dst", "weight")
-    division = communities(coarse, by, slack).withColumnRenamed("node", "component")
-    return bundles.join(division, [*by, "component"]).drop("component")
+    both_ways = edges.where("src != dst").selectExpr(*by, "stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    links = both_ways.groupBy(*by, "src", "dst").agg(F.expr("double(sum(weight)) AS weight"))
+    small, large = split_by_size(links, by)
+    division = solve_per_group(small, by, _divide, "node bigint, community bigint, modularity double")
+    return division if large is None else division.unionByName(_divide_by_joins(large, by))
 
 
 def _divide(src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> tuple:
-    """Move nodes, then whole communities (Blondel et al., 2008), splitting any that fall apart, until at rest."""
     nodes, a, b = number_nodes(src, dst)
-    alone = np.arange(len(nodes))
-
-    def pieces(group: np.ndarray) -> np.ndarray:
+    alone, degree, total = np.arange(len(nodes)), np.bincount(a, weight), weight.sum()
+    group = alone
+    while True:
+        while (moved := _step(group, a, b, weight, degree)) is not None:
+            group = moved
         inside = group[a] == group[b]
-        return smallest_linked(len(nodes), a[inside], b[inside])
-
-    group, previous = alone, None
-    while not np.array_equal(group, previous):
-        previous, group = group, pieces(_move_nodes(group, a, b, weight))
-        group = pieces(_move_nodes(alone, group[a], group[b], weight)[group])
-    ends = np.bincount(group[a], weight, len(nodes)) + np.bincount(group[b], weight, len(nodes))
-    modularity = weight[group[a] == group[b]].sum() / weight.sum() - ((ends / ends.sum()) ** 2).sum()
-    return nodes, nodes[group], np.full(len(nodes), max(modularity, 0.0))
-
-
-def _move_nodes(group: np.ndarray, a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Move each node to the neighbouring group that gains most until none gains. Gains are exact integers."""
-    group = group.tolist()
-    neighbours = [Counter() for _ in group]
-    for one, other, links in zip(a.tolist(), b.tolist(), weight.tolist()):
-        neighbours[one][other] += links
-        neighbours[other][one] += links
-    degree = [links.total() for links in neighbours]
-    all_ends, group_ends = sum(degree), Counter()
-    for label, ends in zip(group, degree):
-        group_ends[label] += ends
-
-    moved = True
-    while moved:
-        moved = False
-        for node, links in enumerate(neighbours):
-            home = group[node]
-            group_ends[home] -= degree[node]
-            pull = {home: 0}
-            for other, count in links.items():
-                if other != node:
-                    pull[group[other]] = pull.get(group[other], 0) + count
-            group[node] = max(pull, key=lambda label: pull[label] * all_ends - degree[node] * group_ends[label])
-            group_ends[group[node]] += degree[node]
-            moved |= group[node] != home
-    return np.array(group)
+        before, group = len(np.unique(group)), smallest_linked(len(nodes), a[inside], b[inside])
+        ends = np.bincount(group, degree, len(nodes))
+        united = _step(alone, group[a[~inside]], group[b[~inside]], weight[~inside], ends)
+        if united is not None:
+            group = united[group]
+        elif len(np.unique(group)) == before:
+            return nodes, nodes[group], np.full(len(nodes), (weight[inside].sum() * total - ends @ ends) / total**2)
+
+
+def _step(group: np.ndarray, a: np.ndarray, b: np.ndarray, weight: np.ndarray, degree: np.ndarray) -> np.ndarray | None:
+    """The groups after one step of moves, or None if no node gains by moving."""
+    ends, total = np.bincount(group, degree, len(group)), degree.sum()
+    pairs, pair_of_link = np.unique(a * len(group) + group[b], return_inverse=True)
+    (node, target), pull = np.divmod(pairs, len(group)), np.bincount(pair_of_link, weight)
+    held = np.bincount(node, pull * (target == group[node]), len(group))
+    gain = (pull - held[node]) * total - degree[node] * (ends[target] - ends[group[node]] + degree[node])
+
+    ranked = np.lexsort((target, node, -gain))[: np.count_nonzero(gain > _NOISE * total * total)]
+    if not len(ranked):
+        return None
+    moves = ranked[np.sort(np.unique(node[ranked], return_index=True)[1])]
+    sides = np.column_stack([group[node[moves]], target[moves]])
+    _, first_touch, touched = np.unique(sides, return_index=True, return_inverse=True)
+    in_role = (first_touch[touched].reshape(sides.shape) % 2 == (0, 1)).all(axis=1)
+    moves, sides = moves[in_role], sides[in_role]
+    size = degree[node[moves]]
+    ahead = _sum_before(sides[:, 0], size) + _sum_before(sides[:, 1], size)
+    moves, group = moves[gain[moves] > size * ahead], group.copy()
+    group[node[moves]] = target[moves]
+    return group
+
+
+def _sum_before(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of the earlier values that have its key."""
+    order = keys.argsort(kind="stable")
+    running = values[order].cumsum() - values[order]
+    return (running - running[keys[order].searchsorted(keys[order])])[order.argsort()]
+
+
+def _divide_by_joins(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``_divide`` on all the graphs at once. One that is at rest stays so while the others go on."""
+    totals = links.groupBy(*by).agg(F.sum("weight").alias("total"))
+    degrees = links.groupBy(*by, F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes = materialize(degrees.join(totals, list(by)).withColumn("component", F.col("node")))
+    while True:
+        while (moved := _step_by_joins(nodes, links, by)) is not None:
+            nodes = moved
+        before = _ends(nodes, by).count()
+        pieces = connected_components(label_edges(links, nodes, by).where("src_label = dst_label"), by)
+        nodes = _relabel(nodes.withColumn("component", F.col("node")), pieces.toDF(*by, "node", "target"))
+        units = materialize(_ends(nodes, by).selectExpr("*", "component AS node", "ends AS degree").drop("ends"))
+        between = label_edges(links, nodes, by).selectExpr(*by, "src_label AS src", "dst_label AS dst", "weight")
+        united = _step_by_joins(units, between.where("src != dst"), by)
+        if united is not None:
+            nodes = _relabel(nodes, united.selectExpr(*by, "node AS component", "component AS target"))
+        elif units.count() == before:
+            break
+    inside = between.where("src = dst").groupBy(*by).agg(F.sum("weight").alias("inside"))
+    expected = units.groupBy(*by).agg(F.expr("sum(degree * degree) AS expected"))
+    return nodes.join(inside.join(expected, list(by)), list(by)).selectExpr(
+        *by, "node", "component AS community", "(inside * total - expected) / (total * total) AS modularity"
+    )
+
+
+def _ends(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return nodes.groupBy(*by, "total", "component").agg(F.sum("degree").alias("ends"))
+
+
+def _relabel(nodes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put the nodes that match a row of ``changes`` in its ``target``."""
+    changed = nodes.join(changes, changes.drop("target").columns, "left")
+    return materialize(changed.withColumn("component", F.coalesce("target", "component")).drop("target"))
+
+
+def _step_by_joins(nodes: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    ends, rank = _ends(nodes, by).drop("total"), [F.desc("gain"), "node", "target"]
+    held = F.sum(F.expr("if(target = component, pull, 0)")).over(Window.partitionBy(*by, "node"))
+    options = (
+        links.join(nodes.selectExpr(*by, "node AS dst", "component AS target"), [*by, "dst"])
+        .groupBy(*by, F.col("src").alias("node"), "target")
+        .agg(F.sum("weight").alias("pull"))
+        .join(nodes.join(ends, [*by, "component"]), [*by, "node"])
+        .withColumn("held", held)
+        .join(ends.toDF(*by, "target", "target_ends"), [*by, "target"])
+        .withColumn("gain", F.expr("(pull - held) * total - degree * (target_ends - ends + degree)"))
+        .where(F.col("gain") > _NOISE * F.col("total") * F.col("total"))
+    )
+    moves = materialize(first_per_group(options, [*by, "node"], rank))
+    if moves.isEmpty():
+        return None
+    better = Window.partitionBy(*by, "touched").orderBy(*rank)
+    safe = (
+        moves.selectExpr("*", "stack(2, component, 'gives', target, 'takes') AS (touched, role)")
+        .withColumn("in_role", F.col("role") == F.first("role").over(better))
+        .withColumn("ahead", F.sum("degree").over(better) - F.col("degree"))
+        .groupBy(*by, "node", "target")
+        .agg(F.expr("bool_and(in_role) AND min(gain) > min(degree) * sum(ahead) AS is_safe"))
+    )
+    return _relabel(nodes, safe.where("is_safe").drop("is_safe"))

@@ -2,11 +2,12 @@
 
 A bike that isn't ridden on is placed at a station chosen evenly. The shares are therefore proportional to the
 visits made by one bike put at every station and followed until it stops, which is what both methods add up.
-When less than ``_TOLERANCE`` of a bike is still moving anywhere, that is also the relative error.
+When less than ``_TOLERANCE`` of a bike is still moving anywhere, that is also the relative error. Both
+methods look every few steps and stop each graph at the same one, so its shares don't depend on the method.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from dockflow.operators.components import nodes_of, number_nodes
 from dockflow.operators.groups import solve_per_group, split_by_size
 from dockflow.runtime import materialize
 
-_TOLERANCE = 2e-5
-_STEPS_PER_CHECKPOINT = 4
+_TOLERANCE = 1e-6
+_STEPS_PER_LOOK = 4
 
 
 def pagerank(edges: DataFrame, by: Sequence[str], damping: float = 0.85) -> DataFrame:
@@ -33,10 +34,10 @@ def _shares(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, *, damping: fl
     nodes, a, b = number_nodes(src, dst)
     chance = damping * weight / np.bincount(a, weight)[a]
     visits, moving = np.zeros(len(nodes)), np.ones(len(nodes))
-    # A step costs microseconds here, so the iteration runs far past the tolerance.
-    while moving.max() > _TOLERANCE**2:
-        visits += moving
-        moving = np.bincount(b, moving[a] * chance, len(nodes))
+    while moving.max() > _TOLERANCE:
+        for _ in range(_STEPS_PER_LOOK):
+            visits += moving
+            moving = np.bincount(b, moving[a] * chance, len(nodes))
     return nodes, visits / visits.sum()
 
 
@@ -47,9 +48,10 @@ def _shares_by_joins(edges: DataFrame, by: Sequence[str], damping: float) -> Dat
     # A step from each node to itself carries its visits along, so that a step reads the state only once.
     nodes = nodes_of(edges, by)
     steps = steps.unionByName(materialize(nodes.selectExpr("*", "node AS dst", "double(NULL) AS chance")))
-    state = nodes.selectExpr("*", "1D AS moving", "0D AS visits")
-    while not state.where(F.col("moving") > _TOLERANCE).isEmpty():
-        for _ in range(_STEPS_PER_CHECKPOINT):
+    state, finished = nodes.selectExpr("*", "1D AS moving", "0D AS visits"), []
+    graphs = edges.select(*by).distinct().count()
+    while graphs:
+        for _ in range(_STEPS_PER_LOOK):
             state = (
                 state.join(steps, [*by, "node"])
                 .groupBy(*by, F.col("dst").alias("node"))
@@ -59,5 +61,10 @@ def _shares_by_joins(edges: DataFrame, by: Sequence[str], damping: float) -> Dat
                 )
             )
         state = materialize(state)
+        unsettled = state.where(F.col("moving") > _TOLERANCE).select(*by).distinct()
+        if (left := unsettled.count()) < graphs:
+            finished.append(state.join(unsettled, list(by), "anti"))
+            state, graphs = state.join(unsettled, list(by), "semi"), left
+    state = reduce(DataFrame.union, finished)
     totals = state.groupBy(*by).agg(F.sum("visits").alias("total"))
     return state.join(totals, list(by)).selectExpr(*by, "node", "visits / total AS share")

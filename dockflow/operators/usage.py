@@ -10,7 +10,7 @@ from dockflow.operators.flow import hourly_net_flow
 from dockflow.runtime import materialize
 
 _STATIONS_PER_TASK = 5000
-_UNTIL_SETTLED = {"seed": 0, "maxIter": 300, "tol": 1e-12}
+_UNTIL_SETTLED = {"seed": 0, "maxIter": 10_000, "tol": 1e-12}
 
 
 def usage_profiles(trips: DataFrame, min_ends: int) -> DataFrame:
@@ -45,6 +45,8 @@ def cluster_profiles(profiles: DataFrame, k: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     laid_out = points.repartition(1 + stations // _STATIONS_PER_TASK, "station_id").sortWithinPartitions("station_id")
     model = KMeans(predictionCol="cluster", k=k, initSteps=k, **_UNTIL_SETTLED).fit(laid_out)
+    if model.summary.numIter >= model.getMaxIter():
+        raise RuntimeError("the usage clusters did not settle")
     centre = F.array(*(F.lit(centre) for centre in model.clusterCenters()))[F.col("cluster")]
     distance = "sqrt(aggregate(zip_with(profile, centre, (x, y) -> x - y), 0D, (total, gap) -> total + gap * gap))"
     clustered = model.transform(points).withColumn("centre", centre)

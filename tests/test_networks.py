@@ -76,7 +76,10 @@ def test_shares_solve_the_balance_equations(spark, odd, limit_groups, limit, dam
         steps = damping * counts / counts.sum(axis=1, keepdims=True)
         shares = np.linalg.solve(np.eye(len(nodes)) - steps.T, np.full(len(nodes), (1 - damping) / len(nodes)))
         expected += [(city, node, pytest.approx(share, rel=1e-4)) for node, share in zip(nodes, shares)]
-    assert tuples(graphs.long_run_bike_shares(spark, odd, damping)) == expected
+    found = tuples(graphs.long_run_bike_shares(spark, odd, damping))
+    assert found == expected
+    limit_groups(FITS)
+    assert np.array(found) == pytest.approx(np.array(tuples(graphs.long_run_bike_shares(spark, odd, damping))), 1e-12)
 
 
 def modularity(links, community):
@@ -109,16 +112,18 @@ def test_communities_cannot_be_improved_by_one_move_or_union(spark, data):
         assert_sound_division(links, [row[1:] for row in result if row[0] == city], 1e-12)
 
 
-def test_a_large_graph_is_coarsened_and_keeps_its_planted_communities(spark, limit_groups):
-    limit_groups(60)
+def test_graphs_too_large_for_a_task_get_the_same_communities(spark, limit_groups):
     chance = Random(3)
-    links = {(a, b): 5 for a, b in combinations(range(60), 2) if a // 20 == b // 20 and chance.random() < 0.5}
-    links |= {(0, 20): 1, (21, 40): 1}
-    rows = [(1, *pair, weight) for pair, weight in links.items()]
+    planted = {(a, b): 5 for a, b in combinations(range(60), 2) if a // 20 == b // 20 and chance.random() < 0.5}
+    links = {1: planted | {(0, 20): 1, (21, 40): 1}, 2: {(n, (n + 1) % 9): 1 + n % 2 for n in range(9)}}
+    rows = [(g, *pair, weight) for g in links for pair, weight in links[g].items()]
     edges = spark.createDataFrame(rows, "g int, src long, dst long, weight long")
-    division = tuples(communities(edges, ["g"], slack=0.08), "node", "community", "modularity")
-    assert_sound_division(links, division, 0.08)
-    assert [name for _, name, _ in division] == [node // 20 * 20 for node in range(60)]
+    division = tuples(communities(edges, ["g"]))
+    for g in links:
+        assert_sound_division(links[g], [row[1:] for row in division if row[0] == g], 1e-12)
+    assert [row[2] for row in division[:60]] == [node // 20 * 20 for node in range(60)]
+    limit_groups(17)
+    assert tuples(communities(edges, ["g"])) == division
 
 
 def assert_paths_agree_with_dijkstra(spark, data):
