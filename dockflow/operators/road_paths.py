@@ -1,6 +1,6 @@
 """The quickest chain of road legs between two places."""
 
-from functools import partial
+from functools import partial, reduce
 from math import isqrt
 
 import numpy as np
@@ -38,7 +38,7 @@ def quickest_paths(pairs: DataFrame, legs: DataFrame) -> DataFrame:
         kinds = large.groupBy("network").agg(F.expr(f"count(*) < {_SPARSE} * max(size) * max(size) AS is_sparse"))
         large, pairs = materialize(spread(large.join(kinds, "network"), "from_id")), materialize(pairs)
         dense, sparse = large.where("NOT is_sparse"), large.where("is_sparse").select(*legs.columns)
-        paths = paths.union(_complete(dense, dense.agg(F.max("tiles")).first()[0] or 0)).union(_search(pairs, sparse))
+        paths = paths.union(_complete(dense, dense.agg(F.max("tiles")).first()[0] or 1)).union(_search(pairs, sparse))
     return pairs.join(paths, list(LEG), "left")
 
 
@@ -46,10 +46,10 @@ def _complete(roads: DataFrame, passes: int) -> DataFrame:
     """The blocked method of Floyd and Warshall (Venkataraman, Sahni and Mukhopadhyaya, 2003).
 
     Pass ``k`` allows detours through the places of tile ``k``. Paths that leave those places are sent to every
-    tile in their column, and paths that enter them to every tile in their row.
+    tile in their column, and paths that enter them to every tile in their row. A network retires after its last tile.
     """
     tiles = (f"pmod(xxhash64({end}_id), tiles) AS {end}_tile" for end in ("from", "to"))
-    paths = roads.selectExpr("*", *tiles, "1L AS legs")
+    paths, finished = roads.selectExpr("*", *tiles, "1L AS legs"), []
     for k in range(passes):
         for end, axis in (("from", "tile_row"), ("to", "tile_column")):
             needed_by = F.expr(f"if({end}_tile = {k}, sequence(0L, tiles - 1), array({end}_tile))")
@@ -58,7 +58,9 @@ def _complete(roads: DataFrame, passes: int) -> DataFrame:
         paths = solve_per_group(paths, tile, partial(_allow_detours, via_tile=k), _TILED_PATH)
         paths = paths.where("from_tile = tile_row AND to_tile = tile_column")
         paths = materialize(paths) if k < passes - 1 else paths
-    return paths.select(*LEG, *_COST)
+        finished.append(paths.where(f"tiles = {k + 1}").select(*LEG, *_COST))
+        paths = paths.where(f"tiles > {k + 1}")
+    return reduce(DataFrame.union, finished)
 
 
 def _allow_detours(
@@ -93,12 +95,14 @@ def _search(pairs: DataFrame, legs: DataFrame) -> DataFrame:
     """Extend by one leg the paths that have just improved, until none has.
 
     Once an origin has reached all its destinations, paths slower than the slowest of those are not followed.
+    An origin none of whose paths has improved is finished, and keeps only the paths that were asked for.
     """
     cost = f"struct({', '.join(_COST)})"
     wanted = materialize(pairs.join(legs, "from_id", "left_semi").join(legs, "to_id", "left_semi"))
     onward = legs.toDF("to_id", "next_id", "next_decimetres", "next_deciseconds")
     paths = legs.join(wanted, "from_id", "left_semi").selectExpr("*", "1L AS legs", "true AS fresh")
-    while not paths.where("fresh").isEmpty():
+    finished = [paths.limit(0)]
+    while not paths.isEmpty():
         horizons = (
             wanted.join(paths, list(LEG), "left")
             .groupBy("from_id")
@@ -125,4 +129,7 @@ def _search(pairs: DataFrame, legs: DataFrame) -> DataFrame:
             .agg(F.expr(f"min(struct({cost} AS cost, fresh)) AS best"))
             .select(*LEG, "best.cost.*", "best.fresh")
         )
-    return paths.select(*LEG, *_COST)
+        active = paths.where("fresh").select("from_id").distinct()
+        finished.append(materialize(paths.join(active, "from_id", "anti").join(wanted, list(LEG), "semi")))
+        paths = paths.join(active, "from_id", "semi")
+    return reduce(DataFrame.unionByName, finished).select(*LEG, *_COST)

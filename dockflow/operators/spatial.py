@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.geodesy import EARTH_RADIUS_KM, sphere_km
-from dockflow.operators.ranking import top_k
+from dockflow.operators.components import connected_components, label_edges
+from dockflow.operators.ranking import first_per_group, top_k
 from dockflow.operators.trips import having
 from dockflow.runtime import materialize
 
@@ -91,18 +92,23 @@ def nearest_places(
 def neighbour_links(stations: DataFrame, metres: float) -> DataFrame:
     """Links that connect, directly or not, any two stations within ``metres`` of each other.
 
-    Stations at one position are linked to the first of them, which alone takes part in the search. Those in a
-    cube of half that width are all neighbours of one another, so one link into each such cube is enough, and a
-    crowd gives a bounded number of links for each station.
+    The stations in a cube of half that width are all neighbours, so each is linked to its cube's first station, and
+    those are linked to one another where they are near enough. That alone connects a crowd. Stations are compared
+    only between nearby cubes that it has left unconnected.
     """
-    position = ["latitude", "longitude"]
-    firsts = materialize(stations.groupBy(*position).agg(F.min("station_id").alias("dst")))
-    together = stations.join(firsts, position).selectExpr("station_id AS src", "dst")
-    spots = with_radius(firsts, metres)
-    crowds = with_radius(firsts, metres / 4).withColumn("crowd", F.expr(_cube((0, 0, 0))))
-    nearby = (
-        join_within(spots.withColumnRenamed("dst", "src"), with_radius(crowds, metres))
-        .groupBy("src", "crowd")
-        .agg(F.min("dst").alias("dst"))
+    cubed = with_radius(stations, metres / 4).selectExpr(*stations.columns, f"{_cube((0, 0, 0))} AS small_cube")
+    heads = materialize(first_per_group(cubed, ["small_cube"], ["station_id"]).withColumnRenamed("station_id", "dst"))
+    members = cubed.join(heads.select("small_cube", "dst"), "small_cube")
+    # A station is at most a cube's diagonal from its cube's first.
+    spots = with_radius(heads.select("dst", "latitude", "longitude"), metres * (1.001 + math.sqrt(3)))
+    nearby = materialize(join_within(spots.withColumnRenamed("dst", "src"), spots).select("src", "dst", "km"))
+    direct = nearby.where(F.col("km") <= metres / 1000).drop("km")
+    doubtful = label_edges(nearby, connected_components(direct), by=()).where("src_label < dst_label")
+    positions = members.selectExpr("dst", "struct(latitude, longitude)").distinct()
+    bridged = (
+        doubtful.join(positions.toDF("src", "a"), "src")
+        .join(positions.toDF("dst", "b"), "dst")
+        .where(sphere_km("a.latitude", "a.longitude", "b.latitude", "b.longitude") <= metres / 1000)
     )
-    return together.union(nearby.select("src", "dst")).where("src != dst")
+    links = members.select("station_id", "dst").union(direct).union(bridged.select("src", "dst").distinct())
+    return links.toDF("src", "dst").where("src != dst")
