@@ -155,6 +155,20 @@ def pickup_clumps(trips: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def reach_by_day(clumps: DataFrame, gap_minutes: int) -> DataFrame:
+    """The time in which each clump can meet other pickups, once for every ``day`` that this time touches."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    reach = clumps.selectExpr(*STATION, f"first_at - {gap} AS reach_from", f"last_at + {gap} AS reach_to")
+    return reach.withColumn("day", F.expr("explode(sequence(date(reach_from), date(reach_to)))"))
+
+
+def bursts_within(bursts: DataFrame, reach: DataFrame) -> DataFrame:
+    """The bursts that overlap a reach of their station. Joining by day keeps the pairs few."""
+    daily = bursts.withColumn("day", F.expr("explode(sequence(date(first_at), date(last_at)))"))
+    overlapping = daily.join(reach, list(STATION_DAY)).where("first_at <= reach_to AND reach_from <= last_at")
+    return overlapping.select(*bursts.columns).distinct()
+
+
 def unite_bursts(bursts: DataFrame, gap_minutes: int) -> DataFrame:
     """Join a station's clumps or bursts that overlap or lie at most ``gap_minutes`` apart."""
     in_time = Window.partitionBy(*STATION).orderBy("first_at", "last_at")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from dockflow.functions.clock import in_days, month_start
 from dockflow.operators.answers import latest_good, responses_of_kind
 from dockflow.operators.costs import refresh_legs
-from dockflow.operators.flow import hourly_net_flow
-from dockflow.operators.stations import add_season, departure_places, dictionary_rows
+from dockflow.operators.flow import hourly_net_flow, total_flow
+from dockflow.operators.stations import DICTIONARY_KEYS, add_season, departure_places, dictionary_rows
 from dockflow.operators.trips import latest_versions, with_week
 from dockflow.runtime import materialize, output_folder, use_all_cores
 from dockflow.sources.schemas import TABLES
@@ -32,7 +32,7 @@ NET_FLOW = Table(
     },
     "week_start",
 )
-# Just enough of each ride's latest version to count its week again.
+# Just enough of each ride's latest version to take its counts back.
 COUNTED_RIDES = Table(
     "counted_rides",
     {name: data_type for name, data_type in TABLES["trips"].items() if name.endswith(("_id", "_at"))},
@@ -49,13 +49,15 @@ DICTIONARY = Table(
         "change": "string",
     },
 )
+# What each season has added to the dictionary. A season without a name is a city's day.
+SEASONS = Table("seasons", {"season": "string", "month": "date", **TABLES["stations"]}, "month")
 REFRESHED_LEGS = Table("refreshed_legs", {**TABLES["road_legs"], "change": "string", "response_id": "bigint"})
 
 
 def trip_delivery_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge each month's deliveries into a stored table of every ride's latest version, and return it.
 
-    The table is kept by week of the ride, and a delivery rewrites only the weeks that it touches.
+    The table is kept by week of the ride, and a delivery rewrites only the weeks in which it replaces a ride.
     """
     store = Store(spark, output_folder(spark, output))
     for source, version, delivery in _waiting_deliveries(store, CURRENT_RIDES, load(spark, data, "trips")):
@@ -67,22 +69,45 @@ def trip_delivery_merge(spark: SparkSession, data: Data, output: str | None = No
 def incremental_net_flow(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep weekly net flow current as late and corrected rides arrive, counting each ride once.
 
-    After a delivery, the weeks that gained or lost a ride are counted again; all others stay as they are.
+    A delivery adds the counts of its rides and takes back those of the versions it replaces. Other weeks stay as
+    they are.
     """
+
+    def total(flows: DataFrame) -> DataFrame:
+        return total_flow(flows, ["city_id", "week_start", "station_id", "hour"]).where("departures + arrivals > 0")
+
     store = Store(spark, output_folder(spark, output))
     for source, version, delivery in _waiting_deliveries(store, NET_FLOW, load(spark, data, "trips")):
         with store.update(source, version):
-            weeks = merge_rides(store, COUNTED_RIDES, delivery)
-            store.replace(NET_FLOW, hourly_net_flow(with_week(store.read(COUNTED_RIDES, weeks))), weeks)
+            added, removed = map(hourly_net_flow, map(with_week, merge_rides(store, COUNTED_RIDES, delivery)))
+            taken_back = removed.withColumns({name: -F.col(name) for name in ("departures", "arrivals", "net_add")})
+            store.combine(NET_FLOW, added.union(taken_back), total)
     return store.read(NET_FLOW)
 
 
-def merge_rides(store: Store, table: Table, delivery: DataFrame) -> set[str]:
-    """Keep the later of each ride's stored and delivered version. Returns the partitions rewritten."""
-    delivery = delivery.select(*table.columns)
-    touched = store.partitions_touched(table, delivery.select("trip_id"), delivery)
-    store.replace(table, latest_versions(store.read(table, touched).unionByName(delivery)), touched)
-    return touched
+def merge_rides(store: Store, table: Table, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the later of each ride's stored and delivered version. Returns the rows stored and the rows they replace.
+
+    A side table has the range of ids in each week, so only weeks that may hold a delivered id are searched. Only
+    the delivered ids are ranked.
+    """
+    id_ranges = Table(f"{table.name}_ids", {"week": "string", "least_id": "bigint", "greatest_id": "bigint"})
+    delivery, ranges = delivery.select(*table.columns), store.read(id_ranges)
+    searched = _weeks_that_may_hold(delivery, ranges) if store.partitions(id_ranges) else None
+    held = materialize(store.read(table, searched).join(delivery, "trip_id", "left_semi"))
+    latest = materialize(latest_versions(held.unionByName(delivery)))
+    indexed = latest if searched is not None else latest.unionByName(store.read(table))
+    widened = ranges.union(indexed.select(table.partition(), "trip_id", "trip_id")).groupBy("week")
+    bounds = F.min("least_id").alias("least_id"), F.max("greatest_id").alias("greatest_id")
+    store.replace(id_ranges, widened.agg(*bounds))
+    store.revise(table, latest, table.partitions_of(held), held.select("trip_id"))
+    return latest, held
+
+
+def _weeks_that_may_hold(delivery: DataFrame, ranges: DataFrame) -> set[str]:
+    """The calendar bounds the ranges, so they are collected and tested in one pass over the delivered ids."""
+    tests = [F.bool_or(F.col("trip_id").between(low, high)).alias(week) for week, low, high in ranges.collect()]
+    return {week for week, found in delivery.agg(*tests).first().asDict().items() if found}
 
 
 def _waiting_deliveries(store: Store, table: Table, trips: DataFrame) -> Iterator[tuple[str, str, DataFrame]]:
@@ -104,15 +129,30 @@ def station_dictionary_upsert(
 ) -> DataFrame:
     """Add a season's departures to a stored copy of the dictionary, and return it.
 
-    A season is added once. It is known by the name given, or else by its counts.
+    What a season adds is remembered, and replaced when the season comes again, so late rides count and nothing counts
+    twice. A season is known by the name given. Without one, it stands for the days on which each of its cities has
+    departures, so two batches that share a city's day need names.
     """
     stations, store = load(spark, data, "stations"), Store(spark, output_folder(spark, output))
-    counts = materialize(dictionary_rows(departure_places(load(spark, data, "trips"))))
-    source = f"season {season or counts.agg(_fingerprint(*counts.columns)).first()[0]}"
-    if not store.has_applied(source, "added"):
-        with store.update(source, "added"):
+    identity = {
+        "season": F.lit(season) if season else F.concat_ws(" ", "city_id", F.to_date("started_at")),
+        "month": F.lit(None).cast("date") if season else month_start("started_at"),
+    }
+    trips, by = load(spark, data, "trips").withColumns(identity), [*identity, "city_id"]
+    counts = materialize(dictionary_rows(departure_places(trips, by), by))
+    seasons, months = counts.select("season").distinct(), SEASONS.partitions_of(counts)
+    earlier = store.read(SEASONS, months).join(seasons, "season", "left_semi")
+    changes = materialize(
+        counts.unionByName(earlier.withColumn("trip_count", -F.col("trip_count")))
+        .groupBy(*DICTIONARY_KEYS)
+        .agg(F.min("city_id").alias("city_id"), F.sum("trip_count").alias("trip_count"))
+        .where("trip_count != 0")
+    )
+    if not (store.partitions(DICTIONARY) and changes.isEmpty()):
+        with store.update("seasons", season or max(months, default="")):
             stored = store.read(DICTIONARY) if store.partitions(DICTIONARY) else stations
-            store.replace(DICTIONARY, add_season(stored, counts))
+            store.replace(DICTIONARY, add_season(stored, changes))
+            store.revise(SEASONS, counts, months, seasons)
     return store.read(DICTIONARY)
 
 

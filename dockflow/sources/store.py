@@ -3,24 +3,28 @@
 An update writes the partitions it changes into new folders and then adds one small commit file that names
 the current folders of every table. Readers follow the last commit, so a job that stops halfway leaves the
 previous state readable, and tables that change together become visible together. A store has one writer
-at a time.
+at a time. A long-running writer removes the folders that it has itself written and long since replaced.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.runtime import materialize
 from dockflow.sources import filesystem
 from dockflow.sources.schemas import ddl
 
 # The partition of rows whose partition value is null, and of tables that aren't partitioned.
 UNDATED = "undated"
 MAX_FOLDERS_PER_PARTITION = 100
+# Readers can finish with a state until this many later ones have been committed.
+READABLE_STATES = 20
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,11 @@ class Table:
     def partition(self) -> Column:
         return F.expr(f"coalesce(CAST({self.period} AS STRING), '{UNDATED}') AS period")
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Typed rows with their partition. Rebalancing gives a small one one file, and a large one many tasks."""
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+        return typed.select("*", self.partition()).hint("rebalance", "period")
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         return {row.period for row in rows.select(self.partition()).distinct().collect()}
 
@@ -43,6 +52,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, str(root)
+        self._own_paths: set[str] = set()
+        self._recent_paths: deque[set[str]] = deque(maxlen=READABLE_STATES)
         self._open_last_commit()
 
     def has_applied(self, source: str, version: str) -> bool:
@@ -93,42 +104,59 @@ class Store:
         except BaseException:
             self._open_last_commit()
             raise
+        self._reclaim()
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``. A partition that many appends have scattered is gathered into one folder on the way."""
+        self.revise(table, rows)
+
+    def revise(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] = (), dropped: DataFrame | None = None
+    ) -> None:
+        """Add ``rows``, and drop the stored rows that match one of ``dropped``, all of which lie in ``partitions``.
+
+        Only those partitions are copied, without a shuffle. One that many updates have scattered is gathered into
+        one folder on the way.
+        """
         held = self._folders.get(table.name, {})
-        scattered = {partition for partition, folders in held.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION}
-        self.replace(table, self.read(table, scattered).unionByName(rows.select(*table.columns)), scattered)
+        copied = {*partitions, *(name for name, folders in held.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION)}
+        kept = self.read(table, copied)
+        if dropped is not None:
+            kept = kept.join(dropped, dropped.columns, "left_anti")
+        self._write(table, table.laid_out(rows).union(kept.select(*table.columns, table.partition())), copied)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the named partitions, or of the whole table."""
+        self._write(table, table.laid_out(rows), partitions)
+
+    def combine(self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Replace the partitions in which ``rows`` belong by the ``merge`` of both, and return their names."""
+        rows = materialize(rows.select(*table.columns))
+        touched = table.partitions_of(rows)
+        self.replace(table, merge(self.read(table, touched).union(rows)), touched)
+        return touched
+
+    def replace_matching(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Drop the stored rows that match one of ``keys``, wherever they lie, and add ``rows``."""
+        held = self.read(table).join(keys, keys.columns, "left_semi")
+        self.revise(table, rows, table.partitions_of(held) if self.partitions(table) else (), keys)
+
+    def _write(self, table: Table, rows: DataFrame, partitions: Collection[str] | None) -> None:
         folder = f"{self._commits + 1:010d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table.name}/{folder}"
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        typed.select("*", table.partition()).hint("rebalance", "period").write.partitionBy("period").parquet(path)
+        rows.write.partitionBy("period").parquet(path)
         kept = {} if partitions is None else self._folders.get(table.name, {})
         folders = {partition: list(names) for partition, names in kept.items() if partition not in partitions}
         for name in filesystem.names_matching(self.spark, f"{path}/period=*"):
             folders.setdefault(name.removeprefix("period="), []).append(folder)
+            self._own_paths.add(f"{path}/{name}")
         self._folders[table.name] = folders
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of stored rows with the same keys, which must decide the partition."""
-        touched = table.partitions_of(rows) if self.partitions(table) else set()
-        others = self.read(table, touched).join(rows, list(keys), "left_anti")
-        self.replace(table, others.unionByName(rows.select(*table.columns)), touched)
-
-    def partitions_touched(self, table: Table, keys: DataFrame, rows: DataFrame) -> set[str]:
-        """The partitions that hold one of ``keys`` or that ``rows`` belong in. Reads only the columns needed."""
-        held = self.read(table).join(keys, keys.columns, "left_semi")
-        return table.partitions_of(held.unionByName(rows.select(*table.columns)))
-
-    def replace_matching(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop the stored rows that match one of ``keys``, wherever they lie, and add ``rows``."""
-        touched = self.partitions_touched(table, keys, rows) if self.partitions(table) else set()
-        others = self.read(table, touched).join(keys, keys.columns, "left_anti")
-        self.replace(table, others.unionByName(rows.select(*table.columns)), touched)
+    def _reclaim(self) -> None:
+        self._recent_paths.append({path for name in self._folders for path in self.paths(Table(name, {}))})
+        for path in self._own_paths.difference(*self._recent_paths):
+            files, location = filesystem.locate(self.spark, path)
+            files.delete(location, True)
+            self._own_paths.remove(path)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"

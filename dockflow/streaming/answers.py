@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockflow.operators import SCHEDULE_HOUR
 from dockflow.operators.answers import pair_tour_results, responses_of_kind
 from dockflow.operators.stops import filter_slot
-from dockflow.runtime import materialize, output_folder
+from dockflow.runtime import output_folder
 from dockflow.sources.schemas import SCHEDULE_COLUMNS
 from dockflow.sources.store import Store, Table
 from dockflow.sources.tables import Data
@@ -55,25 +55,21 @@ def stream_route_readiness(
 ) -> DataFrame:
     """Show which scheduled hours have a route to drive, as stops and router answers arrive in any order.
 
-    The two streams are united and counted rather than joined, so the state is one row for each hour.
+    The two streams are united and counted rather than joined. An hour whose answers come first is stored with no
+    stops until those arrive.
     """
-    stops = filter_slot(pace.follow(spark, data, "van_stops")).select(*SCHEDULE_HOUR, "stop_id")
+    stops = filter_slot(pace.follow(spark, data, "van_stops")).selectExpr(*SCHEDULE_HOUR, "1 AS stops", "0 AS attempts")
     answers = responses_of_kind(pace.follow(spark, data, "router_responses"), "hourly").selectExpr(
-        *SCHEDULE_HOUR, "response_id", "if(status = 'ok', received_at, NULL) AS ready_at"
-    )
-    hours = (
-        stops.unionByName(answers, allowMissingColumns=True)
-        .groupBy(*SCHEDULE_HOUR)
-        .agg(
-            F.expr("count(stop_id) AS stops"),
-            F.expr("count(response_id) AS attempts"),
-            F.expr("min(ready_at) AS ready_at"),
-        )
-        .where("stops > 0")
-        .withColumn("status", F.expr(_STATUS))
+        *SCHEDULE_HOUR, "0 AS stops", "1 AS attempts", "if(status = 'ok', received_at, NULL) AS ready_at"
     )
 
-    def store_status(store: Store, changed: DataFrame) -> None:
-        store.upsert(READINESS, materialize(changed), SCHEDULE_HOUR)
+    def total(hours: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("stops", "attempts"))
+        totals = hours.groupBy(*SCHEDULE_HOUR).agg(*counts, F.min("ready_at").alias("ready_at"))
+        return totals.withColumn("status", F.expr(_STATUS))
+
+    def add_counts(store: Store, events: DataFrame) -> None:
+        store.combine(READINESS, total(events), total)
 
-    return keep_current("route_readiness", hours, store_status, output, pace).read(READINESS)
+    events = stops.unionByName(answers, allowMissingColumns=True)
+    return keep_current("route_readiness", events, add_counts, output, pace).read(READINESS).where("stops > 0")

@@ -1,11 +1,10 @@
 """Live jobs on the ride feed.
 
-Results are stored by day, and a micro-batch rewrites only the days that it touches. Spark's state store holds
-nothing finer than a count for each station and hour. What has to be remembered about single rides is kept in
-the tables instead, so the state doesn't grow with the number of rides.
+Results are stored by day, and a micro-batch rewrites only the days that it touches. Spark keeps no state for them:
+whatever has to be remembered is in the tables, so a batch costs the same however long the stream has run.
 """
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +48,11 @@ HOTSPOT_LISTS = Table(
     },
     "day",
 )
+DAILY_COUNTS = Table("counts", {**_STATION, "day": "date", "side": "string", "trips": "bigint"}, "day")
 STOCK_CHANGES = Table("changes", {**_STATION, "day": "date", "seen_at": "timestamp_ntz", "net_add": "bigint"}, "day")
 ALERTS = Table("alerts", {**_STATION, "day": "date", "alert_at": "timestamp_ntz", "lowest": "bigint"}, "day")
-BURSTS = Table("bursts", _BURST, "date(last_at)")
+# A burst lies under its first and last day, so that the names of the partitions say which ones a pickup can reach.
+BURSTS = Table("bursts", _BURST, "concat(date(first_at), '_', date(last_at))")
 
 _STATUS = f"""
     CASE WHEN {RIDE_FAULTS["missing_time"]} THEN 'missing_time'
@@ -92,11 +93,11 @@ def stream_station_flow(spark: SparkSession, data: Data, output: str | None = No
     """
     key = [*STATION, "hour_start"]
 
-    def store_counts(store: Store, changed: DataFrame) -> None:
-        store.upsert(STATION_FLOW, materialize(changed), key)
+    def add_counts(store: Store, trips: DataFrame) -> None:
+        ends = timed_ends(trips).withColumn("hour_start", hour_start("seen_at"))
+        store.combine(STATION_FLOW, count_flow(ends, key), partial(total_flow, keys=key))
 
-    ends = timed_ends(pace.follow(spark, data, "trips")).withColumn("hour_start", hour_start("seen_at"))
-    return keep_current("station_flow", count_flow(ends, key), store_counts, output, pace).read(STATION_FLOW)
+    return keep_current("station_flow", pace.follow(spark, data, "trips"), add_counts, output, pace).read(STATION_FLOW)
 
 
 def stream_region_balance(
@@ -112,10 +113,8 @@ def stream_region_balance(
     def add_counts(store: Store, trips: DataFrame) -> None:
         hourly = count_flow(timed_ends(trips), [*STATION, hour_start("seen_at").alias("hour_start")])
         regional = total_flow(with_home_region(hourly, regions), ["city_id", "region", "hour_start"])
-        added = materialize(regional).withColumn("span_start", spans)
-        days = REGION_BALANCE.partitions_of(added)
-        both = store.read(REGION_BALANCE, days).unionByName(added.select(*REGION_BALANCE.columns))
-        store.replace(REGION_BALANCE, total_flow(both, ["city_id", "region", "span_start"]), days)
+        total = partial(total_flow, keys=["city_id", "region", "span_start"])
+        store.combine(REGION_BALANCE, regional.withColumn("span_start", spans), total)
 
     store = keep_current("region_balance", pace.follow(spark, data, "trips"), add_counts, output, pace)
     return store.read(REGION_BALANCE)
@@ -126,19 +125,19 @@ def stream_daily_hotspots(
 ) -> DataFrame:
     """Keep a list of each city's busiest pickup and drop-off stations of each day.
 
-    Counts only grow, so a new list can be drawn from the old list and the counts that have changed.
+    The counts of all stations are stored too, because a late ride can lift any of them into a list.
     """
     one_list = ["city_id", "day", "side"]
 
-    def redraw_lists(store: Store, changed: DataFrame) -> None:
-        leaders = materialize(top_hotspots(changed, one_list, k=k))
-        days = HOTSPOT_LISTS.partitions_of(leaders)
-        contenders = store.read(HOTSPOT_LISTS, days).unionByName(leaders)
-        latest = contenders.groupBy(*one_list, "station_id").agg(F.max("trips").alias("trips"))
-        store.replace(HOTSPOT_LISTS, top_hotspots(latest, one_list, k=k), days)
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*one_list, "station_id").agg(F.sum("trips").alias("trips"))
+
+    def redraw_lists(store: Store, trips: DataFrame) -> None:
+        days = store.combine(DAILY_COUNTS, count_trips(timed_ends(trips), [*one_list, "station_id"]), total)
+        store.replace(HOTSPOT_LISTS, top_hotspots(store.read(DAILY_COUNTS, days), one_list, k=k), days)
 
-    counts = count_trips(timed_ends(pace.follow(spark, data, "trips")), [*one_list, "station_id"])
-    return keep_current("daily_hotspots", counts, redraw_lists, output, pace).read(HOTSPOT_LISTS)
+    store = keep_current("daily_hotspots", pace.follow(spark, data, "trips"), redraw_lists, output, pace)
+    return store.read(HOTSPOT_LISTS)
 
 
 def stream_shortage_alerts(
@@ -178,15 +177,19 @@ def stream_pickup_surges(
 ) -> DataFrame:
     """Detect bursts of closely spaced pickups that are large enough to empty a station.
 
-    Small bursts are stored too, because a late pickup may extend one or join two.
+    Small bursts are stored too, because a late pickup may extend one or join two. A batch reads the days that its
+    pickups can reach, and rewrites only those in which it changes a stored burst.
     """
 
     def extend_bursts(store: Store, trips: DataFrame) -> None:
         clumps = materialize(stock.pickup_clumps(trips, gap_minutes))
-        if earliest := clumps.agg(F.min("first_at")).first()[0]:
-            reach = (earliest - timedelta(minutes=gap_minutes)).date().isoformat()
-            days = {day for day in store.partitions(BURSTS) if day >= reach}
-            store.replace(BURSTS, stock.unite_bursts(store.read(BURSTS, days).unionByName(clumps), gap_minutes), days)
+        reach = stock.reach_by_day(clumps, gap_minutes)
+        days = [str(day) for (day,) in reach.select("day").distinct().collect()]
+        spans = {name: name.split("_") for name in store.partitions(BURSTS)}
+        nearby = {name for name, (first, last) in spans.items() if any(first <= day <= last for day in days)}
+        met = materialize(stock.bursts_within(store.read(BURSTS, nearby), reach))
+        united = stock.unite_bursts(met.unionByName(clumps), gap_minutes)
+        store.revise(BURSTS, united, BURSTS.partitions_of(met), met.select(*STATION, "first_at"))
 
     store = keep_current("pickup_surges", pace.follow(spark, data, "trips"), extend_bursts, output, pace)
     return store.read(BURSTS).where(F.col("pickups") >= min_pickups)

@@ -43,7 +43,7 @@ CATCH_UP = Pace()
 def keep_current(
     name: str, rows: DataFrame, apply: Callable[[Store, DataFrame], None], output: str | None, pace: Pace
 ) -> Store:
-    """Pass each micro-batch of new or changed ``rows`` to ``apply``, and commit its changes with the batch number.
+    """Pass each micro-batch of new ``rows`` to ``apply``, and commit its changes with the batch number.
 
     After a stop Spark repeats the last batch. If the store shows that it was committed, it isn't applied again.
     """
@@ -51,12 +51,9 @@ def keep_current(
     store = Store(rows.sparkSession, folder)
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if store.has_applied(name, str(number)):
-            # The batch must still run, or the state of an aggregation would fall behind.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.update(name, str(number)):
-            apply(store, batch)
-
-    pace.run(folder, updates=rows.writeStream.outputMode("update").foreachBatch(apply_once))
+        if not store.has_applied(name, str(number)):
+            with store.update(name, str(number)):
+                apply(store, batch)
+
+    pace.run(folder, updates=rows.writeStream.foreachBatch(apply_once))
     return store

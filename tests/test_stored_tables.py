@@ -1,6 +1,7 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -42,6 +43,15 @@ def test_a_stopped_merge_leaves_the_last_complete_table_and_is_finished_later(sp
     assert merge(spark, data, tmp_path) == MERGED and data_files(tmp_path) == written
 
 
+def test_a_small_delivery_opens_only_the_weeks_that_may_hold_its_ids(spark, tmp_path):
+    merge(spark, write_tables(tmp_path / "november", trips=NOVEMBER), tmp_path)
+    (first_week,) = Store(spark, tmp_path).paths(upkeep.CURRENT_RIDES, ["2020-11-16"])
+    for file in Path(first_week).glob("*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    upkeep.trip_delivery_merge(spark, write_tables(tmp_path / "december", trips=DECEMBER), str(tmp_path))
+    assert Store(spark, tmp_path).partitions(upkeep.CURRENT_RIDES) == {"2020-11-16", "2020-11-30", "undated"}
+
+
 def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
     merge(spark, write_tables(tmp_path / "data", "first", trips=NOVEMBER[:1]), tmp_path)
     assert len(merge(spark, write_tables(tmp_path / "data", "second", trips=NOVEMBER[1:]), tmp_path)) == 2
@@ -63,14 +73,18 @@ def test_a_correction_takes_back_its_counts_and_other_weeks_are_left_alone(spark
 def test_a_season_is_added_to_the_dictionary_once(spark, tmp_path):
     stored = {"station_id": 1, "coordinates": "nan,nan", "station_name": "Quay", "trip_count": 10, "city_id": 1}
     ride = {"city_id": 1, "start_station_id": 1, "start_station_name": "Quay"}
-    spring, summer = (write_tables(tmp_path / str(n), stations=[stored], trips=[ride] * n) for n in (2, 3))
+    spring, summer, spring_with_a_late_ride = (
+        write_tables(tmp_path / f"{day}-{n}", stations=[stored], trips=[{**ride, "started_at": at(day)}] * n)
+        for day, n in [("2021-04-01", 5), ("2021-07-01", 5), ("2021-04-01", 6)]
+    )
 
     def add(season):
         return tuples(upkeep.station_dictionary_upsert(spark, season, str(tmp_path)), "trip_count")
 
     with stop_at(commit=1):
         add(spring)
-    assert [add(season) for season in (spring, spring, summer, spring)] == [[(12,)], [(12,)], [(15,)], [(15,)]]
+    seasons = (spring, spring, summer, spring_with_a_late_ride, summer)
+    assert [add(season) for season in seasons] == [[(15,)], [(15,)], [(20,)], [(21,)], [(21,)]]
 
 
 def test_leg_answers_can_be_replayed_or_come_late(spark, tmp_path):
@@ -102,6 +116,18 @@ def test_many_appends_are_gathered_without_losing_rows(spark, tmp_path, monkeypa
     assert tuples(reopened.read(numbers)) == [(number,) for number in range(11)]
 
 
+def test_a_writer_removes_only_its_own_long_replaced_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockflow.sources.store.READABLE_STATES", 2)
+    numbers = Table("numbers", {"id": "bigint"})
+    for run in ([0], [1, 2, 3, 4]):
+        store = Store(spark, tmp_path)
+        for number in run:
+            with store.update("counter", str(number)):
+                store.replace(numbers, spark.range(number, number + 1))
+    assert tuples(store.read(numbers)) == [(4,)]
+    assert tuples(spark.read.parquet(*store.unused_paths(numbers))) == [(0,), (3,)]
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     numbers = Table("numbers", {"id": "bigint"})
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)

@@ -32,7 +32,7 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, job)
 
     # As if the stream had stopped after writing its results but before Spark noted that the batch was done.
     markers = list(output.glob("*/checkpoints/*/commits/*0*"))
-    assert markers
+    assert markers and not list(output.glob("*/checkpoints/*/state"))
     for marker in markers:
         marker.unlink()
     deliver(1)
@@ -97,3 +97,13 @@ def test_a_late_pickup_unites_two_bursts_across_midnight(spark, tmp_path):
 
     assert surges("a", pickups(*["2021-01-04 23:55", "2021-01-05 00:15"] * 2, "2021-01-05 00:25:00.000001")) == []
     assert surges("b", pickups("2021-01-05 00:05")) == [(at("2021-01-04 23:55"), at("2021-01-05 00:15"), 5)]
+
+
+def test_a_late_pickup_rewrites_only_the_day_of_its_burst(spark, tmp_path):
+    def folders(part, trips):
+        rides.stream_pickup_surges(spark, write_tables(tmp_path / "data", part, trips=trips), str(tmp_path))
+        return set(Store(spark, tmp_path / "pickup_surges").paths(rides.BURSTS))
+
+    month = folders("a", pickups(*(f"2021-01-{day:02} 08:00" for day in range(1, 31))))
+    changed = month ^ folders("b", pickups("2021-01-02 08:05"))
+    assert len(month) == 30 and [path.rpartition("=")[2] for path in changed] == ["2021-01-02_2021-01-02"] * 2
