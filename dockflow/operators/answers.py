@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.router import json_number, json_numbers, json_object
+from dockflow.functions.router import allow_repeated_keys, json_number, json_numbers, json_object
 from dockflow.operators import SCHEDULE_HOUR
 from dockflow.operators.ranking import first_per_group
 from dockflow.operators.shifts import with_tour_units
@@ -23,6 +23,7 @@ _STATUS = """
 
 
 def _with_json(responses: DataFrame) -> DataFrame:
+    allow_repeated_keys(responses.sparkSession)
     # Spark copies an expression into every filter on it, but not through a generator: this parses once.
     parsed = responses.withColumn("json", F.explode(F.array(json_object("body"))))
     return parsed.withColumn("code", F.try_variant_get("json", "$.code", "string"))

@@ -2,12 +2,12 @@
 
 from datetime import date
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.defaults import SINGLE_CITY_ID
+from dockflow.operators.ranking import first_per_group
 from dockflow.runtime import materialize, output_folder, run_together, use_all_cores
 from dockflow.sources import stop_files, trip_files
 from dockflow.sources.schemas import RIDE_COLUMNS, SCHEDULE_COLUMNS
@@ -46,34 +46,30 @@ def trip_file_audit(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def ingest_trip_folder(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    city_id: int = SINGLE_CITY_ID,
-    files_per_load: int = 5000,
+    spark: SparkSession, folder: str, output: str | None = None, city_id: int = SINGLE_CITY_ID
 ) -> DataFrame:
     """Load the ride exports under a folder that haven't been loaded yet, and return the rides table.
 
     Rides are stored by the month in which they start. Rejected files and lines go to a quarantine with a
-    reason. Rides, rejections and the list of files are committed together, load by load, so a rerun or a
-    restart loads no file twice. ``city_id=`` and ``file_id=`` labels in a path say whose file it is.
+    reason, as does a file whose id another file already has. Rides, rejections and the list of files are committed
+    together, so a rerun or a restart loads no file twice. ``city_id=`` and ``file_id=`` labels in a path say whose
+    file it is.
     """
     source, store = TextFolder(spark, folder), Store(spark, output_folder(spark, output))
-    file_id = path_label("file_id", "bigint", F.col("file_key"))
-    files = source.files().select("*", file_id, path_label("city_id", "bigint", city_id))
-    # One number for each file in the listing that Spark already holds for the scan.
-    waiting = files.join(store.read(LOADED_FILES), "file_id", "left_anti").groupBy("file_id").agg(F.min("file_key"))
-    for keys in batched((str(key) for _, key in sorted(waiting.collect())), files_per_load):
-        in_batch = f"file_key IN ({', '.join(keys)})"
-        batch = files.where(in_batch)
-        lines = source.lines(batch, trip_files.parse_header, in_batch)
+    labels = path_label("file_id", "bigint", F.col("file_key")), path_label("city_id", "bigint", city_id)
+    seen = store.read(LOADED_FILES)
+    new = materialize(source.files().select("*", *labels).join(seen, "file", "left_anti"))
+    if not new.isEmpty():
+        waiting = materialize(first_per_group(new, ["file_id"], ["file"]).join(seen, "file_id", "left_anti"))
+        lines = source.lines(waiting, trip_files.parse_header, source.modified_since(waiting))
         checked = _keep_checked(trip_files.check_ride_lines(lines))
+        repeated = _rejected_files(new.join(waiting, "file", "left_anti"), "duplicate_file_id")
         with store.update("ride files", str(folder)):
             run_together(
                 spark,
                 partial(store.append, RIDES, checked.where("reason IS NULL")),
-                partial(store.append, QUARANTINE, _rejections(batch, lines, checked)),
-                partial(store.append, LOADED_FILES, batch),
+                partial(store.append, QUARANTINE, _rejections(waiting, lines, checked).union(repeated)),
+                partial(store.append, LOADED_FILES, new),
             )
     return store.read(RIDES)
 
@@ -91,19 +87,30 @@ def load_stop_folder(
     Loading a file again replaces its stops and its quarantined lines. Labels such as ``region=2`` or
     ``plan_date=2021-01-04`` in a path name the schedule; the arguments stand in for missing ones.
     """
-    source, store = TextFolder(spark, folder), Store(spark, output_folder(spark, output))
-    files = stop_files.label_files(source.files(), city_id, region, plan_date)
-    lines = source.lines(files, stop_files.parse_header)
-    checked = _keep_checked(stop_files.check_stop_lines(lines))
+    files, checked, rejected = check_stop_folder(spark, folder, city_id, region, plan_date)
+    store = Store(spark, output_folder(spark, output))
     with store.update("schedule files", str(folder)):
         run_together(
             spark,
             lambda: store.replace_matching(STOPS, files.select("file_id"), stop_files.accepted_stops(checked)),
-            lambda: store.replace_matching(QUARANTINE, files.select("file_id"), _rejections(files, lines, checked)),
+            lambda: store.replace_matching(QUARANTINE, files.select("file_id"), rejected),
         )
     return store.read(STOPS)
 
 
+def check_stop_folder(
+    spark: SparkSession, folder: str, city_id: int, region: int | None, plan_date: date | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The schedule files under a folder, one for each id, their checked lines, and the rows for the quarantine."""
+    source = TextFolder(spark, folder)
+    listed = stop_files.label_files(source.files(), city_id, region, plan_date)
+    files = materialize(first_per_group(listed, ["file_id"], ["file"]))
+    lines = source.lines(files, stop_files.parse_header)
+    checked = _keep_checked(stop_files.check_stop_lines(lines))
+    repeated = _rejected_files(listed.join(files, "file", "left_anti"), "duplicate_file_id")
+    return files, checked, _rejections(files, lines, checked).union(repeated)
+
+
 def _keep_checked(checked: DataFrame) -> DataFrame:
     """Store the checked lines for the writers to share. Only rejected ones still need their text and path."""
     texts = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file", "line")}
@@ -111,6 +118,9 @@ def _keep_checked(checked: DataFrame) -> DataFrame:
 
 
 def _rejections(files: DataFrame, lines: DataFrame, checked: DataFrame) -> DataFrame:
-    headers = lines.where("line_no = 1")
-    empty = files.join(headers, "file_key", "left_anti").selectExpr("file_id", "file", "'empty_file' AS reason")
-    return checked.where("reason IS NOT NULL").select(*QUARANTINE.columns).unionByName(empty, allowMissingColumns=True)
+    empty = files.join(lines.where("line_no = 1"), "file_key", "left_anti")
+    return checked.where("reason IS NOT NULL").select(*QUARANTINE.columns).union(_rejected_files(empty, "empty_file"))
+
+
+def _rejected_files(files: DataFrame, reason: str) -> DataFrame:
+    return files.selectExpr("file_id", "file", "NULL AS line_no", "NULL AS line", f"'{reason}' AS reason")

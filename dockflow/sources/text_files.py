@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,23 +36,34 @@ class TextFolder:
     def __init__(self, spark: SparkSession, path: str, whole_files: bool = False):
         if not filesystem.exists(spark, str(path)):
             raise InputError(f"no files at {path}")
-        self._spark = spark
+        self._spark, self._path = spark, str(path)
         self._scan = spark.read.text(str(path), wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
 
     def files(self) -> DataFrame:
         """The path of every file as ``file``, and its ``file_key``. A scan skips empty files; this doesn't."""
-        paths = pa.table({"file": pa.array(self._scan.inputFiles(), pa.string())})
-        return self._spark.createDataFrame(paths).select("file", _file_key("file"))
+        # The listing that Spark holds for the scan goes straight to the executors, without passing through Python.
+        jvm = self._spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(self._scan._jdf.inputFiles()).toSeq()
+        listing = self._spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+        return materialize(DataFrame(listing.toDF(), self._spark).toDF("file")).select("file", _file_key("file"))
+
+    def modified_since(self, files: DataFrame) -> Column:
+        """A condition that ``files`` meet, and by which a scan skips all older files without opening them."""
+        listing = self._spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
+        times = listing.select(_file_key("_metadata.file_path"), F.unix_micros("modificationTime").alias("modified"))
+        oldest = times.join(files, "file_key", "semi").agg(F.min("modified")).first()[0]
+        return F.col("modified") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
 
     def texts(self) -> DataFrame:
-        return self._scan.select(_file_key("_metadata.file_path"), "_metadata.file_block_start", "value")
+        modified = F.col("_metadata.file_modification_time").alias("modified")
+        return self._scan.select(_file_key("_metadata.file_path"), "_metadata.file_block_start", modified, "value")
 
-    def lines(self, files: DataFrame, parse_header: HeaderParser, only: str = "true") -> DataFrame:
+    def lines(self, files: DataFrame, parse_header: HeaderParser, only: Column | str = "true") -> DataFrame:
         """Each line with its ``line_no`` from 1, its file's ``header`` and its file's columns in ``files``.
 
         A large file is read in blocks by many tasks. Each numbers its own lines, and a table of one row a
-        block supplies the number of lines before it and the header. ``only`` is a condition on ``file_key``;
-        files that don't meet it aren't opened.
+        block supplies the number of lines before it and the header. Files that don't meet ``only``, a condition
+        from ``modified_since``, aren't opened.
         """
         rows = materialize(
             self.texts()

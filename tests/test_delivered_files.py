@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import re
 from datetime import date, datetime
 
@@ -83,16 +84,37 @@ def test_bad_ride_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path)
 
 
 def test_no_ride_file_is_loaded_twice_after_a_stop_or_a_rerun(spark, tmp_path):
-    folder = deliver(tmp_path / "in", {f"file_id={n}.csv": f"{HEADER}\n{RIDE}\n" for n in (1, 2)})
-    output = str(tmp_path / "out")
-    with stop_at(commit=2):
-        files.ingest_trip_folder(spark, folder, output, files_per_load=1)
+    folder, output = deliver(tmp_path / "in", {"file_id=1.csv": f"{HEADER}\n{RIDE}\n"}), str(tmp_path / "out")
+    files.ingest_trip_folder(spark, folder, output)
+    deliver(tmp_path / "in", {"file_id=2.csv": f"{HEADER}\n{RIDE}\n"})
+    os.utime(tmp_path / "in/file_id=2.csv", (0, 86400))
+    with stop_at(commit=1):
+        files.ingest_trip_folder(spark, folder, output)
     assert tuples(Store(spark, output).read(files.RIDES), "file_id") == [(1,)]
     deliver(tmp_path / "in", {"file_id=3.csv": f"{HEADER}\n{RIDE}\n"})
     for _ in range(2):
         assert tuples(files.ingest_trip_folder(spark, folder, output), "file_id") == [(1,), (2,), (3,)]
 
 
+def test_a_second_file_with_the_same_id_is_quarantined_once(spark, tmp_path):
+    text, output = f"{HEADER}\n{RIDE}\n", str(tmp_path / "out")
+    folder = deliver(tmp_path / "in", {"file_id=7/a.csv": text, "file_id=7/b.csv": text + RIDE})
+    files.ingest_trip_folder(spark, folder, output)
+    deliver(tmp_path / "in", {"file_id=7/c.csv": text})
+    assert tuples(files.ingest_trip_folder(spark, folder, output), "file_id", "line_no") == [(7, 2)]
+    rejected = tuples(Store(spark, output).read(files.QUARANTINE), "file", "reason")
+    assert [(file[-5:], reason) for file, reason in rejected] == [(f"{n}.csv", "duplicate_file_id") for n in "bc"]
+
+
+def test_files_older_than_all_that_wait_are_not_opened(spark, tmp_path):
+    # The old file only pretends to be compressed, so opening it would fail.
+    deliver(tmp_path, {"old.csv.gz": "plain", "new.csv": "a"})
+    os.utime(tmp_path / "old.csv.gz", (0, 86400))
+    folder = TextFolder(spark, str(tmp_path))
+    waiting = folder.files().where("file LIKE '%new.csv'")
+    assert tuples(folder.lines(waiting, lambda header: header, folder.modified_since(waiting)), "line") == [("a",)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
@@ -204,3 +226,9 @@ def test_router_answers_are_read_from_json_files(spark, tmp_path):
     assert tuples(parsed) == [(1, "ok", "Ok", 5.0, 1.5, [0]), (2, "invalid", *[None] * 4), (3, "no_body", *[None] * 4)]
     failures = spark.read.json(str(tmp_path / "failed_answers"))
     assert tuples(failures, "status", "body") == [("invalid", texts["2.json"]), ("no_body", None)]
+
+
+def test_text_after_an_answer_spoils_it_but_a_repeated_extra_key_does_not(spark, tmp_path):
+    good = '{"code": "Ok", "routes": [{"distance": 5, "duration": 2}], "note": 1'
+    folder = deliver(tmp_path, {"1.json": good + '},"end"] junk', "2.json": good + ', "note": 2}'})
+    assert tuples(parse_router_folder(spark.newSession(), folder), "response_id", "status") == [(1, "invalid"), (2, "ok")]
