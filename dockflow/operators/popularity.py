@@ -9,7 +9,7 @@ from dockflow.defaults import HOTSPOTS
 from dockflow.functions.clock import week_start
 from dockflow.functions.coordinates import coordinate_pair
 from dockflow.operators import CITY, CITY_WEEK
-from dockflow.operators.ranking import top_k, with_position
+from dockflow.operators.ranking import Order, top_k, with_position
 from dockflow.operators.trips import COORDINATES, STATION_IDS, having, round_coordinates, timed_ends
 from dockflow.runtime import materialize
 
@@ -58,9 +58,14 @@ def arrival_counts(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
     return _report(trips, "end", by)
 
 
+def report_orders(keys: Sequence[str]) -> dict[str, Order]:
+    """``key_position`` is in key order, and ``count_position`` busiest first with ties in key order."""
+    return {"key_position": keys, "count_position": [F.desc("trips"), *keys]}
+
+
 def rank_by_count(counts: DataFrame, keys: Sequence[str], by: Sequence[str] = CITY) -> DataFrame:
-    """Add ``key_position``, in key order, and ``count_position``, busiest first with ties in key order."""
-    return with_position(counts, by, key_position=keys, count_position=[F.desc("trips"), *keys])
+    """Number each group's counts in both ``report_orders``."""
+    return with_position(counts, by, **report_orders(keys))
 
 
 def daily_paths(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
@@ -76,9 +81,9 @@ def under_periods(daily: DataFrame, periods: Sequence[str] = ("day", "week")) ->
     return daily.select("*", listed.alias(*PERIOD))
 
 
-def hour_hotspots(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
+def hour_hotspots(trips: DataFrame, by: Sequence[str] = CITY, hour: int | None = None) -> DataFrame:
     """Pickups and drop-offs per hour of the day and place: a station's id, name and ``lon,lat``."""
-    ends = having(timed_ends(round_coordinates(trips)), "station_name")
+    ends = having(timed_ends(round_coordinates(trips), hour), "station_name")
     counts = count_trips(ends, [*by, "side", "hour", "station_id", "station_name", "longitude", "latitude"])
     return counts.withColumn("coordinates", coordinate_pair("longitude", "latitude")).drop("longitude", "latitude")
 

@@ -11,6 +11,13 @@ from dockflow.functions import units
 from dockflow.functions.clock import week_start
 from dockflow.operators import CITY_WEEK, SCHEDULE
 
+_PRICE_CEILING = 1000
+
+
+def check_fuel_price(price: float) -> None:
+    if not (isinstance(price, int | float) and 0 < price < _PRICE_CEILING):
+        raise ValueError(f"the fuel price must be above 0 and below {_PRICE_CEILING}, not {price!r}")
+
 
 def price_routes(
     routes: DataFrame, fuel_price: Column | float, litres_per_100_km: float = LITRES_PER_100_KM
@@ -51,14 +58,14 @@ def with_fuel_price(rows: DataFrame, fuel_prices: DataFrame, day: str = "plan_da
     return rows.join(calendar.select(day, carried.alias("price")), day, "left")
 
 
-def shift_totals(wage: float = HOURLY_WAGE) -> list[Column]:
+def shift_totals(wage: float = HOURLY_WAGE, paid_hours: str = "count(*)") -> list[Column]:
     """Aggregates over priced hourly routes. Every scheduled hour is paid, however short its drive."""
     return [
         F.expr("min(t) AS first_hour"),
         F.expr("max(t) AS last_hour"),
         F.expr("count(*) AS working_hours"),
         F.expr("count_if(km IS NULL) AS unanswered_hours"),
-        units.pay(F.count("*"), wage).alias("pay"),
+        units.pay(F.expr(paid_hours), wage).alias("pay"),
         F.expr("coalesce(sum(km), 0) AS total_km"),
         F.expr("coalesce(sum(fuel_cost), 0) AS total_fuel_cost"),
     ]
@@ -69,9 +76,11 @@ def shift_summary(routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str
     return routes.groupBy(*by).agg(*shift_totals(wage))
 
 
-def shift_summary_at_price(routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str] = SCHEDULE) -> DataFrame:
+def shift_summary_at_price(
+    routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str] = SCHEDULE, paid_hours: str = "count(*)"
+) -> DataFrame:
     """The summary of shifts that each have their own ``price``. Without one, fuel is unknown rather than free."""
-    summary = shift_summary(routes, wage, [*by, "price"])
+    summary = routes.groupBy(*by, "price").agg(*shift_totals(wage, paid_hours))
     return summary.withColumn("total_fuel_cost", F.expr("if(price IS NULL, NULL, total_fuel_cost)"))
 
 

@@ -77,6 +77,11 @@ def filter_day(trips: DataFrame, day: int | None, month: int | None = None, year
     return trips if day is None else trips.where(clock.on_day("started_at", day, month, year))
 
 
+def filter_period(trips: DataFrame, week: int | None, iso_year: int | None, day: int | None) -> DataFrame:
+    """Rides that start in an ISO week and on a day of the month, as far as those are given."""
+    return filter_day(filter_week(trips, week, iso_year), day)
+
+
 def filter_hour(trips: DataFrame, hour: int, side: str) -> DataFrame:
     """Rides picked up (``start``) or dropped off (``end``) in an hour of the day."""
     return trips.where(clock.in_hour(SIDES[side], hour))
@@ -115,9 +120,10 @@ def docked_ends(trips: DataFrame) -> DataFrame:
     return having(trip_ends(trips), "station_id")
 
 
-def timed_ends(trips: DataFrame) -> DataFrame:
-    """The ride ends that have a station id and a time."""
-    return having(trip_ends(trips), "station_id", "seen_at")
+def timed_ends(trips: DataFrame, hour: int | None = None) -> DataFrame:
+    """The ride ends that have a station id and a time, in one hour of the day if that is given."""
+    ends = having(trip_ends(trips), "station_id", "seen_at")
+    return ends if hour is None else ends.where(clock.in_hour("seen_at", hour))
 
 
 def latest_versions(trips: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.operators import documents
 from dockflow.operators.flow import station_flow
 from dockflow.plans.demand.flow import regional_net_flow, weekly_trips
-from dockflow.runtime import output_folder
+from dockflow.runtime import materialize, output_folder
 from dockflow.sources.documents import DocumentSet
+from dockflow.sources.sinks import Scope
 from dockflow.sources.tables import Data
 
 STATION_FLOW = DocumentSet("station_flow", ("week_start", "city_id"))
@@ -30,8 +31,9 @@ def station_flow_export(
 
     Documents go to ``station_flow/week_start=DATE/city_id=ID``. Running one week replaces only that week.
     """
-    written = STATION_FLOW.write(station_flow_documents(spark, data, week, year), output_folder(spark, output))
-    return written.drop("items")
+    rows = materialize(station_flow_documents(spark, data, week, year))
+    STATION_FLOW.replace(rows, output_folder(spark, output), Scope(week, year))
+    return rows.drop("items")
 
 
 def regional_demand_export(
@@ -47,5 +49,6 @@ def regional_demand_export(
     Documents go to ``regional_demand/week_start=DATE/city_id=ID/region=N``. Running one week or region
     replaces only that week or region.
     """
-    rows = regional_demand_documents(spark, data, week, year, region)
-    return REGIONAL_DEMAND.write(rows, output_folder(spark, output), one_region=region is not None).drop("items")
+    rows = materialize(regional_demand_documents(spark, data, week, year, region))
+    REGIONAL_DEMAND.replace(rows, output_folder(spark, output), Scope(week, year, {"region": region}))
+    return rows.drop("items")

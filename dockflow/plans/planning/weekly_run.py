@@ -13,11 +13,13 @@ from dockflow.defaults import FUEL_PRICE
 from dockflow.functions.clock import in_week
 from dockflow.operators.documents import route_report_documents
 from dockflow.operators.regions import NO_REGION
+from dockflow.operators.shifts import check_fuel_price
 from dockflow.plans.demand import exports
 from dockflow.plans.routing import vans
-from dockflow.runtime import output_folder, run_together
+from dockflow.runtime import materialize, output_folder, run_together
 from dockflow.sources import filesystem
 from dockflow.sources.documents import DocumentSet
+from dockflow.sources.sinks import Scope
 from dockflow.sources.store import Store, Table
 from dockflow.sources.tables import Data, load, table_path
 
@@ -28,8 +30,6 @@ JOBS = {
     "van_routes": (vans.ROUTE_REPORTS, ("van_stops", "stations", "router_responses")),
 }
 
-_PRICE_CEILING = 1000
-
 LISTING = Table(
     "documents",
     {
@@ -51,8 +51,7 @@ class _Options:
     region: int | None
 
     def __post_init__(self) -> None:
-        if not (isinstance(self.fuel_price, int | float) and 0 < self.fuel_price < _PRICE_CEILING):
-            raise ValueError(f"the fuel price must be above 0 and below {_PRICE_CEILING}, not {self.fuel_price!r}")
+        check_fuel_price(self.fuel_price)
         if not all(isinstance(number, int | None) for number in (self.week, self.year, self.region)):
             raise ValueError("week, year and region must be whole numbers")
         if self.week is not None and not 1 <= self.week <= 53:
@@ -104,7 +103,8 @@ def _run_job(
     record = Store(spark, f"{folder}/record/{job}")
     version = json.dumps({**asdict(options), **{table: fingerprints[table] for table in tables}})
     if not record.has_applied(job, version):
-        written = documents.write(_documents(spark, data, job, options), folder, options.one_region(documents))
+        written = materialize(_documents(spark, data, job, options))
+        documents.replace(written, folder, Scope(options.week, options.year, {"region": options.region}))
         with record.update(job, version):
             earlier = record.read(LISTING).where(~options.covers(documents))
             record.replace(LISTING, earlier.union(_listed(written, job, documents, folder)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.defaults import HOTSPOTS
 from dockflow.operators import CITY_WEEK, popularity, sketches
-from dockflow.operators.trips import STATION_IDS
+from dockflow.operators.trips import STATION_IDS, filter_period
 from dockflow.plans.demand.flow import weekly_trips
 from dockflow.sources.tables import Data, load
 
@@ -27,14 +27,23 @@ def arrival_counts(spark: SparkSession, data: Data, week: int | None = None, yea
     return popularity.arrival_counts(weekly_trips(spark, data, week, year), CITY_WEEK)
 
 
-def top_hotspots(spark: SparkSession, data: Data, k: int = HOTSPOTS) -> DataFrame:
+def top_hotspots(
+    spark: SparkSession,
+    data: Data,
+    k: int = HOTSPOTS,
+    hour: int | None = None,
+    week: int | None = None,
+    year: int | None = None,
+    day: int | None = None,
+) -> DataFrame:
     """List each city's busiest pickup and drop-off places in each hour of the day.
 
     A place is a station id with one spelling and one rounded position. ``position`` counts from 0, and ties go to
-    the smaller id.
+    the smaller id. The rides can be narrowed to an ISO week or a day of the month, and the lists to one hour.
     """
     place = ("station_id", "station_name", "coordinates")
-    top = popularity.top_hotspots(popularity.hour_hotspots(load(spark, data, "trips")), HOTSPOT_LIST, place, k)
+    counts = popularity.hour_hotspots(filter_period(load(spark, data, "trips"), week, year, day), hour=hour)
+    top = popularity.top_hotspots(counts, HOTSPOT_LIST, place, k)
     return top.select(*HOTSPOT_LIST, "position", *place, "trips")
 
 

@@ -1,11 +1,15 @@
-WITH hotspots AS (
+WITH places AS (
+    SELECT city_id, station_id, first(coordinates ORDER BY n DESC, latitude, longitude) AS coordinates
+    FROM (SELECT city_id, station_id, coordinates, latitude, longitude, count(*) AS n FROM ends GROUP BY ALL)
+    WHERE abs(latitude) + abs(longitude) > 0
+    GROUP BY ALL
+),
+hotspots AS (
     SELECT city_id, side, hour, coordinates,
-           row_number() OVER (
-               PARTITION BY city_id, side, hour ORDER BY count(*) DESC, station_id, station_name, coordinates
-           ) AS n
-    FROM timed_ends
-    WHERE station_name IS NOT NULL
-    GROUP BY city_id, side, hour, station_id, station_name, coordinates
+           row_number() OVER (PARTITION BY city_id, side, hour ORDER BY count(*) DESC, station_id) AS n
+    FROM (SELECT city_id, side, hour, station_id FROM timed_ends)
+    JOIN places USING (city_id, station_id)
+    GROUP BY city_id, side, hour, station_id, coordinates
 )
 SELECT *, '/trip/v1/driving/' || waypoints || '?source=first' AS request
 FROM (
@@ -13,6 +17,6 @@ FROM (
            any_value(depot_lon_lat) || ';' || string_agg(coordinates, ';' ORDER BY n) AS waypoints
     FROM hotspots
     JOIN depots USING (city_id)
-    WHERE n <= 10 AND NOT contains(coordinates, 'nan')
+    WHERE n <= 10
     GROUP BY ALL
 )

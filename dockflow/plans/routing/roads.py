@@ -1,6 +1,7 @@
 """Road distances and times between stations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.defaults import DETOUR_FACTOR, VAN_SPEED_KMH
 from dockflow.operators import CITY_WEEK, costs, drive_times
@@ -11,7 +12,7 @@ from dockflow.operators.stops import filter_slot
 from dockflow.operators.trips import filter_day, round_coordinates
 from dockflow.plans.demand.flow import weekly_trips
 from dockflow.runtime import materialize
-from dockflow.sources.sinks import RunOutput
+from dockflow.sources.sinks import RunOutput, Scope
 from dockflow.sources.tables import Data, load, load_all
 
 
@@ -25,11 +26,13 @@ def path_distances(
 ) -> DataFrame:
     """Give each path ridden in a week its number of rides and its road distance, and write them with their keys.
 
-    ``day`` counts only the rides that start on that day of the month.
+    ``day`` counts only the rides that start on that day of the month. Tables go under ``day=N``, or ``day=all``,
+    and then the week, so that a narrowed run replaces only its own.
     """
     paths = path_counts(round_coordinates(filter_day(weekly_trips(spark, data, week, year), day)), CITY_WEEK)
     distances = materialize(costs.with_road_distance(paths, load(spark, data, "road_legs")))
-    RunOutput.at(spark, output).csv("path_distances", distances)
+    run = RunOutput.at(spark, output).narrowed(Scope(week, year, {"day": day or "all"}), "day", "week_start")
+    run.csv("path_distances", distances.withColumn("day", F.lit(day or "all")))
     return distances
 
 

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from dockflow.defaults import HOTSPOTS
 from dockflow.functions.coordinates import coordinate_pair
 from dockflow.functions.router import route_request, waypoints
-from dockflow.operators import SCHEDULE_HOUR, answers
+from dockflow.operators import CITY, SCHEDULE_HOUR, answers
+from dockflow.operators.flow import station_flow
 from dockflow.operators.pairs import station_pairs
-from dockflow.operators.popularity import count_trips
-from dockflow.operators.stations import station_entries, station_names
+from dockflow.operators.popularity import count_trips, top_hotspots
+from dockflow.operators.stations import station_entries, station_names, usable_positions
 from dockflow.operators.stops import filter_slot, locate_stops, waypoint_lists
-from dockflow.operators.trips import COORDINATES, SIDES, having, round_coordinates
-from dockflow.plans.popularity.counts import HOTSPOT_LIST, top_hotspots
+from dockflow.operators.trips import COORDINATES, SIDES, filter_period, having, round_coordinates, timed_ends
+from dockflow.plans.popularity.counts import HOTSPOT_LIST
 from dockflow.runtime import materialize, use_all_cores
 from dockflow.sources.router_files import read_router_files
-from dockflow.sources.sinks import RunOutput
+from dockflow.sources.sinks import RunOutput, Scope
 from dockflow.sources.tables import Data, load, load_all
 
 
@@ -24,9 +25,15 @@ def load_responses(spark: SparkSession, data: Data) -> DataFrame:
     return use_all_cores(load(spark, data, "router_responses"), "response_id")
 
 
-def _publish(name: str, requests: DataFrame, output: str | None) -> DataFrame:
-    requests = materialize(requests)
-    RunOutput.at(requests.sparkSession, output).csv(name, requests)
+def _publish(name: str, requests: DataFrame, output: str | None, **options: int | None) -> DataFrame:
+    """Write requests. Those of a job with options go under ``selection=``, so that other selections stay."""
+    requests = written = materialize(requests)
+    run = RunOutput.at(requests.sparkSession, output)
+    if options:
+        selection = "-".join(f"{key}{value}" for key, value in options.items() if value is not None) or "all"
+        run = run.narrowed(Scope(values={"selection": selection}), "selection")
+        written = requests.withColumn("selection", F.lit(selection))
+    run.csv(name, written)
     return requests
 
 
@@ -43,25 +50,51 @@ def hourly_route_requests(spark: SparkSession, data: Data, output: str | None =
 
 
 def hotspot_tour_requests(
-    spark: SparkSession, data: Data, output: str | None = None, base_url: str = "", k: int = HOTSPOTS
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    base_url: str = "",
+    k: int = HOTSPOTS,
+    hour: int | None = None,
+    week: int | None = None,
+    year: int | None = None,
+    day: int | None = None,
 ) -> DataFrame:
-    """Write a closed-tour request through the located hotspots of each city, side and hour, busiest first."""
-    located = top_hotspots(spark, data, k).where("coordinates NOT LIKE '%nan%'")
-    lists = waypoint_lists(located, load(spark, data, "cities"), HOTSPOT_LIST, ["position"])
+    """Write a closed-tour request through the busiest stations of each city, side and hour, busiest first.
+
+    Stations are counted by id, whatever their spelling, and stand where most of the rides put them. One that the
+    rides never place, or only at 0,0, makes way for the next. The rides can be narrowed to an ISO week or a day of
+    the month, and the requests to one hour.
+    """
+    trips, station = filter_period(load(spark, data, "trips"), week, year, day), [*CITY, "station_id"]
+    counts = count_trips(timed_ends(trips, hour), [*HOTSPOT_LIST, "station_id"])
+    top = top_hotspots(counts.join(usable_positions(station_flow(trips, CITY)), station), HOTSPOT_LIST, k=k)
+    stops = top.withColumn("coordinates", coordinate_pair("longitude", "latitude"))
+    lists = waypoint_lists(stops, load(spark, data, "cities"), HOTSPOT_LIST, ["position"])
     requests = lists.withColumn("request", route_request("closed_tour", "waypoints", base_url))
-    return _publish("hotspot_requests", requests, output)
+    return _publish("hotspot_requests", requests, output, year=year, week=week, day=day, hour=hour)
 
 
-def path_route_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:
+def path_route_requests(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    base_url: str = "",
+    week: int | None = None,
+    year: int | None = None,
+    day: int | None = None,
+) -> DataFrame:
     """Write one single-leg request for each distinct pair of positions ridden, so that none is asked twice.
 
     Positions are rounded to five decimals. The two directions are different requests, and ``trips`` says how many
-    rides wait on each.
+    rides wait on each. The rides can be narrowed to an ISO week or a day of the month.
     """
-    paths = count_trips(round_coordinates(having(load(spark, data, "trips"), *COORDINATES)), COORDINATES)
+    trips = filter_period(load(spark, data, "trips"), week, year, day)
+    paths = count_trips(round_coordinates(having(trips, *COORDINATES)), COORDINATES)
     ends = (coordinate_pair(f"{side}_station_longitude", f"{side}_station_latitude") for side in SIDES)
     request = route_request("single_leg", waypoints(*ends), base_url)
-    return _publish("path_requests", paths.select(request.alias("request"), "trips"), output)
+    requests = paths.select(request.alias("request"), "trips")
+    return _publish("path_requests", requests, output, year=year, week=week, day=day)
 
 
 def pending_pair_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:

@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.defaults import HOTSPOTS
-from dockflow.functions.clock import in_hour
 from dockflow.operators import CITY, pairs, routes, stations
 from dockflow.operators.costs import drivable_legs
 from dockflow.operators.popularity import count_trips, top_hotspots
-from dockflow.operators.trips import filter_day, filter_week, timed_ends
+from dockflow.operators.trips import filter_period, timed_ends
 from dockflow.plans.popularity.counts import HOTSPOT_LIST
 from dockflow.plans.stations.dictionary import write_dictionary
 from dockflow.runtime import materialize, run_together
@@ -17,6 +16,7 @@ from dockflow.sources.sinks import RunOutput
 from dockflow.sources.tables import Data, load_all
 
 _PAIR = ("city_id", "pair_id")
+_TOUR = (*_PAIR, "a_id", "b_id", "km", "minutes", "a_position", "b_position")
 
 
 def station_pair_tours(
@@ -34,15 +34,14 @@ def station_pair_tours(
     paired = pairs.station_pairs(
         pairs.with_depot_legs(stations.usual_coordinates(places), cities, legs), CITY, ["coordinates", "station_id"]
     )
-    tours = materialize(pairs.pair_tours(paired, legs))
-    run = RunOutput.at(spark, output, run_date)
-    result = tours.select(*_PAIR, "a_id", "b_id", "km", "minutes", "a_position", "b_position")
-    coordinates = tours.selectExpr(*_PAIR, "a.coordinates AS a_coordinates", "b.coordinates AS b_coordinates")
+    coordinates = ("a.coordinates AS a_coordinates", "b.coordinates AS b_coordinates")
+    tours = materialize(pairs.pair_tours(paired, legs).selectExpr(*_TOUR, *coordinates).repartitionByRange(*_PAIR))
+    run, result = RunOutput.at(spark, output, run_date), tours.select(*_TOUR)
     run_together(
         spark,
         lambda: write_dictionary(run, stations.number_dictionary(stations.dictionary_rows(places))),
         lambda: run.csv("pair_ids", tours.select(*_PAIR, "a_id", "b_id"), _PAIR, header=False),
-        lambda: run.csv("pair_coordinates", coordinates, _PAIR, header=False),
+        lambda: run.csv("pair_coordinates", tours.select(*_PAIR, "a_coordinates", "b_coordinates"), _PAIR, header=False),
         lambda: run.csv("pair_tours", result, _PAIR),
     )
     return result
@@ -74,7 +73,6 @@ def hotspot_tours(
     The rides that count can be narrowed to an ISO week or a day of the month, and the tours to one hour.
     """
     trips, cities, road_legs = load_all(spark, data, "trips", "cities", "road_legs")
-    ends = timed_ends(filter_day(filter_week(trips, week, year), day))
-    counts = count_trips(ends if hour is None else ends.where(in_hour("seen_at", hour)), [*HOTSPOT_LIST, "station_id"])
+    counts = count_trips(timed_ends(filter_period(trips, week, year, day), hour), [*HOTSPOT_LIST, "station_id"])
     tours = routes.closed_tours(top_hotspots(counts, HOTSPOT_LIST, k=k).join(cities, "city_id"), HOTSPOT_LIST)
     return routes.plan_routes(tours, drivable_legs(road_legs), HOTSPOT_LIST).drop("is_exact")

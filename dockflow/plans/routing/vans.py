@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.defaults import FUEL_PRICE, HOURLY_WAGE
+from dockflow.functions.clock import week_start
 from dockflow.operators import SCHEDULE, SCHEDULE_HOUR, routes, shifts, stops
 from dockflow.operators.answers import answered_visits, hourly_answers
 from dockflow.operators.costs import drivable_legs
@@ -15,7 +16,7 @@ from dockflow.plans.demand.flow import hourly_net_flow, weekly_trips
 from dockflow.plans.routing.router import load_responses
 from dockflow.runtime import materialize, run_together
 from dockflow.sources.documents import DocumentSet
-from dockflow.sources.sinks import RunOutput
+from dockflow.sources.sinks import RunOutput, Scope
 from dockflow.sources.tables import Data, load, load_all
 
 ROUTE_REPORTS = DocumentSet("van_routes", ("plan_date", "city_id", "region"))
@@ -47,7 +48,7 @@ def hourly_van_routes(
     their station names, each shift's totals, and the stops that were set aside with the reason.
     """
     van_stops, stations, cities, road_legs = load_all(spark, data, "van_stops", "stations", "cities", "road_legs")
-    checked = stops.check_stops(van_stops, stations, cities)
+    checked = materialize(stops.check_stops(van_stops, stations, cities))
     planned = routes.plan_routes(routes.open_routes(checked.where("reason IS NULL")), drivable_legs(road_legs))
     priced = materialize(shifts.price_routes(planned, fuel_price).drop("distance_m", "duration_s"))
     names = routes.itineraries(routes.planned_visits(priced), station_names(stations))
@@ -98,14 +99,16 @@ def van_route_report(
     """Write the crews' report of each shift from the router's answers: a line an hour, then the totals.
 
     Reports go to ``van_routes/plan_date=DATE/city_id=ID/region=N``. Hours without a usable answer are listed
-    in ``unanswered_hours``, so that they can be asked again.
+    in ``unanswered_hours``, by week and region, so that they can be asked again. Running one week or region
+    replaces only that week or region.
     """
     report = materialize(answered_hours(spark, data, fuel_price, week, year, region))
-    run = RunOutput.at(spark, output)
+    run = RunOutput.at(spark, output).narrowed(Scope(week, year, {"region": region}), "week_start", "region")
+    unanswered = report.where("itinerary IS NULL").select(*SCHEDULE_HOUR, "stops")
     run_together(
         spark,
-        lambda: ROUTE_REPORTS.write(route_report_documents(report, wage), run.folder, one_region=region is not None),
-        lambda: run.csv("unanswered_hours", report.where("itinerary IS NULL").select(*SCHEDULE_HOUR, "stops")),
+        lambda: ROUTE_REPORTS.replace(route_report_documents(report, wage), run.folder, run.scope),
+        lambda: run.csv("unanswered_hours", unanswered.withColumn("week_start", week_start("plan_date"))),
     )
     return shifts.decimals_as_doubles(report)
 

@@ -20,7 +20,8 @@ def station_dictionary(spark: SparkSession, data: Data, output: str | None = Non
 
 
 def write_dictionary(run: RunOutput, dictionary: DataFrame) -> None:
-    run.csv("station_dictionary", dictionary, order=["city_id", "position"])
+    order = ["city_id", "position"]
+    run.csv("station_dictionary", dictionary.repartitionByRange(*order), order)
 
 
 def reconcile_stations(spark: SparkSession, data: Data) -> DataFrame:

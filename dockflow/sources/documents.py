@@ -11,38 +11,43 @@ from pyspark.sql import functions as F
 
 from dockflow.runtime import materialize, spread
 from dockflow.sources import filesystem
-from dockflow.sources.sinks import partition_writer
+from dockflow.sources.sinks import Scope, partition_writer
 
 FILE_NAME = "document.txt"
 
 
 @dataclass(frozen=True)
 class DocumentSet:
-    """Documents that are each the one file in ``FOLDER/NAME/key=value/...``. The first key is their period."""
+    """Documents that are each the one file in ``FOLDER/NAME/key=value/...``."""
 
     name: str
     keys: tuple[str, ...]
 
-    def write(self, documents: DataFrame, folder: str, one_region: bool = False) -> DataFrame:
-        """Write the ``document`` column, and return the rows as they were written.
+    def replace(self, documents: DataFrame, folder: str, scope: Scope) -> None:
+        """Write the documents of a run, whose first key is their period. They may be computed more than once.
 
-        A run covers whole periods, or one region of them. An earlier document of that scope which has no
-        successor is left blank, so that nobody plans from stale figures.
+        An earlier document in the run's ``scope`` that has no successor is left blank, so that nobody plans from
+        stale figures. Only the periods in the scope are looked into.
         """
         spark, path, keys = documents.sparkSession, f"{folder}/{self.name}", list(self.keys)
-        documents = materialize(documents)
         texts = documents.select(*keys, "document")
-        if filesystem.exists(spark, f"{path}/{keys[0]}=*"):
-            earlier = spark.read.schema(texts.schema).text(path, wholetext=True)
-            scope = texts.select(keys[0], *(["region"] if one_region else [])).distinct()
-            stale = earlier.join(scope, scope.columns, "left_semi").join(texts, keys, "left_anti")
+        if periods := list(scope.partitions(spark, path, keys[:1])):
+            earlier = spark.read.schema(texts.schema).option("basePath", path).text(periods, wholetext=True)
+            for key, value in scope.values.items():
+                if key in keys and value is not None:
+                    earlier = earlier.where(F.col(key) == value)
+            stale = earlier.select(*keys).join(texts, keys, "left_anti")
             texts = texts.unionByName(materialize(stale.withColumn("document", F.lit(""))))
-        if mount := filesystem.mounted_uri(spark, path):
+        self.write(texts, folder)
+
+    def write(self, texts: DataFrame, folder: str) -> None:
+        """Write rows of keys and ``document``, leaving all other documents as they are."""
+        path = f"{folder}/{self.name}"
+        if filesystem.mounted_uri(texts.sparkSession, path):
             name = F.concat_ws("/", *self._key_folders(), F.lit(FILE_NAME))
-            write_files(texts.select(name.alias("name"), F.concat("document", F.lit("\n")).alias("text")), mount)
+            write_files(texts.select(name.alias("name"), F.concat("document", F.lit("\n")).alias("text")), path)
         else:
-            partition_writer(spread(texts, *keys), keys).text(path)
-        return documents
+            partition_writer(spread(texts, *self.keys), self.keys).text(path)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The written documents with their keys. Filter on the keys to open only the files wanted."""
@@ -58,16 +63,20 @@ class DocumentSet:
         return [F.expr(f"concat('{key}=', {key})") for key in self.keys]
 
 
-def write_files(files: DataFrame, folder_uri: str) -> None:
-    """Have the tasks write each ``text`` to the file ``name`` under a shared folder.
+def write_files(files: DataFrame, folder: str) -> None:
+    """Have the tasks write each ``text`` to the file ``name`` under a folder that all machines mount.
 
     Spark's own commit moves partitions into place one after another, which takes far longer than the job when
     each is one small file. Here every task renames its own finished files, so a file is never seen half
-    written, and a task that is repeated just writes the same text again.
+    written, and a task that is repeated just writes the same text again. A task that can't see a marker
+    which the application has just put in the folder is on a disk of its own, and fails instead of writing there.
     """
+    folder_uri, marker = filesystem.mounted_uri(files.sparkSession, folder), f"_writing-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(folder_uri)
+        if not storage.get_file_info(f"{root}/{marker}").is_file:
+            raise OSError(f"{root} is not the same folder on every machine")
         for batch in batches:
             for file in batch.to_pylist():
                 path = f"{root}/{file['name']}"
@@ -79,4 +88,9 @@ def write_files(files: DataFrame, folder_uri: str) -> None:
                 storage.move(draft, path)
             yield batch.select(["name"])
 
-    spread(files, "name").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    filesystem.create_text(files.sparkSession, f"{folder}/{marker}", "")
+    try:
+        spread(files, "name").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    finally:
+        mount, own_marker = filesystem.locate(files.sparkSession, f"{folder}/{marker}")
+        mount.delete(own_marker, False)

@@ -4,11 +4,12 @@ No writer clears the folder it is given. Spark stages the new files and then swa
 were written, so a rerun replaces its own week, period or run date and a failed run changes nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,40 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_DATES_OF_A_WEEK = ("week_start", "plan_date")
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The part of an output that a run was asked for, and replaces even where it finds no rows.
+
+    That is an ISO week, of one year or of any, and values of other partition keys. None stands for all.
+    """
+
+    week: int | None = None
+    year: int | None = None
+    values: Mapping[str, object] = field(default_factory=dict)
+
+    def covers(self, key: str, value: str) -> bool:
+        if key in _DATES_OF_A_WEEK:
+            year, week, _ = date.fromisoformat(value).isocalendar()
+            return self.week in (None, week) and self.year in (None, year)
+        return self.values.get(key) is None or str(self.values[key]) == value
+
+    def partitions(self, spark: SparkSession, path: str, keys: Sequence[str]) -> dict[str, dict[str, str]]:
+        """The existing ``key=value`` folders that it covers, with their values. Others aren't looked into."""
+        found = {path: {}}
+        for key in keys:
+            found = {
+                f"{folder}/{name}": {**values, key: name.removeprefix(f"{key}=")}
+                for folder, values in found.items()
+                for name in filesystem.names_matching(spark, f"{folder}/{key}=*")
+                if self.covers(key, name.removeprefix(f"{key}="))
+            }
+        return found
+
+
+EVERYTHING = Scope()
 
 
 def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -35,14 +70,33 @@ def write_csv(
 ) -> None:
     """Write CSV that keeps text exactly. Without ``partition_by`` the path must be new.
 
-    With ``order``, a partition's files hold its rows in that order when read by file name. The sort is by
-    ranges, so a large city or period is written by many tasks.
+    ``order`` sorts each task's rows. If they are partitioned by ranges of it, a partition's files hold its rows in
+    that order when read by file name, and several tables can be written from one such layout.
     """
     if order:
-        rows = rows.orderBy(*partition_by, *order)
+        rows = rows.sortWithinPartitions(*partition_by, *order)
     partition_writer(rows, partition_by).options(**_CSV_OPTIONS).csv(path, header=header)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str, keys: Sequence[str], scope: Scope, line_if_empty: str) -> Iterator[None]:
+    """After a write, empty the partitions in ``scope`` that it left standing because it had no rows for them."""
+
+    def last_file(folder: str) -> str | None:
+        return filesystem.last_name_matching(spark, f"{folder}/part-*")
+
+    covered = scope.partitions(spark, path, keys)
+    before = {folder: last_file(folder) for folder in covered}
+    yield
+    stale = [values for folder, values in covered.items() if last_file(folder) == before[folder]]
+    named = {key: str(scope.values[key]) for key in keys if scope.values.get(key) is not None}
+    if len(named) == len(keys) and not scope.partitions(spark, path, keys):
+        stale.append(named)
+    if stale:
+        lines = spark.createDataFrame(pa.Table.from_pylist(stale)).withColumn("line", F.lit(line_if_empty))
+        partition_writer(lines, keys).text(path)
+
+
 @dataclass(frozen=True)
 class RunOutput:
     """The result tables of one run, each under ``FOLDER/NAME/run_date=DATE``. Earlier dates are kept."""
@@ -50,32 +104,34 @@ class RunOutput:
     spark: SparkSession
     folder: str
     run_date: date
+    keys: tuple[str, ...] = ("run_date",)
+    scope: Scope = EVERYTHING
 
     @classmethod
     def at(cls, spark: SparkSession, output: str | None, run_date: date | None = None) -> "RunOutput":
         return cls(spark, output_folder(spark, output), run_date or date.today())
 
+    def narrowed(self, scope: Scope, *keys: str) -> "RunOutput":
+        """Partition also by the keys to which the run can be narrowed, so that the day's other results stay."""
+        return replace(self, keys=(*self.keys, *keys), scope=scope)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}/run_date={self.run_date}"
 
     def csv(self, name: str, rows: DataFrame, order: Sequence[str] = (), header: bool = True) -> None:
-        with self._replacing(name, ",".join(rows.columns) if header else "") as table:
-            write_csv(self._dated(rows), table, ["run_date"], order, header)
+        with self._replacing(name, ",".join(rows.drop(*self.keys).columns) if header else "") as table:
+            write_csv(self._dated(rows), table, self.keys, order, header)
 
     def json(self, name: str, rows: DataFrame) -> None:
         """One JSON object per line, for rows with lists or with text that spans lines."""
         with self._replacing(name, "") as table:
-            partition_writer(self._dated(rows), ["run_date"]).json(table, ignoreNullFields=False)
+            partition_writer(self._dated(rows), self.keys).json(table, ignoreNullFields=False)
 
     @contextmanager
     def _replacing(self, name: str, line_if_empty: str) -> Iterator[str]:
-        """Spark writes no partition for no rows, which would leave an earlier result of the day standing."""
-        files = f"{self.path(name)}/part-*"
-        before = filesystem.names_matching(self.spark, files)
-        yield f"{self.folder}/{name}"
-        if filesystem.names_matching(self.spark, files) == before:
-            nothing = self.spark.range(1, numPartitions=1).select(F.lit(line_if_empty))
-            partition_writer(self._dated(nothing), ["run_date"]).text(f"{self.folder}/{name}")
+        table, of_the_day = f"{self.folder}/{name}", {**self.scope.values, "run_date": self.run_date}
+        with replacing(self.spark, table, self.keys, replace(self.scope, values=of_the_day), line_if_empty):
+            yield table
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("run_date", F.lit(self.run_date.isoformat()))

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from dockflow.operators.groups import GROUP_LIMIT_SETTING
 from dockflow.plans.demand import exports
 from dockflow.plans.planning.weekly_run import weekly_planning_run
 from dockflow.plans.popularity import reports
 from dockflow.plans.routing import roads, router, vans
 from dockflow.plans.sql import sql_file
 from dockflow.sources import filesystem
+from dockflow.sources.documents import write_files
 from dockflow.sources.sinks import RunOutput, write_csv
 from dockflow.sources.tables import InputError
 from tests.support import at, data_files, records, sql_rows, stop_at, text_under, tuples, write_tables
@@ -45,6 +47,42 @@ def test_rerunning_a_week_replaces_that_week_only(spark, tmp_path, monkeypatch,
     one_region = export("more", {1: 1, 3: 3}, week=2, region=3)
     assert tuples(exports.REGIONAL_DEMAND.read(spark, tmp_path)) == both_weeks[:2] + second_week + one_region
 
+    assert export("moved", {1: 1}, week=2, region=3) == []
+    assert tuples(exports.REGIONAL_DEMAND.read(spark, tmp_path)) == both_weeks[:2] + second_week
+
+
+def test_a_week_that_has_lost_its_rides_loses_its_documents(spark, tmp_path):
+    rides = [ride("2021-01-04", 1), ride("2021-01-11", 1)]
+    exports.station_flow_export(spark, write_tables(tmp_path / "both", trips=rides), str(tmp_path))
+    exports.station_flow_export(spark, write_tables(tmp_path / "one", trips=rides[:1]), str(tmp_path), week=2)
+    assert tuples(exports.STATION_FLOW.read(spark, tmp_path), "week_start") == [(date(2021, 1, 4),)]
+
+
+def test_tasks_refuse_a_folder_that_is_not_shared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "mounted_uri", lambda spark, path: f"file://{tmp_path}/disk_of_an_executor")
+    with pytest.raises(Exception, match="not the same folder on every machine"):
+        write_files(spark.sql("SELECT 'a.txt' AS name, 'text' AS text"), str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.rglob("*")] == ["out"]
+
+
+def test_a_narrowed_run_keeps_the_days_other_results(spark, tmp_path):
+    def tables(name, regions, days):
+        stop = {"city_id": 1, "plan_date": date(2021, 1, 4), "t": 9, "station_id": 1}
+        inputs = {"stations": [{"station_id": 1}], "router_responses": [], "road_legs": []}
+        van_stops = [{**stop, "region": region} for region in regions]
+        return write_tables(tmp_path / name, van_stops=van_stops, trips=[ride(day, 1) for day in days], **inputs)
+
+    def run(data, part):
+        vans.van_route_report(spark, data, str(tmp_path), region=part)
+        roads.path_distances(spark, data, str(tmp_path), week=part)
+        written = {"unanswered_hours": "region", "path_distances": "week_start"}
+        return [tuples(spark.read.csv(str(tmp_path / name), header=True), key) for name, key in written.items()]
+
+    both = tables("both", [1, 2], ["2021-01-04", "2021-01-11"])
+    run(both, 1)
+    assert run(both, 2) == [[(1,), (2,)], [(date(2021, 1, 4),), (date(2021, 1, 11),)]]
+    assert run(tables("none", [], []), 1) == [[(2,)], [(date(2021, 1, 11),)]]
+
 
 def test_an_export_checks_its_input(spark, tmp_path):
     with pytest.raises(InputError, match="trips not found"):
@@ -54,15 +92,19 @@ def test_an_export_checks_its_input(spark, tmp_path):
         exports.station_flow_export(spark, str(tmp_path))
 
 
-def test_popularity_rows_start_with_their_position(spark, sample, tmp_path):
-    ranked = reports.popularity_report(spark, sample, str(tmp_path))
+@pytest.mark.parametrize("limit", [1_000_000, 5])
+def test_popularity_rows_start_with_their_position(spark, sample, tmp_path, limit):
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, str(limit))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = reports.popularity_report(session, sample, str(tmp_path))
     for report in ("path", "start", "end"):
         for order in ("key", "count"):
             (folder,) = (tmp_path / f"{report}_by_{order}").glob("run_date=*")
             header, *lines = (line.split(",") for line in text_under(folder).splitlines())
             expected = tuples(ranked.where(f"report = '{report}'"), "city_id", f"{order}_position", "trips")
             assert header[:2] == ["position", "city_id"]
-            assert [(int(line[1]), int(line[0]), int(line[-1])) for line in lines] == expected
+            assert [(int(line[1]), int(line[0]), int(line[-1])) for line in lines if line != header] == expected
 
 
 def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
@@ -79,6 +121,13 @@ def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
     lines = text_under(output / "od_by_count/period=day/period_start=2021-01-05").splitlines()
     assert lines == ["position,city_id,start_station_id,end_station_id,trips", "0,1,2,2,2", "1,1,1,1,1"]
 
+    unnamed = {**ride("2021-01-05", 3), "start_station_name": None, "end_station_name": None}
+    data = write_tables(tmp_path / "unnamed", trips=[unnamed])
+    reports.period_popularity_reports(spark, data, str(output), day=date(2021, 1, 5))
+    for table in output.iterdir():
+        lines = [len(text_under(table / f"period=day/period_start=2021-01-0{day}").splitlines()) for day in (4, 5)]
+        assert lines == [2, 2 if table.name == "od_by_count" else 1]
+
 
 def test_the_route_report_has_a_line_an_hour_and_the_totals(spark, tmp_path):
     schedule = {"city_id": 1, "region": 2, "plan_date": date(2021, 1, 4)}
@@ -117,7 +166,8 @@ def test_the_route_report_has_a_line_an_hour_and_the_totals(spark, tmp_path):
 def test_a_written_table_reads_back_as_the_result(spark, sample, tmp_path, job, name):
     result = job(spark, sample, str(tmp_path))
     (folder,) = (tmp_path / name).glob("run_date=*")
-    assert tuples(spark.read.csv(str(folder), result.schema, header=True, escape='"')) == tuples(result)
+    written = spark.read.csv(str(folder), result.schema, header=True, escape='"')
+    assert tuples(written, *result.columns) == tuples(result)
 
 
 def test_an_empty_result_replaces_an_earlier_one_of_the_same_day(spark, tmp_path):
