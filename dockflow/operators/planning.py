@@ -1,6 +1,6 @@
-"""Choosing service regions and van stops, for schemes without outside optimisation models.
+"""Choosing service regions, for schemes without an outside optimisation model.
 
-Spark reduces the rides to one row a station, and each city-week or region-week is then planned in a task.
+Spark reduces the rides to one row a station, and each city-week is then divided in a task, after a check of its size.
 That is the same data that one exported document gives to an outside model.
 """
 
@@ -11,28 +11,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.defaults import HOURS_PER_DAY, OPENING_BIKES, REGIONS_PER_CITY, STATION_DOCKS, STOPS_PER_HOUR
+from dockflow.defaults import REGIONS_PER_CITY
 from dockflow.functions.geodesy import EARTH_RADIUS_KM
 from dockflow.operators import CITY_WEEK
 from dockflow.operators.clustering import means, number_by_smallest, squared_gaps
 from dockflow.operators.flow import total_flow
-from dockflow.operators.groups import solve_per_group
-from dockflow.operators.ranking import first_per_group
+from dockflow.operators.groups import refusing_huge_groups, solve_per_group
+from dockflow.operators.stations import usable_positions
 from dockflow.operators.transport import cheapest_flow
 
-_MAX_STEPS = 50
 _COST_STEPS = 10**9
 
 
 def located_stations(flows: DataFrame, by: Sequence[str] = CITY_WEEK) -> DataFrame:
-    """Flows per position as one row a station, at its busiest position; null if none is usable.
-
-    A position of exactly 0,0 is a failed satellite fix, and would pull a region across the globe.
-    """
+    """Flows per position as one row a station, at its busiest position; null if none is usable."""
     station = [*by, "station_id"]
-    usable = flows.where("latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude != 0 OR longitude != 0)")
-    busiest = first_per_group(usable, station, [F.expr("-departures - arrivals"), "latitude", "longitude"])
-    return total_flow(flows, station).join(busiest.select(*station, "latitude", "longitude"), station, "left")
+    return total_flow(flows, station).join(usable_positions(flows, by), station, "left")
 
 
 def divide_cities(
@@ -46,7 +40,7 @@ def divide_cities(
     """
     if regions < 1 or slack < 0:
         raise ValueError("a division needs at least one region and a slack that isn't negative")
-    located = stations.where("latitude IS NOT NULL")
+    located = refusing_huge_groups(stations.where("latitude IS NOT NULL"), by)
     division = solve_per_group(
         located, by, partial(_divide, regions=regions, slack=slack), "station_id bigint, region int, centre_km double"
     )
@@ -74,66 +68,15 @@ def _divide(
     # Each region hands out its limited room for each kind of station, and each station takes one place.
     balance = np.concatenate([np.full(n, -1), np.repeat(room, k)])
     a, b = (n + kind[:, None] * k + np.arange(k)).ravel(), np.repeat(np.arange(n), k)
-    for _ in range(_MAX_STEPS):
+    # Equally good divisions could follow one another for ever, so the search ends at the first one seen before.
+    seen = set()
+    while labels.tobytes() not in seen:
+        seen.add(labels.tobytes())
         gaps = squared_gaps(points, means(points, labels))
         cost = np.rint(gaps * (_COST_STEPS / max(gaps.max(), 1e-12))).astype(np.int64)
-        previous, labels = labels, cheapest_flow(balance, a, b, cost.ravel())[0].reshape(n, k).argmax(axis=1)
+        labels = cheapest_flow(balance, a, b, cost.ravel())[0].reshape(n, k).argmax(axis=1)
         for region in np.setdiff1d(np.arange(k), labels):
             can_leave = np.bincount(labels)[labels] > 1
             labels[np.where(can_leave, gaps[:, region], np.inf).argmin()] = region
-        if np.array_equal(previous, labels):
-            break
     centre_km = np.linalg.norm(points - means(points, labels)[labels], axis=1)
     return station_id, number_by_smallest(station_id, labels), centre_km
-
-
-def schedule_stops(
-    profiles: DataFrame,
-    by: Sequence[str] = (*CITY_WEEK, "region"),
-    opening_bikes: int = OPENING_BIKES,
-    docks: int = STATION_DOCKS,
-    stops_per_hour: int = STOPS_PER_HOUR,
-) -> DataFrame:
-    """The visits that keep each station between empty and full through its 24 hours of ``net_add``.
-
-    A visit comes at the start of hour ``t`` and leaves ``stock_after`` bikes, the level that lasts longest;
-    ``bikes`` is the number dropped, negative if collected. Visits are as late and so as few as possible, but
-    come earlier where that keeps a rush hour within ``stops_per_hour``. Any beyond that get a further ``van``.
-    """
-    if not 0 <= opening_bikes <= docks or stops_per_hour < 1:
-        raise ValueError("opening bikes must fit the docks, and a van must make at least one stop an hour")
-    plan = partial(_schedule, opening_bikes=opening_bikes, docks=docks, stops_per_hour=stops_per_hour)
-    return solve_per_group(profiles, by, plan, "t int, van int, station_id bigint, bikes bigint, stock_after bigint")
-
-
-def _schedule(
-    station_id: np.ndarray, net_add: np.ndarray, *, opening_bikes: int, docks: int, stops_per_hour: int
-) -> tuple:
-    """Go through the day, serving the stations that would fail soonest."""
-    # No stock can absorb more than a full rack in one hour; such an hour wants the rack full or empty.
-    flow = np.stack(net_add).clip(-docks, docks)
-    stations, levels = np.arange(len(flow)), np.arange(docks + 1)
-    # fails[t, station, level] is the first hour that can't be served from that level at the start of hour t.
-    fails = np.full((HOURS_PER_DAY + 1, len(flow), docks + 1), HOURS_PER_DAY, np.int8)
-    after = flow.T[:, :, None] + levels
-    fits, after = (after >= 0) & (after <= docks), after.clip(0, docks)
-    for t in reversed(range(HOURS_PER_DAY)):
-        fails[t] = np.where(fits[t], fails[t + 1, stations[:, None], after[t]], t)
-
-    stock, visits = np.full(len(flow), opening_bikes), []
-    for t in range(HOURS_PER_DAY):
-        due, longest = fails[t, stations, stock], fails[t].max(axis=1)
-        if due.min() == HOURS_PER_DAY:
-            break
-        worthwhile = np.flatnonzero(longest > due)
-        # Serve now whatever the later hours won't have room for.
-        backlog = np.bincount(due, minlength=HOURS_PER_DAY)[t:HOURS_PER_DAY].cumsum()
-        pressing = (backlog - stops_per_hour * np.arange(len(backlog))).max()
-        served = worthwhile[due[worthwhile].argsort(kind="stable")][: max(backlog[0], min(pressing, stops_per_hour))]
-        for turn, station in enumerate(served):
-            lasting = levels[fails[t, station] == longest[station]]
-            level = lasting[np.abs(lasting - stock[station]).argmin()]
-            visits.append((t, turn // stops_per_hour + 1, station_id[station], level - stock[station], level))
-            stock[station] = level
-        stock += flow[:, t]
-    return tuple(np.array(visits, np.int64).reshape(-1, 5).T)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.defaults import OPENING_BIKES
-from dockflow.operators import stock
+from dockflow.operators import racks, stock
 from dockflow.operators.flow import station_net_flow
 from dockflow.operators.trips import with_week
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_all
 
 
 def station_stock_projection(spark: SparkSession, data: Data, opening_bikes: int = OPENING_BIKES) -> DataFrame:
@@ -43,3 +43,21 @@ def peak_bikes_in_use(spark: SparkSession, data: Data) -> DataFrame:
     days count while they last. ``peak_at`` is the first start that reaches the peak.
     """
     return stock.peak_use(load(spark, data, "trips"))
+
+
+def rides_saved_by_visits(spark: SparkSession, data: Data, opening_bikes: int = OPENING_BIKES) -> DataFrame:
+    """Count each day's pickups and returns that fail at empty or full stations, and those that van visits prevent.
+
+    Each ride counts once, and its ends are followed instant by instant: visits first, then arrivals, then
+    departures. A visit restores the opening stock. ``saved`` is negative where visits did more harm than good.
+    """
+    return racks.failures_with_visits(*load_all(spark, data, "trips", "van_stops", "station_docks"), opening_bikes)
+
+
+def optimise_opening_stock(spark: SparkSession, data: Data, bikes_each: int = OPENING_BIKES) -> DataFrame:
+    """Share each city's bikes among its stations so that least demand goes unmet, instead of opening evenly.
+
+    A station opens every day with the same stock. Of equally good shares, the one with fewest bikes wins, and then
+    the one that favours smaller ids. ``baseline_unmet`` is what goes unmet with ``bikes_each`` everywhere.
+    """
+    return racks.best_opening_stock(*load_all(spark, data, "trips", "station_docks"), bikes_each)

@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from dockflow.defaults import HOURLY_WAGE, OPENING_BIKES, REGIONS_PER_CITY, STATION_DOCKS, STOPS_PER_HOUR
 from dockflow.operators import CITY_WEEK, SCHEDULE, costs, flow, planning, routes, shifts
+from dockflow.operators.racks import with_docks
 from dockflow.operators.ranking import ordered_vectors
 from dockflow.operators.regions import with_home_region
+from dockflow.operators.scheduling import schedule_stops
 from dockflow.operators.stations import station_entries, station_names
 from dockflow.plans.demand.flow import weekly_trips
 from dockflow.runtime import materialize, run_together
-from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load, load_all
+from dockflow.sources.sinks import RunOutput, Scope
+from dockflow.sources.tables import Data, load, load_all, load_if_given
 
-_VAN_HOUR = (*CITY_WEEK, "region", "van", "t")
+_CITY_DAY = (*CITY_WEEK, "plan_date")
+_VAN_DAY = (*_CITY_DAY, "region", "van")
+_VAN_HOUR = (*_VAN_DAY, "t")
 _INSTRUCTIONS = ("stops", "path", "itinerary", "bikes", "load")
-_COSTS = ("estimated_legs", "km", "minutes", "price", "fuel_cost")
+_COSTS = ("estimated_legs", "km", "minutes", "overruns", "paid_hours", "price", "fuel_cost")
 _POSITION = ("latitude", "longitude")
 
 
@@ -43,12 +47,14 @@ def optimise_stop_schedule(
 ) -> DataFrame:
     """Choose the stations that each region's van must visit in each hour, and the bikes to leave or take.
 
-    The schedule keeps every station between empty and full under the week's hourly net flow. Stations that
-    have no region are planned together as region 0.
+    The schedule follows the week's whole hourly net flow, as the demand export gives it to an outside model. What an
+    hour wants beyond a full rack is its ``unmet_bikes``; apart from those, no station runs empty or full. ``docks``
+    serves where ``station_docks`` is absent or silent. Stations without a region are planned together as region 0.
     """
     profiles = flow.net_flow_profiles(flow.hourly_net_flow(weekly_trips(spark, data, week, year)))
     regional = with_home_region(profiles, load(spark, data, "station_regions"))
-    return planning.schedule_stops(regional, opening_bikes=opening_bikes, docks=docks, stops_per_hour=stops_per_hour)
+    racks = with_docks(regional, load_if_given(spark, data, "station_docks"), docks)
+    return schedule_stops(racks, opening_bikes=opening_bikes, stops_per_hour=stops_per_hour)
 
 
 def end_to_end_rebalancing_plan(
@@ -59,34 +65,50 @@ def end_to_end_rebalancing_plan(
     week: int | None = None,
     year: int | None = None,
 ) -> DataFrame:
-    """Turn each week's rides into the van routes of the Monday after: divide, schedule, route and cost.
+    """Turn each week's rides into the van routes of the week after: divide, schedule, route and cost.
 
+    Regions follow the whole week's flow, and each day is planned from the rides that started seven days before it.
     There is a row for each van and hour, a tour from the depot and back. ``bikes`` gives the number to leave at
     each station of ``path``, negative to collect, and ``load`` the number that the van must set out with.
-    ``estimated_legs`` counts the drives without road figures. Fuel is priced as of the plan's date. The division,
-    the routes and the totals of each shift are written.
+    ``estimated_legs`` counts the drives without road figures. A tour that ``overruns`` its hour is paid for every
+    hour begun. Fuel is priced as of the plan's date.
+
+    The division, the routes, the totals of each shift, the demand that no visit can meet and the stations set aside,
+    with the reason, are written under the week of the rides. Running one week replaces only that week.
     """
     stations, cities, road_legs, fuel_prices = load_all(spark, data, "stations", "cities", "road_legs", "fuel_prices")
-    trips = weekly_trips(spark, data, week, year)
+    trips = weekly_trips(spark, data, week, year).withColumn("plan_date", F.date_add("started_at", 7))
     division, profiles = run_together(
         spark,
         lambda: _division(trips, stations),
-        lambda: materialize(flow.net_flow_profiles(flow.hourly_net_flow(trips))),
+        lambda: materialize(flow.net_flow_profiles(flow.hourly_net_flow(trips, _CITY_DAY), _CITY_DAY)),
+    )
+    checked = division.join(cities, "city_id", "left").selectExpr(
+        *CITY_WEEK,
+        "station_id",
+        "region",
+        "CASE WHEN depot_id IS NULL THEN 'no_depot' WHEN region IS NULL THEN 'no_position' END AS reason",
+    )
+    served = profiles.join(checked.where("reason IS NULL"), [*CITY_WEEK, "station_id"])
+    racks = with_docks(served, load_if_given(spark, data, "station_docks"))
+    schedule = materialize(schedule_stops(racks, [*_CITY_DAY, "region"]))
+    visits = schedule.where("van IS NOT NULL")
+    tours = _tours(visits, division, cities, road_legs).selectExpr(
+        "*", "duration_s > 3600 AS overruns", "greatest(ceil(duration_s / 3600), 1) AS paid_hours"
     )
-    assigned = division.where("region IS NOT NULL").select(*CITY_WEEK, "station_id", "region")
-    visits = materialize(planning.schedule_stops(profiles.join(assigned, [*CITY_WEEK, "station_id"])))
-    tours = _tours(visits, division, cities, road_legs).withColumn("plan_date", F.date_add("week_start", 7))
     priced = shifts.price_routes(shifts.with_fuel_price(tours, fuel_prices), F.col("price"))
     instructed = priced.join(_instructions(tours, visits, stations), list(_VAN_HOUR))
-    plan = materialize(instructed.select(*SCHEDULE, "van", "t", *_INSTRUCTIONS, *_COSTS))
-    run = RunOutput.at(spark, output)
+    plan = materialize(instructed.select("week_start", *SCHEDULE, "van", "t", *_INSTRUCTIONS, *_COSTS))
+    run = RunOutput.at(spark, output).narrowed(Scope(week, year), "week_start")
     run_together(
         spark,
         lambda: run.csv("city_division", division),
         lambda: run.json("planned_routes", plan),
-        lambda: run.csv("planned_shifts", shifts.shift_summary_at_price(plan, wage, [*SCHEDULE, "van"])),
+        lambda: run.csv("planned_shifts", shifts.shift_summary_at_price(plan, wage, _VAN_DAY, "sum(paid_hours)")),
+        lambda: run.csv("unmet_demand", schedule.where("unmet_bikes > 0").drop("van", "bikes", "stock_after")),
+        lambda: run.csv("set_aside_stations", checked.where("reason IS NOT NULL").drop("region")),
     )
-    return shifts.decimals_as_doubles(plan)
+    return shifts.decimals_as_doubles(plan.drop("week_start"))
 
 
 def _division(trips: DataFrame, stations: DataFrame) -> DataFrame:

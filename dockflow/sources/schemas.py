@@ -50,6 +50,7 @@ TABLES = {
         "body": "string",
     },
     "fuel_prices": {"price_date": "date", "price_per_litre": "double"},
+    "station_docks": {"station_id": "bigint", "docks": "int"},
 }
 
 # Only a live feed has these; a plain export of rides serves every job that doesn't track deliveries.

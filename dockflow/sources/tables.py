@@ -36,10 +36,7 @@ class InputError(ValueError):
 def table_path(spark: SparkSession, data: Data, table: str) -> str:
     if _given_as_rows(data, table):
         raise InputError(f"this job follows the files of {table}, so it needs a path rather than a DataFrame")
-    if isinstance(data, Mapping):
-        candidates = [str(data[table])] if table in data else []
-    else:
-        candidates = [f"{data}/{table}.parquet", f"{data}/{table}.csv"]
+    candidates = _candidate_paths(data, table)
     for path in candidates:
         if filesystem.exists(spark, path):
             return path.rstrip("/")
@@ -56,6 +53,15 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return _conform(spark.read.parquet(path), table, path)
 
 
+def load_if_given(spark: SparkSession, data: Data, table: str) -> DataFrame | None:
+    """Read an input that a job can do without. A path that was named must still exist."""
+    if isinstance(data, Mapping):
+        given = table in data
+    else:
+        given = any(filesystem.exists(spark, path) for path in _candidate_paths(data, table))
+    return load(spark, data, table) if given else None
+
+
 def load_all(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:
     """Read and check several inputs at once."""
     return run_together(spark, *(partial(load, spark, data, table) for table in tables))
@@ -106,6 +112,12 @@ def read_road_legs(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, "road_legs")
 
 
+def _candidate_paths(data: Data, table: str) -> list[str]:
+    if isinstance(data, Mapping):
+        return [str(data[table])] if table in data else []
+    return [f"{data}/{table}.parquet", f"{data}/{table}.csv"]
+
+
 def _given_as_rows(data: Data, table: str) -> bool:
     return isinstance(data, Mapping) and isinstance(data.get(table), DataFrame)
 

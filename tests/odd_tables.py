@@ -43,6 +43,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             {"price_date": DAYS[1], "price_per_litre": 1.25},
             {"price_date": date(2021, 1, 1), "price_per_litre": 1.199},
         ],
+        "station_docks": [{"station_id": n, "docks": [5, 6, None, 80][n % 4]} for n in (*range(1, 24), 999)],
     }
 
 

@@ -2,15 +2,16 @@
 
 import math
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
 
 from dockflow.operators import planning
+from dockflow.operators.scheduling import schedule_stops
 from dockflow.plans.planning import groupings, rebalancing
-from tests.support import grouped, records, sql_rows, table_rows, tuples, write_tables
+from tests.support import at, grouped, records, sql_rows, table_rows, tuples, write_tables
 
 FITS = 1_000_000
 
@@ -59,6 +60,12 @@ def test_cities_with_few_distinct_positions(spark, tmp_path, limit_groups, limit
     assert_compact_regions(spark, write_tables(tmp_path, stations=rows))
 
 
+def test_cities_too_large_for_a_task_get_the_same_regions(spark, larger_sample, limit_groups):
+    regions = tuples(groupings.geographic_regions(spark, larger_sample))
+    limit_groups(2)
+    assert tuples(groupings.geographic_regions(spark, larger_sample)) == regions
+
+
 def test_usage_clusters_explain_the_profiles(spark, larger_sample):
     result = tuples(groupings.station_usage_clusters(spark, larger_sample))
     slots = """
@@ -109,29 +116,42 @@ def test_the_division_finds_three_separate_districts(spark):
     assert max(tuples(division, "centre_km")) < (0.3,)
 
 
-def test_the_schedule_keeps_every_station_between_empty_and_full(spark, larger_sample):
-    visits = records(rebalancing.optimise_stop_schedule(spark, larger_sample))
+def test_nothing_fails_under_the_schedule_but_the_bikes_it_reports(spark, larger_sample):
+    rows = records(rebalancing.optimise_stop_schedule(spark, larger_sample))
+    visits = [row for row in rows if row["van"]]
     assert max(map(len, grouped(visits, "city_id", "week_start", "region", "t", "van").values())) <= 6
-    calls = grouped(visits, "city_id", "week_start", "station_id", "t")
-    for row in sql_rows(larger_sample, "SELECT * FROM day_profiles"):
-        stock = 5
-        for t, net in enumerate(row["net_add"]):
-            for visit in calls.pop((row["city_id"], row["week_start"], row["station_id"], t), []):
-                stock += visit["bikes"]
-                assert visit["bikes"] != 0 and 0 <= stock == visit["stock_after"] <= 10
-            stock += max(-10, min(net, 10))
-            assert 0 <= stock <= 10
-    assert visits and not calls
+    racks = {row["station_id"]: row["docks"] for row in table_rows(larger_sample, "station_docks")}
+    calls = grouped(rows, "city_id", "week_start", "station_id", "t")
+    for profile in sql_rows(larger_sample, "SELECT * FROM day_profiles"):
+        stock, docks = 5, racks.get(profile["station_id"]) or 10
+        for t, net in enumerate(profile["net_add"]):
+            unmet = 0
+            for call in calls.pop((profile["city_id"], profile["week_start"], profile["station_id"], t), []):
+                stock, unmet = stock + call["bikes"], call["unmet_bikes"]
+                assert (call["bikes"] != 0) == bool(call["van"]) and 0 <= stock == call["stock_after"] <= docks
+            wanted, stock = stock + net, max(0, min(stock + net, docks))
+            assert abs(wanted - stock) == unmet == max(abs(net) - docks, 0)
+    assert visits and not calls and any(row["unmet_bikes"] for row in rows)
+
+
+def profiles(spark, flows):
+    rows = [(1, station, [hours.get(t, 0) for t in range(24)], 10) for station, hours in flows.items()]
+    return spark.createDataFrame(rows, "g int, station_id long, net_add array<long>, docks int")
+
+
+def test_an_hour_beyond_any_rack_shows_its_unmet_bikes(spark):
+    schedule = schedule_stops(profiles(spark, {1: {8: -220}, 2: {7: 5, 8: -30}}), ["g"])
+    assert tuples(schedule) == [(1, 8, None, 2, 0, 10, 20), (1, 8, 1, 1, 5, 10, 210)]
 
 
 @pytest.mark.parametrize(
     ("rush_hour", "expected"),
     [(8, [(6, 1), (7, 1), (7, 1), (8, 1), (8, 1)]), (0, [(0, 1), (0, 1), (0, 2), (0, 2), (0, 3)])],
 )
-def test_a_rush_is_met_by_earlier_visits_or_else_by_more_vans(spark, rush_hour, expected):
-    rows = [(1, station, [-7 if t == rush_hour else 0 for t in range(24)]) for station in range(5)]
-    profiles = spark.createDataFrame([*rows, (1, 9, [5, -5] * 12)], "g int, station_id long, net_add array<long>")
-    visits = planning.schedule_stops(profiles, ["g"], stops_per_hour=2)
+def test_a_rush_is_met_by_earlier_visits_or_else_by_more_vans(spark, limit_groups, rush_hour, expected):
+    limit_groups(2)
+    flows = {station: {rush_hour: -7} for station in range(5)} | {9: dict(enumerate([5, -5] * 12))}
+    visits = schedule_stops(profiles(spark, flows), ["g"], stops_per_hour=2)
     assert tuples(visits, "t", "van") == expected
     assert tuples(visits, "station_id", "bikes") == [(station, 2) for station in range(5)]
 
@@ -145,7 +165,7 @@ def test_the_whole_plan_is_routed_priced_and_written(spark, data, tmp_path):
     metres = {(leg["from_id"], leg["to_id"]): leg["metres"] for leg in sql_rows(data, "SELECT * FROM drivable")}
     assert plan and len(grouped(plan, "city_id", "region", "plan_date", "van", "t")) == len(plan)
     for route in plan:
-        week = route["plan_date"] - timedelta(7)
+        week = route["plan_date"] - timedelta(7 + route["plan_date"].weekday())
         assert {(route["city_id"], week, route["region"], station) for station in route["path"]} <= members
         assert route["stops"] == len(set(route["path"])) == len(route["bikes"]) == len(route["itinerary"].split("|"))
         assert route["price"] == [None, *(price for day, price in prices if day <= route["plan_date"])][-1]
@@ -154,8 +174,38 @@ def test_the_whole_plan_is_routed_priced_and_written(spark, data, tmp_path):
         assert route["estimated_legs"] == sum(drive not in metres for drive in drives)
         known_km = float(round(sum(metres.get(drive, 0) for drive in drives) / 1000, 1))
         assert route["km"] >= known_km if route["estimated_legs"] else route["km"] == known_km
+        assert route["minutes"] <= 60 * route["paid_hours"] and route["overruns"] == (route["paid_hours"] > 1)
         if route["price"]:
             assert route["fuel_cost"] == pytest.approx(route["km"] * 0.076 * route["price"], abs=0.051)
     shifts = spark.read.csv(str(tmp_path / "planned_shifts"), header=True, inferSchema=True)
-    assert sum(pay for (pay,) in tuples(shifts, "pay")) == pytest.approx(9.2 * len(plan))
+    assert sum(pay for (pay,) in tuples(shifts, "pay")) == pytest.approx(9.2 * sum(r["paid_hours"] for r in plan))
     assert shifts.where("(price IS NULL) != (total_fuel_cost IS NULL)").isEmpty()
+
+
+def test_a_small_town_is_planned_day_by_day(spark, tmp_path):
+    def pickups(city, station, started, count, latitude=55.0):
+        place = {"start_station_latitude": latitude, "start_station_longitude": 1.0}
+        return [{"city_id": city, "start_station_id": station, "started_at": at(started), **place}] * count
+
+    # Four pickups on each of five days need no visit. Only Saturday's eight and Sunday's thirteen do.
+    trips = [ride for day, n in zip(range(4, 11), [4] * 5 + [8, 13]) for ride in pickups(1, 1, f"2021-01-{day:02} 09", n)]
+    data = write_tables(
+        tmp_path / "data",
+        trips=[*trips, *pickups(1, 2, "2021-01-04 09", 9, latitude=None), *pickups(2, 3, "2021-01-04 09", 9)],
+        stations=[],
+        cities=[{"city_id": 1, "depot_id": 9, "depot_latitude": 55.1, "depot_longitude": 1.0}],
+        road_legs=[{"from_id": a, "to_id": b, "distance_m": 25e3, "duration_s": 2100.0} for a, b in [(9, 1), (1, 9)]],
+        fuel_prices=[{"price_date": date(2021, 1, 1), "price_per_litre": 1.5}],
+    )
+    plan = rebalancing.end_to_end_rebalancing_plan(spark, data, str(tmp_path))
+    assert tuples(plan, "plan_date", "t", "path", "bikes", "km", "minutes", "overruns", "fuel_cost") == [
+        (date(2021, 1, 16), 9, [1], [3], 50.0, 70, True, 5.7),
+        (date(2021, 1, 17), 9, [1], [5], 50.0, 70, True, 5.7),
+    ]
+
+    def written(name, *columns):
+        return tuples(spark.read.csv(str(tmp_path / name), header=True), *columns)
+
+    assert written("planned_shifts", "pay") == [("18.40",)] * 2
+    assert written("unmet_demand", "plan_date", "unmet_bikes") == [("2021-01-17", "3")]
+    assert written("set_aside_stations", "station_id", "reason") == [("2", "no_position"), ("3", "no_depot")]
