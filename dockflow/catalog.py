@@ -5,7 +5,7 @@ from dockflow.plans.intake import files, lookups, quality, upkeep
 from dockflow.plans.network import graphs
 from dockflow.plans.planning import forecasts, groupings, rebalancing, weekly_run
 from dockflow.plans.popularity import counts, reports
-from dockflow.plans.routing import roads, router, tours, vans
+from dockflow.plans.routing import roads, router, stop_reports, tours, vans
 from dockflow.plans.stations import dictionary, nearby
 from dockflow.streaming import answers as live_answers
 from dockflow.streaming import rides as live_rides
@@ -42,6 +42,8 @@ TOPICS = {
         stock.chronic_imbalance,
         stock.weekday_hour_demand,
         stock.peak_bikes_in_use,
+        stock.rides_saved_by_visits,
+        stock.optimise_opening_stock,
         exports.station_flow_export,
         exports.regional_demand_export,
     ),
@@ -78,6 +80,7 @@ TOPICS = {
         vans.located_stops,
         vans.hourly_van_routes,
         vans.van_route_report,
+        stop_reports.report_stop_folder,
         vans.van_shift_summary,
         vans.rebalancing_cost_per_ride,
         vans.listed_route_overruns,

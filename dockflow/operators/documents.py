@@ -67,13 +67,20 @@ def region_demand_documents(profiles: DataFrame, by: Sequence[str] = CITY_WEEK)
     return vectors.select(*by, "region", *sizes, F.concat_ws("\n", *blocks).alias("document"))
 
 
+def report_lines() -> Column:
+    """An aggregate over a shift's routes: its tab-separated ``lines`` in hour order. Unknown figures print as ``-``."""
+    cells = (f"coalesce(string({cell}), '-')" for cell in ("t", "km", "fuel_cost", "minutes", "stops", "itinerary"))
+    return F.expr(rf"sort_array(collect_list(struct(t, concat_ws('\t', {', '.join(cells)}) AS line))).line AS lines")
+
+
+def route_report(pay: Column) -> Column:
+    """The report of a shift that has its ``lines`` and totals."""
+    totals = ("total_fuel_cost", "total_km", "working_hours")
+    return F.format_string(_ROUTE_REPORT, F.concat_ws("\n", "lines"), "region", *totals, pay)
+
+
 def route_report_documents(routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str] = SCHEDULE) -> DataFrame:
-    """A report for each shift: a tab-separated line an hour, then the totals. Unknown figures print as ``-``."""
-    itinerary = r"translate(itinerary, '\t\r\n', '   ')"
-    cells = (f"coalesce(string({cell}), '-')" for cell in ("t", "km", "fuel_cost", "minutes", "stops", itinerary))
-    lines = F.expr(rf"sort_array(collect_list(struct(t, concat_ws('\t', {', '.join(cells)}) AS line))).line AS lines")
-    shifts = routes.groupBy(*by).agg(lines, *shift_totals(wage))
-    document = F.format_string(
-        _ROUTE_REPORT, F.concat_ws("\n", "lines"), "region", "total_fuel_cost", "total_km", "working_hours", "pay"
-    )
-    return shifts.select(*by, F.col("working_hours").alias("items"), document.alias("document"))
+    """A report for each shift: a line an hour, then the totals. Tabs and line breaks in names become spaces."""
+    on_one_line = routes.withColumn("itinerary", F.translate("itinerary", "\t\r\n", "   "))
+    shifts = on_one_line.groupBy(*by).agg(report_lines(), *shift_totals(wage))
+    return shifts.select(*by, F.col("working_hours").alias("items"), route_report(F.col("pay")).alias("document"))

@@ -9,9 +9,12 @@ from random import Random
 
 import pytest
 
+from dockflow.cli import main
 from dockflow.operators.pairs import station_pairs
-from dockflow.plans.intake.files import load_stop_folder
+from dockflow.plans.intake.files import QUARANTINE, load_stop_folder
 from dockflow.plans.routing import tours, vans
+from dockflow.plans.routing.stop_reports import DRIVER_REPORTS, report_stop_folder
+from dockflow.sources.store import Store
 from tests.support import grouped, records, sql_rows, table_rows, text_under, tuples, write_tables
 
 DEPOT = -1
@@ -166,6 +169,46 @@ def test_a_loaded_schedule_file_can_be_routed(spark, town, tmp_path):
     assert tuples(vans.hourly_van_routes(spark, {"van_stops": stops, **others}), "path", "km") == [([1, 3, 2], 5.2)]
 
 
+def test_one_command_turns_a_bare_stop_file_into_its_report(spark, town, tmp_path):
+    (tmp_path / "stops.csv").write_text("station_id,t\n1,11\n2,11\n3,11\n77,11\n1,noon\n1,14\n")
+    paths = ["--data", town, "--folder", str(tmp_path / "stops.csv"), "--output", str(tmp_path / "out")]
+    main(["report_stop_folder", *paths, "--region", "2", "--fuel-price", "2.5"])
+    (folder,) = (tmp_path / "out/driver_reports").glob("city_id=1/region=2/file_id=*")
+    assert text_under(folder).splitlines()[1:] == [
+        "11\t4.2\t0.8\t7\t3\tStop 2|Stop 1|Stop 3",
+        "14\t1.0\t0.2\t1\t1\tStop 1",
+        "",
+        "Region 2 summary",
+        "Total fuel cost: £1.0",
+        "Total distance: 5.2 km",
+        "Total working hours: 2h",
+        "Total pay: £18.4",
+    ]
+    quarantine = Store(spark, tmp_path / "out").read(QUARANTINE)
+    assert tuples(quarantine, "line_no", "reason") == [(5, "unknown_station"), (6, "bad_hour")]
+
+
+def test_rerunning_a_stop_file_replaces_only_its_own_output(spark, town, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("file_id=1.csv", "file_id=2.csv"):
+        (tmp_path / "in" / name).write_text("station_id,t\n1,9\n")
+    output = str(tmp_path / "out")
+    reports = report_stop_folder(spark, town, str(tmp_path / "in"), output, region=1)
+    route = {"t": 9, "stops": 1, "is_exact": True, "path": [1], "km": 1.0, "minutes": 1, "fuel_cost": 0.1}
+    assert tuples(reports, "file_id", "routes", "pay") == [(1, [route], 9.2), (2, [route], 9.2)]
+    assert report_stop_folder(spark, town, str(tmp_path / "in/file_id=2.csv"), output, city_id=5, region=1).isEmpty()
+    assert tuples(DRIVER_REPORTS.read(spark, output), "file_id") == [(1,)]
+    assert tuples(Store(spark, output).read(QUARANTINE), "file_id", "reason") == [(2, "unknown_city")]
+
+
+@pytest.mark.parametrize(("name", "price"), [("missing.csv", 1.2), ("stops.csv", 0.0)])
+def test_a_missing_file_or_a_bad_price_is_refused_before_writing(spark, town, tmp_path, name, price):
+    (tmp_path / "stops.csv").write_text("station_id,t\n1,9\n")
+    with pytest.raises(ValueError):
+        report_stop_folder(spark, town, str(tmp_path / name), str(tmp_path / "out"), price, region=1)
+    assert not (tmp_path / "out").exists()
+
+
 def test_pair_tours_are_written_once_for_each_run_date(spark, town, tmp_path):
     for day in (4, 5, 5):
         result = tours.station_pair_tours(spark, town, str(tmp_path), date(2021, 1, day))
