@@ -57,12 +57,14 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.name in ("folder", "output"):
             command.add_argument(f"--{parameter.name}", metavar="FOLDER", required=True)
         else:
+            required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_converter(parameter.annotation),
                 nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+                required=required,
                 default=parameter.default,
-                help="default: %(default)s",
+                help=None if required else "default: %(default)s",
             )
 
 

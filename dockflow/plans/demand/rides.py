@@ -23,13 +23,7 @@ def prepare_trips(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def select_trips(
-    spark: SparkSession,
-    data: Data,
-    week: int = 47,
-    week_of: date = date(2020, 12, 28),
-    day: int = 2,
-    on_date: date = date(2020, 12, 2),
-    hour: int = 16,
+    spark: SparkSession, data: Data, week: int, week_of: date, day: int, on_date: date, hour: int
 ) -> DataFrame:
     """Extract rides by week, day and hour in one scan, labelled with the selection that each matches.
 

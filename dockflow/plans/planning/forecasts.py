@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.operators import forecasts
 from dockflow.sources.tables import Data, load
 
-DEFAULT_ORIGIN = date(2021, 1, 11)
 
-
-def forecast_daily_departures(spark: SparkSession, data: Data, origin: date = DEFAULT_ORIGIN) -> DataFrame:
+def forecast_daily_departures(spark: SparkSession, data: Data, origin: date) -> DataFrame:
     """Predict a week of daily departures for each station, beside the rule of repeating the week before.
 
     Stations with a departure before ``origin`` get a row for each of the seven days. ``baseline`` is the count a
@@ -19,7 +17,7 @@ def forecast_daily_departures(spark: SparkSession, data: Data, origin: date = DE
     return forecasts.daily_departures(load(spark, data, "trips"), origin)
 
 
-def forecast_hourly_net_flow(spark: SparkSession, data: Data, origin: date = DEFAULT_ORIGIN) -> DataFrame:
+def forecast_hourly_net_flow(spark: SparkSession, data: Data, origin: date) -> DataFrame:
     """Predict a week's net flow by station and hour, which the rebalancing model otherwise takes from the last.
 
     Stations seen before ``origin`` get a row for each of the 24 hours. ``baseline`` is the week before and
@@ -28,7 +26,7 @@ def forecast_hourly_net_flow(spark: SparkSession, data: Data, origin: date = DEF
     return forecasts.hourly_net_flow_forecast(load(spark, data, "trips"), origin)
 
 
-def predict_gaining_stations(spark: SparkSession, data: Data, origin: date = DEFAULT_ORIGIN) -> DataFrame:
+def predict_gaining_stations(spark: SparkSession, data: Data, origin: date) -> DataFrame:
     """Predict which stations will gain bikes over a week, the flag on which the city division rests.
 
     Stations seen before ``origin`` get a ``probability``, beside the flag ``net_flow_in`` as the forecast week

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 _SHARED_VIEWS = Path(__file__).with_name("shared_views.sql")
@@ -9,6 +10,7 @@ _SHARED_VIEWS = Path(__file__).with_name("shared_views.sql")
 
 def sql_file(job: Callable) -> Path:
     """The file beside the job's module that bears its name. Not every job has one."""
+    job = job.func if isinstance(job, partial) else job
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 

@@ -1,5 +1,8 @@
 """Forecasts beat their baselines on held-out data, and never look at what they predict."""
 
+from datetime import date
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -7,6 +10,7 @@ from dockflow.plans.planning import forecasts
 from dockflow.plans.routing.roads import learn_drive_times
 from tests.support import assert_same_rows, records, sql_rows, table_rows, tuples, write_tables
 
+ORIGIN = date(2021, 1, 11)
 DAILY = """
     SELECT city_id, station_id, day,
            count(*) FILTER (seen = day) AS actual, count(*) FILTER (seen = day - 7) AS baseline
@@ -30,9 +34,9 @@ DRIVES = """
     LEFT JOIN road_legs USING (from_id, to_id) WHERE a.city_id = b.city_id AND from_id <> to_id
 """
 FORECASTS = [
-    (forecasts.forecast_daily_departures, DAILY),
-    (forecasts.forecast_hourly_net_flow, HOURLY),
-    (forecasts.predict_gaining_stations, GAINS),
+    (partial(forecasts.forecast_daily_departures, origin=ORIGIN), DAILY),
+    (partial(forecasts.forecast_hourly_net_flow, origin=ORIGIN), HOURLY),
+    (partial(forecasts.predict_gaining_stations, origin=ORIGIN), GAINS),
 ]
 
 
@@ -57,21 +61,22 @@ def test_later_rides_and_row_order_change_no_prediction(spark, sample, tmp_path,
 
 
 def test_daily_departures_beat_repeating_last_week(spark, larger_sample):
-    result = forecasts.forecast_daily_departures(spark, larger_sample)
+    result = forecasts.forecast_daily_departures(spark, larger_sample, ORIGIN)
     actual, baseline, predicted = arrays(result, "actual", "baseline", "predicted")
     assert predicted.min() >= 0
     assert np.abs(predicted - actual).mean() <= 0.9 * np.abs(baseline - actual).mean()
 
 
 def test_hourly_net_flow_beats_last_week_and_zero(spark, larger_sample):
-    result = forecasts.forecast_hourly_net_flow(spark, larger_sample)
+    result = forecasts.forecast_hourly_net_flow(spark, larger_sample, ORIGIN)
     actual, baseline, predicted = arrays(result, "actual", "baseline", "predicted")
     assert np.abs(predicted - actual).mean() <= 0.9 * np.abs(baseline - actual).mean()
     assert ((predicted - actual) ** 2).mean() <= 0.8 * (actual**2).mean()
 
 
 def test_gain_probabilities_beat_the_best_constant(spark, larger_sample):
-    gained, probability = arrays(forecasts.predict_gaining_stations(spark, larger_sample), "net_flow_in", "probability")
+    result = forecasts.predict_gaining_stations(spark, larger_sample, ORIGIN)
+    gained, probability = arrays(result, "net_flow_in", "probability")
     assert 0 <= probability.min() and probability.max() <= 1
     assert ((probability - gained) ** 2).mean() <= 0.85 * gained.var()
 

@@ -2,6 +2,7 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -11,7 +12,8 @@ from dockflow.plans.sql import sql_file
 from tests.support import assert_matches_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
-ON_TABLES = [name for name, job in JOBS.items() if "data" in inspect.signature(job).parameters]
+PARAMETERS = {name: inspect.signature(job).parameters for name, job in JOBS.items()}
+ON_TABLES = [name for name in JOBS if "folder" not in PARAMETERS[name]]
 SIZE_CHECKED = [
     "popularity_report",
     "period_popularity_reports",
@@ -20,6 +22,10 @@ SIZE_CHECKED = [
     "station_islands",
     "colocated_station_sites",
 ]
+REQUIRED = {
+    "select_trips": {"week": 47, "week_of": date(2020, 12, 28), "day": 2, "on_date": date(2020, 12, 2), "hour": 16},
+    **{name: {"origin": date(2021, 1, 11)} for name in JOBS if "origin" in PARAMETERS[name]},
+}
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +33,7 @@ def running(request, spark):
     """The selected cases, started together: on tables this small, one job leaves most cores idle."""
 
     def run(name, data):
-        return JOBS[name](spark, data).toArrow()
+        return JOBS[name](spark, data, **REQUIRED.get(name, {})).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
