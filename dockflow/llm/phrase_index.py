@@ -15,6 +15,8 @@ _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _BROADCAST_TERMS = 1_000_000
 # The bitmap of documents that still have candidates has at most this many 64-bit cells, whatever the corpus.
 _BITMAP_CELLS = 2**20
+# Candidates are checked against the postings of a stretch of about this many words, however long the document.
+_STRETCH_WORDS = 64
 
 
 def words_of(text: Column) -> Column:
@@ -53,26 +55,24 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     if slack < 0:
         raise ValueError("slack must not be negative")
     shifts = F.sequence(F.lit(0), F.lit(slack))
-    terms = phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
+    terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
     postings = _of_terms(index, terms)
     candidates = materialize(_candidates(index, _rarest_pairs(postings, terms, shifts), shifts))
-    expected = (
-        candidates.join(broadcast_if_few(terms, _BROADCAST_TERMS), "phrase_id")
-        .withColumn("shift", F.explode(shifts))
-        .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
+    span = (phrases.agg(F.max(F.size("words"))).first()[0] or 0) + slack
+    width, position = max(_STRETCH_WORDS, span), F.col("position")
+    stretches = (
+        _in_documents(postings, candidates)
+        .withColumn("stretch", F.explode(F.sequence(F.floor((position - span) / width), F.floor(position / width))))
+        .repartition("doc_id", "stretch")
+        .groupBy("doc_id", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "term"))).alias("postings"))
     )
     return (
-        expected.join(_in_documents(postings, candidates), ["doc_id", "position", "term"], "semi")
-        .groupBy("phrase_id", "doc_id", "start", "length")
-        .agg(_follow(F.sort_array(F.collect_list(F.struct("offset", "shift")))).alias("reached"))
-        .where(F.col("reached.words") == F.col("length"))
-        .select(
-            "phrase_id",
-            "doc_id",
-            "start",
-            (F.col("start") + F.col("length") + F.col("reached.gaps")).alias("end"),
-            "reached.gaps",
-        )
+        candidates.join(broadcast_if_few(phrases.select("phrase_id", "words"), _BROADCAST_TERMS // width), "phrase_id")
+        .withColumn("stretch", F.floor(F.col("start") / width))
+        .join(stretches, ["doc_id", "stretch"])
+        .withColumn("end", F.explode(_end_of_match(slack)))
+        .select("phrase_id", "doc_id", "start", "end", (F.col("end") - F.col("start") - F.size("words")).alias("gaps"))
     )
 
 
@@ -132,15 +132,19 @@ def _in_documents(postings: DataFrame, candidates: DataFrame) -> DataFrame:
     return postings.join(F.broadcast(bitmap), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
 
 
-def _follow(hits: Column) -> Column:
-    """Walk sorted (offset, shift) hits from the first word on, taking each next word at its earliest place."""
+def _end_of_match(slack: int) -> Column:
+    """Walk the sorted ``postings`` from ``start``, taking each of ``words`` at its earliest place: one end, or none."""
+    start, length = F.col("start"), F.size("words")
+
+    def state(found: Column, end: Column) -> Column:
+        return F.struct(found.alias("found"), end.alias("end"))
 
-    def state(words: Column, gaps: Column) -> Column:
-        return F.struct(words.alias("words"), gaps.alias("gaps"))
+    def step(reached: Column, posting: Column) -> Column:
+        latest = start + reached["found"] + F.when(reached["found"] > 0, slack).otherwise(0)
+        is_next = posting["position"].between(start, latest) & (posting["term"] == F.get("words", reached["found"]))
+        return F.when(is_next, state(reached["found"] + 1, posting["position"] + 1)).otherwise(reached)
 
-    def step(reached: Column, hit: Column) -> Column:
-        in_place = F.when(hit["offset"] == 0, hit["shift"] == 0).otherwise(hit["shift"] >= reached["gaps"])
-        is_next = (hit["offset"] == reached["words"]) & in_place
-        return F.when(is_next, state(reached["words"] + 1, hit["shift"])).otherwise(reached)
+    def ends(reached: Column) -> Column:
+        return F.when(reached["found"] == length, F.array(reached["end"]))
 
-    return F.aggregate(hits, state(F.lit(0), F.lit(0)), step)
+    return F.aggregate("postings", state(F.lit(0), start), step, ends)
