@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.llm.columns import join_ids
 from dockflow.llm.phrase_index import find_phrases, read_index, words_of, write_index
 from dockflow.runtime import materialize, scratch_folder
 
@@ -71,5 +72,4 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window_words: in
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, slack: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no window of the benchmark occurs, exactly or with up to ``slack`` words put in."""
     report = benchmark_overlap(docs, benchmark, window_words=window_words, slack=slack)
-    leaks = report.where((F.col("n_hit") > 0) | (F.col("n_near") > 0)).select("doc_id")
-    return docs.join(leaks, "doc_id", "anti").select(*docs.columns)
+    return join_ids(docs, report.where((F.col("n_hit") > 0) | (F.col("n_near") > 0)), "anti")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.llm.columns import join_ids
 from dockflow.llm.prefix_sums import hash_section, with_total_before
 from dockflow.runtime import broadcast_if_few, materialize
 
@@ -73,8 +74,8 @@ def plan_mix(
         .agg(F.max(F.struct("size", "source")).alias("longest"))
         .select("doc_id", "longest.source", "longest.size")
     )
-    targets = broadcast_if_few(_source_targets(sizes, weights, share, max_epochs))
-    named = targets.withColumnRenamed("source", "name")
+    targets = materialize(_source_targets(sizes, weights, share, max_epochs))
+    named = broadcast_if_few(targets.withColumnRenamed("source", "name"))
     documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
     quotas = _apportion(targets, shards, block_words)
     return Mix(
@@ -91,7 +92,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
     repeated = mix.taken().select(F.explode(F.array_repeat("doc_id", copies)).alias("doc_id"))
-    return docs.dropDuplicates(["doc_id"]).join(repeated, "doc_id").select(*docs.columns)
+    return join_ids(docs.dropDuplicates(["doc_id"]), repeated, "inner")
 
 
 def _source_targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:

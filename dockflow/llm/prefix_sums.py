@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockflow.llm.columns import unused_name
+
 _SECTIONS_PER_TASK = 8
 
 
@@ -22,16 +24,14 @@ def with_total_before(
     ``section`` must never decrease along ``order``. Sections are summed apart, so a task sorts one section of a
     group, and only one total for each section meets the others. ``rows`` is read twice.
     """
-    rows = rows.withColumn("_section", F.struct(*by, section.alias("_number")))
-    sections = Window.partitionBy(*(f"_section.{key}" for key in by)).orderBy("_section._number")
+    key, offset = unused_name(rows, f"{name}_section"), unused_name(rows, f"{name}_offset")
+    rows = rows.withColumn(key, F.struct(*by, section.alias(key)))
+    sections = Window.partitionBy(*(F.col(key)[column] for column in by)).orderBy(F.col(key)[key])
     offsets = (
-        rows.groupBy("_section")
-        .agg(F.sum(amount).alias("_total"))
-        .select("_section", (F.sum("_total").over(sections) - F.col("_total")).alias("_offset"))
-    )
-    so_far = Window.partitionBy("_section").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.join(offsets, "_section")
-        .withColumn(name, F.col("_offset") + F.sum(amount).over(so_far) - amount)
-        .drop("_section", "_offset")
+        rows.groupBy(key)
+        .agg(F.sum(amount).alias("total"))
+        .select(key, (F.sum("total").over(sections) - F.col("total")).alias(offset))
     )
+    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total_before = F.col(offset) + F.sum(amount).over(so_far) - amount
+    return rows.join(offsets, key).withColumn(name, total_before).drop(key, offset)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns. As extra input columns they must not matter.
 CLASHING = (
     "score keep votes good posterior features fingerprint label component_id position term start words items n_hit "
-    "size target offset taken name block centroid nearest spans count rank group cell distance"
+    "size target offset taken name block centroid nearest spans count rank group cell distance slot_section other_id a.b"
 ).split()
 ODD_TEXTS = [None, "", " \t\n", "x", "Two Words", "ÉCOLE École école", "a b\x0bc\x00d", "😀 😀 😀 😀", "12 34 !!"]
 _SYLLABLES = "ba re mo ti lun des ka por vi sen to mar ge il nu fo".split()
