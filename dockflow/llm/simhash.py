@@ -6,7 +6,8 @@ that chain may hold none, so they make the key of an equi-join, and the longer c
 before all their bits are compared.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, repeat
 
@@ -16,12 +17,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.columns import join_ids
 from dockflow.llm.components import component_labels
-from dockflow.runtime import broadcast_if_few, materialize
+from dockflow.runtime import materialize
 
 _BITS = 64
 _SEED = 42
 _MAX_DISTANCE = 7
+_KEY_SEGMENTS = 2
 _SHINGLES_AT_ONCE = 2**16 - 1
 
 
@@ -52,25 +55,20 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2, bucket_limit:
     if not 0 <= max_distance <= _MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {_MAX_DISTANCE}")
     segments, bucket = 2 * max_distance + 1, ["chain", "key"]
-    pending, agreed_masks, links = distinct.select("fingerprint", F.lit(0).cast("long").alias("agreed")), [0], []
+    pending, agreed_masks, links = distinct.select("fingerprint", F.lit(0).alias("ring")), [0], []
     while agreed_masks:
-        chains = broadcast_if_few(distinct.sparkSession.createDataFrame(_chains(agreed_masks, segments)))
-        keyed = pending.join(chains, "agreed").withColumn("key", F.col("fingerprint").bitwiseAND(F.col("head")))
-        crowded = materialize(
-            keyed.groupBy(*bucket, "head")
-            .count()
-            .where((F.col("count") > bucket_limit) & (F.bit_count("head") <= _BITS - segments))
-        )
-        members = keyed.join(crowded.select(*bucket), bucket, "anti")
-        pairs = (
-            members.select(*bucket, F.col("fingerprint").alias("a"))
-            .join(members.select(*bucket, F.col("fingerprint").alias("b"), "prefixes"), bucket)
-            .where((F.col("a") < F.col("b")) & _within_budgets(segments, max_distance))
-        )
-        links.append(pairs.select("a", "b"))
-        if agreed_masks := [row.head for row in crowded.select("head").distinct().collect()]:
-            in_crowds = keyed.join(crowded.select(*bucket), bucket, "semi")
-            pending = materialize(in_crowds.select("fingerprint", F.col("head").alias("agreed")).distinct())
+        head, *longer = (_masks(masks)[F.col("chain")] for masks in zip(*_chains(agreed_masks, segments)))
+        first_chain = F.col("ring") * segments
+        chain = F.explode(F.sequence(first_chain, first_chain + segments - 1)).alias("chain")
+        keyed = pending.select("fingerprint", chain).withColumn("key", F.col("fingerprint").bitwiseAND(head))
+        can_split = F.bit_count(head) <= _BITS - segments
+        crowded = materialize(keyed.groupBy(*bucket).count().where((F.col("count") > bucket_limit) & can_split))
+        members = keyed.join(crowded, bucket, "anti").select(*bucket, "fingerprint")
+        pairs = members.toDF(*bucket, "a").join(members.toDF(*bucket, "b"), bucket)
+        links.append(pairs.where((F.col("a") < F.col("b")) & _within_budgets(longer, max_distance)).select("a", "b"))
+        if agreed_masks := [mask for (mask,) in crowded.select(head).distinct().collect()]:
+            ring = (F.array_position(_masks(agreed_masks), head) - 1).cast("int").alias("ring")
+            pending = materialize(keyed.join(crowded, bucket, "semi").select("fingerprint", ring).distinct())
     return reduce(DataFrame.union, links)
 
 
@@ -98,8 +96,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows of ``docs`` that have the smallest doc_id of their component, each once."""
     groups = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return join_ids(docs, groups.where(F.col("doc_id") == F.col("component_id")), "semi").dropDuplicates(["doc_id"])
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -113,24 +110,29 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), signed=True)
 
 
-def _chains(agreed_masks: list[int], segments: int) -> pa.Table:
-    """For each mask of agreed bits, the chains around the ring of the other bits, as masks of their prefixes."""
-    chains = []
+def _chains(agreed_masks: list[int], segments: int) -> Iterator[list[int]]:
+    """For each mask of agreed bits, the chain from each segment of the ring of the other bits.
+
+    A chain is the mask of all bits that must agree, followed by the masks of its longer prefixes.
+    """
     for agreed in agreed_masks:
         bits = np.int64(1) << np.arange(_BITS)
         ring = [int(part.sum()) for part in np.array_split(bits[bits & agreed == 0], segments)]
         for start in range(segments):
             prefixes = list(accumulate(ring[start:] + ring[:start]))
-            head = agreed | prefixes[min(1, segments - 1)]
-            chains.append({"chain": len(chains), "agreed": agreed, "head": head, "prefixes": prefixes})
-    return pa.Table.from_pylist(chains)
+            yield [agreed | prefixes[:_KEY_SEGMENTS][-1], *prefixes[_KEY_SEGMENTS:-1]]
+
+
+def _masks(masks: Sequence[int]) -> Column:
+    """A constant array, passed as one text because it can be long."""
+    return F.from_json(F.lit(json.dumps(masks)), "array<long>")
 
 
-def _within_budgets(segments: int, max_distance: int) -> Column:
-    """Shorter chains are tested first. The last test, on all bits, is the Hamming check."""
+def _within_budgets(prefixes: list[Column], max_distance: int) -> Column:
+    """Shorter prefixes are tested first. The last test, on all bits, is the Hamming check."""
     differing = F.col("a").bitwiseXOR(F.col("b"))
     tests = [
-        F.bit_count(differing.bitwiseAND(F.col("prefixes")[length - 1])) <= length * max_distance // segments
-        for length in range(3, segments)
+        F.bit_count(differing.bitwiseAND(prefix)) <= length * max_distance // (2 * max_distance + 1)
+        for length, prefix in enumerate(prefixes, _KEY_SEGMENTS + 1)
     ]
     return reduce(lambda passed, test: passed & test, [*tests, F.bit_count(differing) <= max_distance])
