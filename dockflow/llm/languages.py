@@ -44,7 +44,8 @@ def fit_language_model(
     Document frequencies cover all rows. Centroids are fitted on at most ``sample_size`` whole texts of each language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    if labelled.select("lang").distinct().count() * clusters > _MAX_CENTROIDS:
+    chosen = materialize(sample_ids(materialize(labelled.select("doc_id", "lang")), "lang", sample_size, seed))
+    if chosen.select("lang").distinct().count() * clusters > _MAX_CENTROIDS:
         raise ValueError(f"languages times clusters must not exceed {_MAX_CENTROIDS}")
     idf = _inverse_frequencies(labelled)
 
@@ -53,9 +54,7 @@ def fit_language_model(
         centroids = _spherical_means(vectors, clusters, np.random.default_rng(seed))
         return pa.table({"lang": texts["lang"][:1], "centroids": [centroids.ravel()]})
 
-    sample = labelled.select("doc_id", "lang", "text").join(
-        F.broadcast(sample_ids(labelled, "lang", sample_size, seed)), ["doc_id", "lang"]
-    )
+    sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
     fitted = (
         spread(sample.dropDuplicates(["doc_id", "lang"]), "lang")
         .groupBy("lang")
@@ -92,10 +91,10 @@ def nearest_centroids(docs: DataFrame, model: LanguageModel, *keep: str) -> Data
 def identify_languages(docs: DataFrame, model: LanguageModel, *, deviations: float = 4.0) -> DataFrame:
     """doc_id, ``nearest``, ``score``, ``rejected`` and ``language`` of each row of ``docs`` (doc_id, text, lang).
 
-    ``language`` is the nearest one, or "und" if the text is rejected. The rows that have a ``lang`` set the limits
-    and nothing else: a centroid accepts cosine distances up to ``deviations`` standard deviations above the mean of
-    its rightly placed texts, which is widened to half their mean cosine if it is tighter, and never passes a tenth
-    of it. Each row, repeated or not, gives one row, and an empty table none.
+    ``language`` is the nearest one, or "und" if the text is rejected: its score lies over ``deviations`` standard
+    deviations below the mean score of the labelled texts that rightly chose its centroid. That limit is kept between
+    a tenth and a half of the mean. Labels serve for nothing else here. Each row, repeated or not, gives one row, and
+    an empty table none.
     """
     scored = materialize(nearest_centroids(docs, model, "doc_id", "lang"))
     typical = F.avg("score")

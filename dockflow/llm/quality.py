@@ -69,7 +69,8 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality_score(contents: pa.Array) -> pa.Array:
             texts = (Text(content.as_py() or b"") for content in contents)
-            return pa.array(_sigmoid(np.array([_features(text) @ weights if text.words else -np.inf for text in texts])))
+            odds = [_features(text) @ weights if text.words else -np.inf for text in texts]
+            return pa.array(_sigmoid(np.array(odds)))
 
         return quality_score(text.cast("binary"))
 

@@ -116,7 +116,7 @@ def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data: str) -> DataFrame:
-    """Each document's nearest language, its cosine and whether it is too far to trust. A fifth of labels is held out."""
+    """Each document's nearest language, its cosine and whether it is rejected. A fifth of the labels is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, data, "documents").select("doc_id", "text", F.when(~held_out, F.col("lang")).alias("lang"))
     return languages.identify_languages(docs, languages.fit_language_model(docs)).select(

@@ -52,8 +52,8 @@ def test_phrases_are_found_as_by_reading_every_document(spark, tmp_path, slack,
 
 def test_the_report_is_that_of_trying_every_window(spark, sample, tmp_path):
     benchmark = [(row["item_id"], row["text"]) for row in table_rows(sample, "benchmark")]
-    benchmark += [(900, None), (901, "?!"), (1000, "two words"), (902, "École"), (903, prose(1, 14)), (903, prose(1, 14))]
-    benchmark += [(99, prose(1, 10)), (904, "go " * 11)]
+    benchmark += [(900, None), (901, "?!"), (1000, "two words"), (902, "École")]
+    benchmark += [(903, prose(1, 14)), (903, prose(1, 14)), (99, prose(1, 10)), (904, "go " * 11)]
     planted = [f"{prose(0, 50_000)} {prose(1, 14).upper()}, TWO-words", "go " * 25, prose(1, 9)]
     texts = [*ODD_TEXTS, *planted, *(row["text"] for row in table_rows(sample, "documents"))]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
@@ -78,8 +78,8 @@ def test_the_report_is_that_of_trying_every_window(spark, sample, tmp_path):
 
 def test_leaks_are_dropped_with_or_without_words_put_in(spark):
     leak = prose(1, 10)
-    rows = [(1, leak), (1, leak), (2, leak.replace(" ", " um ", 1)), (3, prose(2)), (3, prose(2)), (4, None), (None, "x")]
-    docs = documents(spark, rows)
+    rows = [(1, leak), (1, leak), (2, leak.replace(" ", " um ", 1)), (3, prose(2)), (3, prose(2))]
+    docs = documents(spark, [*rows, (4, None), (None, "x")])
     kept = drop_contaminated(docs, items(spark, [(None, leak)]), slack=1)
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(None,), (3,), (3,), (4,)]
 

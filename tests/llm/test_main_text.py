@@ -15,6 +15,7 @@ from tests.support import table_rows, tuples
 
 FIRST, SECOND, CHATTER = prose(1, 80), prose(2, 60), prose(3, 15)
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+SCRAPS = [" ", *'< > </ p a li td tr nav main div svg script !-- = " / &# x <a> <p> </b>'.split()]
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(30))
 
 
@@ -39,7 +40,8 @@ def test_the_article_is_found_in_any_layout(page):
 
 def test_short_blocks_among_the_content_are_kept():
     parts = f"<h1>Title</h1><p>{FIRST}<h2>More</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p>No."
-    assert main_text(f'<div class="a">Welcome</div><div class="b">{parts}</div>') == f"Title {FIRST} More one two 3 4 No."
+    page = f'<div class="a">Welcome</div><div class="b">{parts}</div>'
+    assert main_text(page) == f"Title {FIRST} More one two 3 4 No."
 
 
 def test_references_spaces_and_inline_tags():
@@ -53,7 +55,7 @@ def test_very_long_and_deep_pages_are_read_whole(filler):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ p a li td tr nav main div svg script !-- = \" / &# x <a> <p> </b>".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -33,7 +33,8 @@ def test_clustered_data_goes_to_few_groups_and_the_answer_stays_exact(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(12, 8))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
-    data = list(enumerate((centres[random.integers(12, size=1200)] + random.normal(0, 4, (1200, 8))).astype(int).tolist()))
+    points = centres[random.integers(12, size=1200)] + random.normal(0, 4, (1200, 8))
+    data = list(enumerate(points.astype(int).tolist()))
     sides = vectors(spark, data[::2]), vectors(spark, data)
     grouped, replicas = route_to_groups(*sides, k=5, group_queries=50)
     assert grouped.select("group").distinct().count() == 12 and replicas.count() < 4 * len(data)
