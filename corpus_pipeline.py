@@ -12,7 +12,7 @@ from dockflow.runtime import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Drop what a classifier learned from these documents rejects. Null and blank texts go; repeated rows fare alike."""
+    """Drop what a classifier learned from these documents rejects. Null and blank texts go; repeats fare alike."""
     return quality.drop_low_quality(docs, quality.fit_quality_model(docs))
 
 
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data: str, output: str | None = None) -> DataFrame:
-    """Store every row, repeats included, as token ids, and report each as read back. A null text is the end id alone."""
+    """Store every row, repeats included, as token ids and report it as read back. A null text is just the end id."""
     return stored_token_digests(docs, output)
 
 
