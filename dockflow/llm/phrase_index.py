@@ -2,6 +2,8 @@
 
 The index is partitioned by document, as search engines do it: each file holds the posting lists of the documents
 that one task read. Building it shuffles nothing, and the list of a very common word is spread over all files.
+
+A term is the 64-bit hash of its word. Two given words are mistaken for each other once in 2**64 times.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from dockflow.runtime import broadcast_if_few, materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+_DELTA_CODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 # Tables of search terms are broadcast up to this many rows, and shuffled beyond.
 _BROADCAST_TERMS = 1_000_000
 # The bitmap of documents that still have candidates has at most this many 64-bit cells, whatever the corpus.
@@ -27,20 +30,18 @@ def words_of(text: Column) -> Column:
 
 
 def write_index(docs: DataFrame, path: str) -> None:
-    """Store a posting (term, doc_id, position) for every word of ``docs`` (doc_id, text) in the new folder ``path``.
-
-    Sorting by a hash of the term brings each list together at the cost of a radix sort.
-    """
+    """Store a posting (term, doc_id, position) for every word of ``docs`` (doc_id, text) in the new folder ``path``."""
     (
         docs.select(F.col("doc_id").cast("long"), F.posexplode(words_of(F.col("text"))).alias("position", "term"))
-        .sortWithinPartitions(F.hash("term"))
-        .write.option("parquet.dictionary.page.size", 32 * 2**20)
+        .withColumn("term", F.xxhash64("term"))
+        .sortWithinPartitions("term")
+        .write.options(**_DELTA_CODED)
         .parquet(path)
     )
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("term string, doc_id long, position int").parquet(path)
+    return spark.read.schema("term long, doc_id long, position int").parquet(path)
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
@@ -55,6 +56,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     if slack < 0:
         raise ValueError("slack must not be negative")
     shifts = F.sequence(F.lit(0), F.lit(slack))
+    phrases = phrases.select("phrase_id", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
     terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
     postings = _of_terms(index, terms)
     candidates = materialize(_candidates(index, _rarest_pairs(postings, terms, shifts), shifts))
@@ -68,7 +70,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("position", "term"))).alias("postings"))
     )
     return (
-        candidates.join(broadcast_if_few(phrases.select("phrase_id", "words"), _BROADCAST_TERMS // width), "phrase_id")
+        candidates.join(broadcast_if_few(phrases, _BROADCAST_TERMS // width), "phrase_id")
         .withColumn("stretch", F.floor(F.col("start") / width))
         .join(stretches, ["doc_id", "stretch"])
         .withColumn("end", F.explode(_end_of_match(slack)))
