@@ -7,8 +7,9 @@ often each was right when the two guesses were trusted as they are now. All of i
 So that NumPy can do the work, a block is cut into lanes of consecutive ids. Each lane has its own 64-bit range coder.
 The lanes advance in step and share the models, which learn after every step.
 
-Layout, little-endian: the magic bytes, the number of ids, the alphabet size and the CRC-32 of the ids (32 bits each);
-the number of code words of each lane (16 bits); the code words, lane by lane (32 bits); the CRC-32 of all that.
+Layout, little-endian: the magic bytes, the number of ids, their CRC-32 and the size of the alphabet (32 bits each);
+the alphabet, a deflated bitmap of the ids that occur; the number of code words of each lane (16 bits); the code words,
+lane by lane (32 bits); the CRC-32 of all that. Ids are coded by their place in the alphabet, which keeps tables small.
 """
 
 import struct
@@ -20,7 +21,7 @@ MAGIC = b"DFC1"
 MAX_ALPHABET = 2**19
 _HEADER = "<4sIII"
 _LANE_IDS = 512
-_PAIR_BITS = 18
+_PAIR_BITS = 17
 # A range is cut into 2**32 parts: first 2**12 among the models, then 2**20 among the ids of order 0.
 _WEIGHT_BITS, _SHARE_BITS = 12, 20
 _ORDER_2, _ORDER_1, _ORDER_0 = range(3)
@@ -28,13 +29,14 @@ _ORDER_2, _ORDER_1, _ORDER_0 = range(3)
 
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress ids from 0 to ``MAX_ALPHABET - 1`` into a block that can be decoded on its own."""
-    alphabet = int(ids.max(initial=0)) + 1
-    if alphabet > MAX_ALPHABET or ids.min(initial=0) < 0:
+    if ids.max(initial=0) >= MAX_ALPHABET or ids.min(initial=0) < 0:
         raise ValueError(f"token ids must lie between 0 and {MAX_ALPHABET - 1}")
+    occurs = np.zeros(ids.max(initial=0) + 1, bool)
+    occurs[ids] = occurs[0] = True
     lanes, steps = _shape(len(ids))
     grid = np.zeros(lanes * steps, np.int32)
-    grid[: len(ids)] = ids
-    models, coder = _Models(alphabet, lanes), _Encoder(lanes, steps)
+    grid[: len(ids)] = (occurs.cumsum(dtype=np.int32) - 1)[ids]
+    models, coder = _Models(occurs.sum(), lanes), _Encoder(lanes, steps)
     for actual in grid.reshape(lanes, steps).T.copy():
         guesses, weight_set = models.predict()
         wrong = (guesses != actual).view(np.int8)
@@ -42,7 +44,8 @@ def encode_block(ids: np.ndarray) -> bytes:
         choice = weight_set + (wrong[_ORDER_2] + unguessed)
         coder.put(*models.interval(choice, (actual + 1) * unguessed))
         models.learn(actual, choice)
-    body = struct.pack(_HEADER, MAGIC, len(ids), alphabet, _checksum(ids)) + coder.finish()
+    bitmap = zlib.compress(np.packbits(occurs))
+    body = struct.pack(_HEADER, MAGIC, len(ids), _checksum(ids), len(bitmap)) + bitmap + coder.finish()
     return body + struct.pack("<I", zlib.crc32(body))
 
 
@@ -50,19 +53,22 @@ def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block, as unsigned 32-bit integers. A damaged block raises ``ValueError``."""
     if block[:4] != MAGIC or block[-4:] != struct.pack("<I", zlib.crc32(block[:-4])):
         raise ValueError("a token block is damaged: its bytes fail their checksum")
-    _, count, alphabet, checksum = struct.unpack_from(_HEADER, block)
+    _, count, checksum, bitmap_size = struct.unpack_from(_HEADER, block)
+    body = block[struct.calcsize(_HEADER) : -4]
+    alphabet = np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(body[:bitmap_size]), np.uint8)))
     lanes, steps = _shape(count)
-    grid = np.empty((steps, lanes), np.int32)
-    models, coder = _Models(alphabet, lanes), _Decoder(lanes, block[struct.calcsize(_HEADER) : -4])
-    for actual in grid:
+    grid = np.empty((steps, lanes), "<u4")
+    models, coder = _Models(len(alphabet), lanes), _Decoder(lanes, body[bitmap_size:])
+    for step in range(steps):
         guesses, weight_set = models.predict()
         order, symbol = models.locate(weight_set, coder.peek())
         choice = weight_set + order
         coder.drop(*models.interval(choice, symbol))
-        actual[:] = guesses[_ORDER_2] * (order == _ORDER_2) + guesses[_ORDER_1] * (order == _ORDER_1)
+        actual = guesses[_ORDER_2] * (order == _ORDER_2) + guesses[_ORDER_1] * (order == _ORDER_1)
         actual += symbol - (order == _ORDER_0)
         models.learn(actual, choice)
-    ids = grid.T.astype("<u4", order="C").ravel()[:count]
+        grid[step] = alphabet.take(actual)
+    ids = grid.T.ravel()[:count]
     if _checksum(ids) != checksum:
         raise ValueError("a token block is damaged: its ids fail their checksum")
     return ids
@@ -90,6 +96,8 @@ class _Models:
         self.contexts[_ORDER_1] = 2**_PAIR_BITS
         self.last_hash = np.zeros(lanes, np.uint32)
         self.counts, self.wins = np.zeros(alphabet, np.int64), np.zeros((4 * 4 * 2, 3), np.int64)
+        # A small alphabet gets coarser shares, and with them a decoding table that fits the cache.
+        self.grain = max(0, _SHARE_BITS - 5 - int(alphabet).bit_length())
         self.steps, self.uncounted = 0, []
         self._rescale()
 
@@ -109,13 +117,14 @@ class _Models:
     def locate(self, weight_set: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order and the symbol whose interval holds ``point``."""
         if self.symbol_at is None:
-            self.symbol_at = np.repeat(np.arange(1, len(self.shares), dtype=np.int32), self.shares[1:])
+            symbols = np.arange(1, len(self.shares), dtype=np.min_scalar_type(len(self.shares)))
+            self.symbol_at = np.repeat(symbols, self.shares[1:] >> self.grain)
         counted = weight_set + _ORDER_0
         start = self.weight_starts.take(counted)
         unguessed = point >= start
         order = (point >= self.weight_starts.take(weight_set + _ORDER_1)).view(np.int8) + unguessed
         share = (point - start) * unguessed // self.weights.take(counted)
-        return order, self.symbol_at.take(share) * unguessed
+        return order, self.symbol_at.take(share >> self.grain).astype(np.int32) * unguessed
 
     def learn(self, actual: np.ndarray, choice: np.ndarray) -> None:
         """A right guess gains trust and a wrong one loses it; a wrong one without trust is replaced."""
@@ -135,7 +144,8 @@ class _Models:
             self._rescale()
 
     def _rescale(self) -> None:
-        weights, shares = _scaled(self.wins + 1, _WEIGHT_BITS), _scaled(self.counts * 64 + 1, _SHARE_BITS)
+        weights = _scaled(self.wins + 1, _WEIGHT_BITS)
+        shares = _scaled(self.counts * 2 + 1, _SHARE_BITS - self.grain) << self.grain
         self.weights = weights.ravel().astype(np.uint32)
         self.weight_starts = ((weights.cumsum(axis=1) - weights) << _SHARE_BITS).ravel().astype(np.uint32)
         self.shares = np.append(2**_SHARE_BITS, shares).astype(np.uint32)

@@ -6,7 +6,6 @@ Spark's own writer commits the files, so a lost or repeated task leaves no trace
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.prefix_sums import with_total_before
 from dockflow.llm.range_coder import MAX_ALPHABET, decode_block, encode_block
-from dockflow.llm.tokenizing import TextEncoder, load_tokenizer
+from dockflow.llm.tokenizing import TextEncoder, even_slices, load_tokenizer
 
 _BLOCK_COLUMNS = "n_tokens long, doc_ids array<long>, lengths array<int>, payload binary"
 # Rows are megabytes each, so the writer has to look at its buffers after every one.
@@ -30,7 +29,7 @@ _BITS_IN_FILE = 33
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int, block_tokens: int = 2**22
+    docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int, block_tokens: int = 2**21
 ) -> None:
     """Tokenize ``docs`` (doc_id, text), end each document with ``end_id`` and write the ids to the new folder ``path``.
 
@@ -49,8 +48,9 @@ def write_token_files(
             shared.value["encoder"] = TextEncoder(shared.value["tokenizer"])
         for batch in batches:
             ids, bounds = shared.value["encoder"].encode(batch["text"])
-            ended = np.insert(ids, bounds[1:], end_id)
-            yield from _blocks(batch["doc_id"], ended, bounds + np.arange(len(bounds), dtype=np.int32), block_tokens)
+            pa.default_memory_pool().release_unused()
+            ids = np.insert(ids, bounds[1:], end_id)
+            yield from _blocks(batch["doc_id"], ids, bounds + np.arange(len(bounds), dtype=np.int32), block_tokens)
 
     (
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -98,8 +98,7 @@ def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 def _blocks(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, block_tokens: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between documents into blocks of about equal size."""
-    even_cuts = np.linspace(0, len(ids), -(-len(ids) // block_tokens) + 1)
-    for first, last in pairwise(np.unique(bounds.searchsorted(even_cuts))):
+    for first, last in even_slices(bounds, block_tokens):
         yield pa.record_batch(
             {
                 "n_tokens": [int(bounds[last] - bounds[first])],

@@ -4,6 +4,7 @@ A corpus repeats its words, so a tokenizer that ignores case and spacing need on
 """
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _REMEMBERED_BYTES = 32 * 2**20
+# Texts are split a few at a time, which keeps the working arrays small and the hash table in the cache.
+_SLICE_BYTES = 2**20
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _COMBINING_ACCENT = r"[\x{300}-\x{36F}]"
 _PROBE = " It's TWO  words,\tor\n\n12 a34 of the (same_old) kind . Où ça?!"
@@ -24,6 +27,12 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def even_slices(bounds: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Cut the items that lie between consecutive ``bounds`` into runs of about equal length, near ``size`` or below."""
+    inner = np.linspace(bounds[0], bounds[-1], -((bounds[0] - bounds[-1]) // size) + 1)[1:-1]
+    return list(pairwise(sorted({0, *bounds.searchsorted(inner).tolist(), len(bounds) - 1})))
+
+
 class TextEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, remembering those of words where it can.
 
@@ -54,15 +63,20 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        words, first_words = self._split(texts)
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.word_ids = pa.concat_arrays([self.word_ids, self._encode_words(numbered.dictionary[known:])])
-        self.words = numbered.dictionary
-        encoded = self.word_ids.take(numbered.indices[known:])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
-
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        text_bounds = np.append(0, pc.binary_length(texts).to_numpy().cumsum())
+        slices = [self._split(texts[first:last]) for first, last in even_slices(text_bounds, _SLICE_BYTES)]
+        taken = len(self.words)
+        numbered = pa.concat_arrays([self.words, *(words.dictionary for words, _ in slices)]).dictionary_encode()
+        self.word_ids = pa.concat_arrays([self.word_ids, self._encode_words(numbered.dictionary[taken:])])
+        self.words, ids, lengths = numbered.dictionary, [], [[0]]
+        for words, first_words in slices:
+            encoded = self.word_ids.take(numbered.indices.slice(taken, len(words.dictionary))).take(words.indices)
+            ids.append(encoded.values.to_numpy())
+            lengths.append(np.diff(encoded.offsets.to_numpy()[first_words]))
+            taken += len(words.dictionary)
+        return np.concatenate(ids), np.concatenate(lengths).cumsum(dtype=np.int32)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Lower-case A-Z and cut before each space and after each run of letters. Also gives each text's first word.
 
         A text with an added token or a combining accent, to which case and cuts do matter, stays as it is.
@@ -78,7 +92,8 @@ class TextEncoder:
             cut[bounds[row] : bounds[row + 1]] = False
         cut[bounds] = True
         cuts = np.flatnonzero(cut).astype(np.int32)
-        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), cuts.searchsorted(bounds)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        return words.dictionary_encode(), cuts.searchsorted(bounds)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words of plain letters skip the tokenizer's normalising and splitting, which cost more than its model."""
@@ -94,5 +109,5 @@ class TextEncoder:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         if normalizer is None or splitter is None:
             return {}
-        split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in _LATIN_LETTERS}
-        return {ord(letter): pieces[0][0][1:-1] for letter, pieces in split.items() if len(pieces) == 1}
+        split = (splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in _LATIN_LETTERS)
+        return {ord(letter): pieces[0][0][1:-1] for letter, pieces in zip(_LATIN_LETTERS, split) if len(pieces) == 1}
