@@ -20,7 +20,9 @@ import numpy as np
 MAGIC = b"DFC1"
 MAX_ALPHABET = 2**19
 _HEADER = "<4sIII"
-_LANE_IDS = 512
+# Not a power of two, which would make all lanes compete for the same lines of the cache.
+_LANE_IDS = 500
+_COUNTED_STEPS = 128
 _PAIR_BITS = 17
 # A range is cut into 2**32 parts: first 2**12 among the models, then 2**20 among the ids of order 0.
 _WEIGHT_BITS, _SHARE_BITS = 12, 20
@@ -35,7 +37,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     occurs[ids] = occurs[0] = True
     lanes, steps = _shape(len(ids))
     grid = np.zeros(lanes * steps, np.int32)
-    grid[: len(ids)] = (occurs.cumsum(dtype=np.int32) - 1)[ids]
+    grid[: len(ids)] = (occurs.cumsum(dtype=np.int32) - 1).take(ids)
     models, coder = _Models(occurs.sum(), lanes), _Encoder(lanes, steps)
     for actual in grid.reshape(lanes, steps).T.copy():
         guesses, weight_set = models.predict()
@@ -87,7 +89,8 @@ class _Models:
     """What encoder and decoder both know. A *choice* is a weight set plus an order; a *symbol* is an id plus one.
 
     Symbol 0 stands for a right guess and takes the whole of its model's part. A context's slot holds a guess and,
-    in its last two bits, how far it is trusted. Counts become coding intervals whenever they have doubled.
+    in its last two bits, how far it is trusted. Counts become coding intervals whenever they have doubled, until
+    they cover a quarter of every lane, beyond which they hardly move.
     """
 
     def __init__(self, alphabet: int, lanes: int):
@@ -130,15 +133,20 @@ class _Models:
         """A right guess gains trust and a wrong one loses it; a wrong one without trust is replaced."""
         right, fresh = self.guesses == actual, actual << 2
         change = (right & (self.trust < 3)).view(np.int8) - (~right).view(np.int8)
-        self.slots.put(self.contexts, fresh + (right | (self.trust > 0)) * (self.held + change - fresh))
+        # Of lanes that share a context, the last one writes its slot.
+        self.slots[self.contexts.ravel()] = (fresh + (right | (self.trust > 0)) * (self.held + change - fresh)).ravel()
         unsigned = actual.view(np.uint32)
         self.contexts[_ORDER_2] = ((self.last_hash + unsigned) * np.uint32(0x9E3779B1)) >> (32 - _PAIR_BITS)
         self.contexts[_ORDER_1] = actual + 2**_PAIR_BITS
         self.last_hash = unsigned * np.uint32(0x85EBCA6B)
+        self.steps += 1
+        if self.steps <= _COUNTED_STEPS:
+            self._count(actual, choice)
+
+    def _count(self, actual: np.ndarray, choice: np.ndarray) -> None:
         self.wins += np.bincount(choice, minlength=self.wins.size).reshape(self.wins.shape)
         self.uncounted.append(actual)
-        self.steps += 1
-        if self.steps.bit_count() == 1 and self.steps < _LANE_IDS:
+        if self.steps.bit_count() == 1:
             self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
             self.uncounted.clear()
             self._rescale()
@@ -173,7 +181,7 @@ class _Encoder:
         self.low += step
         self.carry |= self.low < step
         self.range = unit * width
-        self._shift_out(np.flatnonzero(self.range < 2**32))
+        self._shift_out((self.range < 2**32).nonzero()[0])
 
     def finish(self) -> bytes:
         lanes = len(self.low)
@@ -188,9 +196,9 @@ class _Encoder:
 
     def _shift_out(self, lanes: np.ndarray) -> None:
         low, cursor = self.low.take(lanes), self.cursor.take(lanes)
-        self.words.put(cursor, (low >> 32) | (self.carry.take(lanes).astype(np.uint64) << 32))
+        self.words.ravel()[cursor] = (low >> 32) | (self.carry.take(lanes).astype(np.uint64) << 32)
         self.cursor[lanes], self.low[lanes], self.carry[lanes] = cursor + len(self.low), low << 32, False
-        self.range[lanes] <<= 32
+        self.range[lanes] = self.range.take(lanes) << 32
 
 
 class _Decoder:
@@ -210,7 +218,7 @@ class _Decoder:
         unit = self.range >> 32
         self.code -= unit * start
         self.range = unit * width
-        lanes = np.flatnonzero(self.range < 2**32)
+        lanes = (self.range < 2**32).nonzero()[0]
         cursor = self.cursor.take(lanes)
         self.code[lanes], self.cursor[lanes] = (self.code.take(lanes) << 32) | self.words.take(cursor), cursor + 1
-        self.range[lanes] <<= 32
+        self.range[lanes] = self.range.take(lanes) << 32

@@ -86,6 +86,8 @@ class TextEncoder:
         bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
         text = np.frombuffer(data, np.uint8, bounds[-1])
         letter = (text >= ord("a")) & (text <= ord("z"))
+        # In UTF-8, the byte C3 opens the letters from À to ÿ, and the signs × and ÷ among them.
+        letter[1:] |= (text[:-1] == 0xC3) & (text[1:] | 0x20 != 0xB7)
         cut = np.append((text == ord(" ")) | (text == ord("\n")), True)
         cut[1:-1] |= letter[:-1] & ~letter[1:] & (text[1:] < 0x80)
         for row in np.flatnonzero(whole):
@@ -98,11 +100,16 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words of plain letters skip the tokenizer's normalising and splitting, which cost more than its model."""
         tokenize, spelling, plain = self.tokenizer.model.tokenize, self.spelling, set(map(chr, self.spelling))
-        ids = (
-            [token.id for token in tokenize(word.translate(spelling))] if plain.issuperset(word) else self._ids(word)
-            for word in pc.ascii_trim(words, " \n").to_numpy(zero_copy_only=False)
-        )
-        return pa.array(ids, pa.list_(pa.int32()), size=len(words))
+
+        def ids_of(word: str) -> list[int]:
+            if word.isascii() and word.isalpha():
+                return [token.id for token in tokenize(word)]
+            if plain.issuperset(word):
+                return [token.id for token in tokenize(word.translate(spelling))]
+            return self._ids(word)
+
+        trimmed = pc.ascii_trim(words, " \n").to_numpy(zero_copy_only=False)
+        return pa.array(map(ids_of, trimmed), pa.list_(pa.int32()), size=len(words))
 
     def _spelling(self) -> dict[int, str]:
         """How each Latin letter that stays inside its word reaches the tokenizer's model."""

@@ -15,7 +15,7 @@ from dockflow.llm.token_files import read_token_files, with_start, write_token_f
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import table_rows, tuples
 
-AWKWARD = [*"aJsZ'.,<|>7 \n\t ̸̌éÉİßΣǅ한ᄒ😀", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+AWKWARD = [*"aJsZ'.,<|>7 \n\t ̸̌éÉ×÷İßΣǅ한ᄒ😀", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])
