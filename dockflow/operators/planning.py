@@ -9,7 +9,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockflow.defaults import REGIONS_PER_CITY
 from dockflow.functions.geodesy import EARTH_RADIUS_KM

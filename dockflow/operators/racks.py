@@ -126,9 +126,8 @@ def _summary(*order: str) -> Column:
     """An aggregate: the summary of a group's changes ``net_add``, applied in ``order``."""
     net, docks = F.col("net_add"), F.col("docks")
     shift = F.greatest(-docks, F.least(net, docks))
-    change = _record(
-        low=_excess(-shift), high=docks - _excess(shift), shift=shift, lost=_excess(shift - net), refused=_excess(net - shift)
-    )
+    lost, refused = _excess(shift - net), _excess(net - shift)
+    change = _record(low=_excess(-shift), high=docks - _excess(shift), shift=shift, lost=lost, refused=refused)
     nothing = _record(low=F.lit(0), high=docks, shift=F.lit(0), lost=F.lit(0), refused=F.lit(0))
     changes = F.sort_array(F.collect_list(F.struct(*order, change.alias("change"))))["change"]
     return F.aggregate(changes, nothing, _followed_by)
@@ -150,13 +149,13 @@ def _run(stretches: Column, opening: Column) -> Column:
     """Follow the stock through a day's stretches. A null one is a visit."""
 
     def step(day: Column, stretch: Column) -> Column:
-        stock = day["stock"]
-        visited = _record(stock=opening, moved=day["moved"] + F.abs(opening - stock), lost=day["lost"], refused=day["refused"])
+        stock, moved, lost, refused = day["stock"], day["moved"], day["lost"], day["refused"]
+        visited = _record(stock=opening, moved=moved + F.abs(opening - stock), lost=lost, refused=refused)
         ridden = _record(
             stock=_within(stock, stretch) + stretch["shift"],
-            moved=day["moved"],
-            lost=day["lost"] + stretch["lost"] + _excess(stretch["low"] - stock),
-            refused=day["refused"] + stretch["refused"] + _excess(stock - stretch["high"]),
+            moved=moved,
+            lost=lost + stretch["lost"] + _excess(stretch["low"] - stock),
+            refused=refused + stretch["refused"] + _excess(stock - stretch["high"]),
         )
         return F.when(stretch.isNull(), visited).otherwise(ridden)
 

@@ -1,7 +1,6 @@
 """Road distances and times between stations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockflow.defaults import DETOUR_FACTOR, VAN_SPEED_KMH
 from dockflow.operators import CITY_WEEK, costs, drive_times
@@ -32,7 +31,7 @@ def path_distances(
     paths = path_counts(round_coordinates(filter_day(weekly_trips(spark, data, week, year), day)), CITY_WEEK)
     distances = materialize(costs.with_road_distance(paths, load(spark, data, "road_legs")))
     run = RunOutput.at(spark, output).narrowed(Scope(week, year, {"day": day or "all"}), "day", "week_start")
-    run.csv("path_distances", distances.withColumn("day", F.lit(day or "all")))
+    run.csv("path_distances", distances)
     return distances
 
 

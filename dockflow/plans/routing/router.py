@@ -16,7 +16,7 @@ from dockflow.operators.trips import COORDINATES, SIDES, filter_period, having,
 from dockflow.plans.popularity.counts import HOTSPOT_LIST
 from dockflow.runtime import materialize, use_all_cores
 from dockflow.sources.router_files import read_router_files
-from dockflow.sources.sinks import RunOutput, Scope
+from dockflow.sources.sinks import RunOutput
 from dockflow.sources.tables import Data, load, load_all
 
 
@@ -26,14 +26,8 @@ def load_responses(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _publish(name: str, requests: DataFrame, output: str | None, **options: int | None) -> DataFrame:
-    """Write requests. Those of a job with options go under ``selection=``, so that other selections stay."""
-    requests = written = materialize(requests)
-    run = RunOutput.at(requests.sparkSession, output)
-    if options:
-        selection = "-".join(f"{key}{value}" for key, value in options.items() if value is not None) or "all"
-        run = run.narrowed(Scope(values={"selection": selection}), "selection")
-        written = requests.withColumn("selection", F.lit(selection))
-    run.csv(name, written)
+    requests, run = materialize(requests), RunOutput.at(requests.sparkSession, output)
+    (run.selected(**options) if options else run).csv(name, requests)
     return requests
 
 

@@ -34,14 +34,15 @@ def station_pair_tours(
     paired = pairs.station_pairs(
         pairs.with_depot_legs(stations.usual_coordinates(places), cities, legs), CITY, ["coordinates", "station_id"]
     )
-    coordinates = ("a.coordinates AS a_coordinates", "b.coordinates AS b_coordinates")
-    tours = materialize(pairs.pair_tours(paired, legs).selectExpr(*_TOUR, *coordinates).repartitionByRange(*_PAIR))
+    places_of_pair = ("a.coordinates AS a_coordinates", "b.coordinates AS b_coordinates")
+    tours = materialize(pairs.pair_tours(paired, legs).selectExpr(*_TOUR, *places_of_pair).repartitionByRange(*_PAIR))
     run, result = RunOutput.at(spark, output, run_date), tours.select(*_TOUR)
+    coordinates = tours.select(*_PAIR, "a_coordinates", "b_coordinates")
     run_together(
         spark,
         lambda: write_dictionary(run, stations.number_dictionary(stations.dictionary_rows(places))),
         lambda: run.csv("pair_ids", tours.select(*_PAIR, "a_id", "b_id"), _PAIR, header=False),
-        lambda: run.csv("pair_coordinates", tours.select(*_PAIR, "a_coordinates", "b_coordinates"), _PAIR, header=False),
+        lambda: run.csv("pair_coordinates", coordinates, _PAIR, header=False),
         lambda: run.csv("pair_tours", result, _PAIR),
     )
     return result

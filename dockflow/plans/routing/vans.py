@@ -41,18 +41,23 @@ def hourly_van_routes(
     output: str | None = None,
     fuel_price: float = FUEL_PRICE,
     wage: float = HOURLY_WAGE,
+    week: int | None = None,
+    year: int | None = None,
+    region: int | None = None,
 ) -> DataFrame:
     """Plan and cost the van's route for every scheduled hour over the stored road legs.
 
     A route leaves the depot, visits each station once and ends at the one listed last. Writes the routes with
-    their station names, each shift's totals, and the stops that were set aside with the reason.
+    their station names, each shift's totals, and the stops that were set aside with the reason. A run for one week
+    or region has tables of its own.
     """
     van_stops, stations, cities, road_legs = load_all(spark, data, "van_stops", "stations", "cities", "road_legs")
-    checked = materialize(stops.check_stops(van_stops, stations, cities))
+    chosen = filter_region(filter_week(van_stops, week, year, "plan_date"), region)
+    checked = materialize(stops.check_stops(chosen, stations, cities))
     planned = routes.plan_routes(routes.open_routes(checked.where("reason IS NULL")), drivable_legs(road_legs))
     priced = materialize(shifts.price_routes(planned, fuel_price).drop("distance_m", "duration_s"))
     names = routes.itineraries(routes.planned_visits(priced), station_names(stations))
-    run = RunOutput.at(spark, output)
+    run = RunOutput.at(spark, output).selected(year=year, week=week, region=region)
     run_together(
         spark,
         lambda: run.csv("set_aside_stops", checked.where("reason IS NOT NULL").drop("depot_id")),

@@ -115,23 +115,32 @@ class RunOutput:
         """Partition also by the keys to which the run can be narrowed, so that the day's other results stay."""
         return replace(self, keys=(*self.keys, *keys), scope=scope)
 
+    def selected(self, **options: int | None) -> "RunOutput":
+        """Put the tables under a ``selection`` named after the options given, so that other selections stay."""
+        selection = "-".join(f"{key}{value}" for key, value in options.items() if value is not None) or "all"
+        return self.narrowed(Scope(values={"selection": selection}), "selection")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}/run_date={self.run_date}"
 
     def csv(self, name: str, rows: DataFrame, order: Sequence[str] = (), header: bool = True) -> None:
         with self._replacing(name, ",".join(rows.drop(*self.keys).columns) if header else "") as table:
-            write_csv(self._dated(rows), table, self.keys, order, header)
+            write_csv(self._keyed(rows), table, self.keys, order, header)
 
     def json(self, name: str, rows: DataFrame) -> None:
         """One JSON object per line, for rows with lists or with text that spans lines."""
         with self._replacing(name, "") as table:
-            partition_writer(self._dated(rows), self.keys).json(table, ignoreNullFields=False)
+            partition_writer(self._keyed(rows), self.keys).json(table, ignoreNullFields=False)
 
     @contextmanager
     def _replacing(self, name: str, line_if_empty: str) -> Iterator[str]:
-        table, of_the_day = f"{self.folder}/{name}", {**self.scope.values, "run_date": self.run_date}
-        with replacing(self.spark, table, self.keys, replace(self.scope, values=of_the_day), line_if_empty):
+        table = f"{self.folder}/{name}"
+        with replacing(self.spark, table, self.keys, replace(self.scope, values=self._values()), line_if_empty):
             yield table
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_date", F.lit(self.run_date.isoformat()))
+    def _values(self) -> dict[str, object]:
+        return {**self.scope.values, "run_date": self.run_date}
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Add the partition keys that describe the run rather than a row."""
+        return rows.withColumns({key: F.lit(str(self._values()[key])) for key in self.keys if key not in rows.columns})

@@ -231,4 +231,5 @@ def test_router_answers_are_read_from_json_files(spark, tmp_path):
 def test_text_after_an_answer_spoils_it_but_a_repeated_extra_key_does_not(spark, tmp_path):
     good = '{"code": "Ok", "routes": [{"distance": 5, "duration": 2}], "note": 1'
     folder = deliver(tmp_path, {"1.json": good + '},"end"] junk', "2.json": good + ', "note": 2}'})
-    assert tuples(parse_router_folder(spark.newSession(), folder), "response_id", "status") == [(1, "invalid"), (2, "ok")]
+    parsed = parse_router_folder(spark.newSession(), folder)
+    assert tuples(parsed, "response_id", "status") == [(1, "invalid"), (2, "ok")]

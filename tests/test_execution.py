@@ -67,7 +67,13 @@ def test_open_choices_do_not_depend_on_row_order_or_partitioning(spark, sample,
 
 @pytest.mark.parametrize(
     "name",
-    ["station_flow_export", "optimise_city_division", "rebalancing_transfers", "reconcile_stations", "hourly_van_routes"],
+    [
+        "station_flow_export",
+        "optimise_city_division",
+        "rebalancing_transfers",
+        "reconcile_stations",
+        "hourly_van_routes",
+    ],
 )
 def test_a_group_that_must_stay_whole_is_refused_by_name_if_too_large(spark, odd, name):
     session = spark.newSession()

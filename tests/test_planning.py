@@ -188,7 +188,7 @@ def test_a_small_town_is_planned_day_by_day(spark, tmp_path):
         return [{"city_id": city, "start_station_id": station, "started_at": at(started), **place}] * count
 
     # Four pickups on each of five days need no visit. Only Saturday's eight and Sunday's thirteen do.
-    trips = [ride for day, n in zip(range(4, 11), [4] * 5 + [8, 13]) for ride in pickups(1, 1, f"2021-01-{day:02} 09", n)]
+    trips = [ride for day, n in enumerate([4] * 5 + [8, 13], 4) for ride in pickups(1, 1, f"2021-01-{day:02} 09", n)]
     data = write_tables(
         tmp_path / "data",
         trips=[*trips, *pickups(1, 2, "2021-01-04 09", 9, latitude=None), *pickups(2, 3, "2021-01-04 09", 9)],

@@ -1,18 +1,19 @@
 """Failures at empty and full racks, against following every bike."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 from random import Random
 
 from dockflow.plans.demand.stock import optimise_opening_stock, rides_saved_by_visits
-from tests.support import at, grouped, sql_rows, tuples, write_tables
+from tests.support import grouped, sql_rows, tuples, write_tables
 
 EVENTS = """
     WITH events AS (
         SELECT city_id, start_station_id AS station_id, started_at AS seen_at, 2 AS turn FROM latest_trips
         UNION ALL SELECT city_id, end_station_id, ended_at, 1 FROM latest_trips
-        UNION ALL SELECT DISTINCT city_id, station_id, plan_date + to_hours(t), 0 FROM van_stops WHERE t BETWEEN 0 AND 23
+        UNION ALL
+        SELECT DISTINCT city_id, station_id, plan_date + to_hours(t), 0 FROM van_stops WHERE t BETWEEN 0 AND 23
     )
     SELECT city_id, station_id, seen_at::DATE AS day, coalesce(docks, 10) AS docks, turn
     FROM events LEFT JOIN station_docks USING (station_id)
@@ -50,16 +51,17 @@ def crowded_rides(chance, city, stations, count):
     """Crowds that take or bring up to a dozen bikes at a few instants."""
     rides = []
     for _ in range(count):
-        time = at(f"2021-01-0{chance.randint(4, 7)} 0{chance.randint(7, 9)}:0{chance.randint(0, 1)}:0{chance.randint(0, 2)}")
-        station = chance.choice(stations)
-        end = chance.choice([{"start_station_id": station, "started_at": time}, {"end_station_id": station, "ended_at": time}])
+        time = datetime(2021, 1, chance.randint(4, 7), chance.randint(7, 9), chance.randrange(2), chance.randrange(3))
+        side = chance.choice(["start", "end"])
+        end = {f"{side}_station_id": chance.choice(stations), f"{side}ed_at": time}
         rides += [{"city_id": city, **end}] * chance.randint(1, 12)
     return rides
 
 
 def test_crowds_at_one_instant_and_on_the_hour(spark, tmp_path):
     rides = [{**ride, "trip_id": n} for n, ride in enumerate(crowded_rides(Random(1), 1, [1, 2], 300))]
-    visits = [{"city_id": 1, "station_id": n, "plan_date": date(2021, 1, 4), "t": t} for n in (1, 2, 3) for t in (8, 9, 9)]
+    calls = product((1, 2, 3), (8, 9, 9))
+    visits = [{"city_id": 1, "station_id": n, "plan_date": date(2021, 1, 4), "t": t} for n, t in calls]
     docks = [{"station_id": 1, "docks": 7}]
     assert_failures_match_a_replay(spark, write_tables(tmp_path, trips=rides, van_stops=visits, station_docks=docks))
 

@@ -152,9 +152,10 @@ def test_hotspot_tours_are_the_best_orders(spark, data):
 def test_a_shift_is_routed_priced_and_written(spark, town, tmp_path):
     routes = vans.hourly_van_routes(spark, town, str(tmp_path))
     assert tuples(routes, "t", "path", "km", "minutes", "fuel_cost") == [(t, [2, 1, 3], 4.2, 7, 0.4) for t in (11, 13)]
+    assert vans.hourly_van_routes(spark, town, str(tmp_path), week=1, region=2).isEmpty()
 
     def written(name):
-        (folder,) = (tmp_path / name).glob("run_date=*")
+        (folder,) = (tmp_path / name).glob("run_date=*/selection=all")
         return text_under(folder).splitlines()
 
     assert {json.loads(line)["itinerary"] for line in written("routes")} == {"Stop 2|Stop 1|Stop 3"}

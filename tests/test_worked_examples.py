@@ -263,8 +263,9 @@ def test_readings_of_one_position_share_a_leg_request(run):
 
 
 def test_an_answer_in_either_order_settles_a_pair(run):
-    asked = [({"kind": "pair", "a_id": a, "b_id": b}, metres) for a, b, metres in [(2, 1, 5), (3, 1, None), (1, 3, None)]]
-    tables = {"stations": [station(n, coordinates=f"{n}.0,1.0") for n in (1, 2, 3)], "router_responses": answers(*asked)}
+    outcomes = [(2, 1, 5), (3, 1, None), (1, 3, None)]
+    responses = answers(*(({"kind": "pair", "a_id": a, "b_id": b}, metres) for a, b, metres in outcomes))
+    tables = {"stations": [station(n, coordinates=f"{n}.0,1.0") for n in (1, 2, 3)], "router_responses": responses}
     assert run("pending_pair_requests", "a_id b_id attempts request", cities=CITIES, **tables) == [
         (1, 3, 2, "/trip/v1/driving/-0.0005,0.0;1.0,1.0;3.0,1.0?source=first"),
         (2, 3, 0, "/trip/v1/driving/-0.0005,0.0;2.0,1.0;3.0,1.0?source=first"),
