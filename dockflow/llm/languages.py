@@ -88,18 +88,25 @@ def nearest_centroids(docs: DataFrame, model: LanguageModel, *keep: str) -> Data
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, deviations: float = 4.0) -> DataFrame:
-    """doc_id, ``nearest``, ``score``, ``rejected`` and ``language`` of each row of ``docs`` (doc_id, text, lang).
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, labelled: DataFrame | None = None, deviations: float = 4.0
+) -> DataFrame:
+    """doc_id, ``nearest``, ``score``, ``rejected`` and ``language`` of each row of ``docs`` (doc_id, text).
 
     ``language`` is the nearest one, or "und" if the text is rejected: its score lies over ``deviations`` standard
-    deviations below the mean score of the labelled texts that rightly chose its centroid. That limit is kept between
-    a tenth and a half of the mean. Labels serve for nothing else here. Each row, repeated or not, gives one row, and
-    an empty table none.
+    deviations below the mean score of the ``labelled`` texts (text, lang) that rightly chose its centroid. That limit
+    is kept between a tenth and a half of the mean. Labels serve for nothing else here. Without ``labelled`` they are
+    the column lang of ``docs``, which is then read only once. Each row, repeated or not, gives one row, and an empty
+    table none.
     """
-    scored = materialize(nearest_centroids(docs, model, "doc_id", "lang"))
+    if labelled is None:
+        scored = known = materialize(nearest_centroids(docs, model, "doc_id", "lang"))
+    else:
+        scored = nearest_centroids(docs, model, "doc_id")
+        known = materialize(nearest_centroids(labelled, model, "lang"))
     typical = F.avg("score")
     least_score = F.greatest(F.least(typical - deviations * F.stddev_pop("score"), typical / 2), typical / 10)
-    limits = scored.where(F.col("lang") == F.col("nearest")).groupBy("centroid").agg(least_score.alias("least_score"))
+    limits = known.where(F.col("lang") == F.col("nearest")).groupBy("centroid").agg(least_score.alias("least_score"))
     rejected = F.col("score") <= F.coalesce("least_score", F.lit(0.0))
     return scored.join(F.broadcast(limits), "centroid", "left").select(
         "doc_id",

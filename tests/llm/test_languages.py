@@ -47,6 +47,9 @@ def test_scripts_get_their_own_centroids_and_strangers_are_rejected(spark):
     assert found[-4][1] != "und" and found[-4][3]
     assert [row[1:3] for row in found[-3:]] == [("und", 0.0)] * 3
 
+    unlabelled = docs.where("doc_id >= 100").drop("lang")
+    assert tuples(identify_languages(unlabelled, model, labelled=docs)) == found[-len(asked) :]
+
 
 @pytest.mark.parametrize("rows", [[], [(None, "some words", None)]])
 def test_without_labels_nothing_is_determined(spark, rows):
