@@ -1,6 +1,6 @@
 """Working beside a caller's columns, whatever they are called."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,7 +12,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Join ``docs`` to the doc_id of ``ids``, and keep exactly the columns of ``docs``."""
-    other = unused_name(docs, "other_id")
-    return docs.join(ids.select(F.col("doc_id").alias(other)), F.col("doc_id") == F.col(other), how).drop(other)
+def row_key(digest: Column) -> Column:
+    """doc_id with a digest of the row's content, which tells rows apart where doc_id repeats or is null.
+
+    Keys are never null, and sort by doc_id with nulls last.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.llm.columns import join_ids
+from dockflow.llm.columns import unused_name
 from dockflow.llm.phrase_index import find_phrases, read_index, words_of, write_index
-from dockflow.runtime import materialize, scratch_folder
+from dockflow.runtime import broadcast_if_few, materialize, scratch_folder
 
 _COUNTS = ["n_words", "n_hit", "n_near"]
 
@@ -56,20 +56,42 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     those items' ids, sorted as text. ``n_near`` counts occurrences with up to ``slack`` other words put in.
 
     Null and wordless texts have no words, on either side, and long ones are indexed whole. An item without an id
-    hits words but is not listed; a repeated item counts once. Rows that repeat a doc_id are taken to be copies and
-    get equal results, and a row without one gets zeros. An empty benchmark hits nothing; no documents give no rows.
+    hits words but is not listed; a repeated item counts once. Each row is judged by its own text, even if its doc_id
+    repeats or is null. An empty benchmark hits nothing; no documents give no rows.
     The index is removed afterwards. To try several benchmarks, keep one with ``write_index`` for ``indexed_overlap``.
     """
-    with scratch_folder(docs.sparkSession) as folder:
-        write_index(docs, folder)
-        index = read_index(docs.sparkSession, folder)
-        lengths = index.groupBy("doc_id").agg((F.max("position") + 1).cast("long").alias("n_words"))
-        found = indexed_overlap(index, benchmark, window_words=window_words, slack=slack)
-        report = docs.select("doc_id").join(lengths, "doc_id", "left").join(found, "doc_id", "left")
-        return materialize(report.fillna(0, _COUNTS).withColumn("items", F.coalesce("items", F.array())))
+    keyed = _with_index_id(docs.select("doc_id", "text"), "index_id")
+    return _overlap(keyed, "index_id", benchmark, window_words, slack).drop("index_id")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, slack: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no window of the benchmark occurs, exactly or with up to ``slack`` words put in."""
-    report = benchmark_overlap(docs, benchmark, window_words=window_words, slack=slack)
-    return join_ids(docs, report.where((F.col("n_hit") > 0) | (F.col("n_near") > 0)), "anti")
+    key = unused_name(docs, "index_id")
+    keyed = _with_index_id(docs, key)
+    report = _overlap(keyed, key, benchmark, window_words, slack)
+    return keyed.join(report.where((F.col("n_hit") > 0) | (F.col("n_near") > 0)).select(key), key, "anti").drop(key)
+
+
+def _with_index_id(docs: DataFrame, key: str) -> DataFrame:
+    """Add the number under which a row is indexed: its doc_id or, if that repeats or is null, a hash of id and text.
+
+    Postings of unlike texts under one number would add up to phrases that neither has. Only ids are read to find out.
+    """
+    doc_id, unclear_id = F.col("doc_id").cast("long"), F.col(key)
+    counts = docs.groupBy(doc_id.alias(key)).count()
+    unclear = materialize(counts.where((F.col("count") > 1) | unclear_id.isNull()).select(key))
+    if unclear.isEmpty():
+        return docs.withColumn(key, doc_id)
+    index_id = F.coalesce(F.when(unclear_id.isNull(), doc_id), F.xxhash64(F.lit("row"), doc_id, "text"))
+    return docs.join(broadcast_if_few(unclear), doc_id == unclear_id, "left").withColumn(key, index_id)
+
+
+def _overlap(docs: DataFrame, key: str, benchmark: DataFrame, window_words: int, slack: int) -> DataFrame:
+    with scratch_folder(docs.sparkSession) as folder:
+        write_index(docs.select(F.col(key).alias("doc_id"), "text"), folder)
+        index = read_index(docs.sparkSession, folder)
+        lengths = index.groupBy("doc_id").agg((F.max("position") + 1).cast("long").alias("n_words"))
+        report = docs.select(key, "doc_id")
+        for figures in (lengths, indexed_overlap(index, benchmark, window_words=window_words, slack=slack)):
+            report = report.join(figures.withColumnRenamed("doc_id", key), key, "left")
+        return materialize(report.fillna(0, _COUNTS).withColumn("items", F.coalesce("items", F.array())))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.llm.columns import join_ids
+from dockflow.llm.columns import row_key, unused_name
 from dockflow.llm.prefix_sums import hash_section, with_total_before
 from dockflow.runtime import broadcast_if_few, materialize
 
@@ -28,9 +28,10 @@ _BLOCKS_PER_TARGET = 200
 class Mix:
     """A planned mix.
 
-    ``documents``: doc_id, source, size, source_size and the source's target, all in words.
+    ``documents``: doc_id, source, size, source_size and the source's target, all in words. Each row also has a number
+    ``row_no`` and a ``digest`` of its text and source, because doc_id may repeat.
     ``quotas``: shard, source, first_block, blocks and block_words.
-    ``pieces``: the words of each document that each shard takes, as shard, doc_id, epoch, first_word and words.
+    ``pieces``: the words that each shard takes of each row, as shard, row_no, doc_id, epoch, first_word and words.
     """
 
     documents: DataFrame
@@ -39,8 +40,8 @@ class Mix:
 
     def taken(self) -> DataFrame:
         """``documents`` with ``taken``, the words that the mix takes of each, repeats counted."""
-        taken = self.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-        return self.documents.join(taken, "doc_id", "left").fillna(0, ["taken"])
+        taken = self.pieces.groupBy("row_no").agg(F.sum("words").alias("taken"))
+        return self.documents.join(taken, "row_no", "left").fillna(0, ["taken"])
 
 
 def plan_mix(
@@ -60,26 +61,22 @@ def plan_mix(
     among the others by weight. ``block_words`` is the largest block to use.
 
     A null source is a source. Null and blank texts have size 0 and nothing is taken of them; a long text can span
-    shards. Rows that repeat a doc_id are one document, the longest, and rows without one are left out. Equal
-    quotients go to the earlier source. An empty table gives an empty mix.
+    shards. Every row is a document, even if it is repeated or has no doc_id. Equal quotients go to the earlier source.
+    An empty table gives an empty mix. Reruns agree in everything but ``row_no``.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or min(max_epochs, shards, block_words) < 1:
         raise ValueError("weights and share must not be negative; max_epochs, shards and block_words must be positive")
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sizes = materialize(
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", size.alias("size"), "source")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("size", "source")).alias("longest"))
-        .select("doc_id", "longest.source", "longest.size")
-    )
+    measured = docs.select("doc_id", "source", size.alias("size"), _digest().alias("digest"))
+    # Rows are numbered as they are stored, so every later reader sees the same numbers.
+    sizes = materialize(measured.withColumn("row_no", F.monotonically_increasing_id()))
     targets = materialize(_source_targets(sizes, weights, share, max_epochs))
     named = broadcast_if_few(targets.withColumnRenamed("source", "name"))
     documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
     quotas = _apportion(targets, shards, block_words)
     return Mix(
-        documents.select("doc_id", "source", "size", "source_size", "target"),
+        documents.select("doc_id", "source", "size", "source_size", "target", "row_no", "digest"),
         quotas.select("shard", "source", "first_block", "blocks", "block_words"),
         _select_blocks(documents, quotas, shards, max_epochs, seed),
     )
@@ -91,8 +88,13 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     Texts stay whole: the one document in which a source's last block ends counts if half of it or more is taken.
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
-    repeated = mix.taken().select(F.explode(F.array_repeat("doc_id", copies)).alias("doc_id"))
-    return join_ids(docs.dropDuplicates(["doc_id"]), repeated, "inner")
+    key = unused_name(docs, "row")
+    repeated = mix.taken().select(F.explode(F.array_repeat(row_key(F.col("digest")), copies)).alias(key))
+    return docs.withColumn(key, row_key(_digest())).dropDuplicates([key]).join(repeated, key).drop(key)
+
+
+def _digest() -> Column:
+    return F.xxhash64("text", "source")
 
 
 def _source_targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
@@ -165,14 +167,14 @@ def _select_blocks(documents: DataFrame, quotas: DataFrame, shards: int, max_epo
     def cell(word: Column) -> Column:
         return F.call_function("div", word, F.ceil(F.col("target") / shards))
 
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("digest")))
     placed = with_total_before(
         documents.where((F.col("size") > 0) & (F.col("target") > 0)),
         "offset",
         F.col("size"),
         by=["source_no"],
         section=hash_section(documents.sparkSession, draw),
-        order=[draw, "doc_id"],
+        order=[draw, "doc_id", "digest", "row_no"],
     )
     start = F.col("epoch") * F.col("source_size") + F.col("offset")
     end = start + F.col("size")
@@ -187,5 +189,6 @@ def _select_blocks(documents: DataFrame, quotas: DataFrame, shards: int, max_epo
     return (
         passes.join(runs.drop("source", "target"), ["source_no", "cell"])
         .where((first < last) & (F.col("cell") == cell(first)))
-        .select("shard", "doc_id", "epoch", (first - start).alias("first_word"), (last - first).alias("words"))
+        .withColumns({"first_word": first - start, "words": last - first})
+        .select("shard", "row_no", "doc_id", "epoch", "first_word", "words")
     )

@@ -30,7 +30,10 @@ def words_of(text: Column) -> Column:
 
 
 def write_index(docs: DataFrame, path: str) -> None:
-    """Store a posting (term, doc_id, position) for every word of ``docs`` (doc_id, text) in the new folder ``path``."""
+    """Store a posting (term, doc_id, position) for every word of ``docs`` (doc_id, text) in the new folder ``path``.
+
+    A doc_id must name one text. It may repeat with that same text.
+    """
     (
         docs.select(F.col("doc_id").cast("long"), F.posexplode(words_of(F.col("text"))).alias("position", "term"))
         .withColumn("term", F.xxhash64("term"))
@@ -67,7 +70,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
         .withColumn("stretch", F.explode(F.sequence(F.floor((position - span) / width), F.floor(position / width))))
         .repartition("doc_id", "stretch")
         .groupBy("doc_id", "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "term"))).alias("postings"))
+        .agg(F.sort_array(F.collect_set(F.struct("position", "term"))).alias("postings"))
     )
     return (
         candidates.join(broadcast_if_few(phrases, _BROADCAST_TERMS // width), "phrase_id")

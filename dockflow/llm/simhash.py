@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.columns import join_ids
+from dockflow.llm.columns import row_key, unused_name
 from dockflow.llm.components import component_labels
 from dockflow.runtime import materialize
 
@@ -25,6 +25,7 @@ _BITS = 64
 _SEED = 42
 _MAX_DISTANCE = 7
 _KEY_SEGMENTS = 2
+_BUCKET_LIMIT = 512
 _SHINGLES_AT_ONCE = 2**16 - 1
 
 
@@ -33,6 +34,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Words lie between ASCII white space, with A-Z lower-cased. A bit is set if it is set in the XXH64 of more than
     half of the shingles, repeats included. A text of fewer words is one shingle; a null or blank one gives 0.
+    ``digest`` is a plain hash of the whole text, which only exact copies share.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -40,12 +42,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_fingerprint(text.as_py() or b"", shingle_words) for text in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(found, pa.int64())})
+            columns = [batch["doc_id"], batch["digest"], pa.array(found, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "digest", "fingerprint"])
 
-    return docs.selectExpr("bigint(doc_id)", "binary(text)").mapInArrow(hash_texts, "doc_id long, fingerprint long")
+    texts = docs.selectExpr("bigint(doc_id)", "xxhash64(text) AS digest", "binary(text)")
+    return texts.mapInArrow(hash_texts, "doc_id long, digest long, fingerprint long")
 
 
-def close_fingerprints(distinct: DataFrame, max_distance: int = 2, bucket_limit: int = 512) -> DataFrame:
+def close_fingerprints(distinct: DataFrame, max_distance: int = 2, bucket_limit: int = _BUCKET_LIMIT) -> DataFrame:
     """Every pair ``a`` < ``b`` of the distinct values of ``fingerprint`` that differ in ``max_distance`` bits or fewer.
 
     A pair can come once for each chain that admits it. A bucket of more than ``bucket_limit`` fingerprints is not
@@ -73,7 +77,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2, bucket_limit:
 
 
 def near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2, bucket_limit: int = 512
+    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2, bucket_limit: int = _BUCKET_LIMIT
 ) -> DataFrame:
     """doc_id, ``fingerprint`` and ``component_id``: the smallest doc_id reachable by links, the row's own included.
 
@@ -82,21 +86,30 @@ def near_duplicates(
     an empty table none. A row without a doc_id links others but never names a component.
     """
     hashed = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = component_labels(close_fingerprints(distinct, max_distance, bucket_limit)).toDF("fingerprint", "label")
-    labelled = materialize(
-        distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    )
-    first_ids = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    labelled = materialize(_labelled(hashed, F.col("doc_id"), max_distance, bucket_limit))
+    first_ids = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     return hashed.join(labelled.join(materialize(first_ids), "label"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their component, each once."""
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
-    return join_ids(docs, groups.where(F.col("doc_id") == F.col("component_id")), "semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each component: one with its smallest doc_id, or with none if no member has any.
+
+    Only the texts decide what is a duplicate, so unlike texts under one doc_id all stay.
+    """
+    labelled = _labelled(fingerprints(docs, shingle_words), row_key(F.col("digest")), max_distance, _BUCKET_LIMIT)
+    key = unused_name(docs, "row")
+    firsts = materialize(labelled.groupBy("label").agg(F.min("first").alias(key)).select(key))
+    keyed = docs.withColumn(key, row_key(F.xxhash64("text")))
+    return keyed.join(firsts, key, "semi").dropDuplicates([key]).drop(key)
+
+
+def _labelled(hashed: DataFrame, name: Column, max_distance: int, bucket_limit: int) -> DataFrame:
+    """Each distinct fingerprint with the ``label`` of its component and, as ``first``, its rows' least ``name``."""
+    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(name).alias("first")))
+    labels = component_labels(close_fingerprints(distinct, max_distance, bucket_limit)).toDF("fingerprint", "label")
+    return distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -5,7 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from dockflow.llm.decontamination import drop_contaminated
+from dockflow.llm.decontamination import benchmark_overlap, drop_contaminated
 from dockflow.llm.phrase_index import find_phrases, read_index, write_index
 from dockflow.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -84,5 +84,15 @@ def test_leaks_are_dropped_with_or_without_words_put_in(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(None,), (3,), (3,), (4,)]
 
 
+def test_each_row_is_judged_by_its_own_text_though_its_id_repeats_or_is_null(spark):
+    halves = [(1, "red green x y"), (1, "x y blue black z")]
+    leaks = [(None, "so red green blue black"), (2, "red green blue black"), (2, "red green blue black")]
+    clean = [*halves, (2, "other"), (None, None), (42, "two words")]
+    docs, benchmark = documents(spark, clean + leaks), items(spark, [(5, "red green blue black")])
+    report = tuples(benchmark_overlap(docs, benchmark), "doc_id", "n_words", "n_hit")
+    assert report == [(None, 0, 0), (None, 5, 4), (1, 4, 0), (1, 5, 0), (2, 1, 0), (2, 4, 4), (2, 4, 4), (42, 2, 0)]
+    assert set(tuples(drop_contaminated(docs, benchmark), "doc_id", "text")) == set(clean)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, prose(1))]), items(spark, [])).count() == 1

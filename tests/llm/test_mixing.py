@@ -85,14 +85,27 @@ def test_pieces_fill_the_quotas_without_overlap(mix, capsys):
 
 
 def test_the_seed_selects_and_named_weights_apply(spark):
-    rows = [(n, "one two three four", "abc"[n % 3]) for n in range(90)]
-    docs = documents(spark, [*rows, rows[0], (None, "no id", "a")], "source")
+    rows = [(n, "one two three four", "abc"[n % 3]) for n in range(88)]
+    docs = documents(spark, [*rows, rows[0], (None, "it has no id", "a")], "source")
     mixes = [mixed_documents(docs, plan_mix(docs, {"a": 5, "b": 1}, seed=seed)) for seed in (0, 1)]
     assert mixes[0].columns == docs.columns
     first, second = (tuples(mixed, "doc_id", "source") for mixed in mixes)
     assert Counter(source for _, source in first) == {"a": 75, "b": 15} and first != second
 
 
+def test_every_row_counts_though_its_id_repeats_or_is_null(spark):
+    rows = [(None, "a b c", "s"), (None, "d", "s"), (1, "e f", "s"), (1, "e f", "s"), (1, "g h", "s"), (1, "e f", "t")]
+    docs = documents(spark, rows, "source")
+    twice = plan_mix(docs, {"s": 5, "t": 1}, share=2, shards=2)
+    assert Counter(tuples(twice.taken(), "doc_id", "size", "source_size", "taken")) == {
+        (None, 3, 10, 6): 1,
+        (None, 1, 10, 2): 1,
+        (1, 2, 10, 4): 3,
+        (1, 2, 2, 4): 1,
+    }
+    assert Counter(tuples(mixed_documents(docs, twice), "doc_id", "text", "source")) == Counter(rows * 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_is_taken_from_no_words(spark, rows):
     taken = plan_mix(documents(spark, rows, "source"), [1]).taken()

@@ -61,3 +61,10 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(3,), (8,), (9,)]
+
+
+def test_unlike_texts_stay_though_their_id_repeats_or_is_null(spark):
+    distinct = [(None, prose(1)), (None, prose(2)), (1, prose(3)), (7, prose(4)), (7, prose(5))]
+    copies = [(None, prose(1)), (7, prose(3)), (9, prose(5))]
+    kept = tuples(drop_near_duplicates(documents(spark, distinct + copies)), "doc_id", "text")
+    assert len(kept) == len(distinct) and set(kept) == set(distinct)
