@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.runtime import materialize
+from dockflow.runtime import broadcast_if_few, materialize
 
 _MAX_PIVOTS = 1024
 _QUERIES_PER_PIVOT = 16
@@ -64,17 +64,13 @@ def top_inner_products(
     if k < 1 or group_queries < 1:
         raise ValueError("k and group_queries must be positive")
     queries, data = materialize(_usable(queries)), materialize(_usable(data))
-    rows, dimensions = data.agg(F.count("*"), F.max(F.size("vector"))).first()
-    dimensions = max(dimensions or 1, 1)
+    dimensions = data.agg(F.max(F.size("vector"))).first()[0] or 1
     grouped, replicas = route_to_groups(queries, data, k, group_queries, seed)
 
     def solve(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _local_top(asked, held.sort_by("vec_id"), dimensions, k)
 
-    # A group's data is searched in slices of bounded size, so neither a crowded cell nor weak pruning overloads a task.
-    slices = max(math.ceil(rows * dimensions / _TASK_NUMBERS), data.sparkSession.sparkContext.defaultParallelism)
-    asked = grouped.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    held = replicas.withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int"))
+    asked, held = cut_into_slices(grouped, replicas, max(_TASK_NUMBERS // dimensions, 1))
     found = asked.groupBy("group", "slice").cogroup(held.groupBy("group", "slice")).applyInArrow(solve, _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -117,6 +113,18 @@ def route_to_groups(
     )
 
 
+def cut_into_slices(grouped: DataFrame, replicas: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each group's data over slices of about ``slice_rows`` rows, and copy its queries to every such ``slice``.
+
+    Neither a crowded cell nor weak pruning then overloads a task. A group has only as many slices as its own data
+    fills, so where the bounds prune well its queries are not copied at all, however large the table.
+    """
+    slices = broadcast_if_few(replicas.groupBy("group").agg(F.ceil(F.count("*") / slice_rows).alias("slices")))
+    asked = grouped.join(slices, "group").withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
+    held = replicas.join(slices, "group").withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")))
+    return asked.drop("slices"), held.drop("slices")
+
+
 def _squared_length() -> Column:
     return F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
 

@@ -3,7 +3,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dockflow.llm.neighbours import route_to_groups, top_inner_products
+from dockflow.llm.neighbours import cut_into_slices, route_to_groups, top_inner_products
 from dockflow.llm.queries import nearest_embeddings
 from dockflow.plans.sql import sql_file
 from tests.llm.corpus import table
@@ -41,7 +41,17 @@ def test_clustered_data_goes_to_few_groups_and_the_answer_stays_exact(spark):
     assert tuples(top_inner_products(*sides, 5, group_queries=50)) == brute_force(data[::2], data, 5)
 
 
-def test_ties_copies_and_uneven_lengths(spark):
+def test_queries_are_copied_only_to_the_slices_that_their_own_group_fills(spark):
+    grouped = spark.range(2).selectExpr("id AS vec_id", "id AS group")
+    replicas = spark.range(1000).selectExpr("id AS vec_id", "bigint(id >= 50) AS group")
+    asked, held = cut_into_slices(grouped, replicas, slice_rows=100)
+    filled = tuples(held.groupBy("group", "slice").count())
+    assert tuples(asked, "group", "slice") == [row[:2] for row in filled] == [(0, 0), *((1, n) for n in range(10))]
+    assert sum(row[2] for row in filled) == 1000 and max(row[2] for row in filled) < 150
+
+
+def test_ties_copies_and_uneven_lengths_across_slices(spark, monkeypatch):
+    monkeypatch.setattr("dockflow.llm.neighbours._TASK_NUMBERS", 200)
     random = np.random.default_rng(2)
     points = [[3, -1, 2]] * 100 + random.integers(-3, 4, (197, 3)).tolist() + [[], [9], [1, 1, 1, 50]]
     data = list(zip(random.permutation(300).tolist(), points))
