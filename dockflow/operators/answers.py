@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.router import allow_repeated_keys, json_number, json_numbers, json_object
 from dockflow.operators import SCHEDULE_HOUR
-from dockflow.operators.ranking import first_per_group
+from dockflow.operators.ranking import first_per_group, ordered_vectors
 from dockflow.operators.shifts import with_tour_units
 from dockflow.operators.trips import having
 
@@ -101,6 +101,22 @@ def answered_visits(answers: DataFrame) -> DataFrame:
     )
 
 
+def answered_routes(answers: DataFrame, names: DataFrame) -> DataFrame:
+    """Each answer's totals and ``itinerary``: the names known of its stations, in visiting order, between bars.
+
+    Visits without a number come last. The totals travel with the visits, so ``answers`` is read only once.
+    """
+    totals = ("distance_m", "duration_s")
+    visits = (
+        answers.selectExpr("*", "posexplode_outer(station_ids) AS (list_no, station_id)")
+        .selectExpr("*", "get(visit_positions, list_no + 1) AS visit_no", "visit_no IS NULL AS unplaced")
+        .join(names, "station_id", "left")
+    )
+    lists = ordered_vectors(visits, SCHEDULE_HOUR, ["unplaced", "visit_no", "list_no"], ["station_name", *totals])
+    itinerary = "array_join(station_name, '|') AS itinerary"
+    return lists.selectExpr(*SCHEDULE_HOUR, *(f"{total}[0] AS {total}" for total in totals), itinerary)
+
+
 def pair_tour_results(parsed: DataFrame) -> DataFrame:
     """The good pair answers in the layout of the pair-tour results."""
     return with_tour_units(parsed.where("status = 'ok'")).selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockflow.defaults import FUEL_PRICE, HOURLY_WAGE
 from dockflow.functions.clock import week_start
 from dockflow.operators import SCHEDULE, SCHEDULE_HOUR, routes, shifts, stops
-from dockflow.operators.answers import answered_visits, hourly_answers
+from dockflow.operators.answers import answered_routes, hourly_answers
 from dockflow.operators.costs import drivable_legs
 from dockflow.operators.documents import route_report_documents
 from dockflow.operators.regions import filter_region
@@ -83,12 +83,11 @@ def answered_hours(
     def chosen(rows: DataFrame) -> DataFrame:
         return filter_region(filter_week(rows, week, year, "plan_date"), region)
 
-    hours = chosen(_scheduled_hours(spark, data))
-    answers = materialize(chosen(hourly_answers(load_responses(spark, data))))
-    names = routes.itineraries(answered_visits(answers), station_names(load(spark, data, "stations")))
-    itinerary = "coalesce(itinerary, if(response_id IS NULL, NULL, '')) AS itinerary"
-    report = _priced(hours, answers, fuel_price).join(names, list(SCHEDULE_HOUR), "left")
-    return report.selectExpr(*SCHEDULE_HOUR, "stops", "km", "minutes", "fuel_cost", itinerary)
+    van_stops, stations = load_all(spark, data, "van_stops", "stations")
+    hours = stops.stops_per_hour(stops.known_stops(chosen(van_stops), stations))
+    answers = answered_routes(hourly_answers(chosen(load_responses(spark, data))), station_names(stations))
+    report = _priced(hours, answers, fuel_price)
+    return report.select(*SCHEDULE_HOUR, "stops", "km", "minutes", "fuel_cost", "itinerary")
 
 
 def van_route_report(
