@@ -21,8 +21,38 @@ _SHORTEST_DETOUR_KM = 0.1
 
 def drivable_legs(road_legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each leg that has both figures, once, in whole ``decimetres`` and ``deciseconds``."""
+    return _in_tenths(road_legs, by).distinct()
+
+
+def two_way_roads(road_legs: DataFrame) -> DataFrame:
+    """One row for each two places ``low_id`` and ``high_id``, with the drivable legs ``up`` and ``down`` or null.
+
+    A job that needs both directions then shuffles and joins the legs once instead of twice.
+    """
+    leg = "struct(deciseconds, decimetres)"
+    return (
+        having(_in_tenths(road_legs), *LEG)
+        .groupBy(F.least(*LEG).alias("low_id"), F.greatest(*LEG).alias("high_id"))
+        .agg(
+            F.expr(f"min({leg}) FILTER (WHERE from_id <= to_id) AS up"),
+            F.expr(f"min({leg}) FILTER (WHERE from_id >= to_id) AS down"),
+        )
+    )
+
+
+def with_both_legs(rows: DataFrame, roads: DataFrame, start: str, end: str, there: str, back: str) -> DataFrame:
+    """Add the legs ``there`` and ``back`` between the places ``start`` and ``end``, from ``two_way_roads``."""
+    same_ends = F.expr(f"low_id = least({start}, {end}) AND high_id = greatest({start}, {end})")
+    legs = {
+        name: F.expr(f"CASE WHEN {origin} <= {target} THEN up WHEN {origin} > {target} THEN down END")
+        for name, origin, target in ((there, start, end), (back, end, start))
+    }
+    return rows.join(roads, same_ends, "left").withColumns(legs).drop(*roads.columns)
+
+
+def _in_tenths(road_legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     figures = units.to_tenths("distance_m").alias("decimetres"), units.to_tenths("duration_s").alias("deciseconds")
-    return having(road_legs, "distance_m", "duration_s").select(*by, *LEG, *figures).distinct()
+    return having(road_legs, "distance_m", "duration_s").select(*by, *LEG, *figures)
 
 
 def known_figure(road_legs: DataFrame, figure: str) -> DataFrame:

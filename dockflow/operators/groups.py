@@ -40,6 +40,11 @@ def oversized_groups(rows: DataFrame, by: Sequence[str], limit: int | None = Non
     return rows.groupBy(*by).agg(F.expr("count(*) AS group_rows")).where(f"group_rows > {limit}").select(*by)
 
 
+def all_groups_fit(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether a single task may be given any one group."""
+    return oversized_groups(rows, by).isEmpty()
+
+
 def split_by_size(
     rows: DataFrame, by: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

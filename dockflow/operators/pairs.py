@@ -2,29 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.operators import CITY
-from dockflow.operators.costs import LEG, LEG_ENDS
-from dockflow.operators.ranking import top_k, with_position
+from dockflow.operators.costs import LEG, LEG_ENDS, with_both_legs
+from dockflow.operators.groups import all_groups_fit
+from dockflow.operators.ranking import number_rows, top_k
 from dockflow.operators.shifts import with_tour_units
-from dockflow.runtime import spread
+from dockflow.runtime import materialize, spread
 
 _TILE = 256
 
 
 def station_pairs(
-    stations: DataFrame, by: Sequence[str] = CITY, order: Sequence[str] = ("station_id",), tile: int = _TILE
+    stations: DataFrame,
+    by: Sequence[str] = CITY,
+    order: Sequence[str] = ("station_id",),
+    tile: int = _TILE,
+    groups_fit: bool | None = None,
 ) -> DataFrame:
     """Every unordered pair of a group's stations, as the structs ``a`` and ``b``, with ``pair_id`` from 0.
 
     For jobs whose result is the table of pairs. The triangle of pairs is cut into square tiles that are
-    joined by equality, so the pairs of one large city are produced by many tasks.
+    joined by equality, so the pairs of one large city are produced by many tasks. A caller that has already
+    measured whether every group's stations fit a task can say so in ``groups_fit``.
     """
-    numbered = with_position(stations, by, position=order)
-    sizes = numbered.groupBy(*by).agg(F.expr("count(*) AS n"))
-    members = numbered.join(sizes, list(by)).select(
+    if groups_fit is None:
+        stations = materialize(stations)
+        groups_fit = all_groups_fit(stations, by)
+    numbered = number_rows(stations, by, {"position": order}, groups_fit=groups_fit)
+    if groups_fit:
+        counted = numbered.withColumn("n", F.count("*").over(Window.partitionBy(*by)))
+    else:
+        counted = numbered.join(numbered.groupBy(*by).agg(F.expr("count(*) AS n")), list(by))
+    members = counted.select(
         *by, "n", F.struct(*numbered.drop(*by).columns).alias("member"), F.expr(f"position div {tile} AS tile")
     )
     first = members.selectExpr(
@@ -56,25 +68,16 @@ def _as_legs(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     return pairs.select(*by, *(F.col(end).alias(name) for end, name in zip(ends, LEG + LEG_ENDS)))
 
 
-def _leg_as(legs: DataFrame, from_id: str, to_id: str, name: str) -> DataFrame:
-    return legs.selectExpr(f"from_id AS {from_id}", f"to_id AS {to_id}", f"struct(deciseconds, decimetres) AS {name}")
+def with_depot_legs(stations: DataFrame, cities: DataFrame, roads: DataFrame) -> DataFrame:
+    """Add the legs ``outward`` from the depot and ``homeward`` to it, null where the two-way ``roads`` have none.
 
-
-def with_depot_legs(stations: DataFrame, cities: DataFrame, legs: DataFrame) -> DataFrame:
-    """Add the drivable legs ``outward`` from the depot and ``homeward`` to it, null where there is none.
-
-    Looking them up once a station, before pairing, saves four of the six joins that each pair would need.
+    Looking them up once a station, before pairing, saves two of the three joins that each pair would need.
     """
-    keys = ["depot_id", "station_id"]
-    return (
-        stations.join(cities.select("city_id", "depot_id"), "city_id")
-        .join(_leg_as(legs, "depot_id", "station_id", "outward"), keys, "left")
-        .join(_leg_as(legs, "station_id", "depot_id", "homeward"), keys, "left")
-        .drop("depot_id")
-    )
+    with_depot = stations.join(cities.select("city_id", "depot_id"), "city_id")
+    return with_both_legs(with_depot, roads, "depot_id", "station_id", "outward", "homeward").drop("depot_id")
 
 
-def pair_tours(pairs: DataFrame, legs: DataFrame) -> DataFrame:
+def pair_tours(pairs: DataFrame, roads: DataFrame) -> DataFrame:
     """The quicker direction through each pair of stations with depot legs; ties visit the smaller id first."""
 
     def direction(first: str, second: str) -> str:
@@ -85,10 +88,9 @@ def pair_tours(pairs: DataFrame, legs: DataFrame) -> DataFrame:
         totals = f"struct({seconds} AS deciseconds, {first}_id AS first_id, {metres} AS decimetres)"
         return f"if({seconds} IS NULL, NULL, {totals})"
 
+    named = pairs.selectExpr("*", "a.station_id AS a_id", "b.station_id AS b_id")
     tours = (
-        pairs.selectExpr("*", "a.station_id AS a_id", "b.station_id AS b_id")
-        .join(_leg_as(legs, "a_id", "b_id", "a_to_b"), ["a_id", "b_id"], "left")
-        .join(_leg_as(legs, "b_id", "a_id", "b_to_a"), ["a_id", "b_id"], "left")
+        with_both_legs(named, roads, "a_id", "b_id", "a_to_b", "b_to_a")
         .withColumn("best", F.expr(f"least({direction('a', 'b')}, {direction('b', 'a')})"))
         .selectExpr("*", "best.decimetres / 10 AS distance_m", "best.deciseconds / 10 AS duration_s")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import ColumnOrName
-from dockflow.operators.groups import oversized_groups, refusing_huge_groups
+from dockflow.operators.groups import all_groups_fit, refusing_huge_groups
 from dockflow.runtime import materialize
 
 Order = Sequence[ColumnOrName]
@@ -19,7 +19,7 @@ def with_position(rows: DataFrame, by: Sequence[str], **orders: Order) -> DataFr
     Otherwise the rows are numbered by a range sort, which spreads a large group over many tasks.
     """
     rows = materialize(rows)
-    return number_rows(rows, by, orders, groups_fit=oversized_groups(rows, by).isEmpty())
+    return number_rows(rows, by, orders, groups_fit=all_groups_fit(rows, by))
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], orders: Mapping[str, Order], *, groups_fit: bool) -> DataFrame:

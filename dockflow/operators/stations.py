@@ -9,7 +9,7 @@ from dockflow.functions.coordinates import coordinate_pair
 from dockflow.functions.fields import parse_finite
 from dockflow.operators import CITY
 from dockflow.operators.groups import refusing_huge_groups
-from dockflow.operators.ranking import commonest, first_per_group, with_position
+from dockflow.operators.ranking import commonest, first_per_group, number_rows
 from dockflow.operators.trips import docked_ends, having, round_coordinates, timed_ends
 
 DICTIONARY_KEYS = ("coordinates", "station_id", "station_name")
@@ -34,9 +34,10 @@ def dictionary_rows(places: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
     return having(places, "station_name").select(*by, *DICTIONARY_KEYS, "trip_count")
 
 
-def number_dictionary(rows: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
-    """Number dictionary rows by their coordinates as text, then id, then name."""
-    return with_position(rows, by, position=DICTIONARY_KEYS).select(*by, "position", *DICTIONARY_KEYS, "trip_count")
+def number_dictionary(rows: DataFrame, by: Sequence[str] = CITY, *, groups_fit: bool) -> DataFrame:
+    """Number dictionary rows by their coordinates as text, then id, then name. See ``number_rows``."""
+    numbered = number_rows(rows, by, {"position": DICTIONARY_KEYS}, groups_fit=groups_fit)
+    return numbered.select(*by, "position", *DICTIONARY_KEYS, "trip_count")
 
 
 def usual_coordinates(places: DataFrame, by: Sequence[str] = CITY) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.defaults import HOTSPOTS
 from dockflow.operators import CITY, pairs, routes, stations
-from dockflow.operators.costs import drivable_legs
+from dockflow.operators.costs import drivable_legs, two_way_roads
+from dockflow.operators.groups import all_groups_fit
 from dockflow.operators.popularity import count_trips, top_hotspots
 from dockflow.operators.trips import filter_period, timed_ends
 from dockflow.plans.popularity.counts import HOTSPOT_LIST
@@ -28,19 +29,21 @@ def station_pair_tours(
     date. Repeating or restarting a run replaces that date, so no pair is written twice.
     """
     trips, cities, road_legs = load_all(spark, data, "trips", "cities", "road_legs")
-    places, legs = run_together(
-        spark, lambda: materialize(stations.departure_places(trips)), lambda: materialize(drivable_legs(road_legs))
-    )
-    paired = pairs.station_pairs(
-        pairs.with_depot_legs(stations.usual_coordinates(places), cities, legs), CITY, ["coordinates", "station_id"]
+    places, roads = run_together(
+        spark, lambda: materialize(stations.departure_places(trips)), lambda: materialize(two_way_roads(road_legs))
     )
+    # A city has at least as many places as stations or dictionary rows, so one measurement serves for both.
+    cities_fit = all_groups_fit(places, CITY)
+    located = pairs.with_depot_legs(stations.usual_coordinates(places), cities, roads)
+    paired = pairs.station_pairs(located, CITY, ["coordinates", "station_id"], groups_fit=cities_fit)
+    dictionary = stations.number_dictionary(stations.dictionary_rows(places), groups_fit=cities_fit)
     places_of_pair = ("a.coordinates AS a_coordinates", "b.coordinates AS b_coordinates")
-    tours = materialize(pairs.pair_tours(paired, legs).selectExpr(*_TOUR, *places_of_pair).repartitionByRange(*_PAIR))
+    tours = materialize(pairs.pair_tours(paired, roads).selectExpr(*_TOUR, *places_of_pair).repartitionByRange(*_PAIR))
     run, result = RunOutput.at(spark, output, run_date), tours.select(*_TOUR)
     coordinates = tours.select(*_PAIR, "a_coordinates", "b_coordinates")
     run_together(
         spark,
-        lambda: write_dictionary(run, stations.number_dictionary(stations.dictionary_rows(places))),
+        lambda: write_dictionary(run, dictionary),
         lambda: run.csv("pair_ids", tours.select(*_PAIR, "a_id", "b_id"), _PAIR, header=False),
         lambda: run.csv("pair_coordinates", coordinates, _PAIR, header=False),
         lambda: run.csv("pair_tours", result, _PAIR),
@@ -55,9 +58,9 @@ def pair_tour_savings(spark: SparkSession, data: Data, k: int = 3) -> DataFrame:
     negative.
     """
     dictionary, cities, road_legs = load_all(spark, data, "stations", "cities", "road_legs")
-    legs = materialize(drivable_legs(road_legs))
-    listed = pairs.with_depot_legs(dictionary.select("city_id", "station_id").distinct(), cities, legs)
-    return pairs.best_partners(materialize(listed), legs, k)
+    listed = dictionary.select("city_id", "station_id").distinct()
+    reached = materialize(pairs.with_depot_legs(listed, cities, two_way_roads(road_legs)))
+    return pairs.best_partners(reached, drivable_legs(road_legs), k)
 
 
 def hotspot_tours(

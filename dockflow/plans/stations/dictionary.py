@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import stations
+from dockflow.operators import CITY, stations
+from dockflow.operators.groups import all_groups_fit
+from dockflow.runtime import materialize
 from dockflow.sources.sinks import RunOutput
 from dockflow.sources.tables import Data, load
 
@@ -13,8 +15,8 @@ def station_dictionary(spark: SparkSession, data: Data, output: str | None = Non
     Every spelling and rounded ``lon,lat`` position has its own row, with its departures. Stations that only receive
     bikes aren't listed.
     """
-    places = stations.departure_places(load(spark, data, "trips"))
-    dictionary = stations.number_dictionary(stations.dictionary_rows(places))
+    rows = materialize(stations.dictionary_rows(stations.departure_places(load(spark, data, "trips"))))
+    dictionary = stations.number_dictionary(rows, groups_fit=all_groups_fit(rows, CITY))
     write_dictionary(RunOutput.at(spark, output), dictionary)
     return dictionary
 
