@@ -10,12 +10,15 @@ from typing import NamedTuple
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
            | [!?][^>]*+>?
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s/>])
+             (?: [^>]*+(?<=/)> | .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z) )
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses numbers of thousands of digits. Eight significant ones already lie beyond every code point.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Kinds of HTML elements.
 _FRAME = frozenset("html head body".split())
@@ -24,6 +27,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small span strike strong sub sup "
     "time tt u var".split()
 )
+_EMBEDDED = frozenset("audio button canvas object svg video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open blocks that a start tag ends by itself. Every block ends a paragraph.
 _ENDS = {
@@ -36,7 +40,7 @@ _ENDS = {
     **dict.fromkeys(["p", *_HEADINGS], {"p", *_HEADINGS}),
 }
 # Tags, and words in a class, id or role, by which a page says that something is, or is not, its content.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
+_FURNITURE_TAGS = _EMBEDDED | frozenset("aside dialog footer form header menu nav select template".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disclaimer footer header masthead menu modal nav navbar navigation "
@@ -46,6 +50,8 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A name that starts with one of these, such as "has-sidebar", describes the layout and not the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# So does a name that ends with one of these, such as "comments-open".
+_STATES = frozenset("closed collapsed disabled enabled expanded free open".split())
 
 
 @dataclass(eq=False)
@@ -91,7 +97,9 @@ class Page:
         return self._open[-1][1]
 
     def _add(self, text: str) -> None:
-        self._pieces.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+        self._pieces.append(text)
         if self._open_counts["a"]:
             self._link_chars += len(text.strip())
 
@@ -104,7 +112,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
             self._pieces.append(" ")
-        if tag in _VOID or tag in _FRAME or (tag == "svg" and attributes.endswith("/")):
+        if tag in _VOID or tag in _FRAME or (tag in _EMBEDDED and attributes.endswith("/")):
             return
         names = _names(attributes) if attributes else ()
         if tag == "a":
@@ -113,7 +121,7 @@ class Page:
             path = self._path
         else:
             self._flush()
-            while tag not in _INLINE and tag not in ("button", "svg") and self._path.tag in _ENDS.get(tag, ("p",)):
+            while tag not in _INLINE and tag not in _EMBEDDED and self._path.tag in _ENDS.get(tag, ("p",)):
                 self._end(self._path.tag)
             path = self._child(self._path, tag, names)
         self._open.append((tag, path))
@@ -151,7 +159,7 @@ def _names(attributes: str) -> tuple[str, ...]:
         if attribute in ("class", "id", "role"):
             for name in value.split():
                 words = [word.lower() for word in _NAME_PART.findall(name)]
-                names += words if _QUALIFIERS.isdisjoint(words[:-1]) else []
+                names += words if _QUALIFIERS.isdisjoint(words[:-1]) and _STATES.isdisjoint(words[-1:]) else []
         elif attribute == "hidden" or (attribute == "style" and "display:none" in value.replace(" ", "").lower()):
             return ("hidden",)
     return tuple(names)

@@ -49,6 +49,27 @@ def test_references_spaces_and_inline_tags():
     assert main_text(page) == "Fish & chips! 1 < 2 <p> for two people"
 
 
+def test_numeric_references_of_any_length_are_decoded():
+    assert main_text(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0; &#128512;") == "A \ufffd \ufffd 😀"
+
+
+@pytest.mark.parametrize("empty", ["<svg><title/><path/></svg>", '<script src="a.js" />', '<iframe src="/a"/>'])
+def test_a_self_closed_element_does_not_swallow_the_page(empty):
+    assert main_text(f"{empty}<article>{BODY}</article><script>track()</script>") == f"{FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("state", ["comments-open", "ad-free", "sidebarCollapsed"])
+def test_a_name_for_a_state_of_the_page_marks_no_furniture(state):
+    page = f'<div class="{state}"><article>{BODY}</article><div class="modal modal-open">{prose(4, 500)}</div></div>'
+    assert main_text(page) == f"{FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("player", ["audio", "canvas", "object", "video"])
+def test_the_fallback_notice_of_a_player_is_dropped(player):
+    page = f"<article><p>{FIRST} <{player}>Your browser cannot show this.</{player}> {SECOND}</p></article>"
+    assert main_text(page) == f"{FIRST} {SECOND}"
+
+
 @pytest.mark.parametrize("filler", ["<div>", "<b>", "</p>", "<a href=x></a>", "<i x='"])
 def test_very_long_and_deep_pages_are_read_whole(filler):
     assert main_text(f"{filler * 30_000}'><p>{FIRST}").endswith(FIRST)
