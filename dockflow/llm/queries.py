@@ -1,6 +1,6 @@
 """Each corpus operator applied to its whole table, with production parameters, as a compact report.
 
-``data`` is a folder that holds ``documents.parquet`` and, as needed, ``benchmark``, ``pages`` and ``embeddings``.
+``data`` is a folder with ``documents.parquet`` and, as needed, ``benchmark``, ``labels``, ``pages`` and ``embeddings``.
 """
 
 import os
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dockflow.llm import decontamination, languages, mixing, neighbours, quality, sharding, simhash, token_files
 from dockflow.llm.main_text import extract_main_text
 from dockflow.llm.secret_scan import SHAPES, scan_secrets
+from dockflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from dockflow.runtime import output_folder
 
 SHARDS = 24
@@ -122,3 +123,13 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
     return languages.identify_languages(docs, languages.fit_language_model(docs)).select(
         "doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", "rejected"
     )
+
+
+def document_toxicity(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's toxicity, the decision at 0.7 and the sentence at fault. A third of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, data, "documents")
+    model = fit_toxicity_model(docs, read_table(spark, data, "labels").where(~held_out))
+    return score_toxicity(docs, model, threshold=0.7).select(
+        "doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"), "evidence"
+    )
