@@ -2,12 +2,15 @@
 
 One more coordinate puts all data on a sphere, on which a higher inner product is a shorter distance (Bachrach and
 others, 2014). Pivots cut that space into cells. Small summaries of the cells bound how far from a pivot its queries'
-answers can lie, data is sent only to the groups of cells that may need it, and each group is solved locally.
+answers can lie, and data is sent only to the groups of cells that may need it. Each group is solved locally, where
+a query skips the cells that can't beat its best scores so far.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,13 @@ from dockflow.runtime import broadcast_if_few, materialize
 _MAX_PIVOTS = 1024
 _QUERIES_PER_PIVOT = 16
 _SAMPLE_PER_PIVOT = 8
-# Numbers that one task holds of the data, and scores that it computes at once.
+# Numbers that one task holds of the data, and at most of the queries.
 _TASK_NUMBERS = 2**22
+# Rows of a cell that are bounded and multiplied together, and queries that search together.
+_BALL_ROWS, _QUERIES_AT_ONCE = 256, 2048
 # Distances on the unit sphere are computed to about 1e-8, and every bound is widened by far more.
 _ROUNDING = 1e-5
-_FOUND = "query_id long, vec_id long, score long"
+_FOUND = "query_id long, vec_id long, score decimal(38, 0)"
 
 
 @dataclass(frozen=True)
@@ -43,11 +48,12 @@ class _Sphere:
 
 
 def quantize(embedding: Column, scale: int = 1024) -> Column:
-    """floor(scale * x) of each component. One that is null, not finite or too large to square in 64 bits is null."""
+    """floor(scale * x) of each component. One that is null or not finite is null, and one beyond 64 bits fails."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**32, F.floor(scaled))
+        overflow = F.raise_error(F.format_string("the component %s doesn't fit 64 bits when it is scaled", value))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).when(F.abs(value) < math.inf, overflow)
 
     return F.transform(embedding, component)
 
@@ -58,8 +64,8 @@ def top_inner_products(
     """query_id, rank (from 1), vec_id and score of each query's ``k`` highest inner products, or all if fewer.
 
     Both inputs have vec_id and an integer ``vector``. A query never finds its own id, and ties go to the smaller id.
-    A shorter vector is padded with zeros. A row with a null id, vector or component, or with a squared length beyond
-    2**62, takes no part; of rows that repeat an id, the least vector does. An empty side gives no rows.
+    A shorter vector is padded with zeros. A row with a null id, vector or component takes no part; of rows that
+    repeat an id, the least vector does. An empty side gives no rows. A result beyond 64 bits fails the job.
     """
     if k < 1 or group_queries < 1:
         raise ValueError("k and group_queries must be positive")
@@ -68,12 +74,14 @@ def top_inner_products(
     grouped, replicas = route_to_groups(queries, data, k, group_queries, seed)
 
     def solve(asked: pa.Table, held: pa.Table) -> pa.Table:
-        return _local_top(asked, held.sort_by("vec_id"), dimensions, k)
+        return LocalSearch(held, dimensions).top(asked, k)
 
     asked, held = cut_into_slices(grouped, replicas, max(_TASK_NUMBERS // dimensions, 1))
     found = asked.groupBy("group", "slice").cogroup(held.groupBy("group", "slice")).applyInArrow(solve, _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    top = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("the score of %d with %d doesn't fit 64 bits", "query_id", "vec_id"))
+    return top.withColumn("score", F.coalesce(F.col("score").try_cast("long"), overflow))
 
 
 def route_to_groups(
@@ -82,7 +90,8 @@ def route_to_groups(
     """Give each query a ``group``, and each data row a copy for every group whose answers it may be among.
 
     Groups hold about ``group_queries`` queries each: neighbouring cells share one, and a crowded cell is dealt over
-    several. Only the pivots and k + 1 distances for each are ever collected.
+    several. If the bounds would still send a row to most groups, groups are merged until their queries fill a task,
+    which saves those copies. Only the pivots and k + 1 distances for each are ever collected.
     """
     dimensions, longest = data.agg(F.max(F.size("vector")), F.max(_squared_length())).first()
     sphere = _Sphere(dimensions or 1, math.sqrt(longest or 1))
@@ -97,19 +106,27 @@ def route_to_groups(
     reach = np.where(sizes > 0, 2 * widths + bounds + _ROUNDING, -1)
     ends = sizes.cumsum()
     starts = ends - sizes
-
-    def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            needed = _distances(sphere.of_data(batch["vector"]), pivots) <= reach
-            for group, first in enumerate(range(0, ends[-1], group_queries)):
-                copies = batch.filter(needed[:, (ends > first) & (starts < first + group_queries)].any(axis=1))
-                yield copies.append_column("group", pa.array(np.full(len(copies), group)))
-
+    firsts = np.arange(0, ends[-1], group_queries)
+    cells_of_groups = ((ends[:, None] > firsts) & (starts[:, None] < firsts + group_queries)).astype(np.float32)
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = 1 + _TASK_NUMBERS // max(len(firsts), len(pivots))
+        for rows in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            distances = _distances(sphere.of_data(rows["vector"]), pivots)
+            row, group = np.nonzero((distances <= reach) @ cells_of_groups)
+            groups = pa.ListArray.from_arrays(row.searchsorted(np.arange(len(rows) + 1)), group)
+            yield rows.append_column("cell", pa.array(distances.argmin(axis=1))).append_column("groups", groups)
+
+    columns = "vec_id long, vector array<long>, cell long, groups array<long>"
+    addressed = materialize(data.select("vec_id", "vector").mapInArrow(address, columns))
+    copies = addressed.agg(F.avg(F.size("groups"))).first()[0] or 0
+    merged = max(_TASK_NUMBERS // sphere.dimensions // group_queries, 1) if 2 * copies > len(firsts) else 1
     cell = F.col("cell")
     place = F.lit(starts)[cell] + F.pmod(F.xxhash64("vec_id"), F.lit(sizes)[cell])
+    groups = F.array_distinct(F.transform("groups", lambda group: F.floor(group / merged)))
     return (
-        located.select("vec_id", "vector", F.floor(place / group_queries).alias("group")),
-        data.select("vec_id", "vector").mapInArrow(replicate, "vec_id long, vector array<long>, group long"),
+        located.select("vec_id", "vector", F.floor(place / (group_queries * merged)).alias("group")),
+        addressed.select("vec_id", "vector", "cell", F.explode(groups).alias("group")),
     )
 
 
@@ -125,6 +142,66 @@ def cut_into_slices(grouped: DataFrame, replicas: DataFrame, slice_rows: int) ->
     return asked.drop("slices"), held.drop("slices")
 
 
+class LocalSearch:
+    """Exact search of the rows (vec_id, vector, cell) that one task holds. ``products`` counts those computed.
+
+    Each cell is cut into balls. No row of a ball scores more than its centre does plus its radius times the query's
+    length. A query starts with its most promising ball, and then skips those that can't reach its best so far.
+    """
+
+    def __init__(self, held: pa.Table, dimensions: int):
+        held = held.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
+        self._ids, self._data = held["vec_id"].to_numpy(), _matrix(held["vector"].combine_chunks(), dimensions)
+        cells = pairwise([*np.unique(held["cell"].to_numpy(), return_index=True)[1], len(held)])
+        self._balls = [slice(at, min(at + _BALL_ROWS, b)) for a, b in cells for at in range(a, b, _BALL_ROWS)]
+        self._centres = np.array([self._data[ball].mean(axis=0) for ball in self._balls]).reshape(-1, dimensions)
+        radii = [np.linalg.norm(self._data[b] - centre, axis=1).max() for b, centre in zip(self._balls, self._centres)]
+        self._radii = np.array(radii) * (1 + _ROUNDING) + _ROUNDING * np.linalg.norm(self._centres, axis=1)
+        self.products = 0
+
+    def top(self, asked: pa.Table, k: int) -> pa.Table:
+        """Each query's best k + 1 rows, less its own."""
+        query_ids, found = asked["vec_id"].to_numpy(), []
+        queries = _matrix(asked["vector"].combine_chunks(), self._data.shape[1])
+        for first in range(0, len(queries) if self._balls else 0, _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            for query_id, ids, scores in zip(query_ids[some].tolist(), *self._best(queries[some], k + 1)):
+                others = ids != query_id
+                found += zip(repeat(query_id), ids[others].tolist(), map(_decimal, scores[others]))
+        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.decimal128(38, 0)})
+        return pa.table(list(map(list, zip(*found))) or [[], [], []], schema=schema)
+
+    def _best(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        bounds = queries @ self._centres.T + np.linalg.norm(queries, axis=1)[:, None] * self._radii
+        greatest = max(int(np.abs(queries).max()) * int(np.abs(self._data).max()) * queries.shape[1], 1)
+        # Floating point is much the fastest, and exact while no sum can reach 2**53.
+        exact = float if greatest < 2**52 else np.int64 if greatest < 2**62 else object
+        queries, shape = queries.astype(exact), (len(queries), min(wanted, len(self._ids)))
+        scores, ids = np.full(shape, -2 * greatest, exact), np.zeros(shape, np.int64)
+
+        def visit(ball: slice, visitors: np.ndarray) -> None:
+            new, new_ids = queries[visitors] @ self._data[ball].astype(exact).T, self._ids[ball]
+            self.products += new.size
+            last, last_id = scores[visitors, -1:], ids[visitors, -1:]
+            gains = ((new > last) | ((new == last) & (new_ids < last_id))).any(axis=1)
+            gaining, new_ids = visitors[gains], np.tile(new_ids, (gains.sum(), 1))
+            both = np.hstack([scores[gaining], new[gains]]), np.hstack([ids[gaining], new_ids])
+            order = np.lexsort((both[1], -both[0]))[:, : shape[1]]
+            scores[gaining], ids[gaining] = (np.take_along_axis(side, order, axis=1) for side in both)
+
+        promising = bounds.argmax(axis=1)
+        for number in np.unique(promising):
+            visit(self._balls[number], np.flatnonzero(promising == number))
+        for number, ball in enumerate(self._balls):
+            visit(ball, np.flatnonzero((bounds[:, number] >= scores[:, -1]) & (promising != number)))
+        return ids, scores
+
+
+def _decimal(score: float) -> Decimal:
+    """A score of more than 38 digits is far beyond 64 bits, so it need only stay there."""
+    return Decimal(max(-(10**37), min(int(score), 10**37)))
+
+
 def _squared_length() -> Column:
     return F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
 
@@ -132,7 +209,7 @@ def _squared_length() -> Column:
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.col("vec_id").isNotNull() & (_squared_length() <= 2.0**62))
+        .where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
@@ -178,25 +255,6 @@ def _enclosing_distances(located: DataFrame, pivots: np.ndarray, rows: int) -> n
     return np.array([np.partition(row[cells] + distances, rows - 1)[rows - 1] for row in _distances(pivots, pivots)])
 
 
-def _local_top(asked: pa.Table, held: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's best k + 1 rows of ``held``, which is sorted by id, less the query's own."""
-    query_ids, ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-    queries, data = (_matrix(side["vector"].combine_chunks(), dimensions) for side in (asked, held))
-    # Floating point is much faster, and exact while no sum can reach 2**53.
-    if float(np.abs(queries).max(initial=0)) * float(np.abs(data).max(initial=0)) * dimensions < 2**53:
-        queries, data = queries.astype(float), data.astype(float)
-    wanted, step, found = min(k + 1, len(ids)), 1 + _TASK_NUMBERS // max(len(ids), 1), [np.zeros((3, 0), np.int64)]
-    for first in range(0, len(queries) if wanted else 0, step):
-        scores = queries[first : first + step] @ data.T
-        cut = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-        above, tied = scores > cut, scores == cut
-        room = wanted - above.sum(axis=1, keepdims=True)
-        query, row = np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
-        found.append(np.array([query_ids[first + query], ids[row], scores[query, row].astype(np.int64)]))
-    found = np.hstack(found)
-    return pa.table(list(found[:, found[0] != found[1]]), ["query_id", "vec_id", "score"])
-
-
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """One row for each vector, cut or padded with zeros to that many components."""
     lengths = vectors.value_lengths().to_numpy()

@@ -3,7 +3,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dockflow.llm.neighbours import cut_into_slices, route_to_groups, top_inner_products
+from dockflow.llm.neighbours import LocalSearch, cut_into_slices, route_to_groups, top_inner_products
 from dockflow.llm.queries import nearest_embeddings
 from dockflow.plans.sql import sql_file
 from tests.llm.corpus import table
@@ -66,7 +66,7 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
 
 
 def test_unusable_embeddings_take_no_part(spark, tmp_path):
-    odd = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [3e38, 1.0]]
+    odd = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, -0.0001]), (1, [0.5, 1.0]), (None, [1.0, 1.0]), *zip(range(100, 600, 100), odd)]
     embeddings = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
     embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
@@ -76,3 +76,41 @@ def test_unusable_embeddings_take_no_part(spark, tmp_path):
 @pytest.mark.parametrize(("queries", "data"), [([], [(1, [1])]), ([(1, [1])], [])])
 def test_an_empty_side_gives_no_rows(spark, queries, data):
     assert top_inner_products(vectors(spark, queries), vectors(spark, data)).isEmpty()
+
+
+def embeddings_at(spark, folder, rows):
+    embeddings = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    embeddings.write.parquet(str(folder / "embeddings.parquet"))
+    return str(folder)
+
+
+def test_long_vectors_take_part_while_their_scores_fit(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [0.5, 0.0]), (3, [0.25, 2.0**52])]
+    found = tuples(nearest_embeddings(spark, embeddings_at(spark, tmp_path, rows)), "rank", "vec_id", "score")
+    assert found == [(1, 1, 3_000_000 * 2**20), (2, 2, 2**19), (3, 3, 2**18)]
+
+
+@pytest.mark.parametrize("component", [3e38, 2.0**50])
+def test_a_value_or_score_beyond_64_bits_fails_rather_than_vanishes(spark, tmp_path, component):
+    with pytest.raises(Exception, match="doesn't fit 64 bits"):
+        tuples(nearest_embeddings(spark, embeddings_at(spark, tmp_path, [(0, [1.0]), (1, [component])])))
+
+
+def test_most_products_are_skipped_among_clusters():
+    random = np.random.default_rng(3)
+    centres, cells = random.normal(size=(40, 16)), random.integers(40, size=2000)
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = centres[cells] + random.normal(0, 9, (2000, 16))
+    data = list(enumerate(points.astype(int).tolist()))
+    held = pa.table({"vec_id": range(2000), "vector": [vector for _, vector in data], "cell": cells})
+    search = LocalSearch(held, 16)
+    found = sorted(tuple(row.values()) for row in search.top(held[:60], 5).to_pylist())
+    assert {(query, vec_id, score) for query, _, vec_id, score in brute_force(data[:60], data, 5)} <= set(found)
+    assert search.products < 0.05 * 60 * 2000
+
+
+def test_groups_are_merged_where_bounds_rule_nothing_out(spark):
+    data = list(enumerate(np.random.default_rng(4).integers(-99, 99, (400, 32)).tolist()))
+    sides = vectors(spark, data[::2]), vectors(spark, data)
+    assert route_to_groups(*sides, k=3, group_queries=20)[1].count() == len(data)
+    assert tuples(top_inner_products(*sides, 3, group_queries=20)) == brute_force(data[::2], data, 3)
