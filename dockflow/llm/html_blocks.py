@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -40,31 +42,46 @@ _ENDS = {
     **dict.fromkeys(["p", *_HEADINGS], {"p", *_HEADINGS}),
 }
 # Tags, and words in a class, id or role, by which a page says that something is, or is not, its content.
-_FURNITURE_TAGS = _EMBEDDED | frozenset("aside dialog footer form header menu nav select template".split())
+_UNSHOWN_TAGS = _EMBEDDED | {"select", "template"}
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disclaimer footer header masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+# Words that say nothing about what an element holds.
+_LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
+    "area bar block body bottom box buttons container inner item left links list page posts right section site slot "
+    "text top widget wrap wrapper".split()
+)
 # A name that starts with one of these, such as "has-sidebar", describes the layout and not the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 # So does a name that ends with one of these, such as "comments-open".
 _STATES = frozenset("closed collapsed disabled enabled expanded free open".split())
 
 
+class Role(IntEnum):
+    """What an element's tag and names suggest that it is. Of several suggestions the greatest counts."""
+
+    PLAIN, CONTENT, DOUBTFUL, ARTICLE, FURNITURE, HIDDEN = range(6)
+
+
 @dataclass(eq=False)
 class TagPath:
-    """All elements that are reached from the root by the same tags and names.
+    """All ``elements`` that are reached from the root by the same tags and names.
 
-    ``furniture`` is the tag or word that marks them or an ancestor as no part of the article, if any does.
+    ``declared_content`` and ``in_furniture`` say whether they or an ancestor have such a role.
     """
 
     parent: "TagPath | None"
     tag: str
-    furniture: str
+    role: Role
     declared_content: bool
+    in_furniture: bool
+    elements: int = 0
 
 
 class Block(NamedTuple):
@@ -78,7 +95,7 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
-        self.paths: dict[tuple, TagPath] = {(): TagPath(None, "", "", False)}
+        self.paths: dict[tuple, TagPath] = {(): TagPath(None, "", Role.PLAIN, False, False)}
         self._open, self._open_counts = [("", self.paths[()])], Counter()
         self._pieces, self._link_chars = [], 0
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
@@ -114,16 +131,16 @@ class Page:
             self._pieces.append(" ")
         if tag in _VOID or tag in _FRAME or (tag in _EMBEDDED and attributes.endswith("/")):
             return
-        names = _names(attributes) if attributes else ()
+        names, role = _classified(tag, attributes)
         if tag == "a":
             self._end("a")
-        if tag in _INLINE and not _furniture(tag, names):
+        if tag in _INLINE and role < Role.FURNITURE:
             path = self._path
         else:
             self._flush()
             while tag not in _INLINE and tag not in _EMBEDDED and self._path.tag in _ENDS.get(tag, ("p",)):
                 self._end(self._path.tag)
-            path = self._child(self._path, tag, names)
+            path = self._child(self._path, tag, names, role)
         self._open.append((tag, path))
         self._open_counts[tag] += 1
 
@@ -138,34 +155,47 @@ class Page:
             if closed == tag:
                 return
 
-    def _child(self, parent: TagPath, tag: str, names: tuple[str, ...]) -> TagPath:
-        if (parent, tag, names) not in self.paths:
-            own = _furniture(tag, names)
-            if own == "header" and (parent.tag == "article" or not _CONTENT_WORDS.isdisjoint(set(names) - {"main"})):
-                own = ""
-            # Some pages leave a menu open, or wrap everything in one form.
-            starts_afresh = tag == "main" or (tag == "article" and parent.furniture in ("form", "nav", "header"))
-            declared = parent.declared_content or not _CONTENT_WORDS.isdisjoint((tag, *names))
-            furniture = own if starts_afresh else parent.furniture or own
-            self.paths[parent, tag, names] = TagPath(parent, tag, furniture, declared)
-        return self.paths[parent, tag, names]
-
-
-def _names(attributes: str) -> tuple[str, ...]:
-    """The words of an element's class, id and role, and "hidden" if it is not shown."""
-    names = []
+    def _child(self, parent: TagPath, tag: str, names: tuple, role: Role) -> TagPath:
+        key = (parent, tag, names, role)
+        if key not in self.paths:
+            # The header of an article is part of it.
+            if tag == "header" and role is Role.FURNITURE and parent.role is Role.ARTICLE:
+                role = Role.PLAIN
+            declared = parent.declared_content or role in (Role.CONTENT, Role.ARTICLE)
+            self.paths[key] = TagPath(parent, tag, role, declared, parent.in_furniture or role >= Role.FURNITURE)
+        self.paths[key].elements += 1
+        return self.paths[key]
+
+
+def _classified(tag: str, attributes: str) -> tuple[tuple, Role]:
+    """The words of each name in an element's class, id and role, and what they and its tag suggest."""
+    names, unshown = [], tag in _UNSHOWN_TAGS
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
-        if attribute in ("class", "id", "role"):
-            for name in value.split():
-                words = [word.lower() for word in _NAME_PART.findall(name)]
-                names += words if _QUALIFIERS.isdisjoint(words[:-1]) and _STATES.isdisjoint(words[-1:]) else []
-        elif attribute == "hidden" or (attribute == "style" and "display:none" in value.replace(" ", "").lower()):
-            return ("hidden",)
-    return tuple(names)
-
-
-def _furniture(tag: str, names: tuple[str, ...]) -> str:
-    if names == ("hidden",):
-        return "hidden"
-    return tag if tag in _FURNITURE_TAGS else next((name for name in names if name in _FURNITURE_WORDS), "")
+        # The id of a heading is usually made from its words.
+        if attribute in ("class", "role") or (attribute == "id" and tag not in _HEADINGS):
+            names += (tuple(word.lower() for word in _NAME_PART.findall(name)) for name in value.split())
+        unshown |= attribute == "hidden" or (attribute == "style" and "display:none" in value.replace(" ", "").lower())
+    return tuple(names), Role.HIDDEN if unshown else _role(tag, tuple(names))
+
+
+@lru_cache(maxsize=4096)
+def _role(tag: str, names: tuple[tuple[str, ...], ...]) -> Role:
+    if tag in _INLINE:
+        # Inside a sentence only a name that says nothing else counts, so highlighted code keeps its comments.
+        return Role.FURNITURE if any(words and _FURNITURE_WORDS.issuperset(words) for words in names) else Role.PLAIN
+    named = max(map(_role_of_name, filter(None, names)), default=Role.PLAIN)
+    if tag in _FURNITURE_TAGS and (tag, named) != ("header", Role.ARTICLE):
+        return Role.FURNITURE
+    return max(named, Role.ARTICLE) if tag in ("article", "main") else named
+
+
+def _role_of_name(words: tuple[str, ...]) -> Role:
+    """A name is furniture if its last telling word is, and doubtful if only an earlier one is."""
+    if not (_QUALIFIERS.isdisjoint(words[:-1]) and _STATES.isdisjoint(words[-1:])):
+        return Role.PLAIN
+    is_article = not _ARTICLE_WORDS.isdisjoint(words)
+    telling = [word for word in words if word not in _LAYOUT_WORDS and not (is_article and word == "header")]
+    if not _FURNITURE_WORDS.isdisjoint(telling):
+        return Role.FURNITURE if telling[-1] in _FURNITURE_WORDS else Role.DOUBTFUL
+    return Role.ARTICLE if is_article else Role.PLAIN if _CONTENT_WORDS.isdisjoint(words) else Role.CONTENT

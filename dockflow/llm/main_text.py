@@ -1,26 +1,34 @@
 """Extracting the article of a web page by tag-path ratios (Wu, Li, Hu and Wu, 2013).
 
 Content sits on few paths of tags and is long and well punctuated; the rest is spread in scraps over many. So length
-and punctuation are added up for each path, smoothed over related paths, fused into one score and thresholded.
+and punctuation are added up for each path, fused into one score, smoothed over related paths and thresholded. What
+the tags and names on a path suggest only weighs its score, so no name can rule the article out.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dockflow.llm.html_blocks import Page, TagPath
+from dockflow.llm.html_blocks import Page, Role, TagPath
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-# What is left of a path's figures for each level that must be climbed beyond its own container.
+_MOST_LINKED = 0.8
+# The share of the fused score that comes from a path's figures per block. The rest comes from its totals.
+_PER_BLOCK = 0.8
+# What an element's role leaves of the scores of the paths through it.
+_ROLE_WEIGHTS = {Role.HIDDEN: 0.0, Role.FURNITURE: 0.03, Role.DOUBTFUL: 0.8}
+# What is left outside a page's main element and only article, and at least inside containers that repeat, as posts do.
+_OUTSIDE_CONTENT, _REPEATED = 0.05, 0.5
+# What is left of a path's score for each level that must be climbed beyond its own container.
 _DECAY = 0.2
-# How much text counts outside the part that a page declares, by its tags or names, to be its content.
-_OUTSIDE_CONTENT = 0.05
-# Elements that never contain an article, only a part of one.
+# Elements that never contain an article, only a part of one, and those that keep their loose text to themselves.
 _PARTS = frozenset("blockquote dd dl figure li ol p section table tbody thead tr ul".split())
-_MOST_LINKED = 0.8
+_CONTAINERS = frozenset("article div main td".split())
+# The score of one letter on an unmarked path. Furniture that scores less is no article, even if nothing else is.
+_LEAST_SCORE = 1.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -43,47 +51,58 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks on paths that score at least ``threshold`` times the best, ties included, joined in page order.
 
-    Character references are decoded and white space becomes single spaces. Paths that the page itself marks as
-    menus, adverts, comments and the like score nothing, and so do lists of links.
+    Character references are decoded and white space becomes single spaces. Hidden text and lists of links score 0.
     """
     page = Page(html)
-    row_of = {path: row for row, path in enumerate(page.paths.values())}
-    ratios, eligible = _path_ratios(page, row_of)
-    fused = _smooth(ratios, row_of).prod(axis=1) ** (1 / ratios.shape[1]) * eligible
-    chosen = (fused > 0) & (fused >= threshold * fused.max())
-    return " ".join(block.text for block in page.blocks if chosen[row_of[block.path]])
+    scores = _weighted(page, _fused_ratios(page))
+    smoothed, least = _smoothed(page, scores), threshold * max(scores.values(), default=0)
+    return " ".join(text for text, _, path in page.blocks if path in scores and 0 < smoothed[path] >= least)
 
 
-def _path_ratios(page: Page, row_of: dict[TagPath, int]) -> tuple[np.ndarray, np.ndarray]:
-    """For each path, its unlinked length and its punctuation, in all and per block; and whether it may be content."""
-    totals = [[0, 0, 0, 0] for _ in row_of]
+def _fused_ratios(page: Page) -> dict[TagPath, float]:
+    """A geometric mean of the unlinked length and the punctuation of each path, in all and per block."""
+    totals = defaultdict(lambda: (0, 0, 0, 1))
     for text, link_chars, path in page.blocks:
-        if not path.furniture:
-            figures = (1, len(text), link_chars, len(_PUNCTUATION.findall(text)))
-            totals[row_of[path]] = [total + figure for total, figure in zip(totals[row_of[path]], figures)]
-    blocks, length, linked, marks = np.array(totals, float).T
-    length, marks, per_block = length - linked, marks + (blocks > 0), 1 / np.maximum(blocks, 1)
-    ratios = np.column_stack([length, length * per_block, marks, marks * per_block])
-    declared = np.array([path.declared_content for path in row_of])
-    if length[declared].any():
-        ratios[~declared] *= _OUTSIDE_CONTENT
-    headline = np.array([path.tag == "h1" for path in row_of])
-    return ratios, (blocks > 0) & ((linked < _MOST_LINKED * (length + linked)) | (headline & declared))
-
-
-def _smooth(ratios: np.ndarray, row_of: dict[TagPath, int]) -> np.ndarray:
-    """Lift each path to the figures of its relatives: fully within their container, and fading with each level above.
-
-    That keeps a headline, a list or a one-word paragraph that stands among the article's long paragraphs.
+        blocks, length, linked, marks = totals[path]
+        totals[path] = blocks + 1, length + len(text), linked + link_chars, marks + len(_PUNCTUATION.findall(text))
+    return {
+        path: ((length - linked) * marks) ** 0.5 / blocks**_PER_BLOCK
+        for path, (blocks, length, linked, marks) in totals.items()
+        if linked < _MOST_LINKED * length or (path.tag == "h1" and path.declared_content)
+    }
+
+
+def _weighted(page: Page, ratios: dict[TagPath, float]) -> dict[TagPath, float]:
+    """The ratios times what each element on the path suggests. A page of nothing but furniture gets none."""
+    root, *paths = page.paths.values()
+    weights, central = {root: 1.0}, {root: False}
+    for path in paths:
+        repeated = max(path.elements**-0.5, _REPEATED) if path.tag in _CONTAINERS else 1
+        weights[path] = weights[path.parent] * _ROLE_WEIGHTS.get(path.role, 1) * repeated
+        central[path] = central[path.parent] or (path.tag in ("main", "article") and path.elements == 1)
+    outside = _OUTSIDE_CONTENT if any(central.values()) else 1
+    scores = {path: ratio * weights[path] * (1 if central[path] else outside) for path, ratio in ratios.items()}
+    scraps = (path.in_furniture and not path.declared_content and scores[path] < _LEAST_SCORE for path in scores)
+    return {} if all(scraps) else scores
+
+
+def _smoothed(page: Page, scores: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Lift each path to the score of its relatives: fully within their container, and fading with each level above.
+
+    Nothing fades inside an article, or on the way to a headline. That keeps an introduction, a list or a one-word
+    paragraph that stands among long paragraphs. Furniture is hardly lifted, and a doubtful element only halfway.
     """
-    family = [(row, row_of[path.parent], path.tag) for path, row in row_of.items() if path.parent]
-    within = np.zeros_like(ratios)
-    for row, parent, tag in reversed(family):
-        fading = 1 if tag in _PARTS else _DECAY
-        # Text that stands loose in a container belongs to that container, and not to the one above it.
-        loose = tag in ("article", "div", "main", "td")
-        within[row] = np.maximum(within[row], ratios[row])
-        within[parent] = np.maximum(within[parent], np.maximum(within[row] * fading, ratios[row] * (not loose)))
-    for row, parent, _ in family:
-        within[row] = np.maximum(within[row], within[parent])
-    return np.maximum(ratios, within)
+    root, *paths = page.paths.values()
+    near = {path: scores.get(path, 0.0) for path in (root, *paths)}
+    best = near.copy()
+    for path in reversed(paths):
+        if path.role is Role.ARTICLE:
+            near[path] = best[path]
+        own = 0 if path.tag in _CONTAINERS else scores.get(path, 0)
+        near[path.parent] = max(near[path.parent], near[path] * (1 if path.tag in _PARTS else _DECAY), own)
+        best[path.parent] = max(best[path.parent], best[path] * (_DECAY if path.tag == "article" else 1))
+    for path in paths:
+        offered = max(near[path.parent], best[path.parent] if path.tag == "h1" else 0)
+        halfway, weighted = (offered * best[path]) ** 0.5, offered * _ROLE_WEIGHTS.get(path.role, 1)
+        near[path] = max(near[path], halfway if path.role is Role.DOUBTFUL else weighted)
+    return near

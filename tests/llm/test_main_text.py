@@ -38,6 +38,28 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"{FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    ("page", "article"),
+    [
+        (f"<article><h1>T</h1><div><p>{FIRST}</p></div></article>", f"T {FIRST}"),
+        (f'<div class="a"><h1>T</h1><div class="b"><p>{FIRST}</p></div></div><div>{CHATTER}</div>', f"T {FIRST}"),
+        (f'<article><div class="intro">In short.</div><div class="body"><p>{FIRST}</div>', f"In short. {FIRST}"),
+        (f'<div class="a"><p>{FIRST}</div><div class="b">{f"<p>{FIRST}" * 10}</div>', " ".join([FIRST] * 11)),
+        (f'<div>My blog</div><div class="content-sidebar-wrap"><article><p>{FIRST}</article><aside>{SECOND}', FIRST),
+        (f'<article class="post topic-social-policy"><header><h1>T</h1></header><p>{FIRST}</article>', f"T {FIRST}"),
+        (f'<form><div id="content"><p>{CHATTER}</div><div class="ad">{FIRST}</div></form>', CHATTER),
+        (f'<article>{BODY}<section id="related-work"><h2 id="ads">H</h2><p>{SECOND}', f"{FIRST} {SECOND} H {SECOND}"),
+        (f'<article><p>{FIRST}<pre>x <span class="hljs-comment"># why</span></pre></article>', f"{FIRST} x # why"),
+        (f"<div>{BODY}</div>" + f'<div class="post"><p>{prose(5, 45)}</p></div>' * 6, f"{FIRST} {SECOND}"),
+        (f"<div>{BODY}</div><section>" + f"<article><p>{prose(5, 45)}</p></article>" * 6, f"{FIRST} {SECOND}"),
+        (f'<main><article><p>{FIRST}<div class="share-this">Tell a friend!</div></article><p>{CHATTER}', FIRST),
+    ],
+    ids=range(12),
+)
+def test_names_only_weigh_and_the_whole_article_is_kept(page, article):
+    assert main_text(page) == article
+
+
 def test_short_blocks_among_the_content_are_kept():
     parts = f"<h1>Title</h1><p>{FIRST}<h2>More</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p>No."
     page = f'<div class="a">Welcome</div><div class="b">{parts}</div>'
@@ -91,6 +113,39 @@ def test_sample_pages_give_their_article_element(spark, larger_sample):
     assert tuples(page_articles(spark, larger_sample)) == sorted(expected)
 
 
+def unmarked_pages(folder):
+    """The sample's articles in pages whose tags and names say nothing, with each path's blocks."""
+    for page in table_rows(folder, "pages"):
+        markup = re.search("</h1>(.*)</article>", page["html"], re.DOTALL)[1]
+        paragraphs = [" ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for part in markup.split("<p>")[1:]]
+        parts = {"x": [prose(page["page_id"], 8)], "y": list(filter(None, paragraphs)), "z": ["Imprint", "Terms of use"]}
+        markup = (f'<div class="{name}"><p>' + "<p>".join(map(html.escape, parts[name])) + "</div>" for name in parts)
+        yield page["page_id"], "".join(markup), list(parts.values())
+
+
+def plain_ratios(paths, threshold=0.5):
+    def score(blocks):
+        length, marks = len("".join(blocks)), 1 + len(re.findall("[.,;:!?]", "".join(blocks)))
+        return (length * marks) ** 0.1 * (length / len(blocks) * marks / len(blocks)) ** 0.4 if blocks else 0
+
+    return " ".join(" ".join(blocks) for blocks in paths if score(blocks) >= threshold * max(map(score, paths)))
+
+
+def test_the_ratios_alone_find_the_articles_of_unmarked_pages(spark, larger_sample):
+    pages = sorted(unmarked_pages(larger_sample))
+    rows = table(spark, [(n, None, page) for n, page, _ in pages], page_id=pa.int64(), url=pa.string(), html=pa.string())
+    found, unselective = ([text for _, _, text in tuples(extract_main_text(rows, least))] for least in (0.5, 0))
+    assert found == [plain_ratios(paths) for _, _, paths in pages]
+    texts = enumerate(" ".join(paths[1]) for _, _, paths in pages)
+    articles = {place: text for place, text in texts if len(text) > 600 and "." in text}
+    assert len(articles) > 100
+    assert all(found[place] == article != unselective[place] for place, article in articles.items())
+
+
+def test_the_sample_pages_need_the_threshold_too(larger_sample):
+    assert all(main_text(page["html"], 0) != main_text(page["html"]) for page in table_rows(larger_sample, "pages"))
+
+
 def test_pages_without_content_keep_their_rows(spark):
     def extracted(rows):
         return tuples(extract_main_text(table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())))
