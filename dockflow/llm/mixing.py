@@ -6,7 +6,6 @@ end in a random order, once for each epoch, and the shards cut their quotas from
 counted but never listed, so the work follows the number of documents and not the number of words.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,8 +19,8 @@ from dockflow.runtime import broadcast_if_few, materialize
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Blocks are kept small enough for the smallest target to be worth this many, so that rounding moves it little.
-_BLOCKS_PER_TARGET = 200
+# Whole blocks could miss a target of fewer than this many by over half a percent, so its remainder is settled in words.
+_FEW_BLOCKS = 100
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,7 @@ class Mix:
 
     ``documents``: doc_id, source, size, source_size and the source's target, all in words. Each row also has a number
     ``row_no`` and a ``digest`` of its text and source, because doc_id may repeat.
-    ``quotas``: shard, source, first_block, blocks and block_words.
+    ``quotas``: shard, source, first_block, blocks, block_words and the ``words`` that these come to.
     ``pieces``: the words that each shard takes of each row, as shard, row_no, doc_id, epoch, first_word and words.
     """
 
@@ -51,14 +50,15 @@ def plan_mix(
     share: float = 1.0,
     max_epochs: int = 3,
     shards: int = 24,
-    block_words: int = 2048,
+    block_words: int = 32,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``share`` times the words in ``docs`` (doc_id, text, source).
 
     ``weights`` maps sources to weights, others weighing 0, or is a list that is dealt, repeating, to the sources by
     code point, null last. No document is taken more than ``max_epochs`` times; what a source cannot supply is shared
-    among the others by weight. ``block_words`` is the largest block to use.
+    among the others by weight. Every block has ``block_words`` words, whatever the sources. Only the last words of a
+    source too small for whole blocks are added or left out singly.
 
     A null source is a source. Null and blank texts have size 0 and nothing is taken of them; a long text can span
     shards. Every row is a document, even if it is repeated or has no doc_id. Equal quotients go to the earlier source.
@@ -77,7 +77,7 @@ def plan_mix(
     quotas = _apportion(targets, shards, block_words)
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target", "row_no", "digest"),
-        quotas.select("shard", "source", "first_block", "blocks", "block_words"),
+        quotas.select("shard", "source", "first_block", "blocks", "block_words", "words"),
         _select_blocks(documents, quotas, shards, max_epochs, seed),
     )
 
@@ -136,16 +136,16 @@ def _apportion(targets: DataFrame, shards: int, block_words: int) -> DataFrame:
     within a known distance of exact proportion, so only the few quotients near the cut are ranked.
     """
     targets = targets.where(F.col("target") > 0)
-    sources, total, smallest = targets.agg(F.count("*"), F.sum("target"), F.min("target")).first()
-    total, smallest = total or 1.0, smallest or 1.0
-    block_words = max(1, min(block_words, math.floor(smallest / _BLOCKS_PER_TARGET)))
+    sources, total = targets.agg(F.count("*"), F.ifnull(F.sum("target"), F.lit(1.0))).first()
     each, extra = divmod(round(total / block_words), shards)
     filled = F.col("shard").cast("long") + 1
     seats, part = filled * each + F.least(filled, F.lit(extra)), F.col("target") / total
     contest = Window.partitionBy("shard")
     quotient = F.col("target") / (2 * F.col("held") + 1)
     open_seats = seats - F.sum(F.when(F.col("held") == F.col("sure"), F.col("sure"))).over(contest)
-    before = F.lag("end_block", default=0).over(Window.partitionBy("source_no").orderBy("shard"))
+    in_turn = Window.partitionBy("source_no").orderBy("shard")
+    in_blocks, in_words = F.col("end_block") * block_words, F.round("target").cast("long")
+    settled = F.when(filled == shards, in_words).otherwise(F.least(in_blocks, in_words))
     return (
         targets.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         .withColumn("sure", F.greatest(F.floor(part * (seats - sources / 2)) - 1, F.lit(0)))
@@ -153,7 +153,9 @@ def _apportion(targets: DataFrame, shards: int, block_words: int) -> DataFrame:
         .withColumn("won", F.row_number().over(contest.orderBy(quotient.desc(), "source_no")) <= open_seats)
         .groupBy("shard", "source", "source_no", "target")
         .agg((F.min("sure") + F.count_if("won")).alias("end_block"))
-        .withColumn("first_block", before)
+        .withColumn("run_end", F.when(in_words < _FEW_BLOCKS * block_words, settled).otherwise(in_blocks))
+        .withColumn("first_block", F.lag("end_block", default=0).over(in_turn))
+        .withColumn("words", F.col("run_end") - F.lag("run_end", default=0).over(in_turn))
         .withColumns({"blocks": F.col("end_block") - F.col("first_block"), "block_words": F.lit(block_words)})
     )
 
@@ -181,10 +183,8 @@ def _select_blocks(documents: DataFrame, quotas: DataFrame, shards: int, max_epo
     passes = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))).withColumn(
         "cell", F.explode(F.sequence(cell(start), cell(end - 1)))
     )
-    run_start, run_end = F.col("first_block") * F.col("block_words"), F.col("end_block") * F.col("block_words")
-    runs = quotas.where(F.col("blocks") > 0).withColumn(
-        "cell", F.explode(F.sequence(cell(run_start), cell(run_end - 1)))
-    )
+    run_start, run_end = F.col("run_end") - F.col("words"), F.col("run_end")
+    runs = quotas.where("words > 0").withColumn("cell", F.explode(F.sequence(cell(run_start), cell(run_end - 1))))
     first, last = F.greatest(start, run_start), F.least(end, run_end)
     return (
         passes.join(runs.drop("source", "target"), ["source_no", "cell"])

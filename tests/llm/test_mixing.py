@@ -110,3 +110,17 @@ def test_every_row_counts_though_its_id_repeats_or_is_null(spark):
 def test_nothing_is_taken_from_no_words(spark, rows):
     taken = plan_mix(documents(spark, rows, "source"), [1]).taken()
     assert tuples(taken, "size", "target", "taken") == [(0, 0.0, 0)] * len(rows)
+
+
+def test_a_tiny_source_gets_its_words_and_leaves_the_others_blocks_alone(spark):
+    rows = [(n, "w " * 64, "ab"[n % 2]) for n in range(200)]
+    alone = plan_mix(documents(spark, rows, "source"), {"a": 5, "b": 3}, shards=4)
+    joined = plan_mix(documents(spark, [*rows, (200, "w " * 4, "c")], "source"), {"a": 5, "b": 3, "c": 1}, shards=4)
+    assert tuples(joined.quotas.where("source != 'c'")) == tuples(alone.quotas)
+    assert tuples(joined.taken().where("source = 'c'"), "target", "taken") == [(12.0, 12)]
+
+
+def test_equal_quotients_go_to_the_earlier_source(spark):
+    docs = documents(spark, [(n, "w " * 10, source) for n, source in enumerate(["b", None, "a"])], "source")
+    quotas = plan_mix(docs, [1], shards=3, block_words=10).quotas
+    assert tuples(quotas.where("blocks > 0"), "shard", "source", "words") == [(0, "a", 10), (1, "b", 10), (2, None, 10)]
