@@ -7,10 +7,12 @@ from functools import cache
 from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
 import pytest
 
 from dockflow.cli import main
 from dockflow.operators.pairs import station_pairs
+from dockflow.operators.routes import plan_routes
 from dockflow.plans.intake.files import QUARANTINE, load_stop_folder
 from dockflow.plans.routing import tours, vans
 from dockflow.plans.routing.stop_reports import DRIVER_REPORTS, report_stop_folder
@@ -131,6 +133,42 @@ def test_routes_of_every_length_on_incomplete_roads(spark, tmp_path, road_share)
     assert road_share < 1 or all(route["path"] for route in routes)
 
 
+@pytest.mark.parametrize("road_share", [1.0, 0.5])
+def test_candidate_lists_give_the_route_that_all_legs_give(spark, tmp_path, limit_groups, road_share):
+    # Three districts far apart, each larger than a candidate list, so lists run out and the walk must be resumed.
+    chance, places = Random(6), [DEPOT, *range(1, 121)]
+    metres = {
+        a: {b: chance.randint(1, 9) * 100 + 5000 * (a % 3 != b % 3) for b in places if chance.random() < road_share}
+        for a in places
+    }
+    stops = [(t, stop) for t, last in ((8, 120), (9, 100), (10, 20)) for stop in range(1, last)]
+    data = write_town(tmp_path, metres, stops)
+    with_all_legs = assert_hourly_routes_are_best(spark, data)
+    limit_groups(900)
+    assert sorted(map(str, assert_hourly_routes_are_best(spark, data))) == sorted(map(str, with_all_legs))
+
+
+def test_a_route_of_three_thousand_stops_is_solved(spark):
+    def seconds(a, b):
+        return abs(a * a % 997 - b * b % 997) + abs(a * 389 % 1009 - b * 389 % 1009) + (a + 2 * b) % 7
+
+    size = 3001
+    legs = spark.range(size * size).selectExpr(f"id div {size} AS from_id", f"id % {size} AS to_id")
+    a, b = "from_id", "to_id"
+    time = f"abs({a} * {a} % 997 - {b} * {b} % 997) + abs({a} * 389 % 1009 - {b} * 389 % 1009) + ({a} + 2 * {b}) % 7"
+    legs = legs.selectExpr("*", f"{time} AS deciseconds", "1L AS decimetres")
+    route = spark.sql(f"SELECT 1 AS t, {size - 1}L AS stops, sequence(0L, {size - 1}) AS places")
+    ((path, duration_s),) = tuples(plan_routes(route, legs, ["t"]), "path", "duration_s")
+
+    greedy, left = [0], np.arange(1, size - 1)
+    while len(left):
+        greedy.append(left[seconds(greedy[-1], left).argmin()])
+        left = left[left != greedy[-1]]
+    driven, nearest = (sum(seconds(*drive) for drive in pairwise(order)) for order in ([0, *path], [*greedy, size - 1]))
+    assert (sorted(path), path[-1]) == (list(range(1, size)), size - 1)
+    assert round(duration_s * 10) == driven < nearest
+
+
 def test_hotspot_tours_are_the_best_orders(spark, data):
     legs = drivable(data)
     wanted = sql_rows(
