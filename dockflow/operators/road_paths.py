@@ -1,5 +1,11 @@
-"""The quickest chain of road legs between two places."""
+"""The quickest chain of road legs between two places.
 
+Only the pairs that are asked for are solved. Times to and from a few *landmarks* give, by the triangle inequality, a
+lower bound on the time between any two places (Goldberg and Harrelson, 2005). A path is not extended once that bound
+shows that it can't improve on any pair of its origin.
+"""
+
+from collections.abc import Sequence
 from functools import partial, reduce
 from math import isqrt
 
@@ -7,41 +13,152 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.operators.components import connected_components, with_sizes
+from dockflow.operators.components import connected_components, number_nodes, with_sizes
 from dockflow.operators.costs import LEG
 from dockflow.operators.groups import group_limit, solve_per_group
+from dockflow.operators.ranking import top_k
 from dockflow.runtime import materialize, spread
 
 # Paths are compared by these, in this order.
 _COST = ("deciseconds", "decimetres", "legs")
+_PATH = ", ".join(f"{name} bigint" for name in (*LEG, *_COST))
 _TILED_PATH = ", ".join(f"{name} bigint" for name in (*LEG, "from_tile", "to_tile", *_COST))
 # A network is sparse if fewer than this share of its pairs have a leg.
 _SPARSE = 0.03
+# From this share of its pairs on, so much of a large network's table is asked for that completing it costs least.
+_MOSTLY_ASKED = 0.1
+_LANDMARKS, _LANDMARK_ROUNDS = 8, 4
+_NO_LEG = -1
 _MAX_LEGS = 1 << 20
 
 
 def quickest_paths(pairs: DataFrame, legs: DataFrame) -> DataFrame:
     """Add to each pair the totals of its quickest path over drivable ``legs``; null if there is none.
 
-    The roads are first split into networks that no leg connects. Most have a leg for nearly every pair, so
-    their table of paths is no larger than the input, and is completed in tiles that each fit a task. A large
-    sparse network is searched outwards from the pairs' origins instead.
+    The roads are first split into networks that no leg connects. Those that fit a task are searched side by side. A
+    larger one is searched with joins, unless so many of its pairs are wanted that its table is completed in tiles.
     """
-    legs = materialize(legs.where("from_id != to_id"))
+    legs, pairs = materialize(legs.where("from_id != to_id")), materialize(pairs)
     networks = with_sizes(connected_components(legs.selectExpr("from_id AS src", "to_id AS dst")), by=())
     side = max(isqrt(group_limit(legs.sparkSession)) // 2, 1)
     places = networks.selectExpr("node AS from_id", "component AS network", "size", f"ceil(size / {side}) AS tiles")
-    roads = legs.join(places, "from_id")
-    paths = _complete(roads.where("tiles = 1"), passes=1)
+    questions = pairs.select(*LEG).withColumns(dict.fromkeys(_COST[:2], F.lit(_NO_LEG)))
+    placed = legs.unionByName(questions).join(places, "from_id")
+    paths = solve_per_group(placed.where("tiles = 1"), ["network"], _search_in_task, _PATH).drop("network")
     if not places.where("tiles > 1").isEmpty():
-        large = roads.where("tiles > 1")
-        kinds = large.groupBy("network").agg(F.expr(f"count(*) < {_SPARSE} * max(size) * max(size) AS is_sparse"))
-        large, pairs = materialize(spread(large.join(kinds, "network"), "from_id")), materialize(pairs)
-        dense, sparse = large.where("NOT is_sparse"), large.where("is_sparse").select(*legs.columns)
-        paths = paths.union(_complete(dense, dense.agg(F.max("tiles")).first()[0] or 1)).union(_search(pairs, sparse))
+        paths = paths.union(_solve_large(placed.where("tiles > 1")))
     return pairs.join(paths, list(LEG), "left")
 
 
+class Network:
+    """The legs of one network as a table by the numbers of their places. ``extended`` counts the paths extended.
+
+    NumPy orders complex numbers by real part and then imaginary part. With time as the real part, and
+    distance and the count of legs as the high and low digits of the other, one minimum applies every tie rule.
+    """
+
+    def __init__(self, size: int, a: np.ndarray, b: np.ndarray, deciseconds: np.ndarray, decimetres: np.ndarray):
+        self._legs, self.extended = np.full((size, size), np.inf, complex), 0
+        self._legs[a, b] = deciseconds + 1j * (decimetres * _MAX_LEGS + 1)
+        self._least, apart = np.zeros((size, size)), np.full(size, np.inf)
+        for _ in range(min(_LANDMARKS, size)):
+            # Each landmark is the place farthest from those before it, which puts them around the edge.
+            outward, inward = (_times_from(apart.argmax(), times) for times in (self._legs.real, self._legs.real.T))
+            apart = np.minimum(apart, np.minimum(outward, inward))
+            with np.errstate(invalid="ignore"):
+                self._least = np.fmax(self._least, np.fmax(outward - outward[:, None], inward[:, None] - inward))
+        np.fill_diagonal(self._least, np.inf)
+
+    def quickest(self, origin: int, goals: np.ndarray) -> np.ndarray:
+        """The cost of the best path to each goal, infinite if there is none."""
+        best = self._legs[origin].copy()
+        best[origin], fresh = 0, np.flatnonzero(np.isfinite(best))
+        while len(fresh):
+            soonest = best.real[fresh, None] + self._least[np.ix_(fresh, goals)]
+            hopeful = fresh[((soonest <= best.real[goals]) & np.isfinite(soonest)).any(axis=1)]
+            self.extended += len(hopeful)
+            longer = (best[hopeful, None] + self._legs[hopeful]).min(axis=0, initial=np.inf)
+            fresh = np.flatnonzero((longer < best) & np.isfinite(longer))
+            best[fresh] = longer[fresh]
+        return best[goals]
+
+
+def _times_from(start: int, times: np.ndarray) -> np.ndarray:
+    best, fresh = np.where(np.arange(len(times)) == start, 0, np.inf), [start]
+    while len(fresh):
+        longer = (best[fresh, None] + times[fresh]).min(axis=0)
+        best, fresh = np.minimum(best, longer), np.flatnonzero(longer < best)
+    return best
+
+
+def _search_in_task(from_id: np.ndarray, to_id: np.ndarray, deciseconds: np.ndarray, decimetres: np.ndarray) -> tuple:
+    """The rows are sorted by origin. Those that are no leg are the pairs wanted."""
+    (places, a, b), is_leg = number_nodes(from_id, to_id), deciseconds != _NO_LEG
+    # A pair can end in another network, and must not widen this one's table.
+    on_roads = np.union1d(a[is_leg], b[is_leg])
+    is_wanted = ~is_leg & np.isin(b, on_roads)
+    places, a, b = places[on_roads], on_roads.searchsorted(a), on_roads.searchsorted(b)
+    network = Network(len(places), a[is_leg], b[is_leg], deciseconds[is_leg], decimetres[is_leg])
+    a, b = a[is_wanted], b[is_wanted]
+    best = np.concatenate([np.zeros(0, complex), *(network.quickest(start, b[a == start]) for start in np.unique(a))])
+    found = np.isfinite(best)
+    seconds, rest = best.real[found].astype(np.int64), best.imag[found].astype(np.int64)
+    return places[a[found]], places[b[found]], seconds, *np.divmod(rest, _MAX_LEGS)
+
+
+def _solve_large(placed: DataFrame) -> DataFrame:
+    """From the legs and wanted pairs of the networks that don't fit a task."""
+    kinds = placed.groupBy("network").agg(
+        F.expr(f"count_if(deciseconds != {_NO_LEG}) >= {_SPARSE} * max(size) * max(size) AS is_dense"),
+        F.expr(f"count_if(deciseconds = {_NO_LEG}) >= {_MOSTLY_ASKED} * max(size) * max(size) AS is_mostly_asked"),
+    )
+    placed = materialize(spread(placed.join(kinds, "network"), "from_id"))
+    roads, is_tiled = placed.where(f"deciseconds != {_NO_LEG}"), F.expr("is_dense AND is_mostly_asked")
+    tiled, searched = roads.where(is_tiled), roads.where(~is_tiled)
+    wanted = placed.where(f"deciseconds = {_NO_LEG}").join(searched, ["network", "to_id"], "semi").select(*LEG)
+    found = _search(materialize(wanted), searched.select(*LEG, *_COST[:2]), _potentials(searched.where("is_dense")))
+    return _complete(tiled, tiled.agg(F.max("tiles")).first()[0] or 1).union(found)
+
+
+def _potentials(roads: DataFrame) -> DataFrame:
+    """``to_id`` and ``potentials``: figures of each place, none of which rises along a leg by more than its time.
+
+    They are the times from each landmark and, negated, to it. A few rounds settle all times below the least one that
+    is still improving, and the others are cut off there, which keeps the bounds true.
+    """
+    places = materialize(roads.selectExpr("network", "explode(array(from_id, to_id)) AS to_id").distinct())
+    search = ["network", "position", "sign"]
+    landmarks = top_k(places, ["network"], [F.xxhash64("to_id")], _LANDMARKS)
+    times = landmarks.selectExpr("*", "explode(array(1, -1)) AS sign", "0L AS time", "true AS fresh")
+    both_ways = "stack(2, 1, from_id, to_id, -1, to_id, from_id) AS (sign, to_id, next_id)"
+    onward = roads.selectExpr(both_ways, "deciseconds")
+    for _ in range(_LANDMARK_ROUNDS):
+        if times.where("fresh").isEmpty():
+            break
+        steps = times.where("fresh").join(onward, ["sign", "to_id"])
+        longer = steps.selectExpr(*search, "next_id AS to_id", "time + deciseconds AS time", "fresh")
+        times = materialize(_with_improvements(times, longer, [*search, "to_id"], ["time"]))
+    settled = times.groupBy(*search).agg(F.expr("coalesce(min(time) FILTER (WHERE fresh), max(time)) AS settled"))
+    potential = "struct(position, sign, sign * least(time, settled) AS potential)"
+    return materialize(
+        places.join(settled, "network")
+        .join(times, [*search, "to_id"], "left")
+        .groupBy("to_id")
+        .agg(F.expr(f"sort_array(collect_list({potential})).potential AS potentials"))
+    )
+
+
+def _with_improvements(known: DataFrame, longer: DataFrame, keys: Sequence[str], cost: Sequence[str]) -> DataFrame:
+    """The least ``cost`` for each key, which is ``fresh`` only if a longer path beats the known one."""
+    return (
+        known.withColumn("fresh", F.lit(False))
+        .unionByName(longer)
+        .groupBy(*keys)
+        .agg(F.min(F.struct(*cost, "fresh")).alias("best"))
+        .select(*keys, "best.*")
+    )
+
+
 def _complete(roads: DataFrame, passes: int) -> DataFrame:
     """The blocked method of Floyd and Warshall (Venkataraman, Sahni and Mukhopadhyaya, 2003).
 
@@ -74,11 +191,7 @@ def _allow_detours(
     *,
     via_tile: int,
 ) -> tuple:
-    """Improve the paths by every detour through the places of one tile.
-
-    NumPy orders complex numbers by real part and then imaginary part. With time as the real part, and
-    distance and the count of legs as the high and low digits of the other, one minimum applies every tie rule.
-    """
+    """Improve the paths by every detour through the places of one tile. Costs are complex, as in ``Network``."""
     origins, first_from, a = np.unique(from_id, return_index=True, return_inverse=True)
     goals, first_to, b = np.unique(to_id, return_index=True, return_inverse=True)
     best = np.full((len(origins), len(goals)), np.inf, complex)
@@ -91,26 +204,31 @@ def _allow_detours(
     return origins[a], goals[b], from_tile[first_from[a]], to_tile[first_to[b]], seconds, *np.divmod(rest, _MAX_LEGS)
 
 
-def _search(pairs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Extend by one leg the paths that have just improved, until none has.
+def _search(wanted: DataFrame, legs: DataFrame, potentials: DataFrame) -> DataFrame:
+    """Extend by one leg the paths that have just improved and may still help, until there are none.
 
-    Once an origin has reached all its destinations, paths slower than the slowest of those are not followed.
+    Once an origin has reached all its destinations, a path can only help if it is no slower than the slowest of them,
+    its ``horizon``. The same holds after taking off each potential of the place reached, which gives the ``budgets``.
     An origin none of whose paths has improved is finished, and keeps only the paths that were asked for.
     """
-    cost = f"struct({', '.join(_COST)})"
-    wanted = materialize(pairs.join(legs, "from_id", "left_semi").join(legs, "to_id", "left_semi"))
-    onward = legs.toDF("to_id", "next_id", "next_decimetres", "next_deciseconds")
+    onward = legs.toDF("to_id", "next_id", "next_deciseconds", "next_decimetres")
     paths = legs.join(wanted, "from_id", "left_semi").selectExpr("*", "1L AS legs", "true AS fresh")
+    reduced = [f"deciseconds - get(potentials, {number})" for number in range(2 * _LANDMARKS)]
+    over_budget = " OR ".join(f"{time} > budgets[{number}]" for number, time in enumerate(reduced))
+    budgets = f"array({', '.join(f'max({time})' for time in reduced)}) AS budgets"
     finished = [paths.limit(0)]
     while not paths.isEmpty():
-        horizons = (
-            wanted.join(paths, list(LEG), "left")
+        bounded = paths.join(potentials, "to_id", "left")
+        limits = (
+            wanted.join(bounded, list(LEG), "left")
             .groupBy("from_id")
-            .agg(F.expr("if(count(deciseconds) = count(*), max(deciseconds), NULL) AS horizon"))
+            .agg(F.max("deciseconds").alias("horizon"), F.expr(budgets), F.expr("every(legs IS NOT NULL) AS is_known"))
+            .where("is_known")
         )
         longer = (
-            paths.where("fresh")
-            .join(horizons, "from_id")
+            bounded.where("fresh")
+            .join(limits, "from_id", "left")
+            .where(f"({over_budget}) IS NOT TRUE")
             .join(onward, "to_id")
             .where("next_id != from_id AND (horizon IS NULL OR deciseconds + next_deciseconds <= horizon)")
             .selectExpr(
@@ -122,13 +240,7 @@ def _search(pairs: DataFrame, legs: DataFrame) -> DataFrame:
                 "fresh",
             )
         )
-        paths = materialize(
-            paths.withColumn("fresh", F.lit(False))
-            .unionByName(longer)
-            .groupBy(*LEG)
-            .agg(F.expr(f"min(struct({cost} AS cost, fresh)) AS best"))
-            .select(*LEG, "best.cost.*", "best.fresh")
-        )
+        paths = materialize(_with_improvements(paths, longer, LEG, _COST))
         active = paths.where("fresh").select("from_id").distinct()
         finished.append(materialize(paths.join(active, "from_id", "anti").join(wanted, list(LEG), "semi")))
         paths = paths.join(active, "from_id", "semi")

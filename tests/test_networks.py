@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dockflow.operators import components
+from dockflow.operators import components, road_paths
 from dockflow.operators.communities import communities
 from dockflow.operators.transport import cheapest_flow, plan_transfers
 from dockflow.plans.network import graphs
@@ -165,6 +165,35 @@ def test_quickest_paths_in_a_large_sparse_network(spark, tmp_path, limit_groups)
     assert_paths_agree_with_dijkstra(spark, write_tables(tmp_path, road_legs=legs, trips=trips))
 
 
+def town_roads(size):
+    """Places on a line with a leg between any two. Long legs are slow, so chains beat them, often in equal times."""
+    chance = Random(3)
+    spans = ((a, b, abs(a - b)) for a in range(size) for b in range(size) if a != b)
+    return [(a, b, 10 * span + chance.randint(0, 1) * span * span, chance.randint(0, 2)) for a, b, span in spans]
+
+
+def test_landmarks_rule_out_most_extensions_in_a_dense_network():
+    network = road_paths.Network(200, *np.transpose(town_roads(200)))
+    for origin in range(0, 190, 10):
+        assert 100 <= network.quickest(origin, np.array([origin + 10]))[0].real <= 110
+    assert network.extended < 0.1 * 19 * 200
+
+
+def test_a_large_dense_network_is_not_completed_for_a_few_pairs(spark, tmp_path, limit_groups, monkeypatch):
+    limit_groups(256)
+    complete, search, seen = road_paths._complete, road_paths._search, {}
+    monkeypatch.setattr(road_paths, "_complete", lambda rows, passes: complete(seen.setdefault("tiled", rows), passes))
+    monkeypatch.setattr(road_paths, "_search", lambda *tables: search(*seen.setdefault("searched", tables)))
+    roads = town_roads(40)
+    legs = [{"from_id": a, "to_id": b, "duration_s": time / 10, "distance_m": way / 10} for a, b, time, way in roads]
+    ends = [(0, 6), (0, 3), (20, 12), (39, 30), (15, 99), (99, 15)]
+    trips = [{"city_id": 1, "start_station_id": a, "end_station_id": b} for a, b in ends]
+    assert_paths_agree_with_dijkstra(spark, write_tables(tmp_path, road_legs=legs, trips=trips))
+    potentials = {place: np.array(figures) for place, figures in tuples(seen["searched"][2])}
+    assert seen["tiled"].isEmpty() and (potentials[39] - potentials[0]).max() > 200
+    assert all((potentials[b] - potentials[a]).max() <= time for a, b, time, _ in roads)
+
+
 def assert_optimal_flow(nets, costs, moves):
     """A feasible plan is optimal if no chain of changes moves more bikes, or as many for less."""
     left = dict(nets)
