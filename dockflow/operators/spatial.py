@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.geodesy import EARTH_RADIUS_KM, sphere_km
@@ -30,6 +30,10 @@ _WHOLE_EARTH_KM = math.ceil(math.pi * EARTH_RADIUS_KM)
 _FIRST_RADIUS_KM = 1.0
 _WIDENING = 8
 _FEW_PLACES = 64
+# Two cells with no more pairs than this are compared outright. Others are cut into this many parts along each axis.
+_FEW_PAIRS, _PARTS = 256, 4
+# A box on the unit sphere that is narrower than this is one point, as far as doubles can tell.
+_POINT = 1e-15
 
 
 def _cube(shifts: Sequence[int]) -> str:
@@ -93,8 +97,8 @@ def neighbour_links(stations: DataFrame, metres: float) -> DataFrame:
     """Links that connect, directly or not, any two stations within ``metres`` of each other.
 
     The stations in a cube of half that width are all neighbours, so each is linked to its cube's first station, and
-    those are linked to one another where they are near enough. That alone connects a crowd. Stations are compared
-    only between nearby cubes that it has left unconnected.
+    those are linked to one another where they are near enough. That alone connects a crowd. Only nearby cubes
+    that it has left unconnected are searched for a close pair.
     """
     cubed = with_radius(stations, metres / 4).selectExpr(*stations.columns, f"{_cube((0, 0, 0))} AS small_cube")
     heads = materialize(first_per_group(cubed, ["small_cube"], ["station_id"]).withColumnRenamed("station_id", "dst"))
@@ -104,11 +108,54 @@ def neighbour_links(stations: DataFrame, metres: float) -> DataFrame:
     nearby = materialize(join_within(spots.withColumnRenamed("dst", "src"), spots).select("src", "dst", "km"))
     direct = nearby.where(F.col("km") <= metres / 1000).drop("km")
     doubtful = label_edges(nearby, connected_components(direct), by=()).where("src_label < dst_label")
-    positions = members.selectExpr("dst", "struct(latitude, longitude)").distinct()
-    bridged = (
-        doubtful.join(positions.toDF("src", "a"), "src")
-        .join(positions.toDF("dst", "b"), "dst")
-        .where(sphere_km("a.latitude", "a.longitude", "b.latitude", "b.longitude") <= metres / 1000)
-    )
-    links = members.select("station_id", "dst").union(direct).union(bridged.select("src", "dst").distinct())
-    return links.toDF("src", "dst").where("src != dst")
+    positions = members.selectExpr("dst AS cell", "latitude", "longitude").distinct()
+    bridged = touching_cells(doubtful.select("src", "dst"), positions, metres)
+    return members.select("station_id", "dst").union(direct).union(bridged).toDF("src", "dst").where("src != dst")
+
+
+def touching_cells(pairs: DataFrame, positions: DataFrame, metres: float) -> DataFrame:
+    """The ``pairs`` (src, dst) of cells in which some two ``positions`` (cell, latitude, longitude) are that close.
+
+    Two cells whose bounding boxes are farther apart are dropped, and two whose sample positions are close enough are
+    settled at once. Otherwise both are cut into smaller boxes, and the same is asked of those. A pair leaves the search
+    as soon as any of its boxes settle it. Positions are compared only between boxes that hold few.
+    """
+
+    def close(a: str, b: str) -> Column:
+        return sphere_km(f"{a}.latitude", f"{a}.longitude", f"{b}.latitude", f"{b}.longitude") <= metres / 1000
+
+    def with_both(rows: DataFrame, of_cells: DataFrame, name: str) -> DataFrame:
+        for side in "ab":
+            rows = rows.join(of_cells.select("cell", name).toDF(f"{side}_cell", f"{side}_{name}"), f"{side}_cell")
+        return rows
+
+    axes = range(len(_AXES))
+    lows, highs = (", ".join(f"{bound}(at[{axis}])" for axis in axes) for bound in ("min", "max"))
+    box = f"struct(array({lows}) AS low, array({highs}) AS high, count(*) AS size, min(place) AS sample) AS box"
+    gaps = [f"pow(greatest(0, a_box.low[{n}] - b_box.high[{n}], b_box.low[{n}] - a_box.high[{n}]), 2)" for n in axes]
+    width = f"greatest({', '.join(f'box.high[{axis}] - box.low[{axis}]' for axis in axes)})"
+    parts = (f"least(floor((at[{axis}] - box.low[{axis}]) / {width} * {_PARTS}), {_PARTS - 1})" for axis in axes)
+    part = f"if({width} > {_POINT}, xxhash64(cell, {', '.join(parts)}), cell) AS part"
+
+    points = positions.selectExpr("cell", "struct(latitude, longitude) AS place", f"array({', '.join(_AXES)}) AS at")
+    pairs = materialize(pairs.selectExpr("src", "dst", "src AS a_cell", "dst AS b_cell"))
+    found = [pairs.select("src", "dst").limit(0)]
+    while not pairs.isEmpty():
+        points = materialize(points.join(pairs.selectExpr("explode(array(a_cell, b_cell)) AS cell"), "cell", "semi"))
+        boxes = points.groupBy("cell").agg(F.expr(box))
+        judged = materialize(
+            with_radius(with_both(pairs, boxes, "box"), metres)
+            .where(f"sqrt({' + '.join(gaps)}) <= {_REACH}")
+            .withColumn("is_sure", close("a_box.sample", "b_box.sample"))
+            .selectExpr(*pairs.columns, "is_sure", f"double(a_box.size) * b_box.size <= {_FEW_PAIRS} AS is_few")
+        )
+        compared = with_both(judged.where("is_few AND NOT is_sure"), points, "place").where(close("a_place", "b_place"))
+        settled = judged.where("is_sure").select("src", "dst").union(compared.select("src", "dst"))
+        found.append(materialize(settled.distinct()))
+        apart = points.join(boxes, "cell").where(f"{width} > {_POINT} OR place = box.sample")
+        parted = apart.selectExpr("cell", "place", "at", part)
+        undecided = judged.where("NOT is_few").join(found[-1], ["src", "dst"], "anti")
+        finer = with_both(undecided, parted.select("cell", "part").distinct(), "part")
+        pairs = materialize(finer.selectExpr("src", "dst", "a_part AS a_cell", "b_part AS b_cell"))
+        points = parted.selectExpr("part AS cell", "place", "at")
+    return reduce(DataFrame.union, found)

@@ -1,7 +1,10 @@
 """Grid joins against comparing every point with every place."""
 
+from itertools import combinations
 from random import Random
 
+import pytest
+
 from dockflow.operators import spatial
 from dockflow.plans.stations.nearby import colocated_station_sites
 from tests.support import assert_matches_sql, haversine_km, tuples, write_tables
@@ -58,3 +61,37 @@ def test_sites_follow_chains_of_neighbours(spark, tmp_path):
 def test_a_crowd_of_stations_is_not_linked_pair_by_pair(spark):
     crowd = spark.range(900).selectExpr("id AS station_id", "id % 30 / 2e5 AS latitude", "id div 30 / 2e5 AS longitude")
     assert 899 <= spatial.neighbour_links(crowd, 50).count() <= 900 * 8
+
+
+@pytest.mark.parametrize("apart_m", [49.0, 50.2])
+def test_two_adjacent_crowds_are_not_compared_pair_by_pair(spark, monkeypatch, apart_m):
+    # Two squares of 10,000 stations each, ten metres wide, with that much space between them.
+    metre = 1 / 111_195.08
+    east = f"(id % 100 / 10 + id div 10000 * {9.9 + apart_m}) * {metre:e} AS longitude"
+    north = f"id div 100 % 100 / 10 * {metre:e} AS latitude"
+    crowds = spark.range(20_000).selectExpr("id div 10000 AS cell", north, east)
+    sizes, materialize = [], spatial.materialize
+
+    def measured(rows):
+        rows = materialize(rows)
+        sizes.append(rows.count() * ("is_few" in rows.columns))
+        return rows
+
+    monkeypatch.setattr(spatial, "materialize", measured)
+    linked = spatial.touching_cells(spark.sql("SELECT 0L AS src, 1L AS dst"), crowds, 50)
+    assert tuples(linked) == [(0, 1)] * (apart_m <= 50)
+    assert sum(sizes) * spatial._FEW_PAIRS < 0.02 * 10_000**2
+
+
+def test_crowded_cells_touch_exactly_where_some_two_stations_are_close(spark):
+    chance = Random(10)
+    centres = [(60 + chance.uniform(0, 0.0012), 179.999 + chance.uniform(0, 0.0024)) for _ in range(12)] + [(90, 0)] * 2
+    cells = [
+        [(min(y + chance.uniform(0, 2e-4), 90.0), (x + chance.uniform(0, 4e-4) + 180) % 360 - 180) for _ in range(60)]
+        for y, x in centres
+    ]
+    pairs = list(combinations(range(len(cells)), 2))
+    expected = [(a, b) for a, b in pairs if any(haversine_km(*p, *q) <= 0.05 for p in cells[a] for q in cells[b])]
+    positions = table(spark, [(cell, *place) for cell, places in enumerate(cells) for place in places], "cell")
+    assert 5 < len(expected) < 60
+    assert tuples(spatial.touching_cells(spark.createDataFrame(pairs, "src long, dst long"), positions, 50)) == expected
