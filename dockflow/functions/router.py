@@ -1,6 +1,6 @@
 """The requests that the road router understands, and the JSON it answers with."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockflow.functions import ColumnOrName, as_column
@@ -12,6 +12,12 @@ REQUEST_FORMS = {
     "single_leg": ("/route/v1/driving/", "?overview=false"),
 }
 
+_TOTALS = "distance: variant, duration: variant"
+_RESULTS = f"array<struct<{_TOTALS}, legs: array<struct<{_TOTALS}>>>>"
+# The parts of an answer that are ever read.
+_ANSWER = f"code: variant, trips: {_RESULTS}, routes: {_RESULTS}, waypoints: array<struct<waypoint_index: variant>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def waypoints(*positions: ColumnOrName) -> Column:
     """``lon,lat`` texts, or arrays of them, as one waypoint list."""
@@ -23,23 +29,22 @@ def route_request(kind: str, waypoint_list: ColumnOrName, base_url: str = "") ->
     return F.concat(F.lit(base_url.rstrip("/") + path), waypoint_list, F.lit(options))
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """JSON may repeat a key, the last value counting. Spark's variant parser agrees only under this setting."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def json_object(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one complete JSON object, otherwise null.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
     element of an array, and finding the marker in second place, shows that nothing followed. The marker is a
     hash of the text, so the text cannot bring its own.
+
+    JSON may repeat a key, the last value counting, but the variant parser refuses that unless the whole session is told
+    otherwise. So a text that it refuses is tried again for just the parts of a router's answer.
     """
     text = as_column(text)
     marker = F.hex(F.xxhash64(text))
-    listed = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
-    wrapped = F.when(text.rlike(r"^\s*\{"), F.try_parse_json(listed))
-    complete = F.filter(F.array(wrapped), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == marker)
+    listed = F.concat(F.lit("["), text, F.lit(',{"code":"'), marker, F.lit('"}]'))
+    in_parts = F.to_variant_object(F.from_json(listed, f"array<struct<{_ANSWER}>>", _STRICT_JSON))
+    wrapped = F.when(text.rlike(r"^\s*\{"), F.coalesce(F.try_parse_json(listed), in_parts))
+    complete = F.filter(F.array(wrapped), lambda parsed: F.try_variant_get(parsed, "$[1].code", "string") == marker)
     return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
 
 
