@@ -3,7 +3,7 @@
 from dockflow.plans.demand import exports, flow, rides, stock
 from dockflow.plans.intake import files, lookups, quality, upkeep
 from dockflow.plans.network import graphs
-from dockflow.plans.planning import forecasts, groupings, rebalancing, weekly_run
+from dockflow.plans.planning import forecasts, groupings, period_run, rebalancing, weekly_run
 from dockflow.plans.popularity import counts, reports
 from dockflow.plans.routing import roads, router, stop_reports, tours, vans
 from dockflow.plans.stations import dictionary, nearby
@@ -70,6 +70,7 @@ TOPICS = {
     ),
     "Routing": (
         router.hourly_route_requests,
+        router.request_stop_folder,
         router.hotspot_tour_requests,
         router.path_route_requests,
         router.pending_pair_requests,
@@ -112,6 +113,7 @@ TOPICS = {
         rebalancing.optimise_stop_schedule,
         rebalancing.end_to_end_rebalancing_plan,
         weekly_run.weekly_planning_run,
+        period_run.period_demand_run,
     ),
     "Streams": (
         live_rides.stream_trip_intake,

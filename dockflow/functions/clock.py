@@ -51,7 +51,7 @@ def in_days(time: ColumnOrName, first: date, days: int) -> Column:
 
 def in_week(time: ColumnOrName, week: int, iso_year: int | None = None) -> Column:
     """True in that ISO week of ``iso_year``, or of any year."""
-    _check_range("week", week, 1, 53)
+    check_range("week", week, 1, 53)
     if iso_year is None:
         return F.weekofyear(time) == week
     return in_days(time, date.fromisocalendar(iso_year, week, 1), 7)
@@ -59,12 +59,12 @@ def in_week(time: ColumnOrName, week: int, iso_year: int | None = None) -> Colum
 
 def on_day(time: ColumnOrName, day: int, month: int | None = None, year: int | None = None) -> Column:
     """True on that day of the month. A month or year that is left out matches any."""
-    _check_range("day", day, 1, 31)
+    check_range("day", day, 1, 31)
     if month is not None and year is not None:
         return in_days(time, date(year, month, day), 1)
     matches = F.dayofmonth(time) == day
     if month is not None:
-        _check_range("month", month, 1, 12)
+        check_range("month", month, 1, 12)
         matches &= F.month(time) == month
     if year is not None:
         matches &= F.year(time) == year
@@ -73,10 +73,10 @@ def on_day(time: ColumnOrName, day: int, month: int | None = None, year: int | N
 
 def in_hour(time: ColumnOrName, hour: int) -> Column:
     """True in that hour of any day."""
-    _check_range("hour", hour, 0, 23)
+    check_range("hour", hour, 0, 23)
     return F.hour(time) == hour
 
 
-def _check_range(name: str, value: int, low: int, high: int) -> None:
+def check_range(name: str, value: int, low: int, high: int) -> None:
     if not isinstance(value, int) or not low <= value <= high:
         raise ValueError(f"{name} must be a whole number from {low} to {high}, not {value!r}")

@@ -1,7 +1,7 @@
 """The text documents handed to the optimisation models and to the van crews.
 
 A document holds one value or line for each station of a city, or each hour of a shift. It is built from
-counts, so its size doesn't grow with the number of rides. ``items`` is the number of those stations or hours.
+counts, so its size doesn't grow with the number of rides.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from dockflow.defaults import HOURLY_WAGE
 from dockflow.functions.coordinates import coordinate_text
 from dockflow.operators import CITY_WEEK, SCHEDULE
 from dockflow.operators.flow import ACTIVITY_ORDER, flow_flags
-from dockflow.operators.ranking import ordered_vectors
+from dockflow.operators.ordered_text import Block, OrderedText
 from dockflow.operators.shifts import shift_totals
 
 # The blocks that each model reads, in order, and the column that fills each.
@@ -36,35 +36,31 @@ Total working hours: %sh
 Total pay: £%s"""
 
 
-def _block(name: str, lines: Column | str) -> Column:
-    """``name: [``, then one line or an array of lines, each ending in a newline, then ``]``."""
-    return F.concat(F.lit(f"{name}: ["), F.concat_ws("\n", lines), F.lit("\n]"))
+def _named_blocks(*blocks: tuple[str, str, str]) -> list[Block]:
+    """From each name, column and separator: ``name: [``, the values, a newline and ``]``, each on a new line."""
+    return [
+        Block(column, "\n" * (place > 0) + f"{name}: [", separator, "\n]")
+        for place, (name, column, separator) in enumerate(blocks)
+    ]
 
 
 def _line(array: str) -> Column:
     return F.expr(f"array_join(CAST({array} AS array<string>), ' ')")
 
 
-def station_flow_documents(flows: DataFrame, by: Sequence[str] = CITY_WEEK) -> DataFrame:
+def station_flow_documents(flows: DataFrame, by: Sequence[str] = CITY_WEEK) -> OrderedText:
     """The city-division model's input: five aligned vectors, quietest station first."""
     texts = {f"{axis}_text": coordinate_text(axis) for axis in ("latitude", "longitude")}
-    vectors = ordered_vectors(flow_flags(flows).withColumns(texts), by, ACTIVITY_ORDER, list(_FLOW_BLOCKS.values()))
-    blocks = (_block(name, _line(column)) for name, column in _FLOW_BLOCKS.items())
-    return vectors.select(
-        *by,
-        F.expr("bigint(size(station_id)) AS stations"),
-        F.expr("bigint(size(array_distinct(station_id))) AS items"),
-        F.concat_ws("\n", *blocks).alias("document"),
-    )
+    blocks = _named_blocks(*((name, column, " ") for name, column in _FLOW_BLOCKS.items()))
+    return OrderedText(flow_flags(flows).withColumns(texts), by, ACTIVITY_ORDER, blocks)
 
 
-def region_demand_documents(profiles: DataFrame, by: Sequence[str] = CITY_WEEK) -> DataFrame:
+def region_demand_documents(profiles: DataFrame, by: Sequence[str] = CITY_WEEK) -> OrderedText:
     """The rebalancing model's input for each region: hourly ``net_add`` and ``ini_bikes``, by station id."""
-    lines = profiles.withColumns({name: _line(name) for name in ("net_add", "ini_bikes")})
-    vectors = ordered_vectors(lines, [*by, "region"], ["station_id"], ["net_add", "ini_bikes", "station_id"])
-    blocks = _block("net_add", "net_add"), _block("ini_bikes", "ini_bikes"), _block("station_id", _line("station_id"))
-    sizes = (F.expr(f"bigint(size(station_id)) AS {name}") for name in ("stations", "items"))
-    return vectors.select(*by, "region", *sizes, F.concat_ws("\n", *blocks).alias("document"))
+    matrices = ("net_add", "ini_bikes")
+    lines = profiles.withColumns({name: _line(name) for name in matrices})
+    blocks = _named_blocks(*((name, name, "\n") for name in matrices), ("station_id", "station_id", " "))
+    return OrderedText(lines, [*by, "region"], ["station_id"], blocks)
 
 
 def report_lines() -> Column:
@@ -79,8 +75,8 @@ def route_report(pay: Column) -> Column:
     return F.format_string(_ROUTE_REPORT, F.concat_ws("\n", "lines"), "region", *totals, pay)
 
 
-def route_report_documents(routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str] = SCHEDULE) -> DataFrame:
+def route_report_documents(routes: DataFrame, wage: float = HOURLY_WAGE, by: Sequence[str] = SCHEDULE) -> OrderedText:
     """A report for each shift: a line an hour, then the totals. Tabs and line breaks in names become spaces."""
     on_one_line = routes.withColumn("itinerary", F.translate("itinerary", "\t\r\n", "   "))
     shifts = on_one_line.groupBy(*by).agg(report_lines(), *shift_totals(wage))
-    return shifts.select(*by, F.col("working_hours").alias("items"), route_report(F.col("pay")).alias("document"))
+    return OrderedText.whole(shifts.select(*by, "working_hours", route_report(F.col("pay")).alias("document")), by)

@@ -9,6 +9,7 @@ from dockflow.defaults import COORDINATE_DIGITS
 from dockflow.functions import all_present, clock
 from dockflow.functions.coordinates import coordinate_pair, round_coordinate
 from dockflow.functions.geodesy import ellipsoid_km, sphere_km
+from dockflow.operators.periods import Period
 from dockflow.operators.ranking import first_per_group
 
 # The time column of each side of a ride.
@@ -67,19 +68,12 @@ def with_week(trips: DataFrame) -> DataFrame:
 
 def filter_week(rows: DataFrame, week: int | None, iso_year: int | None = None, time: str = "started_at") -> DataFrame:
     """Rides that start in an ISO week, or other rows whose ``time`` lies in it; all if no week is given."""
-    if week is None and iso_year is not None:
-        raise ValueError("a year needs a week")
-    return rows if week is None else rows.where(clock.in_week(time, week, iso_year))
+    return Period(week, iso_year).select(rows, time)
 
 
 def filter_day(trips: DataFrame, day: int | None, month: int | None = None, year: int | None = None) -> DataFrame:
     """Rides that start on a day of the month; all rides if no day is given."""
-    return trips if day is None else trips.where(clock.on_day("started_at", day, month, year))
-
-
-def filter_period(trips: DataFrame, week: int | None, iso_year: int | None, day: int | None) -> DataFrame:
-    """Rides that start in an ISO week and on a day of the month, as far as those are given."""
-    return filter_day(filter_week(trips, week, iso_year), day)
+    return Period(None, year, day, month).select(trips)
 
 
 def filter_hour(trips: DataFrame, hour: int, side: str) -> DataFrame:

@@ -1,11 +1,16 @@
-"""The input documents of the city-division model and the rebalancing model."""
+"""The input documents of the city-division model and the rebalancing model.
+
+The files are streamed from sorted rows, whatever their length. Only the result that a job returns has each document
+as one value, and that is built only if it is used.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import documents
 from dockflow.operators.flow import station_flow
+from dockflow.operators.ordered_text import OrderedText
 from dockflow.plans.demand.flow import regional_net_flow, weekly_trips
-from dockflow.runtime import materialize, output_folder
+from dockflow.runtime import output_folder
 from dockflow.sources.documents import DocumentSet
 from dockflow.sources.sinks import Scope
 from dockflow.sources.tables import Data
@@ -14,13 +19,13 @@ STATION_FLOW = DocumentSet("station_flow", ("week_start", "city_id"))
 REGIONAL_DEMAND = DocumentSet("regional_demand", ("week_start", "city_id", "region"))
 
 
-def station_flow_documents(spark: SparkSession, data: Data, week: int | None, year: int | None) -> DataFrame:
+def station_flow_documents(spark: SparkSession, data: Data, week: int | None, year: int | None) -> OrderedText:
     return documents.station_flow_documents(station_flow(weekly_trips(spark, data, week, year)))
 
 
 def regional_demand_documents(
     spark: SparkSession, data: Data, week: int | None, year: int | None, region: int | None
-) -> DataFrame:
+) -> OrderedText:
     return documents.region_demand_documents(regional_net_flow(spark, data, week, year, region))
 
 
@@ -31,9 +36,9 @@ def station_flow_export(
 
     Documents go to ``station_flow/week_start=DATE/city_id=ID``. Running one week replaces only that week.
     """
-    rows = materialize(station_flow_documents(spark, data, week, year))
-    STATION_FLOW.replace(rows, output_folder(spark, output), Scope(week, year))
-    return rows.drop("items")
+    texts = station_flow_documents(spark, data, week, year).stored()
+    STATION_FLOW.replace(texts, output_folder(spark, output), Scope(week, year))
+    return texts.assembled("stations")
 
 
 def regional_demand_export(
@@ -49,6 +54,6 @@ def regional_demand_export(
     Documents go to ``regional_demand/week_start=DATE/city_id=ID/region=N``. Running one week or region
     replaces only that week or region.
     """
-    rows = materialize(regional_demand_documents(spark, data, week, year, region))
-    REGIONAL_DEMAND.replace(rows, output_folder(spark, output), Scope(week, year, {"region": region}))
-    return rows.drop("items")
+    texts = regional_demand_documents(spark, data, week, year, region).stored()
+    REGIONAL_DEMAND.replace(texts, output_folder(spark, output), Scope(week, year, {"region": region}))
+    return texts.assembled("stations")

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.defaults import OPENING_BIKES
 from dockflow.operators import CITY_WEEK, flow, regions
+from dockflow.operators.periods import Period
 from dockflow.operators.popularity import od_counts
-from dockflow.operators.trips import filter_week, with_week
-from dockflow.sources.tables import Data, load, load_all
+from dockflow.operators.trips import with_week
+from dockflow.sources.tables import Data, load, load_all, load_period
 
 
 def weekly_trips(spark: SparkSession, data: Data, week: int | None = None, year: int | None = None) -> DataFrame:
     """The rides of one ISO week, or of all weeks, with their ``week_start``."""
-    return with_week(filter_week(load(spark, data, "trips"), week, year))
+    return with_week(load_period(spark, data, "trips", Period(week, year)))
 
 
 def hourly_net_flow(spark: SparkSession, data: Data, week: int | None = None, year: int | None = None) -> DataFrame:

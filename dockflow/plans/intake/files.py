@@ -61,7 +61,7 @@ def ingest_trip_folder(
     new = materialize(source.files().select("*", *labels).join(seen, "file", "left_anti"))
     if not new.isEmpty():
         waiting = materialize(first_per_group(new, ["file_id"], ["file"]).join(seen, "file_id", "left_anti"))
-        lines = source.lines(waiting, trip_files.parse_header, source.modified_since(waiting))
+        lines = source.lines(waiting, trip_files.parse_header)
         checked = _keep_checked(trip_files.check_ride_lines(lines))
         repeated = _rejected_files(new.join(waiting, "file", "left_anti"), "duplicate_file_id")
         with store.update("ride files", str(folder)):

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +11,13 @@ from pyspark.sql import functions as F
 from dockflow.defaults import FUEL_PRICE
 from dockflow.functions.clock import in_week
 from dockflow.operators.documents import route_report_documents
+from dockflow.operators.ordered_text import OrderedText
+from dockflow.operators.periods import Period
 from dockflow.operators.regions import NO_REGION
 from dockflow.operators.shifts import check_fuel_price
 from dockflow.plans.demand import exports
 from dockflow.plans.routing import vans
-from dockflow.runtime import materialize, output_folder, run_together
+from dockflow.runtime import output_folder, run_together
 from dockflow.sources import filesystem
 from dockflow.sources.documents import DocumentSet
 from dockflow.sources.sinks import Scope
@@ -52,14 +53,9 @@ class _Options:
 
     def __post_init__(self) -> None:
         check_fuel_price(self.fuel_price)
-        if not all(isinstance(number, int | None) for number in (self.week, self.year, self.region)):
-            raise ValueError("week, year and region must be whole numbers")
-        if self.week is not None and not 1 <= self.week <= 53:
-            raise ValueError(f"the week must be from 1 to 53, not {self.week}")
-        if self.year is not None:
-            if self.week is None:
-                raise ValueError("a year needs a week")
-            date.fromisocalendar(self.year, self.week, 1)
+        Period(self.week, self.year)
+        if not isinstance(self.region, int | None):
+            raise ValueError("the region must be a whole number")
 
     def one_region(self, documents: DocumentSet) -> bool:
         return self.region is not None and "region" in documents.keys
@@ -103,7 +99,7 @@ def _run_job(
     record = Store(spark, f"{folder}/record/{job}")
     version = json.dumps({**asdict(options), **{table: fingerprints[table] for table in tables}})
     if not record.has_applied(job, version):
-        written = materialize(_documents(spark, data, job, options))
+        written = _documents(spark, data, job, options).stored()
         documents.replace(written, folder, Scope(options.week, options.year, {"region": options.region}))
         with record.update(job, version):
             earlier = record.read(LISTING).where(~options.covers(documents))
@@ -118,7 +114,7 @@ def _checked_fingerprint(spark: SparkSession, data: Data, table: str) -> str:
     return f"{path} {filesystem.fingerprint(spark, path)}"
 
 
-def _documents(spark: SparkSession, data: Data, job: str, options: _Options) -> DataFrame:
+def _documents(spark: SparkSession, data: Data, job: str, options: _Options) -> OrderedText:
     if job == "station_flow":
         return exports.station_flow_documents(spark, data, options.week, options.year)
     if job == "regional_demand":
@@ -126,6 +122,8 @@ def _documents(spark: SparkSession, data: Data, job: str, options: _Options) ->
     return route_report_documents(vans.answered_hours(spark, data, **asdict(options)))
 
 
-def _listed(written: DataFrame, job: str, documents: DocumentSet, folder: str) -> DataFrame:
+def _listed(written: OrderedText, job: str, documents: DocumentSet, folder: str) -> DataFrame:
     region = "region" if "region" in documents.keys else F.lit(NO_REGION)
-    return written.select(F.lit(job), "city_id", documents.keys[0], region, "items", documents.location(folder))
+    items = F.max("working_hours") if job == "van_routes" else F.count_distinct("station_id")
+    counted = written.rows.groupBy(*written.by).agg(items.alias("items"))
+    return counted.select(F.lit(job), "city_id", documents.keys[0], region, "items", documents.location(folder))

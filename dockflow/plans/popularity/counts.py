@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.defaults import HOTSPOTS
 from dockflow.operators import CITY_WEEK, popularity, sketches
-from dockflow.operators.trips import STATION_IDS, filter_period
+from dockflow.operators.periods import Period
+from dockflow.operators.trips import STATION_IDS
 from dockflow.plans.demand.flow import weekly_trips
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, load_period
 
 HOTSPOT_LIST = ("city_id", "side", "hour")
 
@@ -35,14 +36,16 @@ def top_hotspots(
     week: int | None = None,
     year: int | None = None,
     day: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """List each city's busiest pickup and drop-off places in each hour of the day.
 
     A place is a station id with one spelling and one rounded position. ``position`` counts from 0, and ties go to
-    the smaller id. The rides can be narrowed to an ISO week or a day of the month, and the lists to one hour.
+    the smaller id. The rides can be narrowed to an ISO week or a day, and the lists to one hour.
+    A day is that of every month unless ``month`` is given.
     """
     place = ("station_id", "station_name", "coordinates")
-    counts = popularity.hour_hotspots(filter_period(load(spark, data, "trips"), week, year, day), hour=hour)
+    counts = popularity.hour_hotspots(load_period(spark, data, "trips", Period(week, year, day, month)), hour=hour)
     top = popularity.top_hotspots(counts, HOTSPOT_LIST, place, k)
     return top.select(*HOTSPOT_LIST, "position", *place, "trips")
 

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.defaults import DETOUR_FACTOR, VAN_SPEED_KMH
 from dockflow.operators import CITY_WEEK, costs, drive_times
 from dockflow.operators.pairs import directed_pairs, self_pairs
+from dockflow.operators.periods import Period
 from dockflow.operators.popularity import od_counts, path_counts
 from dockflow.operators.stations import station_entries
 from dockflow.operators.stops import filter_slot
-from dockflow.operators.trips import filter_day, round_coordinates
-from dockflow.plans.demand.flow import weekly_trips
+from dockflow.operators.trips import round_coordinates, with_week
 from dockflow.runtime import materialize
 from dockflow.sources.sinks import RunOutput, Scope
-from dockflow.sources.tables import Data, load, load_all
+from dockflow.sources.tables import Data, load, load_all, load_period
 
 
 def path_distances(
@@ -22,15 +22,18 @@ def path_distances(
     week: int | None = None,
     year: int | None = None,
     day: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """Give each path ridden in a week its number of rides and its road distance, and write them with their keys.
 
-    ``day`` counts only the rides that start on that day of the month. Tables go under ``day=N``, or ``day=all``,
-    and then the week, so that a narrowed run replaces only its own.
+    ``day`` counts only the rides that start on that day, of ``month`` or of any. Tables go under ``day=N``,
+    ``day=MONTH-N`` or ``day=all``, and then the week, so that a narrowed run replaces only its own.
     """
-    paths = path_counts(round_coordinates(filter_day(weekly_trips(spark, data, week, year), day)), CITY_WEEK)
+    trips = with_week(load_period(spark, data, "trips", Period(week, year, day, month)))
+    paths = path_counts(round_coordinates(trips), CITY_WEEK)
     distances = materialize(costs.with_road_distance(paths, load(spark, data, "road_legs")))
-    run = RunOutput.at(spark, output).narrowed(Scope(week, year, {"day": day or "all"}), "day", "week_start")
+    scope = Scope(week, year, {"day": f"{month}-{day}" if month else day or "all"}, day, month)
+    run = RunOutput.at(spark, output).narrowed(scope, "day", "week_start")
     run.csv("path_distances", distances)
     return distances
 

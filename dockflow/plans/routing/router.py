@@ -1,28 +1,32 @@
 """Requests for an outside road router, and what its saved answers say. Nothing here calls the router."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.defaults import HOTSPOTS
+from dockflow.defaults import HOTSPOTS, SINGLE_CITY_ID
 from dockflow.functions.coordinates import coordinate_pair
 from dockflow.functions.router import route_request, waypoints
 from dockflow.operators import CITY, SCHEDULE_HOUR, answers
 from dockflow.operators.flow import station_flow
 from dockflow.operators.pairs import station_pairs
+from dockflow.operators.periods import ALL_TIME, Period
 from dockflow.operators.popularity import count_trips, top_hotspots
 from dockflow.operators.stations import station_entries, station_names, usable_positions
 from dockflow.operators.stops import filter_slot, locate_stops, waypoint_lists
-from dockflow.operators.trips import COORDINATES, SIDES, filter_period, having, round_coordinates, timed_ends
+from dockflow.operators.trips import COORDINATES, SIDES, having, round_coordinates, timed_ends
 from dockflow.plans.popularity.counts import HOTSPOT_LIST
 from dockflow.runtime import materialize, use_all_cores
 from dockflow.sources.router_files import read_router_files
 from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load, load_all
+from dockflow.sources.stop_files import read_stops
+from dockflow.sources.tables import Data, load, load_all, load_period
 
 
-def load_responses(spark: SparkSession, data: Data) -> DataFrame:
+def load_responses(spark: SparkSession, data: Data, period: Period = ALL_TIME) -> DataFrame:
     """The saved responses, spread over the cores because parsing them costs far more than reading them."""
-    return use_all_cores(load(spark, data, "router_responses"), "response_id")
+    return use_all_cores(load_period(spark, data, "router_responses", period, "plan_date"), "response_id")
 
 
 def _publish(name: str, requests: DataFrame, output: str | None, **options: int | None) -> DataFrame:
@@ -43,6 +47,26 @@ def hourly_route_requests(spark: SparkSession, data: Data, output: str | None =
     return _publish("hourly_requests", requests, output)
 
 
+def request_stop_folder(
+    spark: SparkSession,
+    data: Data,
+    folder: str,
+    output: str | None = None,
+    base_url: str = "",
+    city_id: int = SINGLE_CITY_ID,
+    region: int | None = None,
+    plan_date: date | None = None,
+) -> DataFrame:
+    """Write the router's request for every hour of one ``station_id,t`` file, or of a folder with one for each shift.
+
+    Labels such as ``region=2`` in a path name the schedule. The arguments stand in for missing ones, and the date is
+    otherwise today. A bad line stops the job before anything is written, so no route is asked for with a stop missing.
+    """
+    tables = {name: load(spark, data, name) for name in ("stations", "cities")}
+    van_stops = read_stops(spark, folder, region, plan_date or date.today(), city_id)
+    return hourly_route_requests(spark, {**tables, "van_stops": van_stops}, output, base_url)
+
+
 def hotspot_tour_requests(
     spark: SparkSession,
     data: Data,
@@ -53,6 +77,7 @@ def hotspot_tour_requests(
     week: int | None = None,
     year: int | None = None,
     day: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """Write a closed-tour request through the busiest stations of each city, side and hour, busiest first.
 
@@ -60,13 +85,13 @@ def hotspot_tour_requests(
     rides never place, or only at 0,0, makes way for the next. The rides can be narrowed to an ISO week or a day of
     the month, and the requests to one hour.
     """
-    trips, station = filter_period(load(spark, data, "trips"), week, year, day), [*CITY, "station_id"]
+    trips, station = load_period(spark, data, "trips", Period(week, year, day, month)), [*CITY, "station_id"]
     counts = count_trips(timed_ends(trips, hour), [*HOTSPOT_LIST, "station_id"])
     top = top_hotspots(counts.join(usable_positions(station_flow(trips, CITY)), station), HOTSPOT_LIST, k=k)
     stops = top.withColumn("coordinates", coordinate_pair("longitude", "latitude"))
     lists = waypoint_lists(stops, load(spark, data, "cities"), HOTSPOT_LIST, ["position"])
     requests = lists.withColumn("request", route_request("closed_tour", "waypoints", base_url))
-    return _publish("hotspot_requests", requests, output, year=year, week=week, day=day, hour=hour)
+    return _publish("hotspot_requests", requests, output, year=year, week=week, month=month, day=day, hour=hour)
 
 
 def path_route_requests(
@@ -77,18 +102,19 @@ def path_route_requests(
     week: int | None = None,
     year: int | None = None,
     day: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """Write one single-leg request for each distinct pair of positions ridden, so that none is asked twice.
 
     Positions are rounded to five decimals. The two directions are different requests, and ``trips`` says how many
     rides wait on each. The rides can be narrowed to an ISO week or a day of the month.
     """
-    trips = filter_period(load(spark, data, "trips"), week, year, day)
+    trips = load_period(spark, data, "trips", Period(week, year, day, month))
     paths = count_trips(round_coordinates(having(trips, *COORDINATES)), COORDINATES)
     ends = (coordinate_pair(f"{side}_station_longitude", f"{side}_station_latitude") for side in SIDES)
     request = route_request("single_leg", waypoints(*ends), base_url)
     requests = paths.select(request.alias("request"), "trips")
-    return _publish("path_requests", requests, output, year=year, week=week, day=day)
+    return _publish("path_requests", requests, output, year=year, week=week, month=month, day=day)
 
 
 def pending_pair_requests(spark: SparkSession, data: Data, output: str | None = None, base_url: str = "") -> DataFrame:

@@ -10,6 +10,7 @@ from dockflow.defaults import FUEL_PRICE, HOURLY_WAGE, SINGLE_CITY_ID
 from dockflow.operators import SCHEDULE, routes, shifts
 from dockflow.operators.costs import drivable_legs
 from dockflow.operators.documents import report_lines, route_report
+from dockflow.operators.ordered_text import OrderedText
 from dockflow.operators.stations import station_names
 from dockflow.operators.stops import check_stops
 from dockflow.plans.intake.files import QUARANTINE, check_stop_folder
@@ -58,7 +59,7 @@ def report_stop_folder(
     with store.update("reported schedules", str(folder)):
         run_together(
             spark,
-            partial(DRIVER_REPORTS.write, texts, store.root),
+            partial(DRIVER_REPORTS.write, OrderedText.whole(texts, keys), store.root),
             partial(store.replace_matching, REPORTED_FILES, file_ids, reports),
             partial(store.replace_matching, QUARANTINE, file_ids, rejected.union(unknown.select(*rejected.columns))),
         )

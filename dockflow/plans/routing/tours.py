@@ -8,13 +8,14 @@ from dockflow.defaults import HOTSPOTS
 from dockflow.operators import CITY, pairs, routes, stations
 from dockflow.operators.costs import drivable_legs, two_way_roads
 from dockflow.operators.groups import all_groups_fit
+from dockflow.operators.periods import Period
 from dockflow.operators.popularity import count_trips, top_hotspots
-from dockflow.operators.trips import filter_period, timed_ends
+from dockflow.operators.trips import timed_ends
 from dockflow.plans.popularity.counts import HOTSPOT_LIST
 from dockflow.plans.stations.dictionary import write_dictionary
 from dockflow.runtime import materialize, run_together
 from dockflow.sources.sinks import RunOutput
-from dockflow.sources.tables import Data, load_all
+from dockflow.sources.tables import Data, load_all, load_period
 
 _PAIR = ("city_id", "pair_id")
 _TOUR = (*_PAIR, "a_id", "b_id", "km", "minutes", "a_position", "b_position")
@@ -71,12 +72,15 @@ def hotspot_tours(
     week: int | None = None,
     year: int | None = None,
     day: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """Plan the quickest tour through each hour's busiest pickup stations, and through its drop-off stations.
 
-    The rides that count can be narrowed to an ISO week or a day of the month, and the tours to one hour.
+    The rides that count can be narrowed to an ISO week or a day, and the tours to one hour. A day is that of every
+    month unless ``month`` is given.
     """
-    trips, cities, road_legs = load_all(spark, data, "trips", "cities", "road_legs")
-    counts = count_trips(timed_ends(filter_period(trips, week, year, day), hour), [*HOTSPOT_LIST, "station_id"])
+    cities, road_legs = load_all(spark, data, "cities", "road_legs")
+    trips = load_period(spark, data, "trips", Period(week, year, day, month))
+    counts = count_trips(timed_ends(trips, hour), [*HOTSPOT_LIST, "station_id"])
     tours = routes.closed_tours(top_hotspots(counts, HOTSPOT_LIST, k=k).join(cities, "city_id"), HOTSPOT_LIST)
     return routes.plan_routes(tours, drivable_legs(road_legs), HOTSPOT_LIST).drop("is_exact")

@@ -9,15 +9,15 @@ from dockflow.operators import SCHEDULE, SCHEDULE_HOUR, routes, shifts, stops
 from dockflow.operators.answers import answered_routes, hourly_answers
 from dockflow.operators.costs import drivable_legs
 from dockflow.operators.documents import route_report_documents
+from dockflow.operators.periods import Period
 from dockflow.operators.regions import filter_region
 from dockflow.operators.stations import station_entries, station_names
-from dockflow.operators.trips import filter_week
 from dockflow.plans.demand.flow import hourly_net_flow, weekly_trips
 from dockflow.plans.routing.router import load_responses
 from dockflow.runtime import materialize, run_together
 from dockflow.sources.documents import DocumentSet
 from dockflow.sources.sinks import RunOutput, Scope
-from dockflow.sources.tables import Data, load, load_all
+from dockflow.sources.tables import Data, load, load_all, load_period
 
 ROUTE_REPORTS = DocumentSet("van_routes", ("plan_date", "city_id", "region"))
 
@@ -51,8 +51,8 @@ def hourly_van_routes(
     their station names, each shift's totals, and the stops that were set aside with the reason. A run for one week
     or region has tables of its own.
     """
-    van_stops, stations, cities, road_legs = load_all(spark, data, "van_stops", "stations", "cities", "road_legs")
-    chosen = filter_region(filter_week(van_stops, week, year, "plan_date"), region)
+    stations, cities, road_legs = load_all(spark, data, "stations", "cities", "road_legs")
+    chosen = filter_region(load_period(spark, data, "van_stops", Period(week, year), "plan_date"), region)
     checked = materialize(stops.check_stops(chosen, stations, cities))
     planned = routes.plan_routes(routes.open_routes(checked.where("reason IS NULL")), drivable_legs(road_legs))
     priced = materialize(shifts.price_routes(planned, fuel_price).drop("distance_m", "duration_s"))
@@ -79,13 +79,11 @@ def answered_hours(
     spark: SparkSession, data: Data, fuel_price: float, week: int | None, year: int | None, region: int | None
 ) -> DataFrame:
     """Each scheduled hour with the costs and itinerary of the router's answer, null if it has none."""
-
-    def chosen(rows: DataFrame) -> DataFrame:
-        return filter_region(filter_week(rows, week, year, "plan_date"), region)
-
-    van_stops, stations = load_all(spark, data, "van_stops", "stations")
-    hours = stops.stops_per_hour(stops.known_stops(chosen(van_stops), stations))
-    answers = answered_routes(hourly_answers(chosen(load_responses(spark, data))), station_names(stations))
+    period, stations = Period(week, year), load(spark, data, "stations")
+    van_stops = filter_region(load_period(spark, data, "van_stops", period, "plan_date"), region)
+    responses = filter_region(load_responses(spark, data, period), region)
+    hours = stops.stops_per_hour(stops.known_stops(van_stops, stations))
+    answers = answered_routes(hourly_answers(responses), station_names(stations))
     report = _priced(hours, answers, fuel_price)
     return report.select(*SCHEDULE_HOUR, "stops", "km", "minutes", "fuel_cost", "itinerary")
 

@@ -65,14 +65,14 @@ def broadcast_if_few(rows: DataFrame, limit: int = _BROADCAST_ROWS) -> DataFrame
     return rows.hint("broadcast") if rows.count() <= limit else rows
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Hash ``rows`` over a fixed number of tasks.
 
     Adaptive execution sizes tasks by bytes, and would give a single task to rows that are small but
     costly to process, such as routing problems or documents that each become a file.
     """
     spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, at_least)
     if not _on_one_machine(spark):
         # A cluster may not have all its executors yet.
         tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))

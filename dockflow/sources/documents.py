@@ -1,16 +1,21 @@
 """Text documents that are each a file of their own, because that is how the optimiser and the crews take them."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.operators.ordered_text import Block, OrderedText
 from dockflow.runtime import materialize, spread
 from dockflow.sources import filesystem
+from dockflow.sources.listing import TaskFolder
 from dockflow.sources.sinks import Scope, partition_writer
 
 FILE_NAME = "document.txt"
@@ -18,35 +23,41 @@ FILE_NAME = "document.txt"
 
 @dataclass(frozen=True)
 class DocumentSet:
-    """Documents that are each the one file in ``FOLDER/NAME/key=value/...``."""
+    """Documents that are each the one file in ``FOLDER/NAME/key=value/...``.
+
+    The tasks write and publish them. On a file system that only Spark's own writer reaches, each document is put
+    together in memory instead, and Spark's commit moves them into place one after another.
+    """
 
     name: str
     keys: tuple[str, ...]
 
-    def replace(self, documents: DataFrame, folder: str, scope: Scope) -> None:
+    def replace(self, documents: OrderedText, folder: str, scope: Scope) -> None:
         """Write the documents of a run, whose first key is their period. They may be computed more than once.
 
         An earlier document in the run's ``scope`` that has no successor is left blank, so that nobody plans from
         stale figures. Only the periods in the scope are looked into.
         """
-        spark, path, keys = documents.sparkSession, f"{folder}/{self.name}", list(self.keys)
-        texts = documents.select(*keys, "document")
-        if periods := list(scope.partitions(spark, path, keys[:1])):
-            earlier = spark.read.schema(texts.schema).option("basePath", path).text(periods, wholetext=True)
+        spark, path, keys = documents.rows.sparkSession, f"{folder}/{self.name}", list(self.keys)
+        periods = list(scope.partitions(spark, path, keys[:1]))
+        self.write(documents, folder)
+        if periods:
+            found = self._written_under(spark, path, periods)
             for key, value in scope.values.items():
                 if key in keys and value is not None:
-                    earlier = earlier.where(F.col(key) == value)
-            stale = earlier.select(*keys).join(texts, keys, "left_anti")
-            texts = texts.unionByName(materialize(stale.withColumn("document", F.lit(""))))
-        self.write(texts, folder)
-
-    def write(self, texts: DataFrame, folder: str) -> None:
-        """Write rows of keys and ``document``, leaving all other documents as they are."""
+                    found = found.where(F.col(key) == str(value))
+            current = documents.rows.selectExpr(*(f"string({key})" for key in keys)).distinct()
+            stale = materialize(found.join(current, keys, "left_anti").withColumn("document", F.lit("")))
+            if stale.count():
+                self.write(OrderedText.whole(stale, keys), folder)
+
+    def write(self, documents: OrderedText, folder: str) -> None:
+        """Write these documents, leaving all others as they are."""
         path = f"{folder}/{self.name}"
-        if filesystem.mounted_uri(texts.sparkSession, path):
-            name = F.concat_ws("/", *self._key_folders(), F.lit(FILE_NAME))
-            write_files(texts.select(name.alias("name"), F.concat("document", F.lit("\n")).alias("text")), path)
+        if filesystem.task_uri(documents.rows.sparkSession, path):
+            stream_files(documents, F.concat_ws("/", *self._key_folders(), F.lit(FILE_NAME)), path, ending="\n")
         else:
+            texts = documents.assembled("rows").select(*self.keys, "document")
             partition_writer(spread(texts, *self.keys), self.keys).text(path)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -62,35 +73,71 @@ class DocumentSet:
     def _key_folders(self) -> list[Column]:
         return [F.expr(f"concat('{key}=', {key})") for key in self.keys]
 
+    def _written_under(self, spark: SparkSession, path: str, periods: list[str]) -> DataFrame:
+        """The keys, as text, of the documents in those folders that aren't blank. No document is opened."""
+        if root := TaskFolder.at(spark, path):
+            files = root.files(spark, [period.removeprefix(path) for period in periods])
+        else:
+            scan = spark.read.load(periods, "binaryFile", recursiveFileLookup=True)
+            files = scan.selectExpr("path AS name", "length AS size")
+        keys = (F.regexp_extract("name", f".*/{key}=([^/]*)/", 1).alias(key) for key in self.keys)
+        return files.where("size > 1").select(*keys)
+
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Have the tasks write each ``text`` to the file ``name`` under a folder that all machines mount.
+    """Have the tasks write each ``text`` to the file ``name`` under a folder, as ``stream_files`` does."""
+    stream_files(OrderedText.whole(files, ["name"], "text"), F.col("name"), folder)
+
+
+def stream_files(documents: OrderedText, name: Column, folder: str, ending: str = "") -> None:
+    """Have the tasks write each document, and then ``ending``, to the file ``name`` under a folder that they can open.
 
-    Spark's own commit moves partitions into place one after another, which takes far longer than the job when
-    each is one small file. Here every task renames its own finished files, so a file is never seen half
-    written, and a task that is repeated just writes the same text again. A task that can't see a marker
-    which the application has just put in the folder is on a disk of its own, and fails instead of writing there.
+    A document's pieces are sorted by Spark, which spills to disk, and pass through to the file a batch at a time, so
+    its length doesn't matter. Spark's own commit moves partitions into place one after another, which takes far longer
+    than the job when each is one small file. Here every task renames its own finished files, so a file is never seen
+    half written, and a task that is repeated just writes the same text again. A task that can't see a marker which the
+    application has just put in the folder is on a disk of its own, and fails instead of writing there.
     """
-    folder_uri, marker = filesystem.mounted_uri(files.sparkSession, folder), f"_writing-{uuid.uuid4().hex}"
+    spark, blocks, marker = documents.rows.sparkSession, documents.blocks, f"_writing-{uuid.uuid4().hex}"
+    target = TaskFolder(filesystem.task_uri(spark, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = pyarrow.fs.FileSystem.from_uri(folder_uri)
+        storage, root = target.open()
         if not storage.get_file_info(f"{root}/{marker}").is_file:
             raise OSError(f"{root} is not the same folder on every machine")
-        for batch in batches:
-            for file in batch.to_pylist():
-                path = f"{root}/{file['name']}"
-                parent = path.rpartition("/")[0]
-                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-                storage.create_dir(parent)
-                with storage.open_output_stream(draft) as stream:
-                    stream.write(file["text"].encode())
-                storage.move(draft, path)
-            yield batch.select(["name"])
-
-    filesystem.create_text(files.sparkSession, f"{folder}/{marker}", "")
+        for file, runs in groupby(_runs(batches, blocks), itemgetter(0)):
+            parent = f"{root}/{file}".rpartition("/")[0]
+            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+            storage.create_dir(parent)
+            with storage.open_output_stream(draft) as stream:
+                stream.writelines(text.encode() for text in _framed(runs, blocks, ending))
+            storage.move(draft, f"{root}/{file}")
+        yield from ()
+
+    pieces = spread(documents.pieces(), *documents.by).sortWithinPartitions(*documents.by, "block", *documents.order)
+    written = pieces.select(name.alias("file"), "block", "piece").mapInArrow(write, "file string")
+    filesystem.create_text(spark, f"{folder}/{marker}", "")
     try:
-        spread(files, "name").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+        written.write.format("noop").mode("append").save()
     finally:
-        mount, own_marker = filesystem.locate(files.sparkSession, f"{folder}/{marker}")
-        mount.delete(own_marker, False)
+        files, own_marker = filesystem.locate(spark, f"{folder}/{marker}")
+        files.delete(own_marker, False)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], blocks: Sequence[Block]) -> Iterator[tuple[str, int, str]]:
+    """The file, block and joined text of each run of pieces that lie together in one batch."""
+    separators = pa.array([block.separator for block in blocks])
+    for file, block, piece in (batch.columns for batch in batches):
+        changes = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(block[1:], block[:-1]))
+        starts = np.flatnonzero(np.append(True, changes))
+        runs = pa.ListArray.from_arrays(np.append(starts, len(piece)), piece)
+        texts = pc.binary_join(runs, separators.take(block.take(starts)).cast(piece.type))
+        yield from zip(file.take(starts).to_pylist(), block.take(starts).to_pylist(), texts.to_pylist())
+
+
+def _framed(runs: Iterator[tuple[str, int, str]], blocks: Sequence[Block], ending: str) -> Iterator[str]:
+    for number, own in groupby(runs, itemgetter(1)):
+        for place, (_, _, text) in enumerate(own):
+            yield (blocks[number].separator if place else blocks[number].opening) + text
+        yield blocks[number].closing
+    yield ending

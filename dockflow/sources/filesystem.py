@@ -4,8 +4,13 @@ import uuid
 from contextlib import closing
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that Arrow can open too, with Arrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
@@ -27,11 +32,33 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
-def mounted_uri(spark: SparkSession, path: str) -> str | None:
-    """The path's URI if it lies on a file system that the machines mount, such as NFS; otherwise None."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark's listings spell it."""
     files, location = locate(spark, path)
     uri = files.makeQualified(location).toUri()
-    return f"file://{quote(uri.getPath())}" if uri.getScheme() == "file" else None
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
+
+
+def task_uri(spark: SparkSession, path: str) -> str | None:
+    """The URI under which tasks can open a path through Arrow, whether or not it exists yet.
+
+    That covers mounted disks, HDFS, the common object stores and Hadoop's mount tables over them. It is None if Arrow
+    lacks the client library or the credentials to see what Spark sees there.
+    """
+    files, location = locate(spark, path)
+    existing, rest = files.makeQualified(location), ""
+    while not files.exists(existing):
+        existing, rest = existing.getParent(), f"/{existing.getName()}{rest}"
+    real = files.resolvePath(existing).toUri()
+    if real.getScheme() not in _ARROW_SCHEMES:
+        return None
+    uri = f"{_ARROW_SCHEMES[real.getScheme()]}://{real.getRawAuthority() or ''}{quote(real.getPath())}"
+    try:
+        storage, root = pyarrow.fs.FileSystem.from_uri(uri)
+        is_seen = storage.get_file_info(root).type != pyarrow.fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return None
+    return uri.removesuffix("/") + quote(rest) if is_seen else None
 
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -11,10 +11,10 @@ def read_router_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``response_id`` is the number with which the file's name ends, or else a hash of its path.
     """
-    folder = TextFolder(spark, path, whole_files=True)
+    folder = TextFolder(spark, path)
     number = F.regexp_extract("file", r"(\d+)(?:\.\w+)?\z", 1).try_cast("bigint")
     return (
         folder.files()
         .join(folder.texts(), "file_key", "left")
-        .select(F.coalesce(number, "file_key").alias("response_id"), "file", F.col("value").alias("body"))
+        .select(F.coalesce(number, "file_key").alias("response_id"), "file", F.col("text").alias("body"))
     )

@@ -7,12 +7,13 @@ were written, so a rerun replaces its own week, period or run date and a failed
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.operators.periods import Period
 from dockflow.runtime import output_folder
 from dockflow.sources import filesystem
 
@@ -22,24 +23,27 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_DATES_OF_A_WEEK = ("week_start", "plan_date")
+# The partition keys that are dates, with the number of days from there that a partition is chosen by.
+_DAYS_OF_KEY = {"week_start": 7, "plan_date": 1, "period_start": 1}
 
 
 @dataclass(frozen=True)
 class Scope:
     """The part of an output that a run was asked for, and replaces even where it finds no rows.
 
-    That is an ISO week, of one year or of any, and values of other partition keys. None stands for all.
+    That is a week or a day as ``Period`` takes them, and values of other partition keys. None stands for all.
     """
 
     week: int | None = None
     year: int | None = None
     values: Mapping[str, object] = field(default_factory=dict)
+    day: int | None = None
+    month: int | None = None
 
     def covers(self, key: str, value: str) -> bool:
-        if key in _DATES_OF_A_WEEK:
-            year, week, _ = date.fromisoformat(value).isocalendar()
-            return self.week in (None, week) and self.year in (None, year)
+        if key in _DAYS_OF_KEY and self.values.get(key) is None:
+            period, first = Period(self.week, self.year, self.day, self.month), date.fromisoformat(value)
+            return any(period.holds(first + timedelta(n)) for n in range(_DAYS_OF_KEY[key]))
         return self.values.get(key) is None or str(self.values[key]) == value
 
     def partitions(self, spark: SparkSession, path: str, keys: Sequence[str]) -> dict[str, dict[str, str]]:
@@ -97,6 +101,12 @@ def replacing(spark: SparkSession, path: str, keys: Sequence[str], scope: Scope,
         partition_writer(lines, keys).text(path)
 
 
+def replace_csv(rows: DataFrame, path: str, keys: Sequence[str], scope: Scope, order: Sequence[str] = ()) -> None:
+    """Write headed CSV by ``keys`` in the place of all that ``scope`` covers."""
+    with replacing(rows.sparkSession, path, keys, scope, ",".join(rows.drop(*keys).columns)):
+        write_csv(rows, path, keys, order)
+
+
 @dataclass(frozen=True)
 class RunOutput:
     """The result tables of one run, each under ``FOLDER/NAME/run_date=DATE``. Earlier dates are kept."""

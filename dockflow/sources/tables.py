@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from dockflow.defaults import SINGLE_CITY_ID
 from dockflow.functions.fields import parse_as
+from dockflow.operators.periods import ALL_TIME, Period
 from dockflow.runtime import run_together
 from dockflow.sources import filesystem
+from dockflow.sources.footers import outline_times
+from dockflow.sources.listing import TaskFolder
 from dockflow.sources.schemas import DELIVERY_COLUMNS, TABLES, ddl
 
 # A folder holding NAME.parquet or NAME.csv for each table, or each table's path or rows by name.
@@ -43,6 +46,12 @@ def table_path(spark: SparkSession, data: Data, table: str) -> str:
     raise InputError(f"input {table} not found; tried: {', '.join(candidates) or 'no path was given'}")
 
 
+def parquet_path(spark: SparkSession, data: Data, table: str) -> str | None:
+    """The path of an input, unless it is CSV or a DataFrame."""
+    path = None if _given_as_rows(data, table) else table_path(spark, data, table)
+    return None if path is None or path.endswith(".csv") else path
+
+
 def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """Read one input with its declared types, refusing it if it is missing or lacks a column."""
     if _given_as_rows(data, table):
@@ -53,6 +62,17 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return _conform(spark.read.parquet(path), table, path)
 
 
+def load_period(spark: SparkSession, data: Data, table: str, period: Period, time: str = "started_at") -> DataFrame:
+    """The rows of an input whose ``time`` lies in the period. Only Parquet files that may hold some are opened."""
+    rows, years = load(spark, data, table), range(0)
+    if period != ALL_TIME and (path := parquet_path(spark, data, table)):
+        if not (folder := TaskFolder.at(spark, path)):
+            return period.select(rows, time)
+        outline = outline_times(spark, folder, time, period)
+        rows, years = rows.where(outline.worth_opening), outline.years
+    return period.select(rows, time, years)
+
+
 def load_if_given(spark: SparkSession, data: Data, table: str) -> DataFrame | None:
     """Read an input that a job can do without. A path that was named must still exist."""
     if isinstance(data, Mapping):

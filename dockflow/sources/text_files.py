@@ -1,16 +1,30 @@
 """Delivered text files as numbered lines, from a folder or from a table that holds their texts."""
 
-from collections.abc import Callable
-
+import codecs
+import io
+import math
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockflow.runtime import broadcast_if_few, materialize
+from dockflow.runtime import broadcast_if_few, materialize, spread
 from dockflow.sources import filesystem
+from dockflow.sources.listing import TaskFolder
 from dockflow.sources.tables import InputError
 
 HeaderParser = Callable[[Column], Column]
 
+BLOCK_BYTES = 64 * 2**20
+_CHUNK_BYTES = 4 * 2**20
+# A file with one of these endings is compressed, so one task reads all of it.
+_COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
+
 
 def lines_of_texts(files: DataFrame, parse_header: HeaderParser) -> DataFrame:
     """Each line of each ``csv_text`` with its ``line_no`` from 1 and its file's ``header``. Needs no shuffle."""
@@ -31,50 +45,31 @@ def path_label(name: str, data_type: str, default: object = None) -> Column:
 
 
 class TextFolder:
-    """The files under a path, listed once."""
+    """The files under a path. The executors list them, once, and open only those that are asked for."""
 
-    def __init__(self, spark: SparkSession, path: str, whole_files: bool = False):
+    def __init__(self, spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES):
         if not filesystem.exists(spark, str(path)):
             raise InputError(f"no files at {path}")
-        self._spark, self._path = spark, str(path)
-        self._scan = spark.read.text(str(path), wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
+        folder = TaskFolder.at(spark, str(path))
+        self._reader = _TaskReader(spark, str(path), folder, block_bytes) if folder else _SparkReader(spark, str(path))
+        self._files = self._reader.listing().select("*", _file_key("file"))
 
     def files(self) -> DataFrame:
-        """The path of every file as ``file``, and its ``file_key``. A scan skips empty files; this doesn't."""
-        # The listing that Spark holds for the scan goes straight to the executors, without passing through Python.
-        jvm = self._spark._jvm
-        paths = jvm.scala.Predef.genericWrapArray(self._scan._jdf.inputFiles()).toSeq()
-        listing = self._spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-        return materialize(DataFrame(listing.toDF(), self._spark).toDF("file")).select("file", _file_key("file"))
-
-    def modified_since(self, files: DataFrame) -> Column:
-        """A condition that ``files`` meet, and by which a scan skips all older files without opening them."""
-        listing = self._spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
-        times = listing.select(_file_key("_metadata.file_path"), F.unix_micros("modificationTime").alias("modified"))
-        oldest = times.join(files, "file_key", "semi").agg(F.min("modified")).first()[0]
-        return F.col("modified") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+        """The path of every file, empty or not, as ``file``, and its ``file_key``."""
+        return self._files.select("file", "file_key")
 
     def texts(self) -> DataFrame:
-        modified = F.col("_metadata.file_modification_time").alias("modified")
-        return self._scan.select(_file_key("_metadata.file_path"), "_metadata.file_block_start", modified, "value")
+        """``file_key`` and the whole ``text`` of each file that isn't empty."""
+        return self._reader.texts(self._files)
 
-    def lines(self, files: DataFrame, parse_header: HeaderParser, only: Column | str = "true") -> DataFrame:
-        """Each line with its ``line_no`` from 1, its file's ``header`` and its file's columns in ``files``.
+    def lines(self, files: DataFrame, parse_header: HeaderParser) -> DataFrame:
+        """Each line of ``files`` with its ``line_no`` from 1, its file's ``header`` and its file's columns.
 
         A large file is read in blocks by many tasks. Each numbers its own lines, and a table of one row a
-        block supplies the number of lines before it and the header. Files that don't meet ``only``, a condition
-        from ``modified_since``, aren't opened.
+        block supplies the number of lines before it and the header.
         """
-        rows = materialize(
-            self.texts()
-            .where(only)
-            .selectExpr(
-                "file_key",
-                "file_block_start AS block",
-                "monotonically_increasing_id() AS serial",
-                r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-            )
-        )
+        bare = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+        rows = materialize(self._reader.lines(self._files.join(files, "file_key", "semi")).withColumn("line", bare))
         in_file = Window.partitionBy("file_key").orderBy("block")
         blocks = (
             rows.groupBy("file_key", "block")
@@ -88,6 +83,96 @@ class TextFolder:
         return numbered.selectExpr(*files.columns, "header", "int(serial + shift) AS line_no", "line")
 
 
+class _TaskReader:
+    """Lists and reads on the executors."""
+
+    def __init__(self, spark: SparkSession, path: str, folder: TaskFolder, block_bytes: int):
+        self._spark, self._path, self._folder, self._block_bytes = spark, path, folder, block_bytes
+
+    def listing(self) -> DataFrame:
+        root = F.lit(filesystem.full_uri(self._spark, self._path))
+        return self._folder.files(self._spark).withColumn("file", F.concat(root, "name"))
+
+    def texts(self, files: DataFrame) -> DataFrame:
+        folder = self._folder
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = folder.open()
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                with storage.open_input_stream(root + unquote(file["name"])) as stream:
+                    yield pa.record_batch({"file_key": [file["file_key"]], "text": [stream.read()]})
+
+        whole = self._dealt(files.where("size > 0").selectExpr("file_key", "name", "0L AS block"), files)
+        return whole.mapInArrow(read, "file_key long, text binary").selectExpr("file_key", "string(text)")
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """file_key, block, serial and line. A line belongs to the block in which it starts."""
+        folder, step = self._folder, self._block_bytes
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = folder.open()
+            for file_key, name, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+                serial = 0
+                for lines in _block_lines(storage, root + unquote(name), start, end or math.inf):
+                    keys = np.full(len(lines), file_key), np.full(len(lines), start), np.arange(len(lines)) + serial
+                    yield pa.record_batch([*keys, lines], ["file_key", "block", "serial", "line"])
+                    serial += len(lines)
+
+        last = F.when(F.col("name").rlike(_COMPRESSED), 0).otherwise(F.col("size") - 1)
+        blocks = files.where("size > 0").withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+        end = F.when(F.col("block") + step <= last, F.col("block") + step).alias("end")
+        found = self._dealt(blocks.select("file_key", "name", "block", end), files)
+        columns = "file_key long, block long, serial long, line binary"
+        return found.mapInArrow(read, columns).withColumn("line", F.col("line").cast("string"))
+
+    def _dealt(self, blocks: DataFrame, files: DataFrame) -> DataFrame:
+        total = files.agg(F.sum("size")).first()[0] or 0
+        return spread(blocks, "file_key", "block", at_least=total // BLOCK_BYTES)
+
+
+class _SparkReader:
+    """For patterns, and file systems that Arrow can't open. Spark's own scan keeps its listing on the driver."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def listing(self) -> DataFrame:
+        scan = self._spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
+        # A scan has no row for an empty file.
+        every = self._spark.createDataFrame(zip(scan.inputFiles()), "file string")
+        times = scan.select(_file_key("_metadata.file_path"), F.col("modificationTime").alias("modified"))
+        return materialize(every.select("file", _file_key("file")).join(times, "file_key", "left").drop("file_key"))
+
+    def texts(self, files: DataFrame) -> DataFrame:
+        return self._scan(files, wholetext=True).selectExpr("file_key", "value AS text")
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        numbered = ("file_block_start AS block", "monotonically_increasing_id() AS serial", "value AS line")
+        return self._scan(files, wholetext=False).selectExpr("file_key", *numbered)
+
+    def _scan(self, files: DataFrame, wholetext: bool) -> DataFrame:
+        """Files that are older than all of ``files`` aren't opened."""
+        oldest = files.agg(F.min(F.unix_micros("modified"))).first()[0]
+        scan = self._spark.read.text(self._path, wholetext=wholetext, lineSep="\n", recursiveFileLookup=True)
+        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+        return scan.where(recent).select(_file_key("_metadata.file_path"), "_metadata.file_block_start", "value")
+
+
+def _block_lines(storage: pyarrow.fs.FileSystem, path: str, start: int, end: float) -> Iterator[pa.Array]:
+    """The lines that start from byte ``start`` up to ``end``, a few megabytes at a time."""
+    with storage.open_input_file(path) if start else storage.open_input_stream(path) as raw:
+        if start:
+            raw.seek(start - 1)
+        stream = io.BufferedReader(raw)
+        position = start and start - 1 + len(stream.readline())
+        while position < end and (chunk := stream.read(min(_CHUNK_BYTES, end - position))):
+            chunk += b"" if chunk.endswith(b"\n") else stream.readline()
+            text = chunk if position else chunk.removeprefix(codecs.BOM_UTF8)
+            position += len(chunk)
+            if text:
+                yield pc.split_pattern(pa.array([text.removesuffix(b"\n")]), b"\n").values
+
+
 def _file_key(path: str) -> Column:
     """A short stand-in for a path. Spark spells a local one with one slash in scans and with three in listings."""
     return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_key")

@@ -1,10 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from dockflow.operators.groups import GROUP_LIMIT_SETTING
 from dockflow.session import build_session
+from dockflow.sources import filesystem
 from dockflow.sources.schemas import TABLES
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -61,3 +63,18 @@ def limit_groups(spark):
     """Lower the rows that a task may hold, so that small inputs take the path meant for very large groups."""
     yield lambda rows: spark.conf.set(GROUP_LIMIT_SETTING, str(rows))
     spark.conf.unset(GROUP_LIMIT_SETTING)
+
+
+@pytest.fixture(params=["tasks", "spark"])
+def either_file_access(request, monkeypatch):
+    """Once with tasks opening files themselves, and once as on a file system that only Spark reaches."""
+    if request.param == "spark":
+        monkeypatch.setattr(filesystem, "task_uri", lambda spark, path: None)
+
+
+@pytest.fixture
+def mount_table(spark, tmp_path):
+    """A Hadoop URI, not a local path, behind which ``tmp_path`` lies."""
+    name = f"table{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./plans", tmp_path.as_uri())
+    return f"viewfs://{name}/plans"

@@ -55,6 +55,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(records(rows.select(*columns) if columns else rows))
 
 
+def rows_read(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles hand on when it is run."""
+    plan = rows.select("*")._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    scans = plan.collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def _run(data: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data).glob("*.parquet"):

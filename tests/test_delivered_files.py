@@ -1,6 +1,7 @@
 """Loading ride exports, schedules, lookups and router answers. The damaged files are made up for the tests."""
 
 import csv
+import gzip
 import json
 import os
 import re
@@ -9,10 +10,11 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 
 from dockflow.plans.demand.flow import hourly_net_flow
 from dockflow.plans.intake import files, lookups
-from dockflow.plans.routing.router import parse_router_folder
+from dockflow.plans.routing.router import parse_router_folder, request_stop_folder
 from dockflow.sources import tables
 from dockflow.sources.schemas import RIDE_COLUMNS
 from dockflow.sources.stop_files import read_stops
@@ -57,6 +59,7 @@ def test_ride_files_load_as_the_csv_module_reads_them(spark, larger_sample, tmp_
     assert_same_rows(records(files.ingest_trip_folder(spark, deliver(tmp_path, texts))), expected)
 
 
+@pytest.mark.usefixtures("either_file_access")
 def test_bad_ride_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
     lines = [HEADER, RIDE, "", RIDE + ",x", RIDE[:-4] + '"-3.2', RIDE.replace("11-30", "11-31"), HEADER, ',,"",,,,,,,']
     folder = deliver(
@@ -106,23 +109,55 @@ def test_a_second_file_with_the_same_id_is_quarantined_once(spark, tmp_path):
     assert [(file[-5:], reason) for file, reason in rejected] == [(f"{n}.csv", "duplicate_file_id") for n in "bc"]
 
 
+@pytest.mark.usefixtures("either_file_access")
 def test_files_older_than_all_that_wait_are_not_opened(spark, tmp_path):
     # The old file only pretends to be compressed, so opening it would fail.
     deliver(tmp_path, {"old.csv.gz": "plain", "new.csv": "a"})
     os.utime(tmp_path / "old.csv.gz", (0, 86400))
     folder = TextFolder(spark, str(tmp_path))
     waiting = folder.files().where("file LIKE '%new.csv'")
-    assert tuples(folder.lines(waiting, lambda header: header, folder.modified_since(waiting)), "line") == [("a",)]
+    assert tuples(folder.lines(waiting, lambda header: header), "line") == [("a",)]
 
 
+@pytest.mark.usefixtures("either_file_access")
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    folder = TextFolder(session, deliver(tmp_path, {"a.csv": "\r\n".join(map(str, range(1, 1001)))}))
+    folder = TextFolder(session, deliver(tmp_path, {"a.csv": "\r\n".join(map(str, range(1, 1001)))}), block_bytes=500)
     lines = folder.lines(folder.files(), lambda header: header)
     assert tuples(lines, "line_no", "line", "header") == [(n, str(n), "1") for n in range(1, 1001)]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 3, 1000])
+def test_every_line_belongs_to_one_block_wherever_blocks_end(spark, tmp_path, block_bytes):
+    text = "\ufeffé,a\r\n\n\na longer line\nb\n\nlast"
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    folder = TextFolder(spark, deliver(tmp_path, {"open.csv": text, "ended.csv": text + "\n"}), block_bytes)
+    expected = enumerate(["é,a", "", "", "a longer line", "b", "", "last"], 1)
+    assert tuples(folder.lines(folder.files(), lambda header: header), "line_no", "line") == sorted([*expected] * 3)
+
+
+def test_executors_list_a_deep_tree_as_spark_would(spark, tmp_path, mount_table):
+    names = [f"{n % 7}/city_id={n}/{n % 3}/a b#[é]%20.csv" for n in range(300)] + ["top.csv", "_kept=1/x"]
+    hidden = ["_SUCCESS", ".a.crc", "_temporary/a.csv", "0/.git/a", "b._COPYING_"]
+    deliver(tmp_path, dict.fromkeys(names + hidden, ""))
+    listed = tuples(TextFolder(spark, str(tmp_path)).files(), "file")
+    assert len(listed) == len(names) == TextFolder(spark, mount_table).files().count()
+    assert listed == sorted(zip(spark.read.text(str(tmp_path), recursiveFileLookup=True).inputFiles()))
+
+
+def test_no_scan_of_the_delivered_files_is_planned(spark, tmp_path, monkeypatch):
+    for reader in ("text", "load"):
+        monkeypatch.delattr(DataFrameReader, reader)
+    folder = deliver(tmp_path, {"file_id=1.csv": f"{HEADER}\n{RIDE}"})
+    assert tuples(files.ingest_trip_folder(spark, folder), "file_id") == [(1,)]
+
+
+def test_a_pattern_names_files_too(spark, tmp_path):
+    folder = TextFolder(spark, deliver(tmp_path, {"a.csv": "a", "b.txt": "b"}) + "/*.csv")
+    assert tuples(folder.texts(), "text") == [("a",)]
+
+
 def test_the_audit_describes_each_file(spark, larger_sample, tmp_path):
     extra = ["\n", "\ufeff", f'"b",{HEADER},a,b\n"x\n"x\r\n\n \n']
     delivered = table_rows(larger_sample, "trip_files") + [{"file_id": -n, "csv_text": t} for n, t in enumerate(extra)]
@@ -174,6 +209,17 @@ def test_one_schedule_file_can_be_read_directly(spark, tmp_path):
         read_stops(spark, tmp_path / "bad.csv", 3, day)
 
 
+def test_a_bare_schedule_file_becomes_router_requests(spark, tmp_path):
+    stations = [{"station_id": n, "coordinates": f"{n}.0,5.0", "station_name": "Quay"} for n in (7, 9)]
+    cities = [{"city_id": 1, "depot_latitude": 2.0, "depot_longitude": 1.0}]
+    data = write_tables(tmp_path / "data", stations=stations, cities=cities)
+    folder = deliver(tmp_path / "in", {"region=2.csv": "station_id,t\n9,11\n7,12\n7,11\n"})
+    assert tuples(request_stop_folder(spark, data, folder), "region", "t", "waypoints") == [
+        (2, 11, "1.0,2.0;9.0,5.0;7.0,5.0"),
+        (2, 12, "1.0,2.0;7.0,5.0"),
+    ]
+
+
 def test_a_plain_export_of_one_city_serves_as_the_trips_table(spark, tmp_path):
     folder = deliver(tmp_path, {"trips.csv": f"duration,{HEADER}\n1200,{RIDE}\n"})
     assert tuples(hourly_net_flow(spark, folder), "city_id", "station_id", "hour") == [(1, 1, 23), (1, 2, 0)]
@@ -219,6 +265,7 @@ def test_blank_legs_are_quarantined_and_the_rest_stored(spark, odd, tmp_path):
     assert tuples(stored) == tuples(legs.where("status != 'blank'"), *stored.columns)
 
 
+@pytest.mark.usefixtures("either_file_access")
 def test_router_answers_are_read_from_json_files(spark, tmp_path):
     answer = {"code": "Ok", "trips": [{"distance": 5, "duration": 1.5}], "waypoints": [{"waypoint_index": 0}, {}]}
     texts = {"1.json": json.dumps(answer, indent=4), "2.json": json.dumps(answer)[:-1], "answer-3.json": ""}
@@ -233,3 +280,14 @@ def test_text_after_an_answer_spoils_it_but_a_repeated_extra_key_does_not(spark,
     folder = deliver(tmp_path, {"1.json": good + '},"end"] junk', "2.json": good + ', "note": 2}'})
     parsed = parse_router_folder(spark.newSession(), folder)
     assert tuples(parsed, "response_id", "status") == [(1, "invalid"), (2, "ok")]
+
+
+def test_the_last_of_a_repeated_key_counts_and_the_session_is_left_as_it_was(spark, tmp_path):
+    body = '{"code": "No", "code": "Ok", "trips": [{"distance": 1, "distance": 5, "duration": 2}], "waypoints": []}'
+    bodies = [body, body + "}", body.replace('"duration": 2', '"duration": "2"'), body.replace('"Ok"', "'Ok'")]
+    session = spark.newSession()
+    settings = session.conf.getAll
+    parsed = parse_router_folder(session, deliver(tmp_path, {f"{n}.json": text for n, text in enumerate(bodies)}))
+    expected = [(0, "ok", 5.0), (1, "invalid", None), (2, "no_route", None), (3, "invalid", None)]
+    assert tuples(parsed, "response_id", "status", "distance_m") == expected
+    assert session.conf.getAll == settings

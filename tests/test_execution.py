@@ -1,10 +1,16 @@
 """The shape of the plans, and where intermediate results go."""
 
+import importlib
+import pkgutil
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+import dockflow
 from dockflow import runtime
 from dockflow.catalog import JOBS
 from dockflow.operators.groups import WHOLE_GROUP_SETTING
@@ -92,3 +98,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
         runtime.shared_folder(cluster)
+
+
+def test_every_helper_can_travel_to_an_executor_that_lacks_the_package(tmp_path):
+    names = (found.name for found in pkgutil.walk_packages(dockflow.__path__, "dockflow."))
+    modules = [importlib.import_module(name) for name in names if not name.endswith("__main__")]
+    helpers = [value for module in modules for value in vars(module).values() if callable(value)]
+    script = "import pickle, sys; sys.modules['dockflow'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(helpers), cwd=tmp_path, check=True)

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from dockflow.operators.groups import GROUP_LIMIT_SETTING
+from dockflow.operators.groups import GROUP_LIMIT_SETTING, WHOLE_GROUP_SETTING
+from dockflow.operators.ordered_text import OrderedText
 from dockflow.plans.demand import exports
 from dockflow.plans.planning.weekly_run import weekly_planning_run
 from dockflow.plans.popularity import reports
@@ -14,7 +15,7 @@ from dockflow.plans.routing import roads, router, vans
 from dockflow.plans.sql import sql_file
 from dockflow.sources import filesystem
 from dockflow.sources.documents import write_files
-from dockflow.sources.sinks import RunOutput, write_csv
+from dockflow.sources.sinks import RunOutput, Scope, write_csv
 from dockflow.sources.tables import InputError
 from tests.support import at, data_files, records, sql_rows, stop_at, text_under, tuples, write_tables
 
@@ -24,11 +25,8 @@ def ride(started, station):
     return {"city_id": 1, "started_at": at(started), **ends}
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_rerunning_a_week_replaces_that_week_only(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(filesystem, "mounted_uri", lambda spark, path: None)
-
+@pytest.mark.usefixtures("either_file_access")
+def test_rerunning_a_week_replaces_that_week_only(spark, tmp_path):
     def export(name, regions, **options):
         assignments = [{"station_id": station, "region": region} for station, region in regions.items()]
         trips = [ride(day, station) for day in ("2021-01-04", "2021-01-11") for station in regions]
@@ -59,12 +57,47 @@ def test_a_week_that_has_lost_its_rides_loses_its_documents(spark, tmp_path):
 
 
 def test_tasks_refuse_a_folder_that_is_not_shared(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(filesystem, "mounted_uri", lambda spark, path: f"file://{tmp_path}/disk_of_an_executor")
+    monkeypatch.setattr(filesystem, "task_uri", lambda spark, path: f"file://{tmp_path}/disk_of_an_executor")
     with pytest.raises(Exception, match="not the same folder on every machine"):
         write_files(spark.sql("SELECT 'a.txt' AS name, 'text' AS text"), str(tmp_path / "out"))
     assert [path.name for path in tmp_path.rglob("*")] == ["out"]
 
 
+@pytest.mark.parametrize(
+    ("export", "documents"),
+    [(exports.station_flow_export, exports.STATION_FLOW), (exports.regional_demand_export, exports.REGIONAL_DEMAND)],
+)
+def test_documents_too_long_for_a_task_are_streamed_to_the_same_bytes(spark, odd, tmp_path, export, documents):
+    session = spark.newSession()
+    session.conf.set(WHOLE_GROUP_SETTING, "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    export(session, odd, str(tmp_path))
+    expected = {
+        tuple(f"{key}={row[key]}" for key in documents.keys): f"{row['document']}\n".encode()
+        for row in sql_rows(odd, sql_file(export).read_text())
+    }
+    written = {path.relative_to(tmp_path).parts[1:-1]: path.read_bytes() for path, _ in data_files(tmp_path)}
+    assert written == expected and max(text.count(b" ") for text in written.values()) > 50
+
+
+def test_tasks_publish_many_reports_behind_a_hadoop_uri(spark, tmp_path, mount_table, monkeypatch):
+    monkeypatch.delattr("dockflow.sources.documents.partition_writer")
+    keys = ("date '2021-01-04' AS plan_date", "id div 3 AS city_id", "int(id % 3) AS region")
+    for count in (1200, 1190):
+        rows = spark.range(count).selectExpr(*keys, "'£' || id AS document")
+        texts = OrderedText.whole(rows, vans.ROUTE_REPORTS.keys)
+        vans.ROUTE_REPORTS.replace(texts, f"{mount_table}/new folder", Scope(week=1))
+    written = sorted(path.read_text("utf-8") for path in (tmp_path / "new folder").rglob("*") if path.is_file())
+    assert written == ["\n"] * 10 + sorted(f"£{number}\n" for number in range(1190))
+
+
+def test_a_document_whose_rows_fail_midway_leaves_the_earlier_one_standing(spark, tmp_path):
+    write_files(spark.sql("SELECT 'a.txt' AS name, 'earlier' AS text"), str(tmp_path))
+    with pytest.raises(Exception, match="NoneType"):
+        write_files(spark.sql("SELECT 'a.txt' AS name, string(NULL) AS text"), str(tmp_path))
+    assert text_under(tmp_path) == "earlier"
+
+
 def test_a_narrowed_run_keeps_the_days_other_results(spark, tmp_path):
     def tables(name, regions, days):
         stop = {"city_id": 1, "plan_date": date(2021, 1, 4), "t": 9, "station_id": 1}
