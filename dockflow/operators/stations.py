@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.coordinates import coordinate_pair
+from dockflow.functions.coordinates import coordinate_pair, round_coordinate
 from dockflow.functions.fields import parse_finite
 from dockflow.operators import CITY
 from dockflow.operators.groups import refusing_huge_groups
@@ -15,17 +15,19 @@ from dockflow.operators.trips import docked_ends, having, round_coordinates, tim
 DICTIONARY_KEYS = ("coordinates", "station_id", "station_name")
 
 
-def departure_places(trips: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
-    """Departures per station id, name and rounded position, also where name or position is unknown."""
-    starts = round_coordinates(having(trips, "start_station_id")).selectExpr(
+def departure_places(trips: DataFrame, by: Sequence[str] = CITY, copies: str = "1") -> DataFrame:
+    """Departures per station id, name and rounded position, also where name or position is unknown.
+
+    ``copies`` is SQL for the number of rides that a row stands for.
+    """
+    starts = having(trips, "start_station_id").select(
         *by,
-        "start_station_id AS station_id",
-        "start_station_name AS station_name",
-        "start_station_latitude AS latitude",
-        "start_station_longitude AS longitude",
+        *(F.col(f"start_{name}").alias(name) for name in ("station_id", "station_name")),
+        *(round_coordinate(f"start_station_{axis}").alias(axis) for axis in ("latitude", "longitude")),
+        F.expr(f"{copies} AS copies"),
     )
     # Positions are grouped as numbers, so that only the distinct ones are printed.
-    counts = starts.groupBy(*starts.columns).agg(F.expr("count(*) AS trip_count"))
+    counts = starts.groupBy(*starts.columns[:-1]).agg(F.sum("copies").alias("trip_count"))
     return counts.withColumn("coordinates", coordinate_pair("longitude", "latitude"))
 
 

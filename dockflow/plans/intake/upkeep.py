@@ -10,13 +10,15 @@ from dockflow.functions.clock import in_days, month_start
 from dockflow.operators.answers import latest_good, responses_of_kind
 from dockflow.operators.costs import refresh_legs
 from dockflow.operators.flow import hourly_net_flow, total_flow
-from dockflow.operators.stations import DICTIONARY_KEYS, add_season, departure_places, dictionary_rows
-from dockflow.operators.trips import latest_versions, with_week
+from dockflow.operators.stations import add_season, departure_places, dictionary_rows
+from dockflow.operators.trips import having, with_week
 from dockflow.runtime import materialize, output_folder, use_all_cores
+from dockflow.sources.listing import TaskFolder
+from dockflow.sources.ride_table import BUCKET_RIDES, RideTable
 from dockflow.sources.schemas import TABLES
 from dockflow.sources.sinks import RunOutput
 from dockflow.sources.store import Store, Table
-from dockflow.sources.tables import Data, load
+from dockflow.sources.tables import Data, load, parquet_path
 
 CURRENT_RIDES = Table("current_rides", TABLES["trips"], "trunc(started_at, 'week')")
 NET_FLOW = Table(
@@ -49,24 +51,31 @@ DICTIONARY = Table(
         "change": "string",
     },
 )
-# What each season has added to the dictionary. A season without a name is a city's day.
-SEASONS = Table("seasons", {"season": "string", "month": "date", **TABLES["stations"]}, "month")
+# The delivered records that the dictionary has counted, each by its start and a digest, and how many copies of each.
+COUNTED_RECORDS = Table(
+    "counted_records", {"started_at": "timestamp_ntz", "digest": "bigint", "copies": "bigint"}, CURRENT_RIDES.period
+)
 REFRESHED_LEGS = Table("refreshed_legs", {**TABLES["road_legs"], "change": "string", "response_id": "bigint"})
 
 
-def trip_delivery_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def trip_delivery_merge(
+    spark: SparkSession, data: Data, output: str | None = None, bucket_rides: int = BUCKET_RIDES
+) -> DataFrame:
     """Merge each month's deliveries into a stored table of every ride's latest version, and return it.
 
-    The table is kept by week of the ride, and a delivery rewrites only the weeks in which it replaces a ride.
+    The table is kept by week of the ride, in buckets of about ``bucket_rides`` at most. A delivery rewrites only the
+    buckets in which it replaces a ride, and input files that an earlier run has merged are not read again.
     """
     store = Store(spark, output_folder(spark, output))
-    for source, version, delivery in _waiting_deliveries(store, CURRENT_RIDES, load(spark, data, "trips")):
+    for source, version, delivery in _waiting_deliveries(store, CURRENT_RIDES, data):
         with store.update(source, version):
-            merge_rides(store, CURRENT_RIDES, delivery)
+            RideTable(store, CURRENT_RIDES, bucket_rides).merge(delivery)
     return store.read(CURRENT_RIDES)
 
 
-def incremental_net_flow(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def incremental_net_flow(
+    spark: SparkSession, data: Data, output: str | None = None, bucket_rides: int = BUCKET_RIDES
+) -> DataFrame:
     """Keep weekly net flow current as late and corrected rides arrive, counting each ride once.
 
     A delivery adds the counts of its rides and takes back those of the versions it replaces. Other weeks stay as
@@ -77,40 +86,37 @@ def incremental_net_flow(spark: SparkSession, data: Data, output: str | None = N
         return total_flow(flows, ["city_id", "week_start", "station_id", "hour"]).where("departures + arrivals > 0")
 
     store = Store(spark, output_folder(spark, output))
-    for source, version, delivery in _waiting_deliveries(store, NET_FLOW, load(spark, data, "trips")):
+    for source, version, delivery in _waiting_deliveries(store, NET_FLOW, data):
         with store.update(source, version):
-            added, removed = map(hourly_net_flow, map(with_week, merge_rides(store, COUNTED_RIDES, delivery)))
+            changed = RideTable(store, COUNTED_RIDES, bucket_rides).merge(delivery)
+            added, removed = (hourly_net_flow(with_week(rides)) for rides in changed)
             taken_back = removed.withColumns({name: -F.col(name) for name in ("departures", "arrivals", "net_add")})
             store.combine(NET_FLOW, added.union(taken_back), total)
     return store.read(NET_FLOW)
 
 
-def merge_rides(store: Store, table: Table, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the later of each ride's stored and delivered version. Returns the rows stored and the rows they replace.
+def _waiting_deliveries(store: Store, table: Table, data: Data) -> Iterator[tuple[str, str, DataFrame]]:
+    """Each month of the input that may hold something new. When all are merged, its files are recorded as merged.
 
-    A side table has the range of ids in each week, so only weeks that may hold a delivered id are searched. Only
-    the delivered ids are ranked.
+    Files that are older than every new or changed one are skipped without being opened.
     """
-    id_ranges = Table(f"{table.name}_ids", {"week": "string", "least_id": "bigint", "greatest_id": "bigint"})
-    delivery, ranges = delivery.select(*table.columns), store.read(id_ranges)
-    searched = _weeks_that_may_hold(delivery, ranges) if store.partitions(id_ranges) else None
-    held = materialize(store.read(table, searched).join(delivery, "trip_id", "left_semi"))
-    latest = materialize(latest_versions(held.unionByName(delivery)))
-    indexed = latest if searched is not None else latest.unionByName(store.read(table))
-    widened = ranges.union(indexed.select(table.partition(), "trip_id", "trip_id")).groupBy("week")
-    bounds = F.min("least_id").alias("least_id"), F.max("greatest_id").alias("greatest_id")
-    store.replace(id_ranges, widened.agg(*bounds))
-    store.revise(table, latest, table.partitions_of(held), held.select("trip_id"))
-    return latest, held
-
-
-def _weeks_that_may_hold(delivery: DataFrame, ranges: DataFrame) -> set[str]:
-    """The calendar bounds the ranges, so they are collected and tested in one pass over the delivered ids."""
-    tests = [F.bool_or(F.col("trip_id").between(low, high)).alias(week) for week, low, high in ranges.collect()]
-    return {week for week, found in delivery.agg(*tests).first().asDict().items() if found}
-
-
-def _waiting_deliveries(store: Store, table: Table, trips: DataFrame) -> Iterator[tuple[str, str, DataFrame]]:
+    spark = store.spark
+    trips, path = load(spark, data, "trips"), parquet_path(spark, data, "trips")
+    if not (folder := path and TaskFolder.at(spark, path)):
+        yield from _waiting_months(store, table, trips)
+        return
+    merged = Table(f"{table.name}_files", {"name": "string", "size": "bigint", "modified": "bigint"})
+    listed = folder.files(spark).withColumn("name", F.concat(F.lit(folder.uri), "name"))
+    new = listed.join(store.read(merged), list(merged.columns), "anti")
+    if (oldest := new.agg(F.min("modified")).first()[0]) is not None:
+        # Some file systems tell Spark the time only to the second.
+        recent = F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(oldest // 1000))
+        yield from _waiting_months(store, table, trips.where(recent))
+        with store.update(f"{table.name} files", path):
+            store.append(merged, new)
+
+
+def _waiting_months(store: Store, table: Table, trips: DataFrame) -> Iterator[tuple[str, str, DataFrame]]:
     """The months not yet applied as they now stand, so that a month which has since grown is applied again."""
     months = trips.groupBy(month_start("received_at")).agg(_fingerprint("trip_id", "received_at"))
     for month, version in sorted(months.collect()):
@@ -129,30 +135,26 @@ def station_dictionary_upsert(
 ) -> DataFrame:
     """Add a season's departures to a stored copy of the dictionary, and return it.
 
-    What a season adds is remembered, and replaced when the season comes again, so late rides count and nothing counts
-    twice. A season is known by the name given. Without one, it stands for the days on which each of its cities has
-    departures, so two batches that share a city's day need names.
+    Every record that has been counted is remembered with its number of copies, and only further ones are added. So
+    seasons may overlap, come again or hold each other's late rides, in any order. Identical records in two batches look
+    like one batch sent twice; to count both, give each batch its own name as ``season``.
     """
     stations, store = load(spark, data, "stations"), Store(spark, output_folder(spark, output))
-    identity = {
-        "season": F.lit(season) if season else F.concat_ws(" ", "city_id", F.to_date("started_at")),
-        "month": F.lit(None).cast("date") if season else month_start("started_at"),
-    }
-    trips, by = load(spark, data, "trips").withColumns(identity), [*identity, "city_id"]
-    counts = materialize(dictionary_rows(departure_places(trips, by), by))
-    seasons, months = counts.select("season").distinct(), SEASONS.partitions_of(counts)
-    earlier = store.read(SEASONS, months).join(seasons, "season", "left_semi")
-    changes = materialize(
-        counts.unionByName(earlier.withColumn("trip_count", -F.col("trip_count")))
-        .groupBy(*DICTIONARY_KEYS)
-        .agg(F.min("city_id").alias("city_id"), F.sum("trip_count").alias("trip_count"))
-        .where("trip_count != 0")
-    )
-    if not (store.partitions(DICTIONARY) and changes.isEmpty()):
-        with store.update("seasons", season or max(months, default="")):
+    trips = having(load(spark, data, "trips"), "start_station_id", "start_station_name")
+    departure = ["city_id", *(name for name in trips.columns if name.startswith("start"))]
+    digest = F.xxhash64(F.lit(season or ""), *trips.columns).alias("digest")
+    new = materialize(trips.groupBy(*departure, digest).agg(F.expr("count(*) AS copies")))
+    if store.partitions(COUNTED_RECORDS):
+        record = F.struct("started_at", "digest")
+        earlier = store.read(COUNTED_RECORDS, COUNTED_RECORDS.partitions_of(new))
+        counted = earlier.groupBy(record.alias("record")).agg(F.sum("copies").alias("counted"))
+        further = new.join(counted, record == F.col("record"), "left")
+        new = materialize(further.withColumn("copies", F.expr("copies - ifnull(counted, 0)")).where("copies > 0"))
+    if not (store.partitions(DICTIONARY) and new.isEmpty()):
+        with store.update("seasons", season or "unnamed"):
             stored = store.read(DICTIONARY) if store.partitions(DICTIONARY) else stations
-            store.replace(DICTIONARY, add_season(stored, changes))
-            store.revise(SEASONS, counts, months, seasons)
+            store.replace(DICTIONARY, add_season(stored, dictionary_rows(departure_places(new, copies="copies"))))
+            store.append(COUNTED_RECORDS, new)
     return store.read(DICTIONARY)
 
 

@@ -11,7 +11,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,15 @@ READABLE_STATES = 20
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``period`` is SQL for a row's day, week or month, so the calendar bounds its partitions."""
+    """A stored table. ``period`` is SQL for a row's day, week or month, so the calendar bounds its partitions.
+
+    ``options`` go to the Parquet writer.
+    """
 
     name: str
     columns: dict[str, str]
     period: str = "NULL"
+    options: dict[str, str] = field(default_factory=dict)
 
     def partition(self) -> Column:
         return F.expr(f"coalesce(CAST({self.period} AS STRING), '{UNDATED}') AS period")
@@ -143,7 +147,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, partitions: Collection[str] | None) -> None:
         folder = f"{self._commits + 1:010d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table.name}/{folder}"
-        rows.write.partitionBy("period").parquet(path)
+        rows.write.options(**table.options).partitionBy("period").parquet(path)
         kept = {} if partitions is None else self._folders.get(table.name, {})
         folders = {partition: list(names) for partition, names in kept.items() if partition not in partitions}
         for name in filesystem.names_matching(self.spark, f"{path}/period=*"):

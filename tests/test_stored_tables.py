@@ -1,13 +1,16 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
 import json
+import os
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from dockflow.plans.intake import upkeep
+from dockflow.sources.ride_table import RideTable
 from dockflow.sources.store import Store, Table
-from tests.support import at, data_files, stop_at, tuples, write_tables
+from tests.support import at, data_files, rows_read, stop_at, table_rows, tuples, write_tables
 
 
 def delivery(trip_id, received, started, end_station_id):
@@ -52,6 +55,50 @@ def test_a_small_delivery_opens_only_the_weeks_that_may_hold_its_ids(spark, tmp_
     assert Store(spark, tmp_path).partitions(upkeep.CURRENT_RIDES) == {"2020-11-16", "2020-11-30", "undated"}
 
 
+def random_rides(seed, count, received):
+    """Rides of four weeks, whose ids say nothing about their time."""
+    chance = Random(seed)
+    return [delivery(chance.getrandbits(64) - 2**63, received, f"2020-11-{2 + n % 28:02}", 2) for n in range(count)]
+
+
+def test_a_small_delivery_with_random_ids_reads_and_rewrites_a_small_share(spark, tmp_path):
+    rides = random_rides(1, 12_000, "2020-11-30")
+    upkeep.trip_delivery_merge(spark, write_tables(tmp_path / "data", trips=rides), str(tmp_path), bucket_rides=250)
+    store = Store(spark, tmp_path)
+    before = set(store.paths(upkeep.CURRENT_RIDES))
+    corrected = [{**ride, "received_at": at("2020-12-05"), "end_station_id": 3} for ride in rides[:28:10]]
+    new = random_rides(2, 200, "2020-12-05")
+    data = write_tables(tmp_path / "small", trips=[*corrected, rides[100], *new])
+
+    found = RideTable(store, upkeep.CURRENT_RIDES).find(spark.read.parquet(f"{data}/trips.parquet"))
+    assert len(before) == 64 and found.count() == 4 and rows_read(found) < 0.08 * len(rides)
+    merged = upkeep.trip_delivery_merge(spark, data, str(tmp_path), bucket_rides=250)
+    assert len(before - set(Store(spark, tmp_path).paths(upkeep.CURRENT_RIDES))) == len(corrected)
+    latest = {ride["trip_id"]: ride["end_station_id"] for ride in rides + corrected + new}
+    assert tuples(merged, "trip_id", "end_station_id") == sorted(latest.items())
+
+
+def test_rides_are_found_again_after_their_week_has_doubled_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockflow.sources.ride_table._PROBED_IDS", 10)
+    first, more = random_rides(3, 56, "2020-11-30"), random_rides(4, 196, "2020-12-01")
+    moved = [delivery(ride["trip_id"], "2021-01-01", "2020-11-03", 3) for ride in first[:14] + more[:7]]
+    data = write_tables(tmp_path / "data", trips=first + more + moved)
+    merged = upkeep.trip_delivery_merge(spark, data, str(tmp_path), bucket_rides=20)
+    latest = {ride["trip_id"]: ride["started_at"] for ride in first + more + moved}
+    assert tuples(merged, "trip_id", "started_at") == sorted(latest.items())
+    assert len(Store(spark, tmp_path).partitions(upkeep.CURRENT_RIDES)) == 16
+
+
+def test_input_files_that_have_been_merged_are_not_read_again(spark, tmp_path):
+    data, old = write_tables(tmp_path / "data", "b", trips=NOVEMBER), tmp_path / "data/trips.parquet/b.parquet"
+    os.utime(old, (0, 86400))
+    merge(spark, data, tmp_path)
+    # The file is corrupted on purpose, keeping its size and time, so that reading it would fail.
+    old.write_bytes(bytes(old.stat().st_size))
+    os.utime(old, (0, 86400))
+    assert merge(spark, write_tables(tmp_path / "data", "a", trips=DECEMBER), tmp_path) == MERGED
+
+
 def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
     merge(spark, write_tables(tmp_path / "data", "first", trips=NOVEMBER[:1]), tmp_path)
     assert len(merge(spark, write_tables(tmp_path / "data", "second", trips=NOVEMBER[1:]), tmp_path)) == 2
@@ -87,6 +134,25 @@ def test_a_season_is_added_to_the_dictionary_once(spark, tmp_path):
     assert [add(season) for season in seasons] == [[(15,)], [(15,)], [(20,)], [(21,)], [(21,)]]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
+def test_seasons_that_hold_each_others_late_rides_add_up_to_one_application(spark, sample, tmp_path, order):
+    stations, trips = table_rows(sample, "stations"), table_rows(sample, "trips")
+    halves = [[ride for ride in trips if (ride["received_at"] >= at("2020-12-15")) == late] for late in (False, True)]
+    days = ({ride["started_at"].date() for ride in half if ride["started_at"]} for half in halves)
+    assert set.intersection(*days)
+    for half in order:
+        data = write_tables(tmp_path / str(half), stations=stations, trips=halves[half])
+        in_halves = upkeep.station_dictionary_upsert(spark, data, str(tmp_path))
+    assert tuples(in_halves.drop("change")) == tuples(upkeep.station_dictionary_upsert(spark, sample).drop("change"))
+
+
+def test_identical_records_count_twice_only_under_two_names(spark, tmp_path):
+    ride = {"city_id": 1, "start_station_id": 1, "start_station_name": "Quay"}
+    data = write_tables(tmp_path / "data", stations=[], trips=[ride] * 2)
+    added = (upkeep.station_dictionary_upsert(spark, data, str(tmp_path), season) for season in ("a", "a", "b"))
+    assert [tuples(dictionary, "trip_count") for dictionary in added] == [[(2,)], [(2,)], [(4,)]]
+
+
 def test_leg_answers_can_be_replayed_or_come_late(spark, tmp_path):
     def refresh(name, *answers):
         responses = [
