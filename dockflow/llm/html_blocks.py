@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -179,7 +178,6 @@ def _classified(tag: str, attributes: str) -> tuple[tuple, Role]:
     return tuple(names), Role.HIDDEN if unshown else _role(tag, tuple(names))
 
 
-@lru_cache(maxsize=4096)
 def _role(tag: str, names: tuple[tuple[str, ...], ...]) -> Role:
     if tag in _INLINE:
         # Inside a sentence only a name that says nothing else counts, so highlighted code keeps its comments.

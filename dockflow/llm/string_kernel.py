@@ -24,7 +24,7 @@ class LandmarkKernel:
     """Compares words with fixed landmark words. A word of fewer than two letters is like none."""
 
     def __init__(self, landmarks: Sequence[str]):
-        self._width = len(landmarks)
+        self._width, self._choices = len(landmarks), cache(_choices)
         self._alphabet = np.unique([0, *map(ord, "".join(landmarks))])
         self._base = _FIRST_LETTER + min(len(self._alphabet), _MAX_LETTERS)
         cells, values = [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -65,10 +65,11 @@ class LandmarkKernel:
         lengths = pc.utf8_length(words).to_numpy()
         for length in np.unique(lengths[lengths + 2 >= ORDER]).tolist():
             rows = np.flatnonzero(lengths == length)
-            marked, (heads, tails, weights) = self._symbols(words.take(rows), length), _choices(length + 2)
+            marked, (heads, tails, weights) = self._symbols(words.take(rows), length), self._choices(length + 2)
+            gaps = _gap_weights(length + 2)
             for first in range(0, len(rows), _WORDS_AT_ONCE):
                 symbols = np.ascontiguousarray(marked[first : first + _WORDS_AT_ONCE].T)
-                known, norms = np.maximum(symbols, _FOREIGN), _norms(symbols)
+                known, norms = np.maximum(symbols, _FOREIGN), _norms(symbols, gaps)
                 pairs = (known[:, None] * self._base + known).reshape(-1, len(norms))
                 leading, own_rows = pairs * self._base**2, rows[first : first + _WORDS_AT_ONCE]
                 step = 1 + _SUBSEQUENCES_AT_ONCE // len(weights)
@@ -83,23 +84,20 @@ class LandmarkKernel:
         return np.pad(letters.astype(np.int32), [(0, 0), (1, 1)], constant_values=(_START, _END))
 
 
-@cache
 def _choices(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every choice of four places: its first two and its last two as numbered pairs, and its weight."""
     a, b, c, d = np.array(list(combinations(range(length), ORDER))).T
     return a * length + b, c * length + d, DECAY ** (d - a + 1 - ORDER)
 
 
-@cache
 def _gap_weights(length: int) -> np.ndarray:
     skipped = np.subtract.outer(np.arange(length), np.arange(length)) - 1
     return np.where(skipped >= 0, DECAY**skipped, 0)
 
 
-def _norms(symbols: np.ndarray) -> np.ndarray:
+def _norms(symbols: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     """The root of each word's product with itself, by extending the common subsequences that end at each two places."""
-    matches, gaps = (symbols[:, None] == symbols).astype(float), _gap_weights(len(symbols))
-    ending = matches
+    ending = matches = (symbols[:, None] == symbols).astype(float)
     for _ in range(ORDER - 1):
         ending = matches * (gaps @ (gaps @ ending.reshape(len(gaps), -1)).reshape(ending.shape))
     return np.sqrt(ending.sum(axis=(0, 1)))

@@ -76,8 +76,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
-    It learns from at most ``sample_size`` whole texts of each class, and from at most ``sentence_limit`` toxic sentences
-    among them. The clean sentences stay on the executors, and each round fetches those of their words that the machine
+    It learns from at most ``sample_size`` whole texts of each class, and from at most ``sentence_limit`` of their toxic
+    sentences. The clean sentences stay on the executors, and each round fetches those of their words that the machine
     gets most wrong. Half of the landmarks at most are witnesses, and the others are such lookalikes.
 
     Null ids, labels and texts teach nothing. Equal texts count once, and an id or text with both labels is toxic. Ties
@@ -113,11 +113,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     empty table gives no rows.
     """
     # Each Python worker keeps its copy of a broadcast, so the margins put there serve all of that worker's tasks.
-    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+    shared = docs.sparkSession.sparkContext.broadcast({})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "margins" not in shared.value:
-            shared.value["margins"] = WordMargins(shared.value["model"])
+            shared.value["margins"] = WordMargins(model)
         for rows, sentences in in_slices(batches):
             margins = sentences.maxima(shared.value["margins"](sentences.words))
             by_sentence, scores = (1 + np.tanh(_ODDS_PER_MARGIN * margins / 2)) / 2, np.zeros(len(rows))
@@ -188,7 +188,7 @@ def _toxic_sentences(texts: DataFrame, vocabulary: DataFrame, candidates: int) -
     so its other words are explained away, however often the text is copied with small changes.
     """
     toxic_texts, clean_texts = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    telling = vocabulary.where((F.col("toxic") > 0) & (F.col("toxic") * clean_texts >= 2 * F.col("clean") * toxic_texts))
+    telling = vocabulary.where(f"toxic > 0 AND toxic * {clean_texts} >= 2 * clean * {toxic_texts}")
     ranked = telling.selectExpr("word", "toxic / (clean + 1) AS strength").orderBy(F.desc("strength"), "word")
     strongest = ranked.limit(candidates).collect()
     words, strengths = pa.array([row.word for row in strongest], pa.string()), np.array([r.strength for r in strongest])
@@ -201,7 +201,8 @@ def _toxic_sentences(texts: DataFrame, vocabulary: DataFrame, candidates: int) -
             mentions, first = np.unique(mentions, return_index=True)
             text, rank = np.divmod(mentions, candidates)
             best = text.searchsorted(text)
-            chosen = (np.arange(len(text)) - best < _WITNESSES_PER_TEXT) & (2 * strengths[rank] >= strengths[rank[best]])
+            is_strong = 2 * strengths[rank] >= strengths[rank[best]]
+            chosen = is_strong & (np.arange(len(text)) - best < _WITNESSES_PER_TEXT)
             holding = sentences.starts.searchsorted(places[first[chosen]], "right") - 1
             yield pa.record_batch({"witness": words.take(rank[chosen]), "sentence": sentences.written(holding)})
 
