@@ -17,12 +17,13 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"DFC1"
+MAGIC = b"DFC2"
 MAX_ALPHABET = 2**19
 _HEADER = "<4sIII"
 # Not a power of two, which would make all lanes compete for the same lines of the cache.
 _LANE_IDS = 500
-_COUNTED_STEPS = 128
+# Counts become coding intervals this often, and each time the old ones lose one part in eight.
+_STEPS_PER_UPDATE, _FADING = 24, 8
 _PAIR_BITS = 17
 # A range is cut into 2**32 parts: first 2**12 among the models, then 2**20 among the ids of order 0.
 _WEIGHT_BITS, _SHARE_BITS = 12, 20
@@ -89,8 +90,8 @@ class _Models:
     """What encoder and decoder both know. A *choice* is a weight set plus an order; a *symbol* is an id plus one.
 
     Symbol 0 stands for a right guess and takes the whole of its model's part. A context's slot holds a guess and,
-    in its last two bits, how far it is trusted. Counts become coding intervals whenever they have doubled, until
-    they cover a quarter of every lane, beyond which they hardly move.
+    in its last two bits, how far it is trusted. Counts become coding intervals whenever they have doubled at first,
+    and then at even steps to the end of the block. Old counts fade, so the models follow ids that change late.
     """
 
     def __init__(self, alphabet: int, lanes: int):
@@ -139,15 +140,15 @@ class _Models:
         self.contexts[_ORDER_2] = ((self.last_hash + unsigned) * np.uint32(0x9E3779B1)) >> (32 - _PAIR_BITS)
         self.contexts[_ORDER_1] = actual + 2**_PAIR_BITS
         self.last_hash = unsigned * np.uint32(0x85EBCA6B)
-        self.steps += 1
-        if self.steps <= _COUNTED_STEPS:
-            self._count(actual, choice)
+        self._count(actual, choice)
 
     def _count(self, actual: np.ndarray, choice: np.ndarray) -> None:
-        self.wins += np.bincount(choice, minlength=self.wins.size).reshape(self.wins.shape)
-        self.uncounted.append(actual)
-        if self.steps.bit_count() == 1:
-            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
+        self.steps += 1
+        self.uncounted.append((actual, choice))
+        if len(self.uncounted) >= min(self.steps / 2, _STEPS_PER_UPDATE):
+            ids, choices = map(np.concatenate, zip(*self.uncounted))
+            self.counts += np.bincount(ids, minlength=len(self.counts)) - self.counts // _FADING
+            self.wins += np.bincount(choices, minlength=self.wins.size).reshape(self.wins.shape) - self.wins // _FADING
             self.uncounted.clear()
             self._rescale()
 

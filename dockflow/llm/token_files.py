@@ -6,6 +6,7 @@ Spark's own writer commits the files, so a lost or repeated task leaves no trace
 """
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.prefix_sums import with_total_before
 from dockflow.llm.range_coder import MAX_ALPHABET, decode_block, encode_block
-from dockflow.llm.tokenizing import TextEncoder, even_slices, load_tokenizer
+from dockflow.llm.tokenizing import TextEncoder, even_slices, parse_tokenizer
 
 _BLOCK_COLUMNS = "n_tokens long, doc_ids array<long>, lengths array<int>, payload binary"
 # Rows are megabytes each, so the writer has to look at its buffers after every one.
@@ -37,15 +38,14 @@ def write_token_files(
     longer block. Every row is written, so a repeated document is stored again; equal ids are ordered by text and a
     null id comes first. An empty table gives files without blocks.
     """
-    tokenizer = load_tokenizer(tokenizer_file)
-    if not 0 <= end_id < MAX_ALPHABET or tokenizer.get_vocab_size() > MAX_ALPHABET:
+    if not 0 <= end_id < MAX_ALPHABET:
         raise ValueError(f"token ids must lie between 0 and {MAX_ALPHABET - 1}")
     # Each Python worker keeps its copy of a broadcast, so the encoder put there serves all of that worker's tasks.
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_bytes()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = TextEncoder(shared.value["tokenizer"])
+            shared.value["encoder"] = TextEncoder(parse_tokenizer(shared.value["definition"]))
         for batch in batches:
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             pa.default_memory_pool().release_unused()

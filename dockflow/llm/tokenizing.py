@@ -3,8 +3,10 @@
 A corpus repeats its words, so a tokenizer that ignores case and spacing need only see each distinct word once.
 """
 
+import json
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,26 @@ _REMEMBERED_BYTES = 32 * 2**20
 _SLICE_BYTES = 2**20
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _COMBINING_ACCENT = r"[\x{300}-\x{36F}]"
-_PROBE = " It's TWO  words,\tor\n\n12 a34 of the (same_old) kind . Où ça?!"
+# The steps of a tokenizer whose ids are known to depend neither on case nor on the space around a word.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BY_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_BY_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """Read a tokenizer file, switching off any truncation or padding that it asks for."""
-    tokenizer = Tokenizer.from_file(str(path))
+    return parse_tokenizer(Path(path).read_bytes())
+
+
+def parse_tokenizer(definition: bytes) -> Tokenizer:
+    """The tokenizer that a file's bytes define, without any truncation or padding that they ask for."""
+    tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
@@ -36,7 +52,7 @@ def even_slices(bounds: np.ndarray, size: int) -> list[tuple[int, int]]:
 class TextEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, remembering those of words where it can.
 
-    A tokenizer whose ids depend on case or on the space around a word, as a probe shows, is given whole texts.
+    That takes a configuration which is known to allow it. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -45,7 +61,12 @@ class TextEncoder:
         self.keep_whole = "|".join([_COMBINING_ACCENT, *added])
         self.spelling = self._spelling()
         self._forget()
-        self.by_word = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
+        steps = json.loads(tokenizer.to_str())
+        self.by_word = (
+            steps["normalizer"] == {"type": "Sequence", "normalizers": _BY_WORD_NORMALIZERS}
+            and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _BY_WORD_SPLITTERS}
+            and not steps["model"].get("dropout")
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between them: text i has ``ids[bounds[i]:bounds[i + 1]]``."""

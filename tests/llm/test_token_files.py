@@ -1,3 +1,4 @@
+import json
 import zlib
 from itertools import accumulate, pairwise
 
@@ -69,6 +70,19 @@ def test_each_order_is_put_to_use():
     assert bits_per_id(np.full(200_000, 9)) < 0.25
 
 
+def test_the_models_follow_ids_that_change_late_in_every_lane():
+    ids = np.random.default_rng(0).integers(64, size=(400, 500))
+    ids[:, 250:] += 64
+    assert bits_per_id(ids.ravel()) < 7.5
+
+
+def test_a_tokenizer_that_only_resembles_the_known_one_is_given_whole_texts(tokenizer_dir):
+    definition = json.loads((tokenizer_dir / TOKENIZER_FILE).read_bytes())
+    definition["normalizer"]["normalizers"].append({"type": "Replace", "pattern": {"String": "new y"}, "content": "ny"})
+    tokenizer = tokenizing.parse_tokenizer(json.dumps(definition).encode())
+    assert_encodes_plainly(tokenizing.TextEncoder(tokenizer), ["in New York"])
+
+
 def test_damage_anywhere_in_a_block_is_noticed():
     # These blocks are corrupted on purpose.
     block = encode_block(np.arange(40))
