@@ -9,8 +9,11 @@ import string
 import zlib
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # What each byte is written as in a text's shape. Other ASCII is a symbol, "#", and the rest counts as small letters.
@@ -25,6 +28,9 @@ _SHAPES = {
 }
 _SHAPE_OF = {ord(character): ord(shape) for shape, characters in _SHAPES.items() for character in characters}
 _TO_SHAPE = bytes(_SHAPE_OF.get(byte, ord("#" if byte < 0x80 else "a")) for byte in range(256))
+_MIN_LETTERS = 80
+_VOWELS, _RARE_LETTERS = (np.isin(list(string.ascii_lowercase), list(letters)) for letters in ("aeiou", "jqxz"))
+_SPAN_WORDS, _LONGEST_WORD = 4, 40
 
 
 class Text:
@@ -34,6 +40,17 @@ class Text:
         self.content, self.shape, self.words = content, content.translate(_TO_SHAPE), content.lower().split()
         self.word_counts = Counter(self.words)
 
+    @cached_property
+    def letter_counts(self) -> np.ndarray:
+        """How often each of a to z occurs, in either case."""
+        return np.bincount(np.frombuffer(self.content.lower(), np.uint8), minlength=128)[ord("a") : ord("z") + 1]
+
+    @cached_property
+    def latin_letters(self) -> float:
+        """Their total. It is not a number, on which every labeller abstains, if they are few or mostly not the text."""
+        total = int(self.letter_counts.sum())
+        return total if total >= max(_MIN_LETTERS, len(self.content) / 2) else math.nan
+
     def count(self, *shapes: bytes) -> int:
         return sum(map(self.shape.count, shapes))
 
@@ -83,6 +100,38 @@ def _vocabulary(text: Text) -> float:
     return math.log(len(text.word_counts)) / math.log(len(text.words))
 
 
+def letter_coincidence(text: Text) -> float:
+    """The chance that two of the letters are the same: 1 / 26 in random ones, and over 0.06 in most languages."""
+    return int(text.letter_counts @ (text.letter_counts - 1)) / (text.latin_letters * (text.latin_letters - 1))
+
+
+def _vowels(text: Text) -> float:
+    return int(text.letter_counts @ _VOWELS) / text.latin_letters
+
+
+def _rare_letters(text: Text) -> float:
+    return int(text.letter_counts @ _RARE_LETTERS) / text.latin_letters
+
+
+def word_length(text: Text) -> float:
+    return text.latin_letters / len(text.words)
+
+
+def _in_overlong_words(text: Text) -> float:
+    return sum(length for length in map(len, text.words) if length > _LONGEST_WORD) / text.latin_letters
+
+
+def fresh_spans(text: Text) -> float:
+    """The share of the runs of four words that haven't come before."""
+    spans = set(zip(*(text.words[place:] for place in range(_SPAN_WORDS))))
+    return len(spans) / (len(text.words) - _SPAN_WORDS + 1) if spans else 1.0
+
+
+def _fresh_sentences(text: Text) -> float:
+    sentences = text.content.replace(b"\n", b".").split(b".")
+    return sum(map(len, set(sentences))) / (sum(map(len, sentences)) or 1) if len(sentences) > 3 else math.nan
+
+
 LABELLERS = (
     Labeller("clutter", "symbols", lambda text: text.per_word(b"#", b"!!"), good=0.05, bad=0.3, min_words=3),
     Labeller("clutter", "letters", _letters, good=0.9, bad=0.75),
@@ -95,6 +144,13 @@ LABELLERS = (
     Labeller("repetition", "commonest_word", _commonest_word, good=0.15, bad=0.3),
     Labeller("repetition", "compressed_size", _compressed_size, good=0.35, bad=0.2),
     Labeller("repetition", "vocabulary", _vocabulary, good=0.8, bad=0.6, min_words=8),
+    Labeller("gibberish", "letter_coincidence", letter_coincidence, good=0.055, bad=0.046, min_words=1),
+    Labeller("gibberish", "vowels", _vowels, good=0.28, bad=0.23, min_words=1),
+    Labeller("gibberish", "rare_letters", _rare_letters, good=0.08, bad=0.12, min_words=1),
+    Labeller("run_together", "word_length", word_length, good=12, bad=20, min_words=1),
+    Labeller("run_together", "overlong_words", _in_overlong_words, good=0.1, bad=0.5, min_words=1),
+    Labeller("repeated_spans", "fresh_spans", fresh_spans, good=0.6, bad=0.3),
+    Labeller("repeated_spans", "fresh_sentences", _fresh_sentences, good=0.6, bad=0.3),
 )
 
 

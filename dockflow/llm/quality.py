@@ -3,7 +3,8 @@
 Overlapping rules of thumb vote on every document. For each fault that they look for, expectation-maximisation (Dawid
 and Skene, 1979) works out from their agreements how accurate each rule is, which turns votes into the probability
 that a document has no fault. Those probabilities train a logistic scorer on hashed features, which also judges the
-texts on which the rules say nothing.
+texts on which the rules say nothing. Spoiled copies of some documents are voted on too, so that the scorer also knows
+the faults that its corpus happens to lack.
 """
 
 import math
@@ -17,13 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm import labellers as rules
 from dockflow.llm.labellers import BAD, GOOD, LABELLERS, Labeller, Text, votes
 from dockflow.llm.sampling import sample_ids
+from dockflow.llm.spoiling import spoiled_copies
 from dockflow.runtime import materialize
 
 _FEATURE_BITS = 10
-# At most 3**12 different rows of votes reach the fitting of the label model.
-_MAX_LABELLERS = 12
+# For each fault. At most 3**8 different rows of votes reach the fitting of its label model.
+_MAX_LABELLERS = 8
+# One in so many of the sampled documents is also spoiled.
+_SPOILED_EVERY = 16
+# Measures of the whole text that the scorer sees, and into how many steps it cuts each doubling of them.
+_GAUGES = ((rules.letter_coincidence, 4), (rules.word_length, 1), (rules.fresh_spans, 1))
 # Before any data, a labeller is taken to have been right on 16 of 20 documents of each class.
 _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 _RIDGE = 0.02
@@ -47,6 +54,11 @@ class LabelModel:
             np.log((1 - self.right_on_good) / self.right_on_bad),
         )
 
+    def probability(self, cast: np.ndarray) -> np.ndarray:
+        """``posterior`` for rows of votes that are at hand."""
+        (odds, if_good, if_bad), own = self.evidence(), cast[..., self.places]
+        return _sigmoid(odds + (own == GOOD) @ if_good + (own == BAD) @ if_bad)
+
     def posterior(self, cast: Column) -> Column:
         """The probability that a document with these votes is free of the fault."""
         odds, *by_vote = self.evidence()
@@ -69,7 +81,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality_score(contents: pa.Array) -> pa.Array:
             texts = (Text(content.as_py() or b"") for content in contents)
-            odds = [_features(text) @ weights if text.words else -np.inf for text in texts]
+            odds = [features(text) @ weights if text.words else -np.inf for text in texts]
             return pa.array(_sigmoid(np.array(odds)))
 
         return quality_score(text.cast("binary"))
@@ -88,8 +100,7 @@ def fit_label_model(patterns: np.ndarray, documents: np.ndarray, places: list[in
         right_on_bad = (bad @ for_bad + _PRIOR_RIGHT) / (bad @ (for_good | for_bad) + _PRIOR_VOTES)
         good_share = (good.sum() + _PRIOR_RIGHT) / (documents.sum() + _PRIOR_VOTES)
         model = LabelModel(places, good_share, right_on_good, np.maximum(right_on_bad, 1 - right_on_good))
-        odds, if_good, if_bad = model.evidence()
-        previous, posterior = posterior, _sigmoid(odds + for_good @ if_good + for_bad @ if_bad)
+        previous, posterior = posterior, model.probability(patterns)
         if np.allclose(previous, posterior, rtol=0, atol=1e-6):
             return model
     raise RuntimeError("the label model did not settle")
@@ -100,42 +111,28 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``docs`` (doc_id, text). The votes on all documents go into the label model.
 
-    The scorer is fitted on at most ``sample_size`` probably good and as many probably bad documents, so that rare
-    junk is learned as well as common junk. Null and blank texts teach nothing, and a repeated doc_id is sampled once.
-    With nothing to learn from, every text that has words scores 0.5.
+    The scorer is fitted by one task, on at most ``sample_size`` probably good and as many probably bad documents, so
+    that rare junk is learned as well as common junk. Null and blank texts teach nothing, long ones are read whole, and
+    a repeated doc_id is sampled once. With nothing to learn from, every text that has words scores 0.5.
     """
-    if not 1 <= len(labellers) <= _MAX_LABELLERS:
-        raise ValueError(f"give between 1 and {_MAX_LABELLERS} labellers")
+    places = defaultdict(list)
+    for place, labeller in enumerate(labellers):
+        places[labeller.fault].append(place)
+    if not 1 <= max(map(len, places.values()), default=0) <= _MAX_LABELLERS:
+        raise ValueError(f"give between 1 and {_MAX_LABELLERS} labellers for each fault")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cast = pa.array([votes(text.as_py(), labellers) for text in batch["text"]], pa.list_(pa.int8()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "votes": cast})
 
-    @F.arrow_udf("array<float>")
-    def hashed_features(contents: pa.Array) -> pa.Array:
-        return pa.array([_features(Text(content.as_py())) for content in contents], pa.list_(pa.float32()))
-
     texts = docs.where(F.col("text").rlike(r"\S")).selectExpr("bigint(doc_id)", "binary(text)")
     voted = materialize(texts.mapInArrow(vote, "doc_id long, votes array<tinyint>"))
-    tally = sorted(voted.groupBy("votes").count().collect())
-    patterns = np.array([cast for cast, _ in tally]).reshape(-1, len(labellers))
-    documents, places = np.array([count for _, count in tally]), defaultdict(list)
-    for place, labeller in enumerate(labellers):
-        places[labeller.fault].append(place)
-    faults = {fault: fit_label_model(patterns, documents, own) for fault, own in places.items()}
+    faults = _fit_label_models(voted, places, len(labellers))
     posterior = math.prod(model.posterior(F.col("votes")) for model in faults.values())
     chosen = sample_ids(voted.withColumn("good", posterior >= 0.5), "good", sample_size, seed)
-    targets = voted.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(posterior).alias("posterior"))
-    sample = (
-        texts.join(F.broadcast(targets), "doc_id")
-        .select("doc_id", "posterior", hashed_features("text").alias("features"))
-        .dropDuplicates(["doc_id"])
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, 2**_FEATURE_BITS + 1)
-    return QualityModel(faults, _fit_logistic(features.astype(float), sample["posterior"].to_numpy()))
+    sample = texts.join(F.broadcast(chosen), "doc_id", "semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return QualityModel(faults, _fit_scorer(sample, labellers, list(faults.values())))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -149,34 +146,77 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
     return docs.where(model.score(F.col("text")) >= threshold)
 
 
-def _features(text: Text) -> np.ndarray:
-    """Root frequencies of hashed words, of how common each word is in its text, and of 4-byte runs of the shape."""
+def features(text: Text) -> np.ndarray:
+    """Root frequencies of hashed words, of how common each word is in its text, and of 4-byte runs of the shape.
+
+    The steps that the whole text reaches on a few gauges are hashed among them.
+    """
     words = len(text.words)
     counts = np.fromiter(text.word_counts.values(), np.int64, len(text.word_counts))
     padded = b"  " + text.shape + b"  "
     runs = np.ndarray(len(padded) - 3, "<u4", padded, strides=1)
     spellings = np.fromiter(map(zlib.crc32, text.word_counts), np.uint32, len(counts))
     commonness = np.where(counts > 2, np.log2(words / counts) + 2, 1).astype(np.uint32)
+    steps = [zlib.crc32(f"{gauge.__name__} {math.log2(gauge(text)) * parts // 1}".encode()) for gauge, parts in _GAUGES]
     frequencies = _hashed(runs) / len(runs) + (_hashed(spellings, counts) / 4 + _hashed(commonness, counts)) / words
-    return np.append(np.sqrt(frequencies), 1).astype(np.float32)
+    return np.append(np.sqrt(frequencies + _hashed(np.array(steps, np.uint32)) / 16), 1).astype(np.float32)
+
+
+def _fit_label_models(voted: DataFrame, places: dict[str, list[int]], width: int) -> dict[str, LabelModel]:
+    """Count the documents with each row of votes, one fault's labellers at a time and all faults in one pass."""
+    own_votes = (F.array(*(F.col("votes")[place] for place in own)) for own in places.values())
+    tally = sorted(voted.select(F.posexplode(F.array(*own_votes))).groupBy("pos", "col").count().collect())
+    models = {}
+    for number, (fault, own) in enumerate(places.items()):
+        counted = [(cast, documents) for of, cast, documents in tally if of == number]
+        patterns = np.zeros((len(counted), width), np.int8)
+        patterns[:, own] = np.reshape([cast for cast, _ in counted], (-1, len(own)))
+        models[fault] = fit_label_model(patterns, np.array([documents for _, documents in counted]), own)
+    return models
+
+
+def _fit_scorer(sample: DataFrame, labellers: Sequence[Labeller], faults: list[LabelModel]) -> np.ndarray:
+    """The examples are made and learned on the executors. Only the weights come back."""
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in ((doc_id.as_py(), text.as_py()) for doc_id, text in zip(*batch.columns)):
+                texts = [text, *(spoiled_copies(text) if zlib.crc32(text) % _SPOILED_EVERY == 0 else ())]
+                cast = np.array([votes(text, labellers) for text in texts])
+                yield pa.record_batch(
+                    {
+                        "doc_id": [doc_id] * len(texts),
+                        "posterior": math.prod(fault.probability(cast) for fault in faults),
+                        "features": [features(Text(text)).tobytes() for text in texts],
+                    }
+                )
+
+    def learn(made: pa.Table) -> pa.Table:
+        made = made.sort_by("doc_id")
+        matrix = np.frombuffer(b"".join(made["features"].to_pylist()), np.float32).reshape(len(made), -1)
+        return pa.table({"weights": [_fit_logistic(matrix.astype(float), made["posterior"].to_numpy())]})
+
+    made = sample.mapInArrow(examples, "doc_id long, posterior double, features binary")
+    learned = made.groupBy().applyInArrow(learn, "weights array<double>").first()
+    return np.array(learned.weights) if learned else np.zeros(2**_FEATURE_BITS + 1)
 
 
 def _hashed(keys: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     return np.bincount((keys * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS), counts, 2**_FEATURE_BITS)
 
 
-def _fit_logistic(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _fit_logistic(matrix: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Ridge logistic regression on soft labels, by Newton steps that are halved until they lower the loss."""
 
     def loss(weights: np.ndarray) -> float:
-        odds = features @ weights
+        odds = matrix @ weights
         return (np.logaddexp(0, odds) - targets * odds).sum() + _RIDGE * weights @ weights / 2
 
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(matrix.shape[1])
     for _ in range(_MAX_STEPS):
-        predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (predicted - targets) + _RIDGE * weights
-        scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
+        predicted = _sigmoid(matrix @ weights)
+        gradient = matrix.T @ (predicted - targets) + _RIDGE * weights
+        scaled = matrix * np.sqrt(predicted * (1 - predicted))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(weights)), gradient)
         if gradient @ step < 1e-3:
             return weights
