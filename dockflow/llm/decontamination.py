@@ -1,35 +1,41 @@
 """Finding passages of benchmark items in training documents, through a positional inverted index."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.columns import unused_name
-from dockflow.llm.phrase_index import find_phrases, read_index, words_of, write_index
+from dockflow.llm.phrase_index import PhraseIndex, SearchJoin, find_phrases, read_index, words_of, write_index
 from dockflow.runtime import broadcast_if_few, materialize, scratch_folder
 
 _COUNTS = ["n_words", "n_hit", "n_near"]
+# Up to this many ids of contaminated documents, a few megabytes, are broadcast so that no text is shuffled.
+_BROADCAST_IDS = 200_000
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """item_id, as text, and ``words``: each distinct run of that many words of an item, or all of a shorter item."""
+    """item_id, as text, and ``words``: each run of that many words of an item, or all of a shorter item.
+
+    ``phrase_id`` is their digest, which unlike a running number names them alike in every attempt of a task.
+    """
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     return (
         benchmark.select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
         .select("item_id", F.slice("words", "start", window_words).alias("words"))
-        .distinct()
+        .withColumn("phrase_id", F.unhex(F.md5(F.array_join("words", " "))))
     )
 
 
-def indexed_overlap(index: DataFrame, benchmark: DataFrame, *, window_words: int = 10, slack: int = 2) -> DataFrame:
+def indexed_overlap(index: PhraseIndex, benchmark: DataFrame, *, window_words: int = 10, slack: int = 2) -> DataFrame:
     """doc_id, n_hit, items and n_near, as ``benchmark_overlap`` has them, for the documents of an index that match."""
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
     windows = benchmark_windows(benchmark, window_words)
-    # A digest names a phrase alike in every attempt of a task, which a running number would not.
-    windows = materialize(windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("words", " ")))))
-    matches = materialize(find_phrases(index, windows.select("phrase_id", "words").distinct(), slack))
+    matches, join = materialize(find_phrases(index, windows, slack)), SearchJoin.of(windows)
     exact = F.col("gaps") == 0
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     counted_to = F.greatest("start", F.max(F.when(exact, F.col("end"))).over(earlier))
@@ -39,10 +45,7 @@ def indexed_overlap(index: DataFrame, benchmark: DataFrame, *, window_words: int
         .agg(F.sum("new_words").alias("n_hit"), F.count_if(~exact).alias("n_near"))
     )
     items = (
-        matches.where(exact)
-        .select("doc_id", "phrase_id")
-        .distinct()
-        .join(windows, "phrase_id")
+        join(matches.where(exact), windows.drop("words"), "phrase_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
@@ -61,15 +64,24 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     The index is removed afterwards. To try several benchmarks, keep one with ``write_index`` for ``indexed_overlap``.
     """
     keyed = _with_index_id(docs.select("doc_id", "text"), "index_id")
-    return _overlap(keyed, "index_id", benchmark, window_words, slack).drop("index_id")
+    with _indexed(keyed, "index_id") as index:
+        report = keyed.drop("text")
+        for figures in (index.lengths(), indexed_overlap(index, benchmark, window_words=window_words, slack=slack)):
+            report = report.join(figures.withColumnRenamed("doc_id", "index_id"), "index_id", "left")
+        report = report.drop("index_id").fillna(0, _COUNTS)
+        return materialize(report.withColumn("items", F.coalesce("items", F.array())))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, slack: int = 0) -> DataFrame:
-    """The rows of ``docs`` in which no window of the benchmark occurs, exactly or with up to ``slack`` words put in."""
-    key = unused_name(docs, "index_id")
+    """The rows of ``docs`` in which no window of the benchmark occurs, exactly or with up to ``slack`` words put in.
+
+    Each row, repeated or not, is judged by its own whole text. Null and wordless texts stay.
+    """
+    key, windows = unused_name(docs, "index_id"), benchmark_windows(benchmark, window_words)
     keyed = _with_index_id(docs, key)
-    report = _overlap(keyed, key, benchmark, window_words, slack)
-    return keyed.join(report.where((F.col("n_hit") > 0) | (F.col("n_near") > 0)).select(key), key, "anti").drop(key)
+    with _indexed(keyed, key) as index:
+        leaks = find_phrases(index, windows, slack).select(F.col("doc_id").alias(key)).distinct()
+        return keyed.join(broadcast_if_few(leaks, _BROADCAST_IDS), key, "anti").drop(key)
 
 
 def _with_index_id(docs: DataFrame, key: str) -> DataFrame:
@@ -86,12 +98,8 @@ def _with_index_id(docs: DataFrame, key: str) -> DataFrame:
     return docs.join(broadcast_if_few(unclear), doc_id == unclear_id, "left").withColumn(key, index_id)
 
 
-def _overlap(docs: DataFrame, key: str, benchmark: DataFrame, window_words: int, slack: int) -> DataFrame:
+@contextmanager
+def _indexed(docs: DataFrame, key: str) -> Iterator[PhraseIndex]:
     with scratch_folder(docs.sparkSession) as folder:
         write_index(docs.select(F.col(key).alias("doc_id"), "text"), folder)
-        index = read_index(docs.sparkSession, folder)
-        lengths = index.groupBy("doc_id").agg((F.max("position") + 1).cast("long").alias("n_words"))
-        report = docs.select(key, "doc_id")
-        for figures in (lengths, indexed_overlap(index, benchmark, window_words=window_words, slack=slack)):
-            report = report.join(figures.withColumnRenamed("doc_id", key), key, "left")
-        return materialize(report.fillna(0, _COUNTS).withColumn("items", F.coalesce("items", F.array())))
+        yield read_index(docs.sparkSession, folder)

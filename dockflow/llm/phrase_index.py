@@ -1,27 +1,76 @@
 """A positional inverted index of a corpus, and phrase search on it, in Spark's own functions.
 
 The index is partitioned by document, as search engines do it: each file holds the posting lists of the documents
-that one task read. Building it shuffles nothing, and the list of a very common word is spread over all files.
+that one task read. No posting is shuffled to build it, and the list of a very common word is spread over all files.
+Beside the postings it keeps each term's frequency, so a search is planned without reading any.
 
 A term is the 64-bit hash of its word. Two given words are mistaken for each other once in 2**64 times.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.runtime import broadcast_if_few, materialize
+from dockflow.runtime import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+# No word is empty, so the empty word can mark the end of each document. Its position is the document's length.
+_END_MARK = ""
 _DELTA_CODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-# Tables of search terms are broadcast up to this many rows, and shuffled beyond.
-_BROADCAST_TERMS = 1_000_000
+# The tables of a search are broadcast while its phrases have no more words than this, which keeps each under 16 MB.
+BROADCAST_WORDS = 200_000
+_SALTS = 32
 # The bitmap of documents that still have candidates has at most this many 64-bit cells, whatever the corpus.
-_BITMAP_CELLS = 2**20
+_BITMAP_CELLS = 2**19
 # Candidates are checked against the postings of a stretch of about this many words, however long the document.
 _STRETCH_WORDS = 64
 
 
+@dataclass(frozen=True)
+class PhraseIndex:
+    """``postings`` (term, doc_id, position) and ``frequencies`` (term, frequency)."""
+
+    postings: DataFrame
+    frequencies: DataFrame
+
+    def lengths(self) -> DataFrame:
+        """doc_id and ``n_words`` of each text that isn't null. Files are sorted by term, so few pages are read."""
+        ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END_MARK)))
+        return ends.groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
+
+
+@dataclass(frozen=True)
+class SearchJoin:
+    """Joins rows of documents to a table about the phrases, without ever gathering a common word or passage.
+
+    The table of a small search is broadcast. Otherwise each of its rows is copied for several salts of doc_id.
+    """
+
+    words: int
+    longest: int
+
+    @classmethod
+    def of(cls, phrases: DataFrame) -> "SearchJoin":
+        return cls(*(size or 0 for size in phrases.agg(F.sum(F.size("words")), F.max(F.size("words"))).first()))
+
+    @property
+    def is_small(self) -> bool:
+        return self.words <= BROADCAST_WORDS
+
+    def compact(self, table: DataFrame) -> DataFrame:
+        """A small search's table in one partition, where grouping it needs no shuffle."""
+        return table.coalesce(1) if self.is_small else table
+
+    def __call__(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(table), key, how)
+        salted = rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
+        copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return salted.join(copied, [key, "salt"], how).drop("salt")
+
+
 def words_of(text: Column) -> Column:
     """Runs of ASCII letters, digits and any characters beyond ASCII, with A-Z lower-cased. Null stays null."""
     all_ascii = F.octet_length(text) == F.length(text)
@@ -30,50 +79,55 @@ def words_of(text: Column) -> Column:
 
 
 def write_index(docs: DataFrame, path: str) -> None:
-    """Store a posting (term, doc_id, position) for every word of ``docs`` (doc_id, text) in the new folder ``path``.
+    """Store a posting for every word of ``docs`` (doc_id, text), and each term's frequency, in the new folder ``path``.
 
     A doc_id must name one text. It may repeat with that same text.
     """
+    words = F.concat(words_of(F.col("text")), F.array(F.lit(_END_MARK)))
     (
-        docs.select(F.col("doc_id").cast("long"), F.posexplode(words_of(F.col("text"))).alias("position", "term"))
+        docs.select(F.col("doc_id").cast("long"), F.posexplode(words).alias("position", "term"))
         .withColumn("term", F.xxhash64("term"))
         .sortWithinPartitions("term")
         .write.options(**_DELTA_CODED)
-        .parquet(path)
+        .parquet(f"{path}/postings")
     )
+    frequencies = _postings(docs.sparkSession, path).groupBy("term").agg(F.count("*").alias("frequency"))
+    frequencies.write.parquet(f"{path}/frequencies")
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("term long, doc_id long, position int").parquet(path)
+def read_index(spark: SparkSession, path: str) -> PhraseIndex:
+    frequencies = spark.read.schema("term long, frequency long").parquet(f"{path}/frequencies")
+    return PhraseIndex(_postings(spark, path), frequencies)
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
+def find_phrases(index: PhraseIndex, phrases: DataFrame, slack: int = 0) -> DataFrame:
     """Every occurrence of ``phrases`` (phrase_id, words): phrase_id, doc_id, start, end and gaps, counted in words.
 
     An occurrence has the phrase's words in order, with at most ``slack`` other words among them. ``gaps`` is their
     number, so 0 marks an exact match. Each start is reported once, with its earliest end, which is exclusive.
 
-    The lists of each phrase's two rarest terms are intersected first. The other terms are then looked up only at
-    the places that are left. A phrase without words occurs nowhere.
+    The postings are read twice. The lists of each phrase's two rarest terms are intersected first, and the other
+    terms are then looked up only at the places that are left. A phrase without words occurs nowhere, and a repeated
+    one counts once.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")
-    shifts = F.sequence(F.lit(0), F.lit(slack))
-    phrases = phrases.select("phrase_id", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
-    terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
-    postings = _of_terms(index, terms)
-    candidates = materialize(_candidates(index, _rarest_pairs(postings, terms, shifts), shifts))
-    span = (phrases.agg(F.max(F.size("words"))).first()[0] or 0) + slack
+    join, shifts = SearchJoin.of(phrases), F.sequence(F.lit(0), F.lit(slack))
+    hashed = phrases.select("phrase_id", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+    planned = join.compact(materialize(join.compact(_rarest_pairs(index, join.compact(hashed).distinct(), join))))
+    candidates = materialize(_candidates(index, planned, shifts, join))
+    span = join.longest + slack
     width, position = max(_STRETCH_WORDS, span), F.col("position")
+    terms = planned.select(F.explode("words").alias("term")).distinct()
     stretches = (
-        _in_documents(postings, candidates)
+        join(_in_documents(index.postings, candidates), terms, "term", "semi")
         .withColumn("stretch", F.explode(F.sequence(F.floor((position - span) / width), F.floor(position / width))))
         .repartition("doc_id", "stretch")
         .groupBy("doc_id", "stretch")
         .agg(F.sort_array(F.collect_set(F.struct("position", "term"))).alias("postings"))
     )
     return (
-        candidates.join(broadcast_if_few(phrases, _BROADCAST_TERMS // width), "phrase_id")
+        join(candidates, planned.select("phrase_id", "words"), "phrase_id")
         .withColumn("stretch", F.floor(F.col("start") / width))
         .join(stretches, ["doc_id", "stretch"])
         .withColumn("end", F.explode(_end_of_match(slack)))
@@ -81,46 +135,54 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     )
 
 
-def _of_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
-    return index.join(broadcast_if_few(terms.select("term").distinct(), _BROADCAST_TERMS), "term", "semi")
+def _postings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("term long, doc_id long, position int").parquet(f"{path}/postings")
 
 
-def _rarest_pairs(postings: DataFrame, terms: DataFrame, shifts: Column) -> DataFrame:
-    """Each phrase's rarest term and its offset, with the second rarest and each distance at which that may stand."""
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
+def _rarest_pairs(index: PhraseIndex, phrases: DataFrame, join: SearchJoin) -> DataFrame:
+    """The phrases whose terms all occur: their ``rarest``, its ``offset``, the ``second`` and how far ``apart``."""
+    terms = phrases.select("phrase_id", F.size("words").alias("size"), F.posexplode("words").alias("offset", "term"))
+    found = index.frequencies.join(F.broadcast(terms) if join.is_small else terms, "term")
     first = F.col("ranked")[0]
     second = F.coalesce(F.get("ranked", 1), first)
-    apart = second["offset"] - first["offset"]
-    pairs = (
-        terms.join(materialize(frequencies), "term", "left")
-        .groupBy("phrase_id")
-        .agg(by_rarity.alias("ranked"))
-        .where(first["frequency"].isNotNull())
-        .withColumn("shift", F.explode(shifts))
+    return (
+        found.groupBy("phrase_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("ranked"))
+        .where(F.size("ranked") == F.col("size"))
         .select(
             "phrase_id",
+            F.sort_array(F.transform("ranked", lambda entry: entry.dropFields("frequency")))["term"].alias("words"),
             first["offset"].alias("offset"),
             first["term"].alias("rarest"),
-            second["term"].alias("term"),
-            (apart + F.signum(apart).cast("int") * F.col("shift")).alias("distance"),
+            second["term"].alias("second"),
+            (second["offset"] - first["offset"]).alias("apart"),
         )
     )
-    return broadcast_if_few(pairs, _BROADCAST_TERMS)
 
 
-def _candidates(index: DataFrame, pairs: DataFrame, shifts: Column) -> DataFrame:
-    """Where a phrase may start, going by two of its terms. Phrases that share a pair share its intersection."""
-    probes = broadcast_if_few(pairs.select("rarest", "term", "distance").distinct(), _BROADCAST_TERMS)
+def _candidates(index: PhraseIndex, planned: DataFrame, shifts: Column, join: SearchJoin) -> DataFrame:
+    """Where a phrase may start, going by two of its terms.
+
+    A posting of a rarest term moves to where the second term should stand, and marks that place with a bit for its
+    pair. A posting of a second term stays and marks its place with bit 0. Pairs that share a bit only add candidates.
+    """
+    pairs = (
+        planned.withColumn("shift", F.explode(shifts))
+        .selectExpr("phrase_id", "offset", "rarest", "second", "apart + int(signum(apart)) * shift AS distance")
+        .withColumn("mark", F.expr("shiftleft(2L, pmod(hash(rarest, distance), 63))"))
+    )
+    both = "stack(2, rarest, distance, mark, second, 0, 1L) AS (term, distance, mark)"
+    meetings = (
+        join(index.postings, pairs.selectExpr("second", both).distinct(), "term")
+        .groupBy("doc_id", F.expr("position + distance AS position"), "second")
+        .agg(F.bit_or("mark").alias("marks"))
+        .where("marks & 1 = 1 AND marks != 1")
+    )
     return (
-        index.withColumnRenamed("term", "rarest")
-        .join(probes, "rarest")
-        .withColumn("position", F.col("position") + F.col("distance"))
-        .join(_of_terms(index, probes), ["doc_id", "position", "term"], "semi")
-        .join(pairs, ["rarest", "term", "distance"])
+        join(meetings, pairs, "second")
+        .where("marks & mark != 0")
         .withColumn("shift", F.explode(shifts))
-        .withColumn("start", F.col("position") - F.col("distance") - F.col("offset") - F.col("shift"))
-        .select("phrase_id", "doc_id", "start")
+        .selectExpr("phrase_id", "doc_id", "position - distance - offset - shift AS start")
         .distinct()
     )
 

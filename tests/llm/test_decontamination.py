@@ -4,9 +4,11 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from dockflow.llm import phrase_index
 from dockflow.llm.decontamination import benchmark_overlap, drop_contaminated
-from dockflow.llm.phrase_index import find_phrases, read_index, write_index
+from dockflow.llm.phrase_index import SearchJoin, find_phrases, read_index, write_index
 from dockflow.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import table_rows, tuples
@@ -96,3 +98,29 @@ def test_each_row_is_judged_by_its_own_text_though_its_id_repeats_or_is_null(spa
 
 def test_an_empty_benchmark_hits_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, prose(1))]), items(spark, [])).count() == 1
+
+
+def test_no_documents_give_no_rows(spark):
+    assert benchmark_overlap(documents(spark, []), items(spark, [(1, prose(1))])).isEmpty()
+
+
+def test_a_search_reads_the_postings_twice(spark, tmp_path, monkeypatch):
+    plans, materialize = [], phrase_index.materialize
+    monkeypatch.setattr(phrase_index, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    write_index(documents(spark, [(1, "a b c")]), str(tmp_path / "index"))
+    wanted = spark.sql("SELECT 1 AS phrase_id, array('b', 'c') AS words")
+    plans.append(find_phrases(read_index(spark, str(tmp_path / "index")), wanted))
+    described = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in plans)
+    assert len(re.findall(r"FileScan parquet \[term#\w+,doc_id", described)) == 2
+
+
+def test_a_passage_in_every_document_is_spread_over_tasks_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "BROADCAST_WORDS", 0)
+    session, passage = spark.newSession(), prose(1, 12)
+    for setting, value in {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false"}.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    docs = documents(session, [(n, f"{prose(n + 2, 5)} {passage}") for n in range(600)])
+    report = benchmark_overlap(docs, items(session, [(7, passage)]))
+    assert tuples(report, "doc_id", "n_words", "n_hit", "items") == [(n, 17, 12, ["7"]) for n in range(600)]
+    joined = SearchJoin(12, 12)(docs.select("doc_id", F.expr("doc_id div 1000 AS id")), session.range(1), "id")
+    assert max(rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())) < 400
