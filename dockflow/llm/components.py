@@ -1,31 +1,36 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020), the same way at every size."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.operators.components import number_nodes, smallest_linked
 from dockflow.runtime import materialize
 
+_TASK_LINKS = 2**20
+
 
-def component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame, task_links: int = _TASK_LINKS) -> DataFrame:
     """``node`` and ``label``, one of its component's nodes, for every node of the undirected ``links`` (a, b).
 
     In each step every node names whichever of itself and its neighbours has the smallest hash, and nodes that name
     the same one merge. A steady share of the nodes goes in each step, whatever the graph's shape, so even a long
-    chain takes only logarithmically many. No neighbourhood is ever gathered.
+    chain takes only logarithmically many. No neighbourhood is ever gathered. Once no more than ``task_links`` links
+    are left, one task takes the remaining steps, which would cost more to schedule than to do.
     """
-    edges = materialize(
-        links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        .distinct()
-    )
-    merges = []
-    while not edges.isEmpty():
-        named = F.min(F.least(_drawn("a", len(merges)), _drawn("b", len(merges))))["node"]
-        merged = materialize(edges.groupBy(F.col("a").alias("node")).agg(named.alias("label")))
+    edges, merges = materialize(links.select("a", "b")), []
+    while edges.count() > task_links:
+        named = F.least(_drawn("a", len(merges)), _drawn("b", len(merges))).alias("named")
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), named)
+        merged = materialize(ends.groupBy("node").agg(F.min("named")["node"].alias("label"))).hint("merge")
         for end, other in (("a", "b"), ("b", "a")):
             edges = edges.join(merged.toDF(end, "label"), end).select(other, F.col("label").alias(end))
-        edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
+        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         merges.append(merged)
-    labels = merges.pop() if merges else edges.toDF("node", "label")
+    labels = edges.coalesce(1).mapInArrow(_finish, "node long, label long")
     for merged in reversed(merges):
         labels = merged.join(labels.toDF("label", "final"), "label", "left").select(
             "node", F.coalesce("final", "label").alias("label")
@@ -35,3 +40,9 @@ def component_labels(links: DataFrame) -> DataFrame:
 
 def _drawn(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("draw"), F.col(node).alias("node"))
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.zeros((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)])
+    nodes, a, b = number_nodes(*links)
+    yield pa.record_batch({"node": nodes, "label": nodes[smallest_linked(len(nodes), a, b)]})
