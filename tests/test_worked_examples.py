@@ -270,3 +270,182 @@ def test_an_answer_in_either_order_settles_a_pair(run):
         (1, 3, 2, "/trip/v1/driving/-0.0005,0.0;1.0,1.0;3.0,1.0?source=first"),
         (2, 3, 0, "/trip/v1/driving/-0.0005,0.0;2.0,1.0;3.0,1.0?source=first"),
     ]
+
+
+def rides(*listed, time="2021-01-04 08:50"):
+    """Rides between those ids, each station named by its letter. They end in the hour after 08:00."""
+    names = {1: "A", 2: "B", 3: "C", 4: "D"}
+    return [pickup(a, time, names.get(a)) | dropoff(b, f"{time[:10]} 09:10", names.get(b)) for a, b in listed]
+
+
+def regions(*listed):
+    return [{"station_id": station_id, "region": region} for station_id, region in listed]
+
+
+# Station 1 sends four bikes and gets two back, 2 gains one, and 3 gains one. Two ends lie outside any station.
+MORNING = rides((1, 2), (1, 2), (2, 1), (1, 3), (1, 1), (3, None), (None, 3))
+# A hundredth of a degree along the equator.
+STEP_KM = pytest.approx(1.11195, abs=1e-5)
+
+
+def test_early_january_lies_in_the_old_years_week_and_ties_round_to_even(run):
+    start = pickup(1, "2021-01-03 23:59", None, (-0.0005, 0.000025))
+    trips = [start | dropoff(2, "2021-01-04 00:01", None, (3.0, None))]
+    columns = "start_lon_lat end_lat_lon start_weekday start_week start_hour end_weekday end_week end_day"
+    assert run("prepare_trips", columns, trips=trips) == [("-0.0005,0.00002", "nan,3.0", 6, 53, 23, 0, 1, 4)]
+
+
+def test_a_ride_is_listed_under_every_selection_that_it_meets(run):
+    options = {"week": 49, "week_of": date(2021, 1, 1), "day": 2, "on_date": date(2020, 12, 2), "hour": 9}
+    trips = [*rides((1, 2), time="2020-12-02 09:00"), *rides((3, 4), time="2021-01-02 08:00"), dropoff(5)]
+    assert run("select_trips", "start_station_id selection", options, trips=trips) == [
+        *((1, selection) for selection in ("date", "day", "dropoff_hour", "pickup_hour", "week")),
+        *((3, selection) for selection in ("day", "dropoff_hour", "year_week")),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        ("departure_counts", "start_station_name trips", [("A", 4), ("B", 1), ("C", 1)]),
+        ("arrival_counts", "end_station_name trips", [("A", 2), ("B", 2), ("C", 2)]),
+        (
+            "od_counts",
+            "key_position start_station_id end_station_id trips count_position",
+            [(0, 1, 1, 1, 1), (1, 1, 2, 2, 0), (2, 1, 3, 1, 2), (3, 2, 1, 1, 3)],
+        ),
+        (
+            "station_flow_flags",
+            "position station_id departures arrivals net_flow_in net_flow_out",
+            [(0, 2, 1, 2, 1, 0), (1, 3, 1, 2, 1, 0), (2, 1, 4, 2, 0, 1)],
+        ),
+        (
+            "hourly_station_counts",
+            "hour station_name trips",
+            [(8, "A", 4), (8, "B", 1), (8, "C", 1), (9, "A", 2), (9, "B", 2), (9, "C", 2)],
+        ),
+        ("one_way_paths", "position a_id b_id net_to_b one_way_share", [(0, 1, 2, 1, 1 / 3), (1, 1, 3, 1, 1.0)]),
+    ],
+)
+def test_the_counts_of_one_morning(run, job, columns, expected):
+    assert run(job, columns, trips=MORNING) == expected
+
+
+def test_a_path_with_exactly_the_share_is_popular(run):
+    columns = "start_station_id end_station_id trips city_trips"
+    assert run("approx_popular_paths", columns, {"share": 0.4}, trips=MORNING) == [(1, 2, 2, 5)]
+
+
+def test_a_moved_station_is_counted_at_each_position(run):
+    trips = [pickup(1, "2021-01-04", "A", (east, 2.0)) for east in (1.000001, 1.000004, 1.5, None)]
+    assert run("located_station_counts", "longitude trips", trips=trips) == [(None, 1), (1.0, 2), (1.5, 1)]
+
+
+def test_a_station_in_two_regions_brings_its_flow_to_both(run):
+    assigned = regions((1, 1), (1, 1), (1, 2), (3, 2), (4, 2))
+    found = run("regional_net_flow", "region station_id net_add ini_bikes", trips=MORNING, station_regions=assigned)
+    assert [(*row[:2], row[2][7:11], row[3][:2]) for row in found] == [
+        (1, 1, [0, -4, 2, 0], [5.0, 0.0]),
+        (2, 1, [0, -4, 2, 0], [5.0, 0.0]),
+        (2, 3, [0, -1, 2, 0], [5.0, 0.0]),
+    ]
+
+
+def test_the_first_region_drains_into_the_second_and_into_none(run):
+    tables = {"trips": MORNING, "station_regions": regions((1, 1), (1, 3), (2, 2))}
+    transfers = run("region_transfers", "from_region to_region trips net_trips", **tables)
+    assert transfers == [(1, 0, 1, 1), (1, 1, 1, 0), (1, 2, 2, 1), (2, 1, 1, -1)]
+    assert run("weekly_imbalance_rollup", "level region stations surplus deficit", **tables) == [
+        ("all", None, 3, 2, 2),
+        ("city", None, 3, 2, 2),
+        ("region", 0, 1, 1, 0),
+        ("region", 1, 1, 0, 2),
+        ("region", 2, 1, 1, 0),
+    ]
+
+
+def test_a_station_climbs_and_a_new_one_has_no_earlier_rank(run):
+    trips = rides((1, 2), (1, 2), (2, 1)) + rides((2, 1), (2, 1), (3, 1), time="2021-01-11 08:00")
+    found = run("station_rank_changes", "week_start position station_id previous_departures places_gained", trips=trips)
+    assert [row[1:] for row in found[2:]] == [(0, 2, 1, 1), (1, 3, 0, None)]
+
+
+def test_stops_are_numbered_after_the_unknown_and_the_early_are_left_out(run):
+    listed = stops((11, 1), (10, 1), (11, 77), (11, 1), (22, 1), (23, 1))
+    dictionary = [station(1, "Old", "nan,nan", 9), station(1, "Quay", "1.0,2.0", 2), station(1, "Key", "5.0,6.0", 1)]
+    assert run("located_stops", "t stop_seq stops_in_hour station_name", van_stops=listed, stations=dictionary) == [
+        (11, 1, 2, "Quay"),
+        (11, 2, 2, "Quay"),
+        (22, 1, 1, "Quay"),
+    ]
+
+
+def test_the_coverage_audit_names_what_each_station_lacks(run):
+    tables = {"stations": [station(1), station(3)], "station_regions": regions((1, 1), (3, 1), (3, 2)), "van_stops": []}
+    assert run("station_coverage_audit", "station_id findings", trips=rides((1, 2)), **tables) == [
+        (1, []),
+        (2, ["not_in_dictionary", "no_region", "arrival_only"]),
+        (3, ["several_regions", "idle"]),
+    ]
+
+
+def test_distances_along_the_equator(run):
+    placed = [station(1, "A", "0.0,0.0"), station(2, "B", "0.01,0.0"), station(3, "C", "-0.01,0.0")]
+    tables = {"trips": MORNING, "stations": placed, "road_legs": legs((1, 2, 1500.0, None), (2, 1, 3000.0, 1.0))}
+    detours = run("road_detours", "position from_id trips road_km straight_km", **tables)
+    assert detours == [(0, 2, 1, 3.0, STEP_KM), (1, 1, 2, 1.5, STEP_KM)]
+    donors = run("nearest_surplus_stations", "position donor_id deficit surplus km", **tables)
+    assert donors == [(0, 2, 2, 1, STEP_KM), (1, 3, 2, 1, STEP_KM)]
+
+
+def test_a_station_without_a_region_takes_its_nearest_neighbours_smallest(run):
+    trips = [pickup(n, None, None, (east, 0.0)) for n, east in enumerate((0.0, 0.01, -0.02))]
+    assigned = regions((1, 3), (1, 2), (2, 1))
+    found = run("assign_missing_regions", "station_id neighbour_id region km", trips=trips, station_regions=assigned)
+    assert found == [(0, 1, 2, STEP_KM)]
+
+
+def test_a_bike_left_222_metres_from_a_station_is_matched_and_one_at_256_is_not(run):
+    trips = [{"trip_id": n, **dropoff(None, None, None, (east, 0.0))} for n, east in enumerate((0.002, 0.0023))]
+    found = run("match_undocked_ends", "trip_id station_id", trips=trips * 2, stations=[station(7, "A", "0.0,0.0")])
+    assert found == [(0, 7), (1, None)]
+
+
+def test_bikes_flow_from_a_source_through_a_pair_into_a_sink(run):
+    trips = rides((1, 2), (2, 3), (3, 2), (3, 4), (5, 5))
+    assert run("station_islands", "station_id island_id island_size", trips=trips)[3:] == [(4, 1, 4), (5, 5, 1)]
+    roles = [(1, 1, "source"), (2, 2, "through"), (3, 2, "through"), (4, 4, "sink"), (5, 5, "closed")]
+    assert run("bike_traps", "station_id group_id role", trips=trips) == roles
+
+
+def test_the_streams_of_one_morning(run):
+    tables = {"trips": MORNING, "station_regions": regions((1, 1))}
+    assert run("stream_daily_hotspots", "side position station_id trips", **tables)[3:] == [
+        ("start", 0, 1, 4),
+        ("start", 1, 2, 1),
+        ("start", 2, 3, 1),
+    ]
+    balance = run("stream_region_balance", "region span_start net_add", **tables)
+    assert [(start.hour, net) for region, start, net in balance if region] == [(6, -4), (7, -2), (8, -2), (9, 2)]
+
+
+def test_the_live_intake_takes_a_repeated_record_once_and_names_its_first_fault(run):
+    backwards = pickup(1, "2021-01-04 08:00:01") | dropoff(2, "2021-01-04 08:00:00.5")
+    delivered = [*rides((1, 2), (1, None)), backwards, pickup(None)]
+    trips = [{"trip_id": n, "received_at": at("2021-01-05"), **ride} for n, ride in enumerate(delivered)]
+    assert run("stream_trip_intake", "trip_id status duration_s", trips=trips * 2) == [
+        (0, "ok", 1200.0),
+        (1, "missing_station", 1200.0),
+        (2, "ends_before_start", -0.5),
+        (3, "missing_time", None),
+    ]
+
+
+def test_live_answers_make_hours_ready_and_pair_tours_known(run):
+    pair = {"kind": "pair", "a_id": 1, "b_id": 2}
+    asked = answers((hour(8), None), (hour(8), 900), (hour(9), None), (hour(11), 5), (pair, 1125), (pair, None))
+    responses = [{"city_id": 1, **response, "received_at": at("2021-01-03")} for response in asked]
+    tables = {"van_stops": stops((8, 1), (8, 1), (9, 1), (10, 1)), "router_responses": responses}
+    readiness = run("stream_route_readiness", "t stops attempts status", **tables)
+    assert readiness == [(8, 2, 2, "ready"), (9, 1, 1, "failed"), (10, 1, 0, "waiting")]
+    assert run("stream_pair_tour_results", "response_id km minutes", **tables) == [(4, 1.12, 1.0)]
