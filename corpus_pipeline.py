@@ -1,7 +1,8 @@
 """From raw documents to compressed training tokens, in five stages. Part of ``dockflow.llm``.
 
 Each stage takes (spark, docs, data) and works on all that the one before it kept. All but the last return the columns
-they were given, whatever those are called, and every stage turns an empty table into an empty table.
+they were given, whatever those are called, and every stage turns an empty table into an empty table. Texts are read and
+kept whole, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +13,43 @@ from dockflow.runtime import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Drop what a classifier learned from these documents rejects. Null and blank texts go; repeats fare alike."""
+    """Drop what a classifier learned from these documents rejects, judging long texts whole.
+
+    Null and blank texts go, and repeated rows fare alike.
+    """
     return quality.drop_low_quality(docs, quality.fit_quality_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Keep one row, with the smallest doc_id, of each group of near duplicates. Null and blank texts are one group."""
+    """Keep one row, with the smallest doc_id, of each group of near duplicates or repeated rows.
+
+    Long texts are fingerprinted whole. Null and blank texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item. Null and blank texts stay."""
+    """Drop documents that share ten consecutive words with a benchmark item, anywhere in their length.
+
+    Null and blank texts stay, and repeated rows fare alike.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data, "benchmark"), window_words=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Thin out or repeat whole documents until the sources, a null one included, weigh 5, 2, 1 in turn.
 
-    A repeated document keeps its doc_id. Null and blank texts go.
+    A repeated document keeps its doc_id, and a row that comes twice counts twice. Null and blank texts go. A long
+    text is never cut.
     """
     return mixing.mixed_documents(docs, mixing.plan_mix(docs, SOURCE_WEIGHTS, shards=SHARDS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data: str, output: str | None = None) -> DataFrame:
-    """Store every row, repeats included, as token ids and report it as read back. A null text is just the end id."""
+    """Store every row, repeats included, as token ids and report it as read back.
+
+    A null text is just the end id, and a long one stays in one block.
+    """
     return stored_token_digests(docs, output)
 
 
