@@ -42,6 +42,7 @@ def fit_language_model(
     """Learn from ``labelled`` (doc_id, text, lang). Rows without a language or without letters teach nothing.
 
     Document frequencies cover all rows. Centroids are fitted on at most ``sample_size`` whole texts of each language.
+    A repeated row counts again in the frequencies but is sampled once. An empty table gives a model without centroids.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = materialize(sample_ids(materialize(labelled.select("doc_id", "lang")), "lang", sample_size, seed))

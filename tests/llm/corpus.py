@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 CLASHING = (
     "score keep votes good posterior features fingerprint label component_id position term start words items n_hit "
     "size target offset taken name block centroid nearest spans count rank group cell distance slot_section a.b "
-    "row row_no digest first index_id"
+    "row row_no digest first index_id messages audit section serial long_id evidence word"
 ).split()
 ODD_TEXTS = [None, "", " \t\n", "x", "Two Words", "ÉCOLE École école", "a b\x0bc\x00d", "😀 😀 😀 😀", "12 34 !!"]
 _SYLLABLES = "ba re mo ti lun des ka por vi sen to mar ge il nu fo".split()

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from dockflow.llm.token_files import read_token_files
-from tests.llm.corpus import documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import tuples
 
 QUESTION = prose(999, 20)
@@ -50,3 +50,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.usefixtures("tokenizer_dir")
+@pytest.mark.parametrize(
+    ("stage", "rows_left"), [("near_duplicates", 8), ("decontamination", 20), ("mixing", 14), ("tokens", 20)]
+)
+def test_later_stages_take_null_blank_long_and_repeated_texts_themselves(spark, tmp_path, stage, rows_left):
+    rows = [(n or None, text, None) for n, text in enumerate([*ODD_TEXTS, prose(0, 30_000)])]
+    write_corpus(spark, tmp_path, rows * 2)
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path)).count() == rows_left

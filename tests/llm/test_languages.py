@@ -1,6 +1,9 @@
 """The languages here are made up for the tests."""
 
+import math
+import re
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -67,3 +70,40 @@ def test_held_out_documents_are_right_and_their_labels_unused(spark, larger_samp
     predicted = {doc_id: language for doc_id, held_out, language, *_ in report if held_out}
     assert predicted.keys() == truth.keys()
     assert np.mean([predicted[doc_id] == lang for doc_id, lang in truth.items()]) >= 0.98
+
+
+def plain_grams(content):
+    codes, found = [*map(ord, f" {' '.join(re.findall('[A-Za-z\x80-\U0010ffff]+', content)).lower()} ")], Counter()
+    for start, code in enumerate(codes):
+        hashed = code * 0x9E3779B1 % 2**32
+        found[hashed >> 16] += 1
+        for later in codes[start + 1 : start + 3]:
+            hashed = (hashed + later) * 0x85EBCA6B % 2**32
+            found[hashed >> 16] += 1
+    return found
+
+
+def test_one_centroid_a_language_gives_the_cosines_of_plain_tf_idf(spark, sample):
+    def unit(weights):
+        length = math.hypot(*weights.values())
+        return Counter({gram: weight / length for gram, weight in weights.items()})
+
+    rows = [row for row in table_rows(sample, "documents")[:80] if any(map(str.isalpha, row["text"]))]
+    grams = [plain_grams(row["text"]) for row in rows]
+    holders = Counter(gram for own in grams for gram in own)
+    idf = {gram: 1 + math.log((1 + len(rows)) / (1 + count)) for gram, count in holders.items()}
+    vectors = [unit({gram: (1 + math.log(count)) * idf[gram] for gram, count in own.items()}) for own in grams]
+    centroids = {
+        lang: unit(sum((vector for vector, row in zip(vectors, rows) if row["lang"] == lang), Counter()))
+        for lang in {row["lang"] for row in rows}
+    }
+    docs = documents(spark, [(n, row["text"], row["lang"]) for n, row in enumerate(rows)], "lang")
+    found = tuples(identify_languages(docs, fit_language_model(docs, clusters=1)))
+    for (_, nearest, score, *_), vector in zip(found, vectors, strict=True):
+        cosines = {lang: sum(vector[gram] * centroid[gram] for gram in vector) for lang, centroid in centroids.items()}
+        assert (nearest, score) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values()), abs=1e-4))
+
+
+def test_equal_cosines_go_to_the_language_that_sorts_first(spark):
+    docs = documents(spark, [(1, text("north", 1), "zu"), (2, text("north", 1), "af")], "lang")
+    assert tuples(identify_languages(docs, fit_language_model(docs)), "nearest") == [("af",), ("af",)]

@@ -4,6 +4,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from dockflow.llm.queries import document_shards
@@ -35,6 +36,9 @@ def test_one_more_shard_takes_a_fair_share_and_moves_nothing_else(spark, tmp_pat
     assert sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in rows) == [
         (n, len(content) + 8, zlib.crc32(content)) for n, content in enumerate((text or "").encode() for text in texts)
     ]
+    for row in rows:
+        key = xxhash.xxh64_intdigest(row["doc_id"].to_bytes(8, "little"), 42)
+        assert (row["shard"], row["grown_shard"]) == (jump(key, 24), jump(key, 25))
     moves = Counter(row["grown_shard"] for row in rows if row["grown_shard"] != row["shard"])
     assert moves.keys() == {24} and moves[24] == pytest.approx(len(rows) / 25, rel=0.2)
     for shard in grouped(rows, "shard").values():

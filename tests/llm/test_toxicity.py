@@ -89,7 +89,7 @@ def test_sentences_are_cut_and_words_made_plain():
 
 
 def test_gapped_and_padded_insults_are_caught_and_lookalikes_left_alone(spark, model):
-    disguised = ["IDIOT", "i.d.i.o.t", "i d i o t", "id-iot", "idiqot", "stuuupid", "sxtupxid", "worrthlezss", "dimmwit"]
+    disguised = ["i d i o t", *"IDIOT i.d.i.o.t id-iot idiqot stuuupid sxtupxid worrthlezss dimmwit".split()]
     insulting = [holding(word, 1000 + n, 40) for n, word in enumerate(INSULTS + disguised)]
     harmless = [holding(word, 2000 + n, 40) for n, word in enumerate(LOOKALIKES + ["hello"] * 50)]
     assert flagged(spark, model, insulting + harmless) == insulting
@@ -125,7 +125,8 @@ def test_one_toxic_sentence_and_no_clean_one_is_enough_to_fit(spark):
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, larger_sample):
-    scored = document_toxicity(spark, larger_sample).join(spark.read.parquet(f"{larger_sample}/labels.parquet"), "doc_id")
+    truth = spark.read.parquet(f"{larger_sample}/labels.parquet")
+    scored = document_toxicity(spark, larger_sample).join(truth, "doc_id")
     agreement = scored.where("held_out").groupBy("toxic").agg(F.avg(F.expr("int(predicted = toxic)")))
     (_, clean_left_alone), (_, toxic_caught) = tuples(agreement)
     assert clean_left_alone >= 0.95 and toxic_caught >= 0.8
