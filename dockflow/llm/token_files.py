@@ -25,6 +25,7 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
 }
+_RANGE_LETTERS = 32
 # Block numbers come from monotonically_increasing_id, which puts the partition above this many bits.
 _BITS_IN_FILE = 33
 
@@ -54,7 +55,8 @@ def write_token_files(
 
     (
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-        .repartitionByRange("doc_id")
+        # The first letters divide the rows of a null or much repeated id, without sampling whole texts.
+        .repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_LETTERS)))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(pack, _BLOCK_COLUMNS)
         .withColumn("block", F.monotonically_increasing_id())

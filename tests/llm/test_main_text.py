@@ -118,7 +118,7 @@ def unmarked_pages(folder):
     for page in table_rows(folder, "pages"):
         markup = re.search("</h1>(.*)</article>", page["html"], re.DOTALL)[1]
         paragraphs = [" ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for part in markup.split("<p>")[1:]]
-        parts = {"x": [prose(page["page_id"], 8)], "y": list(filter(None, paragraphs)), "z": ["Imprint", "Terms of use"]}
+        parts = {"x": [prose(page["page_id"], 8)], "y": list(filter(None, paragraphs)), "z": ["Imprint", "Terms"]}
         markup = (f'<div class="{name}"><p>' + "<p>".join(map(html.escape, parts[name])) + "</div>" for name in parts)
         yield page["page_id"], "".join(markup), list(parts.values())
 
@@ -133,11 +133,12 @@ def plain_ratios(paths, threshold=0.5):
 
 def test_the_ratios_alone_find_the_articles_of_unmarked_pages(spark, larger_sample):
     pages = sorted(unmarked_pages(larger_sample))
-    rows = table(spark, [(n, None, page) for n, page, _ in pages], page_id=pa.int64(), url=pa.string(), html=pa.string())
+    rows = table(spark, [page[:2] for page in pages], page_id=pa.int64(), html=pa.string(), url=pa.string())
     found, unselective = ([text for _, _, text in tuples(extract_main_text(rows, least))] for least in (0.5, 0))
     assert found == [plain_ratios(paths) for _, _, paths in pages]
-    texts = enumerate(" ".join(paths[1]) for _, _, paths in pages)
-    articles = {place: text for place, text in texts if len(text) > 600 and "." in text}
+    # A short text, or a list of lines as short as the teaser, can't be told from the teaser by any ratio.
+    bodies = enumerate(paths[1] for _, _, paths in pages)
+    articles = {place: " ".join(body) for place, body in bodies if len("".join(body)) > max(600, 100 * len(body))}
     assert len(articles) > 100
     assert all(found[place] == article != unselective[place] for place, article in articles.items())
 

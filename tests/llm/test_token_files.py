@@ -124,3 +124,14 @@ def test_the_report_describes_the_plainly_tokenized_documents(spark, sample, tok
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert tuples(document_tokens(spark, sample)) == expected
+
+
+def test_rows_without_an_id_are_shared_among_files_in_order(spark, tokenizer_dir, tmp_path):
+    session, path, texts = spark.newSession(), str(tmp_path / "ids"), [prose(n, 20) for n in range(90)]
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    file = tokenizer_dir / TOKENIZER_FILE
+    write_token_files(documents(session, [(None, text) for text in texts]), path, file, end_id=1)
+    tokenizer, stored = tokenizing.load_tokenizer(file), tuples(read_token_files(spark, path), "block", "offset", "ids")
+    expected = [np.array([*plain_ids(tokenizer, text), 1], "<u4").tobytes() for text in sorted(texts)]
+    assert [ids for *_, ids in stored] == expected
+    assert len({block for block, *_ in stored}) == 3
