@@ -13,12 +13,14 @@ from dockflow.streaming import rides as live_rides
 TOPICS = {
     "Intake": (
         files.trip_file_audit,
+        files.trip_folder_backlog,
         files.ingest_trip_folder,
         files.load_stop_folder,
         lookups.load_station_dictionary,
         lookups.load_station_regions,
         lookups.load_road_legs,
         upkeep.trip_delivery_merge,
+        upkeep.delivery_merge_report,
         upkeep.incremental_net_flow,
         upkeep.station_dictionary_upsert,
         upkeep.road_legs_upsert,
@@ -89,6 +91,7 @@ TOPICS = {
         tours.station_pair_tours,
         tours.pair_tour_savings,
         tours.hotspot_tours,
+        tours.station_inspection_tours,
         roads.path_distances,
         roads.travel_cost_matrix,
         roads.road_detours,

@@ -33,7 +33,7 @@ _MAX_LEGS = 1 << 20
 
 
 def quickest_paths(pairs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Add to each pair the totals of its quickest path over drivable ``legs``; null if there is none.
+    """Add to each distinct pair the totals of its quickest path over drivable ``legs``; null if there is none.
 
     The roads are first split into networks that no leg connects. Those that fit a task are searched side by side. A
     larger one is searched with joins, unless so many of its pairs are wanted that its table is completed in tiles.

@@ -45,6 +45,23 @@ def trip_file_audit(spark: SparkSession, data: Data) -> DataFrame:
     return trip_files.audit_files(use_all_cores(load(spark, data, "trip_files"), "file_id"))
 
 
+def trip_folder_backlog(
+    spark: SparkSession, folder: str, output: str | None = None, city_id: int = SINGLE_CITY_ID
+) -> DataFrame:
+    """Count each city's ride exports under a folder, and those that still wait to be loaded, without opening any.
+
+    ``output`` is where ``ingest_trip_folder`` keeps its tables. Nothing is written there.
+    """
+    loaded = Store(spark, output_folder(spark, output)).read(LOADED_FILES).selectExpr("file", "true AS is_loaded")
+    listed = TextFolder(spark, folder).files("size").join(loaded, "file", "left")
+    return listed.groupBy(path_label("city_id", "bigint", city_id)).agg(
+        F.expr("count(*) AS files"),
+        F.expr("count_if(size = 0) AS empty_files"),
+        F.expr("count_if(is_loaded IS NULL) AS waiting_files"),
+        F.expr("sum(if(is_loaded, 0, size)) AS waiting_bytes"),
+    )
+
+
 def ingest_trip_folder(
     spark: SparkSession, folder: str, output: str | None = None, city_id: int = SINGLE_CITY_ID
 ) -> DataFrame:

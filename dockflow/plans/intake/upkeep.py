@@ -15,12 +15,14 @@ from dockflow.operators.trips import having, with_week
 from dockflow.runtime import materialize, output_folder, use_all_cores
 from dockflow.sources.listing import TaskFolder
 from dockflow.sources.ride_table import BUCKET_RIDES, RideTable
-from dockflow.sources.schemas import TABLES
+from dockflow.sources.schemas import RIDE_COLUMNS, TABLES
 from dockflow.sources.sinks import RunOutput
 from dockflow.sources.store import Store, Table
 from dockflow.sources.tables import Data, load, parquet_path
 
 CURRENT_RIDES = Table("current_rides", TABLES["trips"], "trunc(started_at, 'week')")
+_MERGE_COUNTS = ("new_rides", "corrected_rides", "resent_rides")
+MERGE_LOG = Table("merge_log", {"month": "date", **dict.fromkeys(("city_id", *_MERGE_COUNTS), "bigint")})
 NET_FLOW = Table(
     "net_flow",
     {
@@ -66,11 +68,31 @@ def trip_delivery_merge(
     The table is kept by week of the ride, in buckets of about ``bucket_rides`` at most. A delivery rewrites only the
     buckets in which it replaces a ride, and input files that an earlier run has merged are not read again.
     """
-    store = Store(spark, output_folder(spark, output))
+    return _merged_store(spark, data, output, bucket_rides).read(CURRENT_RIDES)
+
+
+def delivery_merge_report(
+    spark: SparkSession, data: Data, output: str | None = None, bucket_rides: int = BUCKET_RIDES
+) -> DataFrame:
+    """Merge the deliveries as ``trip_delivery_merge`` does, and count what each month changed in each city.
+
+    A ride's last version of a month is ``new``, or else it is ``corrected`` or ``resent`` unchanged, going by the
+    version that it replaces. Many corrections point to a faulty feed.
+    """
+    log = _merged_store(spark, data, output, bucket_rides).read(MERGE_LOG)
+    return log.groupBy("month", "city_id").agg(*(F.sum(name).alias(name) for name in _MERGE_COUNTS))
+
+
+def _merged_store(spark: SparkSession, data: Data, output: str | None, bucket_rides: int) -> Store:
+    store, ride = Store(spark, output_folder(spark, output)), F.struct("city_id", *RIDE_COLUMNS)
+    outcomes = (F.isnull("earlier"), F.col("earlier") != ride, F.col("earlier") == ride)
+    counts = [F.count_if(outcome).alias(name) for name, outcome in zip(_MERGE_COUNTS, outcomes)]
     for source, version, delivery in _waiting_deliveries(store, CURRENT_RIDES, data):
         with store.update(source, version):
-            RideTable(store, CURRENT_RIDES, bucket_rides).merge(delivery)
-    return store.read(CURRENT_RIDES)
+            added, replaced = RideTable(store, CURRENT_RIDES, bucket_rides).merge(delivery)
+            compared = added.join(replaced.select("trip_id", ride.alias("earlier")), "trip_id", "left")
+            store.append(MERGE_LOG, compared.groupBy(month_start("received_at").alias("month"), "city_id").agg(*counts))
+    return store
 
 
 def incremental_net_flow(
@@ -101,12 +123,14 @@ def _waiting_deliveries(store: Store, table: Table, data: Data) -> Iterator[tupl
     Files that are older than every new or changed one are skipped without being opened.
     """
     spark = store.spark
-    trips, path = load(spark, data, "trips"), parquet_path(spark, data, "trips")
+    path = parquet_path(spark, data, "trips")
     if not (folder := path and TaskFolder.at(spark, path)):
-        yield from _waiting_months(store, table, trips)
+        yield from _waiting_months(store, table, load(spark, data, "trips"))
         return
     merged = Table(f"{table.name}_files", {"name": "string", "size": "bigint", "modified": "bigint"})
     listed = folder.files(spark).withColumn("name", F.concat(F.lit(folder.uri), "name"))
+    # Loading comes second, so a file that arrives meanwhile can't be recorded without having been read.
+    trips = load(spark, data, "trips")
     new = listed.join(store.read(merged), list(merged.columns), "anti")
     if (oldest := new.agg(F.min("modified")).first()[0]) is not None:
         # Some file systems tell Spark the time only to the second.

@@ -1,4 +1,4 @@
-"""Closed tours from the depot: through pairs of stations and through the busiest stations."""
+"""Closed tours from the depot: through pairs of stations, through the busiest stations and through all of them."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.defaults import HOTSPOTS
 from dockflow.operators import CITY, pairs, routes, stations
 from dockflow.operators.costs import drivable_legs, two_way_roads
-from dockflow.operators.groups import all_groups_fit
+from dockflow.operators.groups import all_groups_fit, refusing_huge_groups
 from dockflow.operators.periods import Period
 from dockflow.operators.popularity import count_trips, top_hotspots
 from dockflow.operators.trips import timed_ends
@@ -84,3 +84,16 @@ def hotspot_tours(
     counts = count_trips(timed_ends(trips, hour), [*HOTSPOT_LIST, "station_id"])
     tours = routes.closed_tours(top_hotspots(counts, HOTSPOT_LIST, k=k).join(cities, "city_id"), HOTSPOT_LIST)
     return routes.plan_routes(tours, drivable_legs(road_legs), HOTSPOT_LIST).drop("is_exact")
+
+
+def station_inspection_tours(spark: SparkSession, data: Data) -> DataFrame:
+    """Plan one tour from each city's depot through all of its stations, for inspecting or servicing the docks.
+
+    Stations that lack a drivable leg from the depot or back to it are left out, because their roads aren't known yet.
+    """
+    dictionary, cities, road_legs = load_all(spark, data, "stations", "cities", "road_legs")
+    legs = materialize(drivable_legs(road_legs))
+    stops = dictionary.select("city_id", "station_id").distinct().join(cities, "city_id")
+    for ends in (["depot_id", "station_id"], ["station_id", "depot_id"]):
+        stops = stops.join(legs.select("from_id", "to_id").toDF(*ends), ends, "semi")
+    return routes.plan_routes(routes.closed_tours(refusing_huge_groups(stops, CITY), CITY), legs, CITY)

@@ -54,9 +54,9 @@ class TextFolder:
         self._reader = _TaskReader(spark, str(path), folder, block_bytes) if folder else _SparkReader(spark, str(path))
         self._files = self._reader.listing().select("*", _file_key("file"))
 
-    def files(self) -> DataFrame:
-        """The path of every file, empty or not, as ``file``, and its ``file_key``."""
-        return self._files.select("file", "file_key")
+    def files(self, *more: str) -> DataFrame:
+        """The path of every file, empty or not, as ``file``, and its ``file_key``. ``more`` can add its ``size``."""
+        return self._files.select("file", "file_key", *more)
 
     def texts(self) -> DataFrame:
         """``file_key`` and the whole ``text`` of each file that isn't empty."""
@@ -140,8 +140,9 @@ class _SparkReader:
         scan = self._spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
         # A scan has no row for an empty file.
         every = self._spark.createDataFrame(zip(scan.inputFiles()), "file string")
-        times = scan.select(_file_key("_metadata.file_path"), F.col("modificationTime").alias("modified"))
-        return materialize(every.select("file", _file_key("file")).join(times, "file_key", "left").drop("file_key"))
+        known = scan.select(_file_key("_metadata.file_path"), "length", "modificationTime")
+        listed = every.select("file", _file_key("file")).join(known, "file_key", "left")
+        return materialize(listed.selectExpr("file", "ifnull(length, 0) AS size", "modificationTime AS modified"))
 
     def texts(self, files: DataFrame) -> DataFrame:
         return self._scan(files, wholetext=True).selectExpr("file_key", "value AS text")

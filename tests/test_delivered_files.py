@@ -99,6 +99,15 @@ def test_no_ride_file_is_loaded_twice_after_a_stop_or_a_rerun(spark, tmp_path):
         assert tuples(files.ingest_trip_folder(spark, folder, output), "file_id") == [(1,), (2,), (3,)]
 
 
+@pytest.mark.usefixtures("either_file_access")
+def test_the_backlog_is_what_has_come_since_the_last_load(spark, tmp_path):
+    folder, store = deliver(tmp_path / "in", {"city_id=2/a.csv": "loaded"}), Store(spark, tmp_path / "out")
+    with store.update("ride files", folder):
+        store.append(files.LOADED_FILES, TextFolder(spark, folder).files().toDF("file", "file_id"))
+    deliver(tmp_path / "in", {"city_id=2/b.csv": "é", "city_id=2/c.csv": "", "d.csv": "abc"})
+    assert tuples(files.trip_folder_backlog(spark, folder, store.root)) == [(1, 1, 0, 1, 3), (2, 3, 1, 2, 2)]
+
+
 def test_a_second_file_with_the_same_id_is_quarantined_once(spark, tmp_path):
     text, output = f"{HEADER}\n{RIDE}\n", str(tmp_path / "out")
     folder = deliver(tmp_path / "in", {"file_id=7/a.csv": text, "file_id=7/b.csv": text + RIDE})

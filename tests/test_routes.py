@@ -169,6 +169,22 @@ def test_a_route_of_three_thousand_stops_is_solved(spark):
     assert round(duration_s * 10) == driven < nearest
 
 
+def test_an_inspection_tour_visits_every_connected_station_no_slower_than_nearest_first(spark, data):
+    legs, depots = drivable(data), {row["city_id"]: row["depot_id"] for row in table_rows(data, "cities")}
+    listed = grouped(table_rows(data, "stations"), "city_id")
+    planned = records(tours.station_inspection_tours(spark, data))
+    for tour in planned:
+        depot, ids = depots[tour["city_id"]], {row["station_id"] for row in listed[tour["city_id"],]}
+        stops = {stop for stop in ids if (depot, stop) in legs and (stop, depot) in legs}
+        greedy = nearest_first(legs, depot, stops, depot)
+        assert tour["stops"] == len(stops) and (tour["path"] or not greedy)
+        if tour["path"]:
+            seconds, metres = totals(legs, [depot, *tour["path"], depot])
+            assert sorted(tour["path"]) == sorted(stops) and (not greedy or seconds <= totals(legs, greedy)[0])
+            assert (tour["duration_s"], tour["distance_m"]) == (float(seconds), float(metres))
+    assert any(tour["path"] for tour in planned)
+
+
 def test_hotspot_tours_are_the_best_orders(spark, data):
     legs = drivable(data)
     wanted = sql_rows(
