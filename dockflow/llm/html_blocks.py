@@ -44,7 +44,7 @@ _ENDS = {
 _UNSHOWN_TAGS = _EMBEDDED | {"select", "template"}
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
+    "ad ads advert advertisement adverts banner bio breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disclaimer footer header masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar".split()
@@ -158,7 +158,8 @@ class Page:
         key = (parent, tag, names, role)
         if key not in self.paths:
             # The header of an article is part of it.
-            if tag == "header" and role is Role.FURNITURE and parent.role is Role.ARTICLE:
+            is_header = tag == "header" or any(words[-1:] == ("header",) for words in names)
+            if is_header and role is Role.FURNITURE and parent.declared_content:
                 role = Role.PLAIN
             declared = parent.declared_content or role in (Role.CONTENT, Role.ARTICLE)
             self.paths[key] = TagPath(parent, tag, role, declared, parent.in_furniture or role >= Role.FURNITURE)

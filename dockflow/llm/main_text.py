@@ -7,7 +7,7 @@ the tags and names on a path suggest only weighs its score, so no name can rule
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +20,10 @@ _MOST_LINKED = 0.8
 _PER_BLOCK = 0.8
 # What an element's role leaves of the scores of the paths through it.
 _ROLE_WEIGHTS = {Role.HIDDEN: 0.0, Role.FURNITURE: 0.03, Role.DOUBTFUL: 0.8}
-# What is left outside a page's main element and only article, and at least inside containers that repeat, as posts do.
-_OUTSIDE_CONTENT, _REPEATED = 0.05, 0.5
+# What is left outside a page's main element or only article, if that holds a headline and if it doesn't.
+_OUTSIDE_HEADED, _OUTSIDE_UNHEADED = 0.05, 0.4
+# What is left, at least, inside containers that repeat, as posts and teasers do.
+_REPEATED = 0.5
 # What is left of a path's score for each level that must be climbed beyond its own container.
 _DECAY = 0.2
 # Elements that never contain an article, only a part of one, and those that keep their loose text to themselves.
@@ -29,6 +31,8 @@ _PARTS = frozenset("blockquote dd dl figure li ol p section table tbody thead tr
 _CONTAINERS = frozenset("article div main td".split())
 # The score of one letter on an unmarked path. Furniture that scores less is no article, even if nothing else is.
 _LEAST_SCORE = 1.0
+# About that of one short sentence.
+_SENTENCE_SCORE = 10.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -54,8 +58,13 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     Character references are decoded and white space becomes single spaces. Hidden text and lists of links score 0.
     """
     page = Page(html)
-    scores = _weighted(page, _fused_ratios(page))
-    smoothed, least = _smoothed(page, scores), threshold * max(scores.values(), default=0)
+    ratios = _fused_ratios(page)
+    scores = _weighted(page, ratios, ())
+    if all(path.in_furniture and not path.declared_content and scores[path] < _LEAST_SCORE for path in scores):
+        return ""
+    # Whatever they are called, the elements around the best path have turned out to hold the article.
+    scores = _weighted(page, ratios, set(_upwards(_best_path(ratios, scores))))
+    smoothed, least = _smoothed(page, scores), threshold * max(scores.values())
     return " ".join(text for text, _, path in page.blocks if path in scores and 0 < smoothed[path] >= least)
 
 
@@ -72,18 +81,31 @@ def _fused_ratios(page: Page) -> dict[TagPath, float]:
     }
 
 
-def _weighted(page: Page, ratios: dict[TagPath, float]) -> dict[TagPath, float]:
-    """The ratios times what each element on the path suggests. A page of nothing but furniture gets none."""
+def _weighted(page: Page, ratios: dict[TagPath, float], trusted: Collection[TagPath]) -> dict[TagPath, float]:
+    """The ratios times what each element on the path suggests, unless it is visible and ``trusted``."""
     root, *paths = page.paths.values()
-    weights, central = {root: 1.0}, {root: False}
+    weights, central = {root: 1.0}, set()
     for path in paths:
         repeated = max(path.elements**-0.5, _REPEATED) if path.tag in _CONTAINERS else 1
-        weights[path] = weights[path.parent] * _ROLE_WEIGHTS.get(path.role, 1) * repeated
-        central[path] = central[path.parent] or (path.tag in ("main", "article") and path.elements == 1)
-    outside = _OUTSIDE_CONTENT if any(central.values()) else 1
-    scores = {path: ratio * weights[path] * (1 if central[path] else outside) for path, ratio in ratios.items()}
-    scraps = (path.in_furniture and not path.declared_content and scores[path] < _LEAST_SCORE for path in scores)
-    return {} if all(scraps) else scores
+        own = _ROLE_WEIGHTS.get(path.role, 1) * repeated
+        weights[path] = weights[path.parent] * (1 if own and path in trusted else own)
+        if path.parent in central or (path.tag in ("main", "article") and path.elements == 1):
+            central.add(path)
+    outside = _OUTSIDE_HEADED if any(path.tag == "h1" for path in central) else _OUTSIDE_UNHEADED if central else 1
+    return {path: ratio * weights[path] * (1 if path in central else outside) for path, ratio in ratios.items()}
+
+
+def _best_path(ratios: dict[TagPath, float], scores: dict[TagPath, float]) -> TagPath:
+    """The highest score, unless that is an undeclared scrap and some other path has whole sentences."""
+    best = max(scores, key=scores.get)
+    solid = (path for path in scores if ratios[path] >= _SENTENCE_SCORE and scores[path] >= _LEAST_SCORE)
+    return best if best.declared_content else max(solid, key=scores.get, default=best)
+
+
+def _upwards(path: TagPath | None) -> Iterator[TagPath]:
+    while path:
+        yield path
+        path = path.parent
 
 
 def _smoothed(page: Page, scores: dict[TagPath, float]) -> dict[TagPath, float]:
@@ -102,7 +124,8 @@ def _smoothed(page: Page, scores: dict[TagPath, float]) -> dict[TagPath, float]:
         near[path.parent] = max(near[path.parent], near[path] * (1 if path.tag in _PARTS else _DECAY), own)
         best[path.parent] = max(best[path.parent], best[path] * (_DECAY if path.tag == "article" else 1))
     for path in paths:
-        offered = max(near[path.parent], best[path.parent] if path.tag == "h1" else 0)
+        headed = path.parent.parent if path.parent.tag == "header" and not path.in_furniture else path.parent
+        offered = max(near[path.parent], best[headed] if path.tag == "h1" else 0)
         halfway, weighted = (offered * best[path]) ** 0.5, offered * _ROLE_WEIGHTS.get(path.role, 1)
         near[path] = max(near[path], halfway if path.role is Role.DOUBTFUL else weighted)
     return near

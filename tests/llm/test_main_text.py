@@ -53,13 +53,20 @@ def test_the_article_is_found_in_any_layout(page):
         (f"<div>{BODY}</div>" + f'<div class="post"><p>{prose(5, 45)}</p></div>' * 6, f"{FIRST} {SECOND}"),
         (f"<div>{BODY}</div><section>" + f"<article><p>{prose(5, 45)}</p></article>" * 6, f"{FIRST} {SECOND}"),
         (f'<main><article><p>{FIRST}<div class="share-this">Tell a friend!</div></article><p>{CHATTER}', FIRST),
+        (f'<div class="layout-sidebar"><div><p>{FIRST}</div><div class="sidebar">{SECOND}</div></div>© 2020', FIRST),
+        (f"<article><div><header><h1>T</h1></header></div><div><p>{FIRST}</div></article>", f"T {FIRST}"),
+        (f'<header><h1>Site</h1></header><div id="content"><header><h1>T</h1></header><div><p>{FIRST}', f"T {FIRST}"),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_names_only_weigh_and_the_whole_article_is_kept(page, article):
     assert main_text(page) == article
 
 
+def test_a_teaser_in_the_only_article_element_does_not_displace_the_story():
+    assert f"{FIRST} {SECOND}" in main_text(f"<div>{BODY}</div><div><article><p>{CHATTER}</article></div>")
+
+
 def test_short_blocks_among_the_content_are_kept():
     parts = f"<h1>Title</h1><p>{FIRST}<h2>More</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p>No."
     page = f'<div class="a">Welcome</div><div class="b">{parts}</div>'
