@@ -47,7 +47,8 @@ def repair_conversations(messages: DataFrame, *, section_messages: int = 256) ->
     text is empty. A message has the first fault that applies: ``blank``, ``duplicate`` (of an earlier role and text,
     as a repeated row is) or ``truncated`` (not ending a sentence). ``gaps`` counts missing turn numbers and ``illegal``
     the neighbours in a wrong order of roles. Texts are kept whole however long, rows without a conv_id form one
-    conversation, and an empty table gives no rows. ``section_messages`` bounds a row and changes no repair.
+    conversation, other columns are ignored, and an empty table gives no rows. ``section_messages`` bounds a row and
+    changes no repair.
     """
     if section_messages < 1:
         raise ValueError("a section needs at least one message")

@@ -53,8 +53,8 @@ def group_spellings(
     ``form`` is the commonest of those, ties going to the first by code point, if its count ``form_n`` is at least
     ``ratio`` times ``n``; otherwise both are null. ``root`` is where following forms ends, or else the word itself.
 
-    Null words are ignored, long ones are compared whole and an empty table gives no rows. Blocks of more than
-    ``block_limit`` words are split, which changes no result.
+    Null words and other columns are ignored, long words are compared whole and an empty table gives no rows. Blocks of
+    more than ``block_limit`` words are split, which changes no result.
     """
     if ratio <= 1 or min(min_length, min_count, block_limit) < 1:
         raise ValueError("ratio must be above 1, and min_length, min_count and block_limit must be positive")

@@ -109,8 +109,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """doc_id, ``score`` (0 to 1), ``toxic`` (at ``threshold`` or above) and ``evidence`` of each row. No shuffle.
 
     Every word of a text is scored, however long it is. ``evidence`` is the plain words of the worst sentence, the first
-    of equals, if the text is toxic. A null text, or one without words, scores 0. Repeated rows score alike, and an
-    empty table gives no rows.
+    of equals, if the text is toxic. A null text, or one without words, scores 0. Repeated rows score alike, other
+    columns are ignored, and an empty table gives no rows.
     """
     # Each Python worker keeps its copy of a broadcast, so the margins put there serve all of that worker's tasks.
     shared = docs.sparkSession.sparkContext.broadcast({})
