@@ -1,6 +1,6 @@
 """Choosing rows by the number of a week or day, without reading the other weeks and days.
 
-A file scan can skip data by a range of times, but not by ``weekofyear`` or ``dayofmonth``. So a choice such as "week
+A source can skip data by a range of times, but not by ``weekofyear`` or ``dayofmonth``. So a choice such as "week
 47" is written out as one range for each year that the table covers. Times outside those years are still tested one by
 one, so the years only decide how much is skipped and never which rows are found.
 """

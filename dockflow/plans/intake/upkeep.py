@@ -13,6 +13,7 @@ from dockflow.operators.flow import hourly_net_flow, total_flow
 from dockflow.operators.stations import add_season, departure_places, dictionary_rows
 from dockflow.operators.trips import having, with_week
 from dockflow.runtime import materialize, output_folder, use_all_cores
+from dockflow.sources.footers import FILE_MARK, in_files
 from dockflow.sources.listing import TaskFolder
 from dockflow.sources.ride_table import BUCKET_RIDES, RideTable
 from dockflow.sources.schemas import RIDE_COLUMNS, TABLES
@@ -20,6 +21,9 @@ from dockflow.sources.sinks import RunOutput
 from dockflow.sources.store import Store, Table
 from dockflow.sources.tables import Data, load, parquet_path
 
+# The source and version under which it is recorded, and its rows.
+Delivery = tuple[str, str, DataFrame]
+
 CURRENT_RIDES = Table("current_rides", TABLES["trips"], "trunc(started_at, 'week')")
 _MERGE_COUNTS = ("new_rides", "corrected_rides", "resent_rides")
 MERGE_LOG = Table("merge_log", {"month": "date", **dict.fromkeys(("city_id", *_MERGE_COUNTS), "bigint")})
@@ -117,7 +121,7 @@ def incremental_net_flow(
     return store.read(NET_FLOW)
 
 
-def _waiting_deliveries(store: Store, table: Table, data: Data) -> Iterator[tuple[str, str, DataFrame]]:
+def _waiting_deliveries(store: Store, table: Table, data: Data) -> Iterator[Delivery]:
     """Each month of the input that may hold something new. When all are merged, its files are recorded as merged.
 
     Files that are older than every new or changed one are skipped without being opened.
@@ -125,7 +129,7 @@ def _waiting_deliveries(store: Store, table: Table, data: Data) -> Iterator[tupl
     spark = store.spark
     path = parquet_path(spark, data, "trips")
     if not (folder := path and TaskFolder.at(spark, path)):
-        yield from _waiting_months(store, table, load(spark, data, "trips"))
+        yield from _waiting_months(store, table, load(spark, data, "trips"), is_scan=bool(path))
         return
     merged = Table(f"{table.name}_files", {"name": "string", "size": "bigint", "modified": "bigint"})
     listed = folder.files(spark).withColumn("name", F.concat(F.lit(folder.uri), "name"))
@@ -135,18 +139,22 @@ def _waiting_deliveries(store: Store, table: Table, data: Data) -> Iterator[tupl
     if (oldest := new.agg(F.min("modified")).first()[0]) is not None:
         # Some file systems tell Spark the time only to the second.
         recent = F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(oldest // 1000))
-        yield from _waiting_months(store, table, trips.where(recent))
+        yield from _waiting_months(store, table, trips.where(recent), is_scan=True)
         with store.update(f"{table.name} files", path):
             store.append(merged, new)
 
 
-def _waiting_months(store: Store, table: Table, trips: DataFrame) -> Iterator[tuple[str, str, DataFrame]]:
-    """The months not yet applied as they now stand, so that a month which has since grown is applied again."""
-    months = trips.groupBy(month_start("received_at")).agg(_fingerprint("trip_id", "received_at"))
-    for month, version in sorted(months.collect()):
-        source = f"{table.name} {month:%Y-%m}"
+def _waiting_months(store: Store, table: Table, trips: DataFrame, *, is_scan: bool) -> Iterator[Delivery]:
+    """The months not yet applied as they now stand, so that a month which has since grown is applied again.
+
+    The pass that finds them also notes each month's files, so merging a month opens no others.
+    """
+    marks = F.collect_set(F.expr(FILE_MARK if is_scan else "0"))
+    months = trips.groupBy(month_start("received_at")).agg(_fingerprint("trip_id", "received_at"), marks)
+    for month, version, files in sorted(months.collect()):
+        source, own = f"{table.name} {month:%Y-%m}", trips.where(in_files(files)) if is_scan else trips
         if not store.has_applied(source, version):
-            yield source, version, trips.where(in_days("received_at", month, monthrange(month.year, month.month)[1]))
+            yield source, version, own.where(in_days("received_at", month, monthrange(month.year, month.month)[1]))
 
 
 def _fingerprint(*columns: str) -> Column:

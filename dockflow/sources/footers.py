@@ -6,7 +6,7 @@ list them as pushed. Files that can't hold a period are therefore ruled out here
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from urllib.parse import unquote
@@ -24,6 +24,7 @@ from dockflow.sources.listing import TaskFolder
 # which bounds what is collected. Files that share one are merely read together.
 _MARKS, _PLAIN_NAME = 2**20, "^[A-Za-z0-9_.=-]*$"
 _CHECKSUM = f"if(_metadata.file_name RLIKE '{_PLAIN_NAME}', crc32(binary(_metadata.file_name)), 0)"
+FILE_MARK = f"(_metadata.file_size + {_CHECKSUM}) % {_MARKS}"
 _ANY_TIME = (date.min, date.max)
 
 
@@ -53,9 +54,12 @@ def outline_times(spark: SparkSession, folder: TaskFolder, column: str, period:
     tally = files.mapInArrow(read, "kind string, value long").groupBy("kind", "value").count()
     for kind, value, count in tally.collect():
         found[kind][value] = count
-    marks = ", ".join(map(str, found["mark"])) or "NULL"
-    worth_opening = F.expr(f"(_metadata.file_size + {_CHECKSUM}) % {_MARKS} IN ({marks})")
-    return TimeOutline(covered_years(found["year"]), worth_opening)
+    return TimeOutline(covered_years(found["year"]), in_files(found["mark"]))
+
+
+def in_files(marks: Iterable[int]) -> Column:
+    """A condition by which a scan opens only the files whose ``FILE_MARK`` is one of these."""
+    return F.expr(f"{FILE_MARK} IN ({', '.join(map(str, marks)) or 'NULL'})")
 
 
 def _mark(name: str, size: int) -> int:

@@ -4,7 +4,8 @@ No writer clears the folder it is given. Spark stages the new files and then swa
 were written, so a rerun replaces its own week, period or run date and a failed run changes nothing.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
@@ -25,6 +26,7 @@ _CSV_OPTIONS = {
 }
 # The partition keys that are dates, with the number of days from there that a partition is chosen by.
 _DAYS_OF_KEY = {"week_start": 7, "plan_date": 1, "period_start": 1}
+_LISTINGS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,11 @@ class Scope:
         """The existing ``key=value`` folders that it covers, with their values. Others aren't looked into."""
         found = {path: {}}
         for key in keys:
+            names = _in_each(spark, found, filesystem.names_matching, f"{key}=*")
             found = {
                 f"{folder}/{name}": {**values, key: name.removeprefix(f"{key}=")}
                 for folder, values in found.items()
-                for name in filesystem.names_matching(spark, f"{folder}/{key}=*")
+                for name in names[folder]
                 if self.covers(key, name.removeprefix(f"{key}="))
             }
         return found
@@ -62,6 +65,13 @@ class Scope:
 EVERYTHING = Scope()
 
 
+def _in_each[T](spark: SparkSession, folders: Collection[str], look: Callable[..., T], pattern: str) -> dict[str, T]:
+    """Look for a pattern in several folders at once, because on a remote file system a listing is mostly waiting."""
+    with ThreadPoolExecutor(_LISTINGS_AT_ONCE) as pool:
+        each = pool.map if len(folders) > 1 else map
+        return dict(zip(folders, each(lambda folder: look(spark, f"{folder}/{pattern}"), folders)))
+
+
 def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for. Without partitions it refuses an existing path."""
     if not partition_by:
@@ -85,14 +95,11 @@ def write_csv(
 @contextmanager
 def replacing(spark: SparkSession, path: str, keys: Sequence[str], scope: Scope, line_if_empty: str) -> Iterator[None]:
     """After a write, empty the partitions in ``scope`` that it left standing because it had no rows for them."""
-
-    def last_file(folder: str) -> str | None:
-        return filesystem.last_name_matching(spark, f"{folder}/part-*")
-
     covered = scope.partitions(spark, path, keys)
-    before = {folder: last_file(folder) for folder in covered}
+    before = _in_each(spark, covered, filesystem.last_name_matching, "part-*")
     yield
-    stale = [values for folder, values in covered.items() if last_file(folder) == before[folder]]
+    after = _in_each(spark, covered, filesystem.last_name_matching, "part-*")
+    stale = [values for folder, values in covered.items() if after[folder] == before[folder]]
     named = {key: str(scope.values[key]) for key in keys if scope.values.get(key) is not None}
     if len(named) == len(keys) and not scope.partitions(spark, path, keys):
         stale.append(named)

@@ -1,10 +1,10 @@
 """Building small input tables, and comparing results."""
 
 import math
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
-from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -132,7 +132,7 @@ def haversine_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
 @contextmanager
 def stop_at(commit: int) -> Iterator[None]:
     """Stop the job in the block when it has written the data of that commit but not yet committed it."""
-    numbers, create_text = count(1), filesystem.create_text
+    numbers, create_text = iter(range(1, sys.maxsize)), filesystem.create_text
 
     def create_or_stop(*arguments):
         if next(numbers) == commit:

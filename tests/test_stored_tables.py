@@ -99,6 +99,13 @@ def test_input_files_that_have_been_merged_are_not_read_again(spark, tmp_path):
     assert merge(spark, write_tables(tmp_path / "data", "a", trips=DECEMBER), tmp_path) == MERGED
 
 
+def test_each_month_of_a_first_load_reads_only_its_own_files(spark, tmp_path):
+    write_tables(tmp_path / "data", "november", trips=NOVEMBER * 3)
+    data = write_tables(tmp_path / "data", "december", trips=DECEMBER)
+    waiting = upkeep._waiting_deliveries(Store(spark, tmp_path), upkeep.CURRENT_RIDES, data)
+    assert [rows_read(rows) for _, _, rows in waiting] == [6, 2]
+
+
 def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
     merge(spark, write_tables(tmp_path / "data", "first", trips=NOVEMBER[:1]), tmp_path)
     assert len(merge(spark, write_tables(tmp_path / "data", "second", trips=NOVEMBER[1:]), tmp_path)) == 2
