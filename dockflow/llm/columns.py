@@ -15,7 +15,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def row_key(digest: Column) -> Column:
     """doc_id with a digest of the row's content, which tells rows apart where doc_id repeats or is null.
 
-    Keys are never null, and sort by doc_id with nulls last.
+    Keys are never null, and sort by doc_id with nulls last. All have one type, so that a join needn't convert them,
+    which would cost it their partitioning.
     """
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
+    return F.struct(doc_id.isNull(), doc_id, digest).cast("struct<unnamed: boolean, doc_id: long, digest: long>")

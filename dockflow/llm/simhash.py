@@ -83,7 +83,7 @@ def near_duplicates(
 
     Copies are folded into one fingerprint before any search, so a group of any size costs as much as one document.
     Null and blank texts share the fingerprint 0 and so one component. Each row, repeated or not, gives one row, and
-    an empty table none. A row without a doc_id links others but never names a component.
+    an empty table none. A row without a doc_id links others but never names a component. Long texts are hashed whole.
     """
     hashed = materialize(fingerprints(docs, shingle_words))
     labelled = materialize(_labelled(hashed, F.col("doc_id"), max_distance, bucket_limit))
@@ -96,13 +96,13 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of ``docs`` for each component: one with its smallest doc_id, or with none if no member has any.
 
-    Only the texts decide what is a duplicate, so unlike texts under one doc_id all stay.
+    Only the texts decide what is a duplicate, so unlike texts under one doc_id all stay. Texts are shuffled once.
     """
     labelled = _labelled(fingerprints(docs, shingle_words), row_key(F.col("digest")), max_distance, _BUCKET_LIMIT)
     key = unused_name(docs, "row")
     firsts = materialize(labelled.groupBy("label").agg(F.min("first").alias(key)).select(key))
     keyed = docs.withColumn(key, row_key(F.xxhash64("text")))
-    return keyed.join(firsts, key, "semi").dropDuplicates([key]).drop(key)
+    return keyed.dropDuplicates([key]).join(firsts, key).drop(key)
 
 
 def _labelled(hashed: DataFrame, name: Column, max_distance: int, bucket_limit: int) -> DataFrame:

@@ -8,7 +8,7 @@ import xxhash
 
 from dockflow.llm.components import component_labels
 from dockflow.llm.queries import near_duplicate_groups
-from dockflow.llm.simhash import close_fingerprints, drop_near_duplicates
+from dockflow.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import table_rows, tuples
 
@@ -49,9 +49,10 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance, bucket_limit):
     assert tuples(links.distinct()) == [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
 
 
-def test_chains_and_stars_become_components(spark):
+@pytest.mark.parametrize("task_links", [0, 20, 1000])
+def test_chains_and_stars_become_components(spark, task_links):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 200)]
-    labels = dict(tuples(component_labels(table(spark, links, a=pa.int64(), b=pa.int64()))))
+    labels = dict(tuples(component_labels(table(spark, links, a=pa.int64(), b=pa.int64()), task_links)))
     assert labels == {**dict.fromkeys(range(41), labels[0]), **dict.fromkeys(range(100, 200), labels[100])}
     assert labels[0] != labels[100]
 
@@ -68,3 +69,15 @@ def test_unlike_texts_stay_though_their_id_repeats_or_is_null(spark):
     copies = [(None, prose(1)), (7, prose(3)), (9, prose(5))]
     kept = tuples(drop_near_duplicates(documents(spark, distinct + copies)), "doc_id", "text")
     assert len(kept) == len(distinct) and set(kept) == set(distinct)
+
+
+def test_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_near_duplicates(documents(session, [(1, prose(1)), (2, prose(2))]))
+    # The other shuffle is that of the keys to keep.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_no_documents_give_no_groups(spark):
+    assert near_duplicates(documents(spark, [])).isEmpty()
