@@ -131,7 +131,7 @@ class _TaskReader:
 
 
 class _SparkReader:
-    """For patterns, and file systems that Arrow can't open. Spark's own scan keeps its listing on the driver."""
+    """For patterns, and file systems that Arrow can't open. Its listing stays on Spark's driver."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
