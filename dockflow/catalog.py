@@ -1,7 +1,7 @@
 """Every job by name, grouped by what it is for."""
 
 from dockflow.plans.demand import exports, flow, rides, stock
-from dockflow.plans.intake import files, lookups, quality, upkeep
+from dockflow.plans.intake import archiving, files, lookups, quality, upkeep
 from dockflow.plans.network import graphs
 from dockflow.plans.planning import forecasts, groupings, period_run, rebalancing, weekly_run
 from dockflow.plans.popularity import counts, reports
@@ -19,6 +19,7 @@ TOPICS = {
         lookups.load_station_dictionary,
         lookups.load_station_regions,
         lookups.load_road_legs,
+        archiving.archive_trips,
         upkeep.trip_delivery_merge,
         upkeep.delivery_merge_report,
         upkeep.incremental_net_flow,

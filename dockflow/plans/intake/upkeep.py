@@ -150,14 +150,14 @@ def _waiting_months(store: Store, table: Table, trips: DataFrame, *, is_scan: bo
     The pass that finds them also notes each month's files, so merging a month opens no others.
     """
     marks = F.collect_set(F.expr(FILE_MARK if is_scan else "0"))
-    months = trips.groupBy(month_start("received_at")).agg(_fingerprint("trip_id", "received_at"), marks)
+    months = trips.groupBy(month_start("received_at")).agg(fingerprint("trip_id", "received_at"), marks)
     for month, version, files in sorted(months.collect()):
         source, own = f"{table.name} {month:%Y-%m}", trips.where(in_files(files)) if is_scan else trips
         if not store.has_applied(source, version):
             yield source, version, own.where(in_days("received_at", month, monthrange(month.year, month.month)[1]))
 
 
-def _fingerprint(*columns: str) -> Column:
+def fingerprint(*columns: str) -> Column:
     """An aggregate that identifies a set of rows whatever their order."""
     return F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20)")))
 
@@ -204,7 +204,7 @@ def road_legs_upsert(spark: SparkSession, data: Data, output: str | None = None)
         .select("response_id", "a_id", "b_id", "distance_m", "duration_s", "status", "body")
     )
     run.json("unusable_leg_answers", answers.where("status != 'ok'").drop("distance_m", "duration_s"))
-    store, version = Store(spark, run.folder), answers.agg(_fingerprint("response_id")).first()[0]
+    store, version = Store(spark, run.folder), answers.agg(fingerprint("response_id")).first()[0]
     if not store.has_applied("leg answers", version):
         with store.update("leg answers", version):
             seed = road_legs.selectExpr("*", "bigint(NULL) AS response_id")

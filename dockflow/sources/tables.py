@@ -10,7 +10,7 @@ from dockflow.defaults import SINGLE_CITY_ID
 from dockflow.functions.fields import parse_as
 from dockflow.operators.periods import ALL_TIME, Period
 from dockflow.runtime import run_together
-from dockflow.sources import filesystem
+from dockflow.sources import archive, filesystem
 from dockflow.sources.footers import outline_times
 from dockflow.sources.listing import TaskFolder
 from dockflow.sources.schemas import DELIVERY_COLUMNS, TABLES, ddl
@@ -64,13 +64,16 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
 
 def load_period(spark: SparkSession, data: Data, table: str, period: Period, time: str = "started_at") -> DataFrame:
     """The rows of an input whose ``time`` lies in the period. Only Parquet files that may hold some are opened."""
-    rows, years = load(spark, data, table), range(0)
-    if period != ALL_TIME and (path := parquet_path(spark, data, table)):
-        if not (folder := TaskFolder.at(spark, path)):
-            return period.select(rows, time)
-        outline = outline_times(spark, folder, time, period)
-        rows, years = rows.where(outline.worth_opening), outline.years
-    return period.select(rows, time, years)
+    if period == ALL_TIME or not (path := parquet_path(spark, data, table)):
+        return period.select(load(spark, data, table), time, range(0))
+    scan = spark.read.parquet(path)
+    if archive.is_archive(scan, time):
+        return _conform(archive.days_of_period(scan, period), table, path)
+    rows = _conform(scan, table, path)
+    if not (folder := TaskFolder.at(spark, path)):
+        return period.select(rows, time)
+    outline = outline_times(spark, folder, time, period)
+    return period.select(rows.where(outline.worth_opening), time, outline.years)
 
 
 def load_if_given(spark: SparkSession, data: Data, table: str) -> DataFrame | None:
