@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.components import connected_components, label_edges, number_nodes, smallest_linked
 from dockflow.operators.groups import solve_per_group, split_by_size
-from dockflow.operators.ranking import first_per_group
+from dockflow.operators.ranking import Order, first_per_group, in_ranges
 from dockflow.runtime import materialize
 
 # Gains are scaled by the square of all link ends. Below this share of it, one could be an error of rounding.
@@ -130,12 +130,30 @@ def _step_by_joins(nodes: DataFrame, links: DataFrame, by: Sequence[str]) -> Dat
     moves = materialize(first_per_group(options, [*by, "node"], rank))
     if moves.isEmpty():
         return None
-    better = Window.partitionBy(*by, "touched").orderBy(*rank)
-    safe = (
-        moves.selectExpr("*", "stack(2, component, 'gives', target, 'takes') AS (touched, role)")
-        .withColumn("in_role", F.col("role") == F.first("role").over(better))
-        .withColumn("ahead", F.sum("degree").over(better) - F.col("degree"))
+    return _relabel(nodes, _safe_moves(moves, by, rank))
+
+
+def _safe_moves(moves: DataFrame, by: Sequence[str], rank: Order) -> DataFrame:
+    """The moves that fit the roles of both their communities and still gain after the better ones.
+
+    The moves that touch a community are sorted in ranges. Only a summary of each range is seen by one task, so a hub
+    that most stations want to join is no hot key.
+    """
+    both_sides = "stack(2, component, 'gives', target, 'takes') AS (touched, role)"
+    community, stretch = [*by, "touched"], [*by, "touched", "_range"]
+    touches = in_ranges(moves.selectExpr(*by, "node", "target", "gain", "degree", both_sides), community, rank)
+    earlier, better = Window.partitionBy(*community).orderBy("_range"), Window.partitionBy(*stretch).orderBy("_serial")
+    summaries = (
+        touches.groupBy(*stretch)
+        .agg(F.min_by("role", "_serial").alias("first_role"), F.sum("degree").alias("moving"))
+        .withColumn("first_role", F.first("first_role").over(earlier))
+        .withColumn("moved", F.sum("moving").over(earlier) - F.col("moving"))
+    )
+    return (
+        touches.join(summaries, stretch)
+        .withColumn("ahead", F.col("moved") + F.sum("degree").over(better) - F.col("degree"))
         .groupBy(*by, "node", "target")
-        .agg(F.expr("bool_and(in_role) AND min(gain) > min(degree) * sum(ahead) AS is_safe"))
+        .agg(F.expr("bool_and(role = first_role) AND min(gain) > min(degree) * sum(ahead) AS is_safe"))
+        .where("is_safe")
+        .drop("is_safe")
     )
-    return _relabel(nodes, safe.where("is_safe").drop("is_safe"))

@@ -35,13 +35,18 @@ def _place(by: Sequence[str], order: Order) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
 
 
-def _number_by_ranges(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """A row's position is its place in its range plus the rows of its group in earlier ranges."""
+def in_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Sort the rows and add an ascending ``_range`` and ``_serial``. A large group reaches over many ranges."""
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # Range bounds are sampled, so the numbering is stored before it is read twice.
-    numbered = materialize(
+    return materialize(
         ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+
+
+def _number_by_ranges(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """A row's position is its place in its range plus the rows of its group in earlier ranges."""
+    numbered = in_ranges(rows, by, order)
     before = Window.partitionBy(*by).orderBy("_range")
     share = F.struct(*by, "_range").alias("_share")
     offsets = (

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 
 from dockflow.operators import components, road_paths
 from dockflow.operators.communities import communities
+from dockflow.operators.groups import GROUP_LIMIT_SETTING
+from dockflow.operators.ranking import in_ranges
 from dockflow.operators.transport import cheapest_flow, plan_transfers
 from dockflow.plans.network import graphs
 from tests.support import grouped, records, sql_rows, tuples, write_tables
@@ -126,6 +128,21 @@ def test_graphs_too_large_for_a_task_get_the_same_communities(spark, limit_group
     assert tuples(communities(edges, ["g"])) == division
 
 
+def test_the_moves_towards_a_hub_are_sorted_by_several_tasks(spark, monkeypatch):
+    def watched(*arguments):
+        steps.append(in_ranges(*arguments))
+        return steps[-1]
+
+    session, steps = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    star = session.range(1, 91).selectExpr("1 AS g", "0L AS src", "id AS dst", "1 + id % 3 AS weight")
+    division = tuples(communities(star, ["g"]))
+    monkeypatch.setattr("dockflow.operators.communities.in_ranges", watched)
+    session.conf.set(GROUP_LIMIT_SETTING, str(TOO_LARGE))
+    assert tuples(communities(star, ["g"])) == division
+    assert len(set(tuples(steps[0].where("touched = 0"), "_range"))) > 1
+
+
 def assert_paths_agree_with_dijkstra(spark, data):
     leaving = grouped(sql_rows(data, "SELECT * FROM drivable"), "from_id")
 
