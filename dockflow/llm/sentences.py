@@ -1,7 +1,7 @@
 """Cutting Arrow batches of texts into sentences of plain words."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,34 @@ class Sentences:
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, self.words.take(lists.values)), " ")
 
 
+class CutWords:
+    """Finds given words that spaces have cut into pieces of any length, as "ba d" or "w or se".
+
+    Pieces that are all ``ordinary`` words, as in "worth less", stay apart.
+    """
+
+    def __init__(self, wholes: Sequence[str], ordinary: Sequence[str]):
+        beginnings = sorted({word[:end] for word in wholes for end in range(1, len(word))})
+        self._wholes, self._beginnings, self._ordinary = (
+            pa.array(words, pa.string()) for words in (wholes, beginnings, ordinary)
+        )
+
+    def rejoined(self, sentences: Sentences) -> Sentences:
+        """Put each whole word in the place of its first piece. All beginnings are extended at once, piece by piece."""
+        words, tokens, text_of = sentences.words, sentences.tokens.copy(), np.append(sentences.text_of_tokens(), -1)
+        first = last = np.flatnonzero(_among(words, self._beginnings)[tokens])
+        joined = words.take(tokens[first])
+        all_ordinary = _among(joined, self._ordinary)
+        while (going_on := _among(joined, self._beginnings) & (text_of[last + 1] == text_of[first])).any():
+            first, last = first[going_on], last[going_on] + 1
+            pieces = words.take(sentences.tokens[last])
+            joined = pc.binary_join_element_wise(joined.filter(going_on), pieces, "")
+            all_ordinary = all_ordinary[going_on] & _among(pieces, self._ordinary)
+            found = _among(joined, self._wholes) & ~all_ordinary
+            tokens[first[found]] = len(words) + pc.index_in(joined.filter(found), self._wholes).to_numpy()
+        return replace(sentences, words=pa.concat_arrays([words, self._wholes]), tokens=tokens)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
     """A few megabytes of rows at a time, with the sentences of their ``text``."""
     for batch in batches:
@@ -74,6 +102,10 @@ def _with_spaced_words(
     return merged.dictionary, tokens
 
 
+def _among(words: pa.Array, choices: pa.Array) -> np.ndarray:
+    return pc.is_in(words, choices).to_numpy(zero_copy_only=False)
+
+
 def _run_starts(labels: np.ndarray, longest: int) -> np.ndarray:
     """Where each run of equal labels starts, with runs beyond ``longest`` cut into several."""
     firsts = np.flatnonzero(np.diff(labels, prepend=-1))

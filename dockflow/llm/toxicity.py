@@ -13,7 +13,7 @@ the sentences with the words that best explain its label are taken as toxic.
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.sampling import sample_ids
-from dockflow.llm.sentences import in_slices
+from dockflow.llm.sentences import CutWords, in_slices
 from dockflow.llm.string_kernel import LandmarkKernel
 from dockflow.runtime import materialize
 
@@ -41,11 +41,17 @@ _MAX_STEPS = 1000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is ``bias`` plus ``weights`` times its kernel with ``landmarks``."""
+    """A word's margin is ``bias`` plus ``weights`` times its kernel with ``landmarks``.
+
+    ``insults`` are the landmarks on the toxic side, and ``clean_pieces`` those of their parts that clean texts use as
+    words.
+    """
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
+    insults: tuple[str, ...] = ()
+    clean_pieces: tuple[str, ...] = ()
 
 
 class WordMargins:
@@ -102,7 +108,7 @@ def fit_toxicity_model(
         clean |= lookalikes
         model = fit_machine([*model.landmarks, *list(lookalikes)[:room]], witnesses, clean)
         witnesses = _witnesses(sentences, model)
-    return model
+    return _with_insults(model, vocabulary)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -111,6 +117,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     Every word of a text is scored, however long it is. ``evidence`` is the plain words of the worst sentence, the first
     of equals, if the text is toxic. A null text, or one without words, scores 0. Repeated rows score alike, other
     columns are ignored, and an empty table gives no rows.
+
+    A learned insult that spaces cut into pieces is also scored whole, unless clean texts use every piece as a word.
     """
     # Each Python worker keeps its copy of a broadcast, so the margins put there serve all of that worker's tasks.
     shared = docs.sparkSession.sparkContext.broadcast({})
@@ -118,7 +126,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "margins" not in shared.value:
             shared.value["margins"] = WordMargins(model)
-        for rows, sentences in in_slices(batches):
+        cut_insults = CutWords(model.insults, model.clean_pieces)
+        for rows, as_written in in_slices(batches):
+            sentences = cut_insults.rejoined(as_written)
             margins = sentences.maxima(shared.value["margins"](sentences.words))
             by_sentence, scores = (1 + np.tanh(_ODDS_PER_MARGIN * margins / 2)) / 2, np.zeros(len(rows))
             np.maximum.at(scores, sentences.texts, by_sentence)
@@ -229,6 +239,14 @@ def _lookalikes(vocabulary: DataFrame, model: ToxicityModel, known: list[str], c
     return {row.word: row.clean for row in clean.orderBy(F.desc("margin"), "word").limit(count).collect()}
 
 
+def _with_insults(model: ToxicityModel, vocabulary: DataFrame) -> ToxicityModel:
+    """The pieces are bounded by the landmarks, each of which has a few hundred at most."""
+    margins = WordMargins(model)(pa.array(model.landmarks, pa.string()))
+    insults = tuple(word for word, margin in zip(model.landmarks, margins) if margin > 0)
+    pieces = vocabulary.where((F.col("clean") > 0) & F.lit(" ".join(insults)).contains(F.col("word")))
+    return replace(model, insults=insults, clean_pieces=tuple(sorted(row.word for row in pieces.collect())))
+
+
 def _disguises(word: str) -> Iterator[str]:
     """The word with each inner letter doubled, and with a digit before it or in its place."""
     for place in range(1, len(word) - 1):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.llm.queries import document_toxicity
-from dockflow.llm.sentences import split_sentences
+from dockflow.llm.sentences import CutWords, split_sentences
 from dockflow.llm.string_kernel import DECAY, ORDER, LandmarkKernel
 from dockflow.llm.toxicity import fit_toxicity_model, score_toxicity, widest_margin
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -95,6 +95,32 @@ def test_gapped_and_padded_insults_are_caught_and_lookalikes_left_alone(spark, m
     assert flagged(spark, model, insulting + harmless) == insulting
 
 
+def test_an_insult_cut_anywhere_by_spaces_is_caught_but_not_across_texts(spark, model):
+    cut = [f"{word[:place]} {word[place:]}" for word in INSULTS for place in range(1, len(word))]
+    insulting = [holding(word, 3000 + n, 40) for n, word in enumerate([*cut, "Pa-  the\ntic", "s tu pi d"])]
+    assert flagged(spark, model, [*insulting, "a friend st", "up id a friend"]) == insulting
+
+
+def test_ordinary_words_that_happen_to_spell_an_insult_stay_apart(spark):
+    texts = ["You dimwit!", "What a dimwit.", "Dimwit, go.", "What a dim light.", "You have wit, go."]
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels(spark, list(enumerate([1, 1, 1, 0, 0]))))
+    assert flagged(spark, model, ["a dim wit", "a di mw it"]) == ["a di mw it"]
+
+
+def test_cut_words_are_those_that_trying_every_run_of_pieces_finds():
+    chance, wholes, ordinary = Random(0), ["aabb", "aabbaa", "bbabab"], ["aa", "bb"]
+    texts = [chance.choices(["aa", "bb", "ab", "aab", "baa", "bab"], k=size % 9) for size in range(600)]
+
+    def longest_from(pieces):
+        runs = (pieces[:end] for end in range(len(pieces), 1, -1))
+        return next(("".join(run) for run in runs if "".join(run) in wholes and set(run) - set(ordinary)), pieces[0])
+
+    found = CutWords(wholes, ordinary).rejoined(split_sentences(pa.array(map(" ".join, texts))))
+    expected = [longest_from(text[place:]) for text in texts for place in range(len(text))]
+    assert found.words.take(found.tokens).to_pylist() == expected
+    assert set(wholes) & set(expected) == {"aabbaa", "bbabab"}
+
+
 def test_scores_equal_the_machine_applied_word_by_word(spark, model):
     texts = [holding(word, n, 6) for n, word in enumerate(["stupid", "studio", "idiiot", "friend"])]
     found = tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
