@@ -49,6 +49,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar".split()
 )
+# The furniture that consists of links.
+_LINK_WORDS = frozenset("breadcrumb breadcrumbs menu nav navbar navigation pagination toolbar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Words that say nothing about what an element holds.
@@ -161,6 +163,10 @@ class Page:
             is_header = tag == "header" or any(words[-1:] == ("header",) for words in names)
             if is_header and role is Role.FURNITURE and parent.declared_content:
                 role = Role.PLAIN
+            # A section of an article may be named after its subject. Its ratios tell prose from a list of links.
+            elif tag == "section" and role is Role.FURNITURE and parent.declared_content:
+                if _FURNITURE_WORDS.intersection(word for words in names for word in words) <= _LINK_WORDS:
+                    role = Role.DOUBTFUL
             declared = parent.declared_content or role in (Role.CONTENT, Role.ARTICLE)
             self.paths[key] = TagPath(parent, tag, role, declared, parent.in_furniture or role >= Role.FURNITURE)
         self.paths[key].elements += 1

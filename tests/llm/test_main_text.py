@@ -63,6 +63,13 @@ def test_names_only_weigh_and_the_whole_article_is_kept(page, article):
     assert main_text(page) == article
 
 
+@pytest.mark.parametrize("subject", ["navigation", "menu", "pagination"])
+def test_a_section_named_like_a_list_of_links_stays_only_if_it_is_prose(subject):
+    opening = f'<article><p>{FIRST}</p><section id="{subject}"><h2>About</h2>'
+    assert main_text(f"{opening}<p>{SECOND}</p></section></article>") == f"{FIRST} About {SECOND}"
+    assert main_text(f"{opening}<ul>{LINKS}</ul></section></article>") == FIRST
+
+
 def test_a_teaser_in_the_only_article_element_does_not_displace_the_story():
     assert f"{FIRST} {SECOND}" in main_text(f"<div>{BODY}</div><div><article><p>{CHATTER}</article></div>")
 
