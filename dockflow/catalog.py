@@ -5,7 +5,7 @@ from dockflow.plans.intake import archiving, files, lookups, quality, upkeep
 from dockflow.plans.network import graphs
 from dockflow.plans.planning import forecasts, groupings, period_run, rebalancing, weekly_run
 from dockflow.plans.popularity import counts, reports
-from dockflow.plans.routing import roads, router, stop_reports, tours, vans
+from dockflow.plans.routing import dispatch, roads, router, stop_reports, tours, vans
 from dockflow.plans.stations import dictionary, nearby
 from dockflow.streaming import answers as live_answers
 from dockflow.streaming import rides as live_rides
@@ -83,6 +83,7 @@ TOPICS = {
         router.router_retry_report,
         vans.located_stops,
         vans.hourly_van_routes,
+        dispatch.fleet_van_routes,
         vans.van_route_report,
         stop_reports.report_stop_folder,
         vans.van_shift_summary,

@@ -12,6 +12,8 @@ HOURLY_WAGE = 9.20
 LITRES_PER_100_KM = 7.6
 FUEL_PRICE = 1.20
 STOPS_PER_HOUR = 6
+# How many hours a stop may be moved to fall within a van's shift.
+LEEWAY_HOURS = 2
 
 # A drive without road figures is taken to be this much longer than the straight line, at this speed.
 DETOUR_FACTOR = 1.2

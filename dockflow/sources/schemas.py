@@ -51,6 +51,14 @@ TABLES = {
     },
     "fuel_prices": {"price_date": "date", "price_per_litre": "double"},
     "station_docks": {"station_id": "bigint", "docks": "int"},
+    "vans": {
+        "van_id": "bigint",
+        "city_id": "bigint",
+        "region": "int",
+        "capacity": "int",
+        "first_hour": "int",
+        "last_hour": "int",
+    },
 }
 
 # Only a live feed has these; a plain export of rides serves every job that doesn't track deliveries.

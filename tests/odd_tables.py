@@ -44,6 +44,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             {"price_date": date(2021, 1, 1), "price_per_litre": 1.199},
         ],
         "station_docks": [{"station_id": n, "docks": [5, 6, None, 80][n % 4]} for n in (*range(1, 24), 999)],
+        "vans": _vans(chance, stops),
     }
 
 
@@ -110,6 +111,15 @@ def _van_stops(chance: Random) -> list[dict]:
     return [{**row, "stop_id": 5000 - 7 * number} for number, row in enumerate(rows)]
 
 
+def _vans(chance: Random, stops: list[dict]) -> list[dict]:
+    """Shifts that overlap, leave gaps or last one hour. The last region of the stops has no van."""
+    regions = [*sorted({(stop["city_id"], stop["region"]) for stop in stops})[:-1], (4, 1)]
+    shifts = [(0, 23), (0, 2), (1, 1), (1, 16), (15, 15), (17, 23), (16, 22)]
+    fleet = [(*region, chance.choice([4, 24]), *shift) for region in regions for shift in chance.sample(shifts, 3)]
+    columns = ("van_id", "city_id", "region", "capacity", "first_hour", "last_hour")
+    return [dict(zip(columns, (number, *van))) for number, van in enumerate(fleet)]
+
+
 def _road_legs(chance: Random) -> list[dict]:
     towns = [[depot, *STATIONS[city]] for city, depot in DEPOTS.items()]
     pairs = [(a, b) for town in towns for a in town for b in town if chance.random() < 0.9]
