@@ -7,6 +7,7 @@ texts on which the rules say nothing. Spoiled copies of some documents are voted
 the faults that its corpus happens to lack.
 """
 
+import itertools
 import math
 import zlib
 from collections import defaultdict
@@ -35,6 +36,8 @@ _GAUGES = ((rules.letter_coincidence, 4), (rules.word_length, 1), (rules.fresh_s
 _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 _RIDGE = 0.02
 _MAX_STEPS = 10_000
+# A label model that still drifts after so many steps leaps ahead, moving no probability by more than so much.
+_STEPS_PER_LEAP, _LONGEST_LEAP = 100, 0.05
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,13 @@ class LabelModel:
         (odds, if_good, if_bad), own = self.evidence(), cast[..., self.places]
         return _sigmoid(odds + (own == GOOD) @ if_good + (own == BAD) @ if_bad)
 
+    def log_likelihood(self, cast: np.ndarray) -> np.ndarray:
+        """The log probability of each row of votes, given which labellers abstain."""
+        for_good, for_bad = cast[..., self.places] == GOOD, cast[..., self.places] == BAD
+        if_good = for_good @ np.log(self.right_on_good) + for_bad @ np.log1p(-self.right_on_good)
+        if_bad = for_bad @ np.log(self.right_on_bad) + for_good @ np.log1p(-self.right_on_bad)
+        return np.logaddexp(np.log(self.good_share) + if_good, np.log1p(-self.good_share) + if_bad)
+
     def posterior(self, cast: Column) -> Column:
         """The probability that a document with these votes is free of the fault."""
         odds, *by_vote = self.evidence()
@@ -91,10 +101,15 @@ def fit_label_model(patterns: np.ndarray, documents: np.ndarray, places: list[in
     """Expectation-maximisation on the distinct rows of votes and the number of documents that have each.
 
     A labeller's two accuracies are kept from adding up to less than 1, so a vote never counts against itself.
+
+    Where many models explain the votes equally well, as with two labellers, only the prior chooses among them. Its pull
+    on a step shrinks as the corpus grows, so that drift is followed in leaps. Fitting ends when the probabilities stand
+    still, or when a leap and the steps after it make the votes no likelier. Likelihood is bounded, so it always ends.
     """
     for_good, for_bad = patterns[:, places] == GOOD, patterns[:, places] == BAD
     posterior = np.where(for_bad.any(axis=1), 0.5 ** for_bad.sum(axis=1), 1.0)
-    for _ in range(_MAX_STEPS):
+    move, fit = np.zeros_like(posterior), -np.inf
+    for step in itertools.count(1):
         good, bad = documents * posterior, documents * (1 - posterior)
         right_on_good = (good @ for_good + _PRIOR_RIGHT) / (good @ (for_good | for_bad) + _PRIOR_VOTES)
         right_on_bad = (bad @ for_bad + _PRIOR_RIGHT) / (bad @ (for_good | for_bad) + _PRIOR_VOTES)
@@ -103,7 +118,12 @@ def fit_label_model(patterns: np.ndarray, documents: np.ndarray, places: list[in
         previous, posterior = posterior, model.probability(patterns)
         if np.allclose(previous, posterior, rtol=0, atol=1e-6):
             return model
-    raise RuntimeError("the label model did not settle")
+        last_move, move = move, posterior - previous
+        if step % _STEPS_PER_LEAP == 0:
+            last_fit, fit = fit, np.average(model.log_likelihood(patterns), weights=documents)
+            if not fit > last_fit + 1e-6:
+                return model
+            posterior = np.clip(posterior + _steps_ahead(last_move, move) * move, 0, 1)
 
 
 def fit_quality_model(
@@ -162,6 +182,12 @@ def features(text: Text) -> np.ndarray:
     return np.append(np.sqrt(frequencies + _hashed(np.array(steps, np.uint32)) / 16), 1).astype(np.float32)
 
 
+def _steps_ahead(last_move: np.ndarray, move: np.ndarray) -> float:
+    """How many times ``move`` is still to come if moves go on shrinking at their last rate (Aitken, 1926)."""
+    rate, most = move @ last_move / (last_move @ last_move), _LONGEST_LEAP / np.abs(move).max()
+    return min(rate / (1 - rate), most) if rate < 1 else most
+
+
 def _fit_label_models(voted: DataFrame, places: dict[str, list[int]], width: int) -> dict[str, LabelModel]:
     """Count the documents with each row of votes, one fault's labellers at a time and all faults in one pass."""
     own_votes = (F.array(*(F.col("votes")[place] for place in own)) for own in places.values())
