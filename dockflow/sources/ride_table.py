@@ -4,6 +4,8 @@ Rides are kept by the week in which they start, and a large week in buckets by a
 double as it grows, so a corrected ride rewrites a bounded number of others. Three things narrow the search for the
 delivered ids: each week's range of ids, the buckets that they hash to, and the Bloom filter of each row group. The last
 two work however the ids are drawn.
+
+Few rides come twice. They are picked out by their ids alone, so the others are shuffled only once, into their buckets.
 """
 
 from dataclasses import asdict, dataclass, replace
@@ -13,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators.trips import latest_versions
-from dockflow.runtime import materialize
+from dockflow.runtime import broadcast_if_few, materialize
 from dockflow.sources.store import UNDATED, Store, Table
 
 BUCKET_RIDES = 1_000_000
 # The ids of a delivery up to this size are handed to the Parquet reader, which tries them on the Bloom filters.
 _PROBED_IDS = 10_000
+# Up to so many ids of rides that come twice are sent to every executor. More are joined by a shuffle.
+_BROADCAST_IDS = 2_000_000
 _BLOOM_FILTER = {
     "parquet.bloom.filter.enabled#trip_id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -54,18 +58,19 @@ class RideTable:
 
     def merge(self, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store the delivered rides that are new or later than their stored version. Returns them and the replaced."""
-        delivery = materialize(latest_versions(delivery.select(*self._table.columns)))
+        latest = _each_ride_once(delivery.select(*self._table.columns))
         if not self._weeks:
-            added, replaced = delivery, delivery.limit(0)
+            added, replaced = latest, latest.limit(0)
         else:
             held = materialize(self.find(delivery))
-            versions = held.selectExpr("trip_id AS held_id", "received_at AS held_at")
+            versions = broadcast_if_few(held.selectExpr("trip_id AS held_id", "received_at AS held_at"), _BROADCAST_IDS)
             is_known = F.expr("trip_id = held_id AND (received_at <= held_at OR received_at IS NULL)")
-            added = materialize(delivery.join(versions, is_known, "anti"))
-            replaced = materialize(held.join(added, "trip_id", "semi").select(*added.columns))
+            added = latest.join(versions, is_known, "anti")
+            newer = added.select("trip_id").join(versions, F.expr("trip_id = held_id"), "semi")
+            replaced = materialize(held.join(newer, "trip_id", "semi").select(*added.columns))
         self._count(added.withColumn("change", F.lit(1)).union(replaced.withColumn("change", F.lit(-1))))
         table = self._bucketed()
-        self._store.revise(table, added, table.partitions_of(replaced), replaced.select("trip_id"))
+        self._store.revise(table, added, table.partitions_of(replaced), ride_ids(replaced))
         summary = pa.Table.from_pylist([{"week": name, **asdict(week)} for name, week in self._weeks.items()])
         self._store.replace(self._summary, self._store.spark.createDataFrame(summary))
         return added, replaced
@@ -84,7 +89,8 @@ class RideTable:
         }
         stored = self._store.read(self._table, searched)
         if not 0 < count <= _PROBED_IDS:
-            return stored.join(wanted, "trip_id", "semi").select(*stored.columns)
+            shared = ride_ids(stored.select("trip_id").join(wanted, "trip_id", "semi"))
+            return stored.join(shared, "trip_id", "semi").select(*stored.columns)
         ids = wanted.select("trip_id").dropna().toArrow()["trip_id"].to_pylist()
         return stored.where(f"trip_id IN ({', '.join(f'{number}L' for number in ids)})")
 
@@ -110,6 +116,22 @@ class RideTable:
         return replace(self._table, period=f"concat_ws('_', {week}, nullif({bucket}, 0))", options=_BLOOM_FILTER)
 
 
+def ride_ids(rides: DataFrame) -> DataFrame:
+    """Their ``trip_id``, for picking rides out of a large table. Unless they are very many, that takes no shuffle."""
+    return broadcast_if_few(rides.select("trip_id"), _BROADCAST_IDS)
+
+
+def _each_ride_once(delivery: DataFrame) -> DataFrame:
+    """``latest_versions`` of a delivery, to be read several times. Rides that come once are read where they lie."""
+    repeated = materialize(delivery.groupBy("trip_id").count().where("count > 1"))
+    if repeated.count() > _BROADCAST_IDS:
+        return materialize(latest_versions(delivery))
+    marked = delivery.join(F.broadcast(repeated), "trip_id", "left")
+    comes_once = F.expr("count IS NULL AND trip_id IS NOT NULL")
+    single, several = (marked.where(chosen).select(*delivery.columns) for chosen in (comes_once, ~comes_once))
+    return single.union(materialize(latest_versions(several)))
+
+
 def _bucket(buckets: int | str) -> str:
     return f"pmod(xxhash64(trip_id), {buckets})"
 

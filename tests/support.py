@@ -1,9 +1,11 @@
 """Building small input tables, and comparing results."""
 
 import math
+import os
 import sys
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -12,9 +14,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.plans.sql import equivalent_sql, with_shared_views
+from dockflow.runtime import shared_folder
 from dockflow.sources import filesystem
 from dockflow.sources.schemas import TABLES
 
@@ -63,6 +66,28 @@ def rows_read(rows: DataFrame) -> int:
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
 
 
+def scratch_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle, cache and shared files that are seen to appear while the action runs."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders = [shared_folder(spark).removeprefix("file:"), *local]
+
+    def files() -> set[str]:
+        return {f"{folder}/{name}" for top in folders for folder, _, names in os.walk(top) for name in names}
+
+    before, sizes, is_over = files(), {}, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while not is_over:
+            is_over = bool(wait([running], timeout=0.2).done)
+            for path in files() - before:
+                # A file is counted under its final name, unless it is gone by now.
+                if "temp" not in path.rpartition("/")[2] and "_temporary" not in path and "-attempt-" not in path:
+                    with suppress(FileNotFoundError):
+                        sizes[path.partition(".data.")[0].removesuffix(".data")] = os.path.getsize(path)
+    running.result()
+    return sum(sizes.values())
+
+
 def _run(data: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data).glob("*.parquet"):

@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -10,7 +11,7 @@ import pytest
 from dockflow.plans.intake import upkeep
 from dockflow.sources.ride_table import RideTable
 from dockflow.sources.store import Store, Table
-from tests.support import at, data_files, rows_read, stop_at, table_rows, tuples, write_tables
+from tests.support import at, data_files, rows_read, scratch_bytes, stop_at, table_rows, tuples, write_tables
 
 
 def delivery(trip_id, received, started, end_station_id):
@@ -89,6 +90,37 @@ def test_rides_are_found_again_after_their_week_has_doubled_its_buckets(spark, t
     assert len(Store(spark, tmp_path).partitions(upkeep.CURRENT_RIDES)) == 16
 
 
+NAME_BYTES = 2000
+
+
+def bulky_deliveries():
+    """Two months with a few repeats and corrections. Nearly all of their bytes are names that don't compress."""
+    chance, rides = Random(0), random_rides(5, 1000, "2020-11-30") + random_rides(6, 1000, "2020-12-01")
+    rides = [{**ride, "start_station_name": chance.randbytes(NAME_BYTES // 2).hex()} for ride in rides]
+    again = [{**ride, "received_at": at("2020-12-05"), "end_station_id": 2 + n % 2} for n, ride in enumerate(rides[:9])]
+    return rides[:1000] + rides[:5], rides[1000:] + again
+
+
+def test_a_merge_shuffles_each_ride_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockflow.sources.ride_table._PROBED_IDS", 10)
+    store = Store(spark, tmp_path)
+    for month, rides in enumerate(bulky_deliveries()):
+        rows = spark.read.parquet(f"{write_tables(tmp_path / str(month), trips=rides)}/trips.parquet")
+        with store.update("rides", str(month)):
+            used = scratch_bytes(spark, partial(RideTable(store, upkeep.CURRENT_RIDES).merge, rows))
+        assert used < 1.5 * NAME_BYTES * len(rides)
+    assert store.read(upkeep.CURRENT_RIDES).count() == 2000
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_repeats_are_merged_alike_whether_or_not_their_ids_are_broadcast(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("dockflow.sources.ride_table._PROBED_IDS", 0)
+    monkeypatch.setattr("dockflow.sources.ride_table._BROADCAST_IDS", broadcast_ids)
+    overtaken = delivery(2, "2020-12-01", "2020-11-16 07:00", 9)
+    data = write_tables(tmp_path / "data", trips=[*NOVEMBER * 2, overtaken, *DECEMBER])
+    assert merge(spark, data, tmp_path) == MERGED
+
+
 def test_input_files_that_have_been_merged_are_not_read_again(spark, tmp_path):
     data, old = write_tables(tmp_path / "data", "b", trips=NOVEMBER), tmp_path / "data/trips.parquet/b.parquet"
     os.utime(old, (0, 86400))
