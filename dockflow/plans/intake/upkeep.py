@@ -15,7 +15,7 @@ from dockflow.operators.trips import having, with_week
 from dockflow.runtime import materialize, output_folder, use_all_cores
 from dockflow.sources.footers import FILE_MARK, in_files
 from dockflow.sources.listing import TaskFolder
-from dockflow.sources.ride_table import BUCKET_RIDES, RideTable
+from dockflow.sources.ride_table import BUCKET_RIDES, RideTable, ride_ids
 from dockflow.sources.schemas import RIDE_COLUMNS, TABLES
 from dockflow.sources.sinks import RunOutput
 from dockflow.sources.store import Store, Table
@@ -88,17 +88,26 @@ def delivery_merge_report(
 
 
 def _merged_store(spark: SparkSession, data: Data, output: str | None, bucket_rides: int) -> Store:
-    store, ride = Store(spark, output_folder(spark, output)), F.struct("city_id", *RIDE_COLUMNS)
-    outcomes = (F.isnull("earlier"), F.col("earlier") != ride, F.col("earlier") == ride)
-    counts = [F.count_if(outcome).alias(name) for name, outcome in zip(_MERGE_COUNTS, outcomes)]
+    store = Store(spark, output_folder(spark, output))
     for source, version, delivery in _waiting_deliveries(store, CURRENT_RIDES, data):
         with store.update(source, version):
             added, replaced = RideTable(store, CURRENT_RIDES, bucket_rides).merge(delivery)
-            compared = added.join(replaced.select("trip_id", ride.alias("earlier")), "trip_id", "left")
-            store.append(MERGE_LOG, compared.groupBy(month_start("received_at").alias("month"), "city_id").agg(*counts))
+            store.append(MERGE_LOG, _merge_counts(added, replaced))
     return store
 
 
+def _merge_counts(added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Only the rides that replace another are brought together with it. New ones are counted where they lie."""
+    ride, ids = F.struct("city_id", *RIDE_COLUMNS), ride_ids(replaced)
+    keys = month_start("received_at").alias("month"), "city_id"
+    again = added.join(ids, "trip_id", "semi").join(replaced.select("trip_id", ride.alias("earlier")), "trip_id")
+    compared = again.select(*keys, (F.col("earlier") == ride).alias("is_same"))
+    new = added.join(ids, "trip_id", "anti").select(*keys, F.lit(None).cast("boolean"))
+    outcomes = (F.isnull("is_same"), ~F.col("is_same"), F.col("is_same"))
+    counts = (F.count_if(outcome).alias(name) for name, outcome in zip(_MERGE_COUNTS, outcomes))
+    return compared.union(new).groupBy("month", "city_id").agg(*counts)
+
+
 def incremental_net_flow(
     spark: SparkSession, data: Data, output: str | None = None, bucket_rides: int = BUCKET_RIDES
 ) -> DataFrame:

@@ -112,6 +112,16 @@ def test_a_merge_shuffles_each_ride_only_once(spark, tmp_path, monkeypatch):
     assert store.read(upkeep.CURRENT_RIDES).count() == 2000
 
 
+def test_counting_what_a_merge_changed_shuffles_no_new_ride_again(spark, tmp_path):
+    november, december = bulky_deliveries()
+    data = write_tables(tmp_path / "data", trips=november + december)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    report = partial(upkeep.delivery_merge_report, session, data, str(tmp_path))
+    assert scratch_bytes(session, report) < 1.3 * NAME_BYTES * len(november + december)
+    assert [row[2:] for row in tuples(report())] == [(1000, 0, 0), (1000, 4, 5)]
+
+
 @pytest.mark.parametrize("broadcast_ids", [0, 100])
 def test_repeats_are_merged_alike_whether_or_not_their_ids_are_broadcast(spark, tmp_path, monkeypatch, broadcast_ids):
     monkeypatch.setattr("dockflow.sources.ride_table._PROBED_IDS", 0)
