@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,12 @@ from dockflow.plans.planning.weekly_run import weekly_planning_run
 from dockflow.plans.popularity import reports
 from dockflow.plans.routing import roads, router, vans
 from dockflow.plans.sql import sql_file
+from dockflow.runtime import shared_folder
 from dockflow.sources import filesystem
 from dockflow.sources.documents import write_files
 from dockflow.sources.sinks import RunOutput, Scope, write_csv
 from dockflow.sources.tables import InputError
-from tests.support import at, data_files, records, sql_rows, stop_at, text_under, tuples, write_tables
+from tests.support import at, data_files, records, scratch_bytes, sql_rows, stop_at, text_under, tuples, write_tables
 
 
 def ride(started, station):
@@ -162,6 +164,35 @@ def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
         assert lines == [2, 2 if table.name == "od_by_count" else 1]
 
 
+def test_period_reports_keep_less_than_one_plain_copy_of_the_paths_on_the_way(spark, tmp_path):
+    name = "Quay " * 400
+    rides = [{**ride(f"2021-01-{4 + n % 2:02}", n), "start_station_name": name} for n in range(2000)]
+    run = partial(reports.period_popularity_reports, spark, write_tables(tmp_path / "data", trips=rides), str(tmp_path))
+    assert scratch_bytes(spark, run) < len(name) * len(rides)
+
+
+def test_period_reports_leave_only_their_result_in_the_shared_folder_as_parquet(spark, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before, data = set(shared.iterdir()), write_tables(tmp_path / "data", trips=[ride("2021-01-04", 1)])
+    ranked = reports.period_popularity_reports(spark, data, str(tmp_path))
+    left = {path.name for path in set(shared.iterdir()) - before}
+    assert len(left) == 1 and left == {Path(file).parent.name for file in ranked.inputFiles()}
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 2])
+def test_a_periods_files_hold_its_rows_by_city_and_position(spark, tmp_path, limit_groups, limit):
+    limit_groups(limit)
+    days, cities, stations = ("2021-01-04", "2021-01-05"), range(6), (1, 2, 2, 3, 3, 3)
+    rides = [{**ride(day, station), "city_id": city} for day in days for city in cities for station in stations]
+    ranked = reports.period_popularity_reports(spark, write_tables(tmp_path / "data", trips=rides), str(tmp_path))
+    expected = [(city, place, 6 - 2 * place) for city in cities for place in range(3)]
+    weekly = ranked.where("period = 'week' AND report = 'path'")
+    assert tuples(weekly, "city_id", "count_position", "trips") == expected
+    text = text_under(tmp_path / "path_by_count/period=week/period_start=2021-01-04")
+    header, *lines = (line.split(",") for line in text.splitlines())
+    assert [(int(line[1]), int(line[0]), int(line[-1])) for line in lines if line != header] == expected
+
+
 def test_the_route_report_has_a_line_an_hour_and_the_totals(spark, tmp_path):
     schedule = {"city_id": 1, "region": 2, "plan_date": date(2021, 1, 4)}
     turns = [{"waypoint_index": turn} for turn in (0, 2, 3, 1)]
