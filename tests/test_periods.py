@@ -2,7 +2,8 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import batched
+from itertools import batched, permutations, product
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,18 @@ from dockflow.plans.planning.period_run import period_demand_run
 from dockflow.plans.popularity.counts import top_hotspots
 from dockflow.sources import filesystem
 from dockflow.sources.tables import load_period
-from tests.support import at, data_files, grouped, records, rows_read, sql_rows, text_under, tuples, write_tables
+from tests.support import (
+    at,
+    data_files,
+    grouped,
+    records,
+    rows_read,
+    scratch_bytes,
+    sql_rows,
+    text_under,
+    tuples,
+    write_tables,
+)
 from tests.test_routes import best_order, drivable, totals
 
 STRAYS = [None, datetime(1, 11, 21), datetime(1970, 1, 2), datetime(9999, 12, 2, 23)]
@@ -118,6 +130,25 @@ def test_each_periods_pack_is_that_of_its_rides_alone(spark, data):
     assert [tuple(row.values()) for row in packs] == list(expected_packs(data))
 
 
+def test_a_weeks_tours_take_less_scratch_space_than_a_list_of_their_drives(spark, tmp_path):
+    chance, hours, stations = Random(0), range(7 * 24), range(1, 11)
+    times = (datetime(2021, 1, 4) + timedelta(hours=hour) for hour in hours)
+    data = write_tables(
+        tmp_path / "data",
+        trips=[
+            {"city_id": 1, "started_at": time, "ended_at": time, "start_station_id": n, "end_station_id": n}
+            for time, n in product(times, stations)
+        ],
+        cities=[{"city_id": 1, "depot_id": 0}],
+        road_legs=[
+            {"from_id": a, "to_id": b, "distance_m": chance.randrange(9000), "duration_s": chance.randrange(900)}
+            for a, b in permutations([0, *stations], 2)
+        ],
+    )
+    drives, bytes_of_two_ids = 2 * (len(hours) + 24) * 110, 16
+    assert scratch_bytes(spark, lambda: period_demand_run(spark, data, str(tmp_path))) < drives * bytes_of_two_ids
+
+
 def test_a_day_or_week_by_number_replaces_each_matching_period_and_no_other(spark, tmp_path):
     def run(name, days, **options):
         ends = {"start_station_id": 1, "end_station_id": 2, "start_station_name": "A", "end_station_name": "B"}

@@ -290,3 +290,17 @@ def test_pairs_are_numbered_in_order_across_tiles(spark):
         for city, size in sizes.items()
         for number, pair in enumerate(combinations(range(100 * city, 100 * city + size), 2))
     ]
+
+
+def test_routes_that_fetch_their_legs_together_are_ordered_as_each_by_itself(spark):
+    chance, places = Random(0), range(7)
+    stops = (sorted(chance.sample(places, chance.randint(1, 6))) for _ in range(60))
+    listed = [(n % 3, n, n % 2, len(own), [DEPOT, *own, DEPOT]) for n, own in enumerate(stops)]
+    routes = spark.createDataFrame(listed, "city_id long, tour long, week long, stops long, places array<long>")
+    # The cities have roads of their own between the same ids, and the third has none.
+    pairs = [(city, a, b) for city in (0, 1) for a in (DEPOT, *places) for b in (DEPOT, *places)]
+    roads = [(*pair, chance.randrange(9), chance.randrange(99)) for pair in pairs if chance.random() < 0.7]
+    legs = spark.createDataFrame(roads, "city_id long, from_id long, to_id long, deciseconds long, decimetres long")
+    alone, together = (tuples(plan_routes(routes, legs, ["city_id", "tour"], keys)) for keys in ([], ["week"]))
+    assert together == alone
+    assert {route[-1] is None for route in alone if route[0] == 0} == {True, False}
