@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ _RIDGE = 0.02
 _MAX_STEPS = 10_000
 # A label model that still drifts after so many steps leaps ahead, moving no probability by more than so much.
 _STEPS_PER_LEAP, _LONGEST_LEAP = 100, 0.05
+# Kept rows go back to Spark in pieces of at most so many, so that no whole batch of texts is copied.
+_ROWS_PER_PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -84,15 +87,21 @@ class QualityModel:
     faults: dict[str, LabelModel]
     weights: np.ndarray
 
+    def scores(self, contents: pa.Array) -> np.ndarray:
+        """``score`` for texts that are at hand."""
+        texts = (Text(content.as_py() or b"") for content in contents.cast(pa.large_binary()))
+        return _sigmoid(np.array([features(text) @ self.weights if text.words else -np.inf for text in texts]))
+
     def score(self, text: Column) -> Column:
-        """From 0 to 1, by the whole text; 0.5 and above is good. A null or blank text scores 0."""
-        weights = self.weights
+        """From 0 to 1, by the whole text; 0.5 and above is good. A null or blank text scores 0.
+
+        For such a column, each task keeps several batches of texts on the heap until their scores come back. On a large
+        table use ``score_quality`` or ``drop_low_quality``, which keep none there.
+        """
 
         @F.arrow_udf("double")
         def quality_score(contents: pa.Array) -> pa.Array:
-            texts = (Text(content.as_py() or b"") for content in contents)
-            odds = [features(text) @ weights if text.words else -np.inf for text in texts]
-            return pa.array(_sigmoid(np.array(odds)))
+            return pa.array(self.scores(contents))
 
         return quality_score(text.cast("binary"))
 
@@ -157,13 +166,33 @@ def fit_quality_model(
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """doc_id, ``score`` and ``keep`` (a score at the threshold or above) of each row, repeated or not. No shuffle."""
-    scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
+
+    texts = docs.selectExpr("doc_id", "binary(text)")
+    scored = texts.mapInArrow(score, texts.schema[:1].add("score", "double"))
     return scored.withColumn("keep", F.col("score") >= threshold)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` keeps."""
-    return docs.where(model.score(F.col("text")) >= threshold)
+    # Renaming finds the column in whatever case the session accepts.
+    text_place = docs.withColumnRenamed("text", "text").columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pa.table(batch).to_batches(_ROWS_PER_PIECE):
+                yield piece.filter(model.scores(piece[text_place]) >= threshold)
+
+    # Names that repeat or hold dots can't go through Arrow.
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
+    try:
+        return numbered.mapInArrow(keep, numbered.schema).toDF(*docs.columns)
+    except PySparkNotImplementedError:
+        # Nor can intervals of months, so rows that have them must wait on the heap for their scores.
+        return docs.where(model.score(F.col("text")) >= threshold)
 
 
 def features(text: Text) -> np.ndarray:

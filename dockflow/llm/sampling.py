@@ -11,8 +11,8 @@ def sample_ids(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame
     """
     rows = rows.select("doc_id", stratum).distinct()
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    thinned = rows.join(rows.groupBy(stratum).agg(F.count("*").alias("_rows")), stratum).where(
-        (draw / 2.0**64 + 0.5) * F.col("_rows") <= 2 * size + 64
-    )
+    # Spark takes the counts to be as large as the rows, and would shuffle both by stratum to join them.
+    counts = F.broadcast(rows.groupBy(stratum).agg(F.count("*").alias("_rows")))
+    thinned = rows.join(counts, stratum).where((draw / 2.0**64 + 0.5) * F.col("_rows") <= 2 * size + 64)
     place = F.row_number().over(Window.partitionBy(stratum).orderBy(draw, "doc_id"))
     return thinned.withColumn("_place", place).where(F.col("_place") <= size).select("doc_id", stratum)

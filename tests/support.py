@@ -66,6 +66,32 @@ def rows_read(rows: DataFrame) -> int:
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
 
 
+def rows_shuffled(rows: DataFrame) -> list[tuple[str, int]]:
+    """The partitioning of each shuffle in a plan without adaptive execution, and the rows it moves when it is run."""
+    plan = rows.select("*")._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    steps = [plan]
+    for step in steps:
+        steps.extend(step.children().apply(place) for place in range(step.children().size()))
+    return [
+        (step.outputPartitioning().toString(), step.metrics().apply("shuffleRecordsWritten").value())
+        for step in steps
+        if step.nodeName() == "Exchange"
+    ]
+
+
+def held_bytes(rows: DataFrame) -> int:
+    """The most memory in which tasks are seen to queue, sort or group rows while these are computed."""
+    memory = rows.sparkSession._jvm.org.apache.spark.SparkEnv.get().memoryManager()
+    before = most = memory.executionMemoryUsed()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(rows.write.format("noop").mode("overwrite").save)
+        while not wait([running], timeout=0.01).done:
+            most = max(most, memory.executionMemoryUsed())
+    running.result()
+    return most - before
+
+
 def scratch_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """The size of the shuffle, cache and shared files that are seen to appear while the action runs."""
     local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
